@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark functions and run in the JVM."""
+"""Expressions. All are built from Spark functions and run in the JVM.
+
+The helpers take a column name or SQL text. Most return a Column. Those that decoders nest deeply return SQL
+text again, which Spark parses in one call where the Column API needs a round trip to the JVM per node.
+"""

@@ -1,8 +1,5 @@
 """Bars as CSV lines and JSON objects, in both directions."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +12,10 @@ INTEGER_COLUMNS = ("t", "v", "n")
 
 def bar_to_csv() -> Column:
     """A bar as a CSV line of plain decimals, with 0 for an absent weighted price or trade count."""
-
-    def field(name: str) -> Column:
-        value = F.coalesce(name, F.lit(0))
-        return value.cast("string") if name in INTEGER_COLUMNS else plain_decimal(value)
-
-    return F.concat_ws(",", *map(field, BAR))
+    values = {name: f"coalesce({name}, 0)" for name in BAR}
+    return F.concat_ws(
+        ",", *(F.expr(f"string({v})") if name in INTEGER_COLUMNS else plain_decimal(v) for name, v in values.items())
+    )
 
 
 def bar_from_csv(line: Column) -> Column:
@@ -30,12 +25,12 @@ def bar_from_csv(line: Column) -> Column:
 
 def fits_json() -> Column:
     """Whether JSON can hold a bar: it has no spelling for NaN or infinity."""
-    return reduce(and_, map(is_finite, PRICES)) & (F.col("vw").isNull() | is_finite("vw"))
+    return is_finite(*PRICES, "coalesce(vw, 0)")
 
 
 def bar_for_json() -> Column:
     """A bar as a struct in which an absent weighted price or trade count is null, so that JSON omits it."""
-    return F.struct("t", *PRICES, "v", *(null_if_zero(F.col(name)).alias(name) for name in ("vw", "n")))
+    return F.struct("t", *PRICES, "v", *(null_if_zero(name).alias(name) for name in ("vw", "n")))
 
 
 def bar_to_json() -> Column:

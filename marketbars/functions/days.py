@@ -17,12 +17,13 @@ FIRST_MONDAY = 4
 DAY_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def day_of(millis: Column) -> Column:
+def day_of(millis: str) -> Column:
     """The UTC day of a time in Unix milliseconds."""
-    return F.date_from_unix_date(floor_div(millis, DAY_MS).try_cast("int"))
+    days = f"try_subtract({millis}, pmod({millis}, {DAY_MS})) div {DAY_MS}"
+    return F.expr(f"date_from_unix_date(try_cast({days} AS int))")
 
 
-def month_of(millis: Column) -> Column:
+def month_of(millis: str) -> Column:
     """The UTC month of a time in Unix milliseconds, as `yyyy-MM`."""
     return F.substring_index(day_of(millis).cast("string"), "-", 2)
 
@@ -37,14 +38,14 @@ def end_ms(day: Column | str) -> Column:
     return start_ms(day) + (DAY_MS - 1)
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: str) -> Column:
     """The date that a text spells exactly as a real `yyyy-MM-dd`, or null."""
-    return F.when(text.rlike(rf"\A(?!0000){DAY_PATTERN}\z"), text.try_cast("date"))
+    return F.expr(rf"IF({text} RLIKE r'\A(?!0000){DAY_PATTERN}\z', try_cast({text} AS date), NULL)")
 
 
 def range_text(separator: str) -> Column:
     """The columns `from_day` and `to_day` as one text."""
-    return F.concat_ws(separator, F.col("from_day").cast("string"), F.col("to_day").cast("string"))
+    return F.expr(f"concat(string(from_day), {separator!r}, string(to_day))")
 
 
 def weekdays_before(day: Column) -> Column:

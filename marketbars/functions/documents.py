@@ -1,51 +1,32 @@
-"""Strict JSON decoding with `from_json`.
+"""Strict JSON decoding with `from_json`, as SQL text.
 
 On its own, `from_json` ignores text after the first value, keeps the readable parts of a broken document
 and takes any value for a string. A cut-off or mistyped reply must not pass for a good one, so the helpers
 here accept a document only as a whole.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from marketbars.functions.evaluation import let
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
-def parse_document(text: Column, shape: str, is_valid: Callable[[Column], Column]) -> Column:
-    """The one complete JSON value of type `shape` in `text` if it passes `is_valid`, or null.
+def parse_document(text: str, shape: str, is_valid: str) -> str:
+    """The one complete JSON value of type `shape` in `text`, if as `doc` it meets `is_valid`; otherwise null.
 
     The text is parsed inside a wrapper, whose last member is reached only if nothing trails the value.
-    Declare string members as `variant` and check them with `is_string`.
+    Declare string members as `variant`, check them with `is_string`, and read them with `string(...)`.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"values array<{shape}>, complete boolean, corrupt string", _STRICT)
-
-    def unwrap(wrapper: Column) -> Column:
-        value = F.get(wrapper["values"], 0)
-        whole = wrapper["corrupt"].isNull() & wrapper["complete"] & (F.size(wrapper["values"]) == 1)
-        return F.when(whole & is_valid(value), value)
-
-    return let(parsed, unwrap)
-
-
-def is_string(member: Column) -> Column:
-    """Whether a variant member is a JSON string, null or missing."""
-    return member.isNull() | F.schema_of_variant(member).isin("STRING", "VOID")
+    wrapped = f"""concat('{{"docs":[', {text}, '],"complete":true}}')"""
+    parsed = f"from_json({wrapped}, 'docs array<{shape}>, complete boolean, corrupt string', {_STRICT})"
+    whole = "wrapper.corrupt IS NULL AND wrapper.complete AND size(wrapper.docs) = 1"
+    return let("wrapper", parsed, f"CASE WHEN {whole} THEN get(filter(wrapper.docs, doc -> {is_valid}), 0) END")
 
 
-def as_string(member: Column) -> Column:
-    """The text of a variant member that passed `is_string`."""
-    return member.cast("string")
+def is_string(*members: str) -> str:
+    """Whether each of some variant members is a JSON string, null or missing."""
+    return " AND ".join(f"({m} IS NULL OR schema_of_variant({m}) IN ('STRING', 'VOID'))" for m in members)
 
 
-def every(elements: Column, holds: Callable[[Column], Column]) -> Column:
-    """Whether a condition holds for all elements of an array, where a missing array has none."""
-    return elements.isNull() | F.forall(elements, holds)
+def every(name: str, elements: str, condition: str) -> str:
+    """Whether all elements of an array meet a condition on `name`, where a missing array has none."""
+    return f"({elements} IS NULL OR forall({elements}, {name} -> {condition}))"

@@ -1,20 +1,18 @@
 """Two ways to make sure that a costly expression, such as a JSON parse, runs once per row."""
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed once however often it is mentioned."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
 
-
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters and projections read instead of computing them again.
+def with_computed(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns, given as SQL, that later filters and projections read instead of computing them again.
 
     Spark copies a projected expression into each filter that mentions it. It does not do so for the output
     of a generator, so the columns are added through one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

@@ -5,66 +5,62 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.evaluation import let
 
-INFINITY = float("inf")
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+# Spark orders NaN above infinity, so being below this rules out both.
+_INFINITY = "double('inf')"
 
-def is_finite(name: str) -> Column:
-    """Whether a double column is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(name) < INFINITY
 
+def is_finite(*values: str) -> Column:
+    """Whether some doubles are all neither infinite nor NaN."""
+    return F.expr(" AND ".join(f"abs({value}) < {_INFINITY}" for value in values))
 
-def is_positive_finite(name: str) -> Column:
-    """Whether a double column can be used as a price or a ratio."""
-    return (F.col(name) > 0) & (F.col(name) < INFINITY)
 
+def is_positive_finite(*values: str) -> Column:
+    """Whether some doubles can all be used as a price or a ratio."""
+    return F.expr(" AND ".join(f"{value} > 0 AND {value} < {_INFINITY}" for value in values))
 
-def floor_div(value: Column, divisor: Column | int) -> Column:
+
+def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Integer division that rounds down, also below zero, and never passes through a double."""
     divisor = F.lit(divisor)
-    return F.call_function("div", value, divisor) - (value % divisor < 0).cast("int")
+    return F.call_function("div", F.try_subtract(value, F.pmod(value, divisor)), divisor)
 
 
-def null_if_zero(value: Column) -> Column:
+def null_if_zero(value: str) -> Column:
     """Vendors write 0 for a weighted price or trade count that they do not know; we hold it as null."""
-    return F.when(value != 0, value)
+    return F.expr(f"CASE WHEN {value} != 0 THEN {value} END")
 
 
-def array_median(values: Column) -> Column:
-    """The median of a non-empty array without nulls: the mean of the middle two for an even length."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+def array_median(values: str) -> Column:
+    """The median of an array without nulls: the mean of the middle two for an even length."""
+    middle = "get(ordered, (size(ordered) - 1) div 2) / 2 + get(ordered, size(ordered) div 2) / 2"
+    return F.expr(let("ordered", f"sort_array({values})", middle))
 
 
-def plain_decimal(value: Column) -> Column:
+def plain_decimal(value: str) -> Column:
     """Spell a double as the shortest decimal that reads back the same, with no exponent or trailing zero.
 
-    Values that are not finite are spelt `NaN`, `+Inf` and `-Inf`.
+    Values that are not finite are spelt `NaN`, `+Inf` and `-Inf`. The JVM's own spelling serves for up to 15
+    digits. Beyond that it may have more than it needs, so there the shorter spellings are tried first.
     """
-    text = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    already_shortest = ~text.contains("E") & (F.length(text) <= 16)
-    return (
-        F.when(F.isnan(value), "NaN")
-        .when(value == INFINITY, "+Inf")
-        .when(value == -INFINITY, "-Inf")
-        .when(already_shortest & text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(already_shortest, text)
-        .otherwise(F.concat(sign, let(_shortest_scientific(F.abs(value)), _without_exponent)))
-    )
-
-
-def _shortest_scientific(value: Column) -> Column:
-    """Before Java 19 the JVM may print more digits than a double needs, so try the shorter forms first."""
-    spellings = F.array(*(F.format_string(f"%.{digits - 1}e", value) for digits in (1, 15, 16, 17, 18)))
-    return F.get(F.filter(spellings, lambda text: text.try_cast("double") == value), 0)
-
-
-def _without_exponent(scientific: Column) -> Column:
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-    whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
-    return (
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
-        .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, F.lit("0")))
-        .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
-    )
+    text = f"string({value})"
+    spellings = ", ".join(f"format_string('%.{digits - 1}e', abs({value}))" for digits in (1, 15, 16, 17, 18))
+    shortest = f"get(filter(array({spellings}), spelling -> double(spelling) = abs({value})), 0)"
+    return F.expr(f"""
+        CASE WHEN isnan({value}) THEN 'NaN'
+             WHEN abs({value}) = {_INFINITY} THEN IF({value} > 0, '+Inf', '-Inf')
+             WHEN length({text}) <= 16 AND NOT contains({text}, 'E')
+             THEN IF(endswith({text}, '.0'), substring_index({text}, '.', 1), {text})
+             ELSE concat(IF({value} < 0, '-', ''), {let("scientific", shortest, _without_exponent("scientific"))})
+        END""")
+
+
+def _without_exponent(scientific: str) -> str:
+    digits = f"regexp_replace({scientific}, '[.]?0*e.*|[.]', '')"
+    whole = f"(int(substring_index({scientific}, 'e', -1)) + 1)"
+    return f"""
+        CASE WHEN {whole} <= 0 THEN concat('0.', repeat('0', -{whole}), {digits})
+             WHEN {whole} >= length({digits}) THEN rpad({digits}, {whole}, '0')
+             ELSE overlay({digits}, '.', {whole} + 1, 0)
+        END"""

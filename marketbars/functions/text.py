@@ -1,54 +1,24 @@
-"""Cleaning of symbols, names and error text."""
+"""Error text, small lookups and lists of names."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property. Spark's own trim removes only the space.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
-
 QUERY_STRING = r'\?[^ \n"]*'
 
 
-def trim(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def or_default(text: Column, default: str) -> Column:
-    """`text`, or the default where it is null or empty."""
-    return F.when(text != "", text).otherwise(default)
-
-
-def clean_symbols(symbols: Column | str) -> Column:
-    """Trim and upper-case an array of symbols and drop nulls and blanks. Order and repeats stay."""
-    return F.filter(F.transform(symbols, lambda symbol: F.upper(trim(symbol))), lambda symbol: symbol != "")
-
-
-def clean_names(names: Column | str) -> Column:
-    """The distinct trimmed, lower-case names in an array, without nulls and blanks."""
-    lowered = F.transform(names, lambda name: F.lower(trim(name)))
-    return F.array_distinct(F.filter(lowered, lambda name: name != ""))
-
-
-def without_query_strings(text: Column | str) -> Column:
+def without_query_strings(text: str) -> Column:
     """Remove every URL query string from a text, because that is where credentials travel."""
-    return F.regexp_replace(text, QUERY_STRING, "")
+    return F.expr(f"regexp_replace({text}, r'{QUERY_STRING}', '')")
 
 
-def look_up(mapping: Mapping, key: Column) -> Column:
+def look_up(mapping: Mapping[str, str | int], key: str) -> Column:
     """The value that a small constant mapping holds for `key`, or null."""
-    entries = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), key)
+    entries = ", ".join(f"{name!r}, {value!r}" for name, value in mapping.items())
+    return F.expr(f"try_element_at(map({entries}), {key})")
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in the given order and joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -18,6 +18,7 @@ EPOCH_ALIGNED_MS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
 MAX_MULTIPLIER = 9999
 LABEL_PATTERN = f"[1-9][0-9]{{0,3}}(?:{'|'.join(TIMESPANS)})"
+_LABEL_SUFFIX = "trim(LEADING '0123456789' FROM timeframe)"
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,10 @@ class Timeframe:
     def _origin_ms(self) -> int:
         return FIRST_MONDAY * DAY_MS if self.timespan == "week" else 0
 
-    def bucket_start(self, millis: Column) -> Column:
+    def bucket_start(self, millis: str) -> Column:
         """The start of the bucket that holds a time, both in Unix milliseconds."""
         if self.timespan != "month":
-            return millis - F.pmod(millis - self._origin_ms, F.lit(self.width_ms))
+            return F.expr(f"{millis} - pmod({millis} - {self._origin_ms}, {self.width_ms})")
         day = day_of(millis)
         month_no = (F.year(day) - 1970) * 12 + F.month(day) - 1
         first_month = month_no - F.pmod(month_no, F.lit(self.multiplier))
@@ -86,32 +87,33 @@ ONE_HOUR = Timeframe(1, "hour")
 ONE_DAY = Timeframe(1, "day")
 
 
-def is_valid_label(label: Column) -> Column:
-    """Whether a text is the label of a timeframe."""
-    return label.rlike(rf"\A{LABEL_PATTERN}\z")
+def has_valid_label() -> Column:
+    """Whether a row's `timeframe` is the label of a timeframe."""
+    return F.expr(rf"timeframe RLIKE r'\A{LABEL_PATTERN}\z'")
 
 
-def is_intraday(label: Column) -> Column:
-    """Whether a label counts minutes or hours."""
-    return label.endswith("min") | label.endswith("h")
+def is_intraday() -> Column:
+    """Whether a row's `timeframe` counts minutes or hours."""
+    return F.expr("endswith(timeframe, 'min') OR endswith(timeframe, 'h')")
 
 
-def label_multiplier(label: Column) -> Column:
-    """The number in a valid label, or null."""
-    return F.when(is_valid_label(label), F.regexp_extract(label, "[0-9]+", 0).try_cast("bigint"))
+def label_multiplier() -> Column:
+    """The number in a row's `timeframe` if that is valid, or null."""
+    return F.when(has_valid_label(), F.expr(f"try_cast(replace(timeframe, {_LABEL_SUFFIX}) AS bigint)"))
 
 
-def label_timespan(label: Column) -> Column:
-    """The timespan that a label's suffix stands for, or null."""
-    return look_up(TIMESPANS, F.regexp_extract(label, r"[a-z]*\z", 0))
+def label_timespan() -> Column:
+    """The timespan that the suffix of a row's `timeframe` stands for, or null."""
+    return look_up(TIMESPANS, _LABEL_SUFFIX)
 
 
-def label_units_per_day(label: Column) -> Column:
-    """How many of a label's timespan fit into a day, at least 1. Crypto trades around the clock."""
-    per_day = {timespan: DAY_MS // length for timespan, length in EPOCH_ALIGNED_MS.items()}
-    return F.coalesce(look_up(per_day, label_timespan(label)), F.lit(1))
+def label_units_per_day() -> Column:
+    """How many of the timespan of a row's `timeframe` fit into a day, at least 1."""
+    per_day = {suffix: DAY_MS // EPOCH_ALIGNED_MS.get(timespan, DAY_MS) for suffix, timespan in TIMESPANS.items()}
+    return look_up(per_day, _LABEL_SUFFIX)
 
 
-def label_grid_ms(label: Column) -> Column:
-    """What every bar time of a valid minute, hour or day label is a multiple of; null for other labels."""
-    return label_multiplier(label) * look_up(EPOCH_ALIGNED_MS, label_timespan(label))
+def label_grid_ms() -> Column:
+    """What every bar time of a row's `timeframe` is a multiple of, if that counts minutes, hours or days."""
+    lengths = {SUFFIXES[timespan]: length for timespan, length in EPOCH_ALIGNED_MS.items()}
+    return label_multiplier() * look_up(lengths, _LABEL_SUFFIX)

@@ -42,7 +42,7 @@ def describe_bars(bars: DataFrame) -> DataFrame:
         return {f"{name}s": F.collect_list(name).over(ordered.rowsBetween(-_REACH, _REACH)) for name in levels}
 
     framed = with_sliding(logged, SERIES, ["t"], series_block(), around, before=_REACH, after=_REACH)
-    relative = {name: F.col(name) - array_median(F.col(f"{name}s")) for name in levels}
+    relative = {name: F.col(name) - array_median(f"{name}s") for name in levels}
     return framed.withColumns(relative).select(*SERIES, "t", *FEATURES)
 
 

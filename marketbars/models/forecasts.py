@@ -40,7 +40,7 @@ class Examples:
 
 def volume_examples(closes: DataFrame) -> Examples:
     """Examples for the logarithm of a day's volume, measured against repeating the day before."""
-    traded = closes.where(F.col("v") > 0).withColumn("log_volume", F.log("v"))
+    traded = closes.where("v > 0").withColumn("log_volume", F.log("v"))
     weekday = F.weekday("day")
     # How unlike the recent days a day's place in the week is, since the means mix busy and quiet weekdays.
     calendar = [(weekday == number).cast("double") for number in range(1, 7)]

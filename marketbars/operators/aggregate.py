@@ -65,7 +65,7 @@ def bars_from_trades(trades: DataFrame, *timeframes: Timeframe) -> DataFrame:
         raise ValueError("at least one timeframe is required")
     candidates = (*timeframes, ONE_DAY, Timeframe(1, "minute"))
     grain = next(fine for fine in candidates if all(fine.nests_in(coarse) for coarse in timeframes))
-    bucket = grain.bucket_start(F.unix_millis("ts")).alias("t")
+    bucket = grain.bucket_start("unix_millis(ts)").alias("t")
     parts = trades.withColumn("order", trade_order()).groupBy(*INSTRUMENT, bucket).agg(*trade_measures())
     parts = parts.withColumn("timeframe", F.lit(grain.label))
     if timeframes == (grain,):
@@ -90,8 +90,8 @@ def session_bars(bars: DataFrame, hours: TradingHours = NEW_YORK) -> DataFrame:
     """One bar per instrument and local day, from the intraday bars that start in regular trading hours."""
     local_ms = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis("t"), hours.zone))
     opens, closes = (clock.hour * HOUR_MS + clock.minute * MINUTE_MS for clock in (hours.opens, hours.closes))
-    local = bars.withColumns({"day": day_of(local_ms), "clock": F.pmod(local_ms, F.lit(DAY_MS))})
-    regular = local.where((F.weekday("day") < 5) & (F.col("clock") >= opens) & (F.col("clock") < closes))
+    local = bars.withColumn("local_ms", local_ms).withColumn("day", day_of("local_ms"))
+    regular = local.where((F.weekday("day") < 5) & F.pmod("local_ms", DAY_MS).between(opens, closes - 1))
     return regular.groupBy(*INSTRUMENT, "day").agg(*_bar_measures(), F.count("*").alias("bars"))
 
 
@@ -100,7 +100,7 @@ def _by_coarser_bucket(bars: DataFrame, steps: Sequence[tuple[Timeframe, Timefra
         F.struct(
             F.lit(finer.label).alias("finer"),
             F.lit(coarser.label).alias("coarser"),
-            coarser.bucket_start(F.col("t")).alias("bucket"),
+            coarser.bucket_start("t").alias("coarse_t"),
         )
         for finer, coarser in dict.fromkeys(steps)
     ]
@@ -108,7 +108,7 @@ def _by_coarser_bucket(bars: DataFrame, steps: Sequence[tuple[Timeframe, Timefra
         bars.where(F.col("timeframe").isin([finer.label for finer, _ in steps]))
         .select("*", F.inline(F.array(*buckets)))
         .where(F.col("timeframe") == F.col("finer"))
-        .groupBy(*INSTRUMENT, F.col("coarser").alias("timeframe"), F.col("bucket").alias("t"))
+        .groupBy(*INSTRUMENT, F.col("coarser").alias("timeframe"), F.col("coarse_t").alias("t"))
     )
 
 
@@ -127,5 +127,5 @@ def _bar_measures() -> list[Column]:
         *_price_measures(),
         F.sum("v").alias("v"),
         F.try_divide(F.sum(weight * F.col("vw")), F.sum(weight)).alias("vw"),
-        null_if_zero(F.sum("n")).alias("n"),
+        null_if_zero("sum(n)").alias("n"),
     ]

@@ -1,8 +1,5 @@
 """The stored bar table: current versions, restatements, and selections from a series."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,27 +17,27 @@ BLOCK_BARS = 4096
 
 def has_usable_prices() -> Column:
     """Whether open, high, low and close are all positive and finite."""
-    return reduce(and_, map(is_positive_finite, PRICES))
+    return is_positive_finite(*PRICES)
 
 
 def is_usable_bar() -> Column:
     """Whether a bar has a time, usable prices and a volume of 0 or more."""
-    return (F.col("t") > 0) & (F.col("v") >= 0) & has_usable_prices()
+    return F.expr("t > 0 AND v >= 0") & has_usable_prices()
 
 
 def series_block() -> Column:
     """The block of its series that a bar lies in. Labels without a grid are blocked like hourly bars."""
-    return floor_div(F.col("t"), F.coalesce(label_grid_ms(F.col("timeframe")), F.lit(HOUR_MS)) * BLOCK_BARS)
+    return floor_div("t", F.coalesce(label_grid_ms(), F.lit(HOUR_MS)) * BLOCK_BARS)
 
 
 def with_optional_nulls(bars: DataFrame) -> DataFrame:
     """Turn a zero weighted price or trade count into null."""
-    return bars.withColumns({name: null_if_zero(F.col(name)) for name in ("vw", "n")})
+    return bars.withColumns({name: null_if_zero(name) for name in ("vw", "n")})
 
 
 def with_defaults(bars: DataFrame) -> DataFrame:
     """Complete decoded bars: a missing required value is 0, and a zero optional one is null."""
-    required = {name: F.coalesce(name, F.lit(0)) for name in ("t", *PRICES, "v")}
+    required = {name: F.expr(f"coalesce({name}, 0)") for name in ("t", *PRICES, "v")}
     return with_optional_nulls(bars.withColumns(required))
 
 
@@ -66,9 +63,7 @@ def restatements(stored: DataFrame) -> DataFrame:
     in_run_order = Window.partitionBy(*SERIES, "t").orderBy("run_id")
     paired = _versions(stored).withColumn("old", F.lag(F.struct("run_id", *values)).over(in_run_order))
     old = F.col("old")
-    changed = names_where(
-        {name: F.coalesce(name, F.lit(0)) != F.coalesce(old[name], F.lit(0)) for name in values}
-    )
+    changed = names_where({name: F.expr(f"coalesce({name}, 0) != coalesce(old.{name}, 0)") for name in values})
     return paired.where(old.isNotNull() & (changed != "")).select(
         *SERIES,
         "t",
@@ -97,7 +92,7 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "period")
         .agg(F.bit_or(day_bit("to_day") * 2 - day_bit("from_day")).alias("wanted"))
     )
-    day = day_of(F.col("t"))
+    day = day_of("t")
     matched = bars.withColumn("period", period_of(day)).join(masks, [*SERIES, "period"])
     return matched.where(F.col("wanted").bitwiseAND(day_bit(day)) != 0).select(*bars.columns)
 
@@ -128,7 +123,7 @@ def fill_gaps(stored: DataFrame, timeframe: Timeframe) -> DataFrame:
     """
     width, t = timeframe.width_ms, F.col("t")
     kept = current_bars(stored, timeframe).where((t > 0) & (t % width == 0) & is_positive_finite("c"))
-    next_t = F.lead("t").over(Window.partitionBy(*INSTRUMENT, day_of(t)).orderBy("t"))
+    next_t = F.lead("t").over(Window.partitionBy(*INSTRUMENT, day_of("t")).orderBy("t"))
     slots = kept.withColumn("until", F.coalesce(next_t - width, t)).withColumn(
         "slot", F.explode(F.sequence("t", "until", F.lit(width)))
     )

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.days import day_of, weekdays_before
 from marketbars.functions.numbers import floor_div
-from marketbars.functions.timeframes import (
-    ONE_DAY,
-    is_intraday,
-    is_valid_label,
-    label_multiplier,
-    label_units_per_day,
-)
+from marketbars.functions.timeframes import ONE_DAY, has_valid_label, is_intraday, label_multiplier, label_units_per_day
 from marketbars.operators.ranges import cut_into_periods, period_of
 from marketbars.schemas import SERIES
 
@@ -26,8 +20,8 @@ def missing_ranges(stored: DataFrame) -> DataFrame:
     """
     label = F.col("timeframe")
     days = (
-        stored.where((F.col("t") > 0) & ((label == ONE_DAY.label) | is_intraday(label)))
-        .select(*SERIES, day_of(F.col("t")).alias("day"))
+        stored.where((F.col("t") > 0) & ((label == ONE_DAY.label) | is_intraday()))
+        .select(*SERIES, day_of("t").alias("day"))
         .distinct()
     )
     holes = days.withColumn("next_day", F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day")))
@@ -43,7 +37,7 @@ def missing_ranges(stored: DataFrame) -> DataFrame:
         expected(first, F.next_day(first, "Mon")).alias("from_day"),
         expected(last, F.date_sub(F.next_day(last, "Fri"), 7)).alias("to_day"),
         F.when(every_day, F.datediff("next_day", first)).otherwise(weekdays).alias("missing_days"),
-    ).where(F.col("missing_days") > 0)
+    ).where("missing_days > 0")
 
 
 def job_coverage(results: DataFrame, stored: DataFrame) -> DataFrame:
@@ -51,9 +45,9 @@ def job_coverage(results: DataFrame, stored: DataFrame) -> DataFrame:
 
     Bars are counted per day first, and jobs with the same range are looked up once.
     """
-    label, span = F.col("timeframe"), [*SERIES, "from_day", "to_day"]
-    jobs = results.where(is_valid_label(label))
-    per_day = stored.groupBy(*SERIES, day_of(F.col("t")).alias("day")).agg(F.count_distinct("t").alias("bars"))
+    span = [*SERIES, "from_day", "to_day"]
+    jobs = results.where(has_valid_label())
+    per_day = stored.groupBy(*SERIES, day_of("t").alias("day")).agg(F.count_distinct("t").alias("bars"))
     pieces = cut_into_periods(jobs.select(*span).distinct().withColumn("whole", F.struct("from_day", "to_day")))
     per_range = (
         pieces.join(per_day.withColumn("period", period_of("day")), [*SERIES, "period"])
@@ -62,7 +56,7 @@ def job_coverage(results: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.sum("bars").alias("stored"), F.count("*").alias("days_with_bars"))
     )
     days = F.greatest(F.datediff("to_day", "from_day") + 1, F.lit(0)).cast("bigint")
-    max_bars = days * F.greatest(floor_div(label_units_per_day(label), label_multiplier(label)), F.lit(1))
+    max_bars = days * F.greatest(floor_div(label_units_per_day(), label_multiplier()), F.lit(1))
     return (
         jobs.select("result_id", *span)
         .distinct()
@@ -85,8 +79,8 @@ def active_instruments(stored: DataFrame, *, trailing_days: int = 30) -> DataFra
     Each day is reduced to one HyperLogLog sketch, and a trailing count is the union of its days' sketches.
     """
     daily = (
-        stored.where(F.col("t") > 0)
-        .groupBy("asset_class", day_of(F.col("t")).alias("day"))
+        stored.where("t > 0")
+        .groupBy("asset_class", day_of("t").alias("day"))
         .agg(F.hll_sketch_agg(F.xxhash64("source", "ticker"), SKETCH_BITS).alias("sketch"))
     )
     trailing = Window.partitionBy("asset_class").orderBy(F.unix_date("day")).rangeBetween(1 - trailing_days, 0)

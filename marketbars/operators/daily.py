@@ -29,7 +29,7 @@ def day_by_day() -> WindowSpec:
 
 def daily_closes(stored: DataFrame) -> DataFrame:
     """The latest daily bar of each instrument and UTC `day`, if it has a time and a usable close."""
-    dated = stored.where(F.col("timeframe") == ONE_DAY.label).withColumn("day", day_of(F.col("t")))
+    dated = stored.where(F.col("timeframe") == ONE_DAY.label).withColumn("day", day_of("t"))
     current = latest(dated, [*INSTRUMENT, "day"], VERSION)
     return current.where((F.col("t") > 0) & is_positive_finite("c")).drop("timeframe", "t", *VERSION)
 
@@ -83,10 +83,10 @@ def unusual_volume(closes: DataFrame, *, days: int = 20, times: float = 3.0) ->
     """Days with at least `times` the median volume of the instrument's `days` traded days before."""
     before = F.collect_list("v").over(day_by_day().rowsBetween(-days, -1))
     compared = (
-        closes.where(F.col("v") > 0)
+        closes.where("v > 0")
         .withColumn("before", before)
         .where(F.size("before") == days)
-        .select(*INSTRUMENT, "day", "v", array_median(F.col("before")).alias("usual_v"))
+        .select(*INSTRUMENT, "day", "v", array_median("before").alias("usual_v"))
     )
     unusual = compared.where(F.col("v") >= F.col("usual_v") * times)
     return unusual.withColumn("relative_volume", F.col("v") / F.col("usual_v"))

@@ -68,7 +68,7 @@ def _solve(
 
     def in_tasks(small: DataFrame) -> DataFrame:
         graphs = small.groupBy(*keys).agg(F.collect_list(edge).alias("graph"))
-        return graphs.select(*keys, F.inline_outer(solver("graph"))).where(F.col("node").isNotNull())
+        return graphs.select(*keys, F.inline_outer(solver("graph"))).where("node IS NOT NULL")
 
     large = edges.groupBy(*keys).count().where(F.col("count") > max_task_edges)
     if large.isEmpty():
@@ -177,7 +177,7 @@ def _contract_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             *keys, F.col("node").alias("anchor"), F.struct("anchor", "hops", "product").alias("onward")
         )
         joined = checkpoint(links.join(onward, [*keys, "anchor"], "left"))
-        if joined.where(F.col("onward").isNotNull()).isEmpty():
+        if joined.where("onward IS NOT NULL").isEmpty():
             break
         links = joined.withColumns(
             {

@@ -50,7 +50,7 @@ def running_vwap(bars: DataFrame) -> DataFrame:
     """Volume and volume-weighted price since the start of the UTC day, for bars of one intraday timeframe."""
     kept = bars.where((F.col("t") > 0) & (F.col("v") >= 0) & is_positive_finite("c"))
     price = F.when(is_positive_finite("vw"), F.col("vw")).otherwise(F.col("c"))
-    today = so_far(Window.partitionBy(*INSTRUMENT, day_of(F.col("t"))).orderBy("t"))
+    today = so_far(Window.partitionBy(*INSTRUMENT, day_of("t")).orderBy("t"))
     volume = F.sum("v").over(today)
     vwap = F.try_divide(F.sum(price * F.col("v")).over(today), volume)
     return kept.select(*INSTRUMENT, "t", volume.alias("day_volume"), vwap.alias("day_vwap"))

@@ -94,7 +94,7 @@ def asof_join(
     the state that the blocks before it left.
     """
     values = [name for name in states.columns if name not in (*keys, time)]
-    block = floor_div(F.col(time), block_width).alias("_block")
+    block = floor_div(time, block_width).alias("_block")
     changes = states.select(*keys, block, time, F.struct(time, *values).alias("_state"))
     carried = F.last("_state", ignorenulls=True)
 
@@ -110,7 +110,7 @@ def asof_join(
     return (
         events.select("*", block, F.lit(True).alias("_is_event"))
         .unionByName(changes, allowMissingColumns=True)
-        .unionByName(opening.where(F.col("_state").isNotNull()), allowMissingColumns=True)
+        .unionByName(opening.where("_state IS NOT NULL"), allowMissingColumns=True)
         .withColumn("_state", carried.over(in_block))
         .where("_is_event")
         .select(*events.columns, *(F.col("_state")[name].alias(name) for name in values))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.ordered import latest
 from marketbars.schemas import JOB
-from marketbars.sources.replies import ACCEPTED, ERROR, SKIPPED, unpack_bars
+from marketbars.sources.replies import unpack_bars
 
 PAGE = [*JOB, "chunk_no", "page_no"]
 NO_DATA = "no data"
@@ -27,33 +27,32 @@ def job_outcomes(counted: DataFrame) -> DataFrame:
     bars. A delayed chunk loses only its own bars, but `settled_day` stops before it so that it is fetched
     again.
     """
-    route = F.col("route")
-    jobs = counted.groupBy(*JOB).agg(
-        F.min("from_day").alias("from_day"),
-        F.max("to_day").alias("to_day"),
-        F.min(F.when(route == ERROR, F.struct("chunk_no", "page_no", "reason")))["reason"].alias("error"),
-        (F.count_distinct("chunk_no") < F.max("chunk_count")).alias("incomplete"),
-        F.sum(F.when(route == ACCEPTED, F.col("bar_count")).otherwise(0)).alias("bars"),
-        F.min(F.when(route == SKIPPED, F.col("from_day"))).alias("first_delayed"),
-        F.min("lane").alias("lane"),
-        F.max("received_at").alias("finished_at"),
+    measures = (
+        "min(from_day) AS from_day",
+        "max(to_day) AS to_day",
+        "min(IF(route = 'error', struct(chunk_no, page_no, reason), NULL)).reason AS first_error",
+        "count(DISTINCT chunk_no) < max(chunk_count) AS incomplete",
+        "sum(IF(route = 'accepted', bar_count, 0)) AS bars",
+        "min(IF(route = 'skipped', from_day, NULL)) AS first_delayed",
+        "min(lane) AS lane",
+        "max(received_at) AS finished_at",
     )
-    reason = F.coalesce("error", F.when(F.col("incomplete"), "incomplete").when(F.col("bars") == 0, NO_DATA))
-    ok = reason.isNull()
-    return jobs.select(
+    reason = f"coalesce(first_error, CASE WHEN incomplete THEN 'incomplete' WHEN bars = 0 THEN '{NO_DATA}' END)"
+    jobs = counted.groupBy(*JOB).agg(*map(F.expr, measures)).withColumn("reason", F.expr(reason))
+    return jobs.selectExpr(
         *JOB,
         "from_day",
         "to_day",
-        F.when(ok, F.coalesce(F.date_sub("first_delayed", 1), "to_day")).alias("settled_day"),
-        ok.alias("ok"),
-        reason.alias("reason"),
-        F.when(ok, F.col("bars")).otherwise(0).alias("bars"),
-        F.when(ok, F.col("lane")).alias("lane"),
+        "IF(reason IS NULL, coalesce(first_delayed - 1, to_day), NULL) AS settled_day",
+        "reason IS NULL AS ok",
+        "reason",
+        "IF(reason IS NULL, bars, 0) AS bars",
+        "IF(reason IS NULL, lane, NULL) AS lane",
         "finished_at",
     )
 
 
 def bars_to_store(counted: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every bar in the accepted replies of successful jobs, with its page and position. Repeats stay."""
-    stored = counted.where(F.col("route") == ACCEPTED).join(outcomes.where("ok"), JOB, "left_semi")
+    stored = counted.where("route = 'accepted'").join(outcomes.where("ok"), JOB, "left_semi")
     return unpack_bars(stored, PAGE)

@@ -22,7 +22,7 @@ def bar_faults() -> Column:
     return names_where(
         {
             "time": F.col("t") <= 0,
-            "grid": F.col("t") % label_grid_ms(F.col("timeframe")) != 0,
+            "grid": F.col("t") % label_grid_ms() != 0,
             "price": ~priced,
             "range": priced & (outside_range("o") | outside_range("c")),
             "vwap": priced & (F.col("vw") != 0) & outside_range("vw"),
@@ -33,7 +33,7 @@ def bar_faults() -> Column:
 
 def reconcile_with_daily(stored: DataFrame, intraday: Timeframe, *, tolerance_percent: int = 1) -> DataFrame:
     """Check each day of intraday bars against the daily bar's volume and close, to find incomplete days."""
-    dated = stored.where(F.col("t") > 0).withColumn("day", day_of(F.col("t")))
+    dated = stored.where("t > 0").withColumn("day", day_of("t"))
     key = [*INSTRUMENT, "day"]
     summed = (
         current_bars(dated, intraday)

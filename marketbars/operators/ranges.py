@@ -28,24 +28,21 @@ def split_into_chunks(ranges: DataFrame) -> DataFrame:
 
     Chunks follow each other without a gap, down to the millisecond. A reversed range gives none.
     """
-    label = F.col("timeframe")
-    days_per_reply = floor_div(label_multiplier(label) * MAX_BARS_PER_REPLY, label_units_per_day(label))
+    days_per_reply = floor_div(label_multiplier() * MAX_BARS_PER_REPLY, label_units_per_day())
     chunk_days = F.greatest(F.lit(1), F.least(days_per_reply, F.lit(MAX_CHUNK_DAYS))).cast("int")
-    sized = ranges.where(F.col("from_day") <= F.col("to_day")).withColumn("chunk_days", chunk_days)
-    offsets = F.sequence(F.lit(0), F.datediff("to_day", "from_day"), F.col("chunk_days"))
-    chunks = sized.withColumn("chunk_count", F.size(offsets)).select(
-        "*", F.posexplode(offsets).alias("chunk_no", "offset")
-    )
-    first = F.date_add("from_day", F.col("offset"))
-    last = F.least(F.date_add(first, F.col("chunk_days") - 1), F.col("to_day"))
-    return chunks.select(
-        *SERIES,
-        "chunk_no",
-        "chunk_count",
-        first.alias("from_day"),
-        last.alias("to_day"),
-        start_ms(first).alias("from_ms"),
-        end_ms(last).alias("to_ms"),
+    offsets = "sequence(0, datediff(to_day, from_day), chunk_days)"
+    return (
+        ranges.where("from_day <= to_day")
+        .withColumn("chunk_days", chunk_days)
+        .selectExpr("*", f"posexplode({offsets}) AS (chunk_no, offset)")
+        .selectExpr(
+            *SERIES,
+            "chunk_no",
+            "int(datediff(to_day, from_day) div chunk_days + 1) AS chunk_count",
+            "from_day + offset AS from_day",
+            "least(from_day + (offset + chunk_days - 1), to_day) AS to_day",
+        )
+        .withColumns({"from_ms": start_ms("from_day"), "to_ms": end_ms("to_day")})
     )
 
 
@@ -69,10 +66,7 @@ def lane_for(lanes: int, *keys: Column | str) -> Column:
 
 def with_requests(chunks: DataFrame, lanes: int) -> DataFrame:
     """Add each chunk's `request` address and its `lane`, which all chunks of a series share."""
-    label = F.col("timeframe")
-    request = F.format_string(
-        BAR_REQUEST, "ticker", label_multiplier(label), label_timespan(label), "from_ms", "to_ms"
-    )
+    request = F.format_string(BAR_REQUEST, "ticker", label_multiplier(), label_timespan(), "from_ms", "to_ms")
     return chunks.withColumns({"request": request, "lane": lane_for(lanes, *SERIES)})
 
 

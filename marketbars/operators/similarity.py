@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.daily import day_by_day
 from marketbars.operators.graphs import connected_components
+from marketbars.operators.joins import join_coarse
 from marketbars.operators.ordered import earlier, top
 from marketbars.operators.ranges import period_of
 from marketbars.operators.vectors import calendar_of, return_vectors, to_matrix
@@ -141,7 +142,7 @@ def _route_by_hash(vectors: DataFrame, close: float, recall: float, tile_size: i
         )
     )
     buckets = F.arrow_udf(_hyperplane_buckets, "array<bigint>")("days", "moves", "bits", "tables")
-    moving = vectors.where(F.col("first_period").isNotNull()).join(plans, MARKET)
+    moving = join_coarse(vectors.where("first_period IS NOT NULL"), plans, MARKET)
     return moving.select("*", F.explode_outer(buckets).alias("bucket"), F.lit(False).alias("visitor"))
 
 
@@ -176,7 +177,7 @@ def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame
     sizes = routed.groupBy(*_BUCKET).agg(tiles_for(~visitor).alias("home"), tiles_for(visitor).alias("away"))
     partners = F.col("home") + F.when(visitor, 0).otherwise(F.col("away"))
     tiled = (
-        routed.join(sizes.where("home > 0"), _BUCKET)
+        join_coarse(routed, sizes.where("home > 0"), _BUCKET)
         .withColumn("tile", F.when(visitor, F.col("home") + spread_over("away")).otherwise(spread_over("home")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(

@@ -46,7 +46,7 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, today: date) -> DataFr
     """Restate bars, given as traded, in today's shares. Price times volume stays the same."""
     adjusted = {name: F.try_divide(name, "factor") for name in (*PRICES, "vw")}
     return (
-        with_later_splits(bars, day_of(F.col("t")), splits, today)
+        with_later_splits(bars, day_of("t"), splits, today)
         .withColumns({**adjusted, "v": F.col("v") * F.col("factor")})
         .select(*SERIES, *BAR, "factor")
     )
@@ -54,11 +54,11 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, today: date) -> DataFr
 
 def stale_ranges(stored: DataFrame, splits: DataFrame, today: date) -> DataFrame:
     """Per series, the range of stored days that lies before a split and should be fetched again."""
-    times = stored.where(F.col("t") > 0).select(*SERIES, "t")
-    stale = with_later_splits(times, day_of(F.col("t")), splits, today).where(F.col("split_count") > 0)
+    days = stored.where("t > 0").groupBy(*SERIES, day_of("t").alias("day")).agg(F.count_distinct("t").alias("bars"))
+    stale = with_later_splits(days, F.col("day"), splits, today).where("split_count > 0")
     return stale.groupBy(*SERIES).agg(
-        day_of(F.min("t")).alias("from_day"),
-        day_of(F.max("t")).alias("to_day"),
-        F.count_distinct("t").alias("stale_bars"),
+        F.min("day").alias("from_day"),
+        F.max("day").alias("to_day"),
+        F.sum("bars").alias("stale_bars"),
         F.max("split_count").alias("split_count"),
     )

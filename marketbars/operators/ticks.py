@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import HOUR_MS, day_of
+from marketbars.functions.evaluation import with_computed
 from marketbars.functions.numbers import array_median, floor_div, is_positive_finite
 from marketbars.functions.timeframes import Timeframe
 from marketbars.operators.ordered import asof_join, with_sliding
@@ -19,7 +20,7 @@ def is_usable_tick() -> Column:
 
 def trade_day() -> Column:
     """The UTC day of a trade."""
-    return day_of(F.unix_millis("ts")).alias("day")
+    return day_of("unix_millis(ts)").alias("day")
 
 
 def counted_trades(ticks: DataFrame) -> DataFrame:
@@ -50,12 +51,10 @@ def price_spikes(
     framed = with_sliding(trades, INSTRUMENT, ["ts", "seq"], block, neighbours, before=reach, after=reach)
     # The median lies between the extremes, so they rule out nearly every trade without a sort.
     suspects = framed.where(beyond(F.least(*steps), F.greatest(*steps)))
-    prices = F.array_compact(F.array(*steps))
-    judged = suspects.select(
-        "seq",
-        *INSTRUMENT,
-        "price",
-        F.explode(F.when(F.size(prices) >= reach, F.array(array_median(prices)))).alias("median_price"),
+    judged = (
+        with_computed(suspects, prices=f"array_compact(array({', '.join(steps)}))")
+        .where(F.size("prices") >= reach)
+        .select("seq", *INSTRUMENT, "price", array_median("prices").alias("median_price"))
     )
     return judged.where(beyond(F.col("median_price"), F.col("median_price")))
 

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.documents import as_string, is_string, parse_document
+from marketbars.functions.documents import is_string, parse_document
 from marketbars.functions.evaluation import with_computed
-from marketbars.functions.text import clean_names, clean_symbols, look_up, or_default, trim
+from marketbars.functions.symbols import clean_names, clean_symbols, first_occurrences, trim
+from marketbars.functions.text import look_up
 from marketbars.operators.graphs import shortest_paths
 from marketbars.operators.ordered import latest
 from marketbars.operators.watermarks import progress_key
@@ -30,41 +31,35 @@ ALL = "all"
 _LIST = ["config_id", "group_name", "market"]
 
 
-def numbered_symbols(lists: DataFrame, keys: Sequence[str], symbols: Column | str) -> DataFrame:
+def numbered_symbols(lists: DataFrame, keys: Sequence[str], symbols: str) -> DataFrame:
     """One row per element of an array of symbols, as `ticker`, with its `position` from 1."""
-    elements = lists.select(*keys, F.posexplode(symbols).alias("place", "ticker"))
-    return elements.select(*keys, "ticker", (F.col("place") + 1).alias("position"))
+    return lists.selectExpr(*keys, f"posexplode({symbols})").selectExpr(*keys, "col AS ticker", "pos + 1 AS position")
 
 
-def first_occurrences(symbols: Column | str) -> Column:
-    """An array of symbols, cleaned, with each symbol only where it first occurs."""
-    return F.array_distinct(clean_symbols(symbols))
-
-
-def fund_group(fund: Column) -> Column:
+def fund_group(fund: str) -> Column:
     """The index group that a fund tracks, or null."""
     return look_up({symbol: group for group, symbol in GROUP_FUNDS.items()}, fund)
 
 
 def enabled_specs(specs: DataFrame) -> DataFrame:
     """The enabled specs with defaults filled in, their lists cleaned, and the `market` of their class."""
-    market = F.coalesce(look_up(CLASS_MARKETS, F.lower("asset_class")), F.lit(DEFAULT_ASSET_CLASS))
-    return specs.where("enabled").select(
+    enabled = specs.where("enabled").withColumn("market", look_up(CLASS_MARKETS, "lower(asset_class)"))
+    return enabled.selectExpr(
         "spec_id",
         "config_id",
-        or_default(F.lower(trim("source")), DEFAULT_SOURCE).alias("source"),
-        or_default(trim("asset_class"), DEFAULT_ASSET_CLASS).alias("asset_class"),
-        market.alias("market"),
-        F.coalesce(clean_names("group_names"), F.array()).alias("group_names"),
-        F.coalesce(first_occurrences("tickers"), F.array()).alias("tickers"),
-        F.coalesce("must_validate", F.lit(False)).alias("must_validate"),
+        f"coalesce(nullif(lower({trim('source')}), ''), '{DEFAULT_SOURCE}') AS source",
+        f"coalesce(nullif({trim('asset_class')}, ''), '{DEFAULT_ASSET_CLASS}') AS asset_class",
+        f"coalesce(market, '{CLASS_MARKETS[DEFAULT_ASSET_CLASS]}') AS market",
+        f"coalesce({clean_names('group_names')}, array()) AS group_names",
+        f"coalesce({first_occurrences('tickers')}, array()) AS tickers",
+        "coalesce(must_validate, false) AS must_validate",
     )
 
 
 def named_groups(enabled: DataFrame) -> DataFrame:
     """One row per spec and group that it names. `market` is empty except for the group `all`."""
-    groups = enabled.select("spec_id", "config_id", F.explode("group_names").alias("group_name"), "market")
-    return groups.withColumn("market", F.when(F.col("group_name") == ALL, F.col("market")).otherwise(""))
+    groups = enabled.selectExpr("*", "explode(group_names) AS group_name")
+    return groups.selectExpr("spec_id", "config_id", "group_name", f"IF(group_name = '{ALL}', market, '') AS market")
 
 
 def with_group_status(groups: DataFrame, pages: DataFrame) -> DataFrame:
@@ -73,63 +68,57 @@ def with_group_status(groups: DataFrame, pages: DataFrame) -> DataFrame:
     A free list with members wins (`free`). Otherwise the vendor's load decides: `etf` or `catalog` if it is
     whole, `skipped` if the plan does not cover it (HTTP 403), and `error` if it failed or is missing.
     """
-    is_free, lists_symbols = F.col("status") == "free", F.array_size("symbols") > 0
-    failure = F.when(~is_free & F.col("failure").isNotNull(), F.struct("page_id", "http_status"))
-    lists = (
-        _pages_by_list(pages)
-        .groupBy(*_LIST)
-        .agg(
-            (F.count_if(is_free & lists_symbols) > 0).alias("free_members"),
-            (F.count_if(~is_free & lists_symbols) > 0).alias("vendor_members"),
-            F.max(F.when(~is_free, F.col("status"))).alias("vendor_kind"),
-            F.min(failure).alias("first_failure"),
-        )
-    )
-    whole = F.col("first_failure").isNull()
-    status = (
-        F.when(F.col("free_members"), "free")
-        .when(whole, F.col("vendor_kind"))
-        .when(F.col("first_failure.http_status") == 403, "skipped")
-    )
-    has_members = F.col("free_members") | (whole & F.col("vendor_members"))
-    return groups.join(lists, _LIST, "left").select(
-        *groups.columns,
-        F.coalesce(status, F.lit("error")).alias("status"),
-        F.coalesce(has_members, F.lit(False)).alias("has_members"),
+    measures = (
+        "bool_or(status = 'free' AND array_size(symbols) > 0) AS free_members",
+        "bool_or(status != 'free' AND array_size(symbols) > 0) AS vendor_members",
+        "max(IF(status != 'free', status, NULL)) AS vendor_kind",
+        "min(IF(status != 'free' AND failure IS NOT NULL, struct(page_id, http_status), NULL)) AS first_failure",
     )
+    status = """
+        CASE WHEN free_members THEN 'free'
+             WHEN vendor_kind IS NOT NULL AND first_failure IS NULL THEN vendor_kind
+             WHEN first_failure.http_status = 403 THEN 'skipped'
+             ELSE 'error'
+        END"""
+    has_members = "(free_members OR first_failure IS NULL AND vendor_members) IS TRUE"
+    lists = _pages_by_list(pages).groupBy(*_LIST).agg(*map(F.expr, measures))
+    judged = groups.join(lists, _LIST, "left")
+    return judged.selectExpr(*groups.columns, f"{status} AS status", f"{has_members} AS has_members")
 
 
 def with_members(groups: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per group with a status and member, as `ticker`; a group without members has a null one."""
-    members = _pages_by_list(pages).select(*_LIST, "status", F.explode("symbols").alias("ticker")).distinct()
-    return groups.join(members, [*_LIST, "status"], "left")
+    """One row per group with a status and member, as `ticker`; a group without members has a null one.
+
+    The two cases are built apart, because a list with very many members can be split only in an inner join.
+    """
+    members = _pages_by_list(pages).selectExpr(*_LIST, "status", "explode(symbols) AS ticker").distinct()
+    filled = groups.join(members, [*_LIST, "status"])
+    return filled.unionByName(groups.where("NOT has_members"), allowMissingColumns=True)
 
 
 def checked_symbols(enabled: DataFrame) -> DataFrame:
     """The explicit symbols of the specs that ask for validation. Group members are never checked."""
-    return enabled.where("must_validate").select("config_id", "spec_id", F.explode("tickers").alias("ticker"))
+    return enabled.where("must_validate").selectExpr("config_id", "spec_id", "explode(tickers) AS ticker")
 
 
 def validate_symbols(enabled: DataFrame, lookups: DataFrame) -> DataFrame:
     """Judge each explicit symbol of the specs that ask for it by its latest lookup."""
-    http_status, reply = F.col("http_status"), F.col("reply")
-    shape = "struct<status:variant,results:struct<active:boolean>>"
-    parsed = parse_document(F.col("body"), shape, lambda body: is_string(body["status"]))
-    finding = (
-        F.when(http_status == 404, "not found")
-        .when(~http_status.eqNullSafe(200), "lookup failed")
-        .when(reply.isNull(), "malformed")
-        .when(~as_string(reply["status"]).eqNullSafe("OK"), "not ok")
-        .when(~reply["results"]["active"].eqNullSafe(True), "inactive")
-    )
-    findings = with_computed(lookups, reply=parsed).select("ticker", "lookup_id", finding.alias("finding"))
-    reason = F.when(F.col("lookup_id").isNull(), "no lookup").otherwise(F.col("finding"))
+    reply = parse_document("body", "struct<status: variant, results: struct<active: boolean>>", is_string("doc.status"))
+    finding = """
+        CASE WHEN http_status = 404 THEN 'not found'
+             WHEN http_status IS DISTINCT FROM 200 THEN 'lookup failed'
+             WHEN reply IS NULL THEN 'malformed'
+             WHEN string(reply.status) IS DISTINCT FROM 'OK' THEN 'not ok'
+             WHEN reply.results.active IS NOT TRUE THEN 'inactive'
+        END"""
+    findings = with_computed(lookups, reply=reply).selectExpr("ticker", "lookup_id", f"{finding} AS finding")
+    reason = "IF(lookup_id IS NULL, 'no lookup', finding)"
     return (
         checked_symbols(enabled)
         .select("ticker")
         .distinct()
         .join(latest(findings, ["ticker"], ["lookup_id"]), "ticker", "left")
-        .select("ticker", reason.isNull().alias("valid"), reason.alias("reason"))
+        .selectExpr("ticker", f"{reason} IS NULL AS valid", f"{reason} AS reason")
     )
 
 
@@ -145,24 +134,20 @@ def failed_configs(specs: DataFrame, groups: DataFrame) -> DataFrame:
     `specs` is the table as written, disabled specs included, and `groups` comes from `with_group_status`.
     """
     per_spec = groups.groupBy("spec_id").agg(
-        F.min(F.when(F.col("status") == "error", F.col("group_name"))).alias("bad_group"),
-        F.bool_or("has_members").alias("has_members"),
-    )
-    enabled = F.col("enabled").eqNullSafe(True)
-    has_symbols = F.col("has_members") | (F.array_size(clean_symbols("tickers")) > 0)
-    problem = (
-        F.when(~enabled, None)
-        .when(F.col("bad_group").isNotNull(), F.format_string("cannot load group %s", "bad_group"))
-        .when(~has_symbols.eqNullSafe(True), "no symbols")
-    )
-    first_problem = F.min_by(
-        F.format_string("spec %d: %s", "spec_id", problem), F.when(problem.isNotNull(), F.col("spec_id"))
+        F.expr("min(IF(status = 'error', group_name, NULL)) AS bad_group"), F.bool_or("has_members").alias("filled")
     )
+    problem = f"""
+        CASE WHEN enabled IS NOT TRUE THEN NULL
+             WHEN bad_group IS NOT NULL THEN concat('cannot load group ', bad_group)
+             WHEN (filled OR array_size({clean_symbols("tickers")}) > 0) IS NOT TRUE THEN 'no symbols'
+        END"""
+    first_problem = "min_by(concat('spec ', spec_id, ': ', problem), spec_id) FILTER (WHERE problem IS NOT NULL)"
     return (
         specs.join(per_spec, "spec_id", "left")
+        .withColumn("problem", F.expr(problem))
         .groupBy("config_id")
-        .agg(F.when(F.bool_or(enabled), first_problem).otherwise("nothing enabled").alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .agg(F.expr(f"IF(bool_or(enabled), {first_problem}, 'nothing enabled') AS reason"))
+        .where("reason IS NOT NULL")
     )
 
 
@@ -179,7 +164,7 @@ def targets(
     enabled: DataFrame, groups: DataFrame, pages: DataFrame, failed: DataFrame, removed: DataFrame
 ) -> DataFrame:
     """The instruments that each sound config asks for. Of two specs for one class, the later one counts."""
-    deciding = latest(enabled.join(failed, "config_id", "left_anti"), ["config_id", "asset_class"], ["spec_id"])
+    deciding = latest(enabled, ["config_id", "asset_class"], ["spec_id"]).join(failed, "config_id", "left_anti")
     kept = spec_symbols(deciding, groups, pages).join(removed, ["spec_id", "ticker"], "left_anti")
     return kept.select("config_id", *INSTRUMENT, progress_key())
 
@@ -222,12 +207,12 @@ def page_chains(pages: DataFrame) -> DataFrame:
 def _pages_by_list(pages: DataFrame) -> DataFrame:
     """The pages that serve a group, with the `status` that the group has when it takes its members there."""
     kind, subject = F.col("kind"), F.col("subject")
-    is_free = look_up(GROUP_FREE_LISTS, subject) == kind
-    group = F.when(kind == CATALOG, ALL).when(kind == ETF, fund_group(subject)).when(is_free, subject)
+    is_free = look_up(GROUP_FREE_LISTS, "subject") == kind
+    group = F.when(kind == CATALOG, ALL).when(kind == ETF, fund_group("subject")).when(is_free, subject)
     return pages.withColumns(
         {
             "group_name": group,
             "market": F.when(kind == CATALOG, subject).otherwise(""),
             "status": F.when(is_free, "free").otherwise(kind),
         }
-    ).where(F.col("group_name").isNotNull())
+    ).where("group_name IS NOT NULL")

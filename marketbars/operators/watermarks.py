@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import day_of, parse_day, years_before
-from marketbars.functions.timeframes import is_valid_label
+from marketbars.functions.timeframes import has_valid_label
 from marketbars.schemas import INSTRUMENT, SERIES, WATERMARK_KEY
 
 BACKFILL_YEARS = 2
@@ -36,46 +36,40 @@ def backfill_start(today: date, years: int) -> date:
 
 def readable_entries(entries: DataFrame) -> DataFrame:
     """The watermark table in saved entries whose `last_day` is text. Unreadable days are left out."""
-    return entries.select(*WATERMARK_KEY, parse_day(F.col("last_day")).alias("last_day")).dropna()
+    return entries.select(*WATERMARK_KEY, parse_day("last_day").alias("last_day")).dropna()
 
 
 def unreadable_entries(entries: DataFrame) -> DataFrame:
     """The saved entries that `readable_entries` leaves out."""
-    return entries.where(parse_day(F.col("last_day")).isNull())
+    return entries.where(parse_day("last_day").isNull())
 
 
 def valid_series(tracked: DataFrame) -> DataFrame:
     """Each tracked series with a valid timeframe label, once."""
-    return tracked.where(is_valid_label(F.col("timeframe"))).select(*SERIES).distinct()
+    return tracked.where(has_valid_label()).select(*SERIES).distinct()
 
 
 def invalid_series(tracked: DataFrame) -> DataFrame:
     """Each tracked series that cannot be fetched because of its timeframe label, once."""
-    return tracked.where(~is_valid_label(F.col("timeframe"))).select(*SERIES).distinct()
+    return tracked.where(~has_valid_label()).select(*SERIES).distinct()
 
 
 def with_watermarks(series: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Add each series' `last_day`, and its `origin`: `full`, `legacy` or `none`."""
-    full = watermarks.select(*WATERMARK_KEY, F.col("last_day").alias("full_day"))
-    legacy = watermarks.select(
-        F.col("progress_key").alias("ticker"), "timeframe", F.col("last_day").alias("legacy_day")
-    )
-    origin = (
-        F.when(F.col("full_day").isNotNull(), "full")
-        .when(F.col("legacy_day").isNotNull(), "legacy")
-        .otherwise("none")
-    )
+    full = watermarks.selectExpr(*WATERMARK_KEY, "last_day AS full_day")
+    legacy = watermarks.selectExpr("progress_key AS ticker", "timeframe", "last_day AS legacy_day")
+    origin = "CASE WHEN full_day IS NOT NULL THEN 'full' WHEN legacy_day IS NOT NULL THEN 'legacy' ELSE 'none' END"
     return (
         series.withColumn("progress_key", progress_key())
         .join(full, WATERMARK_KEY, "left")
         .join(legacy, ["ticker", "timeframe"], "left")
-        .select(*series.columns, origin.alias("origin"), F.coalesce("full_day", "legacy_day").alias("last_day"))
+        .selectExpr(*series.columns, f"{origin} AS origin", "coalesce(full_day, legacy_day) AS last_day")
     )
 
 
 def new_series(series: DataFrame, watermarks: DataFrame) -> DataFrame:
     """The series that have no watermark in either form."""
-    return with_watermarks(series, watermarks).where(F.col("last_day").isNull()).select(*series.columns)
+    return with_watermarks(series, watermarks).where("last_day IS NULL").select(*series.columns)
 
 
 def seed(series: DataFrame, watermarks: DataFrame, today: date, years: int = BACKFILL_YEARS) -> DataFrame:
@@ -119,7 +113,7 @@ def advance(watermarks: DataFrame, results: DataFrame) -> DataFrame:
 
 def audit(series: DataFrame, watermarks: DataFrame, stored: DataFrame) -> DataFrame:
     """Set each series' watermark beside the day of its last stored bar, and say how they compare."""
-    last_bars = stored.where(F.col("t") > 0).groupBy(*SERIES).agg(day_of(F.max("t")).alias("last_bar_day"))
+    last_bars = stored.where("t > 0").groupBy(*SERIES).agg(day_of("max(t)").alias("last_bar_day"))
     saved, actual = F.col("last_day"), F.col("last_bar_day")
     status = (
         F.when(saved.isNull() & actual.isNull(), "new")

@@ -10,6 +10,7 @@ from marketbars.operators import watermarks
 from marketbars.operators.ranges import split_into_chunks, with_requests
 from marketbars.plans.ingest import ingest
 from marketbars.plans.lake import Lake
+from marketbars.session import concurrently
 from marketbars.sinks.packets import PacketStore
 from marketbars.sources.vendors import Vendor
 
@@ -49,7 +50,7 @@ class Cycle:
     def run(self, series: DataFrame) -> DataFrame:
         """Bring distinct, valid `series` up to yesterday, and return the outcomes of the run's jobs."""
         self.plan(series)
-        self.fetch()
+        concurrently(self.lake.spark, lambda: self.seed(series), self.fetch)
         self.store()
         self.save_watermarks()
         return self.lake.outcomes.read(self.run_id)
@@ -59,21 +60,26 @@ class Cycle:
         return self.run(watermarks.new_series(series, self.lake.current_watermarks()))
 
     def plan(self, series: DataFrame) -> None:
-        """Write the requests for the pending ranges, and seed the series that have no watermark."""
-        log.info("run %d: planning", self.run_id)
-        known = self.lake.current_watermarks()
+        """Write the requests for the pending ranges."""
         if not self.lake.requests.exists(self.run_id):
-            ranges = watermarks.pending_ranges(series, known, self.today, self.backfill_years)
+            log.info("run %d: planning", self.run_id)
+            ranges = watermarks.pending_ranges(series, self.lake.current_watermarks(), self.today, self.backfill_years)
             requests = with_requests(split_into_chunks(ranges), self.vendor.lanes)
             run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
             self.lake.requests.write(requests.withColumns(run), [self.run_id])
-        self.lake.watermarks.write(watermarks.seed(series, known, self.today, self.backfill_years))
+
+    def seed(self, series: DataFrame) -> None:
+        """Save a watermark for each series that has none, which fixes the first day of its backfill."""
+        seeded = watermarks.seed(series, self.lake.current_watermarks(), self.today, self.backfill_years)
+        self.lake.watermarks.write(seeded)
 
     def fetch(self) -> None:
         """Land the vendor's raw replies to the planned requests."""
         if not self.lake.replies.exists(self.run_id):
             log.info("run %d: fetching", self.run_id)
-            self.lake.replies.write(self.vendor.replies(self.lake.requests.read(self.run_id)), [self.run_id])
+            # The day as a constant lets a recorded vendor skip the files of other days.
+            requests = self.lake.requests.read(self.run_id).withColumn("run_day", F.lit(self.today))
+            self.lake.replies.write(self.vendor.replies(requests), [self.run_id])
 
     def store(self) -> None:
         """Write the bars of the successful jobs, with the quarantine, the reports and the outcomes."""

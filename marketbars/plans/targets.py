@@ -56,7 +56,7 @@ def resolve(listings: Listings) -> Resolution:
     groups = checkpoint(universe.with_group_status(universe.named_groups(enabled), pages))
     failed = universe.failed_configs(listings.specs, groups)
     removed = universe.removed_symbols(enabled, listings.lookups)
-    skipped = groups.where(F.col("status") == "skipped").select("config_id", "spec_id", "group_name")
+    skipped = groups.where("status = 'skipped'").select("config_id", "spec_id", "group_name")
     return Resolution(universe.targets(enabled, groups, pages, failed, removed), failed, skipped, removed)
 
 
@@ -77,10 +77,10 @@ def download(specs: DataFrame, vendor: LiveVendor, free_urls: Mapping[str, str]
         pages = fetch(loads.toDF(*LOAD, "request").dropna().distinct(), next_link)
         return pages.select(F.col("response_id").alias("page_id"), *LOAD, "cursor_url", "http_status", "body")
 
-    free_loads = groups.select("config_id", look_up(universe.GROUP_FREE_LISTS, group), group, look_up(free_urls, group))
+    free_loads = groups.select("config_id", look_up(universe.GROUP_FREE_LISTS, "group_name"), group, look_up(free_urls, "group_name"))
     free_pages = fetch_loads(free_loads, no_next_page)
     served = decode_pages(free_pages).where(F.array_size("symbols") > 0).withColumnRenamed("subject", "group_name")
-    is_all, fund = group == universe.ALL, look_up(universe.GROUP_FUNDS, group)
+    is_all, fund = group == universe.ALL, look_up(universe.GROUP_FUNDS, "group_name")
     paid_loads = groups.join(served, ["config_id", "group_name"], "left_anti").select(
         "config_id",
         F.when(is_all, CATALOG).otherwise(ETF),

@@ -37,7 +37,7 @@ def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build daily stock bars over New York's regular hours only, from bars that include extended hours."""
-    stocks = inputs.stored_bars(spark, data_dir).where(F.col("asset_class") == "stocks")
+    stocks = inputs.stored_bars(spark, data_dir).where("asset_class = 'stocks'")
     return aggregate.session_bars(current_bars(stocks, FIVE_MINUTES).where(is_usable_bar()))
 
 
@@ -60,7 +60,7 @@ def validate_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     verdict = F.when(F.col("faults") == "", "good").otherwise("quarantined")
     folder = output_folder(spark, out_dir)
     written = publish(checked.withColumn("verdict", verdict), f"{folder}/bars", split_by=["verdict"])
-    return written.where(F.col("verdict") == "quarantined").select(*SERIES, *VERSION, "t", "faults")
+    return written.where("verdict = 'quarantined'").select(*SERIES, *VERSION, "t", "faults")
 
 
 def reconcile_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:

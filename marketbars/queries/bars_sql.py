@@ -102,7 +102,7 @@ SELECT {INSTRUMENT}, day, bars, intraday_v, v AS daily_v,
 FROM (SELECT {INSTRUMENT}, {BAR_DAY} AS day, count(*) AS bars, sum(v)::BIGINT AS intraday_v, arg_max(c, t) AS last_c
       FROM {CURRENT_BARS} WHERE timeframe = '5min' AND t > 0 GROUP BY ALL)
 LEFT JOIN (SELECT *, {BAR_DAY} AS day FROM {CURRENT_BARS} WHERE timeframe = '1d' AND t > 0
-           QUALIFY row_number() OVER (PARTITION BY {INSTRUMENT}, day {NEWEST_FIRST}) = 1)
+           QUALIFY row_number() OVER (PARTITION BY {INSTRUMENT}, {BAR_DAY} {NEWEST_FIRST}) = 1)
      USING ({INSTRUMENT}, day)"""
 
 SOURCE_AGREEMENT = f"""

@@ -30,7 +30,8 @@ def crawl_from_config(
 ) -> DataFrame:
     """Check the settings, resolve the targets, run a cycle, and leave packets, reports and progress."""
     settings = CrawlSettings(output_folder(spark, out_dir), today, file_format, timespan, multiplier, backfill_years)
-    return crawl(settings, inputs.listings(spark, data_dir), _vendor(spark, data_dir), inherited=inputs.saved_watermarks(spark, data_dir))
+    inherited = inputs.saved_watermarks(spark, data_dir)
+    return crawl(settings, inputs.listings(spark, data_dir), _vendor(spark, data_dir), inherited=inherited)
 
 
 def crawl_cycle(
@@ -78,6 +79,7 @@ def resume_stopped_cycle(
     folder, series = output_folder(spark, out_dir), inputs.tracked_series(spark, data_dir)
     stopped = _cycle(spark, data_dir, folder, today)
     stopped.plan(series)
+    stopped.seed(series)
     stopped.fetch()
     stopped.store()
     for _ in range(2):

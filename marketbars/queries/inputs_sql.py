@@ -45,7 +45,7 @@ RESULTS = "(SELECT DISTINCT * FROM job_results)"
 
 CLOSES = f"""(
     FROM (SELECT *, {BAR_DAY} AS day FROM stored_bars WHERE timeframe = '1d'
-          QUALIFY row_number() OVER (PARTITION BY {INSTRUMENT}, day {NEWEST_FIRST}) = 1)
+          QUALIFY row_number() OVER (PARTITION BY {INSTRUMENT}, {BAR_DAY} {NEWEST_FIRST}) = 1)
     WHERE t > 0 AND {positive("c")})"""
 
 RETURNS = f"""(

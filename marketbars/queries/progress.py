@@ -24,11 +24,11 @@ def import_watermarks(
     An entry whose day cannot be read is flagged `unreadable` there. Corrupt and missing files are reported
     apart, by `state`, in `unread_files`.
     """
-    files = read_table(spark, data_dir, "setup_files").where(F.col("kind") == "progress")
+    files = read_table(spark, data_dir, "setup_files").where("kind = 'progress'")
     folder = output_folder(spark, out_dir)
     with cached(decode_progress_files(files)) as decoded:
         rows = progress_rows(decoded, Timeframe.parse(timeframe))
-        unread = decoded.where(F.col("state") != "ok").drop("entries")
+        unread = decoded.where("state != 'ok'").drop("entries")
         saved, _ = concurrently(
             spark,
             lambda: publish(rows.withColumn("unreadable", F.col("last_day").isNull()), f"{folder}/watermarks"),
@@ -137,4 +137,5 @@ def plan_split_refetch(
 
 
 def _pending(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return watermarks.pending_ranges(inputs.tracked_series(spark, data_dir), inputs.saved_watermarks(spark, data_dir), today)
+    series = inputs.tracked_series(spark, data_dir)
+    return watermarks.pending_ranges(series, inputs.saved_watermarks(spark, data_dir), today)

@@ -3,7 +3,8 @@
 from marketbars.queries.inputs_sql import BAR_DAY, MULTIPLIER, RESULTS, SERIES, UNITS_PER_DAY, VALID_LABEL
 
 _SAFE_REASON = r"""regexp_replace(reason, '\?[^ \n"]*', '', 'g')"""
-_TOTALS = "count(*) FILTER (ok) AS successes, count(*) FILTER (NOT ok) AS failures, sum(if(ok, bars, 0))::BIGINT AS bars"
+_TOTALS = """
+    count(*) FILTER (ok) AS successes, count(*) FILTER (NOT ok) AS failures, sum(if(ok, bars, 0))::BIGINT AS bars"""
 
 RUN_REPORTS = f"""
 SELECT run_id, 'failed' AS report, {SERIES}, concat(from_day, '..', to_day) AS date_range, {_SAFE_REASON} AS reason

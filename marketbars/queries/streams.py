@@ -64,5 +64,5 @@ def stream_trading_spells(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep a table of hourly bars current as five-minute bars, and restatements of them, arrive."""
-    stored = read_table(spark, data_dir, "stored_bars").where(F.col("timeframe") == "5min")
+    stored = read_table(spark, data_dir, "stored_bars").where("timeframe = '5min'")
     return replay(stored, F.col("run_id"), LiveRollup, output_folder(spark, out_dir))

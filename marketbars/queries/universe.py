@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.symbols import first_occurrences
 from marketbars.operators import universe
 from marketbars.operators.watermarks import progress_key
 from marketbars.plans.targets import resolve
@@ -20,10 +21,10 @@ def read_symbol_lists(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     Files that cannot be read are reported in `rejected_files`.
     """
-    files = decode_symbol_files(read_table(spark, data_dir, "setup_files").where(F.col("kind") == "symbols"))
-    rejected = files.where(F.col("reason").isNotNull()).drop("symbols")
+    files = decode_symbol_files(read_table(spark, data_dir, "setup_files").where("kind = 'symbols'"))
+    rejected = files.where("reason IS NOT NULL").drop("symbols")
     publish(rejected, f"{output_folder(spark, out_dir)}/rejected_files")
-    return universe.numbered_symbols(files, ["file_id"], universe.first_occurrences("symbols"))
+    return universe.numbered_symbols(files, ["file_id"], first_occurrences("symbols"))
 
 
 def read_constituent_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def scan_etf_constituents(spark: SparkSession, data_dir: str, *, out_dir: str |
     A load with a failed page lists nothing, and is reported in `failed_loads`.
     """
     members = _whole_load_members(spark, data_dir, listings.ETF, out_dir)
-    return members.select("config_id", universe.fund_group(F.col("subject")).alias("group_name"), "ticker").dropna()
+    return members.select("config_id", universe.fund_group("subject").alias("group_name"), "ticker").dropna()
 
 
 def follow_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def enabled_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each spec's explicit symbols and keep the first occurrence of each, in the spec's order."""
     specs = read_table(spark, data_dir, "asset_specs")
-    return universe.numbered_symbols(specs, ["spec_id"], universe.first_occurrences("tickers"))
+    return universe.numbered_symbols(specs, ["spec_id"], first_occurrences("tickers"))
 
 
 def validate_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

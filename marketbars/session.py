@@ -9,6 +9,29 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Keeps streaming state on the executors' disks instead of their heaps.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit these jobs. They give the same results in any other session."""
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Split a hot join key even where that costs a further shuffle, and size cached partitions by their data.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python line of every expression takes a dozen calls to the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.appName("marketbars").config(map=settings)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`, which every executor can reach.

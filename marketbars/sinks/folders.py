@@ -9,7 +9,7 @@ class Folder:
     """A folder on any file system that Spark can write to. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         qualified = self._files.makeQualified(root)

@@ -15,7 +15,7 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
     The bars must be current, which bounds a day, and must fit JSON. Returns one row per object as read back,
     with its `position` in its array and its number of `members`.
     """
-    days = bars.groupBy(*SERIES, day_of(F.col("t")).alias("day")).agg(
+    days = bars.groupBy(*SERIES, day_of("t").alias("day")).agg(
         F.sort_array(F.collect_list(bar_for_json())).alias("bars")
     )
     line = F.to_json(F.struct(*days.columns), {"ignoreNullFields": "true"})
@@ -29,13 +29,9 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
 def export_watermarks(watermarks: DataFrame, path: str, *, keys_per_object: int = 100_000) -> DataFrame:
     """Write each timeframe's watermarks as JSON objects from key to day, the form of a progress file.
 
-    A timeframe with many keys is spread over several objects, one per line. Returns the lines as `value`.
+    Many keys are spread over several objects, one per line. Returns the lines as `value`.
     """
-    shards = watermarks.groupBy("timeframe").agg(F.ceil(F.count("*") / keys_per_object).alias("shards"))
+    shard = F.pmod(F.xxhash64("progress_key"), F.lit(watermarks.count() // keys_per_object + 1))
     entries = F.sort_array(F.collect_list(F.struct("progress_key", F.col("last_day").cast("string"))))
-    objects = (
-        watermarks.join(shards, "timeframe")
-        .groupBy("timeframe", F.pmod(F.xxhash64("progress_key"), F.col("shards")))
-        .agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-    )
+    objects = watermarks.groupBy("timeframe", shard).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
     return publish(objects.select("timeframe", "value"), path, split_by=["timeframe"], file_format="text")

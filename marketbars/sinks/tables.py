@@ -94,9 +94,7 @@ class Table:
         rows = reader.load([literal(f"{self.folder.path}/{name}") for name in names])
         # Spark writes an empty string in a folder name as null. Key columns are never null.
         texts = [name for name in self._levels if self.schema[name].dataType == StringType()]
-        return rows.select(
-            *(F.coalesce(name, F.lit("")).alias(name) if name in texts else name for name in schema.names)
-        )
+        return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
 
     def _write_version(self, rows: DataFrame, markers: list[str]) -> None:
         version = f"version={max(map(_version_of, self.folder.glob('version=*')), default=0) + 1}"

@@ -1,17 +1,16 @@
 """An archive of CSV and JSON packets, in which only a file's path tells whose bars it holds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.bar_text import CSV_HEADER, INTEGER_COLUMNS, bar_from_csv
+from marketbars.functions.bar_text import CSV_HEADER, INTEGER_COLUMNS
 from marketbars.functions.days import DAY_PATTERN
 from marketbars.functions.documents import every, parse_document
 from marketbars.functions.evaluation import let, with_computed
-from marketbars.functions.text import or_default
 from marketbars.functions.timeframes import LABEL_PATTERN
 from marketbars.operators.bars import with_defaults
 from marketbars.operators.ordered import latest
-from marketbars.schemas import BAR, DEFAULT_SOURCE, SERIES
+from marketbars.schemas import BAR, BAR_DDL, DEFAULT_SOURCE, SERIES
 
 # CLASS/TICKER/TICKER_LABEL_DAYS.ENDING. Old names have no label; they are from when all bars were minutes.
 _PACKET_PATH = rf"/([^/]+)/([^/]+)/\2_(?:({LABEL_PATTERN})_)?{DAY_PATTERN}(?:_to_{DAY_PATTERN})?\.(csv|json)\z"
@@ -25,43 +24,33 @@ _CSV_PACKET = rf"\A(?:\r?\n)*+{CSV_HEADER}(?:(?:\r?\n)++{_CSV_LINE})*+(?:\r?\n)*
 
 def decode_packet_files(files: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per file, its series and its `bars`, or the `reason` why the whole file is rejected."""
-    content = F.col("content")
-    asset_class, ticker, label, ending = (F.regexp_extract("path", _PACKET_PATH, n) for n in (1, 2, 3, 4))
-    bars = F.when(ending == "csv", _csv_bars(content)).when(ending == "json", _json_bars(content))
-    reason = (
-        F.when(ending == "", "not a packet path")
-        .when(content.isNull(), "no content")
-        .when(F.col("bars").isNull(), F.concat(F.lit("malformed "), ending))
-    )
-    return with_computed(files, bars=bars).select(
-        "file_id",
-        "path",
-        "modified_at",
-        F.lit(source).alias("source"),
-        asset_class.alias("asset_class"),
-        ticker.alias("ticker"),
-        or_default(label, UNLABELLED_TIMEFRAME).alias("timeframe"),
+    asset_class, ticker, label, ending = (f"regexp_extract(path, r'{_PACKET_PATH}', {n})" for n in (1, 2, 3, 4))
+    json_bars = parse_document("content", f"array<struct<{BAR_DDL}>>", every("bar", "doc", "bar IS NOT NULL"))
+    bars = f"CASE {ending} WHEN 'csv' THEN {_csv_bars()} WHEN 'json' THEN {json_bars} END"
+    reason = f"""
+        CASE WHEN {ending} = '' THEN 'not a packet path'
+             WHEN content IS NULL THEN 'no content'
+             WHEN bars IS NULL THEN concat('malformed ', {ending})
+        END"""
+    return with_computed(files.withColumn("source", F.lit(source)), bars=bars).selectExpr(
+        *("file_id", "path", "modified_at", "source"),
+        f"{asset_class} AS asset_class",
+        f"{ticker} AS ticker",
+        f"coalesce(nullif({label}, ''), '{UNLABELLED_TIMEFRAME}') AS timeframe",
         "bars",
-        reason.alias("reason"),
+        f"{reason} AS reason",
     )
 
 
 def archived_bars(decoded: DataFrame) -> DataFrame:
     """One bar per series and time, with its `file_id`: from the newest file, and there the last one."""
     order = ["modified_at", "file_id", "pos"]
-    bars = decoded.select("*", F.posexplode("bars")).select(*SERIES, "col.*", *order)
+    bars = decoded.selectExpr("*", "posexplode(bars)").select(*SERIES, "col.*", *order)
     return latest(with_defaults(bars), [*SERIES, "t"], order).select(*SERIES, *BAR, "file_id")
 
 
-def _csv_bars(content: Column) -> Column:
-    def integers_fit(bar: Column) -> Column:
-        return bar["t"].isNotNull() & bar["v"].isNotNull() & bar["n"].isNotNull()
-
-    lines = F.regexp_extract_all(content, F.lit(r"(?m)^[^t\r\n][^\r\n]*+"), 0)
-    bars = F.when(content.rlike(_CSV_PACKET), F.transform(lines, bar_from_csv))
-    return let(bars, lambda parsed: F.when(F.forall(parsed, integers_fit), parsed))
-
-
-def _json_bars(content: Column) -> Column:
-    members = ",".join(f"{name}:{'bigint' if name in INTEGER_COLUMNS else 'double'}" for name in BAR)
-    return parse_document(content, f"array<struct<{members}>>", lambda bars: every(bars, F.isnotnull))
+def _csv_bars() -> str:
+    lines = r"regexp_extract_all(content, r'(?m)^[-+.0-9].*', 0)"
+    parsed = f"IF(content RLIKE r'{_CSV_PACKET}', transform({lines}, line -> from_csv(line, '{BAR_DDL}')), NULL)"
+    integers_fit = " AND ".join(f"bar.{name} IS NOT NULL" for name in INTEGER_COLUMNS)
+    return let("parsed", parsed, f"IF({every('bar', 'parsed', integers_fit)}, parsed, NULL)")

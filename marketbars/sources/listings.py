@@ -4,23 +4,21 @@ A *load* is all pages with one `config_id`, `kind` and `subject`. Free lists com
 vendor's lists are paged, and count only if every page of the load is sound.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.documents import as_string, every, is_string, parse_document
+from marketbars.functions.documents import every, is_string, parse_document
 from marketbars.functions.evaluation import let, with_computed
-from marketbars.functions.text import clean_symbols, trim
+from marketbars.functions.symbols import clean_symbols, trim
 
 CSV, WIKI_TABLE, WIKI_TEMPLATE, CATALOG, ETF = "csv", "wiki_table", "wiki_template", "catalog", "etf"
 PAGED_KINDS = (CATALOG, ETF)
 LOAD = ["config_id", "kind", "subject"]
 
-# Where the symbols stand in wiki text: at the start of a table row, or in an exchange link template.
-WIKI_PATTERNS = {
-    WIKI_TABLE: r"(?md)^\| ([A-Z0-9]+) \|\|",
-    WIKI_TEMPLATE: r"\{\{(?:NYSE|NASDAQ) link\|([A-Z.]+)\}\}",
-}
+# Where the symbols stand: under a CSV header, at the start of a wiki table row, or in an exchange link template.
 SYMBOL_COLUMN = "symbol"
+TABLE_ROW = r"(?md)^\| ([A-Z0-9]+) \|\|"
+LINK_TEMPLATE = r"\{\{(?:NYSE|NASDAQ) link\|([A-Z.]+)\}\}"
 
 # A CSV record runs to the first line feed outside a quoted field. A sound one has quotes only around fields.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -29,6 +27,16 @@ _SOUND_FIELD = rf'(?:{_QUOTED}"|[^,"]*+)'
 _RECORD = rf"(?=[^\n]){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
+_SUCCESSFUL_BODY = "IF(http_status = 200, body, NULL)"
+_FAILURE = f"""
+    CASE WHEN content.symbols IS NOT NULL THEN NULL
+         WHEN http_status IS NULL THEN 'call failed'
+         WHEN http_status != 200 THEN concat('HTTP status ', http_status)
+         WHEN kind = '{CSV}' THEN 'no symbol column'
+         WHEN kind IN {PAGED_KINDS} THEN 'malformed body'
+         ELSE 'no symbol found'
+    END"""
+
 
 def decode_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     """Replace the `body` of the pages of some kinds (by default all) by what it lists.
@@ -36,103 +44,67 @@ def decode_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     `symbols` holds a page's clean symbols in order, repeats included, and `link` the address of the next
     page. A page that is of no use has a `failure` instead. Nothing is shuffled, and repeated pages stay.
     """
-    decoders = {
-        CSV: _decode_csv,
-        WIKI_TABLE: lambda: _decode_wiki(WIKI_PATTERNS[WIKI_TABLE]),
-        WIKI_TEMPLATE: lambda: _decode_wiki(WIKI_PATTERNS[WIKI_TEMPLATE]),
-        CATALOG: lambda: _decode_paged(active_only=True),
-        ETF: lambda: _decode_paged(active_only=False),
+    contents = {
+        CSV: _content(_csv_symbols()),
+        WIKI_TABLE: _content(_wiki_symbols(TABLE_ROW)),
+        WIKI_TEMPLATE: _content(_wiki_symbols(LINK_TEMPLATE)),
+        CATALOG: _vendor_content("ticker: variant, active: boolean", listed="entry.active"),
+        ETF: _vendor_content("ticker: variant", listed="true"),
     }
-    kinds = kinds or tuple(decoders)
-    content = F.coalesce(*(F.when(F.col("kind") == kind, decoders[kind]()) for kind in kinds))
-    decoded = with_computed(pages.where(F.col("kind").isin(*kinds)), content=content)
-    symbols = F.col("content.symbols")
-    failure = (
-        F.when(symbols.isNotNull(), None)
-        .when(F.col("http_status").isNull(), "call failed")
-        .when(F.col("http_status") != 200, F.format_string("HTTP status %d", "http_status"))
-        .when(F.col("kind") == CSV, "no symbol column")
-        .when(F.col("kind").isin(*PAGED_KINDS), "malformed body")
-        .otherwise("no symbol found")
-    )
-    return decoded.select(
-        "page_id", *LOAD, "cursor_url", "http_status", symbols, "content.link", failure.alias("failure")
-    )
+    kinds = kinds or tuple(contents)
+    branches = " ".join(f"WHEN '{kind}' THEN {contents[kind]}" for kind in kinds)
+    decoded = with_computed(pages.where(F.col("kind").isin(*kinds)), content=f"CASE kind {branches} END")
+    return decoded.selectExpr("page_id", *LOAD, "cursor_url", "http_status", "content.*", f"{_FAILURE} AS failure")
 
 
 def failed_pages(decoded: DataFrame) -> DataFrame:
     """Each page that is of no use, once, with its `failure`."""
-    failed = decoded.where(F.col("failure").isNotNull())
-    return failed.select("page_id", *LOAD, "http_status", "failure").distinct()
+    return decoded.where("failure IS NOT NULL").select("page_id", *LOAD, "http_status", "failure").distinct()
 
 
 def failed_loads(decoded: DataFrame) -> DataFrame:
     """Each load with a failed page, with the first such page."""
     first = F.min(F.struct("page_id", "http_status", "failure")).alias("first")
-    return decoded.where(F.col("failure").isNotNull()).groupBy(*LOAD).agg(first).select(*LOAD, "first.*")
+    return decoded.where("failure IS NOT NULL").groupBy(*LOAD).agg(first).select(*LOAD, "first.*")
 
 
 def load_members(decoded: DataFrame, failed: DataFrame) -> DataFrame:
     """The distinct symbols, as `ticker`, of every load that is not among the `failed` ones."""
-    return decoded.join(failed, LOAD, "left_anti").select(*LOAD, F.explode("symbols").alias("ticker")).distinct()
-
-
-def _content(symbols: Column, link: Column | None = None) -> Column:
-    return F.struct(symbols.alias("symbols"), F.lit(link).cast("string").alias("link"))
-
-
-def _successful_body() -> Column:
-    return F.when(F.col("http_status") == 200, F.col("body"))
-
-
-def _decode_paged(*, active_only: bool) -> Column:
-    def is_valid(page: Column) -> Column:
-        return is_string(page["next_url"]) & every(
-            page["results"], lambda entry: entry.isNotNull() & is_string(entry["ticker"])
-        )
-
-    def content(page: Column) -> Column:
-        entries = F.filter(page["results"], lambda entry: entry["active"]) if active_only else page["results"]
-        symbols = clean_symbols(F.transform(entries, lambda entry: as_string(entry["ticker"])))
-        link = as_string(page["next_url"])
-        return F.when(page.isNotNull(), _content(F.coalesce(symbols, F.array()), F.when(link != "", link)))
-
-    members = "ticker:variant,active:boolean" if active_only else "ticker:variant"
-    shape = f"struct<next_url:variant,results:array<struct<{members}>>>"
-    return let(parse_document(_successful_body(), shape, is_valid), content)
-
+    return decoded.selectExpr(*LOAD, "explode(symbols) AS ticker").distinct().join(failed, LOAD, "left_anti")
 
-def _decode_wiki(pattern: str) -> Column:
-    def text_of(page: Column) -> Column:
-        return page["parse"]["wikitext"]["*"]
 
-    shape = "struct<parse:struct<wikitext:struct<`*`:variant>>>"
-    page = parse_document(F.col("body"), shape, lambda parsed: is_string(text_of(parsed)))
-    symbols = F.regexp_extract_all(as_string(text_of(page)), F.lit(pattern), 1)
-    return _content(let(symbols, lambda found: F.when(F.size(found) > 0, found)))
+def _content(symbols: str, link: str = "NULL") -> str:
+    return f"struct({symbols} AS symbols, string({link}) AS link)"
 
 
-def _decode_csv() -> Column:
-    """The values under the header `Symbol`, from the sound records that are as wide as the header."""
+def _vendor_content(entry_members: str, listed: str) -> str:
+    shape = f"struct<next_url: variant, results: array<struct<{entry_members}>>>"
+    good_entries = every("entry", "doc.results", f"entry IS NOT NULL AND {is_string('entry.ticker')}")
+    page = parse_document(_SUCCESSFUL_BODY, shape, f"{is_string('doc.next_url')} AND {good_entries}")
+    symbols = clean_symbols(f"transform(page.results, entry -> IF({listed}, string(entry.ticker), NULL))")
+    content = _content(f"coalesce({symbols}, array())", "IF(string(page.next_url) != '', page.next_url, NULL)")
+    return let("page", page, f"IF(page IS NOT NULL, {content}, NULL)")
 
-    def fields(record: Column) -> Column:
-        raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_SOUND_FIELD}),"), 1)
-        return F.when(record.rlike(_SOUND_RECORD), raw)
 
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _wiki_symbols(pattern: str) -> str:
+    shape = "struct<parse: struct<wikitext: struct<`*`: variant>>>"
+    page = parse_document("body", shape, is_string("doc.parse.wikitext.`*`"))
+    found = f"regexp_extract_all(string({page}.parse.wikitext.`*`), r'{pattern}', 1)"
+    return let("found", found, "IF(size(found) > 0, found, NULL)")
 
-    def symbol_column(records: Column) -> Column:
-        header = F.get(records, 0)
-        rows = F.filter(records, lambda row, number: (number > 0) & (F.array_size(row) == F.size(header)))
-        names = F.transform(header, lambda name: F.lower(trim(unquote(name))))
 
-        def values_at(place: Column) -> Column:
-            return F.when(place >= 0, F.transform(rows, lambda row: unquote(F.get(row, place))))
+def _csv_symbols() -> str:
+    """The values in the symbol column, from the sound records that are as wide as the header."""
 
-        return let(F.array_position(names, SYMBOL_COLUMN).cast("int") - 1, values_at)
+    def unquoted(field: str) -> str:
+        inner = f"substr({field}, 2, length({field}) - 2)"
+        return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
-    text = F.regexp_replace(_successful_body(), r"\r(?=\n|\z)", "")
-    records = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), fields)
-    return _content(clean_symbols(let(records, symbol_column)))
+    text = rf"regexp_replace({_SUCCESSFUL_BODY}, r'\r(?=\n|\z)', '')"
+    fields = f"IF(record RLIKE r'{_SOUND_RECORD}', regexp_extract_all(record || ',', r'({_SOUND_FIELD}),', 1), NULL)"
+    records = f"transform(regexp_extract_all({text}, r'{_RECORD}', 0), record -> {fields})"
+    header = "get(records, 0)"
+    place = f"int(array_position(transform({header}, name -> lower({trim(unquoted('name'))})), '{SYMBOL_COLUMN}'))"
+    rows = f"filter(records, (record, number) -> number > 0 AND array_size(record) = size({header}))"
+    values = f"IF(place > 0, transform({rows}, record -> {unquoted('element_at(record, place)')}), NULL)"
+    return clean_symbols(let("records", records, let("place", place, values)))

@@ -2,64 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketbars.functions.days import end_ms, start_ms
-from marketbars.functions.documents import as_string, every, is_string, parse_document
+from marketbars.functions.documents import every, is_string, parse_document
 from marketbars.functions.evaluation import with_computed
 from marketbars.functions.numbers import JSON_NUMBER
 from marketbars.functions.text import without_query_strings
 from marketbars.operators.bars import with_defaults
 
-ACCEPTED, SKIPPED, ERROR = "accepted", "skipped", "error"
-
 # Volume and trade count come as integers, decimals, exponents or quoted numbers, so they are read as text.
-RAW_BARS_DDL = "array<struct<t:bigint,o:double,h:double,l:double,c:double,v:string,vw:double,n:string>>"
-_BODY_SHAPE = f"struct<status:variant,ticker:variant,next_url:variant,resultsCount:bigint,results:{RAW_BARS_DDL}>"
+_BODY_SHAPE = """struct<
+    status: variant, ticker: variant, next_url: variant, resultsCount: bigint,
+    results: array<struct<t: bigint, o: double, h: double, l: double, c: double, v: string, vw: double, n: string>>>"""
+
+_ROUTE = "CASE string(document.status) WHEN 'OK' THEN 'accepted' WHEN 'DELAYED' THEN 'skipped' ELSE 'error' END"
+_REASON = f"""
+    CASE WHEN http_status IS NULL THEN 'API call failed'
+         WHEN http_status = 429 THEN 'API rate limit (429)'
+         WHEN http_status != 200 THEN concat('API status ', http_status)
+         WHEN document IS NULL THEN 'parse JSON'
+         WHEN {_ROUTE} = 'error' THEN concat('API status not OK: ', coalesce(string(document.status), ''))
+    END"""
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:
-    """Replace each reply's `body` by what it says, and label the reply.
+    """Replace each reply's `body` by what it says, and label the reply. Nothing is shuffled.
 
-    `route` is `accepted` for status OK, `skipped` for DELAYED, and otherwise `error` with a `reason`.
-    `well_formed` tells whether the reply was an HTTP 200 whose whole body could be decoded; only then are
-    `results`, `stated_ticker` and `stated_count` filled. Errors keep their body for the quarantine.
-    Nothing is shuffled.
+    `route` is `accepted` for status OK, `skipped` for DELAYED, and otherwise `error` with a `reason`; errors
+    keep their body for the quarantine. `well_formed` tells whether the reply was an HTTP 200 whose whole body
+    could be decoded. Only then are `results`, `stated_ticker` and `stated_count` filled.
     """
-    http_status, document = F.col("http_status"), F.col("document")
-    parsed = parse_document(F.when(http_status == 200, F.col("body")), _BODY_SHAPE, _is_valid_body)
-    status = as_string(document["status"])
-    route = F.when(status == "OK", ACCEPTED).when(status == "DELAYED", SKIPPED).otherwise(ERROR)
-    reason = (
-        F.when(http_status.isNull(), "API call failed")
-        .when(http_status == 429, "API rate limit (429)")
-        .when(http_status != 200, F.format_string("API status %d", http_status))
-        .when(document.isNull(), "parse JSON")
-        .when(route == ERROR, F.concat_ws("", F.lit("API status not OK: "), status))
+    good_bars = every("bar", "doc.results", f"bar IS NOT NULL AND {_is_count('bar.v')} AND {_is_count('bar.n')}")
+    is_valid = f"{is_string('doc.status', 'doc.ticker', 'doc.next_url')} AND {good_bars}"
+    document = parse_document("IF(http_status = 200, body, NULL)", _BODY_SHAPE, is_valid)
+    return with_computed(replies.withColumn("error", without_query_strings("error")), document=document).selectExpr(
+        "* EXCEPT (body, document)",
+        f"{_ROUTE} AS route",
+        f"{_REASON} AS reason",
+        f"IF({_ROUTE} = 'error', body, NULL) AS body",
+        "document IS NOT NULL AS well_formed",
+        "string(document.ticker) AS stated_ticker",
+        "document.resultsCount AS stated_count",
+        "coalesce(array_size(document.results), 0) AS bar_count",
+        "document.results",
     )
-    return (
-        with_computed(replies, document=parsed)
-        .withColumns(
-            {
-                "route": route,
-                "reason": reason,
-                "well_formed": document.isNotNull(),
-                "stated_ticker": as_string(document["ticker"]),
-                "stated_count": document["resultsCount"],
-                "bar_count": F.coalesce(F.array_size(document["results"]), F.lit(0)),
-                "results": document["results"],
-                "body": F.when(route == ERROR, F.col("body")),
-                "error": without_query_strings("error"),
-            }
-        )
-        .drop("document")
-    )
-
-
-def is_error() -> Column:
-    """Whether a decoded reply belongs in the quarantine."""
-    return F.col("route") == ERROR
 
 
 def unpack_bars(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -67,37 +54,30 @@ def unpack_bars(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Volume and trade count pass through a double and are truncated toward zero.
     """
-    elements = decoded.select(*keep, F.posexplode("results").alias("position", "bar"))
-    counts = {name: F.col(name).cast("double").cast("bigint") for name in ("v", "n")}
-    return with_defaults(elements.select(*keep, "position", "bar.*").withColumns(counts))
+    elements = decoded.selectExpr(*keep, "posexplode(results) AS (position, bar)")
+    members = "bar.* EXCEPT (v, vw, n)", "bigint(double(bar.v)) AS v", "bar.vw", "bigint(double(bar.n)) AS n"
+    return with_defaults(elements.selectExpr(*keep, "position", *members))
 
 
 def contradictions(decoded: DataFrame) -> DataFrame:
     """Accepted replies whose count, ticker, range or order of bars is not what they or the request say."""
-    times = F.transform(F.coalesce("results", F.array()), lambda bar: F.coalesce(bar["t"], F.lit(0)))
-    accepted = with_computed(decoded.where(F.col("route") == ACCEPTED), times=times)
-    outside = F.filter("times", lambda t: ~t.between(start_ms("from_day"), end_ms("to_day")))
-    unordered = F.filter("times", lambda t, place: t <= F.get("times", place - 1))
-    audited = with_computed(
-        accepted,
-        miscounted=F.coalesce(F.col("stated_count") != F.col("bar_count"), F.lit(False)),
-        wrong_ticker=F.coalesce(F.col("stated_ticker") != F.col("ticker"), F.lit(False)),
-        outside_range=F.size(outside).cast("bigint"),
-        out_of_order=F.size(unordered).cast("bigint"),
-    )
+    bounds = {"from_ms": start_ms("from_day"), "to_ms": end_ms("to_day")}
+    accepted = decoded.where("route = 'accepted'").withColumns(bounds)
+    findings = {
+        "miscounted": "coalesce(stated_count != bar_count, false)",
+        "wrong_ticker": "coalesce(stated_ticker != ticker, false)",
+        "outside_range": "bigint(size(filter(times, t -> t < from_ms OR t > to_ms)))",
+        "out_of_order": "bigint(size(filter(times, (t, place) -> t <= get(times, place - 1))))",
+    }
+    timed = with_computed(accepted, times="transform(coalesce(results.t, array()), t -> coalesce(t, 0))")
     return (
-        audited.where("miscounted OR wrong_ticker OR outside_range > 0 OR out_of_order > 0")
-        .select("response_id", "miscounted", "wrong_ticker", "outside_range", "out_of_order")
+        with_computed(timed, **findings)
+        .where("miscounted OR wrong_ticker OR outside_range > 0 OR out_of_order > 0")
+        .select("response_id", *findings)
         .distinct()
     )
 
 
-def _is_valid_body(body: Column) -> Column:
-    texts_are_strings = is_string(body["status"]) & is_string(body["ticker"]) & is_string(body["next_url"])
-    return texts_are_strings & every(
-        body["results"], lambda bar: bar.isNotNull() & _is_count(bar["v"]) & _is_count(bar["n"])
-    )
-
-
-def _is_count(text: Column) -> Column:
-    return text.isNull() | (text.rlike(rf"\A{JSON_NUMBER}\z") & (F.abs(text.try_cast("double")) < 2.0**63))
+def _is_count(text: str) -> str:
+    spells_number = rf"{text} RLIKE r'\A{JSON_NUMBER}\z'"
+    return f"({text} IS NULL OR {spells_number} AND abs(try_cast({text} AS double)) < power(2, 63))"

@@ -4,12 +4,11 @@ The input has one row per file, with `file_id`, `path` and `content`, which is n
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketbars.functions.days import parse_day
-from marketbars.functions.documents import as_string, every, is_string, parse_document
+from marketbars.functions.documents import every, is_string, parse_document
 from marketbars.functions.evaluation import with_computed
-from marketbars.functions.text import trim
+from marketbars.functions.symbols import trim
 from marketbars.functions.timeframes import Timeframe
 from marketbars.operators.ordered import latest
 
@@ -19,17 +18,17 @@ def decode_symbol_files(files: DataFrame) -> DataFrame:
 
     A `.txt` file has a symbol per line and comment lines that start with `#`. A `.json` file holds an array.
     """
-    content, path = F.col("content"), F.col("path")
-    is_text, is_json = path.rlike(r"(?i)\.txt\z"), path.rlike(r"(?i)\.json\z")
-    lines = F.filter(F.split(content, "\n"), lambda line: ~trim(line).startswith("#"))
-    elements = parse_document(content, "array<variant>", lambda array: every(array, is_string))
-    symbols = F.when(is_text, lines).when(is_json, F.transform(elements, as_string))
-    reason = (
-        F.when(~is_text & ~is_json, "unsupported ending")
-        .when(content.isNull(), "missing file")
-        .when(F.col("symbols").isNull(), "malformed JSON")
-    )
-    return with_computed(files, symbols=symbols).select("file_id", "path", "symbols", reason.alias("reason"))
+    elements = parse_document("content", "array<variant>", every("element", "doc", is_string("element")))
+    symbols = rf"""
+        CASE WHEN path ILIKE '%.txt' THEN filter(split(content, r'\n'), line -> NOT startswith({trim("line")}, '#'))
+             WHEN path ILIKE '%.json' THEN cast({elements} AS array<string>)
+        END"""
+    reason = """
+        CASE WHEN NOT path ILIKE ANY ('%.txt', '%.json') THEN 'unsupported ending'
+             WHEN content IS NULL THEN 'missing file'
+             WHEN symbols IS NULL THEN 'malformed JSON'
+        END"""
+    return with_computed(files, symbols=symbols).selectExpr("file_id", "path", "symbols", f"{reason} AS reason")
 
 
 def decode_progress_files(files: DataFrame) -> DataFrame:
@@ -38,11 +37,10 @@ def decode_progress_files(files: DataFrame) -> DataFrame:
     A missing file is a normal first start. A corrupt one is an error, because taking it for empty would
     silently restart every backfill.
     """
-    content = F.col("content")
-    parsed = parse_document(content, "map<string,variant>", lambda days: every(F.map_values(days), is_string))
-    entries = F.map_entries(parsed).cast("array<struct<progress_key:string,day_text:string>>")
-    state = F.when(content.isNull(), "missing").when(F.col("entries").isNull(), "corrupt").otherwise("ok")
-    return with_computed(files, entries=entries).select("file_id", "path", "entries", state.alias("state"))
+    days = parse_document("content", "map<string,variant>", every("day", "map_values(doc)", is_string("day")))
+    entries = f"cast(map_entries({days}) AS array<struct<progress_key: string, day_text: string>>)"
+    state = "CASE WHEN content IS NULL THEN 'missing' WHEN entries IS NULL THEN 'corrupt' ELSE 'ok' END"
+    return with_computed(files, entries=entries).selectExpr("file_id", "path", "entries", f"{state} AS state")
 
 
 def progress_rows(decoded: DataFrame, timeframe: Timeframe) -> DataFrame:
@@ -50,16 +48,15 @@ def progress_rows(decoded: DataFrame, timeframe: Timeframe) -> DataFrame:
 
     Progress files name no timeframe, so the caller does. A key with fewer than two colons is a bare ticker.
     """
-    entries = decoded.select("file_id", F.posexplode("entries")).select("file_id", "pos", "col.*")
-    parts = F.split("progress_key", ":", 3)
-    is_full = F.size(parts) == 3
-    return latest(entries, ["file_id", "progress_key"], ["pos"]).select(
+    entries = decoded.selectExpr("file_id", "posexplode(entries)").selectExpr("file_id", "pos", "col.*")
+    parts = "IF(progress_key LIKE '%:%:%', split(progress_key, ':', 3), NULL)"
+    keyed = latest(entries, ["file_id", "progress_key"], ["pos"]).selectExpr(
         "file_id",
         "progress_key",
-        F.when(is_full, parts[0]).alias("source"),
-        F.when(is_full, parts[1]).alias("asset_class"),
-        F.when(is_full, parts[2]).otherwise(F.col("progress_key")).alias("ticker"),
-        F.lit(timeframe.label).alias("timeframe"),
-        parse_day(F.col("day_text")).alias("last_day"),
+        f"{parts}[0] AS source",
+        f"{parts}[1] AS asset_class",
+        f"coalesce({parts}[2], progress_key) AS ticker",
+        f"'{timeframe.label}' AS timeframe",
         "day_text",
     )
+    return keyed.withColumn("last_day", parse_day("day_text"))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketbars.operators.joins import join_coarse
 from marketbars.operators.outcomes import bars_to_store, counted_replies, job_outcomes
 from marketbars.plans.ingest import run_ids
 from marketbars.plans.lake import LANDED_BAR_DDL, OUTCOME_DDL, QUARANTINE_DDL
 from marketbars.schemas import JOB, SERIES, SERIES_DDL
 from marketbars.session import cached, concurrently
 from marketbars.sinks.tables import KeyedTable, Table
-from marketbars.sources.replies import decode_replies, is_error
+from marketbars.sources.replies import decode_replies
 from marketbars.streaming.base import StreamJob
 
 
@@ -42,12 +43,12 @@ class IncrementalIngest(StreamJob):
         self._replies.write(decoded.withColumn("batch_id", stamp), [batch_id])
         landed = self._replies.read(batch_id)
         replies = self._replies.read().where(F.col("run_id").isin(run_ids(landed)))
-        touched = replies.join(landed.select(*JOB).distinct(), JOB, "left_semi")
+        touched = join_coarse(replies, landed.select(*JOB).distinct(), JOB, "left_semi")
         with cached(counted_replies(touched)) as counted, cached(job_outcomes(counted)) as outcomes:
             concurrently(
                 self.spark,
                 lambda: self._bars.write(bars_to_store(counted, outcomes).withColumn("batch_id", stamp), [batch_id]),
-                lambda: self.quarantine.upsert(landed.where(is_error())),
+                lambda: self.quarantine.upsert(landed.where("route = 'error'")),
             )
             self.outcomes.upsert(outcomes.withColumn("batch_id", stamp))
         history = self.outcomes.read().join(landed.select(*SERIES).distinct(), SERIES, "left_semi")
@@ -60,7 +61,7 @@ class IncrementalIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """Per series: its successful and failed jobs, its stored bars and their volume, and its watermark."""
-        ok = F.col("ok")
-        jobs = self.outcomes.read().groupBy(*SERIES).agg(F.count_if(ok).alias("successes"), F.count_if(~ok).alias("failures"))
+        counts = F.count_if("ok").alias("successes"), F.count_if(~F.col("ok")).alias("failures")
+        jobs = self.outcomes.read().groupBy(*SERIES).agg(*counts)
         stored = self.bars().groupBy(*SERIES).agg(F.count("*").alias("bars"), F.sum("v").alias("volume"))
         return jobs.join(stored, SERIES, "left").fillna(0).join(self.watermarks.read(), SERIES, "left")

@@ -1,12 +1,11 @@
 """Feed a stored table through a streaming job, to build the job's tables from history."""
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.session import configured
+from marketbars.session import DISK_STATE, configured
 from marketbars.sinks.folders import Folder
 from marketbars.streaming.base import StreamJob
 
@@ -14,11 +13,11 @@ from marketbars.streaming.base import StreamJob
 _ROWS_PER_STATE_PARTITION = 100_000
 # Beyond this many rows, state is kept on disk instead of on the executors' heaps.
 _MAX_HEAP_STATE_ROWS = 5_000_000
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# A mounted file system renames atomically. Spark's default way of doing so starts several processes per file there.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -45,7 +44,7 @@ def replay(
     files.create("landed")
     stream = spark.readStream.schema(table.schema).parquet(f"{folder}/landed", recursiveFileLookup=True)
     job = make_job(stream, folder)
-    with configured(spark, _state_settings(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))):
+    with configured(spark, _state_settings(spark, rows, files.path)):
         for number in range(deliveries):
             for name in files.glob(f"waiting/delivery={number}"):
                 files.rename(name, f"landed/{number}")
@@ -53,6 +52,10 @@ def replay(
     return job.read()
 
 
-def _state_settings(rows: int, max_partitions: int) -> dict[str, str]:
-    partitions = max(1, min(math.ceil(rows / _ROWS_PER_STATE_PARTITION), max_partitions))
-    return {"spark.sql.shuffle.partitions": str(partitions)} | (_DISK_STATE if rows > _MAX_HEAP_STATE_ROWS else {})
+def _state_settings(spark: SparkSession, rows: int, folder: str) -> dict[str, str]:
+    partitions = min(rows // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        **(DISK_STATE if rows > _MAX_HEAP_STATE_ROWS else {}),
+        **(_PLAIN_RENAMES if folder.startswith("file:") else {}),
+    }

@@ -34,11 +34,9 @@ class LiveRollup(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of stored bars. Applying it again changes nothing."""
-        bucket = self.coarser.bucket_start(F.col("t"))
         fine = batch.where((F.col("timeframe") == self.finer.label) & (F.col("t") > 0))
-        self._fine.write(
-            fine.withColumns({"bucket": bucket, "day": day_of(bucket), "batch_id": F.lit(batch_id)}), [batch_id]
-        )
+        bucketed = fine.withColumn("bucket", self.coarser.bucket_start("t"))
+        self._fine.write(bucketed.withColumns({"day": day_of("bucket"), "batch_id": F.lit(batch_id)}), [batch_id])
         landed = self._fine.read(batch_id)
         days = [day for (day,) in landed.select(F.unix_date("day")).distinct().collect()]
         if not days:
@@ -51,4 +49,4 @@ class LiveRollup(StreamJob):
         self._coarse.upsert(keys.join(rebuilt, keys.columns, "left"))
 
     def read(self) -> DataFrame:
-        return self._coarse.read().where(F.col("c").isNotNull())
+        return self._coarse.read().where("c IS NOT NULL")
