@@ -13,13 +13,14 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 def parse_document(text: str, shape: str, is_valid: str) -> str:
     """The one complete JSON value of type `shape` in `text`, if as `doc` it meets `is_valid`; otherwise null.
 
-    The text is parsed inside a wrapper, whose last member is reached only if nothing trails the value.
-    Declare string members as `variant`, check them with `is_string`, and read them with `string(...)`.
+    Declare string members as `variant`, check them with `is_string`, and read them with `string(...)`. Of a
+    repeated member the last value counts, but unless it is a variant, the earlier ones must have its type too.
     """
-    wrapped = f"""concat('{{"docs":[', {text}, '],"complete":true}}')"""
-    parsed = f"from_json({wrapped}, 'docs array<{shape}>, complete boolean, corrupt string', {_STRICT})"
-    whole = "wrapper.corrupt IS NULL AND wrapper.complete AND size(wrapper.docs) = 1"
-    return let("wrapper", parsed, f"CASE WHEN {whole} THEN get(filter(wrapper.docs, doc -> {is_valid}), 0) END")
+    # The wrapper has exactly the keys `doc` and `end` only if the text leaves nothing open and nothing trailing.
+    wrapped = f"""concat('{{"_wrapper":{{"doc":[', {text}, '],"end":null}}}}')"""
+    parsed = f"from_json({wrapped}, '_wrapper map<string, array<{shape}>>, corrupt string', {_STRICT})"
+    whole = "p.corrupt IS NULL AND map_keys(p._wrapper) = array('doc', 'end') AND size(p._wrapper.doc) = 1"
+    return let("p", parsed, f"IF({whole}, get(filter(p._wrapper.doc, doc -> {is_valid}), 0), NULL)")
 
 
 def is_string(*members: str) -> str:

@@ -41,26 +41,25 @@ def array_median(values: str) -> Column:
 def plain_decimal(value: str) -> Column:
     """Spell a double as the shortest decimal that reads back the same, with no exponent or trailing zero.
 
-    Values that are not finite are spelt `NaN`, `+Inf` and `-Inf`. The JVM's own spelling serves for up to 15
-    digits. Beyond that it may have more than it needs, so there the shorter spellings are tried first.
+    Values that are not finite are spelt `NaN`, `+Inf` and `-Inf`. The digits come from the JSON library that
+    Spark ships with, because before Java 19 the JVM's own may be more than a double needs.
     """
-    text = f"string({value})"
-    spellings = ", ".join(f"format_string('%.{digits - 1}e', abs({value}))" for digits in (1, 15, 16, 17, 18))
-    shortest = f"get(filter(array({spellings}), spelling -> double(spelling) = abs({value})), 0)"
-    return F.expr(f"""
-        CASE WHEN isnan({value}) THEN 'NaN'
-             WHEN abs({value}) = {_INFINITY} THEN IF({value} > 0, '+Inf', '-Inf')
-             WHEN length({text}) <= 16 AND NOT contains({text}, 'E')
-             THEN IF(endswith({text}, '.0'), substring_index({text}, '.', 1), {text})
-             ELSE concat(IF({value} < 0, '-', ''), {let("scientific", shortest, _without_exponent("scientific"))})
-        END""")
-
-
-def _without_exponent(scientific: str) -> str:
-    digits = f"regexp_replace({scientific}, '[.]?0*e.*|[.]', '')"
-    whole = f"(int(substring_index({scientific}, 'e', -1)) + 1)"
-    return f"""
+    digits = "regexp_replace(text, '[.]?0*E.*|[-.]', '')"
+    whole = "(int(substring_index(text, 'E', -1)) + 1)"
+    without_exponent = f"""
         CASE WHEN {whole} <= 0 THEN concat('0.', repeat('0', -{whole}), {digits})
              WHEN {whole} >= length({digits}) THEN rpad({digits}, {whole}, '0')
              ELSE overlay({digits}, '.', {whole} + 1, 0)
         END"""
+    spelling = f"""
+        CASE WHEN endswith(text, '.0') THEN substring_index(text, '.', 1)
+             WHEN contains(text, 'E') THEN concat(IF({value} < 0, '-', ''), {without_exponent})
+             WHEN abs({value}) = {_INFINITY} THEN IF({value} > 0, '+Inf', '-Inf')
+             ELSE text
+        END"""
+    # That library prints at least two digits, where the very smallest doubles need only one.
+    one_digit = f"format_string('%.0E', {value})"
+    text = f"""
+        IF({value} != 0 AND abs({value}) < 1e-321 AND double({one_digit}) = {value}, {one_digit},
+           java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {value}, true))"""
+    return F.expr(let("text", text, spelling))

@@ -34,7 +34,8 @@ def with_clusters(profiles: DataFrame, *, clusters: int = 5, seed: int = 0) -> D
     vectors = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     if vectors.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-4, predictionCol="cluster").fit(vectors)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")
 
 

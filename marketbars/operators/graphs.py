@@ -67,8 +67,8 @@ def _solve(
     solver = F.udf(in_task, f"array<struct<{row_ddl}>>", useArrow=True)
 
     def in_tasks(small: DataFrame) -> DataFrame:
-        graphs = small.groupBy(*keys).agg(F.collect_list(edge).alias("graph"))
-        return graphs.select(*keys, F.inline_outer(solver("graph"))).where("node IS NOT NULL")
+        graphs = small.groupBy(*keys).agg(F.collect_list(edge).alias("_edges"))
+        return graphs.select(*keys, F.inline_outer(solver("_edges"))).where("node IS NOT NULL")
 
     large = edges.groupBy(*keys).count().where(F.col("count") > max_task_edges)
     if large.isEmpty():

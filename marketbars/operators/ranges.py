@@ -5,12 +5,13 @@ A range is a row with the dates `from_day` and `to_day`, both included.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import end_ms, start_ms
 from marketbars.functions.numbers import floor_div
-from marketbars.functions.timeframes import label_multiplier, label_timespan, label_units_per_day
+from marketbars.functions.timeframes import has_valid_label, label_multiplier, label_timespan, label_units_per_day
+from marketbars.operators.ordered import earlier, so_far
 from marketbars.schemas import SERIES
 
 # The vendor's cap on bars per reply, the longest chunk we ask for, and the address of a chunk of bars:
@@ -46,6 +47,29 @@ def split_into_chunks(ranges: DataFrame) -> DataFrame:
     )
 
 
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Unite the ranges of each series that overlap or touch. The calendar bounds a series' first days."""
+    widest = ranges.where("from_day <= to_day").groupBy(*SERIES, "from_day").agg(F.max("to_day").alias("to_day"))
+    in_order = Window.partitionBy(*SERIES).orderBy("from_day")
+    return (
+        widest.withColumn("apart", F.datediff("from_day", F.max("to_day").over(earlier(in_order))) > 1)
+        .withColumn("stretch", F.count_if("apart").over(so_far(in_order)))
+        .groupBy(*SERIES, "stretch")
+        .agg(F.min("from_day").alias("from_day"), F.max("to_day").alias("to_day"))
+        .drop("stretch")
+    )
+
+
+def split_scattered(ranges: DataFrame) -> DataFrame:
+    """Like `split_into_chunks`, for any number of ranges per series, which together make one job."""
+    by_series = Window.partitionBy(*SERIES)
+    numbers = {
+        "chunk_no": F.row_number().over(by_series.orderBy("from_day")) - 1,
+        "chunk_count": F.count("*").over(by_series).cast("int"),
+    }
+    return split_into_chunks(merge_ranges(ranges.where(has_valid_label()))).withColumns(numbers)
+
+
 def clamp_to_settled(chunks: DataFrame, today: date) -> DataFrame:
     """End every chunk by yesterday (`settled_to`), and drop those with no settled day.
 
@@ -70,6 +94,13 @@ def with_requests(chunks: DataFrame, lanes: int) -> DataFrame:
     return chunks.withColumns({"request": request, "lane": lane_for(lanes, *SERIES)})
 
 
+def lane_workloads(requests: DataFrame, call_gap: float) -> DataFrame:
+    """Per lane, its series and requests, and the least `seconds` that they take with a gap after each call."""
+    jobs = F.count_if(F.col("chunk_no") == 0).alias("series")
+    counted = requests.groupBy("lane").agg(jobs, F.count("*").alias("requests"))
+    return counted.withColumn("seconds", F.col("requests") * float(call_gap))
+
+
 def period_of(day: Column | str) -> Column:
     """The number of the period that holds a day."""
     return floor_div(F.unix_date(day), PERIOD_DAYS).cast("int")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators import watermarks
-from marketbars.operators.ranges import split_into_chunks, with_requests
+from marketbars.operators.ranges import split_into_chunks, split_scattered, with_requests
 from marketbars.plans.ingest import ingest
 from marketbars.plans.lake import Lake
 from marketbars.session import concurrently
@@ -59,14 +59,17 @@ class Cycle:
         """Run only for those of `series` that have no watermark yet."""
         return self.run(watermarks.new_series(series, self.lake.current_watermarks()))
 
+    def refetch(self, ranges: DataFrame) -> DataFrame:
+        """Fetch given ranges again, such as holes or history from before a split. No watermark moves."""
+        self._request(split_scattered(ranges))
+        self.fetch()
+        self.store()
+        return self.lake.outcomes.read(self.run_id)
+
     def plan(self, series: DataFrame) -> None:
         """Write the requests for the pending ranges."""
-        if not self.lake.requests.exists(self.run_id):
-            log.info("run %d: planning", self.run_id)
-            ranges = watermarks.pending_ranges(series, self.lake.current_watermarks(), self.today, self.backfill_years)
-            requests = with_requests(split_into_chunks(ranges), self.vendor.lanes)
-            run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
-            self.lake.requests.write(requests.withColumns(run), [self.run_id])
+        known = self.lake.current_watermarks()
+        self._request(split_into_chunks(watermarks.pending_ranges(series, known, self.today, self.backfill_years)))
 
     def seed(self, series: DataFrame) -> None:
         """Save a watermark for each series that has none, which fixes the first day of its backfill."""
@@ -92,3 +95,9 @@ class Cycle:
         log.info("run %d: saving watermarks", self.run_id)
         outcomes = self.lake.outcomes.read(self.run_id)
         self.lake.watermarks.write(watermarks.advance(self.lake.current_watermarks(), outcomes))
+
+    def _request(self, chunks: DataFrame) -> None:
+        if not self.lake.requests.exists(self.run_id):
+            log.info("run %d: planning", self.run_id)
+            run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
+            self.lake.requests.write(with_requests(chunks, self.vendor.lanes).withColumns(run), [self.run_id])

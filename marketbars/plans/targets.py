@@ -1,31 +1,13 @@
-"""Resolve configs to targets, and download the lists and lookups that this takes."""
+"""Resolve configs to the instruments to fetch."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketbars.functions.text import look_up
 from marketbars.operators import universe
-from marketbars.operators.ordered import latest
-from marketbars.operators.ranges import lane_for
 from marketbars.session import checkpoint
 from marketbars.sinks.tables import publish_all
-from marketbars.sources.fetch import LinkReader, next_listing_page, no_next_page
-from marketbars.sources.listings import CATALOG, ETF, LOAD, decode_pages
-from marketbars.sources.vendors import LiveVendor
-
-# The addresses of the vendor's lists and symbol lookup, and of the free list of each index group.
-CATALOG_REQUEST = "/v3/reference/tickers?market=%s&active=true&limit=1000&order=asc"
-HOLDINGS_REQUEST = "/etf-global/v1/constituents?ticker=%s"
-LOOKUP_REQUEST = "/v3/reference/tickers/%s"
-_WIKI_TEXT = "https://en.wikipedia.org/w/api.php?action=parse&page={}&prop=wikitext&section={}&format=json"
-FREE_LIST_URLS = {
-    "sp500": "https://raw.githubusercontent.com/datasets/s-and-p-500-companies/master/data/constituents.csv",
-    "nasdaq100": _WIKI_TEXT.format("Nasdaq-100", 12),
-    "dji": _WIKI_TEXT.format("Dow_Jones_Industrial_Average", 1),
-}
+from marketbars.sources.listings import decode_pages
 
 
 class Listings(NamedTuple):
@@ -58,39 +40,3 @@ def resolve(listings: Listings) -> Resolution:
     removed = universe.removed_symbols(enabled, listings.lookups)
     skipped = groups.where("status = 'skipped'").select("config_id", "spec_id", "group_name")
     return Resolution(universe.targets(enabled, groups, pages, failed, removed), failed, skipped, removed)
-
-
-def download(specs: DataFrame, vendor: LiveVendor, free_urls: Mapping[str, str] = FREE_LIST_URLS) -> Listings:
-    """Fetch the lists and lookups that the enabled specs need, each once however many configs need it.
-
-    A fund's holdings cost paid calls, so they are fetched only for a group whose free list has no members.
-    """
-    enabled = universe.enabled_specs(specs)
-    groups, group = universe.named_groups(enabled), F.col("group_name")
-
-    def fetch(requests: DataFrame, next_link: LinkReader) -> DataFrame:
-        distinct = requests.select("request", lane_for(vendor.lanes, "request").alias("lane")).distinct()
-        calls = checkpoint(vendor.calls(distinct, next_link))
-        return requests.join(latest(calls, ["request", "page_no"], ["attempt"]), "request")
-
-    def fetch_loads(loads: DataFrame, next_link: LinkReader) -> DataFrame:
-        pages = fetch(loads.toDF(*LOAD, "request").dropna().distinct(), next_link)
-        return pages.select(F.col("response_id").alias("page_id"), *LOAD, "cursor_url", "http_status", "body")
-
-    free_loads = groups.select("config_id", look_up(universe.GROUP_FREE_LISTS, "group_name"), group, look_up(free_urls, "group_name"))
-    free_pages = fetch_loads(free_loads, no_next_page)
-    served = decode_pages(free_pages).where(F.array_size("symbols") > 0).withColumnRenamed("subject", "group_name")
-    is_all, fund = group == universe.ALL, look_up(universe.GROUP_FUNDS, "group_name")
-    paid_loads = groups.join(served, ["config_id", "group_name"], "left_anti").select(
-        "config_id",
-        F.when(is_all, CATALOG).otherwise(ETF),
-        F.when(is_all, F.col("market")).otherwise(fund),
-        F.when(is_all, F.format_string(CATALOG_REQUEST, "market")).otherwise(F.format_string(HOLDINGS_REQUEST, fund)),
-    )
-    checked = universe.checked_symbols(enabled).select("ticker").distinct()
-    lookups = fetch(checked.withColumn("request", F.format_string(LOOKUP_REQUEST, F.url_encode("ticker"))), no_next_page)
-    return Listings(
-        specs,
-        free_pages.unionByName(fetch_loads(paid_loads, next_listing_page)),
-        lookups.select(F.col("response_id").alias("lookup_id"), "ticker", "http_status", "body"),
-    )

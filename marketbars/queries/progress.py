@@ -12,6 +12,7 @@ from marketbars.schemas import SERIES
 from marketbars.session import cached, concurrently, output_folder
 from marketbars.sinks.json_exports import export_watermarks
 from marketbars.sinks.tables import publish, publish_all
+from marketbars.sources.fetch import Pacing
 from marketbars.sources.setup_files import decode_progress_files, progress_rows
 from marketbars.sources.tables import read_table, read_tables
 
@@ -104,6 +105,12 @@ def build_requests(
     return publish(requests.select(*SERIES, "chunk_no", "request", "lane"), f"{folder}/requests")
 
 
+def estimate_lane_load(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY, lanes: int = 3) -> DataFrame:
+    """Say how long each credential needs for the day's requests at the vendor's pace, before any is made."""
+    requests = ranges.with_requests(split_ranges(spark, data_dir, today=today), lanes)
+    return ranges.lane_workloads(requests, Pacing.call_gap)
+
+
 def advance_watermarks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge job results into the saved watermarks.
 
@@ -136,6 +143,13 @@ def plan_split_refetch(
     return publish(stale, f"{output_folder(spark, out_dir)}/jobs")
 
 
+def plan_refetch_chunks(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY) -> DataFrame:
+    """Unite the holes and the stale history of each series into one job, in chunks that ask for no day twice."""
+    stored, span = inputs.stored_bars(spark, data_dir), [*SERIES, "from_day", "to_day"]
+    stale = splits.stale_ranges(stored, read_table(spark, data_dir, "splits"), today)
+    return ranges.split_scattered(coverage.missing_ranges(stored).select(*span).union(stale.select(*span)))
+
+
 def _pending(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     series = inputs.tracked_series(spark, data_dir)
     return watermarks.pending_ranges(series, inputs.saved_watermarks(spark, data_dir), today)

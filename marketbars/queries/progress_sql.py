@@ -9,6 +9,7 @@ from marketbars.queries.inputs_sql import (
     SERIES,
     TRACKED_SERIES,
     UNITS_PER_DAY,
+    VALID_LABEL,
     json_or_null,
     real_day,
 )
@@ -115,3 +116,16 @@ STALE_RANGES = f"""
 SELECT {SERIES}, min({BAR_DAY}) AS from_day, max({BAR_DAY}) AS to_day,
        count(DISTINCT t) AS stale_bars, count(DISTINCT ex_day) AS split_count
 FROM stored_bars JOIN {EFFECTIVE_SPLITS} USING ({INSTRUMENT}) WHERE t > 0 AND ex_day > {BAR_DAY} GROUP BY ALL"""
+
+_REFETCH_RANGES = f"""
+SELECT {SERIES}, min(day) AS from_day, max(day) AS to_day
+FROM (SELECT *, day - row_number() OVER (PARTITION BY {SERIES} ORDER BY day)::INT AS stretch
+      FROM (SELECT DISTINCT {SERIES}, from_day + unnest(generate_series(0, to_day - from_day))::INT AS day
+            FROM (FROM ({MISSING_RANGES}) UNION ALL BY NAME FROM ({STALE_RANGES})) WHERE {VALID_LABEL}))
+GROUP BY {SERIES}, stretch"""
+
+REFETCH_CHUNKS = f"""
+SELECT {SERIES}, row_number() OVER (PARTITION BY {SERIES} ORDER BY from_day)::INT - 1 AS chunk_no,
+       count(*) OVER (PARTITION BY {SERIES})::INT AS chunk_count, from_day, to_day,
+       epoch_ms(from_day) AS from_ms, epoch_ms(to_day + 1) - 1 AS to_ms
+FROM ({chunks_of(_REFETCH_RANGES)})"""

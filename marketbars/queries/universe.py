@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.symbols import first_occurrences
 from marketbars.operators import universe
 from marketbars.operators.watermarks import progress_key
+from marketbars.plans import downloads
 from marketbars.plans.targets import resolve
 from marketbars.queries import inputs
 from marketbars.schemas import INSTRUMENT
@@ -71,6 +72,21 @@ def scan_etf_constituents(spark: SparkSession, data_dir: str, *, out_dir: str |
     return members.select("config_id", universe.fund_group("subject").alias("group_name"), "ticker").dropna()
 
 
+def plan_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each download that resolving takes once, with the number of configs that share it.
+
+    A fund's holdings are needed only where a config's free list for the group had no members.
+    """
+    enabled = _enabled_specs(spark, data_dir)
+    lookups = downloads.lookup_requests(enabled).withColumnRenamed("ticker", "subject")
+    requests = (
+        downloads.free_list_requests(enabled)
+        .unionByName(downloads.vendor_list_requests(enabled, read_table(spark, data_dir, "listing_pages")))
+        .unionByName(lookups.withColumn("kind", F.lit("lookup")))
+    )
+    return requests.groupBy("kind", "subject", "request").agg(F.count("*").alias("configs"))
+
+
 def follow_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the next-page links of each download, to order its pages and show lost pages and loops."""
     return universe.page_chains(_pages(spark, data_dir, *listings.PAGED_KINDS))

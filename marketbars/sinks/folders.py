@@ -12,9 +12,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        qualified = self._files.makeQualified(root)
-        self.path: str = qualified.toString()
-        self.uri: str = qualified.toUri().toASCIIString()
+        self.path: str = self._files.makeQualified(root).toString()
+
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which Arrow finds the folder from inside a task."""
+        return re.sub(r"\As3a:", "s3:", self._hadoop_path(self.path).toUri().toASCIIString())
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern."""

@@ -1,12 +1,68 @@
-"""Comparison of Spark results with DuckDB's."""
+"""Builders of small inputs, and comparison of Spark results with DuckDB's."""
+
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.schemas import TABLES
 
+MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+# What a row that is given as a dict has in the columns that it leaves out.
+_DEFAULTS = {
+    **{"source": "massive", "asset_class": "stocks", "ticker": "A", "timeframe": "1d"},
+    **{"o": 10.0, "h": 10.0, "l": 10.0, "c": 10.0, "v": 1, "price": 10.0, "size": 1},
+    **{"run_id": 1, "row_no": 0, "chunk_no": 0, "chunk_count": 1, "page_no": 0, "lane": 0, "bars": 0},
+    **{"config_id": 1, "enabled": True, "http_status": 200},
+    **{"run_day": date(2024, 1, 31), "from_day": date(2024, 1, 1), "to_day": date(2024, 1, 30)},
+    **dict.fromkeys(("received_at", "finished_at", "modified_at"), datetime(2024, 1, 31, tzinfo=UTC)),
+}
+
+
+def moment(text: str) -> datetime:
+    """The UTC instant of an ISO date or time."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def millis(text: str) -> int:
+    """An ISO date or time in UTC, as Unix milliseconds."""
+    return round(moment(text).timestamp() * 1000)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows, as tuples or partial dicts, with the schema of an input table or one given as DDL."""
+    fields = (field.split() for field in TABLES.get(schema, schema).split(", "))
+    typed = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    complete = [_DEFAULTS | row if isinstance(row, dict) else dict(zip(typed.names, row)) for row in rows]
+    return pa.Table.from_pylist(complete, typed)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted rows of some columns, or of all, as tuples; for a single column, its sorted values."""
+    chosen = result.selectExpr(*columns) if columns else result
+    rows = sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return [value for (value,) in rows] if len(columns) == 1 else rows
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""

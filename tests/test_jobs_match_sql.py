@@ -53,6 +53,7 @@ JOBS_AND_SQL = {
     progress.audit_watermarks: progress_sql.WATERMARK_AUDIT,
     progress.plan_gap_refetch: progress_sql.MISSING_RANGES,
     progress.plan_split_refetch: progress_sql.STALE_RANGES,
+    progress.plan_refetch_chunks: progress_sql.REFETCH_CHUNKS,
     replies.fetch_responses: replies_sql.PAGE_FETCHES,
     replies.decode_responses: replies_sql.ENVELOPES,
     replies.route_responses: replies_sql.ROUTES,
@@ -117,6 +118,8 @@ JOBS_AND_SQL = {
 }
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("job", JOBS_AND_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS_AND_SQL[job], data_dir)
+def test_job_matches_its_sql(spark, request, job, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), JOBS_AND_SQL[job], folder)

@@ -1,0 +1,66 @@
+"""Work that is cut into blocks equals the same work done on a whole key at once."""
+
+import random
+from bisect import bisect_right
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from marketbars.functions.numbers import floor_div
+from marketbars.operators.bars import earliest_bars
+from marketbars.operators.indicators import exponential_averages
+from marketbars.operators.ordered import asof_join, with_sliding
+from tests.support import MINUTE, frame, values
+
+
+def uneven_times(seed, count):
+    """Rising times in dense bursts, sparse stretches and long gaps."""
+    dice = random.Random(seed)
+    return np.cumsum([dice.choice([1] * 30 + [7, 40, 900]) for _ in range(count)]).tolist()
+
+
+@pytest.mark.parametrize("block_width", [1, 50, 10**6])
+@pytest.mark.parametrize("before, after", [(4, 0), (3, 2), (0, 1)])
+def test_sliding_frames_cross_blocks_of_any_size(spark, block_width, before, after):
+    rows = frame(spark, "key int, t bigint", [(key, t) for key in (1, 2) for t in uneven_times(key, 400)] + [(3, 0)])
+
+    def measures(ordered):
+        return {"seen": F.collect_list("t").over(ordered.rowsBetween(-before, after))}
+
+    blocked = with_sliding(rows, ["key"], ["t"], floor_div("t", block_width), measures, before=before, after=after)
+    assert values(blocked) == values(rows.withColumns(measures(Window.partitionBy("key").orderBy("t"))))
+
+
+@pytest.mark.parametrize("block_width", [1, 50, 10**6])
+def test_an_event_finds_its_last_state_however_many_blocks_back(spark, block_width):
+    changes, times = uneven_times(1, 100), [-5, *uneven_times(2, 300)]
+    states = frame(spark, "key int, at bigint, since bigint", [(1, at, at) for at in changes])
+    events = frame(spark, "key int, at bigint", [(1, at) for at in times] + [(2, 10**6)])
+    expected = [(1, at, [None, *changes][bisect_right(changes, at)]) for at in times] + [(2, 10**6, None)]
+    assert values(asof_join(events, states, ["key"], "at", block_width)) == expected
+
+
+def test_exponential_averages_equal_the_recurrence_over_a_long_history(spark):
+    count, dice = 60_000, np.random.default_rng(0)
+    bars = pd.DataFrame({"t": np.array(uneven_times(0, count)) * MINUTE, "c": np.exp(dice.normal(0, 1, count))})
+    bars.loc[[0, 5000, 30_000], "c"] = 1e60
+    bars = bars.assign(o=bars.c, h=bars.c * 1.1, l=bars.c * 0.8, v=1)
+    series = {"source": "s", "asset_class": "c", "ticker": "A", "timeframe": "1min"}
+    result = exponential_averages(spark.createDataFrame(bars.assign(**series))).toPandas().sort_values("t")
+
+    gaps = [bars.h - bars.l, bars.h - bars.c.shift(), bars.l - bars.c.shift()]
+    true_range = pd.concat(gaps, axis=1).abs().max(axis=1)
+    np.testing.assert_allclose(result.ema_12, bars.c.ewm(span=12, adjust=False).mean(), rtol=1e-11)
+    np.testing.assert_allclose(result.ema_26, bars.c.ewm(span=26, adjust=False).mean(), rtol=1e-11)
+    np.testing.assert_allclose(result.atr_14, true_range.ewm(alpha=1 / 14, adjust=False).mean(), rtol=1e-11)
+
+
+@pytest.mark.parametrize("limit, truncated", [(1, True), (2999, True), (3000, False)])
+def test_the_earliest_bars_are_numbered_across_blocks(spark, limit, truncated):
+    times = [t * MINUTE for t in uneven_times(0, 3000)]
+    stored = frame(spark, "stored_bars", [{"timeframe": "1min", "t": t} for t in times * 2])
+    expected = [(position, t, truncated) for position, t in enumerate(times[:limit], 1)]
+    assert values(earliest_bars(stored, limit), "position", "t", "truncated") == expected
