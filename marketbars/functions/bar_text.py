@@ -13,9 +13,11 @@ INTEGER_COLUMNS = ("t", "v", "n")
 def bar_to_csv() -> Column:
     """A bar as a CSV line of plain decimals, with 0 for an absent weighted price or trade count."""
     values = {name: f"coalesce({name}, 0)" for name in BAR}
-    return F.concat_ws(
-        ",", *(F.expr(f"string({v})") if name in INTEGER_COLUMNS else plain_decimal(v) for name, v in values.items())
-    )
+    # Spark's own spelling of a double is right, but for a closing `.0`, if it is plain and has at most 15 digits.
+    quick = f"concat_ws(',', {', '.join(f'string({value})' for value in values.values())})"
+    exact = (F.expr(f"string({v})") if name in INTEGER_COLUMNS else plain_decimal(v) for name, v in values.items())
+    needs_exact = F.expr(f"{quick} RLIKE '[EI]|,-?[0-9.]{{17}}'")
+    return F.when(needs_exact, F.concat_ws(",", *exact)).otherwise(F.expr(f"replace({quick}, '.0,', ',')"))
 
 
 def bar_from_csv(line: Column) -> Column:

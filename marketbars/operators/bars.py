@@ -7,9 +7,9 @@ from marketbars.functions.days import HOUR_MS, day_of
 from marketbars.functions.numbers import floor_div, is_positive_finite, null_if_zero
 from marketbars.functions.text import names_where
 from marketbars.functions.timeframes import Timeframe, label_grid_ms
-from marketbars.operators.ordered import block_offsets, latest
+from marketbars.operators.ordered import MAX_MAP_SIDE_COUNT, block_offsets, latest, top
 from marketbars.operators.ranges import PERIOD_DAYS, cut_into_periods, period_of
-from marketbars.schemas import BAR, INSTRUMENT, PRICES, SERIES, VERSION
+from marketbars.schemas import BAR, BAR_KEY, INSTRUMENT, PRICES, SERIES, VERSION
 
 # How many bar lengths of a series make one block of ordered work.
 BLOCK_BARS = 4096
@@ -45,12 +45,12 @@ def current_bars(stored: DataFrame, timeframe: Timeframe | None = None) -> DataF
     """The latest stored row of each series and time, bad or not; of one timeframe, or of all."""
     if timeframe is not None:
         stored = stored.where(F.col("timeframe") == timeframe.label)
-    return latest(stored, [*SERIES, "t"], VERSION)
+    return latest(stored, BAR_KEY, VERSION)
 
 
 def merge_runs(stored: DataFrame) -> DataFrame:
     """The current bars, each with the number of runs that saved a version of it."""
-    by_bar = Window.partitionBy(*SERIES, "t")
+    by_bar = Window.partitionBy(*BAR_KEY)
     counted = _versions(stored).withColumns(
         {"versions": F.count("*").over(by_bar), "last_run_id": F.max("run_id").over(by_bar)}
     )
@@ -60,7 +60,7 @@ def merge_runs(stored: DataFrame) -> DataFrame:
 def restatements(stored: DataFrame) -> DataFrame:
     """Versions of a bar that differ from the one of the run before, with the columns that changed."""
     values = BAR[1:]
-    in_run_order = Window.partitionBy(*SERIES, "t").orderBy("run_id")
+    in_run_order = Window.partitionBy(*BAR_KEY).orderBy("run_id")
     paired = _versions(stored).withColumn("old", F.lag(F.struct("run_id", *values)).over(in_run_order))
     old = F.col("old")
     changed = names_where({name: F.expr(f"coalesce({name}, 0) != coalesce(old.{name}, 0)") for name in values})
@@ -100,19 +100,21 @@ def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
 def earliest_bars(stored: DataFrame, limit: int = 50_000) -> DataFrame:
     """The first `limit` current bars of each series, with their `position` and a `truncated` flag.
 
-    Counts per block show which blocks start within the limit, and only their bars are sorted.
+    A small limit is applied in the map tasks. For a larger one, counts per block show which blocks start within
+    the limit, and only their bars are sorted.
     """
     if limit < 1:
         raise ValueError(f"limit must be at least 1, not {limit}")
-    block = [*SERIES, "block"]
-    times = stored.select(*SERIES, "t").distinct().withColumn("block", series_block())
-    early = block_offsets(times, SERIES, ["block"], F.lit(True)).where(F.col("offset") < limit)
-    candidates = current_bars(stored.withColumn("block", series_block()).join(early, block))
-    position = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy("t"))
-    return (
-        candidates.withColumn("position", position)
-        .where(F.col("position") <= limit)
-        .select(*SERIES, *BAR, F.col("position").cast("int"), (F.col("total") > limit).alias("truncated"))
+    if limit < MAX_MAP_SIDE_COUNT:
+        first = top(current_bars(stored), SERIES, ["t"], limit + 1)
+        ranked = first.withColumn("total", F.count("*").over(Window.partitionBy(*SERIES)))
+    else:
+        block, blocked = [*SERIES, "block"], stored.withColumn("block", series_block())
+        offsets = block_offsets(blocked.select(*block, "t").distinct(), SERIES, ["block"], F.lit(True))
+        early = current_bars(blocked.join(offsets.where(F.col("offset") < limit), block))
+        ranked = early.withColumn("rank", F.col("offset") + F.rank().over(Window.partitionBy(*block).orderBy("t")))
+    return ranked.where(F.col("rank") <= limit).select(
+        *SERIES, *BAR, F.col("rank").cast("int").alias("position"), (F.col("total") > limit).alias("truncated")
     )
 
 
@@ -139,4 +141,4 @@ def fill_gaps(stored: DataFrame, timeframe: Timeframe) -> DataFrame:
 
 def _versions(stored: DataFrame) -> DataFrame:
     """The last row that each run saved for a bar. A bar then has no more rows than there were runs."""
-    return latest(stored, [*SERIES, "t", "run_id"], ["row_no"])
+    return latest(stored, [*BAR_KEY, "run_id"], ["row_no"])

@@ -24,13 +24,13 @@ MIN_RETURNS = 30
 
 def day_by_day() -> WindowSpec:
     """The window over an instrument's days, in order."""
-    return Window.partitionBy(*INSTRUMENT).orderBy("day")
+    return Window.partitionBy("ticker", *MARKET).orderBy("day")
 
 
 def daily_closes(stored: DataFrame) -> DataFrame:
     """The latest daily bar of each instrument and UTC `day`, if it has a time and a usable close."""
     dated = stored.where(F.col("timeframe") == ONE_DAY.label).withColumn("day", day_of("t"))
-    current = latest(dated, [*INSTRUMENT, "day"], VERSION)
+    current = latest(dated, ["ticker", "day", *MARKET], VERSION)
     return current.where((F.col("t") > 0) & is_positive_finite("c")).drop("timeframe", "t", *VERSION)
 
 
@@ -114,8 +114,10 @@ def index_levels(members: DataFrame, returns: DataFrame, *, base: float = 100.0)
     `members` lists instruments; its other columns name the index that each belongs to.
     """
     index = [name for name in members.columns if name not in INSTRUMENT]
+    # The join multiplies each member by its days, which partitions that are sized by bytes do not foresee.
+    by_index = members.repartition(members.sparkSession.sparkContext.defaultParallelism, *index)
     days = (
-        members.join(returns, INSTRUMENT)
+        by_index.join(returns, INSTRUMENT)
         .groupBy(*index, "day")
         .agg(
             F.count("*").alias("members"),

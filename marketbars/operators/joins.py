@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_coarse(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `facts` on keys that are never null, and are coarser than what `rows` will be grouped by next.
+    """Join `facts` on keys that are never null, and are no finer than what `rows` will be grouped by next.
 
     After a plain join, Spark runs a finer grouping in the join's own partitions to save a shuffle. To keep that
     saving, adaptive execution then neither splits a hot key nor broadcasts a side that turns out small. Joining

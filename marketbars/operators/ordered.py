@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import floor_div
 
+# The largest count for which Spark, by default, applies a limit per key before it shuffles.
+MAX_MAP_SIDE_COUNT = 1000
+
 
 def so_far(ordered: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -26,8 +29,7 @@ def earlier(ordered: WindowSpec) -> WindowSpec:
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `rank`.
 
-    For a count of up to 1000, Spark applies the limit in every map task before it shuffles, so a key
-    sends at most that many rows per task however large it is.
+    Up to `MAX_MAP_SIDE_COUNT`, a key sends at most `count` rows per map task however large it is.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

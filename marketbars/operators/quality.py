@@ -8,6 +8,7 @@ from marketbars.functions.numbers import is_positive_finite
 from marketbars.functions.text import names_where
 from marketbars.functions.timeframes import ONE_DAY, Timeframe, label_grid_ms
 from marketbars.operators.bars import current_bars, has_usable_prices
+from marketbars.operators.joins import join_coarse
 from marketbars.operators.ordered import latest
 from marketbars.schemas import INSTRUMENT, VERSION
 
@@ -60,7 +61,9 @@ def source_agreement(stored: DataFrame, *, max_log_ratio: float = 0.01) -> DataF
     Each source is also paired with itself, which counts its bars in the same pass.
     """
     listing = ["asset_class", "ticker", "timeframe"]
-    closes = current_bars(stored).where((F.col("t") > 0) & is_positive_finite("c"))
+    shared_listings = stored.select(*listing, "source").distinct().groupBy(*listing).count().where("count > 1")
+    contested = join_coarse(stored, shared_listings, listing, "left_semi")
+    closes = current_bars(contested).where((F.col("t") > 0) & is_positive_finite("c"))
     quotes = closes.groupBy(*listing, "t").agg(F.collect_list(F.struct("source", "c")).alias("quotes"))
     a, b = F.col("a"), F.col("b")
     ratio = F.greatest(a["c"], b["c"]) / F.least(a["c"], b["c"])

@@ -9,6 +9,9 @@ WATERMARK_KEY = ["progress_key", "timeframe"]
 PRICES = ["o", "h", "l", "c"]
 BAR = ["t", *PRICES, "v", "vw", "n"]
 
+# What identifies a bar. Spark sorts fastest when the first column tells most rows apart.
+BAR_KEY = ["ticker", "timeframe", "t", *MARKET]
+
 # Of several stored rows for one bar, the one that is highest in these columns is current.
 VERSION = ["run_id", "row_no"]
 

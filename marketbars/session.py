@@ -23,9 +23,8 @@ def session_builder() -> SparkSession.Builder:
     settings = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Split a hot join key even where that costs a further shuffle, and size cached partitions by their data.
+        # Split a hot join key even where that costs a further shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python line of every expression takes a dozen calls to the JVM each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -59,10 +58,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of scanned rows that are costly to process. A scan with enough splits stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions read them. Lost blocks are rebuilt from lineage."""
-    rows.persist()
+    """Keep `rows` cached, in partitions sized by their data, while several actions read them.
+
+    Blocks that are lost with an executor are rebuilt from lineage.
+    """
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.bar_text import INTEGER_COLUMNS, bar_for_json
+from marketbars.functions.bar_text import bar_for_json
 from marketbars.functions.days import day_of
-from marketbars.schemas import BAR, SERIES, SERIES_DDL
+from marketbars.schemas import BAR, BAR_DDL, SERIES, SERIES_DDL
 from marketbars.sinks.tables import publish
 
 
@@ -15,15 +15,18 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
     The bars must be current, which bounds a day, and must fit JSON. Returns one row per object as read back,
     with its `position` in its array and its number of `members`.
     """
-    days = bars.groupBy(*SERIES, day_of("t").alias("day")).agg(
+    days = bars.groupBy(*SERIES, day_of("t").cast("string").alias("day")).agg(
         F.sort_array(F.collect_list(bar_for_json())).alias("bars")
     )
     line = F.to_json(F.struct(*days.columns), {"ignoreNullFields": "true"})
-    lines = publish(days.select("asset_class", line.alias("value")), path, split_by=["asset_class"], file_format="text")
-    document = F.from_json("value", f"{SERIES_DDL}, day date, bars array<map<string,string>>")
-    objects = lines.select(F.inline(F.array(document))).select("*", F.posexplode("bars").alias("position", "bar"))
-    values = (F.col("bar")[name].cast("bigint" if name in INTEGER_COLUMNS else "double").alias(name) for name in BAR)
-    return objects.select(*SERIES, "day", "position", *values, F.size("bar").alias("members"))
+    lines = days.select("asset_class", line.alias("value"))
+    members = " + ".join(f"int(bar.{name} IS NOT NULL)" for name in BAR)
+    return (
+        publish(lines, path, split_by=["asset_class"], file_format="text")
+        .selectExpr(f"inline(array(from_json(value, '{SERIES_DDL}, day string, bars array<struct<{BAR_DDL}>>')))")
+        .selectExpr("*", "posexplode(bars) AS (position, bar)")
+        .selectExpr(*SERIES, "date(day) AS day", "position", "bar.*", f"{members} AS members")
+    )
 
 
 def export_watermarks(watermarks: DataFrame, path: str, *, keys_per_object: int = 100_000) -> DataFrame:

@@ -1,0 +1,105 @@
+"""The part of `PacketStore` that runs in tasks: streaming rendered bars into named files, and out again."""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+
+from marketbars.functions.bar_text import CSV_HEADER
+
+# What a text packet has before its first bar, between two bars, and after its last.
+_FRAMES = {"csv": (f"{CSV_HEADER}\n", "\n", "\n"), "json": ("[\n  ", ",\n  ", "\n]\n")}
+# Each batch that goes back to Spark has a fixed cost, so those of small files are joined up to this size.
+_BATCH_ROWS = 10_000
+
+
+def write(uri: str, file_format: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the `bar` column of rows that are sorted by `file`. Yields one row per file, with its `bars`.
+
+    A file gets its name only when it is complete, so a lost or repeated task leaves no half-written packet.
+    """
+    files, root = FileSystem.from_uri(uri)
+
+    def write_file(file: str, slices: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        first = next(slices)
+        bars = (piece["bar"] for piece in chain([first], slices))
+        folder = f"{root}/{file}".rpartition("/")[0]
+        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        files.create_dir(folder)
+        with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            count = _write_parquet(stream, bars) if file_format == "parquet" else _write_text(stream, bars, file_format)
+        files.move(draft, f"{root}/{file}")
+        return first.drop_columns("bar").take([0]).append_column("bars", pa.array([count], pa.int64()))
+
+    by_file = groupby(_slices_by_file(batches), key=itemgetter(0))
+    return _joined(write_file(file, map(itemgetter(1), slices)) for file, slices in by_file)
+
+
+def read(uri: str, file_format: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row that names a `file` by one row per `bar` in it."""
+    files, root = FileSystem.from_uri(uri)
+
+    def read_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        packets = batch.drop_columns("file")
+        for place, file in enumerate(batch["file"].to_pylist()):
+            with files.open_input_stream(f"{root}/{file}") as stream:
+                content = stream.read()
+            for bars in _split_bars(content, file_format):
+                yield packets.take(pa.repeat(place, len(bars))).append_column("bar", bars)
+
+    return _joined(chain.from_iterable(map(read_files, batches)))
+
+
+def _slices_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield file, batch.slice(start, end - start)
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _write_parquet(stream: pa.NativeFile, bars: Iterator[pa.StructArray]) -> int:
+    first, count = next(bars), 0
+    schema = pa.schema(field.with_nullable(field.name in ("vw", "n")) for field in first.type)
+    with pq.ParquetWriter(stream, schema, store_schema=False, write_statistics=["t"]) as writer:
+        for piece in chain([first], bars):
+            writer.write_batch(pa.record_batch(piece.flatten(), schema=schema))
+            count += len(piece)
+    return count
+
+
+def _write_text(stream: pa.NativeFile, bars: Iterator[pa.StringArray], file_format: str) -> int:
+    (opening, separator, closing), count = _FRAMES[file_format], 0
+    for piece in bars:
+        stream.write(((separator if count else opening) + separator.join(piece.to_pylist())).encode())
+        count += len(piece)
+    stream.write(closing.encode())
+    return count
+
+
+def _split_bars(content: bytes, file_format: str) -> Iterable[pa.Array]:
+    if file_format == "parquet":
+        file = pq.ParquetFile(pa.BufferReader(content))
+        return (batch.to_struct_array() for batch in file.iter_batches(_BATCH_ROWS, use_threads=False))
+    (opening, separator, closing), text = _FRAMES[file_format], content.decode()
+    if not (text.startswith(opening) and text.endswith(closing)):
+        raise ValueError(f"not a whole {file_format} packet")
+    bars = text[len(opening) : -len(closing)].split(separator)
+    return (pa.array(bars[start : start + _BATCH_ROWS]) for start in range(0, len(bars), _BATCH_ROWS))

@@ -10,7 +10,7 @@ from marketbars.functions.evaluation import let, with_computed
 from marketbars.functions.timeframes import LABEL_PATTERN
 from marketbars.operators.bars import with_defaults
 from marketbars.operators.ordered import latest
-from marketbars.schemas import BAR, BAR_DDL, DEFAULT_SOURCE, SERIES
+from marketbars.schemas import BAR, BAR_DDL, BAR_KEY, DEFAULT_SOURCE, SERIES
 
 # CLASS/TICKER/TICKER_LABEL_DAYS.ENDING. Old names have no label; they are from when all bars were minutes.
 _PACKET_PATH = rf"/([^/]+)/([^/]+)/\2_(?:({LABEL_PATTERN})_)?{DAY_PATTERN}(?:_to_{DAY_PATTERN})?\.(csv|json)\z"
@@ -46,7 +46,7 @@ def archived_bars(decoded: DataFrame) -> DataFrame:
     """One bar per series and time, with its `file_id`: from the newest file, and there the last one."""
     order = ["modified_at", "file_id", "pos"]
     bars = decoded.selectExpr("*", "posexplode(bars)").select(*SERIES, "col.*", *order)
-    return latest(with_defaults(bars), [*SERIES, "t"], order).select(*SERIES, *BAR, "file_id")
+    return latest(with_defaults(bars), BAR_KEY, order).select(*SERIES, *BAR, "file_id")
 
 
 def _csv_bars() -> str:

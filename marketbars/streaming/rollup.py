@@ -8,7 +8,7 @@ from marketbars.functions.days import day_of
 from marketbars.functions.timeframes import FIVE_MINUTES, ONE_HOUR, Timeframe
 from marketbars.operators.aggregate import roll_up
 from marketbars.operators.bars import current_bars, is_usable_bar
-from marketbars.schemas import BAR_DDL, INSTRUMENT, SERIES, SERIES_DDL, TABLES
+from marketbars.schemas import BAR_DDL, BAR_KEY, INSTRUMENT, SERIES, SERIES_DDL, TABLES
 from marketbars.sinks.tables import KeyedTable, Table
 from marketbars.streaming.base import StreamJob
 
@@ -27,7 +27,7 @@ class LiveRollup(StreamJob):
         self.finer, self.coarser = finer, coarser
         fine_ddl = f"{TABLES['stored_bars']}, bucket bigint, day date, batch_id bigint"
         self._fine = Table(self.spark, f"{folder}/fine", fine_ddl, partition_by=["batch_id"], split_by=["day"])
-        self._coarse = KeyedTable(self.spark, f"{folder}/coarse", f"{SERIES_DDL}, {BAR_DDL}", [*SERIES, "t"])
+        self._coarse = KeyedTable(self.spark, f"{folder}/coarse", f"{SERIES_DDL}, {BAR_DDL}", BAR_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"rollup": self.stream.writeStream.foreachBatch(self.apply)}

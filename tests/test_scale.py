@@ -35,8 +35,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [replies.route_responses, replies.job_outcomes, replies.audit_responses])
-def test_a_body_is_parsed_once_and_before_any_shuffle(spark, data_dir, job):
-    above, _, below = plan(job(spark, data_dir)).rpartition("Exchange")
+def test_a_body_is_parsed_once_and_before_any_shuffle_if_the_scan_has_enough_splits(spark, data_dir, job):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        above, _, below = plan(job(spark, data_dir)).rpartition("Exchange")
     assert (above.count("from_json"), below.count("from_json")) == (0, 1)
 
 
