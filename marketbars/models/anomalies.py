@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import array_median
-from marketbars.operators.bars import series_block
-from marketbars.operators.ordered import top, with_sliding
+from marketbars.operators.bars import current_bars, series_block
+from marketbars.operators.ordered import if_small_enough, top, with_sliding
 from marketbars.operators.quality import bar_faults
 from marketbars.schemas import SERIES
 
@@ -22,7 +22,7 @@ _NORMAL_90_PERCENT = 3.29
 _MIN_SPREAD = 1e-4
 
 
-def describe_bars(bars: DataFrame) -> DataFrame:
+def describe_bars(stored: DataFrame) -> DataFrame:
     """The features of the current bars that break no rule, all as logarithms.
 
     `body` is close over open and `range` high over low. `spike`, `volume` and `trade_size` set the close, the
@@ -30,7 +30,7 @@ def describe_bars(bars: DataFrame) -> DataFrame:
     change of level, as after a split, leaves those at 0.
     """
     levels = {"spike": F.log("c"), "volume": F.log1p("v"), "trade_size": F.log(F.try_divide("v", "n"))}
-    logged = bars.where(bar_faults() == "").select(
+    logged = current_bars(stored).where(bar_faults() == "").select(
         *SERIES,
         "t",
         (F.log("c") - F.log("o")).alias("body"),
@@ -41,7 +41,8 @@ def describe_bars(bars: DataFrame) -> DataFrame:
     def around(ordered: WindowSpec) -> dict[str, Column]:
         return {f"{name}s": F.collect_list(name).over(ordered.rowsBetween(-_REACH, _REACH)) for name in levels}
 
-    framed = with_sliding(logged, SERIES, ["t"], series_block(), around, before=_REACH, after=_REACH)
+    block = if_small_enough(series_block(), stored, SERIES)
+    framed = with_sliding(logged, SERIES, ["t"], block, around, before=_REACH, after=_REACH)
     relative = {name: F.col(name) - array_median(f"{name}s") for name in levels}
     return framed.withColumns(relative).select(*SERIES, "t", *FEATURES)
 

@@ -3,21 +3,19 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.models.storage import save_model
-from marketbars.operators.ordered import earlier, so_far
+from marketbars.operators.ordered import earlier
 from marketbars.operators.outcomes import NO_DATA
 from marketbars.operators.reports import distinct_results
 from marketbars.schemas import JOB, SERIES
 from marketbars.session import cached
 from marketbars.sinks.tables import publish
 
-# Risks are told apart to this many steps when their ranking is measured, which bounds that last sort.
-_RISK_STEPS = 100_000
-
 
 def backtest(log: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Learn from the results that finished before `cutoff`, and give each later one its `risk`.
@@ -38,21 +36,16 @@ def backtest(log: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
             scored = LogisticRegressionModel.load(path).transform(scored)
             risk = 1 - vector_to_array("probability")[0]
         risks = publish(scored.select("result_id", "hard_failure", risk.alias("risk")), f"{folder}/risks")
-    publish(area_under_curve(risks), f"{folder}/quality", file_format="json")
+    publish(_quality(risks), f"{folder}/quality", file_format="json")
     return risks
 
 
-def area_under_curve(risks: DataFrame) -> DataFrame:
+def _quality(risks: DataFrame) -> DataFrame:
     """One row with `auc`: the chance that a hard failure has a higher risk than another result."""
-    failed, others = F.col("failed"), F.col("others")
-    steps = risks.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
-        F.count_if("hard_failure").cast("double").alias("failed"),
-        F.count_if(~F.col("hard_failure")).cast("double").alias("others"),
-    )
-    outranked = F.sum(others).over(so_far(Window.orderBy("step"))) - others / 2
-    return steps.withColumn("outranked", outranked).agg(
-        F.try_divide(F.sum(failed * F.col("outranked")), F.sum(failed) * F.sum(others)).alias("auc")
-    )
+    labelled = risks.withColumn("label", F.col("hard_failure").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
+    both_outcomes = F.min("hard_failure") != F.max("hard_failure")
+    return risks.agg(F.count("*").alias("results"), F.when(both_outcomes, auc).alias("auc"))
 
 
 def _with_features(results: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Indicators along a series of bars. The input holds current bars, one per series and time."""
+"""Indicators along a series. The input holds stored rows, of which the current version of each bar counts."""
 
 import math
 from collections.abc import Sequence
@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.days import day_of
 from marketbars.functions.numbers import floor_div, is_positive_finite
-from marketbars.operators.bars import is_usable_bar, series_block
-from marketbars.operators.ordered import so_far, with_sliding
+from marketbars.functions.timeframes import Timeframe
+from marketbars.operators.bars import current_bars, is_usable_bar, series_block
+from marketbars.operators.ordered import (
+    MAX_BLOCK_ROWS,
+    if_small_enough,
+    so_far,
+    with_blocks,
+    with_running_sums,
+    with_sliding,
+)
 from marketbars.schemas import INSTRUMENT, SERIES
 
 # Powers of ten that the weights inside one segment of an exponential average may span.
@@ -18,7 +26,9 @@ _SEGMENT_DECADES = 40
 _DOUBLE_DECADES = 640
 
 
-def rolling_statistics(bars: DataFrame, *, length: int = 20, deviations: float = 2.0) -> DataFrame:
+def rolling_statistics(
+    stored: DataFrame, *, length: int = 20, deviations: float = 2.0, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """Moving average, volatility bands, price channel and mean volume over the last `length` usable bars."""
 
     def measures(ordered: WindowSpec) -> dict[str, Column]:
@@ -32,8 +42,9 @@ def rolling_statistics(bars: DataFrame, *, length: int = 20, deviations: float =
             "mean_v": F.avg("v").over(frame),
         }
 
-    usable = bars.where(is_usable_bar())
-    framed = with_sliding(usable, SERIES, ["t"], series_block(), measures, before=length - 1)
+    block = if_small_enough(series_block(), stored, SERIES, max_block_rows)
+    usable = current_bars(stored).where(is_usable_bar())
+    framed = with_sliding(usable, SERIES, ["t"], block, measures, before=length - 1)
     return framed.where(F.col("seen") == length).select(
         *SERIES,
         "t",
@@ -46,18 +57,23 @@ def rolling_statistics(bars: DataFrame, *, length: int = 20, deviations: float =
     )
 
 
-def running_vwap(bars: DataFrame) -> DataFrame:
-    """Volume and volume-weighted price since the start of the UTC day, for bars of one intraday timeframe."""
-    kept = bars.where((F.col("t") > 0) & (F.col("v") >= 0) & is_positive_finite("c"))
+def running_vwap(stored: DataFrame, timeframe: Timeframe, *, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """Volume and volume-weighted price since the start of the UTC day, for the bars of an intraday timeframe."""
+    stored = stored.where(F.col("timeframe") == timeframe.label).withColumn("day", day_of("t"))
     price = F.when(is_positive_finite("vw"), F.col("vw")).otherwise(F.col("c"))
-    today = so_far(Window.partitionBy(*INSTRUMENT, day_of("t")).orderBy("t"))
-    volume = F.sum("v").over(today)
-    vwap = F.try_divide(F.sum(price * F.col("v")).over(today), volume)
-    return kept.select(*INSTRUMENT, "t", volume.alias("day_volume"), vwap.alias("day_vwap"))
+    kept = current_bars(stored).where(F.expr("t > 0 AND v >= 0") & is_positive_finite("c"))
+    totals = with_running_sums(
+        kept,
+        [*INSTRUMENT, "day"],
+        ["t"],
+        {"day_volume": F.col("v"), "turnover": price * F.col("v")},
+        split=if_small_enough(F.col("day"), stored, INSTRUMENT, max_block_rows) is None,
+    )
+    return totals.select(*INSTRUMENT, "t", "day_volume", F.try_divide("turnover", "day_volume").alias("day_vwap"))
 
 
 def exponential_averages(
-    bars: DataFrame, *, ema_spans: Sequence[int] = (12, 26), atr_span: int = 14
+    stored: DataFrame, *, ema_spans: Sequence[int] = (12, 26), atr_span: int = 14, max_block_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
     """Exponential averages of the close (`ema_N`) and of the true range (`atr_N`) over whole histories.
 
@@ -74,9 +90,9 @@ def exponential_averages(
     segment_bars = int(_SEGMENT_DECADES / -math.log10(min(decays.values())))
     place = F.row_number().over(Window.partitionBy(*block).orderBy("t")) - 1
     in_segment = Window.partitionBy(*segment).orderBy("t")
+    usable = current_bars(stored).where(is_usable_bar()).select(*SERIES, "t", "h", "l", "c")
     stepped = (
-        bars.where(is_usable_bar())
-        .select(*SERIES, "t", "h", "l", "c", series_block().alias("block"))
+        with_blocks(usable, SERIES, ["t"], if_small_enough(series_block(), stored, SERIES, max_block_rows))
         .withColumns({"segment": floor_div(place, segment_bars), "step": place % segment_bars})
         .withColumn("true_range", _true_range(F.lag("c").over(in_segment)))
     )

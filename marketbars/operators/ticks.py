@@ -7,7 +7,7 @@ from marketbars.functions.days import HOUR_MS, day_of
 from marketbars.functions.evaluation import with_computed
 from marketbars.functions.numbers import array_median, floor_div, is_positive_finite
 from marketbars.functions.timeframes import Timeframe
-from marketbars.operators.ordered import asof_join, with_sliding
+from marketbars.operators.ordered import MAX_BLOCK_ROWS, asof_join, if_small_enough, with_sliding
 from marketbars.schemas import INSTRUMENT
 
 TRADE = ["seq", *INSTRUMENT, "ts", "price", "size"]
@@ -32,12 +32,12 @@ def counted_trades(ticks: DataFrame) -> DataFrame:
 
 
 def price_spikes(
-    trades: DataFrame, *, reach: int = 10, factor: float = 4.0, block_ms: int = HOUR_MS
+    ticks: DataFrame, *, reach: int = 10, factor: float = 4.0, max_block_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
     """Trades priced more than `factor` times above or below the median of their neighbours.
 
     The neighbours are the `reach` trades of the instrument on either side, and a trade needs at least
-    `reach` of them in all. One task sorts `block_ms` of one instrument; shorten it for denser feeds.
+    `reach` of them in all.
     """
     steps = {f"price_{place}": step for place, step in enumerate(range(-reach, reach + 1)) if step}
 
@@ -47,8 +47,8 @@ def price_spikes(
     def beyond(low: Column, high: Column) -> Column:
         return (F.col("price") > low * factor) | (F.col("price") < high / factor)
 
-    block = floor_div(F.unix_millis("ts"), block_ms)
-    framed = with_sliding(trades, INSTRUMENT, ["ts", "seq"], block, neighbours, before=reach, after=reach)
+    hour = if_small_enough(floor_div(F.unix_millis("ts"), HOUR_MS), ticks, INSTRUMENT, max_block_rows)
+    framed = with_sliding(counted_trades(ticks), INSTRUMENT, ["ts", "seq"], hour, neighbours, before=reach, after=reach)
     # The median lies between the extremes, so they rule out nearly every trade without a sort.
     suspects = framed.where(beyond(F.least(*steps), F.greatest(*steps)))
     judged = (
@@ -60,7 +60,7 @@ def price_spikes(
 
 
 def with_last_closed_bar(
-    trades: DataFrame, bars: DataFrame, timeframe: Timeframe, *, block_ms: int = HOUR_MS
+    ticks: DataFrame, bars: DataFrame, timeframe: Timeframe, *, max_block_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
     """Set each trade against the last of the current `bars` of a timeframe that had closed by then."""
     closes = bars.where((F.col("timeframe") == timeframe.label) & (F.col("t") > 0) & is_positive_finite("c"))
@@ -70,8 +70,10 @@ def with_last_closed_bar(
         F.col("t").alias("bar_t"),
         F.col("c").alias("bar_c"),
     )
-    events = trades.select("seq", *INSTRUMENT, "price", F.unix_millis("ts").alias("at"))
-    matched = asof_join(events, states, INSTRUMENT, "at", block_ms)
+    at = F.unix_millis("ts").alias("at")
+    hour = if_small_enough(floor_div("at", HOUR_MS), ticks.select(*INSTRUMENT, at), INSTRUMENT, max_block_rows)
+    events = counted_trades(ticks).select("seq", *INSTRUMENT, "price", at)
+    matched = asof_join(events, states, INSTRUMENT, "at", "seq", hour)
     return matched.drop("at").withColumn("price_ratio", F.col("price") / F.col("bar_c"))
 
 

@@ -17,6 +17,7 @@ from marketbars.operators.graphs import shortest_paths
 from marketbars.operators.ordered import latest
 from marketbars.operators.watermarks import progress_key
 from marketbars.schemas import DEFAULT_ASSET_CLASS, DEFAULT_SOURCE, INSTRUMENT
+from marketbars.session import checkpoint
 from marketbars.sources.listings import CATALOG, CSV, ETF, LOAD, WIKI_TABLE, WIKI_TEMPLATE
 
 # For each index group, the fund that tracks it and the kind of its free list; for each class, its market.
@@ -189,9 +190,9 @@ def page_chains(pages: DataFrame) -> DataFrame:
     """
     cursor = F.col("cursor_url")
     address = F.when(cursor.isNull(), "").when(cursor != "", cursor)
-    linked = pages.select("page_id", *LOAD, address.alias("node"), "link").distinct()
+    linked = checkpoint(pages.select("page_id", *LOAD, address.alias("node"), "link").distinct())
     edges = linked.select(*LOAD, F.col("node").alias("src"), F.col("link").alias("dst")).dropna()
-    served = pages.select(*LOAD, cursor.alias("link"), F.lit(True).alias("served")).distinct()
+    served = linked.selectExpr(*LOAD, "node AS link", "true AS served").distinct()
     return (
         linked.join(shortest_paths(edges, LOAD, root=""), [*LOAD, "node"], "left")
         .join(served, [*LOAD, "link"], "left")

@@ -82,7 +82,8 @@ class Cycle:
             log.info("run %d: fetching", self.run_id)
             # The day as a constant lets a recorded vendor skip the files of other days.
             requests = self.lake.requests.read(self.run_id).withColumn("run_day", F.lit(self.today))
-            self.lake.replies.write(self.vendor.replies(requests), [self.run_id])
+            replies = self.vendor.replies(requests, f"{self.lake.folder}/calls/{self.run_id}")
+            self.lake.replies.write(replies, [self.run_id])
 
     def store(self) -> None:
         """Write the bars of the successful jobs, with the quarantine, the reports and the outcomes."""

@@ -10,7 +10,7 @@ from marketbars.operators import universe
 from marketbars.operators.ordered import latest
 from marketbars.operators.ranges import lane_for
 from marketbars.plans.targets import Listings
-from marketbars.session import checkpoint
+from marketbars.session import checkpoint, output_folder
 from marketbars.sources.fetch import LinkReader, next_listing_page, no_next_page
 from marketbars.sources.listings import CATALOG, ETF, LOAD, decode_pages
 from marketbars.sources.vendors import LiveVendor
@@ -62,8 +62,8 @@ def download(specs: DataFrame, vendor: LiveVendor, free_urls: Mapping[str, str]
 
     def fetch(requests: DataFrame, next_link: LinkReader) -> DataFrame:
         distinct = requests.select("request", lane_for(vendor.lanes, "request").alias("lane")).distinct()
-        calls = checkpoint(vendor.calls(distinct, next_link))
-        return requests.join(latest(calls, ["request", "page_no"], ["attempt"]), "request")
+        calls = vendor.calls(distinct, next_link, output_folder(specs.sparkSession))
+        return checkpoint(requests.join(latest(calls, ["request", "page_no"], ["attempt"]), "request"))
 
     def fetch_loads(loads: DataFrame, next_link: LinkReader) -> DataFrame:
         return fetch(loads, next_link).selectExpr("response_id AS page_id", *LOAD, "cursor_url", "http_status", "body")

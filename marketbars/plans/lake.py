@@ -1,8 +1,10 @@
 """The tables that a deployment keeps in its folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.schemas import BAR_DDL, CHUNK_DDL, SERIES_DDL, TABLES
+from marketbars.operators.ordered import block_offsets
+from marketbars.schemas import BAR, BAR_DDL, CHUNK_DDL, JOB, SERIES, SERIES_DDL, TABLES
 from marketbars.sinks.tables import Table
 
 JOB_DDL = f"run_id bigint, {SERIES_DDL}"
@@ -52,3 +54,9 @@ class Lake:
         if self._inherited is None or self.watermarks.exists():
             return self.watermarks.read()
         return self._inherited
+
+    def stored_bars(self) -> DataFrame:
+        """The bars of all runs in the form of the input table `stored_bars`, which the bar operators take."""
+        landed, page = self.bars.read(), ["chunk_no", "page_no"]
+        numbered = landed.join(block_offsets(landed, JOB, page, F.lit(True)), [*JOB, *page])
+        return numbered.selectExpr(*SERIES, *BAR, "run_id", "int(offset + position) AS row_no")

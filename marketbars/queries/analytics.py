@@ -58,17 +58,17 @@ def usd_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar its 20-bar moving average, volatility bands, price channel and average volume."""
-    return indicators.rolling_statistics(inputs.current_bars(spark, data_dir))
+    return indicators.rolling_statistics(inputs.stored_bars(spark, data_dir))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute fast and slow exponential averages and the average true range over each whole series."""
-    return indicators.exponential_averages(inputs.current_bars(spark, data_dir))
+    return indicators.exponential_averages(inputs.stored_bars(spark, data_dir))
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each instrument's volume-weighted price and volume through the day."""
-    return indicators.running_vwap(inputs.current_bars(spark, data_dir, FIVE_MINUTES))
+    return indicators.running_vwap(inputs.stored_bars(spark, data_dir), FIVE_MINUTES)
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,10 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bad prints that would spoil a bar's high or low."""
-    return ticks.price_spikes(inputs.trades(spark, data_dir))
+    return ticks.price_spikes(read_table(spark, data_dir, "ticks"))
 
 
 def ticks_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each trade against the last five-minute bar that had closed when it happened."""
     bars = inputs.current_bars(spark, data_dir, FIVE_MINUTES)
-    return ticks.with_last_closed_bar(inputs.trades(spark, data_dir), bars, FIVE_MINUTES)
+    return ticks.with_last_closed_bar(read_table(spark, data_dir, "ticks"), bars, FIVE_MINUTES)

@@ -59,7 +59,7 @@ def score_bar_anomalies(spark: SparkSession, data_dir: str, *, out_dir: str | No
     Writes the learnt `norms` and the `scores` of all bars that pass the fixed rules. Returns the review list.
     """
     folder = output_folder(spark, out_dir)
-    with cached(anomalies.describe_bars(inputs.current_bars(spark, data_dir))) as described:
+    with cached(anomalies.describe_bars(inputs.stored_bars(spark, data_dir))) as described:
         norms = publish(anomalies.learn_norms(described), f"{folder}/norms")
         scores = publish(anomalies.score_bars(described, norms), f"{folder}/scores")
     return anomalies.review_list(scores)

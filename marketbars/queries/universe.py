@@ -22,7 +22,7 @@ def read_symbol_lists(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     Files that cannot be read are reported in `rejected_files`.
     """
-    files = decode_symbol_files(read_table(spark, data_dir, "setup_files").where("kind = 'symbols'"))
+    files = checkpoint(decode_symbol_files(read_table(spark, data_dir, "setup_files").where("kind = 'symbols'")))
     rejected = files.where("reason IS NOT NULL").drop("symbols")
     publish(rejected, f"{output_folder(spark, out_dir)}/rejected_files")
     return universe.numbered_symbols(files, ["file_id"], first_occurrences("symbols"))
@@ -176,7 +176,7 @@ def _pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 
 
 def _free_list_pages(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
-    pages = _pages(spark, data_dir, kind)
+    pages = checkpoint(_pages(spark, data_dir, kind))
     publish(listings.failed_pages(pages), f"{output_folder(spark, out_dir)}/failed_pages")
     return pages
 
@@ -186,6 +186,6 @@ def _distinct_symbols(pages: DataFrame) -> DataFrame:
 
 
 def _whole_load_members(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
-    pages = _pages(spark, data_dir, kind)
+    pages = checkpoint(_pages(spark, data_dir, kind))
     failed = publish(listings.failed_loads(pages), f"{output_folder(spark, out_dir)}/failed_loads")
     return listings.load_members(pages, failed)

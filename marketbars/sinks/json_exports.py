@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.bar_text import bar_for_json
 from marketbars.functions.days import day_of
-from marketbars.schemas import BAR, BAR_DDL, SERIES, SERIES_DDL
-from marketbars.sinks.tables import publish
+from marketbars.schemas import BAR, MARKET, SERIES
+from marketbars.sinks.tables import Table, publish
 
 
 def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
@@ -15,17 +15,13 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
     The bars must be current, which bounds a day, and must fit JSON. Returns one row per object as read back,
     with its `position` in its array and its number of `members`.
     """
-    days = bars.groupBy(*SERIES, day_of("t").cast("string").alias("day")).agg(
-        F.sort_array(F.collect_list(bar_for_json())).alias("bars")
-    )
-    line = F.to_json(F.struct(*days.columns), {"ignoreNullFields": "true"})
-    lines = days.select("asset_class", line.alias("value"))
+    days = bars.groupBy("ticker", "timeframe", day_of("t").alias("day"), *MARKET)
+    arrays = days.agg(F.sort_array(F.collect_list(bar_for_json())).alias("bars"))
     members = " + ".join(f"int(bar.{name} IS NOT NULL)" for name in BAR)
     return (
-        publish(lines, path, split_by=["asset_class"], file_format="text")
-        .selectExpr(f"inline(array(from_json(value, '{SERIES_DDL}, day string, bars array<struct<{BAR_DDL}>>')))")
+        publish(arrays, path, split_by=["asset_class"], file_format="json")
         .selectExpr("*", "posexplode(bars) AS (position, bar)")
-        .selectExpr(*SERIES, "date(day) AS day", "position", "bar.*", f"{members} AS members")
+        .selectExpr(*SERIES, "day", "position", "bar.*", f"{members} AS members")
     )
 
 
@@ -34,7 +30,12 @@ def export_watermarks(watermarks: DataFrame, path: str, *, keys_per_object: int
 
     Many keys are spread over several objects, one per line. Returns the lines as `value`.
     """
-    shard = F.pmod(F.xxhash64("progress_key"), F.lit(watermarks.count() // keys_per_object + 1))
+    count = watermarks.count()
+    shard = F.pmod(F.xxhash64("progress_key"), F.lit(count // keys_per_object + 1))
     entries = F.sort_array(F.collect_list(F.struct("progress_key", F.col("last_day").cast("string"))))
     objects = watermarks.groupBy("timeframe", shard).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-    return publish(objects.select("timeframe", "value"), path, split_by=["timeframe"], file_format="text")
+    lines = objects.select("timeframe", "value")
+    table = Table(lines.sparkSession, path, lines.schema, split_by=["timeframe"], file_format="text")
+    table.write(lines)
+    # The text reader learns the other columns from folder names, of which an empty export has none.
+    return table.read() if count else lines

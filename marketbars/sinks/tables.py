@@ -6,6 +6,7 @@ readable. Nothing is deleted here; `superseded` tells a retention job what it ma
 writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -19,9 +20,59 @@ from marketbars.sinks.folders import Folder, literal
 
 # Marks a version that replaces everything before it.
 _WHOLE = "_WHOLE"
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "true"}
 
 
-class Table:
+class VersionedTable(ABC):
+    """The version folders of a table, with a folder level for each of the `levels` columns inside them."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, levels: Sequence[str], file_format: str
+    ) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._levels = list(levels)
+        self._format = file_format
+
+    @abstractmethod
+    def _current_folders(self) -> list[str]:
+        """The folders that hold current rows."""
+
+    def superseded(self) -> list[str]:
+        """The paths of complete versions that reading no longer depends on."""
+        needed = set(map(_version_of, self._current_folders())) | (self._live_versions() & self._marked(_WHOLE))
+        return [f"{self.folder.path}/version={n}" for n in sorted(self._marked("_SUCCESS") - needed)]
+
+    def _marked(self, marker: str) -> set[int]:
+        return set(map(_version_of, self.folder.glob(f"version=*/{marker}")))
+
+    def _live_versions(self) -> set[int]:
+        complete = self._marked("_SUCCESS")
+        first = max(complete & self._marked(_WHOLE), default=0)
+        return {version for version in complete if version >= first}
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("version", "integer")
+        reader = self.spark.read.format(self._format).schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.folder.path)
+        rows = reader.load([literal(f"{self.folder.path}/{name}") for name in folders])
+        # Spark writes an empty string in a folder name as null. Key columns are never null.
+        texts = [name for name in self._levels if self.schema[name].dataType == StringType()]
+        return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
+
+    def _add_version(self, rows: DataFrame, markers: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+        version = f"version={max(map(_version_of, self.folder.glob('version=*')), default=0) + 1}"
+        for marker in markers:
+            self.folder.create(f"{version}/{marker}")
+        rows = rows.to(self.schema)
+        if sort_by:
+            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *sort_by)
+        rows.write.save(f"{self.folder.path}/{version}", self._format, "append", self._levels, **_WRITE_OPTIONS)
+
+
+class Table(VersionedTable):
     """A table in which a write replaces the partitions that it holds, or all of an unpartitioned table.
 
     `split_by` adds folder levels below the partitions, for readers to prune. With `sort_by`, rows are
@@ -39,75 +90,39 @@ class Table:
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
-        self._levels = [*partition_by, *split_by]
-        self._sort_by = list(sort_by)
-        self._format = file_format
+        super().__init__(spark, path, schema, [*partition_by, *split_by], file_format)
+        self._partition_by = partition_by
+        self._sort_by = sort_by
 
     def write(self, rows: DataFrame, replacing: Iterable[int] = ()) -> None:
         """Replace the partitions that `rows` has, and those numbered in `replacing` even if it has none."""
-        self._write_version(rows, [self._partition(value) for value in replacing])
+        self._add_version(rows, [self._partition(number) for number in replacing], self._sort_by)
 
     def write_whole(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write_version(rows, [_WHOLE])
+        self._add_version(rows, [_WHOLE], self._sort_by)
 
     def read(self, partition: int | None = None) -> DataFrame:
         """The current rows of one numbered partition, or of the table; none if nothing was written yet."""
         return self._load(self._current_folders(partition)).drop("version")
 
     def exists(self, partition: int | None = None) -> bool:
-        """Whether a write of one numbered partition, or any write at all, has completed."""
+        """Whether one numbered partition, or anything at all, has been written."""
         return bool(self._current_folders(partition))
 
-    def superseded(self) -> list[str]:
-        """The paths of complete versions that no current row comes from."""
-        in_use = {_version_of(name) for name in self._current_folders()}
-        return [f"{self.folder.path}/version={n}" for n in sorted(self._marked("_SUCCESS") - in_use)]
-
-    def _partition(self, value: int) -> str:
-        (name,) = self.partition_by
-        return f"{name}={value:d}"
-
-    def _marked(self, marker: str) -> set[int]:
-        return set(map(_version_of, self.folder.glob(f"version=*/{marker}")))
-
-    def _live_versions(self) -> set[int]:
-        complete = self._marked("_SUCCESS")
-        first = max(complete & self._marked(_WHOLE), default=0)
-        return {version for version in complete if version >= first}
+    def _partition(self, number: int) -> str:
+        (name,) = self._partition_by
+        return f"{name}={number:d}"
 
     def _current_folders(self, partition: int | None = None) -> list[str]:
-        levels = [f"{name}=*" for name in self.partition_by] if partition is None else [self._partition(partition)]
+        levels = [f"{name}=*" for name in self._partition_by] if partition is None else [self._partition(partition)]
         live = self._live_versions()
-        names = sorted(self.folder.glob("/".join(["version=*", *levels])), key=_version_of)
-        return list({name.partition("/")[2]: name for name in names if _version_of(name) in live}.values())
-
-    def _load(self, names: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("version", "integer")
-        reader = self.spark.read.format(self._format).schema(schema)
-        if names:
-            reader = reader.option("basePath", self.folder.path)
-        rows = reader.load([literal(f"{self.folder.path}/{name}") for name in names])
-        # Spark writes an empty string in a folder name as null. Key columns are never null.
-        texts = [name for name in self._levels if self.schema[name].dataType == StringType()]
-        return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
-
-    def _write_version(self, rows: DataFrame, markers: list[str]) -> None:
-        version = f"version={max(map(_version_of, self.folder.glob('version=*')), default=0) + 1}"
-        for marker in markers:
-            self.folder.create(f"{version}/{marker}")
-        rows = rows.to(self.schema.toNullable())
-        if self._sort_by:
-            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *self._sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.folder.path}/{version}", self._format, "append", self._levels)
+        oldest_first = sorted(self.folder.glob("/".join(["version=*", *levels])), key=_version_of)
+        newest = {name.partition("/")[2]: name for name in oldest_first if _version_of(name) in live}
+        return list(newest.values())
 
 
-class KeyedTable(Table):
+class KeyedTable(VersionedTable):
     """A table with one row per key, in which an upsert costs only as much as the rows that it changes.
 
     Changes are written beside what is there and merged on reading. Once `fold_at` versions have piled up,
@@ -117,29 +132,31 @@ class KeyedTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], fold_at: int = 16
     ) -> None:
-        super().__init__(spark, path, schema)
-        self._key = list(key)
+        super().__init__(spark, path, schema, levels=(), file_format="parquet")
+        self._key = key
         self._fold_at = fold_at
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, given once per key. Repeating the last upsert changes nothing."""
         folders = self._current_folders()
         if len(folders) < self._fold_at:
-            self.write(changes)
+            self._add_version(changes)
         else:
-            newest = changes.withColumn("version", F.lit(_version_of(folders[-1]) + 1))
-            self.write_whole(latest(self._load(folders).unionByName(newest), self._key, ["version"]))
+            newest = changes.to(self.schema).withColumn("version", F.lit(_version_of(folders[-1]) + 1))
+            self._add_version(latest(self._load(folders).unionByName(newest), self._key, ["version"]), [_WHOLE])
 
-    def read(self, partition: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current row of every key."""
-        return latest(self._load(self._current_folders()), self._key, ["version"]).drop("version")
+        folders = self._current_folders()
+        rows = self._load(folders)
+        return (latest(rows, self._key, ["version"]) if len(folders) > 1 else rows).drop("version")
 
-    def _current_folders(self, partition: int | None = None) -> list[str]:
+    def _current_folders(self) -> list[str]:
         return [f"version={version}" for version in sorted(self._live_versions())]
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
-    """Write `rows` as the new content of the table at `path`, and return them as read back."""
+    """Write `rows` as the new content of the `Table` at `path`, and return them as read back."""
     table = Table(rows.sparkSession, path, rows.schema, **layout)
     table.write(rows)
     return table.read()

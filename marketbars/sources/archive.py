@@ -1,6 +1,6 @@
-"""An archive of CSV and JSON packets, in which only a file's path tells whose bars it holds."""
+"""An archive of packets, in which only a file's path tells whose bars it holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.bar_text import CSV_HEADER, INTEGER_COLUMNS
@@ -11,9 +11,10 @@ from marketbars.functions.timeframes import LABEL_PATTERN
 from marketbars.operators.bars import with_defaults
 from marketbars.operators.ordered import latest
 from marketbars.schemas import BAR, BAR_DDL, BAR_KEY, DEFAULT_SOURCE, SERIES
+from marketbars.sources.files import WHOLE_TREE
 
 # CLASS/TICKER/TICKER_LABEL_DAYS.ENDING. Old names have no label; they are from when all bars were minutes.
-_PACKET_PATH = rf"/([^/]+)/([^/]+)/\2_(?:({LABEL_PATTERN})_)?{DAY_PATTERN}(?:_to_{DAY_PATTERN})?\.(csv|json)\z"
+_PACKET_PATH = rf"/([^/]+)/([^/]+)/\2_(?:({LABEL_PATTERN})_)?{DAY_PATTERN}(?:_to_{DAY_PATTERN})?\.([a-z]+)\z"
 UNLABELLED_TIMEFRAME = "1min"
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -23,30 +24,49 @@ _CSV_PACKET = rf"\A(?:\r?\n)*+{CSV_HEADER}(?:(?:\r?\n)++{_CSV_LINE})*+(?:\r?\n)*
 
 
 def decode_packet_files(files: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Per file, its series and its `bars`, or the `reason` why the whole file is rejected."""
-    asset_class, ticker, label, ending = (f"regexp_extract(path, r'{_PACKET_PATH}', {n})" for n in (1, 2, 3, 4))
+    """Per CSV or JSON file, its series and its `bars`, or the `reason` why the whole file is rejected."""
     json_bars = parse_document("content", f"array<struct<{BAR_DDL}>>", every("bar", "doc", "bar IS NOT NULL"))
-    bars = f"CASE {ending} WHEN 'csv' THEN {_csv_bars()} WHEN 'json' THEN {json_bars} END"
-    reason = f"""
-        CASE WHEN {ending} = '' THEN 'not a packet path'
+    bars = f"CASE ending WHEN 'csv' THEN {_csv_bars()} WHEN 'json' THEN {json_bars} END"
+    reason = """
+        CASE WHEN ending NOT IN ('csv', 'json') THEN 'not a packet path'
              WHEN content IS NULL THEN 'no content'
-             WHEN bars IS NULL THEN concat('malformed ', {ending})
+             WHEN bars IS NULL THEN concat('malformed ', ending)
         END"""
-    return with_computed(files.withColumn("source", F.lit(source)), bars=bars).selectExpr(
-        *("file_id", "path", "modified_at", "source"),
+    decoded = with_computed(_with_series(files, source), bars=bars)
+    return decoded.selectExpr("file_id", "path", "modified_at", *SERIES, "bars", f"{reason} AS reason")
+
+
+def archived_bars(decoded: DataFrame) -> DataFrame:
+    """One bar per series and time, with its `file_id`: from the newest file, and there the last one."""
+    return _newest(decoded.selectExpr("*", "posexplode(bars)").select("*", "col.*"))
+
+
+def archived_parquet_bars(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Like `archived_bars`, for the Parquet packets under a folder."""
+    reader = spark.read.schema(BAR_DDL).options(pathGlobFilter="*.parquet", **WHOLE_TREE)
+    bars = reader.parquet(folder).selectExpr(
+        "*",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.row_index AS pos",
+    )
+    return _newest(_with_series(bars, source).where("ending = 'parquet'"))
+
+
+def _with_series(rows: DataFrame, source: str) -> DataFrame:
+    asset_class, ticker, label, ending = (f"regexp_extract(path, r'{_PACKET_PATH}', {n})" for n in (1, 2, 3, 4))
+    return rows.withColumn("source", F.lit(source)).selectExpr(
+        "*",
         f"{asset_class} AS asset_class",
         f"{ticker} AS ticker",
         f"coalesce(nullif({label}, ''), '{UNLABELLED_TIMEFRAME}') AS timeframe",
-        "bars",
-        f"{reason} AS reason",
+        f"{ending} AS ending",
     )
 
 
-def archived_bars(decoded: DataFrame) -> DataFrame:
-    """One bar per series and time, with its `file_id`: from the newest file, and there the last one."""
-    order = ["modified_at", "file_id", "pos"]
-    bars = decoded.selectExpr("*", "posexplode(bars)").select(*SERIES, "col.*", *order)
-    return latest(with_defaults(bars), BAR_KEY, order).select(*SERIES, *BAR, "file_id")
+def _newest(bars: DataFrame) -> DataFrame:
+    return latest(with_defaults(bars), BAR_KEY, ["modified_at", "file_id", "pos"]).select(*SERIES, *BAR, "file_id")
 
 
 def _csv_bars() -> str:

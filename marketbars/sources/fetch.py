@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from marketbars.functions.numbers import JSON_NUMBER
 from marketbars.functions.text import QUERY_STRING
 
-_CALL_DDL = (
+CALL_DDL = (
     "page_no int, attempt int, cursor_url string, http_status int, body string, error string, "
     "response_id bigint, retryable boolean, received_at timestamp"
 )
@@ -88,7 +88,7 @@ def fetch_pages(
     before counts as a malformed body, so a loop ends in an error. The rows keep the request's columns, except
     `context`, which is there for the fetch function alone.
     """
-    schema = StructType([*requests.drop("context").schema, *StructType.fromDDL(_CALL_DDL)])
+    schema = StructType([*requests.drop("context").schema, *StructType.fromDDL(CALL_DDL)])
     arrow_schema = to_arrow_schema(schema)
 
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from marketbars.sinks.folders import Folder
 
-# Hadoop's checksumming local file system cannot open a name with a colon, as in `X:BTCUSD_1d_2025-01-02.csv`.
-_ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Reader options for all files under a folder. Hadoop's usual local file system cannot open a name with a colon,
+# as in `X:SOLUSD_1d_2025-01-02.csv`.
+WHOLE_TREE = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every visible, non-empty file under a folder, with the time when it was `modified_at`."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", **_ALLOW_COLONS).load(path)
+    files = spark.read.format("binaryFile").options(**WHOLE_TREE).load(path)
     return files.selectExpr(
         "xxhash64(path) AS file_id", "path", "modificationTime AS modified_at", "string(content) AS content"
     )

@@ -1,48 +1,84 @@
 """Where replies come from: a live vendor behind a fetch function, or a recording of its earlier replies."""
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.numbers import floor_div
 from marketbars.functions.text import without_query_strings
 from marketbars.operators.ordered import top
 from marketbars.schemas import JOB, SERIES
-from marketbars.sources.fetch import NO_WAITS, Call, Fetch, LinkReader, Pacing, Reply, fetch_pages, next_bar_page
+from marketbars.session import checkpoint
+from marketbars.sinks.tables import Table
+from marketbars.sources.fetch import (
+    CALL_DDL,
+    NO_WAITS,
+    Call,
+    Fetch,
+    LinkReader,
+    Pacing,
+    Reply,
+    fetch_pages,
+    next_bar_page,
+)
+
+log = logging.getLogger(__name__)
 
 MAX_LANES = 1024
 NOT_RECORDED = "no recorded reply"
 
 
 class Vendor(Protocol):
-    """Answers a table of requests for bars with rows in the form of `bar_responses`, at least one each."""
+    """A source of bars with a number of `lanes`, one per credential."""
 
     lanes: int
 
-    def replies(self, requests: DataFrame) -> DataFrame: ...
+    def replies(self, requests: DataFrame, folder: str) -> DataFrame:
+        """At least one row in the form of `bar_responses` per request. `folder` is there for work in progress."""
 
 
 @dataclass(frozen=True)
 class LiveVendor:
-    """Makes the calls from the executors, one task per credential."""
+    """Makes the calls from the executors, one task per credential.
+
+    A lane may work for hours, so the calls are landed in waves of `wave_size` requests per lane. A lost executor
+    or a stopped job then costs at most one wave.
+    """
 
     fetch: Fetch
     lanes: int
     pacing: Pacing = Pacing()
+    wave_size: int = 200
 
     def __post_init__(self) -> None:
         if not 1 <= self.lanes <= MAX_LANES:
             raise ValueError(f"lanes must be from 1 to {MAX_LANES}, not {self.lanes}")
 
-    def replies(self, requests: DataFrame) -> DataFrame:
-        """One row per call made for requests for bars."""
-        return self.calls(requests, next_bar_page)
+    def replies(self, requests: DataFrame, folder: str) -> DataFrame:
+        """`calls` for requests for bars."""
+        return self.calls(requests, next_bar_page, folder)
+
+    def calls(self, requests: DataFrame, next_link: LinkReader, folder: str) -> DataFrame:
+        """Make those of some distinct requests that have not landed in `folder` yet, and return all its calls."""
+
+        def make(due: DataFrame) -> DataFrame:
+            return fetch_pages(due, self.fetch, next_link, lanes=self.lanes, pacing=self.pacing)
 
-    def calls(self, requests: DataFrame, next_link: LinkReader) -> DataFrame:
-        """One row per call made for any requests. A lane's calls run in turn, so time and lane identify one."""
-        made = fetch_pages(requests, self.fetch, next_link, lanes=self.lanes, pacing=self.pacing)
-        return made.withColumn("response_id", F.unix_micros("received_at") * MAX_LANES + F.col("lane"))
+        schema = f"{requests.schema.toDDL()}, wave bigint, {CALL_DDL}"
+        landed = Table(requests.sparkSession, folder, schema, partition_by=["wave"])
+        first_wave = next(wave for wave in count() if not landed.exists(wave))
+        turn = F.row_number().over(Window.partitionBy("lane").orderBy("request")) - 1
+        waiting = requests.join(landed.read(), requests.columns, "left_anti")
+        queued = checkpoint(waiting.withColumn("wave", floor_div(turn, self.wave_size) + first_wave))
+        for wave in range(first_wave, first_wave + queued.select("wave").distinct().count()):
+            landed.write(make(queued.where(F.col("wave") == wave)), [wave])
+            log.info("landed wave %d in %s", wave, folder)
+        # A lane's calls run in turn, so time and lane identify one.
+        return landed.read().withColumn("response_id", F.unix_micros("received_at") * MAX_LANES + F.col("lane"))
 
 
 @dataclass(frozen=True)
@@ -52,7 +88,7 @@ class RecordedVendor:
     recording: DataFrame
     lanes: int = 3
 
-    def replies(self, requests: DataFrame) -> DataFrame:
+    def replies(self, requests: DataFrame, folder: str) -> DataFrame:
         """The replies recorded on a request's day for its chunk, or a transport error if there are none."""
         chunk = ["run_day", *SERIES, "from_day", "to_day"]
         answers = self.recording.drop("run_id", "chunk_no", "chunk_count", "lane")

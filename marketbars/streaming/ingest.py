@@ -48,7 +48,7 @@ class IncrementalIngest(StreamJob):
             concurrently(
                 self.spark,
                 lambda: self._bars.write(bars_to_store(counted, outcomes).withColumn("batch_id", stamp), [batch_id]),
-                lambda: self.quarantine.upsert(landed.where("route = 'error'")),
+                lambda: self.quarantine.upsert(landed.where("route = 'error'").dropDuplicates(["response_id"])),
             )
             self.outcomes.upsert(outcomes.withColumn("batch_id", stamp))
         history = self.outcomes.read().join(landed.select(*SERIES).distinct(), SERIES, "left_semi")

@@ -81,8 +81,8 @@ def test_loading_a_run_again_replaces_that_run_and_no_other(spark, out_dir):
     ingest(lake, frame(spark, "bar_responses", first_try + other_run), [1, 2])
     assert values(lake.quarantine.read(), "ticker", "reason") == [("A", "API status not OK: ERROR")]
 
-    ingest(lake, frame(spark, "bar_responses", job("A", ("OK", 2), chunk_count=1)), [1])
-    assert values(lake.bars.read(), "ticker") == ["A", "A", "OTHER"]
+    ingest(lake, frame(spark, "bar_responses", job("A", ("OK", 1), ("OK", 1))), [1])
+    assert values(lake.stored_bars(), "ticker", "row_no") == [("A", 0), ("A", 1), ("OTHER", 0)]
     assert values(lake.reports.read(), "run_id", "report", "ticker") == [(1, "success", "A"), (2, "success", "OTHER")]
     assert values(lake.totals.read().where("level = 'total'"), "run_id", "failures", "bars") == [(1, 0, 2), (2, 0, 1)]
     assert lake.quarantine.read().isEmpty()

@@ -3,17 +3,19 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketbars.functions.symbols import first_occurrences
 from marketbars.functions.timeframes import FIVE_MINUTES
-from marketbars.sources.archive import archived_bars, decode_packet_files
+from marketbars.schemas import BAR_DDL
+from marketbars.sources.archive import archived_bars, archived_parquet_bars, decode_packet_files
 from marketbars.sources.fetch import next_bar_page
 from marketbars.sources.files import read_folder, read_named_files
 from marketbars.sources.listings import decode_pages
 from marketbars.sources.replies import decode_replies, unpack_bars
 from marketbars.sources.setup_files import decode_progress_files, decode_symbol_files, progress_rows
-from tests.support import frame, values
+from tests.support import arrow_table, frame, values
 
 WELL_FORMED = [
     "{}",
@@ -159,3 +161,12 @@ def test_an_archive_is_read_from_disk_with_colons_in_its_names(spark, tmp_path):
         ("X:AB", "1d", 9, 0.0, 2.0, None, None),
         ("X:AB", "1min", 5, 1.0, 1.75, None, 3),
     ]
+
+
+def test_parquet_packets_are_read_from_an_archive(spark, tmp_path):
+    folder = tmp_path / "crypto" / "X:A B"
+    folder.mkdir(parents=True)
+    for name in ("X:A B_5min_2024-01-02.parquet", "stray.parquet"):
+        pq.write_table(arrow_table(BAR_DDL, [{"t": 5, "c": 1.0}, {"t": 5, "c": 2.0, "n": 0}]), folder / name)
+    bars = archived_parquet_bars(spark, str(tmp_path))
+    assert values(bars, "asset_class", "ticker", "timeframe", "c", "n") == [("crypto", "X:A B", "5min", 2.0, None)]

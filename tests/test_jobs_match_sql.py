@@ -1,5 +1,7 @@
 """Each ready-made job returns exactly what its SQL states, with the same column names and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketbars.queries import (
@@ -118,8 +120,21 @@ JOBS_AND_SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, data_dir, odd_dir):
+    """The selected comparisons, running a few at a time: on tiny tables a single job leaves most cores idle."""
+    folders = {"realistic": data_dir, "odd": odd_dir}
+
+    def compare(job, tables):
+        assert_matches_sql(job(spark.newSession(), folders[tables]), JOBS_AND_SQL[job], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["realistic", "odd"])
 @pytest.mark.parametrize("job", JOBS_AND_SQL)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), JOBS_AND_SQL[job], folder)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

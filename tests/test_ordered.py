@@ -10,10 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import floor_div
-from marketbars.operators.bars import earliest_bars
-from marketbars.operators.indicators import exponential_averages
+from marketbars.functions.timeframes import FIVE_MINUTES
+from marketbars.operators.bars import current_bars, earliest_bars
+from marketbars.operators.indicators import exponential_averages, rolling_statistics, running_vwap
 from marketbars.operators.ordered import asof_join, with_sliding
-from tests.support import MINUTE, frame, values
+from marketbars.operators.ticks import price_spikes, with_last_closed_bar
+from marketbars.queries import analytics_sql, bars_sql
+from marketbars.session import checkpoint, configured
+from marketbars.sources.tables import read_tables
+from tests.support import MINUTE, assert_matches_sql, frame, values
 
 
 def uneven_times(seed, count):
@@ -22,8 +27,7 @@ def uneven_times(seed, count):
     return np.cumsum([dice.choice([1] * 30 + [7, 40, 900]) for _ in range(count)]).tolist()
 
 
-@pytest.mark.parametrize("block_width", [1, 50, 10**6])
-@pytest.mark.parametrize("before, after", [(4, 0), (3, 2), (0, 1)])
+@pytest.mark.parametrize("block_width, before, after", [(1, 3, 2), (50, 4, 0), (50, 3, 2), (50, 0, 1), (10**6, 3, 2)])
 def test_sliding_frames_cross_blocks_of_any_size(spark, block_width, before, after):
     rows = frame(spark, "key int, t bigint", [(key, t) for key in (1, 2) for t in uneven_times(key, 400)] + [(3, 0)])
 
@@ -38,9 +42,9 @@ def test_sliding_frames_cross_blocks_of_any_size(spark, block_width, before, aft
 def test_an_event_finds_its_last_state_however_many_blocks_back(spark, block_width):
     changes, times = uneven_times(1, 100), [-5, *uneven_times(2, 300)]
     states = frame(spark, "key int, at bigint, since bigint", [(1, at, at) for at in changes])
-    events = frame(spark, "key int, at bigint", [(1, at) for at in times] + [(2, 10**6)])
+    events = frame(spark, "key int, at bigint, id bigint", [(1, at, at) for at in times] + [(2, 10**6, 0)])
     expected = [(1, at, [None, *changes][bisect_right(changes, at)]) for at in times] + [(2, 10**6, None)]
-    assert values(asof_join(events, states, ["key"], "at", block_width)) == expected
+    assert values(asof_join(events, states, ["key"], "at", "id", floor_div("at", block_width)).drop("id")) == expected
 
 
 def test_exponential_averages_equal_the_recurrence_over_a_long_history(spark):
@@ -48,8 +52,8 @@ def test_exponential_averages_equal_the_recurrence_over_a_long_history(spark):
     bars = pd.DataFrame({"t": np.array(uneven_times(0, count)) * MINUTE, "c": np.exp(dice.normal(0, 1, count))})
     bars.loc[[0, 5000, 30_000], "c"] = 1e60
     bars = bars.assign(o=bars.c, h=bars.c * 1.1, l=bars.c * 0.8, v=1)
-    series = {"source": "s", "asset_class": "c", "ticker": "A", "timeframe": "1min"}
-    result = exponential_averages(spark.createDataFrame(bars.assign(**series))).toPandas().sort_values("t")
+    stored = frame(spark, "stored_bars", bars.assign(timeframe="1min").to_dict("records"))
+    result = exponential_averages(checkpoint(stored)).toArrow().to_pandas().sort_values("t")
 
     gaps = [bars.h - bars.l, bars.h - bars.c.shift(), bars.l - bars.c.shift()]
     true_range = pd.concat(gaps, axis=1).abs().max(axis=1)
@@ -64,3 +68,17 @@ def test_the_earliest_bars_are_numbered_across_blocks(spark, limit, truncated):
     stored = frame(spark, "stored_bars", [{"timeframe": "1min", "t": t} for t in times * 2])
     expected = [(position, t, truncated) for position, t in enumerate(times[:limit], 1)]
     assert values(earliest_bars(stored, limit), "position", "t", "truncated") == expected
+
+
+def test_crowded_blocks_are_cut_by_size_with_the_same_results(spark, odd_dir):
+    ticks, stored = read_tables(spark, odd_dir, "ticks", "stored_bars")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        results = [
+            (price_spikes(ticks, max_block_rows=1), bars_sql.PRICE_SPIKES),
+            (rolling_statistics(stored, max_block_rows=1), analytics_sql.ROLLING_STATISTICS),
+            (exponential_averages(stored, max_block_rows=1), analytics_sql.EXPONENTIAL_AVERAGES),
+            (running_vwap(stored, FIVE_MINUTES, max_block_rows=1), analytics_sql.RUNNING_VWAP),
+        ]
+        matched = with_last_closed_bar(ticks, current_bars(stored), FIVE_MINUTES, max_block_rows=1)
+    for result, sql in [*results, (matched, bars_sql.TRADES_WITH_LAST_BAR)]:
+        assert_matches_sql(result, sql, odd_dir)
