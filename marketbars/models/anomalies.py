@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import array_median
-from marketbars.operators.bars import current_bars, series_block
-from marketbars.operators.ordered import if_small_enough, top, with_sliding
+from marketbars.operators.bars import current_bars_in_blocks
+from marketbars.operators.blocks import with_sliding
+from marketbars.operators.ordered import top
 from marketbars.operators.quality import bar_faults
 from marketbars.schemas import SERIES
 
@@ -30,8 +31,9 @@ def describe_bars(stored: DataFrame) -> DataFrame:
     change of level, as after a split, leaves those at 0.
     """
     levels = {"spike": F.log("c"), "volume": F.log1p("v"), "trade_size": F.log(F.try_divide("v", "n"))}
-    logged = current_bars(stored).where(bar_faults() == "").select(
+    logged = current_bars_in_blocks(stored).where(bar_faults() == "").select(
         *SERIES,
+        "block",
         "t",
         (F.log("c") - F.log("o")).alias("body"),
         (F.log("h") - F.log("l")).alias("range"),
@@ -41,8 +43,7 @@ def describe_bars(stored: DataFrame) -> DataFrame:
     def around(ordered: WindowSpec) -> dict[str, Column]:
         return {f"{name}s": F.collect_list(name).over(ordered.rowsBetween(-_REACH, _REACH)) for name in levels}
 
-    block = if_small_enough(series_block(), stored, SERIES)
-    framed = with_sliding(logged, SERIES, ["t"], block, around, before=_REACH, after=_REACH)
+    framed = with_sliding(logged, SERIES, ["t"], around, before=_REACH, after=_REACH)
     relative = {name: F.col(name) - array_median(f"{name}s") for name in levels}
     return framed.withColumns(relative).select(*SERIES, "t", *FEATURES)
 

@@ -6,24 +6,35 @@ is then fitted in a task of its own.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.daily import day_by_day
+
 _MAX_STEPS = 100
-_TOLERANCE = 1e-4
-_MIN_VOLATILITY = 1e-6
-_MIN_VARIANCE = 1e-6
-# Imagined days of staying and switching, added to the counted ones so that regimes last.
-_PRIOR_TRANSITIONS = np.array([[20.0, 1.0], [1.0, 20.0]])
+_TOLERANCE = 1e-3
+# The variance of one absolute normal return over its squared mean.
+_SINGLE_NOISE = np.pi / 2 - 1
+_MIN_COMMON_NOISE = 0.01
+# Turbulence is at least this many times as volatile as usual, so a lull does not make ordinary days turbulent.
+_MIN_TURBULENCE = 1.1
+# Imagined days of staying and switching, added to the counted ones so that regimes last for weeks.
+_PRIOR_TRANSITIONS = np.array([[500.0, 10.0], [10.0, 500.0]])
 
 
 def volatility_regimes(returns: DataFrame) -> DataFrame:
-    """Per class and day: the mean absolute return (`volatility`), its `regime` and `turbulent_chance`.
+    """Per class and day: its `relative_volatility`, its `turbulent_chance` and its `regime`.
 
-    Labels draw on the whole history, later days included, so they describe the past and do not forecast.
+    Each move is measured against its instrument's own mean move, so that a class does not turn turbulent just
+    because wilder instruments have joined it. Labels draw on the whole history, later days included, so they
+    describe the past and do not forecast.
     """
-    daily = returns.groupBy("asset_class", "day").agg(
-        F.count("*").alias("instruments"), F.avg(F.abs("log_return")).alias("volatility")
+    move = F.abs("log_return")
+    own_mean = F.avg(move).over(day_by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    daily = (
+        returns.withColumn("relative", F.try_divide(move, own_mean))
+        .groupBy("asset_class", "day")
+        .agg(F.count("*").alias("instruments"), F.coalesce(F.avg("relative"), F.lit(1.0)).alias("relative_volatility"))
     )
     fitted = daily.groupBy("asset_class").applyInPandas(_label_days, f"{daily.schema.toDDL()}, turbulent_chance double")
     return fitted.withColumn("regime", F.when(F.col("turbulent_chance") > 0.5, "turbulent").otherwise("calm"))
@@ -31,29 +42,39 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
 
 def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("day")
-    volatility = days["volatility"].to_numpy()
-    # A day on which almost nothing moved is merely calm; its logarithm must not make a regime of its own.
-    levels = np.log(np.maximum(volatility, max(np.median(volatility) / 2, _MIN_VOLATILITY)))
-    return days.assign(turbulent_chance=_chance_of_high_state(levels))
-
-
-def _chance_of_high_state(levels: np.ndarray) -> np.ndarray:
-    """Fit two normal states with one variance by expectation maximisation."""
-    if np.ptp(levels) == 0:
-        return np.zeros(len(levels))
-    high = levels > levels.mean()
-    states, transitions = np.column_stack([~high, high]).astype(float), _PRIOR_TRANSITIONS
+    levels = np.maximum(days["relative_volatility"].to_numpy(), _TOLERANCE)
+    if np.ptp(levels) < _TOLERANCE:
+        return days.assign(turbulent_chance=0.0)
+    return days.assign(turbulent_chance=_turbulent_chance(levels, _precisions(levels, days["instruments"].to_numpy())))
+
+
+def _precisions(levels: np.ndarray, instruments: np.ndarray) -> np.ndarray:
+    """How much each day's level says about its regime.
+
+    Part of a level's noise averages out over the day's instruments. The rest is common to them all, and shows
+    in how much neighbouring days differ.
+    """
+    sampling = _SINGLE_NOISE / instruments
+    unexplained = np.diff(levels / levels.mean()) ** 2 - sampling[1:] - sampling[:-1]
+    common = np.average(unexplained / 2, weights=np.minimum(instruments[1:], instruments[:-1]))
+    return 1 / (sampling + max(common, _MIN_COMMON_NOISE))
+
+
+def _turbulent_chance(levels: np.ndarray, precisions: np.ndarray) -> np.ndarray:
+    """Fit the means of two gamma-distributed states by expectation maximisation; the precisions are the shapes."""
+    usual = np.average(levels, weights=precisions)
+    states, transitions = np.column_stack([levels <= usual, levels > usual]).astype(float), _PRIOR_TRANSITIONS
     for _ in range(_MAX_STEPS):
-        means = levels @ states / np.maximum(states.sum(axis=0), _TOLERANCE)
-        squares = (levels[:, None] - means) ** 2
-        variance = max((states * squares).sum() / len(levels), _MIN_VARIANCE)
-        likelihoods = np.exp((squares.min(axis=1, keepdims=True) - squares) / (2 * variance))
+        weights = precisions[:, None] * (states + 1e-9)
+        means = np.clip(levels @ weights / weights.sum(axis=0), [0, usual * _MIN_TURBULENCE], [usual, np.inf])
+        surprise = precisions[:, None] * (levels[:, None] / means + np.log(means))
+        likelihoods = np.exp(surprise.min(axis=1, keepdims=True) - surprise)
         before = states
         states, counted = _smooth(likelihoods, transitions / transitions.sum(axis=1, keepdims=True))
         transitions = counted + _PRIOR_TRANSITIONS
         if np.abs(states - before).max() < _TOLERANCE:
             break
-    return states[:, means.argmax()]
+    return states[:, 1]
 
 
 def _smooth(likelihoods: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import HOUR_MS, day_of
-from marketbars.functions.numbers import floor_div, is_positive_finite, null_if_zero
+from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.text import names_where
 from marketbars.functions.timeframes import Timeframe, label_grid_ms
-from marketbars.operators.ordered import MAX_MAP_SIDE_COUNT, block_offsets, latest, top
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, block_offsets, is_crowded, unique_in_blocks
+from marketbars.operators.ordered import MAX_MAP_SIDE_COUNT, latest, top
 from marketbars.operators.ranges import PERIOD_DAYS, cut_into_periods, period_of
 from marketbars.schemas import BAR, BAR_KEY, INSTRUMENT, PRICES, SERIES, VERSION
 
@@ -27,7 +28,9 @@ def is_usable_bar() -> Column:
 
 def series_block() -> Column:
     """The block of its series that a bar lies in. Labels without a grid are blocked like hourly bars."""
-    return floor_div("t", F.coalesce(label_grid_ms(), F.lit(HOUR_MS)) * BLOCK_BARS)
+    width = F.coalesce(label_grid_ms(), F.lit(HOUR_MS)) * BLOCK_BARS
+    # Never null, so that a join on it adds no filter that would keep two branches from sharing their shuffle.
+    return F.coalesce(F.floor(F.col("t") / width), F.lit(0))
 
 
 def with_optional_nulls(bars: DataFrame) -> DataFrame:
@@ -48,6 +51,12 @@ def current_bars(stored: DataFrame, timeframe: Timeframe | None = None) -> DataF
     return latest(stored, BAR_KEY, VERSION)
 
 
+def current_bars_in_blocks(stored: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """The current bars, each with a `block` of its series that fits a task, for ordered work along the series."""
+    blocked = stored.withColumn("block", series_block())
+    return unique_in_blocks(blocked, SERIES, ["t"], VERSION, crowded=is_crowded(blocked, SERIES, max_block_rows))
+
+
 def merge_runs(stored: DataFrame) -> DataFrame:
     """The current bars, each with the number of runs that saved a version of it."""
     by_bar = Window.partitionBy(*BAR_KEY)

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import day_of
 from marketbars.functions.numbers import floor_div, is_positive_finite
 from marketbars.functions.timeframes import Timeframe
-from marketbars.operators.bars import current_bars, is_usable_bar, series_block
-from marketbars.operators.ordered import (
-    MAX_BLOCK_ROWS,
-    if_small_enough,
-    so_far,
-    with_blocks,
-    with_running_sums,
-    with_sliding,
-)
-from marketbars.schemas import INSTRUMENT, SERIES
+from marketbars.operators.bars import current_bars_in_blocks, is_usable_bar
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, is_crowded, unique_in_blocks, with_running_sums, with_sliding
+from marketbars.operators.ordered import so_far
+from marketbars.schemas import INSTRUMENT, SERIES, VERSION
 
 # Powers of ten that the weights inside one segment of an exponential average may span.
 _SEGMENT_DECADES = 40
@@ -42,9 +36,8 @@ def rolling_statistics(
             "mean_v": F.avg("v").over(frame),
         }
 
-    block = if_small_enough(series_block(), stored, SERIES, max_block_rows)
-    usable = current_bars(stored).where(is_usable_bar())
-    framed = with_sliding(usable, SERIES, ["t"], block, measures, before=length - 1)
+    usable = current_bars_in_blocks(stored, max_block_rows).where(is_usable_bar())
+    framed = with_sliding(usable, SERIES, ["t"], measures, before=length - 1)
     return framed.where(F.col("seen") == length).select(
         *SERIES,
         "t",
@@ -59,16 +52,13 @@ def rolling_statistics(
 
 def running_vwap(stored: DataFrame, timeframe: Timeframe, *, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Volume and volume-weighted price since the start of the UTC day, for the bars of an intraday timeframe."""
-    stored = stored.where(F.col("timeframe") == timeframe.label).withColumn("day", day_of("t"))
+    by_day = stored.where(F.col("timeframe") == timeframe.label).withColumn("block", day_of("t"))
+    crowded = is_crowded(by_day, INSTRUMENT, max_block_rows)
+    current = unique_in_blocks(by_day, INSTRUMENT, ["t"], VERSION, crowded=crowded)
+    kept = current.where(F.expr("t > 0 AND v >= 0") & is_positive_finite("c")).withColumn("day", day_of("t"))
     price = F.when(is_positive_finite("vw"), F.col("vw")).otherwise(F.col("c"))
-    kept = current_bars(stored).where(F.expr("t > 0 AND v >= 0") & is_positive_finite("c"))
-    totals = with_running_sums(
-        kept,
-        [*INSTRUMENT, "day"],
-        ["t"],
-        {"day_volume": F.col("v"), "turnover": price * F.col("v")},
-        split=if_small_enough(F.col("day"), stored, INSTRUMENT, max_block_rows) is None,
-    )
+    amounts = {"day_volume": F.col("v"), "turnover": price * F.col("v")}
+    totals = with_running_sums(kept, [*INSTRUMENT, "day"], ["t"], amounts, one_block=not crowded)
     return totals.select(*INSTRUMENT, "t", "day_volume", F.try_divide("turnover", "day_volume").alias("day_vwap"))
 
 
@@ -90,10 +80,10 @@ def exponential_averages(
     segment_bars = int(_SEGMENT_DECADES / -math.log10(min(decays.values())))
     place = F.row_number().over(Window.partitionBy(*block).orderBy("t")) - 1
     in_segment = Window.partitionBy(*segment).orderBy("t")
-    usable = current_bars(stored).where(is_usable_bar()).select(*SERIES, "t", "h", "l", "c")
     stepped = (
-        with_blocks(usable, SERIES, ["t"], if_small_enough(series_block(), stored, SERIES, max_block_rows))
-        .withColumns({"segment": floor_div(place, segment_bars), "step": place % segment_bars})
+        current_bars_in_blocks(stored, max_block_rows)
+        .where(is_usable_bar())
+        .withColumns({"segment": floor_div(place, segment_bars).cast("int"), "step": place % segment_bars})
         .withColumn("true_range", _true_range(F.lag("c").over(in_segment)))
     )
 
@@ -104,11 +94,9 @@ def exponential_averages(
         return total * weight * (1 - decays[name])
 
     partial = stepped.withColumns({name: from_zero(name) for name in decays})
-    whole = (
-        (F.col(name) + F.col(f"first_{name}") * F.pow(decay, "step")).alias(name)
-        for name, decay in decays.items()
-    )
-    return partial.join(_segment_starts(partial, decays, atr), segment).select(*SERIES, "t", *whole)
+    first = F.col("firsts")[F.col("segment")]
+    whole = ((F.col(name) + first[name] * F.pow(decay, "step")).alias(name) for name, decay in decays.items())
+    return partial.join(_segment_starts(partial, decays, atr), block).select(*SERIES, "t", *whole)
 
 
 def _true_range(previous_close: Column) -> Column:
@@ -117,7 +105,7 @@ def _true_range(previous_close: Column) -> Column:
 
 
 def _segment_starts(partial: DataFrame, decays: dict[str, float], atr: str) -> DataFrame:
-    """Per segment, each average at its first bar (`first_NAME`): the decayed sum of what came before."""
+    """Per block, the averages at the first bar of each segment (`firsts`): the decayed sum of what came before."""
     summaries = partial.groupBy(*SERIES, "block", "segment").agg(
         F.count("*").alias("bars"),
         F.max_by("c", "step").alias("last_c"),
@@ -149,7 +137,8 @@ def _segment_starts(partial: DataFrame, decays: dict[str, float], atr: str) -> D
             "past",
             own_share(name),
             lambda total, past: total + past[name] * F.pow(decays[name], start - past["end"]),
-        ).alias(f"first_{name}")
+        ).alias(name)
 
     with_past = placed.withColumn("past", F.collect_list(left_behind).over(within_horizon))
-    return with_past.select(*SERIES, "block", "segment", *map(at_first_bar, decays))
+    starts = with_past.withColumn("first", F.struct("segment", *map(at_first_bar, decays)))
+    return starts.groupBy(*SERIES, "block").agg(F.sort_array(F.collect_list("first")).alias("firsts"))

@@ -1,22 +1,12 @@
-"""Ordered work per key that still runs in parallel when one key holds most of the rows.
+"""Frames, and the first or latest rows of each key."""
 
-A window partitioned by key sends all of a key's rows to one task. The operators here cut a key into
-*blocks*, given by a column that never falls as the order rises (an hour, say). Blocks are processed apart,
-and only a fixed number of rows per block meets in the key's task. Where even one such block is too large,
-`None` in place of the column cuts the rows into blocks of equal size instead.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketbars.session import checkpoint
-
 # The largest count for which Spark, by default, applies a limit per key before it shuffles.
 MAX_MAP_SIDE_COUNT = 1000
-# The most rows that one task should have to sort for one block.
-MAX_BLOCK_ROWS = 5_000_000
 
 
 def so_far(ordered: WindowSpec) -> WindowSpec:
@@ -35,117 +25,9 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], cou
     Up to `MAX_MAP_SIDE_COUNT`, a key sends at most `count` rows per map task however large it is.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.withColumn("rank", rank).where(f"rank <= {count:d}")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that is highest in the `order` columns."""
     return top(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
-
-
-def if_small_enough(
-    block: Column, rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS
-) -> Column | None:
-    """`block`, or None if a key has more than `max_rows` of some scanned `rows` in one block."""
-    if rows.count() <= max_rows or rows.groupBy(*keys, block).count().where(F.col("count") > max_rows).isEmpty():
-        return block
-    return None
-
-
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None) -> DataFrame:
-    """Add each row's `block`: the given column, or for None its partition in a range partitioning.
-
-    The bounds of the ranges are estimated, so they are pinned by a checkpoint for all later steps to agree.
-    """
-    if block is not None:
-        return rows.withColumn("block", block)
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
-
-
-def block_offsets(rows: DataFrame, keys: Sequence[str], block: Sequence[str], counted: Column) -> DataFrame:
-    """Per key and block, how many rows meet `counted` in earlier blocks (`offset`) and in all (`total`).
-
-    Adding the offset to a running count inside the block gives the running count of the whole key.
-    """
-    by_key = Window.partitionBy(*keys)
-    sizes = rows.groupBy(*keys, *block).agg(F.count_if(counted).alias("size"))
-    return sizes.select(
-        *keys,
-        *block,
-        (F.sum("size").over(so_far(by_key.orderBy(*block))) - F.col("size")).alias("offset"),
-        F.sum("size").over(by_key).alias("total"),
-    )
-
-
-def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column], *, split: bool
-) -> DataFrame:
-    """Add the running sum of each amount within a key. With `split`, keys are cut into blocks of equal size."""
-    if not split:
-        in_key = so_far(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumns({name: F.sum(amount).over(in_key) for name, amount in amounts.items()})
-    block, blocked = [*keys, "block"], with_blocks(rows, keys, order, None)
-    blocks_before = earlier(Window.partitionBy(*keys).orderBy("block"))
-    sums = blocked.groupBy(*block).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    carry = F.struct(*(F.sum(name).over(blocks_before).alias(name) for name in amounts)).alias("_carry")
-    summed = with_running_sums(blocked, block, order, amounts, split=False).join(sums.select(*block, carry), block)
-    whole = {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in amounts}
-    return summed.withColumns(whole).drop("block", "_carry")
-
-
-def with_sliding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None,
-    measures: Callable[[WindowSpec], dict[str, Column]],
-    *,
-    before: int,
-    after: int = 0,
-) -> DataFrame:
-    """Add window measures that look at most `before` rows back and `after` rows ahead within a key.
-
-    `measures` gets the ordered window and returns the new columns. A row whose frame lies inside its block
-    is finished there. The others are finished in a second pass over the rims of the blocks, which hold
-    every row that such a frame can reach.
-    """
-    by_block = Window.partitionBy(*keys, "block")
-    in_block = by_block.orderBy(*order)
-    placed = with_blocks(rows, keys, order, block).withColumns(
-        {
-            "_from_start": F.row_number().over(in_block) - 1,
-            "_to_end": F.count("*").over(by_block) - F.row_number().over(in_block),
-        }
-    )
-    frame_fits = (F.col("_from_start") >= before) & (F.col("_to_end") >= after)
-    inside = placed.withColumns(measures(in_block)).where(frame_fits)
-    rims = placed.where(F.least("_from_start", "_to_end") < before + after)
-    across = rims.withColumns(measures(Window.partitionBy(*keys).orderBy(*order))).where(~frame_fits)
-    return inside.unionByName(across).drop("block", "_from_start", "_to_end")
-
-
-def asof_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, event_id: str, block: Column | None
-) -> DataFrame:
-    """Give each event the columns of its key's last state at or before its `time`, however long ago.
-
-    `states` has one row per key and time, and events without such a state get nulls. The two sides are
-    interleaved block by block, and each block starts with the state that the blocks before it left.
-    """
-    values = [name for name in states.columns if name not in (*keys, time)]
-    changes = states.select(*keys, time, F.struct(time, *values).alias("_state"))
-    # Nulls sort first: a block's opening state has no time, and no state has an event id.
-    order = [time, event_id]
-    rows = with_blocks(events.unionByName(changes, allowMissingColumns=True), keys, order, block)
-    carried = F.last("_state", ignorenulls=True)
-
-    closing = rows.select(*keys, "block", "_state").distinct().groupBy(*keys, "block")
-    opening = closing.agg(F.max("_state").alias("_state")).withColumn(
-        "_state", carried.over(earlier(Window.partitionBy(*keys).orderBy("block")))
-    )
-    return (
-        rows.unionByName(opening.where("_state IS NOT NULL"), allowMissingColumns=True)
-        .withColumn("_state", carried.over(so_far(Window.partitionBy(*keys, "block").orderBy(*order))))
-        .where(F.col(event_id).isNotNull())
-        .select(*events.columns, *(f"_state.{name}" for name in values))
-    )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import range_text
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.text import without_query_strings
-from marketbars.operators.ordered import block_offsets, earlier, so_far, top
+from marketbars.operators.blocks import block_offsets
+from marketbars.operators.ordered import earlier, so_far, top
 from marketbars.operators.outcomes import NO_DATA
 from marketbars.schemas import JOB, SERIES
 

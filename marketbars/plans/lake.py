@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.ordered import block_offsets
+from marketbars.operators.blocks import block_offsets
 from marketbars.schemas import BAR, BAR_DDL, CHUNK_DDL, JOB, SERIES, SERIES_DDL, TABLES
 from marketbars.sinks.tables import Table
 

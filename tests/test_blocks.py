@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import FIVE_MINUTES
 from marketbars.operators.bars import current_bars, earliest_bars
+from marketbars.operators.blocks import asof_join, with_sliding
 from marketbars.operators.indicators import exponential_averages, rolling_statistics, running_vwap
-from marketbars.operators.ordered import asof_join, with_sliding
 from marketbars.operators.ticks import price_spikes, with_last_closed_bar
 from marketbars.queries import analytics_sql, bars_sql
 from marketbars.session import checkpoint, configured
@@ -34,8 +34,9 @@ def test_sliding_frames_cross_blocks_of_any_size(spark, block_width, before, aft
     def measures(ordered):
         return {"seen": F.collect_list("t").over(ordered.rowsBetween(-before, after))}
 
-    blocked = with_sliding(rows, ["key"], ["t"], floor_div("t", block_width), measures, before=before, after=after)
-    assert values(blocked) == values(rows.withColumns(measures(Window.partitionBy("key").orderBy("t"))))
+    blocked = rows.withColumn("block", floor_div("t", block_width))
+    framed = with_sliding(blocked, ["key"], ["t"], measures, before=before, after=after)
+    assert values(framed) == values(rows.withColumns(measures(Window.partitionBy("key").orderBy("t"))))
 
 
 @pytest.mark.parametrize("block_width", [1, 50, 10**6])
@@ -44,7 +45,8 @@ def test_an_event_finds_its_last_state_however_many_blocks_back(spark, block_wid
     states = frame(spark, "key int, at bigint, since bigint", [(1, at, at) for at in changes])
     events = frame(spark, "key int, at bigint, id bigint", [(1, at, at) for at in times] + [(2, 10**6, 0)])
     expected = [(1, at, [None, *changes][bisect_right(changes, at)]) for at in times] + [(2, 10**6, None)]
-    assert values(asof_join(events, states, ["key"], "at", "id", floor_div("at", block_width)).drop("id")) == expected
+    sides = (side.withColumn("block", floor_div("at", block_width)) for side in (events.union(events), states))
+    assert values(asof_join(*sides, ["key"], "at", "id", crowded=False).drop("id")) == expected
 
 
 def test_exponential_averages_equal_the_recurrence_over_a_long_history(spark):

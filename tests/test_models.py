@@ -131,3 +131,14 @@ def test_planted_regimes_are_recovered(spark):
     labelled = regimes.volatility_regimes(frame(spark, f"{INSTRUMENT_DDL}, day date, log_return double", [flat, *rows]))
     first, *found = (row[-1] for row in values(labelled, "asset_class", "day", "regime = 'turbulent'"))
     assert not first and np.mean(found == turbulent) >= 0.97
+
+
+def test_wilder_instruments_joining_a_class_are_no_turbulence(spark):
+    dice = np.random.default_rng(0)
+    rows = [
+        {"ticker": str(n), "day": date(2024, 1, 1) + timedelta(days=day), "log_return": dice.normal(0, spread)}
+        for n, (first_day, spread) in enumerate([(0, 0.01)] * 30 + [(100, 0.04)] * 30)
+        for day in range(first_day, 200)
+    ]
+    labelled = regimes.volatility_regimes(frame(spark, f"{INSTRUMENT_DDL}, day date, log_return double", rows))
+    assert values(labelled, "regime").count("turbulent") <= 10
