@@ -240,8 +240,8 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _best_both_ways(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positive cells that are among the `count` highest of their row or of their column."""
     best = np.zeros(cosines.shape, dtype=bool)
-    for axis, length in enumerate(cosines.shape):
-        kept = min(count, length)
-        highest = np.argpartition(-cosines, kept - 1, axis=axis).take(range(kept), axis=axis)
-        np.put_along_axis(best, highest, True, axis=axis)
+    for marks, remaining in ((best, cosines.copy()), (best.T, cosines.T.copy())):
+        for _ in range(count):
+            highest = np.arange(len(remaining)), remaining.argmax(axis=1)
+            marks[highest], remaining[highest] = True, -np.inf
     return np.nonzero(best & (cosines > 0))

@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder with their tables and checkpoints, and a way to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketbars.schemas import TABLES
+from marketbars.session import configured
 from marketbars.sinks.tables import KeyedTable
 
 
@@ -32,16 +33,17 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the job with a Spark trigger, such as `processingTime="1 minute"`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers().items()
-        ]
+    def start(self, settings: Mapping[str, str] | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the job with a Spark trigger, such as `processingTime="1 minute"`, and SQL settings of its own."""
+        with configured(self.spark, settings or {}):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                for name, writer in self.writers().items()
+            ]
 
-    def catch_up(self) -> None:
+    def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
         """Process everything that has landed since the job last ran, and stop."""
-        queries = self.start(availableNow=True)
+        queries = self.start(settings, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

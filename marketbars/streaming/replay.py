@@ -44,18 +44,14 @@ def replay(
     files.create("landed")
     stream = spark.readStream.schema(table.schema).parquet(f"{folder}/landed", recursiveFileLookup=True)
     job = make_job(stream, folder)
-    with configured(spark, _state_settings(spark, rows, files.path)):
+    with configured(spark, _PLAIN_RENAMES if files.path.startswith("file:") else {}):
         for number in range(deliveries):
             for name in files.glob(f"waiting/delivery={number}"):
                 files.rename(name, f"landed/{number}")
-                job.catch_up()
+                job.catch_up(_state_settings(spark, rows))
     return job.read()
 
 
-def _state_settings(spark: SparkSession, rows: int, folder: str) -> dict[str, str]:
+def _state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
     partitions = min(rows // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        **(DISK_STATE if rows > _MAX_HEAP_STATE_ROWS else {}),
-        **(_PLAIN_RENAMES if folder.startswith("file:") else {}),
-    }
+    return {"spark.sql.shuffle.partitions": str(partitions)} | (DISK_STATE if rows > _MAX_HEAP_STATE_ROWS else {})

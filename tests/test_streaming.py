@@ -27,8 +27,7 @@ def deliver(spark, tmp_path):
         if rows:
             pq.write_table(arrow_table(table, rows), landed / f"{next(numbers)}.parquet")
         job = job_class(read_landed(spark, str(landed), table), str(tmp_path / "job"), **options)
-        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
-            job.catch_up()
+        job.catch_up({"spark.sql.shuffle.partitions": "1"})
         return job
 
     return land_and_catch_up
