@@ -11,7 +11,8 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,15 +86,18 @@ def fetch_pages(
 
     A page is tried again (`retryable`) after a transport error, an HTTP 429 or a malformed body. Errors
     become rows, without the query strings that may hold a credential. A link that a request has followed
-    before counts as a malformed body, so a loop ends in an error. The rows keep the request's columns, except
-    `context`, which is there for the fetch function alone.
+    before counts as an error too, which ends a loop.
+
+    The rows keep the request's columns, except an optional `context`. Rows that differ only there are one
+    request, and the fetch function gets their contexts as a sorted iterator.
     """
-    schema = StructType([*requests.drop("context").schema, *StructType.fromDDL(CALL_DDL)])
+    identity = [name for name in requests.columns if name != "context"]
+    schema = StructType([*requests.select(*identity).schema, *StructType.fromDDL(CALL_DDL)])
     arrow_schema = to_arrow_schema(schema)
 
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, chars = [], 0
-        for request in (row for batch in batches for row in batch.to_pylist()):
+        for request in _requests(batches, identity):
             for row in _calls(request, fetch, next_link, pacing, follow_repeated_links):
                 rows.append(row)
                 chars += len(row["body"] or "") + 1000
@@ -103,7 +107,8 @@ def fetch_pages(
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     by_lane = requests.repartitionById(lanes, F.pmod("lane", F.lit(lanes)).cast("int"))
-    return by_lane.sortWithinPartitions("lane", "request").mapInArrow(run_lanes, schema)
+    order = dict.fromkeys(["lane", "request", *identity, *requests.columns])
+    return by_lane.sortWithinPartitions(*order).mapInArrow(run_lanes, schema)
 
 
 def next_bar_page(body: str) -> str | None:
@@ -131,6 +136,12 @@ def no_next_page(body: str) -> None:
     """For downloads that come whole."""
 
 
+def _requests(batches: Iterable[pa.RecordBatch], identity: list[str]) -> Iterator[dict]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for values, alike in groupby(rows, key=itemgetter(*identity)):
+        yield dict(zip(identity, values), context=(row.get("context") for row in alike))
+
+
 def _calls(
     request: dict, fetch: Fetch, next_link: LinkReader, pacing: Pacing, follow_repeated_links: bool
 ) -> Iterator[dict]:

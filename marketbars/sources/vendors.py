@@ -101,16 +101,18 @@ class RecordedVendor:
 def replay_calls(recording: DataFrame, pacing: Pacing = NO_WAITS) -> DataFrame:
     """Make a recording's requests again, call by call, to see what a retry policy does with its replies.
 
-    Each request carries to its task the recorded replies that it can be given: as many per page as there are
-    attempts. A recording is finite, so its links are followed even where they repeat.
+    The replies that a request can be given, as many per page as there are attempts, stream through its lane's
+    task beside it. A recording is finite, so its links are followed even where they repeat.
     """
     request = [*JOB, "chunk_no"]
-    recorded = recording.select(*request, "page_no", "lane", *Reply._fields).distinct()
-    requests = (
-        top(recorded, [*request, "page_no"], ["response_id"], pacing.attempts)
-        .groupBy(*request)
-        .agg(F.min("lane").alias("lane"), F.collect_list(F.struct("page_no", "rank", *Reply._fields)).alias("context"))
-        .withColumn("request", F.concat_ws("/", *request))
+    lanes = recording.groupBy(*request).agg(F.min("lane").alias("lane"))
+    recorded = recording.select(*request, "page_no", *Reply._fields).distinct()
+    usable = top(recorded, [*request, "page_no"], ["response_id"], pacing.attempts)
+    requests = usable.join(lanes, request).select(
+        *request,
+        "lane",
+        F.concat_ws("/", *request).alias("request"),
+        F.struct("page_no", "rank", *Reply._fields).alias("context"),
     )
     tasks = recording.sparkSession.sparkContext.defaultParallelism
     return fetch_pages(requests, _replay, next_bar_page, lanes=tasks, pacing=pacing, follow_repeated_links=True)
@@ -118,6 +120,6 @@ def replay_calls(recording: DataFrame, pacing: Pacing = NO_WAITS) -> DataFrame:
 
 def _replay(call: Call) -> Reply:
     for row in call.request["context"]:
-        if (row["page_no"], row["rank"]) == (call.page_no, call.attempt):
+        if row["page_no"] == call.page_no:
             return Reply(*(row[name] for name in Reply._fields))
     raise ConnectionError(NOT_RECORDED)

@@ -38,6 +38,7 @@ class LiveRollup(StreamJob):
         bucketed = fine.withColumn("bucket", self.coarser.bucket_start("t"))
         self._fine.write(bucketed.withColumns({"day": day_of("bucket"), "batch_id": F.lit(batch_id)}), [batch_id])
         landed = self._fine.read(batch_id)
+        # The calendar bounds the days. As constants, they prune the folders that are read back.
         days = [day for (day,) in landed.select(F.unix_date("day")).distinct().collect()]
         if not days:
             return
