@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.plans.crawl import CrawlSettings
@@ -35,8 +34,7 @@ class Config:
 
 def load_config(path: str, today: date) -> Config:
     """Read and check a config file. Raises ValueError for a bad setting, or if no asset section is enabled."""
-    # Every value is read as text, so that tickers such as ON or 0700 do not turn into booleans or numbers.
-    document = yaml.load(Path(path).read_text(encoding="utf-8"), yaml.BaseLoader) or {}
+    document = _read_yaml(path)
     settings = {"folder": "data"}
     for key, value in (document.get("data") or {}).items():
         if key not in _DATA_KEYS:
@@ -61,6 +59,15 @@ def load_config(path: str, today: date) -> Config:
     return Config(CrawlSettings(today=today, **settings), assets)
 
 
+def _read_yaml(path: str) -> dict:
+    """Every value is read as text, so that tickers such as ON or 0700 do not turn into booleans or numbers."""
+    try:
+        import yaml
+    except ImportError as missing:
+        raise ValueError("reading a config file needs the package PyYAML") from missing
+    return yaml.load(Path(path).read_text(encoding="utf-8"), yaml.BaseLoader) or {}
+
+
 def _flag(section: dict, key: str) -> bool:
     text = str(section.get(key) or "false").lower()
     if text not in _FLAGS:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from marketbars.operators.ordered import earlier, latest, so_far
 from marketbars.session import checkpoint
 
-# The most rows that one task should have to sort for one block.
+# The most rows that one task should have to sort for one block, and a number that never delays a stage much.
 MAX_BLOCK_ROWS = 5_000_000
+_HARMLESS_ROWS = 500_000
 
 
 def is_crowded(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> bool:
-    """Whether some key has more than `max_rows` rows, copies included, in one `block`."""
-    large_blocks = scanned.groupBy(*keys, "block").count().where(f"count > {max_rows:d}")
-    return scanned.count() > max_rows and not large_blocks.isEmpty()
+    """Whether one `block` of a key, copies included, has more than `max_rows` rows or twice a core's share."""
+    total = scanned.count()
+    limit = min(max_rows, max(_HARMLESS_ROWS, 2 * total // scanned.sparkSession.sparkContext.defaultParallelism))
+    return total > limit and not scanned.groupBy(*keys, "block").count().where(f"count > {limit}").isEmpty()
 
 
 def unique_in_blocks(

@@ -1,9 +1,11 @@
 """What all streaming jobs share: a folder with their tables and checkpoints, and a way to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +19,20 @@ def read_landed(spark: SparkSession, path: str, table: str, **options: str) -> D
     return spark.readStream.schema(TABLES[table]).options(recursiveFileLookup="true", **options).parquet(path)
 
 
+def without_nearby_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep one row per `identity` in each Arrow batch of a scan task.
+
+    A stream's `dropDuplicates` has no map-side step, so without this a flood of copies would all be shuffled to
+    one task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 class StreamJob(ABC):
     """Keeps tables in `folder` current from a stream. A new job on the same folder resumes the old one."""
 
@@ -84,6 +100,7 @@ class UpsertJob(StreamJob):
 
     def once(self, rows: DataFrame, identity: str, event_time: str) -> DataFrame:
         """Drop rows whose `identity` was seen before, in this batch or an earlier one."""
+        rows = without_nearby_copies(rows, identity)
         if self.horizon is None:
             return rows.dropDuplicates([identity])
         return rows.withWatermark(event_time, self.horizon).dropDuplicates([identity, event_time])

@@ -11,7 +11,7 @@ from marketbars.operators.ordered import latest, so_far
 from marketbars.operators.ticks import TRADE, is_usable_tick, trade_day
 from marketbars.schemas import BAR_DDL, INSTRUMENT, SERIES_DDL, TABLES
 from marketbars.sinks.folders import Folder
-from marketbars.streaming.base import StreamJob, UpsertJob
+from marketbars.streaming.base import StreamJob, UpsertJob, without_nearby_copies
 
 
 class SettledBars(StreamJob):
@@ -42,7 +42,7 @@ class SettledBars(StreamJob):
         # The bucket, not the tick's own time, carries the watermark: a tick is kept while its bucket is open.
         bucket = F.window("ts", f"{self.timeframe.width_ms} milliseconds")
         bars = (
-            self.stream.where(reason.isNull())
+            without_nearby_copies(self.stream.where(reason.isNull()).select(*TRADE), "seq")
             .withWatermark("ts", f"{self.grace_ms} milliseconds")
             .select("seq", *INSTRUMENT, bucket.alias("bucket"), "price", "size", trade_order().alias("order"))
             .dropDuplicates(["seq", "bucket"])

@@ -44,5 +44,5 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def out_dir(tmp_path):
-    """A new output folder, whose name has characters that paths, globs and URIs treat specially."""
+    """A new output folder, whose name has characters that must be escaped in a URI."""
     return str(tmp_path / "out 100%")

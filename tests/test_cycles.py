@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from importlib.util import find_spec
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,8 @@ from tests.support import frame, millis, values
 
 TODAY = date(2024, 1, 31)
 
+needs_yaml = pytest.mark.skipif(find_spec("yaml") is None, reason="config files need PyYAML")
+
 
 def job(ticker, *chunks, chunk_count=2):
     """The replies of a job whose chunks span ten days each, from their status and number of bars."""
@@ -128,6 +131,7 @@ def test_bad_settings_are_refused(out_dir, bad):
         CrawlSettings(out_dir, TODAY, **bad)
 
 
+@needs_yaml
 @pytest.mark.parametrize("text", ["assets: [{class: stocks}]", "data: {colour: red}", "assets: [{enabled: maybe}]"])
 def test_bad_configs_are_refused(tmp_path, text):
     (tmp_path / "config.yaml").write_text(text)
@@ -135,11 +139,13 @@ def test_bad_configs_are_refused(tmp_path, text):
         load_config(str(tmp_path / "config.yaml"), TODAY)
 
 
+@needs_yaml
 def test_the_example_config_is_sound():
     config = load_config(str(Path(__file__).parent.parent / "config.example.yaml"), TODAY)
     assert (config.settings.timeframe.label, config.assets[0]["tickers"]) == ("1h", ["BRK.B", "ON"])
 
 
+@needs_yaml
 def test_the_crawl_command_goes_from_a_config_to_packets(spark, tmp_path, monkeypatch):
     lake, log = tmp_path / "lake", tmp_path / "calls"
     assets = [{"enabled": True, "groups": ["sp500", "dji"], "tickers": ["own", "gone"], "validate": True}]

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars.operators.blocks import is_crowded
 from marketbars.operators.joins import join_coarse
 from marketbars.queries import analytics, bars, replies, runs, storage
 from marketbars.session import checkpoint, configured, shared_folder
+from marketbars.streaming.base import without_nearby_copies
 from tests.support import values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -56,3 +58,15 @@ def test_a_hot_key_is_spread_again_after_a_coarse_join(spark):
 def test_checkpoints_are_reliable(spark):
     saved = checkpoint(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     assert saved.startswith(shared_folder(spark))
+
+
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    thinned = without_nearby_copies(rows, "id")
+    assert "Exchange" not in plan(thinned)
+    assert values(thinned, "id") == [-1, -1, *(n for n in range(3000) if n % 3)]
+
+
+def test_a_block_is_crowded_by_its_own_size_not_the_tables(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id div 20 AS block")
+    assert is_crowded(rows, ["key"], max_rows=9) and not is_crowded(rows, ["key"], max_rows=10)
