@@ -1,25 +1,19 @@
 """Shortest paths and connected components in many graphs at once.
 
-The `keys` columns tell the graphs apart, and an edge runs between the strings `src` and `dst`. Most graphs
-here are small: the pages of one download, the currency pairs of one day. So edges are counted first. A
-graph within `max_task_edges` is solved in a single task, and a larger one by joins across the cluster, in a
-number of steps that grows with the logarithm of its chains' length.
+The `keys` columns tell the graphs apart, and an edge runs from `src` to `dst`. All graphs are solved together by
+joins, in a number of steps that grows with the logarithm of their chains' length. No task holds a whole graph.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import join_coarse
 from marketbars.session import checkpoint
 
-MAX_TASK_EDGES = 100_000
 
-
-def shortest_paths(
-    edges: DataFrame, keys: Sequence[str], root: str, *, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     """Every `node` that directed edges reach from `root`, with the fewest `hops` to it.
 
     Edges may have a `label` and a `weight`. Of the last edges of a node's shortest paths, the one with the
@@ -29,89 +23,8 @@ def shortest_paths(
     defaults = {"label": F.lit(""), "weight": F.lit(1.0)}
     edges = edges.withColumns({name: value for name, value in defaults.items() if name not in edges.columns})
     useful = edges.where((F.col("dst") != root) & (F.col("dst") != F.col("src")))
-    return _solve(
-        useful.select(*keys, "src", "dst", "label", "weight"),
-        keys,
-        in_task=lambda graph: _walk_outwards(graph, root),
-        row_ddl="node:string,hops:int,label:string,product:double",
-        by_joins=lambda large: _paths_by_joins(large, keys, root),
-        max_task_edges=max_task_edges,
-    )
-
-
-def connected_components(
-    edges: DataFrame, keys: Sequence[str], *, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
-    """Every `node` that an undirected edge joins to another, with the lowest node of its `component`."""
-    return _solve(
-        edges.where(F.col("src") != F.col("dst")).select(*keys, "src", "dst"),
-        keys,
-        in_task=_flood_components,
-        row_ddl="node:string,component:string",
-        by_joins=lambda large: _components_by_joins(large, keys),
-        max_task_edges=max_task_edges,
-    )
-
-
-def _solve(
-    edges: DataFrame,
-    keys: Sequence[str],
-    *,
-    in_task: Callable[[list], list[tuple]],
-    row_ddl: str,
-    by_joins: Callable[[DataFrame], DataFrame],
-    max_task_edges: int,
-) -> DataFrame:
-    keys, edges = list(keys), checkpoint(edges)
-    edge = F.struct(*(name for name in edges.columns if name not in keys))
-    solver = F.udf(in_task, f"array<struct<{row_ddl}>>", useArrow=True)
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        graphs = small.groupBy(*keys).agg(F.collect_list(edge).alias("_edges"))
-        return graphs.select(*keys, F.inline_outer(solver("_edges"))).where("node IS NOT NULL")
-
-    large = edges.groupBy(*keys).count().where(F.col("count") > max_task_edges)
-    if large.isEmpty():
-        return in_tasks(edges)
-    return in_tasks(edges.join(large, keys, "left_anti")).unionByName(
-        by_joins(checkpoint(edges.join(large, keys, "left_semi")))
-    )
-
-
-def _walk_outwards(graph: list, root: str) -> list[tuple]:
-    leaving = defaultdict(list)
-    for src, dst, label, weight in graph:
-        leaving[src].append((label, src, dst, weight))
-    products, paths, frontier, hops = {root: 1.0}, [], [root], 0
-    while frontier:
-        hops += 1
-        steps, frontier = sorted(step for node in frontier for step in leaving[node]), []
-        for label, src, dst, weight in steps:
-            if dst not in products:
-                products[dst] = products[src] * weight
-                paths.append((dst, hops, label, products[dst]))
-                frontier.append(dst)
-    return paths
-
-
-def _flood_components(graph: list) -> list[tuple]:
-    adjacent = defaultdict(list)
-    for src, dst in graph:
-        adjacent[src].append(dst)
-        adjacent[dst].append(src)
-    components = {}
-    for lowest in sorted(adjacent):
-        waiting = [lowest]
-        while waiting:
-            node = waiting.pop()
-            if node not in components:
-                components[node] = lowest
-                waiting.extend(adjacent[node])
-    return list(components.items())
-
-
-def _paths_by_joins(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
-    hops = _hops_by_joins(edges.select(*keys, "src", "dst").distinct(), keys, root)
+    edges = checkpoint(useful.select(*keys, "src", "dst", "label", "weight"))
+    hops = _fewest_hops(edges.select(*keys, "src", "dst").distinct(), keys, root)
 
     def hops_at(end: str) -> DataFrame:
         return hops.withColumnsRenamed({"node": end, "hops": f"{end}_hops"})
@@ -127,7 +40,36 @@ def _paths_by_joins(edges: DataFrame, keys: Sequence[str], root: str) -> DataFra
     return _contract_chains(tree, keys).select(*keys, "node", F.col("hops").cast("int"), "label", "product")
 
 
-def _hops_by_joins(arcs: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every `node` that an undirected edge joins to another, with the lowest node of its `component`.
+
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until each component is a star. Edges point
+    from the higher node to the lower. A node's lowest neighbour comes from an aggregate and a join that Spark
+    may split, so no list of neighbours is ever gathered.
+    """
+    at_src, ends = [*keys, "src"], [*keys, "src", "dst"]
+
+    def lowest_neighbours(arcs: DataFrame) -> DataFrame:
+        return arcs.groupBy(*at_src).agg(F.least(F.min("dst"), F.col("src")).alias("lowest"))
+
+    def hand_over(arcs: DataFrame, lowest: DataFrame) -> DataFrame:
+        return join_coarse(arcs, lowest, at_src).select(*keys, "dst", "lowest").toDF(*ends)
+
+    proper = edges.where("src != dst")
+    down = checkpoint(proper.select(*keys, F.greatest("src", "dst"), F.least("src", "dst")).toDF(*ends))
+    while True:
+        up = down.select(*keys, "dst", "src").toDF(*ends)
+        down = checkpoint(hand_over(up, lowest_neighbours(down.union(up))))
+        lowest = lowest_neighbours(down)
+        down = checkpoint(hand_over(down, lowest).union(lowest).where("src != dst").distinct())
+        roles = down.select(*at_src, F.lit(True).alias("led")).union(down.select(*keys, "dst", F.lit(False)))
+        unsettled = F.expr("count_if(led) + int(bool_or(NOT led)) > 1").alias("unsettled")
+        if roles.groupBy(*at_src).agg(unsettled).where("unsettled").isEmpty():
+            hubs = down.select(*keys, "dst").distinct()
+            return down.union(hubs.select(*keys, "dst", "dst")).toDF(*keys, "node", "component")
+
+
+def _fewest_hops(arcs: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     """The fewest hops to every reached node and the root.
 
     Nodes with one way in are contracted onto the junction that their chain hangs from. Distances are then
@@ -187,28 +129,3 @@ def _contract_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             }
         ).drop("onward")
     return links
-
-
-def _components_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until each component is a star.
-
-    Edges point from the higher node to the lower. A node's lowest neighbour comes from an aggregate and a
-    join, so no list of neighbours is ever gathered.
-    """
-    at_src, ends = [*keys, "src"], [*keys, "src", "dst"]
-
-    def lowest_neighbours(arcs: DataFrame) -> DataFrame:
-        return arcs.groupBy(*at_src).agg(F.least(F.min("dst"), F.col("src")).alias("lowest"))
-
-    def hand_over(arcs: DataFrame, lowest: DataFrame) -> DataFrame:
-        return arcs.join(lowest, at_src).select(*keys, "dst", "lowest").toDF(*ends)
-
-    down = edges.select(*keys, F.greatest("src", "dst"), F.least("src", "dst")).toDF(*ends)
-    while True:
-        up = down.select(*keys, "dst", "src").toDF(*ends)
-        down = checkpoint(hand_over(up, lowest_neighbours(down.union(up))).distinct())
-        lowest = lowest_neighbours(down)
-        down = checkpoint(hand_over(down, lowest).union(lowest).where("src != dst").distinct())
-        hubs = down.select(*keys, "dst").distinct()
-        if down.select(*at_src).union(hubs).groupBy(*at_src).count().where("count > 1").isEmpty():
-            return down.union(hubs.select(*keys, "dst", "dst")).toDF(*keys, "node", "component")

@@ -1,4 +1,4 @@
-"""Graphs give the same answer in one task, by joins, and by brute force."""
+"""Graphs give the same answer by joins as by brute force."""
 
 import random
 
@@ -7,9 +7,6 @@ import pytest
 from marketbars.operators.graphs import connected_components, shortest_paths
 from tests.support import frame, values
 
-# A limit that sends every graph to a task, and one that sends all but the smallest to the joins.
-TASK_LIMITS = [10_000, 5]
-
 
 def graphs():
     """A long chain that ends in a loop, a loop out of reach, a tangle, and a single edge."""
@@ -25,8 +22,7 @@ def edges(spark):
     return rows, frame(spark, "graph string, src string, dst string, label string, weight double", rows)
 
 
-@pytest.mark.parametrize("max_task_edges", TASK_LIMITS)
-def test_shortest_paths(spark, max_task_edges):
+def test_shortest_paths(spark):
     rows, table = edges(spark)
     best = {(graph, "root"): (0, "", 1.0) for graph in graphs()}
     for hops in range(len(rows)):
@@ -34,15 +30,14 @@ def test_shortest_paths(spark, max_task_edges):
             if best.get((graph, src), [None])[0] == hops:
                 best.setdefault((graph, dst), (hops + 1, label, best[graph, src][2] * weight))
     expected = sorted((*node, *path) for node, path in best.items() if path[0])
-    assert values(shortest_paths(table, ["graph"], "root", max_task_edges=max_task_edges)) == expected
+    assert values(shortest_paths(table, ["graph"], "root")) == expected
 
 
-@pytest.mark.parametrize("max_task_edges", TASK_LIMITS)
-def test_connected_components(spark, max_task_edges):
+def test_connected_components(spark):
     rows, table = edges(spark)
     links = [((graph, src), (graph, dst)) for graph, src, dst, *_ in rows if src != dst]
     lowest = {end: end[1] for link in links for end in link}
     for a, b in links * len(links):
         lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     expected = sorted((*node, component) for node, component in lowest.items())
-    assert values(connected_components(table, ["graph"], max_task_edges=max_task_edges)) == expected
+    assert values(connected_components(table, ["graph"])) == expected
