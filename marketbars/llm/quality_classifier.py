@@ -76,7 +76,8 @@ class QualityModel:
 
     @classmethod
     def _from_table(cls, table: DataFrame) -> Self:
-        ((weights, bias),) = table.collect()
+        # Spark runs no task on a sample that it knows to be empty.
+        ((weights, bias),) = table.collect() or [(bytes(4 * N_FEATURES), 0.0)]
         return cls(np.frombuffer(weights, "<f4"), bias)
 
 
