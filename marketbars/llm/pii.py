@@ -26,7 +26,8 @@ FEISTEL_ROUNDS = 10
 
 _REDRAWS = "_marketbars_redraws"
 _SEATS = "seats array<struct<ring:bigint,seat:bigint,size:bigint>>"
-_REPLACED = f"{REWRITTEN} string, n_entities int, entities array<struct<kind:string,start:int,end:int,surrogate:string>>"
+_ENTITY = "struct<kind:string,start:int,end:int,surrogate:string>"
+_REPLACED = f"{REWRITTEN} string, n_entities int, entities array<{_ENTITY}>"
 
 
 def replace_personal_data(

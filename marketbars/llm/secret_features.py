@@ -21,7 +21,8 @@ PROVIDER_FORMATS = {
 
 # Words that announce a credential, and words that announce something harmless which looks like one.
 CREDENTIAL_WORDS = frozenset(
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token".split()
+    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret "
+    "token".split()
 )
 HARMLESS_WORDS = frozenset(
     "build cache checksum commit digest dummy etag example fake file fingerprint hash id integrity md name placeholder "

@@ -55,8 +55,7 @@ def with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         return {"features": [describe(*finding, *lexicon.value) for finding in zip(map(_decode, values), *context)]}
 
     context = map(_text_of, ("before", "after", "path"))
-    described = annotate(findings.withColumn("text", F.col("value")), describe_block, "features array<double>", *context)
-    return described.drop("text")
+    return annotate(findings, describe_block, "features array<double>", *context, text="value")
 
 
 def train_secret_model(
@@ -102,7 +101,9 @@ def load_secret_model(spark: SparkSession, model_dir: str, dictionary: frozenset
     return SecretModel(nodes, dictionary)
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel, *, path: str | None = None, min_score: float = 0.5) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, *, path: str | None = None, min_score: float = 0.5
+) -> DataFrame:
     """Replace each candidate that scores at least `min_score` by `[SECRET]`, and add `n_secrets` and `findings`.
 
     A finding has a `kind`, its `start` and `end` in characters of the input, its `score` and `is_secret`, but not its
@@ -114,7 +115,9 @@ def redact_secrets(docs: DataFrame, model: SecretModel, *, path: str | None = No
     return _redact(docs, model, path, min_score, _SCANNED)
 
 
-def remove_secrets(docs: DataFrame, model: SecretModel, *, path: str | None = None, min_score: float = 0.5) -> DataFrame:
+def remove_secrets(
+    docs: DataFrame, model: SecretModel, *, path: str | None = None, min_score: float = 0.5
+) -> DataFrame:
     """The texts of `redact_secrets` without its report, so that the columns stay those of `docs`."""
     return _redact(docs, model, path, min_score, f"{REWRITTEN} string")
 

@@ -18,6 +18,8 @@ SPANS = "array<struct<start:int,end:int>>"
 REWRITTEN = "_marketbars_rewritten"
 _MEASURED = "_marketbars_measured"
 
+Measure = Callable[..., Mapping[str, Sequence] | list[dict]]
+
 
 def utf8(column: str = "text") -> Column:
     """The bytes of a text column, none for null."""
@@ -31,9 +33,7 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def annotate(
-    docs: DataFrame, measure: Callable[..., Mapping[str, Sequence] | list[dict]], schema: str, *more: Column
-) -> DataFrame:
+def annotate(docs: DataFrame, measure: Measure, schema: str, *more: Column, text: str = "text") -> DataFrame:
     """Add the columns of `schema`, which `measure` computes from the texts, without a shuffle.
 
     `measure` gets a block of texts as a list of UTF-8 bytes, and a list for each column in `more`. It returns a
@@ -52,7 +52,7 @@ def annotate(
 
     # The mark keeps the optimiser from copying the call into a later filter, where it would run a second time.
     udf = F.arrow_udf(measure_batch, struct).asNondeterministic()
-    measured = docs.withColumn(_MEASURED, udf(utf8(), *more))
+    measured = docs.withColumn(_MEASURED, udf(utf8(text), *more))
     return measured.withColumns({name: F.col(_MEASURED)[name] for name in struct.names}).drop(_MEASURED)
 
 

@@ -26,8 +26,8 @@ TEXTS = [
 
 @pytest.fixture
 def benchmark_items(spark):
-    items = [(2, " ".join(ITEM)), (10, " ".join(ITEM[5:])), (3, "What is 2 + 2?"), (None, "what is"), (4, "?"), (5, None)]
-    return frame(spark, TABLES["benchmark"], items + items[:1])
+    items = [(2, " ".join(ITEM)), (10, " ".join(ITEM[5:])), (3, "What is 2 + 2?"), (None, "what is")]
+    return frame(spark, TABLES["benchmark"], [*items, items[0], (4, "?"), (5, None)])
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 150])

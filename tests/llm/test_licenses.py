@@ -18,7 +18,8 @@ EXPRESSIONS = st.recursive(
 
 @given(EXPRESSIONS)
 def test_an_expression_is_permissive_exactly_if_python_finds_it_true(expression):
-    assert (TERMS[evaluate(to_postfix(expression)).rank] == "permissive") == eval(expression, {"mit": True, "gpl": False})
+    terms = TERMS[evaluate(to_postfix(expression)).rank]
+    assert (terms == "permissive") == eval(expression, {"mit": True, "gpl": False})
 
 
 @pytest.mark.parametrize(
@@ -38,7 +39,8 @@ def test_expressions(expression, terms, licenses):
 
 
 @pytest.mark.parametrize(
-    "expression", ["", "()", "a b", "a or", "or a", "(a", "a)", "a (b)", "(a) with b", "a with (b)", "a with b with c", "+"]
+    "expression",
+    ["", "()", "a b", "a or", "or a", "(a", "a)", "a (b)", "(a) with b", "a with (b)", "a with b with c", "+"],
 )
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):

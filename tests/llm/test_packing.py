@@ -28,7 +28,7 @@ def test_packing_agrees_with_trying_every_open_bin(lengths):
     for length in sorted(lengths, reverse=True):
         if not any(size - sum(items) >= length for size, items in bins):
             bins.append((10 if length <= 10 else 16, []))
-        roomy = [(size - sum(items), number) for number, (size, items) in enumerate(bins) if size - sum(items) >= length]
+        roomy = [(size - sum(items), n) for n, (size, items) in enumerate(bins) if size - sum(items) >= length]
         bins[min(roomy)[1]][1].append(length)
     expected = [(min(size for size in COSTS if size >= sum(items)), items) for _, items in bins]
     assert [(size, [lengths[item] for item in items]) for size, items in best_fit(lengths, COSTS)] == expected

@@ -21,7 +21,7 @@ def disguise(text, key=b"made up"):
 
 
 def shape(text):
-    return [(unicodedata.category(sign), unicodedata.name(sign).split()[0]) if sign.isalnum() else sign for sign in text]
+    return [(unicodedata.category(c), unicodedata.name(c).split()[0]) if c.isalnum() else c for c in text]
 
 
 def test_each_kind_is_found_and_keeps_its_format():

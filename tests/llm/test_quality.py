@@ -30,7 +30,8 @@ def test_descent_finds_the_least_hinge_loss():
     weights, bias = dual_coordinate_descent(rows, good, 0.5, tolerance=1e-6, max_passes=100_000)
 
     def loss(plane):
-        return plane @ plane / 2 + 0.5 * np.maximum(1 - np.where(good, 1, -1) * (points @ plane[:3] + plane[3]), 0).sum()
+        margins = np.where(good, 1, -1) * (points @ plane[:3] + plane[3])
+        return plane @ plane / 2 + 0.5 * np.maximum(1 - margins, 0).sum()
 
     best = np.append(weights[:3], bias)
     assert all(loss(best) <= loss(best + step) + 1e-6 for step in dice.normal(scale=0.01, size=(2000, 4)))

@@ -25,7 +25,8 @@ def made_up_hex(size, seed=0):
 
 def test_features_of_a_candidate():
     dictionary = frozenset({"dragon", "drag"})
-    found = describe("Dragon42", 'db_password = "', '" # sample', "tests/a.py", dictionary, letter_pair_surprises(dictionary))
+    surprises = letter_pair_surprises(dictionary)
+    found = describe("Dragon42", 'db_password = "', '" # sample', "tests/a.py", dictionary, surprises)
     expected = {"length": 8, "entropy": 3, "class_changes": 2 / 8, "dictionary_coverage": 6 / 8, "is_assigned": 1}
     expected |= {"credential_word_nearness": 1, "harmless_word_after": 1, "harmless_path": 1, "sensitive_path": 0}
     assert {name: found[FEATURES.index(name)] for name in expected} == expected
@@ -39,7 +40,7 @@ def test_offsets_count_characters():
 def test_secrets_go_and_look_alikes_stay(spark, secret_model):
     texts, expected = [], []
     for seed in range(20):
-        key_block = f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(64, seed=seed)}\n{made_up(64)}\n-----END RSA PRIVATE KEY-----"
+        key_block = f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(128, seed=seed)}\n-----END RSA PRIVATE KEY-----"
         secrets = [
             ('token = "{}"', made_up_hex(40, seed)),
             ("password={}", made_up_hex(18, seed)),
@@ -81,7 +82,8 @@ def test_reviewed_findings_teach_the_model_which_paths_matter(spark, secret_mode
         docs = corpus(spark, [f"token={made_up(24, seed=seed)}" for seed in seeds])
         return docs.withColumn("file", F.expr("IF(doc_id % 2 = 0, 'tests/login.py', 'src/login.py')"))
 
-    reviewed = secret_scan.list_candidates(files(range(60)), path="file").withColumn("is_secret", F.expr("doc_id % 2 = 1"))
+    listed = secret_scan.list_candidates(files(range(60)), path="file")
+    reviewed = listed.withColumn("is_secret", F.expr("doc_id % 2 = 1"))
     model = secret_scan.train_secret_model(reviewed, secret_model.dictionary, trees=8, depth=3)
     assert by_id(secret_scan.redact_secrets(files(range(100, 104)), model, path="file"), "n_secrets") == [0, 1, 0, 1]
     with pytest.raises(ValueError, match="training needs"):
