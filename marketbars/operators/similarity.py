@@ -1,11 +1,11 @@
 """Instruments that move alike: the cosine of their daily returns, within one source and class.
 
-A missing return counts as 0. Instruments are first routed to *buckets* in which a match is possible. A
-bucket of any size is cut into *tiles*, and a task multiplies two tiles as dense matrices and keeps only the
-matches. So no task holds more than two tiles, and no row is ever made for a pair that does not match.
+A missing return counts as 0. Instruments are first routed to *buckets* in which a match is possible, by
+their learnt cells and by when their histories start. A bucket of any size is cut into *tiles*, and a task multiplies
+two tiles as dense matrices and keeps only the matches. So no task holds more than two tiles, and no row is ever
+made for a pair that does not match.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.cells import cells_for_neighbours, cells_for_pairs
 from marketbars.operators.daily import day_by_day
 from marketbars.operators.graphs import connected_components
 from marketbars.operators.joins import join_coarse
 from marketbars.operators.ordered import earlier, top
 from marketbars.operators.ranges import period_of
-from marketbars.operators.vectors import calendar_of, return_vectors, to_matrix
+from marketbars.operators.vectors import calendar_of, return_vectors, to_matrix, unit_rows
 from marketbars.schemas import INSTRUMENT, MARKET
 from marketbars.session import checkpoint
 
@@ -39,7 +40,7 @@ def correlated_pairs(
     returns: DataFrame, *, threshold: float = MIN_SIMILARITY, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Every pair of instruments with a similarity of at least `threshold`. None is missed."""
-    routed = _route_by_history(_vectors_with_reach(returns, threshold))
+    routed = _route_without_loss(_vectors_with_periods(returns, threshold), threshold, tile_size)
     matches = _compare_tiles(routed, lambda cosines: np.nonzero(cosines >= threshold), tile_size)
     return matches.select(
         *MARKET,
@@ -50,6 +51,13 @@ def correlated_pairs(
     )
 
 
+def compared_pairs(returns: DataFrame, *, threshold: float = MIN_SIMILARITY, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Per market, how many `pairs` the exact search would compare, to see its cost before running it."""
+    routed = _route_without_loss(_vectors_with_periods(returns, threshold), threshold, tile_size)
+    buckets = routed.groupBy(*_BUCKET).agg(F.expr("count_if(NOT visitor) AS home"), F.expr("count_if(visitor) AS away"))
+    return buckets.groupBy(*MARKET).agg(F.expr("sum(home * (home - 1) div 2 + home * away) AS pairs"))
+
+
 def correlation_clusters(
     returns: DataFrame, *, threshold: float = MIN_SIMILARITY, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -58,8 +66,9 @@ def correlation_clusters(
     A task reports only a spanning forest of its matches, so a crowd of near copies does not yield a link for
     each of its pairs.
     """
-    vectors = _vectors_with_reach(returns, threshold)
-    links = _compare_tiles(_route_by_history(vectors), lambda cosines: _forest(cosines >= threshold), tile_size)
+    vectors = _vectors_with_periods(returns, threshold)
+    routed = _route_without_loss(vectors, threshold, tile_size)
+    links = _compare_tiles(routed, lambda cosines: _forest(cosines >= threshold), tile_size)
     components = connected_components(links.withColumnsRenamed({"ticker": "src", "other": "dst"}), MARKET)
     members = checkpoint(components.toDF(*INSTRUMENT, "cluster_ticker"))
     sized = members.join(members.groupBy(*MARKET, "cluster_ticker").count(), [*MARKET, "cluster_ticker"])
@@ -75,15 +84,17 @@ def nearest_instruments(
     *,
     count: int = 5,
     close: float = 0.5,
-    recall: float = 0.97,
+    recall: float = 0.98,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each instrument, up to `count` others of positive similarity, the most similar first.
 
-    Similarities are exact, but the search is not: a neighbour with a similarity of at least `close` is found
-    with a probability of at least `recall`. A market too small to gain from hashing is searched in full.
+    Similarities are exact, but the search is not. An instrument is compared with those in its nearest cells: as many
+    cells as it takes, on a sample of the market, to find `recall` of the neighbours with a similarity of `close`.
     """
-    routed = _route_by_hash(_vectors_with_reach(returns, close), close, recall, tile_size)
+    moving = return_vectors(returns).where("exists(moves, move -> move != 0)")
+    probing = cells_for_neighbours(moving, count, close, recall).withColumn("bucket", F.explode("reach"))
+    routed = probing.withColumn("visitor", F.col("bucket") != F.col("cell"))
     matches = _compare_tiles(routed, lambda cosines: _best_both_ways(cosines, count), tile_size)
     ends = [
         F.struct(F.col(own).alias("ticker"), F.col(other).alias("neighbour"))
@@ -98,7 +109,7 @@ def nearest_instruments(
     return nearest.select(*INSTRUMENT, "neighbour", "rank", "similarity")
 
 
-def _vectors_with_reach(returns: DataFrame, threshold: float) -> DataFrame:
+def _vectors_with_periods(returns: DataFrame, threshold: float) -> DataFrame:
     """Return vectors with the periods in which a younger vector can start and still match them.
 
     `first_period` holds a vector's first move, and is null if it never moves. `last_period` holds the last
@@ -117,48 +128,22 @@ def _vectors_with_reach(returns: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _route_by_history(vectors: DataFrame) -> DataFrame:
-    """A prefix filter (Bayardo et al., 2007) with periods as buckets. It loses no match.
+def _route_without_loss(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Buckets in which every matching pair meets exactly once.
 
-    A pair's cosine is at most the length that the older vector has left when the younger one starts. So an
-    instrument is at home in its first period and a `visitor` up to its last, and a pair meets at most once,
-    in the home of the younger.
+    A pair's cosine is at most the length that the older vector has left when the younger one starts (Bayardo et al.,
+    2007). So an instrument is at home in its first period and a `visitor` up to its last. A period's cells are dealt
+    into buckets of about one tile, and an instrument goes only to buckets with a cell within its reach. Two of one
+    period reach each other, so there it is enough to visit the higher buckets.
     """
-    routed = vectors.withColumn("bucket", F.explode(F.sequence("first_period", "last_period")))
-    return routed.withColumn("visitor", F.col("bucket") > F.col("first_period"))
-
-
-def _route_by_hash(vectors: DataFrame, close: float, recall: float, tile_size: int) -> DataFrame:
-    """Random-hyperplane hashing (Charikar, 2002), sized per market for buckets of about one tile."""
-    bits = F.greatest(F.ceil(F.log2(F.col("count") / tile_size)), F.lit(1))
-    same_side = 1 - math.acos(close) / math.pi
-    tables = F.coalesce(F.ceil(math.log(1 - recall) / F.log(1 - F.pow(same_side, bits))), F.lit(1))
-    pays = tables < F.pow(2, bits)
-    plans = (
-        vectors.groupBy(*MARKET)
-        .count()
-        .select(
-            *MARKET, F.when(pays, bits).otherwise(0).alias("bits"), F.when(pays, tables).otherwise(1).alias("tables")
-        )
-    )
-    buckets = F.arrow_udf(_hyperplane_buckets, "array<bigint>")("days", "moves", "bits", "tables")
-    moving = join_coarse(vectors.where("first_period IS NOT NULL"), plans, MARKET)
-    return moving.select("*", F.explode_outer(buckets).alias("bucket"), F.lit(False).alias("visitor"))
-
-
-def _hyperplane_buckets(days: pa.Array, moves: pa.Array, bits: pa.Array, tables: pa.Array) -> pa.Array:
-    """Each vector's bucket in every hash table. A day seeds its own coordinates, so all tasks agree."""
-    calendar = calendar_of(days)
-    matrix = to_matrix(days, moves, calendar)
-    bits, tables = np.asarray(bits), np.asarray(tables)
-    buckets = np.empty(len(matrix), dtype=object)
-    for width, count in set(zip(bits.tolist(), tables.tolist())):
-        rows = np.flatnonzero((bits == width) & (tables == count))
-        planes = np.array([np.random.default_rng(day).standard_normal(count * width) for day in calendar])
-        sides = (matrix[rows] @ planes > 0).reshape(len(rows), count, width)
-        for row, codes in zip(rows, sides @ (1 << np.arange(width)) + (np.arange(count) << width)):
-            buckets[row] = codes
-    return pa.array(buckets, pa.list_(pa.int64()))
+    placed = cells_for_pairs(vectors.where("first_period IS NOT NULL"), threshold)
+    periods = placed.groupBy(*MARKET, F.col("first_period").alias("period"))
+    widths = periods.agg(F.ceil(F.count("*") / tile_size).alias("width"))
+    touring = placed.withColumn("period", F.explode(F.sequence("first_period", "last_period")))
+    home, bucket = F.expr("shiftleft(bigint(first_period), 32) + cell % width"), F.col("bucket")
+    reached = F.expr("array_distinct(transform(reach, other -> shiftleft(bigint(period), 32) + other % width))")
+    routed = join_coarse(touring, widths, [*MARKET, "period"]).withColumn("bucket", F.explode(reached))
+    return routed.where(bucket >= home).withColumn("visitor", bucket > home)
 
 
 def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame:
@@ -194,15 +179,10 @@ def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame
     return tiled.groupBy(*_BUCKET, "left", "right").applyInArrow(compare, _MATCH_DDL)
 
 
-def _unit_rows(days: pa.Array, moves: pa.Array, calendar: np.ndarray) -> np.ndarray:
-    matrix = to_matrix(days, moves, calendar)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _matches(pair: pa.Table, pick: Picker) -> pa.Table:
     calendar = calendar_of(pair["days"])
     left, right = (pair.filter(pc.equal(pair["tile"], pair[side])) for side in ("left", "right"))
-    left_units, right_units = (_unit_rows(tile["days"], tile["moves"], calendar) for tile in (left, right))
+    left_units, right_units = (unit_rows(tile["days"], tile["moves"], calendar) for tile in (left, right))
     cosines = left_units @ right_units.T
     if pair["left"][0] == pair["right"][0]:
         cosines[np.tri(len(cosines), dtype=bool)] = -1

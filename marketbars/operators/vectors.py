@@ -33,3 +33,9 @@ def to_matrix(days: pa.Array, moves: pa.Array | None, calendar: np.ndarray) -> n
     rows = np.repeat(np.arange(len(days)), pc.list_value_length(days))
     matrix[rows, np.searchsorted(calendar, pc.list_flatten(days))] = 1 if moves is None else pc.list_flatten(moves)
     return matrix
+
+
+def unit_rows(days: pa.Array, moves: pa.Array, calendar: np.ndarray) -> np.ndarray:
+    """`to_matrix` with each row scaled to length 1. The vectors must move."""
+    matrix = to_matrix(days, moves, calendar)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

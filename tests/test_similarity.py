@@ -1,14 +1,15 @@
 """Similarity search against brute force, with tiles small enough that buckets are split many times."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from marketbars.operators.similarity import correlated_pairs, correlation_clusters, nearest_instruments
+from marketbars.operators.similarity import compared_pairs, correlated_pairs, correlation_clusters, nearest_instruments
 from marketbars.queries import analytics, analytics_sql
-from marketbars.schemas import INSTRUMENT_DDL
-from tests.support import assert_matches_sql, frame, values
+from marketbars.schemas import INSTRUMENT, INSTRUMENT_DDL
+from tests.support import frame, run_sql, values
 
 INSTRUMENTS, DAYS = 400, 260
 
@@ -74,6 +75,24 @@ def test_close_neighbours_are_found_with_their_true_similarity(returns, cosines,
     assert (np.diff(similarities, axis=1) <= 0).all()
 
 
-def test_small_markets_are_searched_in_full(spark, data_dir):
-    nearest = analytics.approx_nearest_instruments(spark, data_dir)
-    assert_matches_sql(nearest, analytics_sql.NEAREST_INSTRUMENTS, data_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_the_job_finds_nine_in_ten_close_neighbours(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    true = run_sql(f"FROM ({analytics_sql.NEAREST_INSTRUMENTS}) WHERE similarity >= 0.5", folder).to_pylist()
+    found = values(analytics.approx_nearest_instruments(spark, folder), *INSTRUMENT, "round(similarity, 9)")
+    wanted = Counter((*(row[name] for name in INSTRUMENT), round(row["similarity"], 9)) for row in true)
+    assert true and (wanted - Counter(found)).total() <= 0.1 * len(true)
+
+
+def test_compared_pairs_grow_far_slower_than_all_pairs_when_histories_start_together(spark):
+    def market(size):
+        dice = np.random.default_rng(size)
+        matrix = dice.normal(size=(size // 10, 60)).repeat(10, axis=0) + dice.normal(scale=0.33, size=(size, 60))
+        rows = [("s", "c", ticker(n), date(2024, 1, 1) + timedelta(day), r) for (n, day), r in np.ndenumerate(matrix)]
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        return frame(spark, f"{INSTRUMENT_DDL}, day date, log_return double", rows), np.triu(units @ units.T >= 0.9, 1)
+
+    (small, _), (large, matching) = market(250), market(1000)
+    (few,), (many,) = (values(compared_pairs(returns, tile_size=25), "pairs") for returns in (small, large))
+    assert many < 6 * few and many < 0.1 * 1000 * 999 / 2
+    assert correlated_pairs(large, tile_size=25).count() == matching.sum() > 1000
