@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from marketbars.functions.numbers import array_median
 from marketbars.operators.bars import current_bars_in_blocks
 from marketbars.operators.blocks import with_sliding
-from marketbars.operators.ordered import top
+from marketbars.operators.joins import join_coarse
 from marketbars.operators.quality import bar_faults
 from marketbars.schemas import SERIES
 
 PEERS = ["asset_class", "timeframe"]
 FEATURES = ("body", "range", "spike", "volume", "trade_size")
+SUSPICIOUS_SCORE = 6.0
 
 _REACH = 3
 # The 5th and the 95th percentile of a normal distribution lie this many standard deviations apart.
@@ -58,8 +59,11 @@ def learn_norms(described: DataFrame) -> DataFrame:
     return described.groupBy(*PEERS).agg(F.count("*").alias("bars"), *measures)
 
 
-def score_bars(described: DataFrame, norms: DataFrame) -> DataFrame:
-    """Each bar's `score`, the distance in spreads of its strangest feature, and that feature as `cause`."""
+def score_bars(described: DataFrame, norms: DataFrame, min_score: float = SUSPICIOUS_SCORE) -> DataFrame:
+    """Every bar's `score`, the distance in spreads of its strangest feature, and that feature as `cause`.
+
+    Scores of all classes and timeframes are on one scale, so they rank the bars. From `min_score` one is `suspicious`.
+    """
     distances = (
         F.struct(
             (F.abs(F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")).alias("score"),
@@ -67,11 +71,5 @@ def score_bars(described: DataFrame, norms: DataFrame) -> DataFrame:
         )
         for name in FEATURES
     )
-    scored = described.join(norms, PEERS).withColumn("strangest", F.greatest(*distances))
-    return scored.select(*SERIES, "t", "strangest.*")
-
-
-def review_list(scores: DataFrame, *, min_score: float = 6.0, count: int = 100) -> DataFrame:
-    """Per class and timeframe, the `count` highest-scoring suspicious bars, with their `rank`."""
-    suspicious = scores.where(F.col("score") >= min_score)
-    return top(suspicious, PEERS, [F.desc("score"), "source", "ticker", "t"], count)
+    scored = join_coarse(described, norms, PEERS).withColumn("strangest", F.greatest(*distances))
+    return scored.select(*SERIES, "t", "strangest.*").withColumn("suspicious", F.col("score") >= min_score)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from marketbars.operators.vectors import return_vectors, to_matrix
 from marketbars.schemas import INSTRUMENT
 
-# The most cells that a days-by-directions matrix may have: 16 MB, or all directions of four years of days.
-MAX_CELLS = 2**21
-_MAX_PASSES = 30
+# Directions that are iterated beside the wanted ones. The more there are, the fewer passes it takes.
+_SPARE_DIRECTIONS = 61
 _TOLERANCE = 1e-6
 
 
@@ -30,11 +29,14 @@ class Factors(NamedTuple):
     loadings: DataFrame
 
 
-def return_factors(returns: DataFrame, *, count: int = 3, max_cells: int = MAX_CELLS) -> Factors:
-    """The `count` orthonormal day patterns that explain most of the instruments' returns, strongest first."""
+def return_factors(returns: DataFrame, *, count: int = 3, max_passes: int = 100) -> Factors:
+    """The `count` orthonormal day patterns that explain most of the instruments' returns, strongest first.
+
+    Raises ArithmeticError if they have not settled after `max_passes` over the data.
+    """
     vectors = return_vectors(returns)
     calendar = np.array(sorted(day for (day,) in vectors.select(F.explode("days")).distinct().collect()))
-    patterns = _leading_patterns(vectors, calendar, count, max_cells) if len(calendar) else np.empty((0, 0))
+    patterns = _leading_patterns(vectors, calendar, count, max_passes) if len(calendar) else np.empty((0, 0))
     table = pa.table(
         {
             "factor": np.repeat(np.arange(1, len(patterns) + 1, dtype=np.int32), len(calendar)),
@@ -52,22 +54,20 @@ def return_factors(returns: DataFrame, *, count: int = 3, max_cells: int = MAX_C
     return Factors(weights, loadings)
 
 
-def _leading_patterns(vectors: DataFrame, calendar: np.ndarray, count: int, max_cells: int) -> np.ndarray:
-    """Subspace iteration (Halko et al., 2011). If the subspace can be all days, one pass is exact."""
-    days = len(calendar)
-    width = min(days, max(max_cells // days, 4 * count))
-    basis = np.eye(days) if width == days else np.linalg.qr(np.random.default_rng(0).normal(size=(days, width))).Q
-    explained = 0.0
-    for _ in range(_MAX_PASSES):
+def _leading_patterns(vectors: DataFrame, calendar: np.ndarray, count: int, max_passes: int) -> np.ndarray:
+    """Subspace iteration (Halko et al., 2011)."""
+    image = np.random.default_rng(0).normal(size=(len(calendar), count + _SPARE_DIRECTIONS))
+    explained = -np.inf
+    for _ in range(max_passes):
+        basis = np.linalg.qr(image).Q
         image = _times_gram(vectors, calendar, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ image)
-        patterns = (basis @ rotation[:, ::-1][:, :count]).T
         before, explained = explained, strengths[-count:].sum()
-        if width == days or explained - before <= _TOLERANCE * explained:
-            break
-        basis = np.linalg.qr(image).Q
-    peaks = patterns[np.arange(len(patterns)), np.abs(patterns).argmax(axis=1)]
-    return patterns * np.sign(peaks)[:, None]
+        if explained - before <= _TOLERANCE * explained:
+            patterns = (basis @ rotation[:, ::-1][:, :count]).T
+            peaks = patterns[np.arange(len(patterns)), np.abs(patterns).argmax(axis=1)]
+            return patterns * np.sign(peaks)[:, None]
+    raise ArithmeticError(f"the factors have not settled after {max_passes} passes")
 
 
 def _times_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

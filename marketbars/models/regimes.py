@@ -1,28 +1,48 @@
 """Calm and turbulent regimes of each asset class: a two-state hidden Markov model (Hamilton, 1989).
 
 Spark reduces all returns to one volatility per class and day. The calendar bounds those rows, so each class
-is then fitted in a task of its own.
+is then fitted in a task of its own. A class has a turbulent state only if that explains its days clearly better
+than a single state does.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.daily import day_by_day
+from marketbars.operators.ranges import period_of
+from marketbars.schemas import INSTRUMENT
+from marketbars.session import checkpoint
 
+_MODEL = ["calm_level", "turbulent_level", "stay_calm", "stay_turbulent", "evidence"]
 _MAX_STEPS = 100
 _TOLERANCE = 1e-3
 # The variance of one absolute normal return over its squared mean.
 _SINGLE_NOISE = np.pi / 2 - 1
 _MIN_COMMON_NOISE = 0.01
 # Turbulence is at least this many times as volatile as usual, so a lull does not make ordinary days turbulent.
-_MIN_TURBULENCE = 1.1
+_MIN_TURBULENCE = 1.2
 # Imagined days of staying and switching, added to the counted ones so that regimes last for weeks.
-_PRIOR_TRANSITIONS = np.array([[500.0, 10.0], [10.0, 500.0]])
+_PRIOR_TRANSITIONS = np.array([[500.0, 5.0], [15.0, 500.0]])
+# A gain in the Bayesian information criterion that counts as very strong evidence (Kass and Raftery, 1995).
+_CLEAR_EVIDENCE = 10.0
+
+
+class Regimes(NamedTuple):
+    """The labelled `days`, and per class the `model`.
+
+    A model has each state's level of volatility and chance to last another day, and the `evidence` for two states
+    over one. Where that is not clear, the turbulent state's parameters are null.
+    """
+
+    days: DataFrame
+    model: DataFrame
 
 
-def volatility_regimes(returns: DataFrame) -> DataFrame:
+def volatility_regimes(returns: DataFrame) -> Regimes:
     """Per class and day: its `relative_volatility`, its `turbulent_chance` and its `regime`.
 
     Each move is measured against its instrument's own mean move, so that a class does not turn turbulent just
@@ -31,50 +51,82 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
     """
     move = F.abs("log_return")
     own_mean = F.avg(move).over(day_by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    daily = (
-        returns.withColumn("relative", F.try_divide(move, own_mean))
-        .groupBy("asset_class", "day")
-        .agg(F.count("*").alias("instruments"), F.coalesce(F.avg("relative"), F.lit(1.0)).alias("relative_volatility"))
+    moves = returns.select(*INSTRUMENT, "day", F.coalesce(F.try_divide(move, own_mean), F.lit(1.0)).alias("relative"))
+    measures = F.count("*").alias("instruments"), F.avg("relative").alias("relative_volatility")
+    daily = checkpoint(moves.groupBy("asset_class", "day").agg(*measures))
+    fitted_ddl = ", ".join([daily.schema.toDDL(), *(f"{name} double" for name in ["turbulent_chance", *_MODEL])])
+    informed = daily.join(_own_noise(moves, daily), "asset_class")
+    fitted = checkpoint(informed.groupBy("asset_class").applyInPandas(_fit_class, fitted_ddl))
+    regime = F.when(F.col("turbulent_chance") > 0.5, "turbulent").otherwise("calm")
+    return Regimes(fitted.drop(*_MODEL).withColumn("regime", regime), fitted.select("asset_class", *_MODEL).distinct())
+
+
+def _own_noise(moves: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per class, the variance per day of an instrument's departure from its class, measured over whole periods.
+
+    Instruments have restless weeks of their own. Over a period those add up instead of cancelling, so the few
+    instruments of a thin stretch of history cannot pass for a regime of the class.
+    """
+    return (
+        moves.join(daily, ["asset_class", "day"])
+        .groupBy(*INSTRUMENT, period_of("day"))
+        .agg(F.expr("sum(relative - relative_volatility) AS departure"), F.expr("sum(1 - 1 / instruments) AS days"))
+        .groupBy("asset_class")
+        .agg(F.expr(f"greatest(try_divide(sum(departure * departure), sum(days)), {_SINGLE_NOISE}D) AS own_noise"))
     )
-    fitted = daily.groupBy("asset_class").applyInPandas(_label_days, f"{daily.schema.toDDL()}, turbulent_chance double")
-    return fitted.withColumn("regime", F.when(F.col("turbulent_chance") > 0.5, "turbulent").otherwise("calm"))
 
 
-def _label_days(days: pd.DataFrame) -> pd.DataFrame:
+def _fit_class(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("day")
     levels = np.maximum(days["relative_volatility"].to_numpy(), _TOLERANCE)
-    if np.ptp(levels) < _TOLERANCE:
-        return days.assign(turbulent_chance=0.0)
-    return days.assign(turbulent_chance=_turbulent_chance(levels, _precisions(levels, days["instruments"].to_numpy())))
+    precisions = _precisions(levels, days["instruments"].to_numpy(), days.pop("own_noise").iloc[0])
+    usual = np.average(levels, weights=precisions)
+    chance, means, switch = _fit_two_states(levels, precisions, usual)
+    gain = _log_likelihood(_surprise(levels, precisions, means), switch) + _surprise(levels, precisions, usual).sum()
+    # The second state brings one more level and two transition probabilities.
+    evidence = 2 * gain - 3 * np.log(len(levels))
+    if evidence < _CLEAR_EVIDENCE:
+        return days.assign(turbulent_chance=0.0, **dict(zip(_MODEL, [usual, np.nan, 1.0, np.nan, evidence])))
+    return days.assign(turbulent_chance=chance, **dict(zip(_MODEL, [*means, *switch.diagonal(), evidence])))
 
 
-def _precisions(levels: np.ndarray, instruments: np.ndarray) -> np.ndarray:
+def _precisions(levels: np.ndarray, instruments: np.ndarray, own_noise: float) -> np.ndarray:
     """How much each day's level says about its regime.
 
     Part of a level's noise averages out over the day's instruments. The rest is common to them all, and shows
     in how much neighbouring days differ.
     """
-    sampling = _SINGLE_NOISE / instruments
+    sampling, weights = _SINGLE_NOISE / instruments, np.minimum(instruments[1:], instruments[:-1])
     unexplained = np.diff(levels / levels.mean()) ** 2 - sampling[1:] - sampling[:-1]
-    common = np.average(unexplained / 2, weights=np.minimum(instruments[1:], instruments[:-1]))
-    return 1 / (sampling + max(common, _MIN_COMMON_NOISE))
+    common = unexplained @ weights / max(2 * weights.sum(), 1)
+    return 1 / (own_noise / instruments + max(common, _MIN_COMMON_NOISE))
 
 
-def _turbulent_chance(levels: np.ndarray, precisions: np.ndarray) -> np.ndarray:
-    """Fit the means of two gamma-distributed states by expectation maximisation; the precisions are the shapes."""
-    usual = np.average(levels, weights=precisions)
-    states, transitions = np.column_stack([levels <= usual, levels > usual]).astype(float), _PRIOR_TRANSITIONS
+def _surprise(levels: np.ndarray, precisions: np.ndarray, means: np.ndarray | float) -> np.ndarray:
+    """Per day and state, the negative log density of a gamma distribution, up to a constant of the day."""
+    return precisions[:, None] * (levels[:, None] / means + np.log(means))
+
+
+def _fit_two_states(levels: np.ndarray, precisions: np.ndarray, usual: float) -> tuple[np.ndarray, ...]:
+    """Each day's chance of turbulence, the states' means and their transitions, by expectation maximisation."""
+    states, counted = np.column_stack([levels <= usual, levels > usual]).astype(float), 0
     for _ in range(_MAX_STEPS):
         weights = precisions[:, None] * (states + 1e-9)
         means = np.clip(levels @ weights / weights.sum(axis=0), [0, usual * _MIN_TURBULENCE], [usual, np.inf])
-        surprise = precisions[:, None] * (levels[:, None] / means + np.log(means))
-        likelihoods = np.exp(surprise.min(axis=1, keepdims=True) - surprise)
-        before = states
-        states, counted = _smooth(likelihoods, transitions / transitions.sum(axis=1, keepdims=True))
         transitions = counted + _PRIOR_TRANSITIONS
+        switch = transitions / transitions.sum(axis=1, keepdims=True)
+        surprise, before = _surprise(levels, precisions, means), states
+        states, counted = _smooth(np.exp(surprise.min(axis=1, keepdims=True) - surprise), switch)
         if np.abs(states - before).max() < _TOLERANCE:
             break
-    return states[:, 1]
+    return states[:, 1], means, switch
+
+
+def _log_likelihood(surprise: np.ndarray, switch: np.ndarray) -> float:
+    paths = np.log([0.5, 0.5])
+    for today in surprise:
+        paths = np.logaddexp.reduce(paths[:, None] + np.log(switch)) - today
+    return np.logaddexp.reduce(paths)
 
 
 def _smooth(likelihoods: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

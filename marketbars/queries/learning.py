@@ -8,7 +8,7 @@ from marketbars.functions.timeframes import FIVE_MINUTES
 from marketbars.models import anomalies, factors, failures, forecasts, profiles, regimes
 from marketbars.queries import inputs
 from marketbars.session import cached, output_folder
-from marketbars.sinks.tables import publish
+from marketbars.sinks.tables import publish, publish_all
 from marketbars.sources.tables import read_table
 
 FORECAST_FROM = date(2025, 10, 1)
@@ -53,18 +53,23 @@ def return_factors(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return learnt.weights
 
 
-def score_bar_anomalies(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Learn what normal bars look like per class and timeframe, and rank those that look wrong.
+def score_bar_anomalies(
+    spark: SparkSession, data_dir: str, *, min_score: float = anomalies.SUSPICIOUS_SCORE, out_dir: str | None = None
+) -> DataFrame:
+    """Learn what normal bars look like per class and timeframe, and score how wrong each bar looks.
 
-    Writes the learnt `norms` and the `scores` of all bars that pass the fixed rules. Returns the review list.
+    Writes the learnt `norms`, and the `scores` of all bars that pass the fixed rules, which it returns.
     """
     folder = output_folder(spark, out_dir)
     with cached(anomalies.describe_bars(inputs.stored_bars(spark, data_dir))) as described:
         norms = publish(anomalies.learn_norms(described), f"{folder}/norms")
-        scores = publish(anomalies.score_bars(described, norms), f"{folder}/scores")
-    return anomalies.review_list(scores)
+        return publish(anomalies.score_bars(described, norms, min_score), f"{folder}/scores", split_by=["suspicious"])
+
 
+def detect_volatility_regimes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Learn calm and turbulent market regimes per class from daily returns, and label each day.
 
-def detect_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn calm and turbulent market regimes per class from daily returns, and label each day."""
-    return regimes.volatility_regimes(inputs.returns(spark, data_dir))
+    Writes the labelled `days`, and each class's fitted parameters as `model`.
+    """
+    learnt = regimes.volatility_regimes(inputs.returns(spark, data_dir))
+    return publish_all(output_folder(spark, out_dir), **learnt._asdict())["days"]

@@ -13,6 +13,7 @@ from marketbars.queries import inputs, inputs_sql, learning
 from marketbars.schemas import INSTRUMENT, INSTRUMENT_DDL
 from tests.support import DAY, assert_matches_sql, frame, moment, run_sql, values
 
+RETURNS_DDL = f"{INSTRUMENT_DDL}, day date, log_return double"
 HELD_OUT = f"day >= DATE '2025-10-01' AND row_number() OVER (PARTITION BY {inputs_sql.INSTRUMENT} ORDER BY day) > 20"
 
 
@@ -92,9 +93,13 @@ def test_a_single_instrument_is_a_cluster(spark):
     assert values(profiles.with_clusters(profiles.volume_profiles(bars)), "peak_hour", "cluster") == [(0, 0)]
 
 
-@pytest.mark.parametrize("max_cells", [factors.MAX_CELLS, 20_000])
-def test_factors_are_the_leading_singular_vectors(spark, data_dir, max_cells):
-    learnt = factors.return_factors(inputs.returns(spark, data_dir), max_cells=max_cells)
+def test_factors_that_have_not_settled_are_refused(spark, data_dir):
+    with pytest.raises(ArithmeticError):
+        factors.return_factors(inputs.returns(spark, data_dir), max_passes=2)
+
+
+def test_factors_are_the_leading_singular_vectors(spark, data_dir):
+    learnt = factors.return_factors(inputs.returns(spark, data_dir))
     enough = f"FROM {inputs_sql.RETURNS} QUALIFY count(*) OVER (PARTITION BY {inputs_sql.INSTRUMENT}) >= 30"
     matrix = run_sql(enough, data_dir).to_pandas().pivot_table("r", INSTRUMENT, "day", fill_value=0)
     weights = learnt.weights.toPandas().pivot(index="day", columns="factor", values="weight")
@@ -104,7 +109,7 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir, max_cells):
     np.testing.assert_allclose(loadings.loc[matrix.index], matrix @ weights, atol=1e-12)
 
 
-def test_planted_anomalies_top_the_list_and_a_split_does_not(spark):
+def test_every_bar_is_scored_and_planted_anomalies_are_suspicious_but_a_split_is_not(spark):
     dice = np.random.default_rng(0)
     closes, volumes = np.exp(dice.normal(0, 0.01, 500).cumsum()), dice.integers(900, 1100, 500)
     closes[100] *= 10
@@ -115,8 +120,9 @@ def test_planted_anomalies_top_the_list_and_a_split_does_not(spark):
         for day, (close, volume) in enumerate(zip(closes, volumes))
     ]
     described = anomalies.describe_bars(frame(spark, "stored_bars", rows))
-    listed = anomalies.review_list(anomalies.score_bars(described, anomalies.learn_norms(described)))
-    assert values(listed, "t div 86400000 - 1", "cause") == [(100, "spike"), (200, "volume")]
+    scores = anomalies.score_bars(described, anomalies.learn_norms(described))
+    assert scores.count() == len(rows)
+    assert values(scores.where("suspicious"), "t div 86400000 - 1", "cause") == [(100, "spike"), (200, "volume")]
 
 
 def test_planted_regimes_are_recovered(spark):
@@ -128,9 +134,10 @@ def test_planted_regimes_are_recovered(spark):
         for n, move in enumerate(dice.normal(0, 0.02 if turbulent[day] else 0.01, 8))
     ]
     flat = {"asset_class": "flat", "day": date(2024, 1, 1), "log_return": 0.0}
-    labelled = regimes.volatility_regimes(frame(spark, f"{INSTRUMENT_DDL}, day date, log_return double", [flat, *rows]))
+    labelled, model = regimes.volatility_regimes(frame(spark, RETURNS_DDL, [flat, *rows]))
     first, *found = (row[-1] for row in values(labelled, "asset_class", "day", "regime = 'turbulent'"))
     assert not first and np.mean(found == turbulent) >= 0.97
+    assert values(model, "turbulent_level / calm_level") == [None, pytest.approx(2, rel=0.1)]
 
 
 def test_wilder_instruments_joining_a_class_are_no_turbulence(spark):
@@ -140,5 +147,16 @@ def test_wilder_instruments_joining_a_class_are_no_turbulence(spark):
         for n, (first_day, spread) in enumerate([(0, 0.01)] * 30 + [(100, 0.04)] * 30)
         for day in range(first_day, 200)
     ]
-    labelled = regimes.volatility_regimes(frame(spark, f"{INSTRUMENT_DDL}, day date, log_return double", rows))
+    labelled = regimes.volatility_regimes(frame(spark, RETURNS_DDL, rows)).days
     assert values(labelled, "regime").count("turbulent") <= 10
+
+
+def test_a_growing_class_of_constant_volatility_is_calm_although_its_members_have_restless_weeks(spark):
+    dice, rows = np.random.default_rng(0), []
+    for number in range(120):
+        spreads = np.repeat(0.01 * np.exp(dice.normal(0, 0.5, 20)), 25)
+        for day in range(max(0, int(130 * np.log((number + 1) / 4))), 500):
+            move = dice.normal(0, spreads[day - number])
+            rows.append({"ticker": str(number), "day": date(2024, 1, 1) + timedelta(days=day), "log_return": move})
+    labelled, model = regimes.volatility_regimes(frame(spark, RETURNS_DDL, rows))
+    assert set(values(labelled, "regime")) == {"calm"} and values(model, "turbulent_level") == [None]
