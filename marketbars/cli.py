@@ -1,4 +1,4 @@
-"""The command line: list the ready-made jobs, run one, or crawl a vendor from a config file."""
+"""The command line: list the ready-made jobs, run one, crawl a vendor from a config file, or compact a crawl."""
 
 import argparse
 import inspect
@@ -8,17 +8,21 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.config import load_config
 from marketbars.functions.timeframes import Timeframe
 from marketbars.plans.crawl import crawl
 from marketbars.plans.downloads import download
+from marketbars.plans.lake import Lake
 from marketbars.queries import analytics, bars, cycles, learning, progress, replies, runs, storage, streams, universe
 from marketbars.schemas import WATERMARK_KEY
 from marketbars.session import session_builder
+from marketbars.sinks.json_exports import ProgressExport
 from marketbars.sources.fetch import Pacing
 from marketbars.sources.files import read_named_files
 from marketbars.sources.http import HttpFetch
+from marketbars.sources.list_sources import LiveLists
 from marketbars.sources.setup_files import decode_progress_files, progress_rows
 from marketbars.sources.vendors import LiveVendor
 
@@ -60,10 +64,14 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("config", metavar="CONFIG")
     live.add_argument("--vendor-url", required=True)
     live.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
-    live.add_argument("--run-id", type=int, help="a new id, to try the day's failures again")
+    live.add_argument("--again", action="store_true", help="start a new run even if the same one was made today")
     live.add_argument("--call-gap", type=float, default=Pacing.call_gap, help="seconds between the calls of one key")
-    live.add_argument("--progress-file", help="a JSON progress file of an earlier deployment, to go on from")
+    live.add_argument("--progress-file", help="a progress file, or a run's progress folder, to go on from")
     live.set_defaults(command=_crawl)
+
+    compact = commands.add_parser("compact", help="merge the small files that the runs of a crawl have left")
+    compact.add_argument("folder", metavar="FOLDER")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -79,7 +87,7 @@ def _run(chosen: argparse.Namespace) -> int:
     for name, _, text in (option.partition("=") for option in chosen.options):
         if name not in defaults:
             raise ValueError(f"{chosen.job} has no option {name}; it has: {', '.join(defaults) or 'none'}")
-        options[name] = {date: date.fromisoformat, int: int}.get(type(defaults[name]), str)(text)
+        options[name] = {date: date.fromisoformat, int: int, float: float}.get(type(defaults[name]), str)(text)
     result = job(session_builder().getOrCreate(), chosen.data_dir, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
@@ -94,16 +102,26 @@ def _crawl(chosen: argparse.Namespace) -> int:
     vendor = LiveVendor(HttpFetch(chosen.vendor_url, keys), len(keys), Pacing(call_gap=chosen.call_gap))
     spark = session_builder().getOrCreate()
     inherited = chosen.progress_file and _inherit(spark, chosen.progress_file, config.settings.timeframe)
-    listings = download(config.specs(spark), vendor)
-    targets = crawl(config.settings, listings, vendor, inherited=inherited, run_id=chosen.run_id)
-    if targets.isEmpty():
+    listings = download(config.specs(spark), LiveLists(vendor), f"{config.settings.folder}/listings")
+    targets = crawl(config.settings, listings, vendor, inherited=inherited, again=chosen.again)
+    totals = targets.groupBy("status").agg(F.count("*").alias("targets"), F.sum("bars").alias("bars")).collect()
+    if not totals:
         print(f"no targets; see the reports in {config.settings.folder}/universe")
         return 1
-    targets.groupBy("status").agg({"*": "count", "bars": "sum"}).show()
+    for row in sorted(totals):
+        print(f"{row.status}: {row.targets} targets, {row.bars} bars")
+    statuses = {row.status for row in totals}
+    return int("failed" in statuses and "ok" not in statuses)
+
+
+def _compact(chosen: argparse.Namespace) -> int:
+    Lake(session_builder().getOrCreate(), chosen.folder).compact()
     return 0
 
 
 def _inherit(spark: SparkSession, path: str, timeframe: Timeframe) -> DataFrame:
+    if (export := ProgressExport(spark, path)).exists():
+        return export.read()
     files = decode_progress_files(read_named_files(spark, [path]))
     (state,) = files.select("state").first()
     if state != "ok":

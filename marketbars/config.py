@@ -35,7 +35,7 @@ class Config:
 def load_config(path: str, today: date) -> Config:
     """Read and check a config file. Raises ValueError for a bad setting, or if no asset section is enabled."""
     document = _read_yaml(path)
-    settings = {"folder": "data"}
+    settings = {}
     for key, value in (document.get("data") or {}).items():
         if key not in _DATA_KEYS:
             raise ValueError(f"unknown setting data.{key}")
@@ -56,6 +56,8 @@ def load_config(path: str, today: date) -> Config:
     ]
     if not any(asset["enabled"] for asset in assets):
         raise ValueError("no asset section is enabled")
+    if "folder" not in settings:
+        raise ValueError("data.dir must name a folder that all executors share")
     return Config(CrawlSettings(today=today, **settings), assets)
 
 

@@ -1,12 +1,13 @@
-"""Bars as CSV lines and JSON objects, in both directions."""
+"""Bars as CSV lines and JSON objects."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_finite, null_if_zero, plain_decimal
-from marketbars.schemas import BAR, BAR_DDL, PRICES
+from marketbars.schemas import BAR, PRICES
 
 CSV_HEADER = ",".join(BAR)
+CSV_READ_OPTIONS = {"header": "true", "positiveInf": "+Inf", "negativeInf": "-Inf"}
 INTEGER_COLUMNS = ("t", "v", "n")
 
 
@@ -20,11 +21,6 @@ def bar_to_csv() -> Column:
     return F.when(needs_exact, F.concat_ws(",", *exact)).otherwise(F.expr(f"replace({quick}, '.0,', ',')"))
 
 
-def bar_from_csv(line: Column) -> Column:
-    """The struct of bar columns in a CSV line."""
-    return F.from_csv(line, BAR_DDL, {"positiveInf": "+Inf", "negativeInf": "-Inf"})
-
-
 def fits_json() -> Column:
     """Whether JSON can hold a bar: it has no spelling for NaN or infinity."""
     return is_finite(*PRICES, "coalesce(vw, 0)")
@@ -35,11 +31,6 @@ def bar_for_json() -> Column:
     return F.struct("t", *PRICES, "v", *(null_if_zero(name).alias(name) for name in ("vw", "n")))
 
 
-def bar_to_json() -> Column:
-    """A bar as the text of a JSON object."""
-    return F.to_json(bar_for_json(), {"ignoreNullFields": "true"})
-
-
-def bar_from_json(text: Column) -> Column:
-    """The struct of bar columns in the text of a JSON object."""
-    return F.from_json(text, BAR_DDL)
+def json_array_of(bar: Column) -> Column:
+    """An aggregate: the text of the JSON array of a group's bars, in time order."""
+    return F.to_json(F.sort_array(F.collect_list(bar)), {"ignoreNullFields": "true"})

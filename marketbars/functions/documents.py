@@ -5,22 +5,26 @@ and takes any value for a string. A cut-off or mistyped reply must not pass for
 here accept a document only as a whole.
 """
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
 from marketbars.functions.evaluation import let
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_document(text: str, shape: str, is_valid: str) -> str:
     """The one complete JSON value of type `shape` in `text`, if as `doc` it meets `is_valid`; otherwise null.
 
     Declare string members as `variant`, check them with `is_string`, and read them with `string(...)`. Of a
-    repeated member the last value counts, but unless it is a variant, the earlier ones must have its type too.
+    repeated member only the last value counts. `from_json` also checks the types of the earlier ones, so a text
+    that it refuses gets a second try without them.
     """
-    # The wrapper has exactly the keys `doc` and `end` only if the text leaves nothing open and nothing trailing.
-    wrapped = f"""concat('{{"_wrapper":{{"doc":[', {text}, '],"end":null}}}}')"""
-    parsed = f"from_json({wrapped}, '_wrapper map<string, array<{shape}>>, corrupt string', {_STRICT})"
-    whole = "p.corrupt IS NULL AND map_keys(p._wrapper) = array('doc', 'end') AND size(p._wrapper.doc) = 1"
-    return let("p", parsed, f"IF({whole}, get(filter(p._wrapper.doc, doc -> {is_valid}), 0), NULL)")
+    first, second = (
+        f"get(filter({_whole_value(source, shape)}, doc -> {is_valid}), 0)"
+        for source in (text, _without_overridden(text, DataType.fromDDL(shape)))
+    )
+    return f"coalesce({first}, {second})"
 
 
 def is_string(*members: str) -> str:
@@ -31,3 +35,58 @@ def is_string(*members: str) -> str:
 def every(name: str, elements: str, condition: str) -> str:
     """Whether all elements of an array meet a condition on `name`, where a missing array has none."""
     return f"({elements} IS NULL OR forall({elements}, {name} -> {condition}))"
+
+
+def _whole_value(text: str, shape: str) -> str:
+    """An array of the one value that `text` is, or null.
+
+    The text is parsed inside a wrapper, which has exactly its two keys only if the text leaves nothing open and
+    nothing trailing. The second key is a hash of the text, so the text cannot supply it and close the wrapper itself.
+    """
+    end = "string(xxhash64(raw))"
+    wrapped = f"""concat('{{"_wrapper":{{"doc":[', raw, '],"', {end}, '":null}}}}')"""
+    parsed = f"from_json({wrapped}, '_wrapper map<string, array<{shape}>>, corrupt string', {_STRICT})"
+    whole = f"p.corrupt IS NULL AND map_keys(p._wrapper) = array('doc', {end}) AND size(p._wrapper.doc) = 1"
+    return let("raw", text, let("p", parsed, f"IF({whole}, p._wrapper.doc, NULL)"))
+
+
+def _without_overridden(text: str, shape: DataType) -> str:
+    """A JSON text with only the last occurrence of each member of `shape`, or null if it is no JSON value.
+
+    Read as strings, members may have any type and the last one wins. Every JSON string gets a leading `_` before,
+    so that it differs from the text of any other value.
+    """
+    marked = f"""regexp_replace({text}, r'{_STRING}', '"_$1"')"""
+    return let("part0", f"get({_whole_value(marked, 'string')}, 0)", _rebuilt("part0", shape, 1))
+
+
+def _rebuilt(value: str, shape: DataType, depth: int) -> str:
+    part = f"part{depth}"
+    leaf = f"IF(startswith({value}, '_'), {_quoted(value)}, coalesce({value}, 'null'))"
+    match shape:
+        case ArrayType():
+            element = _rebuilt(part, shape.elementType, depth + 1)
+            brackets, pieces = "[]", f"transform(from_json({value}, 'array<string>'), {part} -> {element})"
+        case StructType():
+            members = ", ".join(f"`_{name}`: string" for name in shape.names)
+            rebuilt = (
+                f"""'"{field.name}":' || {_rebuilt(f"{part}.`_{field.name}`", field.dataType, depth + 1)}"""
+                for field in shape
+            )
+            parsed = f"from_json({value}, 'struct<{members}>')"
+            brackets, pieces = "{}", let(part, parsed, f"array({', '.join(rebuilt)})")
+        case MapType():
+            # Maps here hold strings, and their readers take the last entry. So only other values need the search.
+            is_last = f"array_position(reverse({part}.key), entry.key) = size({part}) - place"
+            kept = f"filter({part}, (entry, place) -> startswith(coalesce(entry.value, '_'), '_') OR {is_last})"
+            entry = f"{_quoted('entry.key')} || ':' || {_rebuilt('entry.value', shape.valueType, depth + 1)}"
+            entries = f"map_entries(from_json({value}, 'map<string,string>'))"
+            brackets, pieces = "{}", let(part, entries, f"transform({kept}, entry -> {entry})")
+        case _:
+            return leaf
+    opening, closing = map(repr, brackets)
+    return f"IF(startswith({value}, {opening}), concat({opening}, array_join({pieces}, ','), {closing}), {leaf})"
+
+
+def _quoted(marked: str) -> str:
+    return f"btrim(to_json(array(substr({marked}, 2))), '[]')"

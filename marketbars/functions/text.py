@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUERY_STRING = r'\?[^ \n"]*'
+CREDENTIAL_PARAMETER = r"(?i)(?<=[?&])(?:api_?key|access_token|key|secret|token)=[^&]*&?"
 
 
 def without_query_strings(text: str) -> Column:

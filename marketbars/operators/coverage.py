@@ -1,4 +1,4 @@
-"""How complete the stored history is: holes, bars per job, and active instruments."""
+"""How complete the stored history is: holes, market calendars, bars per job, and active instruments."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import day_of, weekdays_before
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import ONE_DAY, has_valid_label, is_intraday, label_multiplier, label_units_per_day
+from marketbars.operators.ordered import earlier, so_far
 from marketbars.operators.ranges import cut_into_periods, period_of
-from marketbars.schemas import SERIES
+from marketbars.schemas import INSTRUMENT, MARKET, SERIES
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.
 SKETCH_BITS = 14
@@ -18,12 +19,7 @@ def missing_ranges(stored: DataFrame) -> DataFrame:
 
     Crypto is expected on every day and other classes from Monday to Friday; holidays are not known.
     """
-    label = F.col("timeframe")
-    days = (
-        stored.where((F.col("t") > 0) & ((label == ONE_DAY.label) | is_intraday()))
-        .select(*SERIES, day_of("t").alias("day"))
-        .distinct()
-    )
+    days = _stored_days(stored, SERIES)
     holes = days.withColumn("next_day", F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day")))
     first, last = F.date_add("day", 1), F.date_sub("next_day", 1)
     every_day = F.col("asset_class") == "crypto"
@@ -40,6 +36,32 @@ def missing_ranges(stored: DataFrame) -> DataFrame:
     ).where("missing_days > 0")
 
 
+def market_calendars(stored: DataFrame) -> DataFrame:
+    """Per source, class and day, whether the market was open: whether half of its listed instruments have bars.
+
+    An instrument is listed from its first day with bars to its last. Those two days are counted as events and summed
+    along the calendar, so no row is made per instrument and missing day. A day with nothing listed has no row.
+    """
+    present = _stored_days(stored, INSTRUMENT)
+    spans = present.groupBy(*INSTRUMENT).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    events = spans.selectExpr(*MARKET, "stack(2, first, 1, last + 1, -1) AS (day, joined)", "0 AS present")
+    in_order = Window.partitionBy(*MARKET).orderBy("day")
+    # Each day with bars or events stands for itself and the empty days up to the next one.
+    stretches = (
+        events.union(present.selectExpr(*MARKET, "day", "0", "1"))
+        .groupBy(*MARKET, "day")
+        .agg(F.sum("joined").alias("joined"), F.sum("present").alias("present"))
+        .withColumns({"listed": F.sum("joined").over(so_far(in_order)), "next": F.lead("day").over(in_order)})
+        .where("listed > 0")
+    )
+    return (
+        stretches.selectExpr(*MARKET, "listed", "present", "posexplode(sequence(day, next - 1)) AS (place, day)")
+        .selectExpr(*MARKET, "day", "listed", "IF(place = 0, present, 0) AS present")
+        .withColumn("is_open", 2 * F.col("present") >= F.col("listed"))
+        .withColumn("previous_open_day", F.max(F.when(F.col("is_open"), F.col("day"))).over(earlier(in_order)))
+    )
+
+
 def job_coverage(results: DataFrame, stored: DataFrame) -> DataFrame:
     """Per logged job, the bars stored in its range beside the most that the range could hold.
 
@@ -90,3 +112,9 @@ def active_instruments(stored: DataFrame, *, trailing_days: int = 30) -> DataFra
         F.hll_sketch_estimate("sketch").alias("active_day"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias(f"active_{trailing_days}d"),
     )
+
+
+def _stored_days(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's distinct days with a daily or intraday bar."""
+    dated = stored.where((F.col("t") > 0) & ((F.col("timeframe") == ONE_DAY.label) | is_intraday()))
+    return dated.select(*keys, day_of("t").alias("day")).distinct()

@@ -4,9 +4,10 @@
 windows by instrument are safe however many rows it had in the stored table.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import day_of
@@ -65,6 +66,46 @@ def drawdowns(adjusted: DataFrame) -> DataFrame:
     )
 
 
+def trend_backtests(adjusted: DataFrame, rules: Sequence[tuple[int, int]], *, trade_cost: float = 0.001) -> DataFrame:
+    """Per instrument and `(fast, slow)` rule, what holding it while its fast mean is above its slow one would earn.
+
+    A day's close decides what is held over the next day, so nothing looks ahead. Every change is a trade that costs
+    `trade_cost` of the wealth. `wealth` starts at 1, and `worst_ratio` is its lowest share of its peak so far. An
+    instrument with fewer than `slow` days has no row. All rules share one shuffle by instrument.
+    """
+    rounding_margin = 1 + 1e-9
+    day_no = F.row_number().over(day_by_day())
+
+    def mean(days: int) -> Column:
+        return F.avg("adjusted_close").over(day_by_day().rowsBetween(1 - days, 0))
+
+    def signal(fast: int, slow: int) -> Column:
+        held = (F.col("day_no") >= slow) & (F.col(f"mean_{fast}") > F.col(f"mean_{slow}") * rounding_margin)
+        return F.struct(F.lit(fast).alias("fast"), F.lit(slow).alias("slow"), held.eqNullSafe(True).alias("held"))
+
+    means = {f"mean_{days}": mean(days) for rule in rules for days in rule}
+    account = Window.partitionBy("ticker", *MARKET, "fast", "slow").orderBy("day")
+    traded = F.col("held") != F.col("was_held")
+    earned = F.when(F.col("was_held"), F.col("growth")).otherwise(1.0) * F.when(traded, 1 - trade_cost).otherwise(1.0)
+    return (
+        adjusted.withColumns({"day_no": day_no, **means})
+        .select(*INSTRUMENT, "day", "growth", F.inline(F.array(*(signal(*rule) for rule in dict.fromkeys(rules)))))
+        .withColumn("was_held", F.lag("held", default=False).over(account))
+        .withColumn("wealth", F.product(earned).over(so_far(account)))
+        .withColumn("ratio", F.col("wealth") / F.greatest(F.max("wealth").over(so_far(account)), F.lit(1.0)))
+        .groupBy(*INSTRUMENT, "fast", "slow")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(traded).alias("trades"),
+            F.count_if("was_held").alias("days_held"),
+            F.max_by("wealth", "day").alias("wealth"),
+            F.min("ratio").alias("worst_ratio"),
+        )
+        .where("days >= slow")
+        .drop("days")
+    )
+
+
 def top_movers(closes: DataFrame, *, count: int = 10) -> DataFrame:
     """Each day's biggest gainers (`up`) and losers (`down`) from open to close, per source and class."""
     growth = F.col("growth")

@@ -13,6 +13,7 @@ from marketbars.sources.replies import unpack_bars
 
 PAGE = [*JOB, "chunk_no", "page_no"]
 NO_DATA = "no data"
+IS_ERROR_REPLY = "route = 'error' AND response_id IS NOT NULL"
 
 
 def counted_replies(replies: DataFrame) -> DataFrame:
@@ -25,13 +26,13 @@ def job_outcomes(counted: DataFrame) -> DataFrame:
 
     A job is stored whole or not at all: it fails on its first error, on a missing chunk, and when it has no
     bars. A delayed chunk loses only its own bars, but `settled_day` stops before it so that it is fetched
-    again.
+    again. A row without a `response_id` stands for a chunk that got no reply.
     """
     measures = (
         "min(from_day) AS from_day",
         "max(to_day) AS to_day",
-        "min(IF(route = 'error', struct(chunk_no, page_no, reason), NULL)).reason AS first_error",
-        "count(DISTINCT chunk_no) < max(chunk_count) AS incomplete",
+        f"min(IF({IS_ERROR_REPLY}, struct(chunk_no, page_no, reason), NULL)).reason AS first_error",
+        "count(DISTINCT IF(response_id IS NULL, NULL, chunk_no)) < max(chunk_count) AS incomplete",
         "sum(IF(route = 'accepted', bar_count, 0)) AS bars",
         "min(IF(route = 'skipped', from_day, NULL)) AS first_delayed",
         "min(lane) AS lane",

@@ -1,5 +1,6 @@
 """The entry point: from settings and configs to packets, reports and progress in one folder."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from marketbars.schemas import INSTRUMENT, SERIES
 from marketbars.sinks.packets import PacketStore, packet_format
 from marketbars.sources.vendors import Vendor
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CrawlSettings:
@@ -45,7 +48,7 @@ def crawl(
     vendor: Vendor,
     *,
     inherited: DataFrame | None = None,
-    run_id: int | None = None,
+    again: bool = False,
 ) -> DataFrame:
     """Resolve the targets and run one cycle on them. An instrument that many configs name is fetched once.
 
@@ -56,11 +59,11 @@ def crawl(
     series = targets.select(*INSTRUMENT).distinct().withColumn("timeframe", F.lit(settings.timeframe.label))
     packets = PacketStore(spark, f"{settings.folder}/packets", settings.file_format)
     lake = Lake(spark, settings.folder, inherited)
-    cycle = Cycle(
-        lake, vendor, settings.today, backfill_years=settings.backfill_years, packets=packets, run_id=run_id
-    )
-    ok = F.col("ok")
-    return series.join(cycle.run(series), SERIES, "left").select(
+    cycle = Cycle(lake, vendor, settings.today, backfill_years=settings.backfill_years, packets=packets, again=again)
+    outcomes, ok = cycle.run(series), F.col("ok")
+    if alert := lake.digests.read(cycle.run_id).first():
+        log.warning("run %d: %d failed: %s", alert.run_id, alert.failures, alert.digest)
+    return series.join(outcomes, SERIES, "left").select(
         *SERIES,
         F.when(ok, "ok").when(~ok, "failed").otherwise("current").alias("status"),
         F.coalesce("bars", F.lit(0)).alias("bars"),

@@ -1,6 +1,7 @@
 """The daily cycle: find each series' gap, fetch it, store the bars, report, and move the watermarks."""
 
 import logging
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,76 +9,99 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import watermarks
 from marketbars.operators.ranges import split_into_chunks, split_scattered, with_requests
+from marketbars.operators.reports import failure_digests
 from marketbars.plans.ingest import ingest
 from marketbars.plans.lake import Lake
-from marketbars.session import concurrently
+from marketbars.plans.runs import BACKFILL, DAILY, REFETCH, Run, request_digest
+from marketbars.schemas import SERIES
+from marketbars.session import checkpoint, concurrently
 from marketbars.sinks.packets import PacketStore
 from marketbars.sources.vendors import Vendor
 
 log = logging.getLogger(__name__)
 
 
-def daily_run_id(today: date) -> int:
-    """The id of a day's regular run, which starts at 04:00 UTC: `yyyyMMddHHmm` as a number."""
-    return int(f"{today:%Y%m%d}0400")
-
-
+@dataclass
 class Cycle:
-    """One run over all series of a lake.
+    """One run over series of a lake.
 
-    Each step reads what the step before it wrote, and a step that this run has completed is not done again.
-    So a stopped cycle resumes where it was, and starting a finished one changes nothing. To try a day's
-    failures again on the same day, start a cycle with a higher `run_id`.
+    A run is known by its day and by what it is asked to do: its mode, its series or ranges, and its settings. The
+    same request on the same day resumes that run at its first unfinished step, or changes nothing if it is finished.
+    Any other request, or the same one made `again`, is a new run that works out the gaps afresh. Its id is higher
+    than those of all earlier runs, and than `after_run_id`.
     """
 
-    def __init__(
-        self,
-        lake: Lake,
-        vendor: Vendor,
-        today: date,
-        *,
-        backfill_years: int = watermarks.BACKFILL_YEARS,
-        packets: PacketStore | None = None,
-        run_id: int | None = None,
-    ) -> None:
-        self.lake = lake
-        self.vendor = vendor
-        self.today = today
-        self.backfill_years = backfill_years
-        self.packets = packets
-        self.run_id = daily_run_id(today) if run_id is None else run_id
+    lake: Lake
+    vendor: Vendor
+    today: date
+    _: KW_ONLY
+    backfill_years: int = watermarks.BACKFILL_YEARS
+    packets: PacketStore | None = None
+    again: bool = False
+    after_run_id: int = 0
+    _run: Run = field(init=False, repr=False)
+
+    @property
+    def run_id(self) -> int:
+        """The id of the run that was last begun or resumed."""
+        return self._run.run_id
 
     def run(self, series: DataFrame) -> DataFrame:
         """Bring distinct, valid `series` up to yesterday, and return the outcomes of the run's jobs."""
-        self.plan(series)
-        concurrently(self.lake.spark, lambda: self.seed(series), self.fetch)
-        self.store()
-        self.save_watermarks()
-        return self.lake.outcomes.read(self.run_id)
+        self.store_pending(series)
+        return self.close()
 
     def backfill(self, series: DataFrame) -> DataFrame:
         """Run only for those of `series` that have no watermark yet."""
-        return self.run(watermarks.new_series(series, self.lake.current_watermarks()))
+        self.store_pending(series, BACKFILL)
+        return self.close()
 
     def refetch(self, ranges: DataFrame) -> DataFrame:
         """Fetch given ranges again, such as holes or history from before a split. No watermark moves."""
-        self._request(split_scattered(ranges))
-        self.fetch()
-        self.store()
+        chunks = checkpoint(split_scattered(ranges))
+        if self._begin(REFETCH, chunks):
+            self._request(chunks)
+            self._fetch()
+            self._store()
+        return self.close()
+
+    def store_pending(self, series: DataFrame, mode: str = DAILY) -> None:
+        """The first part of a run: plan, seed new series, fetch, and write the bars, reports and outcomes."""
+        if self._begin(mode, series.select(*SERIES)):
+            known = self.lake.current_watermarks()
+            pending = watermarks.pending_ranges(series, known, self.today, self.backfill_years)
+            self._request(split_into_chunks(pending.where("origin = 'none'") if mode == BACKFILL else pending))
+            concurrently(self.lake.spark, lambda: self._seed(series, known), self._fetch)
+            self._store()
+
+    def close(self) -> DataFrame:
+        """The second part: move the watermarks, export them, and write the failure digest. Returns the outcomes."""
+        _close(self.lake, self._run)
         return self.lake.outcomes.read(self.run_id)
 
-    def plan(self, series: DataFrame) -> None:
-        """Write the requests for the pending ranges."""
-        known = self.lake.current_watermarks()
-        self._request(split_into_chunks(watermarks.pending_ranges(series, known, self.today, self.backfill_years)))
+    def _begin(self, mode: str, subjects: DataFrame) -> bool:
+        """Find or enter the run, and say whether its bars are still to be stored."""
+        lake, file_format = self.lake, self.packets and self.packets.file_format
+        request = request_digest(subjects, self.backfill_years, file_format)
+        self._run = lake.runs.begin(self.today, mode, request, again=self.again, after=self.after_run_id)
+        # Another run that stopped after storing its bars is closed first, or they would be fetched twice.
+        for other in lake.runs.all():
+            if other != self._run and not lake.runs.is_closed(other) and lake.outcomes.exists(other.run_id):
+                _close(lake, other)
+        return not lake.outcomes.exists(self.run_id)
+
+    def _request(self, chunks: DataFrame) -> None:
+        if not self.lake.requests.exists(self.run_id):
+            log.info("run %d: planning", self.run_id)
+            run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
+            self.lake.requests.write(with_requests(chunks, self.vendor.lanes).withColumns(run), [self.run_id])
 
-    def seed(self, series: DataFrame) -> None:
+    def _seed(self, series: DataFrame, known: DataFrame) -> None:
         """Save a watermark for each series that has none, which fixes the first day of its backfill."""
-        seeded = watermarks.seed(series, self.lake.current_watermarks(), self.today, self.backfill_years)
-        self.lake.watermarks.write(seeded)
+        if not watermarks.new_series(series, known).isEmpty():
+            self.lake.watermarks.write(watermarks.seed(series, known, self.today, self.backfill_years))
 
-    def fetch(self) -> None:
-        """Land the vendor's raw replies to the planned requests."""
+    def _fetch(self) -> None:
         if not self.lake.replies.exists(self.run_id):
             log.info("run %d: fetching", self.run_id)
             # The day as a constant lets a recorded vendor skip the files of other days.
@@ -85,20 +109,26 @@ class Cycle:
             replies = self.vendor.replies(requests, f"{self.lake.folder}/calls/{self.run_id}")
             self.lake.replies.write(replies, [self.run_id])
 
-    def store(self) -> None:
-        """Write the bars of the successful jobs, with the quarantine, the reports and the outcomes."""
-        if not self.lake.outcomes.exists(self.run_id):
-            log.info("run %d: storing", self.run_id)
-            ingest(self.lake, self.lake.replies.read(self.run_id), [self.run_id], self.packets)
+    def _store(self) -> None:
+        log.info("run %d: storing", self.run_id)
+        ingest(self.lake, self.lake.replies.read(self.run_id), [self.run_id], self.packets)
 
-    def save_watermarks(self) -> None:
-        """Move the watermarks by the written outcomes, which exist only for bars that were written."""
-        log.info("run %d: saving watermarks", self.run_id)
-        outcomes = self.lake.outcomes.read(self.run_id)
-        self.lake.watermarks.write(watermarks.advance(self.lake.current_watermarks(), outcomes))
 
-    def _request(self, chunks: DataFrame) -> None:
-        if not self.lake.requests.exists(self.run_id):
-            log.info("run %d: planning", self.run_id)
-            run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
-            self.lake.requests.write(with_requests(chunks, self.vendor.lanes).withColumns(run), [self.run_id])
+def _close(lake: Lake, run: Run) -> None:
+    """Outcomes exist only for bars that were written, so no watermark passes a bar that is not stored."""
+    if lake.runs.is_closed(run):
+        return
+    log.info("run %d: closing", run.run_id)
+    outcomes = lake.outcomes.read(run.run_id)
+
+    def save_progress() -> None:
+        advanced = watermarks.advance(lake.current_watermarks(), outcomes)
+        if not lake.watermarks.exists() or not advanced.where("last_day IS DISTINCT FROM previous_day").isEmpty():
+            lake.watermarks.write(advanced)
+        lake.progress(run.run_id).write(lake.watermarks.read())
+
+    def save_digest() -> None:
+        lake.digests.write(failure_digests(outcomes.withColumn("result_id", F.lit(0))), [run.run_id])
+
+    concurrently(lake.spark, save_digest, *([] if run.mode == REFETCH else [save_progress]))
+    lake.runs.close(run)

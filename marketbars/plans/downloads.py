@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.text import look_up
 from marketbars.operators import universe
-from marketbars.operators.ordered import latest
-from marketbars.operators.ranges import lane_for
 from marketbars.plans.targets import Listings
-from marketbars.session import checkpoint, output_folder
-from marketbars.sources.fetch import LinkReader, next_listing_page, no_next_page
+from marketbars.sinks.tables import publish
+from marketbars.sources.list_sources import ListSource
 from marketbars.sources.listings import CATALOG, ETF, LOAD, decode_pages
-from marketbars.sources.vendors import LiveVendor
+
+LOOKUP = "lookup"
 
 # The addresses of the vendor's lists and symbol lookup, and of the free list of each index group.
 CATALOG_REQUEST = "/v3/reference/tickers?market=%s&active=true&limit=1000&order=asc"
@@ -56,23 +55,30 @@ def lookup_requests(enabled: DataFrame) -> DataFrame:
     return symbols.withColumn("request", F.format_string(LOOKUP_REQUEST, segment))
 
 
-def download(specs: DataFrame, vendor: LiveVendor, free_urls: Mapping[str, str] = FREE_LIST_URLS) -> Listings:
-    """Fetch what it takes to resolve some specs. The replies are landed in the shared folder."""
+def download(
+    specs: DataFrame, source: ListSource, folder: str, free_urls: Mapping[str, str] = FREE_LIST_URLS
+) -> Listings:
+    """Fetch what it takes to resolve some specs, and land it in `folder`, from where the result reads it.
+
+    The steps run one after the other, because they share the credentials and their pace.
+    """
     enabled = universe.enabled_specs(specs)
+    reply = "http_status", "body", "error"
 
-    def fetch(requests: DataFrame, next_link: LinkReader) -> DataFrame:
-        distinct = requests.select("request", lane_for(vendor.lanes, "request").alias("lane")).distinct()
-        calls = vendor.calls(distinct, next_link, output_folder(specs.sparkSession))
-        return checkpoint(requests.join(latest(calls, ["request", "page_no"], ["attempt"]), "request"))
-
-    def fetch_loads(loads: DataFrame, next_link: LinkReader) -> DataFrame:
-        return fetch(loads, next_link).selectExpr("response_id AS page_id", *LOAD, "cursor_url", "http_status", "body")
-
-    free_pages = fetch_loads(free_list_requests(enabled, free_urls), no_next_page)
-    vendor_pages = fetch_loads(vendor_list_requests(enabled, free_pages), next_listing_page)
-    lookups = fetch(lookup_requests(enabled).drop("config_id").distinct(), no_next_page)
-    return Listings(
-        specs,
-        free_pages.unionByName(vendor_pages),
-        lookups.selectExpr("response_id AS lookup_id", "ticker", "http_status", "body"),
-    )
+    def land_pages(name: str, loads: DataFrame, paged: bool) -> DataFrame:
+        calls = source.pages(loads, paged=paged).withColumnRenamed("response_id", "page_id")
+        return publish(calls.select("page_id", *LOAD, "page_no", "cursor_url", "looped", *reply), f"{folder}/{name}")
+
+    free_pages = land_pages("free_pages", free_list_requests(enabled, free_urls), paged=False)
+    vendor_pages = land_pages("vendor_pages", vendor_list_requests(enabled, free_pages), paged=True)
+    calls = source.lookups(lookup_requests(enabled).drop("config_id").distinct())
+    lookups = publish(calls.selectExpr("response_id AS lookup_id", "ticker", *reply), f"{folder}/lookups")
+    return Listings(specs, free_pages.unionByName(vendor_pages), lookups)
+
+
+def download_log(downloaded: Listings) -> DataFrame:
+    """Per config, each page and lookup that was asked for on its behalf, with the id and status of the reply."""
+    pages = downloaded.pages.selectExpr(*LOAD, "page_no", "page_id AS reply_id", "http_status", "looped")
+    lookups = lookup_requests(universe.enabled_specs(downloaded.specs)).join(downloaded.lookups, "ticker")
+    as_pages = "config_id", f"'{LOOKUP}'", "ticker", "0", "lookup_id", "http_status", "false"
+    return pages.union(lookups.selectExpr(*as_pages))

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.blocks import block_offsets
+from marketbars.plans.bar_table import LandedBars
+from marketbars.plans.runs import RunLog
 from marketbars.schemas import BAR, BAR_DDL, CHUNK_DDL, JOB, SERIES, SERIES_DDL, TABLES
+from marketbars.session import concurrently
+from marketbars.sinks.json_exports import ProgressExport
 from marketbars.sinks.tables import Table
 
 JOB_DDL = f"run_id bigint, {SERIES_DDL}"
@@ -43,12 +47,23 @@ class Lake:
         self.requests = per_run("requests", REQUEST_DDL)
         self.replies = per_run("replies", TABLES["bar_responses"])
         self.quarantine = per_run("quarantine", QUARANTINE_DDL)
-        self.bars = per_run("bars", LANDED_BAR_DDL)
+        self.bars = LandedBars(spark, folder, LANDED_BAR_DDL)
         self.outcomes = per_run("outcomes", OUTCOME_DDL)
         self.reports = per_run("reports", REPORT_DDL, split_by=["report"], sort_by=["ticker"], file_format="json")
         self.totals = per_run("totals", TOTALS_DDL)
+        self.digests = per_run("digests", "run_id bigint, failures bigint, digest string", file_format="json")
+        self.runs = RunLog(spark, f"{folder}/runs")
         self._inherited = inherited
 
+    def progress(self, run_id: int) -> ProgressExport:
+        """The progress files that a run left."""
+        return ProgressExport(self.spark, f"{self.folder}/progress/{run_id}")
+
+    def compact(self) -> None:
+        """Merge what the runs so far wrote, so that readers list few folders. Raw replies are too large to copy."""
+        tables = self.bars, self.requests, self.quarantine, self.outcomes, self.reports, self.totals, self.digests
+        concurrently(self.spark, *(table.compact for table in tables))
+
     def current_watermarks(self) -> DataFrame:
         """The last saved snapshot, or before there is one the inherited watermarks."""
         if self._inherited is None or self.watermarks.exists():

@@ -13,6 +13,9 @@ from marketbars.queries.universe import resolve_groups
 from marketbars.schemas import DEFAULT_ASSET_CLASS, DEFAULT_SOURCE
 from marketbars.sources.tables import read_table
 
+# The days of the fast and of the slow mean.
+TREND_RULES = ((5, 20), (10, 50), (50, 200))
+
 
 def daily_returns(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY) -> DataFrame:
     """Turn stored daily bars into split-adjusted closes and day-to-day growth."""
@@ -24,6 +27,11 @@ def max_drawdown(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_D
     return daily.drawdowns(daily_returns(spark, data_dir, today=today))
 
 
+def backtest_trend_rules(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY) -> DataFrame:
+    """Backtest three moving-average rules over every instrument's split-adjusted history, with trading costs."""
+    return daily.trend_backtests(daily_returns(spark, data_dir, today=today), TREND_RULES)
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten biggest gainers and losers from open to close in each class."""
     return daily.top_movers(inputs.closes(spark, data_dir))

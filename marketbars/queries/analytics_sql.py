@@ -135,3 +135,20 @@ SELECT DISTINCT asset_class, day, count(*) OVER (PARTITION BY asset_class, day)
        count(DISTINCT (source, ticker))
            OVER (PARTITION BY asset_class ORDER BY day RANGE INTERVAL 29 DAY PRECEDING) AS active_30d
 FROM (SELECT DISTINCT {INSTRUMENT}, {BAR_DAY} AS day FROM stored_bars WHERE t > 0)"""
+
+
+def _trend_backtest(fast: int, slow: int) -> str:
+    return f"""(
+    SELECT {INSTRUMENT}, {fast} AS fast, {slow} AS slow, count(*) FILTER (held <> was_held) AS trades,
+           count(*) FILTER (was_held) AS days_held, arg_max(worth, day) AS wealth, min(worth / peak) AS worst_ratio
+    FROM (SELECT *, greatest(max(worth) OVER ({_DAY_BY_DAY}), 1) AS peak
+    FROM (SELECT *, product(if(was_held, growth, 1) * if(held = was_held, 1, 0.999)) OVER ({_DAY_BY_DAY}) AS worth
+    FROM (SELECT *, lag(held, 1, false) OVER ({_DAY_BY_DAY}) AS was_held
+    FROM (SELECT *, row_number() OVER ({_DAY_BY_DAY}) >= {slow}
+                    AND avg(adjusted_close) OVER ({_DAY_BY_DAY} ROWS {fast - 1} PRECEDING)
+                        / avg(adjusted_close) OVER ({_DAY_BY_DAY} ROWS {slow - 1} PRECEDING) > 1 + 1e-9 AS held
+          FROM ({ADJUSTED_RETURNS})))))
+    GROUP BY {INSTRUMENT} HAVING count(*) >= {slow})"""
+
+
+TREND_BACKTESTS = " UNION ALL ".join(_trend_backtest(*rule) for rule in ((5, 20), (10, 50), (50, 200)))

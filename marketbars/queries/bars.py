@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.timeframes import FIVE_MINUTES, Timeframe
-from marketbars.operators import aggregate, quality, ticks
+from marketbars.operators import aggregate, coverage, quality, ticks
 from marketbars.operators.bars import current_bars, fill_gaps, is_usable_bar
 from marketbars.operators.splits import adjust_for_splits
 from marketbars.queries import LAST_RUN_DAY, inputs
@@ -63,6 +63,11 @@ def validate_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     return written.where("verdict = 'quarantined'").select(*SERIES, *VERSION, "t", "faults")
 
 
+def infer_market_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each market's open days from the stored bars, to tell holidays from holes in single series."""
+    return coverage.market_calendars(inputs.stored_bars(spark, data_dir))
+
+
 def reconcile_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the vendor's daily bars against its five-minute bars, to find incomplete days."""
     return quality.reconcile_with_daily(inputs.stored_bars(spark, data_dir), FIVE_MINUTES)

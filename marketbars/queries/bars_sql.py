@@ -132,3 +132,15 @@ SELECT seq, {INSTRUMENT}, price, t AS bar_t, c AS bar_c, price / c AS price_rati
 FROM (SELECT *, epoch_us(ts) AS moment FROM {TRADES})
 ASOF LEFT JOIN (SELECT *, (t + 300000) * 1000 AS moment FROM {CURRENT_BARS}
                 WHERE timeframe = '5min' AND t > 0 AND {positive("c")}) USING ({INSTRUMENT}, moment)"""
+
+MARKET_CALENDARS = f"""
+WITH seen AS (
+    SELECT DISTINCT {INSTRUMENT}, {BAR_DAY} AS day, true AS has_bars FROM stored_bars
+    WHERE t > 0 AND (timeframe = '1d' OR timeframe LIKE '%min' OR timeframe LIKE '%h')),
+listed_days AS (
+    SELECT {INSTRUMENT}, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM seen GROUP BY {INSTRUMENT})
+SELECT *, max(if(is_open, day, NULL)) OVER (PARTITION BY source, asset_class ORDER BY day
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_open_day
+FROM (SELECT source, asset_class, day, count(*) AS listed, count(has_bars) AS present, 2 * present >= listed AS is_open
+      FROM listed_days LEFT JOIN seen USING ({INSTRUMENT}, day) GROUP BY source, asset_class, day)"""

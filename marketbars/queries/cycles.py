@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.watermarks import BACKFILL_YEARS, with_watermarks
+from marketbars.plans.bar_table import BarTable
 from marketbars.plans.crawl import CrawlSettings, crawl
 from marketbars.plans.cycle import Cycle
 from marketbars.plans.ingest import ingest, run_ids
 from marketbars.plans.lake import Lake
-from marketbars.queries import NEXT_RUN_DAY, inputs
+from marketbars.queries import LAST_RUN_DAY, NEXT_RUN_DAY, inputs
 from marketbars.schemas import BAR, JOB, SERIES
-from marketbars.session import output_folder
+from marketbars.session import concurrently, output_folder
 from marketbars.sources.tables import read_table
 from marketbars.sources.vendors import RecordedVendor
 
@@ -44,6 +45,44 @@ def crawl_cycle(
     return finished.select(*SERIES, "from_day", "to_day", "ok", "bars", "last_day")
 
 
+def close_cycle(
+    spark: SparkSession, data_dir: str, *, today: date = NEXT_RUN_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Run one daily cycle, and return what it leaves for others: its progress files and its failure digest.
+
+    `output` tells the two apart. A progress row has a key as `name` and its day as `value`. The digest is named for
+    the day, and is there only if a job failed.
+    """
+    cycle = _cycle(spark, data_dir, output_folder(spark, out_dir), today)
+    cycle.run(inputs.tracked_series(spark, data_dir))
+    progress = cycle.lake.progress(cycle.run_id).read()
+    digest = cycle.lake.digests.read(cycle.run_id).selectExpr("'digest'", "'all'", f"'{today}'", "digest")
+    days = progress.selectExpr("'progress' AS output", "timeframe", "progress_key AS name", "string(last_day) AS value")
+    return days.union(digest)
+
+
+def refetch_ranges(
+    spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Fetch holes and split-stale history again, and store the bars as a new run without moving a watermark.
+
+    The table `current` starts from the stored bars if it is new. Returns it with the run's bars upserted, which are
+    marked as `refetched`.
+    """
+    folder, stored = output_folder(spark, out_dir), inputs.stored_bars(spark, data_dir)
+    lake = Lake(spark, folder, inputs.saved_watermarks(spark, data_dir))
+    vendor = RecordedVendor(read_table(spark, data_dir, "refetch_responses"))
+    cycle = Cycle(lake, vendor, today, after_run_id=stored.agg(F.max("run_id")).first()[0] or 0)
+    table = BarTable(spark, f"{folder}/current")
+    concurrently(
+        spark,
+        lambda: cycle.refetch(inputs.ranges_to_refetch(spark, data_dir, today)),
+        lambda: table.exists() or table.replace(inputs.current_bars(spark, data_dir)),
+    )
+    table.upsert(lake.bars.read(cycle.run_id))
+    return table.read().select(*SERIES, *BAR, (F.col("run_id") == cycle.run_id).alias("refetched"))
+
+
 def backfill_history(
     spark: SparkSession, data_dir: str, *, today: date = NEXT_RUN_DAY, out_dir: str | None = None
 ) -> DataFrame:
@@ -77,11 +116,7 @@ def resume_stopped_cycle(
     The restarts know only what is on disk. Returns what is stored per series, which equals one clean cycle.
     """
     folder, series = output_folder(spark, out_dir), inputs.tracked_series(spark, data_dir)
-    stopped = _cycle(spark, data_dir, folder, today)
-    stopped.plan(series)
-    stopped.seed(series)
-    stopped.fetch()
-    stopped.store()
+    _cycle(spark, data_dir, folder, today).store_pending(series)
     for _ in range(2):
         _cycle(spark, data_dir, folder, today).run(series)
     lake = Lake(spark, folder)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `marketbars.queries.cycles`."""
 
-from marketbars.queries.inputs_sql import BAR, INSTRUMENT, SERIES
-from marketbars.queries.progress_sql import SERIES_WATERMARKS, chunks_of, pending_of, watermarks_of
+from marketbars.queries.inputs_sql import BAR, CURRENT_BARS, INSTRUMENT, SAVED_WATERMARKS, SERIES
+from marketbars.queries.progress_sql import REFETCH_CHUNKS, SERIES_WATERMARKS, chunks_of, pending_of, watermarks_of
 from marketbars.queries.replies_sql import LABELLED_REPLIES, LANDED_BARS, bars_of
 from marketbars.queries.universe_sql import TARGETS
 
@@ -64,3 +64,34 @@ SELECT {SERIES}, count(*) AS bars, sum(v)::BIGINT AS volume, min(t) AS first_t,
 FROM {_STORED} JOIN after7 USING ({SERIES}) GROUP BY ALL"""
 
 INGESTED_BARS = f"SELECT run_id, {SERIES}, {BAR} FROM {LANDED_BARS}"
+
+PROGRESS_AND_DIGEST = f"""
+{_first_cycle(SERIES_WATERMARKS)},
+moved AS (
+    SELECT concat_ws(':', {INSTRUMENT}) AS progress_key, timeframe, j.last_day
+    FROM jobs7 j JOIN before7 b USING ({SERIES}) WHERE ok OR b.last_day IS NULL),
+failures AS (
+    SELECT {SERIES}, coalesce(first(reason ORDER BY from_day, page_no) FILTER (route = 'error'),
+                              if(bool_or(route IS NULL), 'incomplete', 'no data')) AS why
+    FROM answers7 SEMI JOIN (FROM jobs7 WHERE NOT ok) USING ({SERIES}) GROUP BY {SERIES})
+SELECT 'progress' AS output, timeframe, progress_key AS name, last_day::VARCHAR AS value
+FROM (FROM moved UNION ALL FROM {SAVED_WATERMARKS} ANTI JOIN moved USING (progress_key, timeframe))
+UNION ALL
+SELECT 'digest', 'all', '2025-11-07',
+       if(len(entries) <= 6, array_to_string(entries, '; '),
+          concat(array_to_string(entries[:5], '; '), ' (+', len(entries) - 5, ' more)'))
+FROM (SELECT list(concat(ticker, ': ', why) ORDER BY {SERIES}) AS entries FROM failures) WHERE len(entries) > 0"""
+
+BARS_AFTER_REFETCH = f"""
+WITH answers AS MATERIALIZED (
+    FROM (SELECT {SERIES}, chunk_no, from_day, to_day FROM ({REFETCH_CHUNKS}))
+    LEFT JOIN (FROM {LABELLED_REPLIES.replace("bar_responses", "refetch_responses")}
+               QUALIFY response_id = max(response_id) OVER (PARTITION BY {SERIES}, from_day, to_day, page_no))
+         USING ({SERIES}, from_day, to_day)
+    QUALIFY bool_and(coalesce(route, 'error') <> 'error') OVER (PARTITION BY {SERIES})),
+fetched AS (
+    SELECT {SERIES}, {BAR} FROM {bars_of("(FROM answers WHERE route = 'accepted')")}
+    QUALIFY row_number() OVER (PARTITION BY {SERIES}, t ORDER BY chunk_no DESC, page_no DESC, position DESC) = 1)
+SELECT *, true AS refetched FROM fetched
+UNION ALL
+SELECT {SERIES}, {BAR}, false FROM {CURRENT_BARS} ANTI JOIN fetched USING ({SERIES}, t)"""

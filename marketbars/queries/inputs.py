@@ -1,10 +1,13 @@
 """The views of a data folder that several jobs start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.functions.timeframes import Timeframe
-from marketbars.operators import bars, daily, ticks, watermarks
+from marketbars.operators import bars, coverage, daily, splits, ticks, watermarks
 from marketbars.plans.targets import Listings
+from marketbars.schemas import SERIES
 from marketbars.sources.tables import read_table, read_tables
 
 
@@ -43,6 +46,13 @@ def saved_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarks.readable_entries(read_table(spark, data_dir, "progress_entries"))
 
 
+def ranges_to_refetch(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    """The holes in the stored history, and the history that a later split has made stale."""
+    stored, span = stored_bars(spark, data_dir), [*SERIES, "from_day", "to_day"]
+    stale = splits.stale_ranges(stored, read_table(spark, data_dir, "splits"), today)
+    return coverage.missing_ranges(stored).select(*span).union(stale.select(*span))
+
+
 def listings(spark: SparkSession, data_dir: str) -> Listings:
     """The configs, with the lists and lookups that they downloaded."""
     return Listings(*read_tables(spark, data_dir, "asset_specs", "listing_pages", "ticker_lookups"))

@@ -10,7 +10,7 @@ from marketbars.operators import coverage, ranges, splits, watermarks
 from marketbars.queries import LAST_RUN_DAY, inputs
 from marketbars.schemas import SERIES
 from marketbars.session import cached, concurrently, output_folder
-from marketbars.sinks.json_exports import export_watermarks
+from marketbars.sinks.json_exports import ProgressExport
 from marketbars.sinks.tables import publish, publish_all
 from marketbars.sources.fetch import Pacing
 from marketbars.sources.setup_files import decode_progress_files, progress_rows
@@ -40,9 +40,9 @@ def import_watermarks(
 
 def write_watermarks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Export the readable watermarks as JSON objects from key to day, per timeframe, and read them back."""
-    exported = export_watermarks(inputs.saved_watermarks(spark, data_dir), f"{output_folder(spark, out_dir)}/progress")
-    entries = F.explode(F.from_json("value", "map<string,string>")).alias("progress_key", "last_day")
-    return exported.select("timeframe", entries).select("progress_key", "timeframe", F.col("last_day").cast("date"))
+    export = ProgressExport(spark, f"{output_folder(spark, out_dir)}/progress")
+    export.write(inputs.saved_watermarks(spark, data_dir))
+    return export.read()
 
 
 def lookup_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     folder = output_folder(spark, out_dir)
     advanced = watermarks.advance(inputs.saved_watermarks(spark, data_dir), read_table(spark, data_dir, "job_results"))
     snapshot = publish(advanced, f"{folder}/watermarks")
-    export_watermarks(snapshot, f"{folder}/progress")
+    ProgressExport(spark, f"{folder}/progress").write(snapshot)
     return snapshot
 
 
@@ -145,9 +145,7 @@ def plan_split_refetch(
 
 def plan_refetch_chunks(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY) -> DataFrame:
     """Unite the holes and the stale history of each series into one job, in chunks that ask for no day twice."""
-    stored, span = inputs.stored_bars(spark, data_dir), [*SERIES, "from_day", "to_day"]
-    stale = splits.stale_ranges(stored, read_table(spark, data_dir, "splits"), today)
-    return ranges.split_scattered(coverage.missing_ranges(stored).select(*span).union(stale.select(*span)))
+    return ranges.split_scattered(inputs.ranges_to_refetch(spark, data_dir, today))
 
 
 def _pending(spark: SparkSession, data_dir: str, today: date) -> DataFrame:

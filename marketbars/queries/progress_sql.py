@@ -47,15 +47,16 @@ def chunks_of(ranges: str) -> str:
 IMPORTED_WATERMARKS = f"""
 WITH entries AS (
     SELECT file_id, unnest(json_keys(doc)) AS progress_key, unnest(json_extract_string(doc, '$.*')) AS text,
-           generate_subscripts(json_keys(doc), 1) AS place
+           unnest(json_type(doc, '$.*')) AS kind, generate_subscripts(json_keys(doc), 1) AS place
     FROM (SELECT file_id, {json_or_null("content")} AS doc FROM setup_files WHERE kind = 'progress')
-    WHERE json_type(doc) = 'OBJECT' AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.*')))
+    WHERE json_type(doc) = 'OBJECT'),
+last_entries AS (FROM entries QUALIFY place = max(place) OVER (PARTITION BY file_id, progress_key))
 SELECT file_id, progress_key,
        CASE WHEN progress_key LIKE '%:%:%' THEN split_part(progress_key, ':', 1) END AS source,
        CASE WHEN progress_key LIKE '%:%:%' THEN split_part(progress_key, ':', 2) END AS asset_class,
        regexp_replace(progress_key, '^[^:]*:[^:]*:', '') AS ticker,
        '5min' AS timeframe, {real_day("text")} AS last_day
-FROM entries QUALIFY place = max(place) OVER (PARTITION BY file_id, progress_key)"""
+FROM last_entries QUALIFY bool_and(kind IN ('VARCHAR', 'NULL')) OVER (PARTITION BY file_id)"""
 
 READABLE_WATERMARKS = f"FROM {SAVED_WATERMARKS}"
 

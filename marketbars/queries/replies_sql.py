@@ -52,12 +52,6 @@ def bars_of(replies: str) -> str:
 
 ROUTES = f"SELECT response_id, route, reason FROM {LABELLED_REPLIES}"
 
-ENVELOPES = f"""
-SELECT response_id, doc ->> 'ticker' AS stated_ticker, (doc ->> 'resultsCount')::BIGINT AS stated_count,
-       len(elements) AS bars, list_min(json_extract_string(doc, '$.results[*].t')::BIGINT[]) AS first_t,
-       list_max(json_extract_string(doc, '$.results[*].t')::BIGINT[]) AS last_t
-FROM {LABELLED_REPLIES} WHERE well_formed"""
-
 CONFORMED_BARS = f"SELECT response_id, position, {BAR} FROM {bars_of(LABELLED_REPLIES)}"
 
 JOB_OUTCOMES = f"""

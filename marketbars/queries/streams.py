@@ -41,13 +41,9 @@ def stream_lane_errors(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
 
 def stream_settled_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Publish five-minute bars from a trade stream once each has settled, and set late trades aside.
-
-    Ticks land in the order of their reporting. One that is dated after its report waits for its own time,
-    so that it cannot close buckets which others may still join.
-    """
-    arrival = F.unix_micros(F.greatest("reported_at", "ts"))
-    return replay(read_table(spark, data_dir, "ticks"), arrival, SettledBars, output_folder(spark, out_dir))
+    """Publish five-minute bars from a trade stream once each has settled, and set late trades aside."""
+    ticks = read_table(spark, data_dir, "ticks")
+    return replay(ticks, F.unix_micros("reported_at"), SettledBars, output_folder(spark, out_dir))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

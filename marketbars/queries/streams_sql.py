@@ -22,7 +22,8 @@ WINDOW so_far AS (PARTITION BY run_id ORDER BY window_end_ms)"""
 
 SETTLED_BARS = f"""
 WITH timely AS (FROM {TRADES} WHERE epoch_us(reported_at) - epoch_us(ts) <= 600000000)
-FROM ({bars_from("timely", "5min")}) WHERE (t + 900000) * 1000 <= (SELECT max(epoch_us(ts)) FROM timely)"""
+FROM ({bars_from("timely", "5min")})
+WHERE (t + 900000) * 1000 <= (SELECT max(epoch_us(least(ts, reported_at))) FROM timely)"""
 
 HOURLY_BARS = rolled_up("5min", "1h")
 

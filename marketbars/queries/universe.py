@@ -13,6 +13,7 @@ from marketbars.schemas import INSTRUMENT
 from marketbars.session import checkpoint, output_folder
 from marketbars.sinks.tables import publish
 from marketbars.sources import listings
+from marketbars.sources.list_sources import RecordedLists
 from marketbars.sources.setup_files import decode_symbol_files
 from marketbars.sources.tables import read_table
 
@@ -82,11 +83,22 @@ def plan_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (
         downloads.free_list_requests(enabled)
         .unionByName(downloads.vendor_list_requests(enabled, read_table(spark, data_dir, "listing_pages")))
-        .unionByName(lookups.withColumn("kind", F.lit("lookup")))
+        .unionByName(lookups.withColumn("kind", F.lit(downloads.LOOKUP)))
     )
     return requests.groupBy("kind", "subject", "request").agg(F.count("*").alias("configs"))
 
 
+def download_listings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Fetch the symbol lists and lookups that the configs need, free lists first, following next-page links.
+
+    The recorded tables stand in for the servers. The replies are landed with their bodies, ready to resolve targets
+    from. Returns one row per config and page asked for; `looped` marks a page whose link had been followed before.
+    """
+    specs, pages, lookups = inputs.listings(spark, data_dir)
+    downloaded = downloads.download(specs, RecordedLists(pages, lookups), output_folder(spark, out_dir))
+    return downloads.download_log(downloaded)
+
+
 def follow_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the next-page links of each download, to order its pages and show lost pages and loops."""
     return universe.page_chains(_pages(spark, data_dir, *listings.PAGED_KINDS))

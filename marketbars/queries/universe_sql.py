@@ -192,3 +192,38 @@ SELECT {INSTRUMENT},
 FROM ({DISTINCT_TARGETS}) w
 FULL JOIN (SELECT {INSTRUMENT}, count(DISTINCT timeframe) AS timeframes FROM tracked_series GROUP BY ALL) t
      USING ({INSTRUMENT})"""
+
+DOWNLOADED_PAGES = f"""
+WITH RECURSIVE served AS MATERIALIZED (
+    SELECT DISTINCT config_id, kind, subject, cursor_url, page_id, http_status, link
+    FROM listing_pages
+    LEFT JOIN (SELECT page_id, nullif(doc ->> 'next_url', '') AS link FROM {_VENDOR_PAGES} WHERE sound) USING (page_id)
+    QUALIFY page_id = max(page_id) OVER (PARTITION BY config_id, kind, subject, cursor_url)),
+free AS (
+    SELECT config_id, kind, subject FROM {_NAMED_GROUPS}
+    JOIN (VALUES ('sp500', 'csv'), ('nasdaq100', 'wiki_table'), ('dji', 'wiki_template')) AS lists(subject, kind)
+      ON group_name = subject),
+filled AS (
+    SELECT config_id, subject AS group_name FROM free JOIN served USING (config_id, kind, subject)
+    WHERE cursor_url IS NULL AND page_id IN (SELECT page_id FROM ({CSV_CONSTITUENTS})
+        UNION SELECT page_id FROM ({TABLE_SYMBOLS}) UNION SELECT page_id FROM ({TEMPLATE_SYMBOLS}))),
+wanted AS MATERIALIZED (
+    FROM free
+    UNION SELECT config_id, 'etf', subject
+          FROM {_NAMED_GROUPS} ANTI JOIN filled USING (config_id, group_name) JOIN {_FUNDS} USING (group_name)
+    UNION SELECT config_id, 'catalog', market FROM {_ENABLED} WHERE 'all' IN group_names),
+asked AS (
+    SELECT config_id, kind, subject, []::VARCHAR[] AS cursors, page_id, http_status, link
+    FROM wanted LEFT JOIN (FROM served WHERE cursor_url IS NULL) USING (config_id, kind, subject)
+    UNION ALL
+    SELECT a.config_id, a.kind, a.subject, list_append(a.cursors, a.link), s.page_id, s.http_status, s.link
+    FROM asked a LEFT JOIN served s
+      ON s.config_id = a.config_id AND s.kind = a.kind AND s.subject = a.subject AND s.cursor_url = a.link
+    WHERE a.link IS NOT NULL AND NOT list_contains(a.cursors, a.link))
+SELECT config_id, kind, subject, len(cursors)::INT AS page_no, page_id AS reply_id, http_status,
+       coalesce(list_contains(cursors, link), false) AS looped
+FROM asked
+UNION ALL
+SELECT config_id, 'lookup', ticker, 0, lookup_id, http_status, false
+FROM (SELECT DISTINCT config_id, unnest(tickers) AS ticker FROM {_ENABLED} WHERE must_validate)
+LEFT JOIN (FROM ticker_lookups QUALIFY lookup_id = max(lookup_id) OVER (PARTITION BY ticker)) USING (ticker)"""

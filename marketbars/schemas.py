@@ -38,6 +38,10 @@ TABLES = {
         f"response_id bigint, run_id bigint, run_day date, {SERIES_DDL}, {CHUNK_DDL}, page_no int, "
         "lane bigint, http_status int, body string, error string, received_at timestamp"
     ),
+    "refetch_responses": (
+        f"response_id bigint, {SERIES_DDL}, from_day date, to_day date, page_no int, "
+        "http_status int, body string, error string, received_at timestamp"
+    ),
     "asset_specs": (
         "spec_id bigint, config_id bigint, source string, asset_class string, enabled boolean, "
         "group_names array<string>, tickers array<string>, must_validate boolean"

@@ -24,6 +24,10 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}")) or []
         return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
 
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._child(name))
+
     def create(self, name: str) -> None:
         """Create a folder, with its parents."""
         self._files.mkdirs(self._child(name))

@@ -1,41 +1,58 @@
-"""Exports of bars and watermarks as JSON documents, each of a bounded size."""
+"""Exports of bars and watermarks as JSON."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions.bar_text import bar_for_json
-from marketbars.functions.days import day_of
-from marketbars.schemas import BAR, MARKET, SERIES
-from marketbars.sinks.tables import Table, publish
+from marketbars.functions.bar_text import bar_for_json, json_array_of
+from marketbars.functions.days import day_of, parse_day
+from marketbars.schemas import BAR, BAR_DDL, SERIES, SERIES_DDL, WATERMARK_KEY
+from marketbars.sinks.tables import Table
+from marketbars.sources.setup_files import decode_progress_files
 
 
 def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
-    """Write a JSON line per series and UTC day, whose member `bars` is the array of its bars in time order.
+    """Write a folder per series, whose files have a line per UTC day: the JSON array of its bars in time order.
 
-    The bars must be current, which bounds a day, and must fit JSON. Returns one row per object as read back,
-    with its `position` in its array and its number of `members`.
+    The bars must be current, so that a day has at most one per time, and must fit JSON. Returns one row per object
+    as read back, with its `position` in its array and its number of `members`.
     """
-    days = bars.groupBy("ticker", "timeframe", day_of("t").alias("day"), *MARKET)
-    arrays = days.agg(F.sort_array(F.collect_list(bar_for_json())).alias("bars"))
-    members = " + ".join(f"int(bar.{name} IS NOT NULL)" for name in BAR)
+    spark = bars.sparkSession
+    days = bars.withColumn("day", day_of("t"))
+    # A stated number of tasks is kept however small the data is; each of the many files takes time to open.
+    ranges = days.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *SERIES, "day")
+    arrays = ranges.groupBy(*SERIES, "day").agg(json_array_of(bar_for_json()).alias("value"))
+    table = Table(spark, path, f"{SERIES_DDL}, value string", split_by=SERIES, file_format="text")
+    table.write(arrays.sortWithinPartitions(*SERIES, "day"))
+    members = " + ".join(f"int({name} IS NOT NULL)" for name in BAR)
     return (
-        publish(arrays, path, split_by=["asset_class"], file_format="json")
-        .selectExpr("*", "posexplode(bars) AS (position, bar)")
-        .selectExpr(*SERIES, "day", "position", "bar.*", f"{members} AS members")
+        table.read()
+        .selectExpr(*SERIES, f"posexplode_outer(from_json(value, 'array<struct<{BAR_DDL}>>')) AS (position, bar)")
+        .select(*SERIES, day_of("bar.t").alias("day"), "position", "bar.*")
+        .withColumn("members", F.expr(members))
     )
 
 
-def export_watermarks(watermarks: DataFrame, path: str, *, keys_per_object: int = 100_000) -> DataFrame:
-    """Write each timeframe's watermarks as JSON objects from key to day, the form of a progress file.
+class ProgressExport:
+    """Watermarks as progress files, in a folder per timeframe. Each file is one whole JSON object from key to day."""
 
-    Many keys are spread over several objects, one per line. Returns the lines as `value`.
-    """
-    count = watermarks.count()
-    shard = F.pmod(F.xxhash64("progress_key"), F.lit(count // keys_per_object + 1))
-    entries = F.sort_array(F.collect_list(F.struct("progress_key", F.col("last_day").cast("string"))))
-    objects = watermarks.groupBy("timeframe", shard).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-    lines = objects.select("timeframe", "value")
-    table = Table(lines.sparkSession, path, lines.schema, split_by=["timeframe"], file_format="text")
-    table.write(lines)
-    # The text reader learns the other columns from folder names, of which an empty export has none.
-    return table.read() if count else lines
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        layout = {"split_by": ["timeframe"], "file_format": "text", "max_file_rows": 1}
+        self._files = Table(spark, path, "timeframe string, value string", **layout)
+
+    def exists(self) -> bool:
+        """Whether an export has been completed here."""
+        return self._files.exists()
+
+    def write(self, watermarks: DataFrame, *, keys_per_file: int = 100_000) -> None:
+        """Replace the export. The keys are dealt by hash over as many files as their number needs."""
+        file_no = F.pmod(F.xxhash64("progress_key"), F.lit(watermarks.count() // keys_per_file + 1))
+        entries = F.sort_array(F.collect_list(F.struct("progress_key", F.col("last_day").cast("string"))))
+        objects = watermarks.groupBy("timeframe", file_no).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
+        self._files.write(objects)
+
+    def read(self) -> DataFrame:
+        """The watermarks, through the decoder of all progress files. A corrupt file fails the read."""
+        files = self._files.read().selectExpr("0 AS file_id", "timeframe AS path", "value AS content")
+        entries = "IF(state = 'ok', entries, raise_error(concat('corrupt progress file for ', path)))"
+        rows = decode_progress_files(files).selectExpr("path AS timeframe", f"inline({entries})")
+        return rows.select(*WATERMARK_KEY, parse_day("day_text").alias("last_day"))

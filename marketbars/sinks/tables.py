@@ -3,11 +3,11 @@
 Every write goes to a new folder `version=N` and counts once Spark has marked it with `_SUCCESS`. A stopped
 write therefore changes nothing, a job may read the table that it is replacing, and earlier versions stay
 readable. Nothing is deleted here; `superseded` tells a retention job what it may remove. A table has one
-writer at a time.
+writer at a time. Readers look at no version before the last one that replaced the whole table.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,41 @@ from marketbars.sinks.folders import Folder, literal
 
 # Marks a version that replaces everything before it.
 _WHOLE = "_WHOLE"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "true"}
+
+WRITE_OPTIONS = {
+    "ignoreNullFields": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Tasks move their own files into place. That is safe here, as a version is not read before it is complete.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # No checksum file beside each local file. Without its native library Hadoop starts a process for every file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def next_version(folder: Folder) -> int:
+    """The number after that of the last `version=N` in a folder, complete or not."""
+    return max(map(_version_of, folder.glob("version=*")), default=0) + 1
+
+
+def load_folders(
+    spark: SparkSession,
+    root: Folder,
+    names: Iterable[str],
+    schema: StructType,
+    levels: Sequence[str],
+    file_format: str,
+    **options: str,
+) -> DataFrame:
+    """The rows in some folders of a table's versions, with their `version`. `levels` come from the folder names."""
+    schema = StructType(list(schema)).add("version", "integer")
+    paths = [literal(f"{root.path}/{name}") for name in names if root.glob(f"{literal(name)}/[!_.]*")]
+    if not paths:
+        return spark.read.schema(schema).parquet()
+    rows = spark.read.load(paths, file_format, schema, basePath=root.path, **options)
+    # Spark writes an empty string in a folder name as null. Key columns are never null.
+    texts = [name for name in levels if schema[name].dataType == StringType()]
+    return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
 
 
 class VersionedTable(ABC):
@@ -41,35 +75,36 @@ class VersionedTable(ABC):
 
     def superseded(self) -> list[str]:
         """The paths of complete versions that reading no longer depends on."""
-        needed = set(map(_version_of, self._current_folders())) | (self._live_versions() & self._marked(_WHOLE))
-        return [f"{self.folder.path}/version={n}" for n in sorted(self._marked("_SUCCESS") - needed)]
-
-    def _marked(self, marker: str) -> set[int]:
-        return set(map(_version_of, self.folder.glob(f"version=*/{marker}")))
-
-    def _live_versions(self) -> set[int]:
-        complete = self._marked("_SUCCESS")
-        first = max(complete & self._marked(_WHOLE), default=0)
-        return {version for version in complete if version >= first}
+        whole = (version for version in self._live_versions() if self._has(version, _WHOLE))
+        needed = {*map(_version_of, self._current_folders()), *whole}
+        complete = set(map(_version_of, self.folder.glob("version=*/_SUCCESS")))
+        return [f"{self.folder.path}/version={version}" for version in sorted(complete - needed)]
+
+    def _has(self, version: int, name: str) -> bool:
+        return self.folder.exists(f"version={version}/{name}")
+
+    def _live_versions(self) -> Iterator[int]:
+        """The complete versions from the newest back to the last that replaced the whole table."""
+        for version in sorted(map(_version_of, self.folder.glob("version=*")), reverse=True):
+            if self._has(version, "_SUCCESS"):
+                yield version
+                if self._has(version, _WHOLE):
+                    return
 
     def _load(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("version", "integer")
-        reader = self.spark.read.format(self._format).schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.folder.path)
-        rows = reader.load([literal(f"{self.folder.path}/{name}") for name in folders])
-        # Spark writes an empty string in a folder name as null. Key columns are never null.
-        texts = [name for name in self._levels if self.schema[name].dataType == StringType()]
-        return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
-
-    def _add_version(self, rows: DataFrame, markers: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-        version = f"version={max(map(_version_of, self.folder.glob('version=*')), default=0) + 1}"
+        return load_folders(self.spark, self.folder, folders, self.schema, self._levels, self._format)
+
+    def _add_version(
+        self, rows: DataFrame, markers: Sequence[str] = (), sort_by: Sequence[str] = (), max_file_rows: int = 0
+    ) -> None:
+        version = f"version={next_version(self.folder)}"
         for marker in markers:
             self.folder.create(f"{version}/{marker}")
         rows = rows.to(self.schema)
         if sort_by:
             rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *sort_by)
-        rows.write.save(f"{self.folder.path}/{version}", self._format, "append", self._levels, **_WRITE_OPTIONS)
+        writer = rows.write.options(maxRecordsPerFile=max_file_rows, **WRITE_OPTIONS)
+        writer.save(f"{self.folder.path}/{version}", self._format, "append", self._levels)
 
 
 class Table(VersionedTable):
@@ -89,18 +124,26 @@ class Table(VersionedTable):
         split_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        max_file_rows: int = 0,
     ) -> None:
         super().__init__(spark, path, schema, [*partition_by, *split_by], file_format)
         self._partition_by = partition_by
-        self._sort_by = sort_by
+        self._layout = {"sort_by": sort_by, "max_file_rows": max_file_rows}
 
     def write(self, rows: DataFrame, replacing: Iterable[int] = ()) -> None:
         """Replace the partitions that `rows` has, and those numbered in `replacing` even if it has none."""
-        self._add_version(rows, [self._partition(number) for number in replacing], self._sort_by)
+        self._add_version(rows, [self._partition(number) for number in replacing], **self._layout)
 
     def write_whole(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._add_version(rows, [_WHOLE], self._sort_by)
+        self._add_version(rows, [_WHOLE], **self._layout)
+
+    def compact(self) -> None:
+        """Rewrite the current partitions, the empty ones too, as one version, which supersedes all others."""
+        folders = self._current_folders()
+        if len(set(map(_version_of, folders))) > 1:
+            partitions = (name.partition("/")[2] for name in folders)
+            self._add_version(self._load(folders), [_WHOLE, *partitions], **self._layout)
 
     def read(self, partition: int | None = None) -> DataFrame:
         """The current rows of one numbered partition, or of the table; none if nothing was written yet."""
@@ -110,49 +153,66 @@ class Table(VersionedTable):
         """Whether one numbered partition, or anything at all, has been written."""
         return bool(self._current_folders(partition))
 
+    def partitions(self) -> list[int]:
+        """The numbers of the partitions that have been written, the empty ones too."""
+        return sorted(int(name.rpartition("=")[2]) for name in self._current_folders())
+
     def _partition(self, number: int) -> str:
         (name,) = self._partition_by
         return f"{name}={number:d}"
 
     def _current_folders(self, partition: int | None = None) -> list[str]:
         levels = [f"{name}=*" for name in self._partition_by] if partition is None else [self._partition(partition)]
-        live = self._live_versions()
-        oldest_first = sorted(self.folder.glob("/".join(["version=*", *levels])), key=_version_of)
-        newest = {name.partition("/")[2]: name for name in oldest_first if _version_of(name) in live}
+        newest = {}
+        for version in self._live_versions():
+            for name in self.folder.glob("/".join([f"version={version}", *levels])):
+                newest.setdefault(name.partition("/")[2], name)
+            if newest and (partition is not None or not levels):
+                break
         return list(newest.values())
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which an upsert costs only as much as the rows that it changes.
 
-    Changes are written beside what is there and merged on reading. Once `fold_at` versions have piled up,
-    the next upsert writes the merged table instead.
+    Changes are written beside what is there and merged on reading: by default the newest row of a key counts, or
+    else `merge` makes one row of all that a key has. Once `fold_at` versions have piled up, the next upsert writes
+    the merged table instead.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], fold_at: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        fold_at: int = 16,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         super().__init__(spark, path, schema, levels=(), file_format="parquet")
-        self._key = key
+        self._merge = merge or (lambda rows: latest(rows, key, ["version"]))
         self._fold_at = fold_at
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, given once per key. Repeating the last upsert changes nothing."""
-        folders = self._current_folders()
-        if len(folders) < self._fold_at:
-            self._add_version(changes)
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, given once per key. A stream passes its `batch_id`, so that a repeated batch is added only once."""
+        folders, markers = self._current_folders(), [] if batch_id is None else [f"_BATCH_{batch_id}"]
+        if folders and markers and self._has(_version_of(folders[0]), *markers):
+            # A stream commits its state only when its batch has been computed.
+            changes.write.format("noop").mode("append").save()
+        elif len(folders) < self._fold_at:
+            self._add_version(changes, markers)
         else:
-            newest = changes.to(self.schema).withColumn("version", F.lit(_version_of(folders[-1]) + 1))
-            self._add_version(latest(self._load(folders).unionByName(newest), self._key, ["version"]), [_WHOLE])
+            newest = changes.to(self.schema).withColumn("version", F.lit(_version_of(folders[0]) + 1))
+            self._add_version(self._merge(self._load(folders).unionByName(newest)), [_WHOLE, *markers])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         folders = self._current_folders()
         rows = self._load(folders)
-        return (latest(rows, self._key, ["version"]) if len(folders) > 1 else rows).drop("version")
+        return (self._merge(rows) if len(folders) > 1 else rows).drop("version")
 
     def _current_folders(self) -> list[str]:
-        return [f"version={version}" for version in sorted(self._live_versions())]
+        return [f"version={version}" for version in self._live_versions()]
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:

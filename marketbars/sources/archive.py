@@ -1,5 +1,8 @@
 """An archive of packets, in which only a file's path tells whose bars it holds."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from marketbars.functions.timeframes import LABEL_PATTERN
 from marketbars.operators.bars import with_defaults
 from marketbars.operators.ordered import latest
 from marketbars.schemas import BAR, BAR_DDL, BAR_KEY, DEFAULT_SOURCE, SERIES
-from marketbars.sources.files import WHOLE_TREE
+from marketbars.sinks.folders import Folder
+from marketbars.sinks.packets import FORMATS, PacketStore
+from marketbars.sources.files import WHOLE_TREE, read_folder
 
 # CLASS/TICKER/TICKER_LABEL_DAYS.ENDING. Old names have no label; they are from when all bars were minutes.
 _PACKET_PATH = rf"/([^/]+)/([^/]+)/\2_(?:({LABEL_PATTERN})_)?{DAY_PATTERN}(?:_to_{DAY_PATTERN})?\.([a-z]+)\z"
@@ -21,14 +26,22 @@ _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _CSV_LINE = ",".join(_INTEGER if name in INTEGER_COLUMNS else _DECIMAL for name in BAR)
 _CSV_PACKET = rf"\A(?:\r?\n)*+{CSV_HEADER}(?:(?:\r?\n)++{_CSV_LINE})*+(?:\r?\n)*+\z"
+_NO_PACKET = "not a packet path"
+
+
+class Archive(NamedTuple):
+    """The `bars` of an archive, and the `path` and `reason` of each file that was `rejected`."""
+
+    bars: DataFrame
+    rejected: DataFrame
 
 
 def decode_packet_files(files: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per CSV or JSON file, its series and its `bars`, or the `reason` why the whole file is rejected."""
     json_bars = parse_document("content", f"array<struct<{BAR_DDL}>>", every("bar", "doc", "bar IS NOT NULL"))
     bars = f"CASE ending WHEN 'csv' THEN {_csv_bars()} WHEN 'json' THEN {json_bars} END"
-    reason = """
-        CASE WHEN ending NOT IN ('csv', 'json') THEN 'not a packet path'
+    reason = f"""
+        CASE WHEN ending NOT IN ('csv', 'json') THEN '{_NO_PACKET}'
              WHEN content IS NULL THEN 'no content'
              WHEN bars IS NULL THEN concat('malformed ', ending)
         END"""
@@ -38,20 +51,37 @@ def decode_packet_files(files: DataFrame, source: str = DEFAULT_SOURCE) -> DataF
 
 def archived_bars(decoded: DataFrame) -> DataFrame:
     """One bar per series and time, with its `file_id`: from the newest file, and there the last one."""
-    return _newest(decoded.selectExpr("*", "posexplode(bars)").select("*", "col.*"))
+    return _newest(_one_row_per_bar(decoded))
 
 
-def archived_parquet_bars(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Like `archived_bars`, for the Parquet packets under a folder."""
+def read_archive(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> Archive:
+    """Read all packets under a folder, in any format: one bar per series and time, and the files that were rejected.
+
+    The folder holds either named files, of which the newest wins, or the packets of a `PacketStore`.
+    """
+    if Folder(spark, folder).exists("manifest"):
+        stores = (PacketStore(spark, folder, file_format).read() for file_format in FORMATS)
+        bars = latest(reduce(DataFrame.union, stores), BAR_KEY, ["packet", *BAR]).select(*SERIES, *BAR)
+        return Archive(with_defaults(bars), spark.createDataFrame([], "path string, reason string"))
+
+    texts = decode_packet_files(read_folder(spark, folder, "*.{csv,json}"), source)
+    others = _with_series(read_folder(spark, folder).where("path NOT RLIKE '[.](csv|json)$'"), source)
+    strays = others.where("ending != 'parquet'").select("path", F.lit(_NO_PACKET).alias("reason"))
     reader = spark.read.schema(BAR_DDL).options(pathGlobFilter="*.parquet", **WHOLE_TREE)
-    bars = reader.parquet(folder).selectExpr(
+    columnar = reader.parquet(folder).selectExpr(
         "*",
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.row_index AS pos",
     )
-    return _newest(_with_series(bars, source).where("ending = 'parquet'"))
+    named = _with_series(columnar, source).where("ending = 'parquet'")
+    bars = _newest(_one_row_per_bar(texts).unionByName(named, allowMissingColumns=True))
+    return Archive(bars.drop("file_id"), texts.select("path", "reason").dropna().union(strays))
+
+
+def _one_row_per_bar(decoded: DataFrame) -> DataFrame:
+    return decoded.selectExpr("*", "posexplode(bars)").select("*", "col.*")
 
 
 def _with_series(rows: DataFrame, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import count, groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,11 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketbars.functions.numbers import JSON_NUMBER
-from marketbars.functions.text import QUERY_STRING
+from marketbars.functions.text import CREDENTIAL_PARAMETER, QUERY_STRING
 
 CALL_DDL = (
     "page_no int, attempt int, cursor_url string, http_status int, body string, error string, "
-    "response_id bigint, retryable boolean, received_at timestamp"
+    "response_id bigint, retryable boolean, looped boolean, received_at timestamp"
 )
 # Calls are handed to Spark once they hold about this many characters.
 _BATCH_CHARS = 8_000_000
@@ -55,6 +55,9 @@ Fetch = Callable[[Call], Reply]
 # Takes the body of an HTTP 200 and gives the next page's address, if any. Raises ValueError if it is malformed.
 LinkReader = Callable[[str], str | None]
 
+# What a link that a request has followed before leads to: an error, the end of the request, or the next page.
+LoopRule = Literal["fail", "stop", "follow"]
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -80,13 +83,13 @@ def fetch_pages(
     *,
     lanes: int,
     pacing: Pacing = Pacing(),
-    follow_repeated_links: bool = False,
+    on_loop: LoopRule = "fail",
 ) -> DataFrame:
     """One row per call made for `requests`, which have an address in `request` and a `lane`.
 
     A page is tried again (`retryable`) after a transport error, an HTTP 429 or a malformed body. Errors
-    become rows, without the query strings that may hold a credential. A link that a request has followed
-    before counts as an error too, which ends a loop.
+    become rows, without the query strings that may hold a credential. A page whose link the request has
+    followed before is `looped`.
 
     The rows keep the request's columns, except an optional `context`. Rows that differ only there are one
     request, and the fetch function gets their contexts as a sorted iterator.
@@ -98,7 +101,7 @@ def fetch_pages(
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, chars = [], 0
         for request in _requests(batches, identity):
-            for row in _calls(request, fetch, next_link, pacing, follow_repeated_links):
+            for row in _calls(request, fetch, next_link, pacing, on_loop):
                 rows.append(row)
                 chars += len(row["body"] or "") + 1000
                 if chars >= _BATCH_CHARS:
@@ -126,7 +129,7 @@ def next_bar_page(body: str) -> str | None:
 
 
 def next_listing_page(body: str) -> str | None:
-    """The link in a page of the vendor's catalog or of a fund's holdings."""
+    """The link in a page of the vendor's catalog or of a fund's holdings, or in a bare envelope."""
     page = _parse_object(body)
     _expect(page, str, "next_url")
     return page.get("next_url")
@@ -142,28 +145,26 @@ def _requests(batches: Iterable[pa.RecordBatch], identity: list[str]) -> Iterato
         yield dict(zip(identity, values), context=(row.get("context") for row in alike))
 
 
-def _calls(
-    request: dict, fetch: Fetch, next_link: LinkReader, pacing: Pacing, follow_repeated_links: bool
-) -> Iterator[dict]:
+def _calls(request: dict, fetch: Fetch, next_link: LinkReader, pacing: Pacing, on_loop: LoopRule) -> Iterator[dict]:
     cursor, followed = None, set()
     for page_no in count():
         for attempt in range(1, pacing.attempts + 1):
             reply = _try_fetch(fetch, Call(cursor or request["request"], request, page_no, attempt))
             link, retryable = _judge(reply, next_link)
-            if link in followed:
-                reply, link, retryable = Reply(None, error="next-page links form a loop"), None, True
-            position = {"page_no": page_no, "attempt": attempt, "cursor_url": cursor}
+            if (looped := link in followed) and on_loop == "fail":
+                reply, retryable = Reply(None, error="next-page links form a loop"), True
+            address = cursor and re.sub(CREDENTIAL_PARAMETER, "", cursor)
+            position = {"page_no": page_no, "attempt": attempt, "cursor_url": address, "looped": looped}
             yield request | position | reply._asdict() | {"retryable": retryable, "received_at": datetime.now(UTC)}
             again = retryable and attempt < pacing.attempts
             if rest := max(pacing.call_gap, pacing.retry_gap if again else 0):
                 pacing.sleep(rest)
             if not again:
                 break
-        if not link:
+        if not link or looped and on_loop != "follow":
             return
         cursor = link
-        if not follow_repeated_links:
-            followed.add(link)
+        followed.add(link)
 
 
 def _try_fetch(fetch: Fetch, call: Call) -> Reply:

@@ -17,9 +17,9 @@ WHOLE_TREE = {
 }
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every visible, non-empty file under a folder, with the time when it was `modified_at`."""
-    files = spark.read.format("binaryFile").options(**WHOLE_TREE).load(path)
+def read_folder(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The visible, non-empty files under a folder that match `names`, each with the time when it was `modified_at`."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=names, **WHOLE_TREE).load(path)
     return files.selectExpr(
         "xxhash64(path) AS file_id", "path", "modificationTime AS modified_at", "string(content) AS content"
     )

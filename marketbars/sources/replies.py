@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketbars.functions.days import end_ms, start_ms
 from marketbars.functions.documents import every, is_string, parse_document
 from marketbars.functions.evaluation import with_computed
 from marketbars.functions.numbers import JSON_NUMBER
-from marketbars.functions.text import without_query_strings
+from marketbars.functions.text import names_where, without_query_strings
 from marketbars.operators.bars import with_defaults
+from marketbars.schemas import BAR, PRICES
 
 # Volume and trade count come as integers, decimals, exponents or quoted numbers, so they are read as text.
 _BODY_SHAPE = """struct<
@@ -31,7 +33,8 @@ def decode_replies(replies: DataFrame) -> DataFrame:
 
     `route` is `accepted` for status OK, `skipped` for DELAYED, and otherwise `error` with a `reason`; errors
     keep their body for the quarantine. `well_formed` tells whether the reply was an HTTP 200 whose whole body
-    could be decoded. Only then are `results`, `stated_ticker` and `stated_count` filled.
+    could be decoded. Only then are `results`, `stated_ticker` and `stated_count` filled. An accepted reply may have
+    a `link` to its next page.
     """
     good_bars = every("bar", "doc.results", f"bar IS NOT NULL AND {_is_count('bar.v')} AND {_is_count('bar.n')}")
     is_valid = f"{is_string('doc.status', 'doc.ticker', 'doc.next_url')} AND {good_bars}"
@@ -42,6 +45,7 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         f"{_REASON} AS reason",
         f"IF({_ROUTE} = 'error', body, NULL) AS body",
         "document IS NOT NULL AS well_formed",
+        f"IF({_ROUTE} = 'accepted', string(document.next_url), NULL) AS link",
         "string(document.ticker) AS stated_ticker",
         "document.resultsCount AS stated_count",
         "coalesce(array_size(document.results), 0) AS bar_count",
@@ -59,6 +63,43 @@ def unpack_bars(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     return with_defaults(elements.selectExpr(*keep, "position", *members))
 
 
+def raw_bars(replies: DataFrame) -> DataFrame:
+    """One row per `response_id` and `position` in the well-formed replies, with the bar as the vendor sent it.
+
+    Missing members are null. Volume and trade count are `v_text` and `n_text`, character for character as in the
+    body, with `v_quoted` and `n_quoted`. A JSON parser would respell numbers, so they are made strings before it
+    sees them, behind a `#` that no well-formed quoted number has.
+    """
+    distinct = replies.where("http_status = 200").select("response_id", "http_status", "body", "error").distinct()
+    sound = decode_replies(distinct.withColumn("text", F.col("body"))).where("well_formed")
+    quoted = rf"""regexp_replace(text, r'("(?:[vn]|\\u00(?:76|6[eE]))"\s*:\s*)({JSON_NUMBER})', '$1"#$2"')"""
+    # As strings, the members accept any earlier value that a later one overrides.
+    members = ", ".join(f"{name}: string" for name in BAR)
+    results = f"from_json(from_json({quoted}, 'results string').results, 'array<struct<{members}>>')"
+    elements = with_computed(sound, spelt=results).selectExpr("response_id", "posexplode(spelt) AS (position, bar)")
+    return elements.selectExpr(
+        "response_id",
+        "position",
+        "bigint(bar.t) AS t",
+        *(f"double(bar.{name}) AS {name}" for name in (*PRICES, "vw")),
+        *(f"trim(LEADING '#' FROM bar.{name}) AS {name}_text" for name in "vn"),
+        *(f"(bar.{name} NOT LIKE '#%') IS TRUE AS {name}_quoted" for name in "vn"),
+    )
+
+
+def typing_losses(raw: DataFrame) -> DataFrame:
+    """Per raw bar, the fraction of its volume that typing cuts off, and the members that it fills in with 0."""
+    volume = "coalesce(double(v_text), 0)"
+    missing = {name: F.col(name).isNull() for name in ("t", *PRICES)} | {"v": F.col("v_text").isNull()}
+    return raw.select(
+        "response_id",
+        "position",
+        *(f"{name}_{part}" for name in "vn" for part in ("text", "quoted")),
+        F.expr(f"{volume} - bigint({volume})").alias("v_lost"),
+        names_where(missing).alias("zero_filled"),
+    )
+
+
 def contradictions(decoded: DataFrame) -> DataFrame:
     """Accepted replies whose count, ticker, range or order of bars is not what they or the request say."""
     bounds = {"from_ms": start_ms("from_day"), "to_ms": end_ms("to_day")}

@@ -1,14 +1,14 @@
 """Where replies come from: a live vendor behind a fetch function, or a recording of its earlier replies."""
 
 import logging
+import math
 from dataclasses import dataclass
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.numbers import floor_div
 from marketbars.functions.text import without_query_strings
 from marketbars.operators.ordered import top
 from marketbars.schemas import JOB, SERIES
@@ -20,11 +20,14 @@ from marketbars.sources.fetch import (
     Call,
     Fetch,
     LinkReader,
+    LoopRule,
     Pacing,
     Reply,
     fetch_pages,
     next_bar_page,
+    next_listing_page,
 )
+from marketbars.sources.replies import decode_replies
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +48,8 @@ class Vendor(Protocol):
 class LiveVendor:
     """Makes the calls from the executors, one task per credential.
 
-    A lane may work for hours, so the calls are landed in waves of `wave_size` requests per lane. A lost executor
-    or a stopped job then costs at most one wave.
+    A lane may work for hours, so the calls are landed in waves of about `wave_size` requests per lane. A lost
+    executor or a stopped job then costs at most one wave.
     """
 
     fetch: Fetch
@@ -62,20 +65,20 @@ class LiveVendor:
         """`calls` for requests for bars."""
         return self.calls(requests, next_bar_page, folder)
 
-    def calls(self, requests: DataFrame, next_link: LinkReader, folder: str) -> DataFrame:
+    def calls(self, requests: DataFrame, next_link: LinkReader, folder: str, on_loop: LoopRule = "fail") -> DataFrame:
         """Make those of some distinct requests that have not landed in `folder` yet, and return all its calls."""
 
         def make(due: DataFrame) -> DataFrame:
-            return fetch_pages(due, self.fetch, next_link, lanes=self.lanes, pacing=self.pacing)
+            return fetch_pages(due, self.fetch, next_link, lanes=self.lanes, pacing=self.pacing, on_loop=on_loop)
 
         schema = f"{requests.schema.toDDL()}, wave bigint, {CALL_DDL}"
         landed = Table(requests.sparkSession, folder, schema, partition_by=["wave"])
         first_wave = next(wave for wave in count() if not landed.exists(wave))
-        turn = F.row_number().over(Window.partitionBy("lane").orderBy("request")) - 1
-        waiting = requests.join(landed.read(), requests.columns, "left_anti")
-        queued = checkpoint(waiting.withColumn("wave", floor_div(turn, self.wave_size) + first_wave))
-        for wave in range(first_wave, first_wave + queued.select("wave").distinct().count()):
-            landed.write(make(queued.where(F.col("wave") == wave)), [wave])
+        waiting = checkpoint(requests.join(landed.read(), requests.columns, "left_anti"))
+        waves = math.ceil(waiting.count() / (self.lanes * self.wave_size))
+        for wave in range(first_wave, first_wave + waves):
+            due = waiting.where(F.pmod(F.hash("request"), F.lit(waves)) == wave - first_wave)
+            landed.write(make(due.withColumn("wave", F.lit(wave))), [wave])
             log.info("landed wave %d in %s", wave, folder)
         # A lane's calls run in turn, so time and lane identify one.
         return landed.read().withColumn("response_id", F.unix_micros("received_at") * MAX_LANES + F.col("lane"))
@@ -83,14 +86,14 @@ class LiveVendor:
 
 @dataclass(frozen=True)
 class RecordedVendor:
-    """Answers from a `bar_responses` table, to repeat past cycles without spending calls."""
+    """Answers from a `bar_responses` or `refetch_responses` table, to repeat past runs without spending calls."""
 
     recording: DataFrame
     lanes: int = 3
 
     def replies(self, requests: DataFrame, folder: str) -> DataFrame:
-        """The replies recorded on a request's day for its chunk, or a transport error if there are none."""
-        chunk = ["run_day", *SERIES, "from_day", "to_day"]
+        """The replies recorded for a request's chunk, on its day if they have one; or a row without a reply."""
+        chunk = [name for name in ("run_day", *SERIES, "from_day", "to_day") if name in self.recording.columns]
         answers = self.recording.drop("run_id", "chunk_no", "chunk_count", "lane")
         error = F.when(F.col("response_id").isNull(), NOT_RECORDED).otherwise(without_query_strings("error"))
         return requests.join(answers, chunk, "left").withColumns(
@@ -101,13 +104,14 @@ class RecordedVendor:
 def replay_calls(recording: DataFrame, pacing: Pacing = NO_WAITS) -> DataFrame:
     """Make a recording's requests again, call by call, to see what a retry policy does with its replies.
 
-    The replies that a request can be given, as many per page as there are attempts, stream through its lane's
-    task beside it. A recording is finite, so its links are followed even where they repeat.
+    Bodies are judged where they are scanned. A lane's task gets only their envelopes, as many per page as there are
+    attempts, and the bodies join the calls afterwards. A recording is finite, so repeated links are followed.
     """
     request = [*JOB, "chunk_no"]
     lanes = recording.groupBy(*request).agg(F.min("lane").alias("lane"))
-    recorded = recording.select(*request, "page_no", *Reply._fields).distinct()
-    usable = top(recorded, [*request, "page_no"], ["response_id"], pacing.attempts)
+    envelope = F.expr("IF(well_formed, to_json(struct(link AS next_url)), NULL)")
+    judged = decode_replies(recording).withColumn("body", envelope).select(*request, "page_no", *Reply._fields)
+    usable = top(judged.distinct(), [*request, "page_no"], ["response_id"], pacing.attempts)
     requests = usable.join(lanes, request).select(
         *request,
         "lane",
@@ -115,7 +119,8 @@ def replay_calls(recording: DataFrame, pacing: Pacing = NO_WAITS) -> DataFrame:
         F.struct("page_no", "rank", *Reply._fields).alias("context"),
     )
     tasks = recording.sparkSession.sparkContext.defaultParallelism
-    return fetch_pages(requests, _replay, next_bar_page, lanes=tasks, pacing=pacing, follow_repeated_links=True)
+    calls = fetch_pages(requests, _replay, next_listing_page, lanes=tasks, pacing=pacing, on_loop="follow")
+    return calls.drop("body").join(recording.select("response_id", "body").distinct(), "response_id", "left")
 
 
 def _replay(call: Call) -> Reply:

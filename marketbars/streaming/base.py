@@ -1,16 +1,15 @@
 """What all streaming jobs share: a folder with their tables and checkpoints, and a way to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketbars.schemas import TABLES
-from marketbars.session import configured
+from marketbars.session import DISK_STATE, configured
 from marketbars.sinks.tables import KeyedTable
 
 
@@ -19,18 +18,14 @@ def read_landed(spark: SparkSession, path: str, table: str, **options: str) -> D
     return spark.readStream.schema(TABLES[table]).options(recursiveFileLookup="true", **options).parquet(path)
 
 
-def without_nearby_copies(rows: DataFrame, identity: str) -> DataFrame:
-    """Keep one row per `identity` in each Arrow batch of a scan task.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The stream must be written in update mode.
 
-    A stream's `dropDuplicates` has no map-side step, so without this a flood of copies would all be shuffled to
-    one task.
+    This is an aggregate because a stream's `dropDuplicates` has no map-side step, and would shuffle a flood of
+    copies to one task. In a stream the current time is that of the batch, and is the same if the batch is repeated.
     """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
-
-    return rows.mapInArrow(thin, rows.schema)
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
 
 
 class StreamJob(ABC):
@@ -50,8 +45,11 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, settings: Mapping[str, str] | None = None, **trigger) -> list[StreamingQuery]:
-        """Start the job with a Spark trigger, such as `processingTime="1 minute"`, and SQL settings of its own."""
-        with configured(self.spark, settings or {}):
+        """Start the job with a Spark trigger, such as `processingTime="1 minute"`, and SQL settings of its own.
+
+        State is kept in RocksDB, in as many partitions as the session has for shuffles at the first start.
+        """
+        with configured(self.spark, {**DISK_STATE, **(settings or {})}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers().items()
@@ -68,39 +66,40 @@ class StreamJob(ABC):
                 query.stop()
 
 
-class UpsertJob(StreamJob):
-    """A streaming aggregate whose changed rows are upserted into a table after each batch.
+class TallyJob(StreamJob):
+    """Sums up a stream by `key`, counting each row once however late or often it comes.
 
-    By default no row is too late, so the job remembers every id and group that it has seen. A `horizon`
-    such as `"7 days"` bounds that state, and rows that are later than this may then be ignored.
+    No row is too late, so the state remembers every row and grows with the stream. Each batch adds the tally of its
+    new rows to a table, without reading what is there.
     """
 
     key: Sequence[str]
 
-    def __init__(self, stream: DataFrame, folder: str, horizon: str | None = None) -> None:
-        super().__init__(stream, folder)
-        self.horizon = horizon
+    @abstractmethod
+    def counted(self) -> DataFrame:
+        """The rows of the stream that count, with their id and no more columns than `shares` needs."""
 
     @abstractmethod
-    def aggregate(self) -> DataFrame:
-        """The streaming aggregate, with one row per `key`."""
+    def shares(self, rows: DataFrame) -> DataFrame:
+        """Each counted row as a tally of its own."""
+
+    def merge(self, tallies: DataFrame) -> DataFrame:
+        """One tally per `key` from several. By default all other columns are added up."""
+        amounts = (name for name in self.table.schema.names if name not in self.key)
+        return tallies.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))
 
     @cached_property
     def table(self) -> KeyedTable:
-        """The table that holds the aggregate's current rows."""
-        return KeyedTable(self.spark, f"{self.folder}/table", self.aggregate().schema, self.key)
+        """The table of the tallies."""
+        schema = self.shares(self.counted()).schema
+        return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key, merge=self.merge)
+
+    def apply(self, new_rows: DataFrame, batch_id: int) -> None:
+        """Take in the rows that a batch brings for the first time. Applying the last batch again changes nothing."""
+        self.table.upsert(self.merge(self.shares(new_rows)), batch_id)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        table = self.table
-        writer = self.aggregate().writeStream.outputMode("update")
-        return {"table": writer.foreachBatch(lambda changes, _: table.upsert(changes))}
+        return {"table": first_sightings(self.counted()).writeStream.outputMode("update").foreachBatch(self.apply)}
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-    def once(self, rows: DataFrame, identity: str, event_time: str) -> DataFrame:
-        """Drop rows whose `identity` was seen before, in this batch or an earlier one."""
-        rows = without_nearby_copies(rows, identity)
-        if self.horizon is None:
-            return rows.dropDuplicates([identity])
-        return rows.withWatermark(event_time, self.horizon).dropDuplicates([identity, event_time])

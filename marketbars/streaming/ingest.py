@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.operators.joins import join_coarse
+from marketbars.operators.ordered import latest
 from marketbars.operators.outcomes import bars_to_store, counted_replies, job_outcomes
 from marketbars.plans.ingest import run_ids
 from marketbars.plans.lake import LANDED_BAR_DDL, OUTCOME_DDL, QUARANTINE_DDL
@@ -21,6 +22,9 @@ class IncrementalIngest(StreamJob):
     Every reply is decoded once and kept. A batch judges again just the jobs that it brings replies for, so a
     job stays `incomplete`, without bars, until its last chunk has come, and a later attempt may still
     overturn it. An outcome names the batch whose bars are the job's current ones.
+
+    A batch reads the replies and outcomes of its own runs only. Other runs' outcomes are read just when it
+    takes back a success, to find the watermark that the series had without it.
     """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
@@ -31,7 +35,8 @@ class IncrementalIngest(StreamJob):
         self._replies = Table(spark, f"{folder}/replies", reply_ddl, split_by=["run_id"], **per_batch)
         self._bars = Table(spark, f"{folder}/bars", f"{LANDED_BAR_DDL}, batch_id bigint", **per_batch)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_DDL, ["response_id"])
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", f"{OUTCOME_DDL}, batch_id bigint", JOB)
+        outcome_ddl = f"{OUTCOME_DDL}, batch_id bigint"
+        self._outcomes = Table(spark, f"{folder}/outcomes", outcome_ddl, split_by=["run_id"], **per_batch)
         self.watermarks = KeyedTable(spark, f"{folder}/watermarks", f"{SERIES_DDL}, last_day date", SERIES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -42,26 +47,40 @@ class IncrementalIngest(StreamJob):
         stamp = F.lit(batch_id).cast("bigint")
         self._replies.write(decoded.withColumn("batch_id", stamp), [batch_id])
         landed = self._replies.read(batch_id)
-        replies = self._replies.read().where(F.col("run_id").isin(run_ids(landed)))
-        touched = join_coarse(replies, landed.select(*JOB).distinct(), JOB, "left_semi")
+        in_own_runs = F.col("run_id").isin(run_ids(landed))
+        touched = join_coarse(self._replies.read().where(in_own_runs), landed.select(*JOB).distinct(), JOB, "left_semi")
         with cached(counted_replies(touched)) as counted, cached(job_outcomes(counted)) as outcomes:
             concurrently(
                 self.spark,
                 lambda: self._bars.write(bars_to_store(counted, outcomes).withColumn("batch_id", stamp), [batch_id]),
                 lambda: self.quarantine.upsert(landed.where("route = 'error'").dropDuplicates(["response_id"])),
             )
-            self.outcomes.upsert(outcomes.withColumn("batch_id", stamp))
-        history = self.outcomes.read().join(landed.select(*SERIES).distinct(), SERIES, "left_semi")
-        self.watermarks.upsert(history.groupBy(*SERIES).agg(F.max("settled_day").alias("last_day")))
+            self._outcomes.write(outcomes.withColumn("batch_id", stamp), [batch_id])
+        self._move_watermarks(self._outcomes.read(batch_id), self._outcomes.read().where(in_own_runs))
+
+    def _move_watermarks(self, judged: DataFrame, ever_judged: DataFrame) -> None:
+        def of_touched_series(rows: DataFrame) -> DataFrame:
+            return rows.join(judged, SERIES, "left_semi")
+
+        once_settled = ever_judged.where("ok").selectExpr(*JOB, "settled_day AS once_settled")
+        if judged.join(once_settled, JOB).where("(settled_day >= once_settled) IS NOT TRUE").isEmpty():
+            days = judged.select(*SERIES, "settled_day").union(of_touched_series(self.watermarks.read()))
+        else:
+            days = of_touched_series(self.outcomes())
+        self.watermarks.upsert(days.groupBy(*SERIES).agg(F.max("settled_day").alias("last_day")))
+
+    def outcomes(self) -> DataFrame:
+        """How each job stands."""
+        return latest(self._outcomes.read(), JOB, ["batch_id"])
 
     def bars(self) -> DataFrame:
         """The bars of the jobs that stand as successful."""
-        current = self._bars.read().join(self.outcomes.read().where("ok"), [*JOB, "batch_id"], "left_semi")
+        current = self._bars.read().join(self.outcomes().where("ok"), [*JOB, "batch_id"], "left_semi")
         return current.drop("batch_id")
 
     def read(self) -> DataFrame:
         """Per series: its successful and failed jobs, its stored bars and their volume, and its watermark."""
         counts = F.count_if("ok").alias("successes"), F.count_if(~F.col("ok")).alias("failures")
-        jobs = self.outcomes.read().groupBy(*SERIES).agg(*counts)
+        jobs = self.outcomes().groupBy(*SERIES).agg(*counts)
         stored = self.bars().groupBy(*SERIES).agg(F.count("*").alias("bars"), F.sum("v").alias("volume"))
         return jobs.join(stored, SERIES, "left").fillna(0).join(self.watermarks.read(), SERIES, "left")

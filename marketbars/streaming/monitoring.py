@@ -2,23 +2,31 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.operators.ordered import so_far
 from marketbars.operators.watermarks import offered_day
-from marketbars.schemas import SERIES
-from marketbars.streaming.base import UpsertJob
+from marketbars.schemas import SERIES, SERIES_DDL
+from marketbars.sinks.tables import KeyedTable
+from marketbars.streaming.base import StreamJob, TallyJob
 
 
-class LiveWatermarks(UpsertJob):
+class LiveWatermarks(StreamJob):
     """The latest completed day of every series. A maximum is immune to repeats, so no ids are kept."""
 
-    key = SERIES
+    def __init__(self, stream: DataFrame, folder: str) -> None:
+        super().__init__(stream, folder)
+        self.table = KeyedTable(self.spark, f"{folder}/table", f"{SERIES_DDL}, last_day date", SERIES)
 
-    def aggregate(self) -> DataFrame:
-        return self.stream.where("ok").groupBy(*SERIES).agg(F.max(offered_day()).alias("last_day"))
+    def writers(self) -> dict[str, DataStreamWriter]:
+        days = self.stream.where("ok").groupBy(*SERIES).agg(F.max(offered_day()).alias("last_day"))
+        return {"table": days.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-class RunProgress(UpsertJob):
+class RunProgress(TallyJob):
     """Each run's cumulative results at the end of every quarter of an hour in which it made progress.
 
     The table holds each quarter's own counts, so a late result changes one row; `read` accumulates them.
@@ -26,19 +34,17 @@ class RunProgress(UpsertJob):
 
     key = ("run_id", "window_end_ms")
 
-    def aggregate(self) -> DataFrame:
-        results = self.stream.select("result_id", "run_id", "finished_at", "ok", "bars")
-        return (
-            self.once(results, "result_id", "finished_at")
-            .groupBy("run_id", F.window("finished_at", "15 minutes"))
-            .agg(
-                F.count("*").alias("done"),
-                F.count_if("ok").alias("succeeded"),
-                F.count_if(~F.col("ok")).alias("failed"),
-                F.sum(F.when(F.col("ok"), F.col("bars")).otherwise(0)).alias("bars"),
-            )
-            .withColumn("window_end_ms", F.unix_millis("window.end"))
-            .drop("window")
+    def counted(self) -> DataFrame:
+        return self.stream.select("result_id", "run_id", "finished_at", "ok", "bars")
+
+    def shares(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("quarter", F.window("finished_at", "15 minutes")).selectExpr(
+            "run_id",
+            "unix_millis(quarter.end) AS window_end_ms",
+            "1L AS done",
+            "bigint(ok) AS succeeded",
+            "bigint(NOT ok) AS failed",
+            "IF(ok, bars, 0) AS bars",
         )
 
     def read(self) -> DataFrame:
@@ -47,22 +53,20 @@ class RunProgress(UpsertJob):
         return self.table.read().select(*self.key, *totals)
 
 
-class LaneErrors(UpsertJob):
+class LaneErrors(TallyJob):
     """Each credential's calls and errors over 15 minutes, every 5 minutes."""
 
     key = ("lane", "window_start_ms")
 
-    def aggregate(self) -> DataFrame:
-        calls, status = self.stream.select("response_id", "lane", "http_status", "received_at"), F.col("http_status")
-        counts = {
-            "calls": F.count("*"),
-            "rate_limited": F.count_if(status == 429),
-            "transport_errors": F.count_if(status.isNull()),
-            "other_errors": F.count_if(~status.isin(200, 429)),
-        }
-        return (
-            self.once(calls, "response_id", "received_at")
-            .groupBy("lane", F.window("received_at", "15 minutes", "5 minutes"))
-            .agg(*(count.alias(name) for name, count in counts.items()))
-            .select("lane", F.unix_millis("window.start").alias("window_start_ms"), *counts)
+    def counted(self) -> DataFrame:
+        return self.stream.select("response_id", "lane", "http_status", "received_at")
+
+    def shares(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("quarter", F.window("received_at", "15 minutes", "5 minutes")).selectExpr(
+            "lane",
+            "unix_millis(quarter.start) AS window_start_ms",
+            "1L AS calls",
+            "bigint(http_status <=> 429) AS rate_limited",
+            "bigint(http_status IS NULL) AS transport_errors",
+            "bigint((http_status NOT IN (200, 429)) IS TRUE) AS other_errors",
         )

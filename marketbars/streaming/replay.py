@@ -5,14 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.session import DISK_STATE, configured
+from marketbars.session import configured
 from marketbars.sinks.folders import Folder
 from marketbars.streaming.base import StreamJob
 
-# Every state partition costs files in every batch, so their number follows the size of the input.
-_ROWS_PER_STATE_PARTITION = 100_000
-# Beyond this many rows, state is kept on disk instead of on the executors' heaps.
-_MAX_HEAP_STATE_ROWS = 5_000_000
 # A mounted file system renames atomically. Spark's default way of doing so starts several processes per file there.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -35,7 +31,7 @@ def replay(
     it resumes from its checkpoints, catches up and stops, as it would on a schedule.
     """
     spark, arrival = table.sparkSession, arrival.cast("double")
-    rows, first, last = table.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
     share = F.try_divide(arrival - F.lit(first), F.lit(last) - F.lit(first))
     delivery = F.least(F.floor(share * deliveries), F.lit(deliveries - 1))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
@@ -48,10 +44,5 @@ def replay(
         for number in range(deliveries):
             for name in files.glob(f"waiting/delivery={number}"):
                 files.rename(name, f"landed/{number}")
-                job.catch_up(_state_settings(spark, rows))
+                job.catch_up()
     return job.read()
-
-
-def _state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    partitions = min(rows // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return {"spark.sql.shuffle.partitions": str(partitions)} | (DISK_STATE if rows > _MAX_HEAP_STATE_ROWS else {})

@@ -1,24 +1,29 @@
 """Streaming jobs on the trade feed."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.functions.days import MINUTE_MS
+from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import EPOCH_ALIGNED_MS, FIVE_MINUTES, Timeframe
 from marketbars.operators.aggregate import finish_bars, trade_measures, trade_order
 from marketbars.operators.ordered import latest, so_far
 from marketbars.operators.ticks import TRADE, is_usable_tick, trade_day
 from marketbars.schemas import BAR_DDL, INSTRUMENT, SERIES_DDL, TABLES
 from marketbars.sinks.folders import Folder
-from marketbars.streaming.base import StreamJob, UpsertJob, without_nearby_copies
+from marketbars.sinks.tables import KeyedTable
+from marketbars.streaming.base import StreamJob, TallyJob
 
 
 class SettledBars(StreamJob):
     """Appends each bar once, when the feed has moved `grace_ms` past its end, and never changes it.
 
     A tick that is unusable, or reported more than `grace_ms` after its trade, goes to the quarantine. Every
-    other tick counts, provided that ticks land in the order of their reporting and not before their own time.
+    other tick counts, provided that ticks land in the order of their reporting. A tick moves the feed's clock no
+    further than its report, so one that is dated in the future closes nothing, and waits in its own bucket.
     """
 
     def __init__(
@@ -39,13 +44,16 @@ class SettledBars(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         is_late = F.unix_micros("reported_at") - F.unix_micros("ts") > self.grace_ms * 1000
         reason = F.when(~is_usable_tick().eqNullSafe(True), "unusable").when(is_late, "late")
-        # The bucket, not the tick's own time, carries the watermark: a tick is kept while its bucket is open.
-        bucket = F.window("ts", f"{self.timeframe.width_ms} milliseconds")
+        counted = self.stream.where(reason.isNull()).withColumn("clock", F.least("ts", "reported_at"))
+        clocked = counted.withWatermark("clock", f"{self.grace_ms} milliseconds")
+        # Spark closes the windows of whichever column has the watermark's metadata, so `ts` takes it over.
+        timed = clocked.select(*TRADE).withMetadata("ts", clocked.schema["clock"].metadata)
+        bucket = F.window("ts", f"{self.timeframe.width_ms} milliseconds").alias("bucket")
+        # An aggregate drops the copies, because unlike `dropDuplicates` it starts on that before the shuffle.
         bars = (
-            without_nearby_copies(self.stream.where(reason.isNull()).select(*TRADE), "seq")
-            .withWatermark("ts", f"{self.grace_ms} milliseconds")
-            .select("seq", *INSTRUMENT, bucket.alias("bucket"), "price", "size", trade_order().alias("order"))
-            .dropDuplicates(["seq", "bucket"])
+            timed.select("seq", *INSTRUMENT, bucket, "price", "size", trade_order().alias("order"))
+            .groupBy("seq", *INSTRUMENT, "bucket")
+            .agg(*(F.max(name).alias(name) for name in ("price", "size", "order")))
             .groupBy(*INSTRUMENT, "bucket")
             .agg(*trade_measures())
             .withColumns({"timeframe": F.lit(self.timeframe.label), "t": F.unix_millis("bucket.start")})
@@ -67,32 +75,52 @@ class SettledBars(StreamJob):
         return self.spark.read.schema(f"{TABLES['ticks']}, reason string").parquet(f"{self.folder}/quarantine")
 
 
-class PriceBoard(UpsertJob):
-    """Each instrument's last trade, with the range and volume of that trade's UTC day."""
+class PriceBoard(TallyJob):
+    """Each instrument's last trade, with the range and volume of that trade's UTC day.
 
-    key = (*INSTRUMENT, "day")
+    The table is the board itself: each batch upserts the rows of the instruments that it brings trades for.
+    """
 
-    def aggregate(self) -> DataFrame:
-        return (
-            self.once(self.stream.where(is_usable_tick()).select(*TRADE), "seq", "ts")
-            .withColumn("order", trade_order())
-            .groupBy(*INSTRUMENT, F.window("ts", "1 day"))
-            .agg(
-                F.max_by("seq", "order").alias("seq"),
-                F.max_by("price", "order").alias("last_price"),
-                F.max(trade_day()).alias("day"),
-                F.max("price").alias("day_high"),
-                F.min("price").alias("day_low"),
-                F.sum("size").alias("day_volume"),
-            )
-            .drop("window")
+    key = INSTRUMENT
+
+    def counted(self) -> DataFrame:
+        return self.stream.where(is_usable_tick()).select(*TRADE)
+
+    def shares(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *INSTRUMENT,
+            "seq",
+            F.col("price").alias("last_price"),
+            trade_day(),
+            *(F.col("price").alias(name) for name in ("day_high", "day_low")),
+            F.col("size").alias("day_volume"),
+            trade_order().alias("order"),
+        )
+
+    def merge(self, tallies: DataFrame) -> DataFrame:
+        days = tallies.groupBy(*INSTRUMENT, "day").agg(
+            *(F.max_by(name, "order").alias(name) for name in ("seq", "last_price")),
+            *(F.max(name).alias(name) for name in ("order", "day_high")),
+            F.min("day_low").alias("day_low"),
+            F.sum("day_volume").alias("day_volume"),
+            F.bool_or("changed").alias("changed"),
         )
+        return latest(days, INSTRUMENT, ["day"])
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/table", self.shares(self.counted()).schema, self.key)
+
+    def apply(self, new_rows: DataFrame, batch_id: int) -> None:
+        news = self.shares(new_rows).withColumn("changed", F.lit(True))
+        board = self.merge(news.unionByName(self.table.read(), allowMissingColumns=True))
+        self.table.upsert(board.where("changed"), batch_id)
 
     def read(self) -> DataFrame:
-        return latest(self.table.read(), INSTRUMENT, ["day"])
+        return self.table.read().drop("order")
 
 
-class TradingSpells(UpsertJob):
+class TradingSpells(TallyJob):
     """Each instrument's spells of activity: trades with no more than 30 minutes between them.
 
     A session window would gather a whole instrument in one task. Instead the stream sums trades into slots
@@ -102,18 +130,18 @@ class TradingSpells(UpsertJob):
     key = (*INSTRUMENT, "slot")
     max_gap_ms = 30 * MINUTE_MS
 
-    def aggregate(self) -> DataFrame:
-        return (
-            self.once(self.stream.where(is_usable_tick()).select(*TRADE), "seq", "ts")
-            .groupBy(*INSTRUMENT, F.window("ts", f"{self.max_gap_ms} milliseconds"))
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count("*").alias("trades"),
-                F.sum("size").alias("volume"),
-            )
-            .withColumn("slot", F.unix_millis("window.start"))
-            .drop("window")
+    def counted(self) -> DataFrame:
+        return self.stream.where(is_usable_tick()).select("seq", *INSTRUMENT, "ts", "size")
+
+    def shares(self, rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("slot", floor_div(F.unix_millis("ts"), self.max_gap_ms))
+        return slotted.selectExpr(*self.key, "ts AS first_ts", "ts AS last_ts", "1L AS trades", "size AS volume")
+
+    def merge(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*self.key).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            *(F.sum(name).alias(name) for name in ("trades", "volume")),
         )
 
     def read(self) -> DataFrame:

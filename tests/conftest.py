@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketbars.session import session_builder
 from tests.odd_tables import write_odd_tables
+from tests.support import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """A folder of realistic input tables."""
+    """A folder of realistic input tables. Tests that need it are skipped if its place is not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -46,3 +50,16 @@ def odd_dir(tmp_path_factory):
 def out_dir(tmp_path):
     """A new output folder, whose name has characters that must be escaped in a URI."""
     return str(tmp_path / "out 100%")
+
+
+@pytest.fixture
+def run(spark, tmp_path, out_dir):
+    """Runs a job on the given tables, and on those that the test gave before, and returns its result."""
+
+    def run_job(job, **tables):
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+        options = {"out_dir": out_dir} if "out_dir" in (job.__kwdefaults__ or {}) else {}
+        return job(spark, str(tmp_path), **options)
+
+    return run_job

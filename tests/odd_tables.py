@@ -9,8 +9,9 @@ from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 
+from marketbars.queries.progress_sql import REFETCH_CHUNKS
 from marketbars.schemas import BAR
-from tests.support import DAY, MINUTE, arrow_table, millis
+from tests.support import DAY, MINUTE, arrow_table, millis, run_sql
 
 NAN, INF = float("nan"), float("inf")
 TICKERS = ["A", "a", "B.B", "X:AB", "Ö電", "", "..", "A/B c%"]
@@ -53,6 +54,8 @@ def write_odd_tables(folder: str, seed: int = 0) -> None:
             rows += dice.choices(rows, k=len(rows) // 4)
         dice.shuffle(rows)
         pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
+    replies = list(_refetch_responses(dice, run_sql(f"FROM ({REFETCH_CHUNKS}) ORDER BY ALL", folder).to_pylist()))
+    pq.write_table(arrow_table("refetch_responses", replies + replies[::4]), f"{folder}/refetch_responses.parquet")
 
 
 def _mostly(dice, usual, *odd, chance=0.1):
@@ -154,6 +157,14 @@ def _bar_responses(dice, tracked):
                     yield next(ids), *job, page_no, *call
 
 
+def _refetch_responses(dice, chunks):
+    ids = iter(dice.sample(range(10**6), 10**4))
+    for chunk in chunks:
+        for page_no in _mostly(dice, [0], [], [1], [0, 0], [0, 1], chance=0.2):
+            call = {"response_id": next(ids), "page_no": page_no, "http_status": _mostly(dice, 200, 429, chance=0.02)}
+            yield chunk | call | {"body": _body(dice, chunk["ticker"], chunk["from_day"])}
+
+
 def _asset_specs(dice):
     groups = ["sp500", " SP500", "nasdaq100", "dji", "russell2000", "all", "All\t", "", None]
     for spec_id in range(150):

@@ -14,6 +14,7 @@ from marketbars.plans.cycle import Cycle
 from marketbars.plans.ingest import ingest, judged
 from marketbars.plans.lake import WATERMARK_DDL, Lake
 from marketbars.schemas import SERIES_DDL
+from marketbars.sinks.packets import PacketStore
 from marketbars.sources.fetch import NO_WAITS, Reply
 from marketbars.sources.vendors import LiveVendor
 from tests.support import frame, millis, values
@@ -117,12 +118,61 @@ def test_a_cycle_resumes_after_a_failed_write_without_calling_twice(spark, out_d
     assert len(log.read_text().splitlines()) == 2
 
 
-def test_a_refetch_stores_its_ranges_and_moves_no_watermark(spark, out_dir, tmp_path):
-    holes = [{"from_day": date(2024, 1, first), "to_day": date(2024, 1, first + 1)} for first in (2, 3, 10)]
-    cycle = Cycle(Lake(spark, out_dir), LiveVendor(logging_fetch(tmp_path / "calls"), 1, NO_WAITS), TODAY, run_id=7)
-    assert values(cycle.refetch(frame(spark, f"{SERIES_DDL}, from_day date, to_day date", holes)), "ok") == [True]
-    assert values(cycle.lake.bars.read(), "t") == [millis("2024-01-02"), millis("2024-01-10")]
-    assert not cycle.lake.watermarks.exists()
+@pytest.fixture
+def cycle(spark, out_dir, tmp_path):
+    """Makes a cycle that knows only what earlier ones left in the folder."""
+    vendor = LiveVendor(logging_fetch(tmp_path / "calls"), 1, NO_WAITS)
+    return lambda **options: Cycle(Lake(spark, out_dir), vendor, TODAY, backfill_years=1, **options)
+
+
+@pytest.fixture
+def holes(spark):
+    rows = [{"from_day": date(2024, 1, first), "to_day": date(2024, 1, first + 1)} for first in (2, 3, 10)]
+    return frame(spark, f"{SERIES_DDL}, from_day date, to_day date", rows)
+
+
+def tracked(spark, *tickers, timeframe="1d"):
+    return frame(spark, "tracked_series", [{"ticker": ticker, "timeframe": timeframe} for ticker in tickers])
+
+
+def test_a_refetch_stores_its_ranges_once_and_moves_no_watermark(cycle, holes):
+    for _ in range(2):
+        assert values(cycle(after_run_id=10**12).refetch(holes), "run_id", "ok") == [(10**12 + 1, True)]
+    assert values(cycle().lake.bars.read(), "t") == [millis("2024-01-02"), millis("2024-01-10")]
+    assert not cycle().lake.watermarks.exists()
+
+
+def test_each_different_request_of_a_day_is_a_run_of_its_own(spark, cycle, holes):
+    def jobs(outcomes):
+        return values(outcomes, "run_id % 100", "ticker", "timeframe")
+
+    assert jobs(cycle().backfill(tracked(spark, "A", "GONE"))) == [(0, "A", "1d"), (0, "GONE", "1d")]
+    assert jobs(cycle().run(tracked(spark, "A", "GONE"))) == [(1, "GONE", "1d")]
+    assert jobs(cycle().run(tracked(spark, "A", timeframe="1h"))) == [(2, "A", "1h")]
+    assert jobs(cycle().run(tracked(spark, "A", "B"))) == [(3, "B", "1d")]
+    assert jobs(cycle().refetch(holes)) == [(4, "A", "1d")]
+    assert jobs(cycle().run(tracked(spark, "GONE", "A"))) == [(1, "GONE", "1d")]
+    assert values(cycle().lake.bars.read(), "run_id % 100") == [0, 2, 3, 4, 4]
+
+
+def test_a_run_leaves_progress_and_a_digest_and_no_snapshot_if_nothing_moved(spark, cycle, out_dir):
+    series = tracked(spark, "A", "GONE")
+    cycle().run(series)
+    snapshots = set(Path(out_dir, "watermarks").iterdir())
+    retry = cycle(again=True)
+    assert values(retry.run(series), "ticker") == ["GONE"]
+    assert set(Path(out_dir, "watermarks").iterdir()) == snapshots
+    retry.lake.compact()
+    assert values(retry.lake.digests.read(retry.run_id), "digest") == ["GONE: API status 404"]
+    assert values(retry.lake.progress(retry.run_id).read()) == [
+        ("massive:stocks:A", "1d", date(2024, 1, 30)),
+        ("massive:stocks:GONE", "1d", date(2023, 1, 30)),
+    ]
+
+
+def test_bars_of_a_stopped_run_are_not_fetched_again_by_another(spark, cycle):
+    cycle().store_pending(tracked(spark, "A"))
+    assert values(cycle().run(tracked(spark, "A", "B")), "ticker") == ["B"]
 
 
 @pytest.mark.parametrize("bad", [{"file_format": "xml"}, {"timespan": "s"}, {"multiplier": 0}, {"backfill_years": 0}])
@@ -132,7 +182,9 @@ def test_bad_settings_are_refused(out_dir, bad):
 
 
 @needs_yaml
-@pytest.mark.parametrize("text", ["assets: [{class: stocks}]", "data: {colour: red}", "assets: [{enabled: maybe}]"])
+@pytest.mark.parametrize(
+    "text", ["assets: [{class: a}]", "data: {colour: red}", "assets: [{enabled: maybe}]", "assets: [{enabled: true}]"]
+)
 def test_bad_configs_are_refused(tmp_path, text):
     (tmp_path / "config.yaml").write_text(text)
     with pytest.raises(ValueError):
@@ -157,13 +209,17 @@ def test_the_crawl_command_goes_from_a_config_to_packets(spark, tmp_path, monkey
 
     options = f"--vendor-url https://h.example --today {TODAY} --call-gap 0 --progress-file {tmp_path}/.progress.json"
     assert cli.main(["crawl", str(tmp_path / "config.yaml"), *options.split()]) == 0
-    assert sorted(file.name for file in lake.glob("packets/files/massive/stocks/*/*")) == [
-        "HELD1_1d_2023-01-31_to_2024-01-30.csv",
-        "HELD2_1d_2023-01-31_to_2024-01-30.csv",
-        "OWN_1d_2024-01-29_to_2024-01-30.csv",
+    assert values(PacketStore(spark, f"{lake}/packets", "csv").manifest(), "packet") == [
+        "stocks/HELD1/HELD1_1d_2023-01-31_to_2024-01-30.csv",
+        "stocks/HELD2/HELD2_1d_2023-01-31_to_2024-01-30.csv",
+        "stocks/OWN/OWN_1d_2024-01-29_to_2024-01-30.csv",
     ]
     assert "ticker=DIA" in log.read_text() and "ticker=SPY" not in log.read_text()
 
+    only_failing = config | {"assets": [{"enabled": True, "tickers": ["own", "gone"]}]}
+    (tmp_path / "config.yaml").write_text(json.dumps(only_failing))
+    assert cli.main(["crawl", str(tmp_path / "config.yaml"), *options.split()]) == 1
+
 
 def test_the_run_command_passes_options_to_a_job(spark, data_dir, out_dir):
     assert cli.main(["run", "time_bars", data_dir, "timespan=hour", "multiplier=4", "--save", out_dir]) == 0

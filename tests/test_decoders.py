@@ -8,14 +8,16 @@ import pytest
 
 from marketbars.functions.symbols import first_occurrences
 from marketbars.functions.timeframes import FIVE_MINUTES
+from marketbars.queries import replies_sql
+from marketbars.queries.replies import audit_raw_bars, decode_responses
 from marketbars.schemas import BAR_DDL
-from marketbars.sources.archive import archived_bars, archived_parquet_bars, decode_packet_files
+from marketbars.sources.archive import archived_bars, decode_packet_files, read_archive
 from marketbars.sources.fetch import next_bar_page
 from marketbars.sources.files import read_folder, read_named_files
 from marketbars.sources.listings import decode_pages
 from marketbars.sources.replies import decode_replies, unpack_bars
 from marketbars.sources.setup_files import decode_progress_files, decode_symbol_files, progress_rows
-from tests.support import arrow_table, frame, values
+from tests.support import arrow_table, frame, run_sql, values
 
 WELL_FORMED = [
     "{}",
@@ -24,11 +26,17 @@ WELL_FORMED = [
     '{"Status": 5, "other": {"a": 1, "a": [true]}}',
     '{"results": [{}, {"t": -1, "o": 1, "v": "1e2", "n": 0.5, "T": "x"}]}',
     '{"results": [null], "results": [{"v": "x", "v": 1}]}',
+    '{"status": "OK", "results": 5, "results": [{"t": 1}]}',
+    '{"status": {"a": 1, "a": 2}, "status": null, "resultsCount": [], "resultsCount": 1}',
 ]
 MALFORMED = [
     *("", " ", "null", "5", "[]", "[{}]", "{", "{}{}", "{},{}", "{} x", "{}]", '{"a": 1,}', "{'a': 1}", '{"a": NaN}'),
     *('{"status": 5}', '{"ticker": ["A"]}', '{"next_url": true}', '{"resultsCount": 1.5}', '{"resultsCount": "1"}'),
     *('{"results": {}}', '{"results": ""}', '{"results": [null]}', '{"results": [[]]}', '{"status": "a\tb"}'),
+    '{"status":"OK","results":[{"t":1}]}],"end":null}} junk',
+    *('{"results": [], "results": 5}', '{"results": 5, "results": "[]"}', '{"results": 5, "results": []} x', '"{}"'),
+    *('{"results": 5, "results": ["{}"]}', '{"results": 5, "results": [{"t": 1.0}]}'),
+    '{"results": [{"t": 1, "t": ""}]}',
     *('{}], "more": [{}', '{}]}, "more": {"a": [{}', '{}], "end": [{}'),
     *(json.dumps({"results": [{"v": v}]}) for v in ("", " 5", "5d", "05", "5\n", "NaN", True, 1e30, {})),
     *(f'{{"results": [{bar}]}}' for bar in ('{"t": 1.5}', '{"t": "1"}', '{"o": "1"}', '{"o": "NaN"}', '{"h": true}')),
@@ -50,9 +58,43 @@ def test_a_body_is_well_formed_only_as_a_whole(spark):
     assert [bodies[n] for n in values(replies(spark, bodies).where("well_formed"), "response_id")] == WELL_FORMED
 
 
-@pytest.mark.xfail(strict=True, reason="from_json checks the type of every repeat of a member, not only the last")
-def test_a_mistyped_member_is_forgiven_if_it_is_repeated_with_the_right_type(spark):
-    assert values(replies(spark, ['{"results": 5, "results": [{"t": "x", "t": 1}]}']), "well_formed") == [True]
+def test_only_the_last_of_a_repeated_member_counts(spark):
+    body = r'{"results": 5, "ticker": "_\"\u00e9[]", "results": [{"t": "x", "t": 1, "c": {}, "c": 0.1, "v": "2.5"}]}'
+    decoded = replies(spark, [body])
+    assert values(unpack_bars(decoded, ["stated_ticker"]), "stated_ticker", "t", "c", "v") == [('_"é[]', 1, 0.1, 2)]
+    contents = ['{"A": {"x": 1, "x": 2}, "B": null, "A": "2024-01-10"}', '{"A": "2024-01-10", "A": 5}']
+    rows = [(n, "progress", "p", content) for n, content in enumerate(contents)]
+    files = decode_progress_files(frame(spark, "setup_files", rows))
+    assert values(files, "file_id", "state") == [(0, "ok"), (1, "corrupt")]
+    assert values(progress_rows(files, FIVE_MINUTES), "ticker", "day_text") == [("A", "2024-01-10"), ("B", None)]
+
+
+def test_raw_bars_keep_the_spelling_of_their_numbers(run):
+    elements = [
+        '{"t": 1, "o": 1, "h": 1, "l": 1, "c": 1, "v" : 1.50000e+06, "n": 12.0}',
+        r'{"t": "x", "t": null, "h": 0, "x\"v": 7, "v": "5", "\u0076": -3.75, "n": "\u0031E2"}',
+        '{"v": "0.25", "v": null, "other": {"n": 3}}',
+    ]
+    bodies = [f'{{"results": 5, "results": [{", ".join(elements)}]}}', '{"results": [{"v": "#5"}]}', "{}"]
+    rows = [{"response_id": n, "body": body} for n, body in enumerate(bodies)] * 2
+    assert values(run(audit_raw_bars, bar_responses=[*rows, rows[0] | {"response_id": 9, "http_status": 500}])) == [
+        (0, 0, "1.50000e+06", False, "12.0", False, 0.0, ""),
+        (0, 1, "-3.75", False, "1E2", True, -0.75, "t,o,l,c"),
+        (0, 2, None, False, None, False, 0.0, "t,o,h,l,c,v"),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_raw_bars_agree_with_a_parser_that_keeps_numbers_as_text(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    sound = f"SEMI JOIN (FROM {replies_sql.LABELLED_REPLIES} WHERE well_formed) USING (response_id)"
+    expected = [
+        (reply["response_id"], position, bar.get("v"), bar.get("n"), bar.get("c") and float(bar["c"]))
+        for reply in run_sql(f"SELECT DISTINCT response_id, body FROM bar_responses {sound}", folder).to_pylist()
+        for position, bar in enumerate(json.loads(reply["body"], parse_int=str, parse_float=str).get("results") or [])
+    ]
+    raw = decode_responses(spark, folder)
+    assert values(raw, "response_id", "position", "v_text", "n_text", "c") == sorted(expected)
 
 
 def test_the_fetcher_retries_exactly_the_bodies_that_cannot_be_decoded():
@@ -168,5 +210,10 @@ def test_parquet_packets_are_read_from_an_archive(spark, tmp_path):
     folder.mkdir(parents=True)
     for name in ("X:A B_5min_2024-01-02.parquet", "stray.parquet"):
         pq.write_table(arrow_table(BAR_DDL, [{"t": 5, "c": 1.0}, {"t": 5, "c": 2.0, "n": 0}]), folder / name)
-    bars = archived_parquet_bars(spark, str(tmp_path))
-    assert values(bars, "asset_class", "ticker", "timeframe", "c", "n") == [("crypto", "X:A B", "5min", 2.0, None)]
+    (folder / "X:A B_1d_2024-01-02.json").write_text('[{"t": 9, "c": 3}]')
+    bars, rejected = read_archive(spark, str(tmp_path))
+    assert values(bars, "asset_class", "ticker", "timeframe", "c", "n") == [
+        ("crypto", "X:A B", "1d", 3.0, None),
+        ("crypto", "X:A B", "5min", 2.0, None),
+    ]
+    assert values(rejected, "substring_index(path, '/', -1)", "reason") == [("stray.parquet", "not a packet path")]

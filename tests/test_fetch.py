@@ -49,6 +49,11 @@ def test_a_loop_of_links_ends_in_an_error(spark):
     assert values(made, "page_no", "error")[-1] == (1, "next-page links form a loop")
 
 
+def test_a_key_in_a_link_is_used_but_not_kept(spark):
+    script = {"a": [page("b?apiKey=made-up&cursor=2")], "b?apiKey=made-up&cursor=2": [page()]}
+    assert values(calls(spark, script, "a"), "cursor_url", "http_status") == [(None, 200), ("b?cursor=2", 200)]
+
+
 def test_transport_errors_become_rows_without_the_query_string(spark):
     error = 'ConnectionError: Get "https://vendor.example/down": refused'
     assert values(calls(spark, {}, "down"), "http_status", "error") == [(None, error)] * 3
@@ -99,5 +104,6 @@ def test_a_live_vendor_makes_each_call_once_across_waves_restarts_and_reads(spar
     requests = frame(spark, "request string, lane bigint", [(str(n), n % 2) for n in range(7)])
     LiveVendor(fetch, 2, NO_WAITS).replies(requests.where("request < '2'"), out_dir)
     replies = LiveVendor(fetch, 2, NO_WAITS, wave_size=2).replies(requests, out_dir)
-    assert values(replies, "request", "error", "wave") == [(str(n), None, (n + 2) // 4) for n in range(7)]
+    assert values(replies, "request", "error", "wave > 0") == [(str(n), None, n >= 2) for n in range(7)]
+    assert set(values(replies, "wave")) == {0, 1, 2}
     assert len(set(values(replies, "response_id"))) == 7

@@ -33,6 +33,7 @@ JOBS_AND_SQL = {
     universe.extract_template_symbols: universe_sql.TEMPLATE_SYMBOLS,
     universe.scan_catalog: universe_sql.CATALOG_SYMBOLS,
     universe.scan_etf_constituents: universe_sql.FUND_CONSTITUENTS,
+    universe.download_listings: universe_sql.DOWNLOADED_PAGES,
     universe.follow_page_chains: universe_sql.PAGE_CHAINS,
     universe.enabled_assets: universe_sql.ENABLED_ASSETS,
     universe.dedup_symbols: universe_sql.FIRST_OCCURRENCES,
@@ -57,7 +58,6 @@ JOBS_AND_SQL = {
     progress.plan_split_refetch: progress_sql.STALE_RANGES,
     progress.plan_refetch_chunks: progress_sql.REFETCH_CHUNKS,
     replies.fetch_responses: replies_sql.PAGE_FETCHES,
-    replies.decode_responses: replies_sql.ENVELOPES,
     replies.route_responses: replies_sql.ROUTES,
     replies.conform_bars: replies_sql.CONFORMED_BARS,
     replies.job_outcomes: replies_sql.JOB_OUTCOMES,
@@ -65,6 +65,8 @@ JOBS_AND_SQL = {
     replies.audit_lane_pacing: replies_sql.LANE_PACING,
     cycles.crawl_from_config: cycles_sql.TARGET_STATUS,
     cycles.crawl_cycle: cycles_sql.CYCLE_OUTCOMES,
+    cycles.close_cycle: cycles_sql.PROGRESS_AND_DIGEST,
+    cycles.refetch_ranges: cycles_sql.BARS_AFTER_REFETCH,
     cycles.backfill_history: cycles_sql.BACKFILLED_BARS,
     cycles.daily_gap_fill: cycles_sql.FIVE_DAY_TOTALS,
     cycles.resume_stopped_cycle: cycles_sql.STORED_PER_SERIES,
@@ -92,12 +94,14 @@ JOBS_AND_SQL = {
     bars.adjust_bars: bars_sql.ADJUSTED_BARS,
     bars.fill_bar_gaps: bars_sql.FILLED_BARS,
     bars.validate_bars: bars_sql.BAR_FAULTS,
+    bars.infer_market_calendar: bars_sql.MARKET_CALENDARS,
     bars.reconcile_timeframes: bars_sql.RECONCILED_DAYS,
     bars.compare_sources: bars_sql.SOURCE_AGREEMENT,
     bars.price_spikes: bars_sql.PRICE_SPIKES,
     bars.ticks_asof_bars: bars_sql.TRADES_WITH_LAST_BAR,
     analytics.daily_returns: analytics_sql.ADJUSTED_RETURNS,
     analytics.max_drawdown: analytics_sql.DRAWDOWNS,
+    analytics.backtest_trend_rules: analytics_sql.TREND_BACKTESTS,
     analytics.top_movers: analytics_sql.TOP_MOVERS,
     analytics.unusual_volume: analytics_sql.UNUSUAL_VOLUME,
     analytics.market_beta: analytics_sql.MARKET_BETAS,

@@ -9,7 +9,7 @@ from marketbars.operators.blocks import is_crowded
 from marketbars.operators.joins import join_coarse
 from marketbars.queries import analytics, bars, replies, runs, storage
 from marketbars.session import checkpoint, configured, shared_folder
-from marketbars.streaming.base import without_nearby_copies
+from marketbars.streaming.base import first_sightings
 from tests.support import values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,7 +40,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_a_body_is_parsed_once_and_before_any_shuffle_if_the_scan_has_enough_splits(spark, data_dir, job):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         above, _, below = plan(job(spark, data_dir)).rpartition("Exchange")
-    assert (above.count("from_json"), below.count("from_json")) == (0, 1)
+    assert "from_json" not in above and sum("from_json" in step for step in below.splitlines()) == 1
 
 
 def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, data_dir):
@@ -60,11 +60,9 @@ def test_checkpoints_are_reliable(spark):
     assert saved.startswith(shared_folder(spark))
 
 
-def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
-    rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS id")
-    thinned = without_nearby_copies(rows, "id")
-    assert "Exchange" not in plan(thinned)
-    assert values(thinned, "id") == [-1, -1, *(n for n in range(3000) if n % 3)]
+def test_a_stream_thins_out_copies_in_the_jvm_before_the_shuffle(spark):
+    above, _, below = plan(first_sightings(spark.range(3000).selectExpr("id % 3 AS id"))).partition("Exchange")
+    assert "partial_min" in below and "Arrow" not in above + below
 
 
 def test_a_block_is_crowded_by_its_own_size_not_the_tables(spark):

@@ -2,29 +2,37 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import read_csv
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketbars.functions.days import day_of
-from marketbars.plans.bar_table import BarTable
+from marketbars.plans.bar_table import BarTable, LandedBars
 from marketbars.plans.lake import LANDED_BAR_DDL
-from marketbars.queries import inputs, inputs_sql, storage
+from marketbars.queries import inputs_sql, storage
 from marketbars.schemas import BAR, SERIES
-from marketbars.sinks.json_exports import export_watermarks
+from marketbars.session import configured
+from marketbars.sinks.json_exports import ProgressExport, export_bar_arrays
 from marketbars.sinks.packets import FORMATS, PacketStore
 from marketbars.sinks.tables import KeyedTable, Table
-from marketbars.sources.archive import archived_bars, decode_packet_files
+from marketbars.sources.archive import read_archive
 from marketbars.sources.files import read_folder
+from marketbars.sources.setup_files import decode_progress_files
 from tests.support import DAY, MINUTE, assert_same_table, frame, run_sql, values
 
 PAIRS = "key bigint, value string"
 
 
+def packet_files(folder, file_format, version=1):
+    return sorted(Path(folder, file_format, f"version={version}").rglob("part-*"))
+
+
 def test_a_write_replaces_only_its_own_partitions(spark, out_dir):
     table = Table(spark, out_dir, PAIRS, partition_by=["key"])
     assert values(table.read()) == [] and not table.exists()
@@ -85,20 +93,19 @@ def test_packets_round_trip_with_awkward_tickers_and_values(spark, out_dir, file
     packets.write(bars)
     assert_same_table(packets.read().drop("packet").toArrow(), bars.select(*SERIES, *BAR).toArrow())
     assert f"stocks/X:AB/X:AB_1d.{file_format}" in values(packets.manifest(), "packet")
-    assert len(list(Path(out_dir).glob(f"files/massive/stocks/*/*.{file_format}"))) == 6
+    assert len(list(Path(out_dir).glob(f"{file_format}/version=1/source=massive/asset_class=stocks/ticker=*"))) == 6
+    assert_same_table(read_archive(spark, out_dir).bars.toArrow(), bars.select(*SERIES, *BAR).toArrow())
 
 
 def test_packet_files_have_the_plain_form_of_their_format(spark, out_dir):
     bar = {"t": 1704067200000, "o": 100.0, "h": 101.0, "l": 0.00001234, "c": 100.5, "v": 1000}
     for file_format in FORMATS:
         PacketStore(spark, out_dir, file_format).write(frame(spark, "stored_bars", [bar]), day_of("t"))
-    stem = Path(out_dir, "files/massive/stocks/A/A_1d_2024-01-01")
-    assert stem.with_suffix(".csv").read_text() == "t,o,h,l,c,v,vw,n\n1704067200000,100,101,0.00001234,100.5,1000,0,0\n"
-    assert json.loads(stem.with_suffix(".json").read_text()) == [bar]
-    assert [field.name for field in pq.read_schema(stem.with_suffix(".parquet")) if field.nullable] == ["vw", "n"]
-
-    imported = archived_bars(decode_packet_files(read_folder(spark, f"{out_dir}/files")))
-    for read_back in (imported, spark.read.parquet(f"{stem}.parquet"), PacketStore(spark, out_dir, "csv").read()):
+    parquet, csv, array = (packet_files(out_dir, file_format)[0] for file_format in FORMATS)
+    assert csv.read_text() == "t,o,h,l,c,v,vw,n\n1704067200000,100,101,0.00001234,100.5,1000,0,0\n"
+    assert json.loads(array.read_text()) == [bar]
+    assert [field.name for field in pq.read_schema(parquet) if field.nullable] == ["vw", "n"]
+    for read_back in (spark.read.parquet(str(parquet.parent)), PacketStore(spark, out_dir, "csv").read()):
         assert values(read_back, *BAR) == [(*bar.values(), None, None)]
 
 
@@ -109,13 +116,23 @@ def test_writing_a_day_again_leaves_other_packets_alone(spark, out_dir):
     assert values(packets.read(), "ticker", "t") == [("A", 3), ("A", DAY), ("B", 1)]
 
 
-def test_a_long_series_is_split_into_files_in_time_order(spark, out_dir):
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_long_packet_is_many_files_in_time_order_and_is_replaced_whole(spark, out_dir, file_format):
+    def times_in(file):
+        if file_format == "json":
+            return [bar["t"] for bar in json.loads(file.read_text())]
+        return (pq.ParquetFile(file).read() if file_format == "parquet" else read_csv(file))["t"].to_pylist()
+
     times = [n * MINUTE for n in range(30_000)]
-    packets = PacketStore(spark, out_dir, max_file_bars=12_000)
-    packets.write(frame(spark, "stored_bars", [{"timeframe": "1min", "t": t} for t in reversed(times)]))
-    files = [Path(out_dir, f"files/massive/stocks/A/A_1min{part}.parquet") for part in ("", ".1", ".2")]
-    assert [t for file in files for t in pq.read_table(file)["t"].to_pylist()] == times
-    assert values(packets.manifest(), "size(files)", "bars") == [(3, 30_000)]
+    bars = frame(spark, "stored_bars", [{"timeframe": "1min", "t": t} for t in reversed(times)])
+    packets = PacketStore(spark, out_dir, file_format, max_file_bars=3000)
+    packets.write(bars)
+    parts = list(map(times_in, packet_files(out_dir, file_format)))
+    assert [t for part in parts for t in part] == times and max(map(len, parts)) <= 3000
+    assert read_archive(spark, out_dir).bars.count() == 30_000
+    packets.write(bars.where(f"t < {times[10]}"))
+    assert values(packets.read(), "t") == values(read_archive(spark, out_dir).bars, "t") == times[:10]
+    assert values(packets.manifest(), "bars") == [10]
 
 
 def test_an_unknown_packet_format_is_refused(spark, out_dir):
@@ -137,9 +154,49 @@ def test_csv_lines_spell_every_current_bar(spark, request, tables):
     assert values(storage.write_bars_csv(spark, folder)) == sorted(expected)
 
 
-def test_many_watermarks_are_exported_in_several_objects(spark, data_dir, out_dir):
-    saved = inputs.saved_watermarks(spark, data_dir).where("timeframe = '1d'")
-    objects = [json.loads(text) for text in values(export_watermarks(saved, out_dir, keys_per_object=10), "value")]
-    assert len(objects) > 3
-    exported = sorted(pair for part in objects for pair in part.items())
-    assert exported == values(saved, "progress_key", "string(last_day)")
+def test_the_json_export_has_a_bare_array_per_day_in_the_folder_of_its_series(spark, out_dir):
+    export_bar_arrays(frame(spark, "stored_bars", [{"t": 2}, {"t": DAY}, {"t": 1}, {"t": 1, "ticker": "B"}]), out_dir)
+    files = sorted(Path(out_dir).glob("*/*/*/ticker=A/*/part-*"))
+    arrays = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert [[bar["t"] for bar in array] for array in arrays] == [[1, 2], [DAY]]
+
+
+@pytest.mark.parametrize("keys", [0, 150_000])
+def test_exported_watermarks_import_again_from_files_that_are_whole_objects(spark, out_dir, keys):
+    columns = "concat('m:c:X:', id) AS progress_key", "'1d' AS timeframe", "DATE '2024-01-01' + int(id % 99) last_day"
+    saved, export = spark.range(keys).selectExpr(*columns), ProgressExport(spark, out_dir)
+    export.write(saved)
+    assert_same_table(export.read().toArrow(), saved.toArrow())
+    assert values(decode_progress_files(read_folder(spark, out_dir)), "state") == ["ok"] * (2 if keys else 0)
+
+
+def test_compaction_keeps_rows_and_empty_partitions_and_supersedes_all_before(spark, out_dir):
+    table = Table(spark, out_dir, PAIRS, partition_by=["key"])
+    for key in (1, 2):
+        table.write(frame(spark, PAIRS, [(key, "kept")]), replacing=[key, 7])
+    table.compact()
+    assert values(table.read()) == [(1, "kept"), (2, "kept")] and table.partitions() == [1, 2, 7]
+    assert len(table.superseded()) == 2
+
+
+def test_landed_bars_are_pruned_by_class_timeframe_and_month_before_and_after_compaction(spark, out_dir):
+    def land(run_id, *times):
+        table.write(frame(spark, LANDED_BAR_DDL, [{"run_id": run_id, "t": t} for t in times]), [run_id])
+
+    table = LandedBars(spark, out_dir, LANDED_BAR_DDL)
+    land(1, 1, 40 * DAY)
+    land(2, 2)
+    table.compact()
+    land(3, 3)
+    january = table.read().where("asset_class = 'stocks' AND timeframe = '1d' AND month = '1970-01'")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", january._jdf.queryExecution().executedPlan().toString())
+    assert len(filters) == 2 and all(f"= {value})" in text for text in filters for value in ("stocks", "1d", "1970-01"))
+    assert values(january, "run_id") == [1, 2, 3]
+
+    table.compact()
+    assert len(list(Path(out_dir, "history").rglob("month=1970-02"))) == 1
+    land(1, 5)
+    for _ in range(2):
+        assert values(table.read(), "run_id", "t") == [(1, 5), (2, 2), (3, 3)] and values(table.read(2), "t") == [2]
+        table.compact()

@@ -1,17 +1,17 @@
 """Streaming jobs across restarts, with repeats, late rows and restatements in later batches."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from marketbars.session import DISK_STATE, configured
 from marketbars.sources.replies import decode_replies
 from marketbars.streaming.base import read_landed
 from marketbars.streaming.ingest import IncrementalIngest
-from marketbars.streaming.monitoring import LaneErrors, RunProgress
+from marketbars.streaming.monitoring import LaneErrors, LiveWatermarks, RunProgress
 from marketbars.streaming.rollup import LiveRollup
 from marketbars.streaming.trades import PriceBoard, SettledBars, TradingSpells
 from tests.support import HOUR, MINUTE, arrow_table, frame, moment, values
@@ -49,11 +49,40 @@ def test_settled_bars_are_appended_once_and_late_ticks_set_aside(deliver):
     assert values(job.quarantined(), "seq", "reason") == [(4, "unusable"), (6, "late")]
 
 
-def test_an_older_trade_never_replaces_a_newer_one_with_state_on_disk(spark, deliver):
-    with configured(spark, DISK_STATE):
-        deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0)])
-        job = deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0), tick(2, 1450, price=9.0), tick(3, 10, price=1.0)])
-    assert values(job.read(), "seq", "last_price", "day_high", "day_low", "day_volume") == [(1, 5.0, 9.0, 5.0, 2)]
+def test_a_future_dated_tick_closes_no_bucket_and_is_not_lost(deliver):
+    first = [tick(1, 61), tick(2, 500, delay=-438)]
+    assert deliver(SettledBars, "ticks", first).read().isEmpty()
+    deliver(SettledBars, "ticks", [*first, tick(3, 63), tick(4, 64)])
+    job = deliver(SettledBars, "ticks", [tick(5, 501), tick(6, 515)])
+    assert values(job.read(), "t div 60000", "n") == [(60, 3), (500, 2)] and job.quarantined().isEmpty()
+
+
+def test_an_older_trade_never_replaces_a_newer_one_on_a_board_with_state_on_disk(deliver, tmp_path):
+    deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0)])
+    job = deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0), tick(2, 1450, price=9.0), tick(3, 10, price=1.0)])
+    assert values(job.table.read(), "seq", "last_price", "day_high", "day_low", "day_volume") == [(1, 5.0, 9.0, 5.0, 2)]
+    assert list(tmp_path.rglob("*.changelog"))
+
+
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, tmp_path):
+    class Crashing(TradingSpells):
+        def apply(self, new_rows, batch_id):
+            super().apply(new_rows, batch_id)
+            raise OSError("lost")
+
+    with pytest.raises(StreamingQueryException):
+        deliver(Crashing, "ticks", [tick(1, 10)])
+    assert values(deliver(TradingSpells, "ticks", [tick(1, 10), tick(2, 11)]).read(), "trades") == [2]
+
+
+def test_a_streamed_watermark_takes_the_latest_offer_of_a_success(deliver):
+    def result(ticker, ok, to_day, settled_day=None):
+        days = {"to_day": date(2024, 1, to_day), "settled_day": settled_day and date(2024, 1, settled_day)}
+        return {"ticker": ticker, "ok": ok} | days
+
+    deliver(LiveWatermarks, "job_results", [result("A", True, 9, 5), result("B", True, 3), result("C", False, 9)])
+    job = deliver(LiveWatermarks, "job_results", [result("A", True, 4), result("A", False, 8), result("B", True, 7)])
+    assert values(job.read(), "ticker", "day(last_day)") == [("A", 5), ("B", 7)]
 
 
 def test_a_late_tick_joins_two_spells(deliver):
@@ -69,13 +98,12 @@ def test_a_late_result_counts_in_its_own_window_and_a_repeat_not_at_all(deliver)
     assert values(job.read()) == [(1, 15 * MINUTE, 1, 0, 1, 0), (1, 45 * MINUTE, 2, 1, 1, 5)]
 
 
-def test_a_horizon_drops_rows_that_are_later_than_it(deliver):
+def test_no_call_is_too_late_to_count_in_its_three_windows(deliver):
     def calls(*minutes):
         return [{"response_id": minute, "received_at": at(minute)} for minute in minutes]
 
-    deliver(LaneErrors, "bar_responses", calls(100, 1000), horizon="1 hour")
-    job = deliver(LaneErrors, "bar_responses", calls(101, 1000, 1001), horizon="1 hour")
-    assert values(job.read(), "calls") == [1, 1, 1, 2, 2, 2]
+    deliver(LaneErrors, "bar_responses", calls(100, 100_000))
+    assert values(deliver(LaneErrors, "bar_responses", calls(101, 100_000)).read(), "calls") == [1, 1, 1, 2, 2, 2]
 
 
 def test_a_restatement_lowers_or_removes_an_hour(spark, deliver):
