@@ -4,7 +4,8 @@ The gear hash (Xia et al., 2014) shifts its state by one bit and adds a random n
 it depends on the last 16 bytes alone. A text is cut where that hash is highest within `radius` bytes on either side.
 Cuts thus depend on nearby content only: an insertion changes the chunks around it and no others, and two copies of a
 passage are cut alike wherever they stand. Unlike a test against a bit mask, this rule gives neither tiny chunks nor
-many long ones, so little of a repeat is missed at its ends.
+many long ones, so little of a repeat is missed at its ends. Where a text repeats itself within the radius, as in a run
+of one word, the hash has only level peaks; those are cut about once per usual chunk length.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from xxhash import xxh3_64_digest
 
 from marketbars.llm.tables import ROW, attach, with_row_key
 from marketbars.llm.texts import SPANS, blocks, cut_spans, utf8
+from marketbars.llm.words import SPACED
 
 GEAR = np.frombuffer(shake_128(b"gear").digest(512), "<u2")
 GEAR_BITS = 16
@@ -31,6 +33,7 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 128, radius: int
     first copy of everything stays. Adjacent repeats that add up to `min_bytes` are removed; shorter ones are ordinary
     phrases. Chunks average about twice `radius`. With the defaults, a repeat of 50 words or so is found, and a few
     words stay at either end of it. Cuts fall at the starts of words where there are any, and never inside a character.
+    A line break or tab counts as a space, so a passage that was wrapped anew is still a repeat.
 
     Null, empty and short texts stay as they are, and no row is dropped: a later copy of a whole text, such as a
     repeated row, is left with an empty text. Null ids come last. An empty table stays empty, and input columns with
@@ -90,11 +93,29 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
 def chunk_texts(texts: list[bytes], radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The chunks of some texts in order, as arrays of their text's number, byte range and 64-bit digest."""
     margin = b" " * max(radius, GEAR_BITS)
-    data = margin.join([b"", *texts, b""])
+    data = margin.join([b"", *texts, b""]).translate(SPACED)
     sizes = np.array([len(text) for text in texts], np.int64)
     text_end = np.cumsum(sizes + len(margin))
     text_start = text_end - sizes
 
+    peaks, level = _peaks(data, radius)
+    cut = np.zeros(len(data), bool)
+    cut[peaks] = cut[text_start[sizes > 0]] = True
+    firm = np.flatnonzero(cut)
+    last_firm = firm[np.searchsorted(firm, level, "right") - 1]
+    stride_start = level - (level - last_firm) % (2 * radius)
+    cut[level[(stride_start > last_firm) & (np.diff(stride_start, prepend=-1) > 0)]] = True
+
+    start = np.flatnonzero(cut)
+    owner = np.searchsorted(text_end, start, "right")
+    end = np.minimum(np.append(start, len(data))[1:], text_end[owner])
+    digests = b"".join([xxh3_64_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())])
+    start, end = ((edge - text_start[owner]).astype(np.int32) for edge in (start, end))
+    return owner, start, end, np.frombuffer(digests, "<i8")
+
+
+def _peaks(data: bytes, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where no hash within the radius is higher: the places above all before them, and those level with one."""
     codes = np.frombuffer(data, np.uint8)
     gear = GEAR.take(codes)
     for reach in (1, 2, 4, 8):
@@ -106,16 +127,9 @@ def chunk_texts(texts: list[bytes], radius: int) -> tuple[np.ndarray, np.ndarray
     rank *= ~blank & (codes & 0xC0 != 0x80)
     highest = _sliding_maximum(rank, radius)
     middle = rank[radius:-radius]
-    cut = np.zeros(len(codes), bool)
-    cut[radius:-radius] = (middle > highest[: len(middle)]) & (middle >= highest[radius + 1 :])
-    cut[text_start[sizes > 0]] = True
-
-    start = np.flatnonzero(cut)
-    owner = np.searchsorted(text_end, start, "right")
-    end = np.minimum(np.append(start, len(data))[1:], text_end[owner])
-    digests = b"".join([xxh3_64_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())])
-    start, end = ((edge - text_start[owner]).astype(np.int32) for edge in (start, end))
-    return owner, start, end, np.frombuffer(digests, "<i8")
+    peaks = np.flatnonzero((middle >= np.maximum(highest[: len(middle)], highest[radius + 1 :])) & (middle > 0))
+    is_level = middle[peaks] == highest[peaks]
+    return peaks[~is_level] + radius, peaks[is_level] + radius
 
 
 def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:

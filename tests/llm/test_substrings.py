@@ -17,17 +17,19 @@ def chunks_of(*texts, radius=16):
 
 
 def plain_chunks(text, radius):
-    data, state, ranks = b" " * 16 + text, 0, []
+    data, state, ranks = b" " * 16 + text.replace(b"\n", b" "), 0, []
     for at, code in enumerate(data):
         state = (2 * state + int(GEAR[code])) % 2**16
         ranks.append(0 if code <= 32 or code >> 6 == 2 else state >> 1 | (data[at - 1] <= 32) << 15 | 1)
     ranks = [0] * radius + ranks[16:] + [0] * radius
-    peaks = [
-        at
-        for at in range(1, len(text))
-        if max(ranks[at : at + radius]) < ranks[at + radius] >= max(ranks[at + radius : at + 2 * radius + 1])
-    ]
-    return [text[start:end] for start, end in pairwise([0, *peaks, len(text)]) if text]
+    cuts, firm, stride = [0], 0, 0
+    for at in range(1, len(text)):
+        if 0 < ranks[at + radius] == max(ranks[at : at + 2 * radius + 1]):
+            if ranks[at + radius] > max(ranks[at : at + radius]):
+                cuts, firm, stride = [*cuts, at], at, 0
+            elif (at - firm) // (2 * radius) > stride:
+                cuts, stride = [*cuts, at], (at - firm) // (2 * radius)
+    return [text[start:end] for start, end in pairwise([*cuts, len(text)]) if text]
 
 
 @given(st.lists(st.text("ab \n電é", max_size=200), min_size=1, max_size=4), st.integers(1, 20))
@@ -54,12 +56,18 @@ def test_passages_of_fifty_words_are_removed_from_all_but_their_first_document(s
         assert found[seed].startswith(prose(seed, 30 + seed)) and found[seed].endswith(prose(500 + seed, 40))
 
 
+def test_rewrapped_passages_and_runs_of_one_word_are_repeats_too(spark):
+    texts = [prose(1), prose(1).replace(" ", "\n", 50), "so " * 60, f"{prose(2)} {'so ' * 90}{prose(3)}"]
+    found = by_id(drop_repeated_passages(corpus(spark, texts)), "text")
+    assert found[:2] == [prose(1), ""] and found[3].count("so ") < 30
+
+
 def test_removal_agrees_with_a_single_pass_over_the_corpus(spark):
     parts = [prose(seed, 60) for seed in range(12)] + ["電気通信".join(prose(99).split()), "la " * 400]
     texts = ["\n".join(parts[number * step % 14] for step in (1, 3, 5, 3)) for number in range(20)] * 2
     seen, expected = set(), []
     for chunks in chunks_of(*(text.encode() for text in texts)):
-        marked = [(chunk in seen or bool(seen.add(chunk)), chunk) for chunk in chunks]
+        marked = [((key := chunk.replace(b"\n", b" ")) in seen or bool(seen.add(key)), chunk) for chunk in chunks]
         runs = [(old, b"".join(chunk for _, chunk in run)) for old, run in groupby(marked, lambda pair: pair[0])]
         expected.append(b"".join(run for old, run in runs if not old or len(run) < 128).decode())
     found = by_id(drop_repeated_passages(corpus(spark, texts).repartition(3)), "text", "n_chars", "removed_bytes")
