@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +29,33 @@ from marketbars.sources.vendors import LiveVendor
 
 KEYS_VARIABLE = "MARKETBARS_API_KEYS"
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (universe, progress, replies, cycles, runs, storage, bars, analytics, streams, learning)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(universe, progress, replies, cycles, runs, storage, bars, analytics, streams, learning)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
-    parser = _parser()
+    parser = argparse.ArgumentParser(prog="marketbars", description="Market price bars on Spark.")
+    commands = parser.add_subparsers(required=True)
+    add_job_commands(commands, JOBS)
+    _add_crawl_commands(commands)
+    return dispatch(parser, arguments)
+
+
+def dispatch(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the command that some arguments choose. A refused setting ends in a usage error."""
     chosen = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketbars").setLevel(logging.INFO)
@@ -48,18 +65,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(refusal))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marketbars", description="Market price bars on Spark.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
+def add_job_commands(commands: argparse.Action, jobs: Jobs) -> None:
+    """Add the commands `list` and `run` for some jobs to a parser's subcommands."""
+    commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list, jobs=jobs)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of input tables")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR")
-    run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="the job's options, such as today=2025-11-07")
+    run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="the job's keyword arguments")
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder instead of showing it")
-    run.set_defaults(command=_run)
+    run.set_defaults(command=_run, jobs=jobs)
+
 
+def _add_crawl_commands(commands: argparse.Action) -> None:
     live = commands.add_parser("crawl", help=f"run one cycle against a vendor, with the keys in {KEYS_VARIABLE}")
     live.add_argument("config", metavar="CONFIG")
     live.add_argument("--vendor-url", required=True)
@@ -76,13 +94,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, job in JOBS.items():
+    for name, job in chosen.jobs.items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
 def _run(chosen: argparse.Namespace) -> int:
-    job, options = JOBS[chosen.job], {}
+    job, options = chosen.jobs[chosen.job], {}
     defaults = job.__kwdefaults__ or {}
     for name, _, text in (option.partition("=") for option in chosen.options):
         if name not in defaults:
