@@ -40,8 +40,13 @@ CHARACTER_GROUPS = (
     *("αεηιουω", "άέήίόύώ", "βγδκπτ", "λμνρ", "ζθξσφχψ"),
 )
 
+# In scripts without spaces, an address must not swallow the sentence around it.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _SHAPES = {
-    "email": r"(?<![\w.+-])[\w.+-]++@(?:[^\W_][\w-]*+\.)+\p{L}{2,}",
+    "email": (
+        rf"(?:(?:[^\W{_UNSPACED}]|[.+-]){{1,64}}+|[{_UNSPACED}]{{1,4}})"
+        r"@(?:[^\W_][\w-]{0,62}+\.){1,8}(?:[A-Za-z]{2,24}|\p{L}{2,24})"
+    ),
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ipv6": r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
     "ipv4": r"(?<!\w|[0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])",

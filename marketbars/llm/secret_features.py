@@ -60,10 +60,10 @@ _PRIVATE_KEY = re.compile(
 )
 _URL_PASSWORD = re.compile(r"://[^\s:/@]{0,64}:([^\s/@]{3,256})@")
 _URL_LOGIN = re.compile(r"://[^\s:/@]*:\Z")
-_ASSIGNED = re.compile(r"""[=:]>?[ \t]*(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([^\s"',;&=]{6,}=*))""")
+_ASSIGNED = re.compile(r"""[=:]>?[ \t]*(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([^\s"',;&=]{6,512}={0,2}))""")
 _SEPARATOR = re.compile("[=:]")
 _ASSIGNMENT_END = re.compile(r"""[=:]>?[ \t]*["']?\Z""")
-_TOKEN = re.compile(r"eyJ[\w-]+\.[\w-]+\.[\w-]+|[\w+/-]+={0,2}(?![\w\"'])|[\w+/-]+", re.ASCII)
+_TOKEN = re.compile(r"eyJ[\w-]+\.[\w-]+\.[\w-]+|[\w+/-]+(?:={1,2}(?![\"']?[\w=]))?", re.ASCII)
 _REFERENCE = re.compile(r"\A(?:\$\{|\$[A-Z_]+\Z|<|\{\{|%\()|\A[\w.]+(?:\(|\[|\(\))\Z")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TOKEN_BYTES = bytes(ord("x") if re.match(rb"[\w+/-]", bytes([code])) else ord(" ") for code in range(256))

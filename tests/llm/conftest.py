@@ -1,5 +1,7 @@
 """Models and data folders that several test modules share."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,12 +12,14 @@ from tests.support import arrow_table
 
 
 @pytest.fixture(scope="session")
-def secret_model(spark):
+def secret_model(spark, tokenizer):
     return starter_secret_model(spark)
 
 
 @pytest.fixture(scope="session")
 def tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
     return load_tokenizer()
 
 

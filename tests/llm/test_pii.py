@@ -26,7 +26,7 @@ def shape(text):
 
 def test_each_kind_is_found_and_keeps_its_format():
     samples = {
-        "email": ["J.Doe+1@mail.example.com", "иван@пример.рф", "山田.é@example.jp"],
+        "email": ["J.Doe+1@mail.example.com", "иван@пример.рф", "山田@example.jp", "é.9@example.fr"],
         "phone": ["+1 (714) 555-0100", "714.555.0100", "+49 30 1234567"],
         "card": ["4111 1111 1111 1111", "0595765450607129", "3782-822463-10005"],
         "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
@@ -43,6 +43,11 @@ def test_each_kind_is_found_and_keeps_its_format():
     assert [ipaddress.ip_address(disguise(samples[kind][0])).version for kind in ("ipv4", "ipv6")] == [4, 6]
 
 
+def test_an_address_is_found_inside_text_without_spaces():
+    assert [entity[:2] for entity in detect("请联系ann@example.com获取", POOLS)] == [(3, 18)]
+    assert [entity[:2] for entity in detect("x" * 100_000 + "@example.com", POOLS)] == [(99_936, 100_012)]
+
+
 def test_other_numbers_and_capitals_are_left_alone():
     text = "On 2024-01-02 at 12:30:45 v1.2.3.4.5, 999.1.1.1, 0.1234567890123456, a::b, MIT License. Anna. Then Ana Ana"
     assert detect(text, POOLS) == []

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from marketbars.llm.__main__ import main
 from marketbars.llm.defaults import TABLES
 from tests.llm.support import by_id, prose
 from tests.support import arrow_table
@@ -35,3 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path,
     texts = [text for row in packed for text in tokenizer.decode(row.input_ids).split("<|endoftext|>")[:-1]]
     assert sorted(texts) == sorted(text or "" for text in by_id(stages[-1], "text"))
     assert f"{prose(103)} token=[SECRET]" in texts
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, out_dir):
+    assert main(["run", "stratified_shards", small_dir, "shards=2", "--save", out_dir]) == 0
+    assert set(by_id(spark.read.parquet(out_dir), "shard")) == {0, 1}

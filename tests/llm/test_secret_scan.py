@@ -37,6 +37,10 @@ def test_offsets_count_characters():
     assert (found["start"], found["value"], found["before"], found["after"]) == (9, made_up(9), "電 é pwd: ", "; x")
 
 
+def test_candidates_grow_in_proportion_to_a_hostile_text():
+    assert sum(len(found["value"]) for found in candidates("key:" * 5000)) <= 512 * 5000
+
+
 def test_secrets_go_and_look_alikes_stay(spark, secret_model):
     texts, expected = [], []
     for seed in range(20):
@@ -47,6 +51,7 @@ def test_secrets_go_and_look_alikes_stay(spark, secret_model):
             ("{}", "AKIA" + made_up(16, string.ascii_uppercase + string.digits, seed)),
             ("{}", "ghp_" + made_up(36, seed=seed)),
             ("postgres://app:{}@db.example/main", made_up(14, seed=seed)),
+            ('"{}"', f"xoxb-{made_up(12, string.digits, seed)}-{made_up(24, seed=seed)}"),
             ("{}", key_block),
         ]
         harmless = [
