@@ -17,11 +17,12 @@ from marketbars.llm.packing import pack_sequences
 from marketbars.llm.pii import replace_personal_data
 from marketbars.llm.quality_rules import judge_documents
 from marketbars.llm.secret_scan import redact_secrets
-from marketbars.llm.sharding import assign_shards
+from marketbars.llm.sharding import write_shards
 from marketbars.llm.simhash import near_duplicate_groups
 from marketbars.llm.substrings import drop_repeated_passages
 from marketbars.llm.texts import utf8
 from marketbars.llm.vocabulary import load_tokenizer
+from marketbars.session import output_folder
 
 
 def secret_scan(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
@@ -70,13 +71,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def stratified_shards(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
-    """List each document's place in shards of equal row counts that all have the corpus's mixture of sources.
+def stratified_shards(spark: SparkSession, data_dir: str, *, shards: int = 16, out_dir: str | None = None) -> DataFrame:
+    """Write shards of equal row counts that all have the corpus's mixture of sources, and list what they hold.
 
-    `size` (bytes with a separator) and `text_crc32` let a loader verify what it reads. The shards follow the `law` of
+    `size` (bytes with a separator) and `text_crc32` are of each text as read back. The shards follow the `law` of
     equal rows rather than a key, so a document has no predictable `grown_shard` for when a shard is added.
     """
-    return assign_shards(read_corpus_table(spark, data_dir, "documents"), shards).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return write_shards(docs, shards, output_folder(spark, out_dir)).select(
         "doc_id",
         (F.length(utf8()).cast("bigint") + 1).alias("size"),
         F.crc32(utf8()).alias("text_crc32"),

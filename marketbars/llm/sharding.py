@@ -1,51 +1,97 @@
-"""Cut a corpus into shards that all have the corpus's mixture of sources."""
+"""Cut a corpus into shards that all have the corpus's mixture of sources.
 
-from pyspark.sql import DataFrame
+The method is proportional stratified interleaving. The rows of each stratum are shuffled by a seeded hash, their
+*draw*, and ranked. Rank over stratum size spreads every stratum evenly over [0, 1), so any stretch of the corpus in
+the order of that fraction has the overall mixture. Each stratum starts at a seeded phase of its own, or all the small
+ones would meet in the middle.
+
+That order is cut into shards, and each shard into *blocks* for one task each. Two sorts of narrow rows tell which
+draws of each stratum fall into which block. The texts then go straight to their blocks and are ordered there.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.tables import ROW, attach, save, with_positions, with_row_key
+from marketbars.llm.tables import ROW, save, with_positions, with_row_key
 from marketbars.operators.joins import join_coarse
 
 
 def assign_shards(docs: DataFrame, shards: int, *, by: str = "source", seed: int = 0) -> DataFrame:
-    """Add each row's `shard` and its gapless `slot` in it, by proportional stratified interleaving.
+    """Add each row's `shard` and its gapless `slot` in it, and partition and sort the rows by those.
 
-    The rows of each stratum are shuffled by a seeded hash and ranked. Rank over stratum size spreads every stratum
-    evenly over [0, 1), so any stretch of the corpus in that order has the overall mixture, and so does any stretch
-    of a shard. That order is cut into shards whose row counts differ by one at most. Each stratum starts at a seeded
-    phase of its own, or all the small ones would meet in the middle shard.
-
-    Both rankings are range-partitioned sorts of three narrow columns, so a large stratum spans many tasks. The texts
-    are shuffled once. The result depends on ids, strata and seed, not on how the input is partitioned.
+    The shards' row counts differ by one at most. The result depends on the ids, the strata in the column `by` and the
+    seed, but not on how the input is partitioned. There are about as many blocks as the session has shuffle partitions,
+    and a large stratum has a share in all of them.
 
     Null is a stratum of its own. Repeated rows and rows without an id or text each get a slot. With fewer rows than
     shards some shards are empty, and an empty table stays empty. Input columns `shard` and `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    docs = with_row_key(docs)
-    drawn = docs.select(ROW, F.col(by).alias("stratum"))
-    shuffled = with_positions(drawn, "place", "stratum", F.xxhash64(F.lit(seed), ROW), ROW)
-    strata = save(shuffled.groupBy("stratum").agg(F.min("place").alias("first"), F.count("*").alias("size")))
-    total = strata.agg(F.sum("size")).first()[0] or 1
+    blocks_per_shard = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    blocks = shards * blocks_per_shard
+    # The hash of a single number is one-to-one, so no two draws are equal.
+    drawn = with_row_key(docs).select(
+        F.struct("*").dropFields(ROW, "shard", "slot").alias("document"),
+        F.col(by).alias("stratum"),
+        F.xxhash64(F.lit(seed), ROW).alias("draw"),
+    )
+    cuts, total = _cuts(drawn.drop("document"), blocks, seed)
 
-    phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 32) / (1 << 32)
-    fraction = (F.col("place") - F.col("first") + phase) / F.col("size")
-    spread = join_coarse(shuffled, strata, ["stratum"]).select(ROW, fraction.alias("fraction"))
-    placed = (
-        with_positions(spread, "position", "fraction", ROW)
-        .withColumn("shard", F.expr(f"position * {shards} div {total}"))
-        .withColumn("slot", F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}"))
+    def first_position(part: str, parts: int) -> Column:
+        return F.expr(f"({part} * {total}L + {parts - 1}) div {parts}")
+
+    def place(*group: str, order: list[str]) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
+
+    return (
+        join_coarse(drawn.withColumn("band", _band("draw", blocks)), cuts, ["stratum", "band"])
+        .where("draw BETWEEN first_draw AND last_draw")
+        .repartitionById(blocks, "block")
+        .withColumn("rank", F.col("first_rank") + place("block", "stratum", order=["draw"]))
+        .withColumn("fraction", _fraction(seed))
+        .withColumn("position", first_position("block", blocks) + place("block", order=["fraction", "draw"]))
+        .withColumn("shard", F.expr(f"int(block div {blocks_per_shard})"))
+        .select("document.*", "shard", (F.col("position") - first_position("shard", shards)).alias("slot"))
     )
-    return attach(docs, placed.select(ROW, F.col("shard").cast("int"), "slot"))
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+def write_shards(docs: DataFrame, shards: int, path: str, *, by: str = "source", seed: int = 0) -> DataFrame:
     """Write the result of `assign_shards` to a new folder, as `shard=N` folders of Parquet files, and read it back.
 
-    A shard is written by as many tasks as its size needs. Its files, in the order of their names, hold its rows in
-    the order of their slots.
+    A shard's files, in the order of their names, hold its rows in the order of their slots.
+    """
+    sharded = assign_shards(docs, shards, by=by, seed=seed)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _cuts(drawn: DataFrame, blocks: int, seed: int) -> tuple[DataFrame, int]:
+    """The draws and ranks that each stratum has in each block, and the number of all rows.
+
+    A range of draws is listed under every `band` that it touches, so that rows can find theirs by an equi-join. Spark
+    broadcasts the table if its saved size allows it.
     """
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    shuffled = with_positions(drawn, "place", "stratum", "draw")
+    strata = save(shuffled.groupBy("stratum").agg(F.min("place").alias("first"), F.count("*").alias("size")))
+    total = strata.agg(F.sum("size")).first()[0] or 1
+    ranked = join_coarse(shuffled, strata, ["stratum"]).selectExpr("stratum", "size", "draw", "place - first AS rank")
+    ranges = (
+        with_positions(ranked, "position", _fraction(seed), "draw")
+        .groupBy("stratum", "size", F.expr(f"int(position * {blocks} div {total}) AS block"))
+        .agg(F.min("draw").alias("first_draw"), F.max("draw").alias("last_draw"), F.min("rank").alias("first_rank"))
+    )
+    bands = F.sequence(_band("first_draw", blocks), _band("last_draw", blocks))
+    return save(ranges.withColumn("band", F.explode(bands))), total
+
+
+def _fraction(seed: int) -> Column:
+    phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 32) / (1 << 32)
+    return (F.col("rank") + phase) / F.col("size")
+
+
+def _band(draw: str, blocks: int) -> Column:
+    """The leading bits of a draw: about as many bands as blocks."""
+    return F.shiftright(draw, 64 - blocks.bit_length())

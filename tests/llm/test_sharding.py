@@ -1,7 +1,9 @@
 """Shards are even, mixed like the corpus, repeatable, and written in order."""
 
+import re
 import zlib
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,6 +36,18 @@ def test_every_shard_and_every_stretch_of_it_has_the_mixture(spark, docs):
                 assert abs(counts[source] - total * len(stretch) / len(SOURCES)) < 2
 
 
+def test_the_order_is_that_of_one_sort_by_fractional_rank_after_a_single_shuffle(docs):
+    draws = values(docs, "source", "xxhash64(0, doc_id)", "shiftrightunsigned(xxhash64(0, source), 32)", "doc_id")
+    fractions = [
+        ((rank + phase / 2**32) / SOURCES.count(source), doc_id)
+        for source, rows in groupby(draws, lambda row: row[0])
+        for rank, (*_, phase, doc_id) in enumerate(rows)
+    ]
+    sharded = assign_shards(docs, 3)
+    assert len(re.findall(r"\bExchange", sharded._jdf.queryExecution().executedPlan().toString())) == 1
+    assert [row[2] for row in values(sharded, "shard", "slot", "doc_id")] == [row[1] for row in sorted(fractions)]
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning(docs):
     first, again, other = (
         by_id(assign_shards(rows, 5, seed=seed), "shard", "slot")
@@ -49,8 +63,7 @@ def test_sources_of_one_row_do_not_gather_in_one_shard(spark):
 
 
 def test_written_shards_hold_their_texts_in_slot_order(spark, docs, out_dir):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        written = write_shards(assign_shards(docs, 2), out_dir)
+    written = write_shards(docs, 2, out_dir)
     assert values(written, *docs.columns) == values(docs)
     files = sorted(Path(out_dir).glob("shard=0/*.parquet"))
     assert len(files) > 1
