@@ -7,7 +7,7 @@ from marketbars.functions.days import HOUR_MS, day_of
 from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.text import names_where
 from marketbars.functions.timeframes import Timeframe, label_grid_ms
-from marketbars.operators.blocks import MAX_BLOCK_ROWS, block_offsets, is_crowded, unique_in_blocks
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, block_offsets, crowded_blocks, unique_in_blocks
 from marketbars.operators.ordered import MAX_MAP_SIDE_COUNT, latest, top
 from marketbars.operators.ranges import PERIOD_DAYS, cut_into_periods, period_of
 from marketbars.schemas import BAR, BAR_KEY, INSTRUMENT, PRICES, SERIES, VERSION
@@ -54,7 +54,7 @@ def current_bars(stored: DataFrame, timeframe: Timeframe | None = None) -> DataF
 def current_bars_in_blocks(stored: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """The current bars, each with a `block` of its series that fits a task, for ordered work along the series."""
     blocked = stored.withColumn("block", series_block())
-    return unique_in_blocks(blocked, SERIES, ["t"], VERSION, crowded=is_crowded(blocked, SERIES, max_block_rows))
+    return unique_in_blocks(blocked, SERIES, ["t"], VERSION, crowded=crowded_blocks(blocked, SERIES, max_block_rows))
 
 
 def merge_runs(stored: DataFrame) -> DataFrame:

@@ -18,27 +18,33 @@ MAX_BLOCK_ROWS = 5_000_000
 _HARMLESS_ROWS = 500_000
 
 
-def is_crowded(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> bool:
-    """Whether one `block` of a key, copies included, has more than `max_rows` rows or twice a core's share."""
+def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> DataFrame | None:
+    """The blocks that have, copies included, more than `max_rows` rows or twice a core's share; None if none has."""
     total = scanned.count()
     limit = min(max_rows, max(_HARMLESS_ROWS, 2 * total // scanned.sparkSession.sparkContext.defaultParallelism))
-    return total > limit and not scanned.groupBy(*keys, "block").count().where(f"count > {limit}").isEmpty()
+    if total <= limit:
+        return None
+    crowded = checkpoint(scanned.groupBy(*keys, "block").count().where(f"count > {limit}").drop("count"))
+    return None if crowded.isEmpty() else crowded
 
 
 def unique_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str], *, crowded: bool
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str], *, crowded: DataFrame | None
 ) -> DataFrame:
     """The row with the highest `version` at each place in a key's order, in blocks that each fit a task.
 
-    If no block is crowded, a single shuffle by block serves both this and the windows that follow. Otherwise
-    copies are dropped first, and `block` is replaced by ranges of equal size. Their bounds are estimated, so a
-    checkpoint pins them for all later steps.
+    If no block is crowded, a single shuffle by block serves both this and the windows that follow. Otherwise the
+    crowded ones alone are cut into ranges of equal size, and `block` becomes a pair of block and range. The ranges'
+    bounds are estimated, so a checkpoint pins them for all later steps.
     """
-    place = [*keys, "block", *order]
-    if not crowded:
-        return latest(rows.repartition(*keys, "block"), place, version)
-    ranges = latest(rows, place, version).repartitionByRange(*keys, *order)
-    return checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+    block, place = [*keys, "block"], [*keys, "block", *order]
+    if crowded is None:
+        return latest(rows.repartition(*block), place, version)
+    # There is at most one crowded block for every `max_rows` rows, or one for every two cores.
+    roomy, packed = (latest(rows.join(F.broadcast(crowded), block, how), place, version) for how in ("anti", "semi"))
+    ranges = packed.repartitionByRange(*place).withColumn("_range", F.spark_partition_id())
+    both = roomy.withColumn("_range", F.lit(0)).union(checkpoint(ranges))
+    return both.withColumn("block", F.struct("block", "_range")).drop("_range")
 
 
 def block_offsets(rows: DataFrame, keys: Sequence[str], block: Sequence[str], counted: Column) -> DataFrame:
@@ -101,7 +107,7 @@ def with_sliding(
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, event_id: str, *, crowded: bool
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, event_id: str, *, crowded: DataFrame | None
 ) -> DataFrame:
     """Give each distinct event the columns of its key's last state at or before its `time`, however long ago.
 
@@ -117,7 +123,7 @@ def asof_join(
     rows = unique_in_blocks(both, keys, order, [event_id], crowded=crowded)
 
     carried, is_event = F.last("_state", ignorenulls=True), F.col(event_id).isNotNull()
-    unshuffled = rows if crowded else both
+    unshuffled = both if crowded is None else rows
     openings = (
         unshuffled.where(is_event)
         .select(*block)

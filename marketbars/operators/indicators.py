@@ -10,7 +10,13 @@ from marketbars.functions.days import day_of
 from marketbars.functions.numbers import floor_div, is_positive_finite
 from marketbars.functions.timeframes import Timeframe
 from marketbars.operators.bars import current_bars_in_blocks, is_usable_bar
-from marketbars.operators.blocks import MAX_BLOCK_ROWS, is_crowded, unique_in_blocks, with_running_sums, with_sliding
+from marketbars.operators.blocks import (
+    MAX_BLOCK_ROWS,
+    crowded_blocks,
+    unique_in_blocks,
+    with_running_sums,
+    with_sliding,
+)
 from marketbars.operators.ordered import so_far
 from marketbars.schemas import INSTRUMENT, SERIES, VERSION
 
@@ -53,12 +59,12 @@ def rolling_statistics(
 def running_vwap(stored: DataFrame, timeframe: Timeframe, *, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Volume and volume-weighted price since the start of the UTC day, for the bars of an intraday timeframe."""
     by_day = stored.where(F.col("timeframe") == timeframe.label).withColumn("block", day_of("t"))
-    crowded = is_crowded(by_day, INSTRUMENT, max_block_rows)
+    crowded = crowded_blocks(by_day, INSTRUMENT, max_block_rows)
     current = unique_in_blocks(by_day, INSTRUMENT, ["t"], VERSION, crowded=crowded)
     kept = current.where(F.expr("t > 0 AND v >= 0") & is_positive_finite("c")).withColumn("day", day_of("t"))
     price = F.when(is_positive_finite("vw"), F.col("vw")).otherwise(F.col("c"))
     amounts = {"day_volume": F.col("v"), "turnover": price * F.col("v")}
-    totals = with_running_sums(kept, [*INSTRUMENT, "day"], ["t"], amounts, one_block=not crowded)
+    totals = with_running_sums(kept, [*INSTRUMENT, "day"], ["t"], amounts, one_block=crowded is None)
     return totals.select(*INSTRUMENT, "t", "day_volume", F.try_divide("turnover", "day_volume").alias("day_vwap"))
 
 

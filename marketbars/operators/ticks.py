@@ -7,7 +7,7 @@ from marketbars.functions.days import HOUR_MS, day_of
 from marketbars.functions.evaluation import with_computed
 from marketbars.functions.numbers import array_median, floor_div, is_positive_finite
 from marketbars.functions.timeframes import Timeframe
-from marketbars.operators.blocks import MAX_BLOCK_ROWS, asof_join, is_crowded, unique_in_blocks, with_sliding
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, asof_join, crowded_blocks, unique_in_blocks, with_sliding
 from marketbars.schemas import INSTRUMENT
 
 TRADE = ["seq", *INSTRUMENT, "ts", "price", "size"]
@@ -48,7 +48,7 @@ def price_spikes(
         return (F.col("price") > low * factor) | (F.col("price") < high / factor)
 
     hourly, order = ticks.withColumn("block", floor_div(F.unix_millis("ts"), HOUR_MS)), ["ts", "seq"]
-    crowded = is_crowded(hourly, INSTRUMENT, max_block_rows)
+    crowded = crowded_blocks(hourly, INSTRUMENT, max_block_rows)
     trades = unique_in_blocks(hourly.where(is_usable_tick()), INSTRUMENT, order, ["seq"], crowded=crowded)
     framed = with_sliding(trades, INSTRUMENT, order, neighbours, before=reach, after=reach)
     # The median lies between the extremes, so they rule out nearly every trade without a sort.
@@ -75,7 +75,7 @@ def with_last_closed_bar(
     hour = floor_div("at", HOUR_MS)
     hourly = ticks.withColumn("at", F.unix_millis("ts")).withColumn("block", hour)
     events = hourly.where(is_usable_tick()).select("seq", *INSTRUMENT, "price", "at", "block")
-    crowded = is_crowded(hourly, INSTRUMENT, max_block_rows)
+    crowded = crowded_blocks(hourly, INSTRUMENT, max_block_rows)
     matched = asof_join(events, states.withColumn("block", hour), INSTRUMENT, "at", "seq", crowded=crowded)
     return matched.drop("at").withColumn("price_ratio", F.col("price") / F.col("bar_c"))
 

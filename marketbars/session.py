@@ -26,6 +26,8 @@ def session_builder() -> SparkSession.Builder:
         # Split a hot join key even where that costs a further shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A cycle or a stream runs the same few hundred pieces of generated code again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python line of every expression takes a dozen calls to the JVM each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

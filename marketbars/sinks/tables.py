@@ -40,7 +40,7 @@ def next_version(folder: Folder) -> int:
 def load_folders(
     spark: SparkSession,
     root: Folder,
-    names: Iterable[str],
+    names: Sequence[str],
     schema: StructType,
     levels: Sequence[str],
     file_format: str,
@@ -48,9 +48,10 @@ def load_folders(
 ) -> DataFrame:
     """The rows in some folders of a table's versions, with their `version`. `levels` come from the folder names."""
     schema = StructType(list(schema)).add("version", "integer")
-    paths = [literal(f"{root.path}/{name}") for name in names if root.glob(f"{literal(name)}/[!_.]*")]
-    if not paths:
+    # Without any file there are no folder names either, from which the text reader could learn its other columns.
+    if not any(root.glob(f"{literal(name)}/[!_.]*") for name in names):
         return spark.read.schema(schema).parquet()
+    paths = [literal(f"{root.path}/{name}") for name in names]
     rows = spark.read.load(paths, file_format, schema, basePath=root.path, **options)
     # Spark writes an empty string in a folder name as null. Key columns are never null.
     texts = [name for name in levels if schema[name].dataType == StringType()]

@@ -69,6 +69,10 @@ class IncrementalIngest(StreamJob):
             days = of_touched_series(self.outcomes())
         self.watermarks.upsert(days.groupBy(*SERIES).agg(F.max("settled_day").alias("last_day")))
 
+    def compact(self) -> None:
+        """Merge what the batches so far wrote, so that later ones list few folders. The job must be stopped."""
+        concurrently(self.spark, self._replies.compact, self._bars.compact, self._outcomes.compact)
+
     def outcomes(self) -> DataFrame:
         """How each job stands."""
         return latest(self._outcomes.read(), JOB, ["batch_id"])

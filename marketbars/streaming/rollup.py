@@ -49,5 +49,9 @@ class LiveRollup(StreamJob):
         keys = touched.select(*INSTRUMENT, F.lit(self.coarser.label), "bucket").toDF(*SERIES, "t")
         self._coarse.upsert(keys.join(rebuilt, keys.columns, "left"))
 
+    def compact(self) -> None:
+        """Merge what the batches so far wrote, so that later ones list few folders. The job must be stopped."""
+        self._fine.compact()
+
     def read(self) -> DataFrame:
         return self._coarse.read().where("c IS NOT NULL")

@@ -20,9 +20,8 @@ def spark():
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
-        # Many small jobs: small memory pages, and generated code that is compiled only once.
+        # Many small jobs: small memory pages, and room for their compiled code.
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )

@@ -46,7 +46,7 @@ def test_an_event_finds_its_last_state_however_many_blocks_back(spark, block_wid
     events = frame(spark, "key int, at bigint, id bigint", [(1, at, at) for at in times] + [(2, 10**6, 0)])
     expected = [(1, at, [None, *changes][bisect_right(changes, at)]) for at in times] + [(2, 10**6, None)]
     sides = (side.withColumn("block", floor_div("at", block_width)) for side in (events.union(events), states))
-    assert values(asof_join(*sides, ["key"], "at", "id", crowded=False).drop("id")) == expected
+    assert values(asof_join(*sides, ["key"], "at", "id", crowded=None).drop("id")) == expected
 
 
 def test_exponential_averages_equal_the_recurrence_over_a_long_history(spark):
@@ -76,11 +76,11 @@ def test_crowded_blocks_are_cut_by_size_with_the_same_results(spark, odd_dir):
     ticks, stored = read_tables(spark, odd_dir, "ticks", "stored_bars")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         results = [
-            (price_spikes(ticks, max_block_rows=1), bars_sql.PRICE_SPIKES),
-            (rolling_statistics(stored, max_block_rows=1), analytics_sql.ROLLING_STATISTICS),
-            (exponential_averages(stored, max_block_rows=1), analytics_sql.EXPONENTIAL_AVERAGES),
-            (running_vwap(stored, FIVE_MINUTES, max_block_rows=1), analytics_sql.RUNNING_VWAP),
+            (price_spikes(ticks, max_block_rows=30), bars_sql.PRICE_SPIKES),
+            (rolling_statistics(stored, max_block_rows=100), analytics_sql.ROLLING_STATISTICS),
+            (exponential_averages(stored, max_block_rows=100), analytics_sql.EXPONENTIAL_AVERAGES),
+            (running_vwap(stored, FIVE_MINUTES, max_block_rows=25), analytics_sql.RUNNING_VWAP),
         ]
-        matched = with_last_closed_bar(ticks, current_bars(stored), FIVE_MINUTES, max_block_rows=1)
+        matched = with_last_closed_bar(ticks, current_bars(stored), FIVE_MINUTES, max_block_rows=25)
     for result, sql in [*results, (matched, bars_sql.TRADES_WITH_LAST_BAR)]:
         assert_matches_sql(result, sql, odd_dir)

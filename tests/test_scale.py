@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.operators.blocks import is_crowded
+from marketbars.operators.blocks import crowded_blocks
 from marketbars.operators.joins import join_coarse
 from marketbars.queries import analytics, bars, replies, runs, storage
 from marketbars.session import checkpoint, configured, shared_folder
@@ -67,4 +67,5 @@ def test_a_stream_thins_out_copies_in_the_jvm_before_the_shuffle(spark):
 
 def test_a_block_is_crowded_by_its_own_size_not_the_tables(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id div 20 AS block")
-    assert is_crowded(rows, ["key"], max_rows=9) and not is_crowded(rows, ["key"], max_rows=10)
+    assert crowded_blocks(rows, ["key"], max_rows=10) is None
+    assert values(crowded_blocks(rows.union(rows.limit(1)), ["key"], max_rows=10)) == [(0, 0)]

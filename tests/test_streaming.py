@@ -114,6 +114,7 @@ def test_a_restatement_lowers_or_removes_an_hour(spark, deliver):
     restated = [bar(HOUR, 3, 11.0), bar(HOUR + 5 * MINUTE, 1, 99.0), bar(2 * HOUR, 3, 0.0)]
     job = deliver(LiveRollup, "stored_bars", restated)
     assert values(job.read(), "t", "h", "v") == [(HOUR, 20.0, 2)]
+    job.compact()
     job.apply(frame(spark, "stored_bars", restated), 1)
     assert values(job.read(), "t", "h", "v") == [(HOUR, 20.0, 2)]
 
@@ -130,6 +131,7 @@ def test_a_job_waits_for_its_chunks_and_can_be_overturned(spark, deliver):
     second = [reply(5, 1), reply(3, 0), reply(4, 1, "ERROR")]
     job = deliver(IncrementalIngest, "bar_responses", second)
     job.apply(decode_replies(frame(spark, "bar_responses", second)), 1)
+    job.compact()
     assert state(deliver(IncrementalIngest, "bar_responses", [])) == [(1, 0, 2, 20, 30)]
     job = deliver(IncrementalIngest, "bar_responses", [reply(6, 0, "ERROR")])
     assert state(job) == [(0, 1, 0, 0, None)]
