@@ -22,7 +22,7 @@ from marketbars.llm.tables import ROW, attach, save, with_row_key
 from marketbars.llm.texts import REWRITTEN, annotate, replace_texts, splice
 
 MAX_RING_SIZE = 1 << 60
-FEISTEL_ROUNDS = 10
+FEISTEL_PASSES = 10
 
 _REDRAWS = "_marketbars_redraws"
 _SEATS = "seats array<struct<ring:bigint,seat:bigint,size:bigint>>"
@@ -90,13 +90,13 @@ class _Seating:
         for symbol, alphabet in zip(entity.symbols, entity.alphabets):
             number, self.values = number * len(alphabet) + alphabet.index(symbol), self.values * len(alphabet)
             self.size = self.values if self.values <= MAX_RING_SIZE else self.size
-        self.ring_no, self.seat = divmod(self._permute(number, range(FEISTEL_ROUNDS)), self.size)
-        self.ring = self._noise(FEISTEL_ROUNDS, self.ring_no, 63)
+        self.ring_no, self.seat = divmod(self._permute(number, range(FEISTEL_PASSES)), self.size)
+        self.ring = self._noise(FEISTEL_PASSES, self.ring_no, 63)
 
     def surrogate(self, step: int) -> str:
         """The value `step` seats on, written the way the entity is."""
         seat = self.ring_no * self.size + (self.seat + step) % self.size
-        number, symbols = self._permute(seat, range(FEISTEL_ROUNDS)[::-1]), []
+        number, symbols = self._permute(seat, range(FEISTEL_PASSES)[::-1]), []
         for alphabet in reversed(self.entity.alphabets):
             number, symbol = divmod(number, len(alphabet))
             symbols.append(alphabet[symbol])

@@ -6,17 +6,23 @@ _FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase
 _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 
+
+def _lookahead(length: int) -> str:
+    """Each word of `docs` as its number `first`, from 0, and the list of up to `length` words `ahead` from there."""
+    return f"""(
+    SELECT doc_id, first, list(word) OVER (PARTITION BY doc_id ORDER BY first
+                                           ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(range(len(words))) AS first, unnest(words) AS word FROM docs))"""
+
+
 BENCHMARK_OVERLAP = f"""
 WITH docs AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 13) AS n FROM benchmark WHERE n > 0),
 tests AS (SELECT item_id, n, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS gram FROM items),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS first,
-           unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS gram
-    FROM docs, (SELECT DISTINCT n FROM items)),
+windows AS (SELECT doc_id, first, n, ahead[:n] AS gram FROM {_lookahead(13)}, (SELECT DISTINCT n FROM items)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(first, first + n)) AS word FROM windows JOIN tests USING (gram))
+    FROM (SELECT doc_id, item_id, unnest(range(first, first + n)) AS word FROM windows JOIN tests USING (n, gram))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
@@ -26,14 +32,13 @@ FROM docs LEFT JOIN hits USING (doc_id)"""
 COMMON_LICENSE_NAMES = f"""
 WITH docs AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM documents),
 places AS (
-    SELECT doc_id, unnest(range(len(words))) AS word,
-           unnest([CASE WHEN words[i:i + 3] = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
-                        WHEN words[i:i + 1] = ['apache', 'license'] THEN 'apache'
-                        WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-                        WHEN words[i:i + 1] = ['mit', 'license'] THEN 'mit' END
-                   FOR i IN range(1, len(words) + 1)]) AS label
-    FROM docs)
-SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(word) AS first_word, max(word) AS last_word,
+    SELECT doc_id, first,
+           CASE WHEN ahead = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
+                WHEN ahead[:2] = ['apache', 'license'] THEN 'apache'
+                WHEN ahead[:2] = ['cc', 'by'] THEN 'cc-by'
+                WHEN ahead[:2] = ['mit', 'license'] THEN 'mit' END AS label
+    FROM {_lookahead(4)})
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(first) AS first_word, max(first) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM docs LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY ALL"""
 
@@ -42,14 +47,11 @@ WITH docs AS MATERIALIZED (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{_NOT_BLANK}+') AS words,
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_NOT_BLANK}')] AS lines
     FROM documents),
-repeats AS (
-    FROM (SELECT doc_id, unnest(range(1, len(words) - 1)) AS first,
-                 unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS gram FROM docs)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1),
+repeats AS (FROM {_lookahead(3)} WHERE len(ahead) = 3 QUALIFY count(*) OVER (PARTITION BY doc_id, ahead) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT word) AS n
     FROM (SELECT doc_id, unnest(range(first, first + 3)) AS word FROM repeats) GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, len(regexp_extract_all(whole, '{_NOT_BLANK}')) AS word_chars,
+SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (doc_id)"""

@@ -64,7 +64,7 @@ def train_secret_model(
     *,
     model_dir: str | None = None,
     trees: int = 32,
-    depth: int = 8,
+    depth: int = 12,
     seed: int = 0,
 ) -> SecretModel:
     """Train a forest on all findings whose `is_secret` is not null, and save it in the new folder `model_dir`.

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _HEX = "0123456789abcdef"
+_BASE32 = string.ascii_uppercase + "234567"
 _BASE62 = string.ascii_letters + string.digits
 
 # Names under which code and settings keep credentials, and names of harmless values that look random too.
@@ -30,7 +31,7 @@ _PATHS = {
 _LAYOUTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "export {}='|'", "{} = |")
 
 
-def starter_findings(spark: SparkSession, dictionary: frozenset[str], *, rows: int = 3000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, dictionary: frozenset[str], *, rows: int = 6000, seed: int = 0) -> DataFrame:
     """Findings (`value`, `before`, `after`, `path`, `is_secret`) of credentials and their usual look-alikes.
 
     The look-alikes are hashes and ids, long identifiers, placeholders, references to variables, and plain words.
@@ -86,7 +87,7 @@ class _Inventor:
 
     def provider_key(self, fill) -> str:
         return self.one_of(
-            "AKIA" + fill(string.ascii_uppercase + string.digits, 16),
+            "AKIA" + fill(_BASE32, 16),
             "ghp_" + fill(_BASE62, 36),
             "glpat-" + fill(_BASE62, 20),
             "AIza" + fill(_BASE62, 35),
@@ -118,8 +119,10 @@ class _Inventor:
         )
 
     def assignment(self, names: list[str]) -> str:
+        """A line that assigns to one of some names: alone, in prose, or after a name that does not concern it."""
         line = self.random.choice(_LAYOUTS).format(self.random.choice(names))
-        return self.one_of(line, self.prose().replace("|", line))
+        unrelated = self.random.choice(_SECRET_NAMES + _HARMLESS_NAMES)
+        return self.one_of(line, self.prose().replace("|", line), f"{unrelated}=1 {line}")
 
     def prose(self) -> str:
         return f"{self.words(self.random.randrange(5))} | {self.words(self.random.randrange(5))}"

@@ -26,7 +26,7 @@ def save(rows: DataFrame) -> DataFrame:
 def with_positions(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 0 in a total order, without bringing them into one task.
 
-    The rows are range-partitioned and counted off within each partition. The driver sees one count per partition.
+    The rows are range-partitioned and counted off within each partition. Only their counts are collected.
     Range partitioning samples its input first, so `rows` should be cheap to compute twice.
     """
     counted = save(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
