@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.bar_text import bar_for_json, json_array_of
 from marketbars.functions.days import day_of, parse_day
-from marketbars.schemas import BAR, BAR_DDL, SERIES, SERIES_DDL, WATERMARK_KEY
+from marketbars.schemas import BAR, BAR_DDL, MARKET, SERIES, SERIES_DDL, WATERMARK_KEY
 from marketbars.sinks.tables import Table
 from marketbars.sources.setup_files import decode_progress_files
 
@@ -16,13 +16,13 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
     The bars must be current, so that a day has at most one per time, and must fit JSON. Returns one row per object
     as read back, with its `position` in its array and its number of `members`.
     """
-    spark = bars.sparkSession
+    spark, folders = bars.sparkSession, [*MARKET, "timeframe", "ticker"]
     days = bars.withColumn("day", day_of("t"))
     # A stated number of tasks is kept however small the data is; each of the many files takes time to open.
-    ranges = days.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *SERIES, "day")
+    ranges = days.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *folders, "day")
     arrays = ranges.groupBy(*SERIES, "day").agg(json_array_of(bar_for_json()).alias("value"))
-    table = Table(spark, path, f"{SERIES_DDL}, value string", split_by=SERIES, file_format="text")
-    table.write(arrays.sortWithinPartitions(*SERIES, "day"))
+    table = Table(spark, path, f"{SERIES_DDL}, value string", split_by=folders, file_format="text")
+    table.write(arrays.sortWithinPartitions(*folders, "day"))
     members = " + ".join(f"int({name} IS NOT NULL)" for name in BAR)
     return (
         table.read()

@@ -24,8 +24,6 @@ _WHOLE = "_WHOLE"
 WRITE_OPTIONS = {
     "ignoreNullFields": "true",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    # Tasks move their own files into place. That is safe here, as a version is not read before it is complete.
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
     # No checksum file beside each local file. Without its native library Hadoop starts a process for every file.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",

@@ -93,7 +93,7 @@ def test_packets_round_trip_with_awkward_tickers_and_values(spark, out_dir, file
     packets.write(bars)
     assert_same_table(packets.read().drop("packet").toArrow(), bars.select(*SERIES, *BAR).toArrow())
     assert f"stocks/X:AB/X:AB_1d.{file_format}" in values(packets.manifest(), "packet")
-    assert len(list(Path(out_dir).glob(f"{file_format}/version=1/source=massive/asset_class=stocks/ticker=*"))) == 6
+    assert len(list(Path(out_dir).glob(f"{file_format}/version=1/source=massive/asset_class=stocks/*/*/*"))) == 6
     assert_same_table(read_archive(spark, out_dir).bars.toArrow(), bars.select(*SERIES, *BAR).toArrow())
 
 
@@ -156,7 +156,7 @@ def test_csv_lines_spell_every_current_bar(spark, request, tables):
 
 def test_the_json_export_has_a_bare_array_per_day_in_the_folder_of_its_series(spark, out_dir):
     export_bar_arrays(frame(spark, "stored_bars", [{"t": 2}, {"t": DAY}, {"t": 1}, {"t": 1, "ticker": "B"}]), out_dir)
-    files = sorted(Path(out_dir).glob("*/*/*/ticker=A/*/part-*"))
+    files = sorted(Path(out_dir).glob("*/*/*/*/ticker=A/part-*"))
     arrays = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [[bar["t"] for bar in array] for array in arrays] == [[1, 2], [DAY]]
 
