@@ -90,7 +90,6 @@ def _add_crawl_commands(commands: argparse.Action) -> None:
     compact = commands.add_parser("compact", help="merge the small files that the runs of a crawl have left")
     compact.add_argument("folder", metavar="FOLDER")
     compact.set_defaults(command=_compact)
-    return parser
 
 
 def _list(_: argparse.Namespace) -> int:
