@@ -3,6 +3,7 @@
 The address and the key are made up for the tests.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -101,7 +102,6 @@ def test_an_empty_table_gives_no_rows_and_the_usual_distinct_columns(results, na
         ("overlap", "n_hit", [0, 0, 30, 0, 0, 0]),
         ("rules", "n_words", [0, 0, 60_035, 120, 120, 120]),
         ("rules", "base_failed", [True, True, False, False, False, False]),
-        ("substrings", "text", [None, "", LONG, "", TWIN, prose(302)]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -115,6 +115,13 @@ def test_other_columns_and_null_texts_pass_through(found, name):
     assert found(name, "text")[:2] == [None, ""]
 
 
+def test_only_the_repeated_row_and_the_run_of_one_letter_are_repeats(found):
+    null, empty, long, *others = found("substrings", "text")
+    assert (null, empty, others) == (None, "", ["", TWIN, prose(302)])
+    (stub,) = re.findall("x{20,}", long)
+    assert len(stub) < 150 and long == LONG.replace("x" * 100_000, stub)
+
+
 def test_equal_texts_get_equal_scores(found):
     scores = found("classifier", "score")
     assert scores[0] == scores[1] and scores[3] == scores[4] and all(0 <= score <= 1 for score in scores)
