@@ -92,7 +92,7 @@ def _add_crawl_commands(commands: argparse.Action) -> None:
     compact.set_defaults(command=_compact)
 
 
-def _list(_: argparse.Namespace) -> int:
+def _list(chosen: argparse.Namespace) -> int:
     for name, job in chosen.jobs.items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     return 0

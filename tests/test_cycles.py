@@ -226,3 +226,8 @@ def test_the_run_command_passes_options_to_a_job(spark, data_dir, out_dir):
     assert set(values(spark.read.parquet(out_dir), "timeframe")) == {"4h"}
     with pytest.raises(SystemExit):
         cli.main(["run", "time_bars", data_dir, "multiplier=0"])
+
+
+def test_the_list_command_names_every_job(capsys):
+    assert cli.main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.JOBS)

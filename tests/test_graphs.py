@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from marketbars.operators.graphs import connected_components, shortest_paths
 from tests.support import frame, values
 
