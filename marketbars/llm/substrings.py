@@ -14,26 +14,31 @@ from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from marketbars.llm.tables import ROW, attach, with_row_key
-from marketbars.llm.texts import SPANS, blocks, cut_spans, utf8
+from marketbars.llm.texts import blocks, count_words, cut_spans, spans_where, utf8
 from marketbars.llm.words import SPACED
 
 GEAR = np.frombuffer(shake_128(b"gear").digest(512), "<u2")
 GEAR_BITS = 16
 
 
-def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 128, radius: int = 16) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, *, min_bytes: int = 128, passage_words: int = 50, radius: int = 16
+) -> DataFrame:
     """Cut repeated passages out of the texts, and add `removed_spans` (byte ranges of the input) and `removed_bytes`.
 
     A chunk is a repeat if a chunk with its digest comes earlier, by `doc_id` and then by place in the text, so the
     first copy of everything stays. Adjacent repeats that add up to `min_bytes` are removed; shorter ones are ordinary
-    phrases. Chunks average about twice `radius`. With the defaults, a repeat of 50 words or so is found, and a few
-    words stay at either end of it. Cuts fall at the starts of words where there are any, and never inside a character.
-    A line break or tab counts as a space, so a passage that was wrapped anew is still a repeat.
+    phrases. Cuts fall at the starts of words where there are any, and never inside a character. A line break or tab
+    counts as a space, so a passage that was wrapped anew is still a repeat.
+
+    Chunks average about twice `radius`, and up to two at either end of a passage differ between its copies and stay.
+    Where words are very short that leaves under `min_bytes` of it. So a run of at least one chunk's length is removed
+    too if it has `passage_words` words together with those ends.
 
     Null, empty and short texts stay as they are, and no row is dropped: a later copy of a whole text, such as a
     repeated row, is left with an empty text. Null ids come last. An empty table stays empty, and input columns with
@@ -41,9 +46,16 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 128, radius: int
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
+    chunk_bytes = 2 * radius
+
+    def is_passage(data: Column, start: Column, end: Column) -> Column:
+        words = count_words(data, start - 2 * chunk_bytes, end + 2 * chunk_bytes, r"\S+")
+        return (end - start >= min_bytes) | (words >= passage_words)
+
     docs = with_row_key(docs)
-    spans = _long_runs(_repeated_chunks(docs, radius), min_bytes)
-    marked = attach(docs, spans, "left").withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
+    # Words are counted once the runs have met their texts, which keeps the shuffled chunks narrow.
+    runs = _long_runs(_repeated_chunks(docs, radius), min(min_bytes, chunk_bytes))
+    marked = attach(docs, runs, "left").withColumn("removed_spans", spans_where("removed_spans", is_passage))
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
     return cut_spans(marked.withColumn("removed_bytes", removed), "removed_spans")
 

@@ -64,6 +64,21 @@ def replace_texts(docs: DataFrame, rewritten: Column) -> DataFrame:
     return docs.withColumn(REWRITTEN, rewritten).withColumns(changes).drop(REWRITTEN)
 
 
+def spans_where(spans: str, wanted: Callable[[Column, Column, Column], Column]) -> Column:
+    """The byte ranges in the column `spans` that are `wanted`, given the text's bytes, their start and their end."""
+
+    def chosen(data: Column) -> Column:
+        return F.filter(spans, lambda span: wanted(data, span["start"], span["end"]))
+
+    return F.when(F.size(spans) > 0, _of_bytes(chosen)).otherwise(F.array().cast(SPANS))
+
+
+def count_words(data: Column, start: Column, end: Column, word: str) -> Column:
+    """How often the pattern `word` matches in a range of bytes, which may reach beyond them or split a character."""
+    start = F.greatest(start, F.lit(0))
+    return F.regexp_count(F.decode(F.substring(data, start + 1, end - start), "ISO-8859-1"), F.lit(word))
+
+
 def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
     """Remove from each text the sorted, disjoint byte ranges in the column `spans`."""
     cuts = F.col(spans)
@@ -74,8 +89,12 @@ def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
         kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
         return F.array_join(kept, "")
 
-    # Passing the bytes through a lambda converts the text once, instead of once per span.
-    return replace_texts(docs, F.when(F.size(cuts) > 0, F.transform(F.array(utf8()), remainder)[0]))
+    return replace_texts(docs, F.when(F.size(cuts) > 0, _of_bytes(remainder)))
+
+
+def _of_bytes(function: Callable[[Column], Column]) -> Column:
+    """A function of the text's bytes. Passing them through a lambda converts the text once, not once per span."""
+    return F.transform(F.array(utf8()), function)[0]
 
 
 def splice(text: str, edits: Iterable[tuple[int, int, str]]) -> str:

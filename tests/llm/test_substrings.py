@@ -1,6 +1,6 @@
 """Chunking against a byte-by-byte version, and what deduplication removes and keeps."""
 
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -69,7 +69,20 @@ def test_removal_agrees_with_a_single_pass_over_the_corpus(spark):
     for chunks in chunks_of(*(text.encode() for text in texts)):
         marked = [((key := chunk.replace(b"\n", b" ")) in seen or bool(seen.add(key)), chunk) for chunk in chunks]
         runs = [(old, b"".join(chunk for _, chunk in run)) for old, run in groupby(marked, lambda pair: pair[0])]
-        expected.append(b"".join(run for old, run in runs if not old or len(run) < 128).decode())
+        whole, edges = b"".join(chunks), pairwise(accumulate((len(run) for _, run in runs), initial=0))
+        nearby = [len(whole[max(start - 64, 0) : end + 64].split()) for start, end in edges]
+        least = [32 if words >= 50 else 128 for words in nearby]
+        expected.append(b"".join(run for (old, run), size in zip(runs, least) if not old or len(run) < size).decode())
     found = by_id(drop_repeated_passages(corpus(spark, texts).repartition(3)), "text", "n_chars", "removed_bytes")
     assert found == [(kept, len(kept), len(text.encode()) - len(kept.encode())) for kept, text in zip(expected, texts)]
     assert expected[20:] == [""] * 20
+
+
+def test_a_passage_of_very_short_words_is_a_repeat_but_a_phrase_of_them_is_not(spark):
+    def short_words(seed, count):
+        return " ".join(word[:2] for word in prose(seed, count).replace("é", "e").replace("ü", "u").split())
+
+    shared = [short_words(seed, 55) for seed in range(20)] + [short_words(seed, 20) for seed in range(20, 40)]
+    texts = [f"{prose(100 + seed, 40)} {shared[seed % 40]} {prose(500 + seed, 40)}" for seed in range(80)]
+    found = by_id(drop_repeated_passages(corpus(spark, texts)), "text")
+    assert [seed for seed in range(80) if found[seed] != texts[seed]] == list(range(40, 60))
