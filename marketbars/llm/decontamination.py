@@ -1,16 +1,16 @@
 """Find and remove the passages of a corpus that come from evaluation benchmarks."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.tables import save
-from marketbars.llm.texts import SPANS, annotate, cut_spans, utf8
-from marketbars.llm.words import ALPHANUMERIC, Words
+from marketbars.llm.texts import SPANS, annotate, count_words, cut_spans, spans_where, utf8
+from marketbars.llm.words import ALPHANUMERIC, ALPHANUMERIC_WORD, Words
 
 _FOUND = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
 _INPUT = "_marketbars_input"
@@ -46,14 +46,23 @@ def find_contamination(
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, *, drop: bool = True, cut: bool = True, **rule) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, *, drop: bool = True, cut: bool = True, window: int = 13, **rule
+) -> DataFrame:
     """`drop` the contaminated documents and `cut` the hit spans out of the others. The columns stay those of `docs`.
 
+    A document that is not contaminated loses only spans of at least `window` words. Shorter ones match by chance: an
+    item "yes" would otherwise take that word out of the whole corpus.
+
     Further arguments, and the results for odd rows, are those of `find_contamination`.
     """
-    found = find_contamination(docs.select(F.struct("*").alias(_INPUT), "text"), benchmark, **rule)
+
+    def is_leak(data: Column, start: Column, end: Column) -> Column:
+        return F.col("contaminated") | (count_words(data, start, end, ALPHANUMERIC_WORD) >= window)
+
+    found = find_contamination(docs.select(F.struct("*").alias(_INPUT), "text"), benchmark, window=window, **rule)
     kept = found.where("NOT contaminated") if drop else found
-    restored = kept.select(f"{_INPUT}.*", F.col("hit_spans").alias(_INPUT))
+    restored = kept.select(f"{_INPUT}.*", spans_where("hit_spans", is_leak).alias(_INPUT))
     return (cut_spans(restored, _INPUT) if cut else restored).drop(_INPUT)
 
 
@@ -98,17 +107,24 @@ def _index_ngrams(items: list[tuple[str | None, bytes]], window: int) -> dict:
     }
 
 
-def _verified_hits(words: Words, index: dict) -> Iterator[tuple[int, int, int, set]]:
-    """Each window that is a test n-gram: its text's number, its byte range in `words.data`, and its items' ids."""
+def _verified_hits(words: Words, index: dict) -> Iterator[tuple[int, int, int, frozenset]]:
+    """Each window that is a test n-gram: its text's number, its byte range in `words.data`, and its items' ids.
+
+    An n-gram is compared with its items once, since an instruction may stand in thousands of items and documents.
+    """
+
+    @cache
+    def items_with(ngram: bytes, low: int, high: int) -> frozenset:
+        places = index["places"][low:high].tolist()
+        return frozenset(index["item_ids"][item] for item, left, right in places if index["text"][left:right] == ngram)
+
     for n, first, hashes in words.ngrams(words.hashes(), index["lengths"]):
         likely = np.flatnonzero(index["occupied"][(hashes >> index["shift"]).view(np.int64)])
         first, hashes = first[likely], hashes[likely]
         low, high = (np.searchsorted(index["hashes"], hashes, side) for side in ("left", "right"))
         matches = np.stack([words.owner[first], words.start[first], words.end[first + n - 1], low, high], 1)
         for owner, start, end, low, high in matches[low < high].tolist():
-            ngram = b" ".join(words.data[start:end].split())
-            places = index["places"][low:high].tolist()
-            if ids := {index["item_ids"][item] for item, left, right in places if index["text"][left:right] == ngram}:
+            if ids := items_with(b" ".join(words.data[start:end].split()), low, high):
                 yield owner, start, end, ids
 
 
@@ -116,16 +132,16 @@ def _scan(index: Broadcast, texts: list[bytes], earlier_spans: list[list], earli
     words = Words(texts, ALPHANUMERIC)
     offsets = words.offset.tolist()
     spans = [[(span["start"], span["end"]) for span in known] for known in earlier_spans]
-    item_ids = [set(known) for known in earlier_ids]
+    item_ids = [{frozenset(known)} for known in earlier_ids]
     for owner, start, end, ids in _verified_hits(words, index.value):
         spans[owner].append((start - offsets[owner], end - offsets[owner]))
-        item_ids[owner] |= ids
+        item_ids[owner].add(ids)
     return [
         {
             "n_words": n_words,
             "n_hit": sum(len(words.data[offset + start : offset + end].split()) for start, end in merged),
             "hit_spans": merged,
-            "item_ids": sorted(ids - {None}),
+            "item_ids": sorted(frozenset.union(*ids) - {None}),
         }
         for n_words, offset, merged, ids in zip(words.counts.tolist(), offsets, map(_merge, spans), item_ids)
     ]

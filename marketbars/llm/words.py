@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # Runs of ASCII letters, digits and any other than ASCII characters, with A-Z in lower case:
 ALPHANUMERIC = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
+# One word of the latter kind, for Spark's regular expressions.
+ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _SPACE = 0x20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -67,3 +67,16 @@ def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
 def test_the_job_matches_its_sql(spark, request, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(queries.benchmark_overlap(spark, folder), queries_sql.BENCHMARK_OVERLAP, folder)
+
+
+def test_a_chance_match_with_a_short_item_leaves_a_clean_document_as_it_is(spark, benchmark_items):
+    texts = [f"{prose(3, 300)} What is that?", f"What is {prose(4, 400)} [{WINDOW}]"]
+    for drop in (True, False):
+        cleaned = decontaminate(corpus(spark, texts), benchmark_items, drop=drop)
+        assert by_id(cleaned, "text") == [texts[0], f"What is {prose(4, 400)} []"]
+
+
+def test_an_instruction_that_many_items_share_lists_them_all(spark):
+    items = frame(spark, TABLES["benchmark"], [(number, f"{WINDOW} {number}") for number in range(2000)])
+    found = find_contamination(corpus(spark, [f"{WINDOW} " * 5000]), items)
+    assert by_id(found, "n_hit", "item_ids") == [(13 * 5000, sorted(map(str, range(2000))))]
