@@ -95,9 +95,9 @@ def train_quality_model(
     The fit runs in one task on a seeded sample, which ends at `max_rows` labels or `max_ngrams` n-grams in all. Four
     fifths of it give the ratios and the separating plane, and the rest turn distances from it into probabilities.
 
-    Labels with a null id or quality are ignored, and an id with both labels counts as bad. Every row with a labelled
-    id is an example, a null text as an empty one. Without examples of both classes all texts get the same score: the
-    smoothed share of good examples, which is 0.5 if there are none.
+    Labels with a null id or quality are ignored, and an id with both labels counts as bad. An id gives one example
+    however many rows have it, and a null text counts as an empty one. Without examples of both classes all texts get
+    the same score: the smoothed share of good examples, which is 0.5 if there are none.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = known.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
@@ -108,7 +108,8 @@ def train_quality_model(
         edges = np.searchsorted(owner, np.arange(len(texts) + 1))
         return {"features": pa.ListArray.from_arrays(edges.astype(np.int32), feature.astype(np.int32))}
 
-    examples = annotate(sample, list_features, "features array<int>").select("draw", "quality", "features")
+    featured = annotate(sample, list_features, "features array<int>")
+    examples = featured.groupBy("draw", "quality").agg(F.max("features").alias("features"))
     in_order = examples.repartition(1).sortWithinPartitions("draw", "features")
     fit = partial(_fit, cost=cost, max_ngrams=max_ngrams, seed=seed)
     return QualityModel._from_table(in_order.mapInArrow(fit, _MODEL))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.llm import quality_rules, queries, queries_sql
 from marketbars.llm.defaults import TABLES, quality_model
@@ -106,3 +107,10 @@ def test_sketches_merge_exactly_and_keep_their_accuracy(spark):
     assert values(merged) == values(quality_rules.sketch(measured))
     (limits,) = quality_rules.fit_limits(merged, reach=0).select("limits.word_length").first()
     assert tuple(limits) == pytest.approx((250**2 / 1000, 750**2 / 1000), rel=quality_rules.SKETCH_ACCURACY)
+
+
+def test_a_flood_of_rows_with_one_labelled_id_is_one_example(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    flood = docs.where("doc_id = 4").withColumn("copy", F.expr("explode(sequence(1, 500))")).drop("copy")
+    plain, flooded = (train_quality_model(rows, labels) for rows in (docs, docs.union(flood)))
+    assert plain.bias == flooded.bias and np.array_equal(plain.weights, flooded.weights)
