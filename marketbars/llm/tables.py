@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marketbars.session import output_folder
 
@@ -40,10 +41,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     """Add `ROW`, a number that is unique, never null, and rises with `doc_id` (nulls last).
 
     Operators work on narrow tables with this key and join the texts only once. Where `doc_id` is such a number
-    already it is used as it is. Otherwise the rows are numbered in a saved copy.
+    already it is used as it is. Otherwise, as when the ids are strings, the rows are numbered in a saved copy.
     """
     ids = docs.groupBy("doc_id").count()
-    if ids.where("doc_id IS NULL OR count > 1").count() == 0:
+    if isinstance(ids.schema[0].dataType, IntegralType) and ids.where("doc_id IS NULL OR count > 1").count() == 0:
         return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
     distinguishable = save(docs.withColumn(ROW, F.monotonically_increasing_id()))
     return with_positions(distinguishable, ROW, F.asc_nulls_last("doc_id"), F.xxhash64("text"), ROW)

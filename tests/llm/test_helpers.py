@@ -45,3 +45,8 @@ def test_positions_are_gapless_across_partitions(spark):
 def test_row_keys_are_unique_and_follow_the_ids(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, "a"), (7, "b"), (7, "b"), (-3, None)])
     assert values(with_row_key(docs), ROW, "doc_id") == [(0, -3), (1, 7), (2, 7), (3, None)]
+
+
+def test_ids_may_be_strings(spark):
+    docs = frame(spark, "doc_id string, text string", [("page/b", "x"), ("07", "y"), ("7", "z")])
+    assert values(with_row_key(docs), ROW, "doc_id") == [(0, "07"), (1, "7"), (2, "page/b")]
