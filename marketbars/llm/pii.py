@@ -33,7 +33,7 @@ _REPLACED = f"{REWRITTEN} string, n_entities int, entities array<{_ENTITY}>"
 def replace_personal_data(
     docs: DataFrame, key: str, *, given_names: Mapping[str, str] = GIVEN_NAMES, max_draws: int = 6
 ) -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, account and social security numbers in the texts.
+    """Replace names, street, e-mail and IP addresses, and phone, card, account and social security numbers.
 
     Surrogates keep gender, script, case and punctuation, and valid checksums stay valid. Adds `n_entities` and
     `entities`, each with its `kind`, its `start` and `end` in characters of the input, and its `surrogate`. Whoever has

@@ -1,14 +1,16 @@
 """Detect personal data in a text, and describe each entity as symbols that may be exchanged for others of their kind.
 
 Names are found in Latin, Cyrillic and Greek script, where a known given name or a title precedes a capitalised word.
-Every other mention of those words in the same text is then an entity too.
+Every other mention of those words in the same text is then an entity too. Street addresses are found in their English,
+French, German and Spanish forms, where a house number stands beside a word for a street.
 """
 
 import ipaddress
+import re
 import string
 import unicodedata
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import regex
@@ -66,6 +68,19 @@ _LONGEST_SPACED = 64
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,39}"
 _NAME_PAIR = regex.compile(rf"\b(\p{{Lu}}\p{{Ll}}+)(\.?) (?=({_NAME})(?:([ -])({_NAME}))?\b)")
 _NAME_WORD = regex.compile(rf"\b{_NAME}\b")
+# The groups named `own` tell one address from another. The word for the kind of street stays.
+_HOUSE = r"(?P<own>[1-9][0-9]{0,4}[A-Za-z]?)"
+_STREET = r"(?P<own>\p{Lu}\p{Ll}{1,23})(?:[ -](?P<own>\p{Lu}\p{Ll}{1,23})){0,2}"
+_OF = r"(?:de la |de l['’]|de los |des |del |du |de )?"
+_ADDRESS_SHAPES = (
+    rf"(?<!\b[Ii]n ){_HOUSE} {_STREET} (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace)",
+    rf"{_HOUSE},? (?i:allée|avenue|boulevard|chemin|impasse|quai|rue) {_OF}{_STREET}",
+    rf"(?P<own>\p{{Lu}}\p{{Ll}}{{1,23}}?)(?:allee|gasse|platz|straße|strasse|str\.|weg|[ -]Straße) {_HOUSE}",
+    rf"(?i:avenida|calle|paseo|plaza) {_OF}{_STREET},? {_HOUSE}",
+)
+_ADDRESS = regex.compile(rf"(?<!\w|[0-9][.,])(?:{'|'.join(_ADDRESS_SHAPES)})\b")
+_LONGEST_ADDRESS = 128
+_NUMBERED = re.compile(rf"[1-9](?:[^1-9]{{0,{2 * _LONGEST_ADDRESS}}}+[1-9])*+")
 _OCTETS = [tuple(map(str, numbers)) for numbers in (range(10), range(10, 100), range(100, 256))]
 _alphabets: dict[str, Sequence[str]] = {sign: group for group in CHARACTER_GROUPS for sign in group}
 
@@ -95,14 +110,18 @@ def name_pools(given_names: Mapping[str, str] = GIVEN_NAMES) -> dict[str, tuple[
 
 def detect(text: str, pools: Mapping[str, tuple[str, ...]]) -> list[Entity]:
     """The entities of a text, in order and without overlaps."""
-    structured = list(_structured(text))
-    starts = [entity.start for entity in structured]
+    return _with_free(_with_free(list(_structured(text)), _street_addresses(text)), _names(text, pools))
+
+
+def _with_free(found: list[Entity], weaker: Iterable[Entity]) -> list[Entity]:
+    """The entities that were `found`, and the `weaker` ones that overlap none of them, in order."""
+    starts = [entity.start for entity in found]
 
-    def is_free(name: Entity) -> bool:
-        before = bisect_left(starts, name.end)
-        return before == 0 or structured[before - 1].end <= name.start
+    def is_free(entity: Entity) -> bool:
+        before = bisect_left(starts, entity.end)
+        return before == 0 or found[before - 1].end <= entity.start
 
-    return sorted([*structured, *filter(is_free, _names(text, pools))], key=lambda entity: entity.start)
+    return sorted([*found, *filter(is_free, weaker)], key=lambda entity: entity.start)
 
 
 def _structured(text: str) -> Iterator[Entity]:
@@ -146,6 +165,18 @@ def _describe(kind: str, value: str, start: int) -> Entity | None:
     return None
 
 
+def _street_addresses(text: str) -> Iterator[Entity]:
+    """The streets with a house number. Only the surroundings of numbers are searched."""
+    for numbers in _NUMBERED.finditer(text):
+        around = max(numbers.start() - _LONGEST_ADDRESS, 0), numbers.end() + _LONGEST_ADDRESS
+        for found in _ADDRESS.finditer(text, *around):
+            places = [at - found.start() for span in found.spans("own") for at in range(*span)]
+            address = _spelt("street_address", found[0], found.start(), places)
+            leading = next(at for at, symbol in enumerate(address.symbols) if symbol in string.digits)
+            address.alphabets[leading] = string.digits[1:]
+            yield address
+
+
 def _names(text: str, pools: Mapping[str, tuple[str, ...]]) -> Iterator[Entity]:
     named = set()
     for first, dot, second, joint, third in _NAME_PAIR.findall(text):

@@ -33,6 +33,7 @@ def test_each_kind_is_found_and_keeps_its_format():
         "ipv4": ["192.0.2.55"],
         "ipv6": ["2001:db8::ff00:42"],
         "ssn": ["123-45-6789"],
+        "street_address": ["12B Old Quill Road", "7, rue de l'Encrier", "Federstraße 104", "Calle del Tintero, 9"],
     }
     for kind, value in ((kind, value) for kind, own in samples.items() for value in own):
         assert [entity[:3] for entity in detect(f"at: {value}.", POOLS)] == [(4, 4 + len(value), kind)]
@@ -48,6 +49,15 @@ def test_an_address_is_found_inside_text_without_spaces():
     assert [entity[:2] for entity in detect("x" * 100_000 + "@example.com", POOLS)] == [(99_936, 100_012)]
 
 
+def test_a_street_address_keeps_its_kind_of_street_and_a_real_house_number():
+    surrogates = [disguise(f"{number} Mary Quill Street") for number in range(1, 200)]
+    assert all(re.fullmatch(r"[1-9]\d* \w{4} \w{5} Street", surrogate) for surrogate in surrogates)
+    assert len(set(surrogates)) == len(surrogates) and "Mary Quill" not in "".join(surrogates)
+    first, _, second = disguise(f"Federweg 3{' and' * 100} Federweg 3").partition(" and" * 100 + " ")
+    assert first == second != "Federweg 3" and "weg " in first
+    assert detect("In 2008 Quill Street fell by 1.5 Long Road; the Federweg is 3 km, 20 Streets on", POOLS) == []
+
+
 def test_other_numbers_and_capitals_are_left_alone():
     text = "On 2024-01-02 at 12:30:45 v1.2.3.4.5, 999.1.1.1, 0.1234567890123456, a::b, MIT License. Anna. Then Ana Ana"
     assert detect(text, POOLS) == []
