@@ -16,22 +16,28 @@ from marketbars.llm.licenses import BASE_PHRASES, scan_licenses
 from marketbars.llm.packing import pack_sequences
 from marketbars.llm.pii import replace_personal_data
 from marketbars.llm.quality_rules import judge_documents
-from marketbars.llm.secret_scan import redact_secrets
+from marketbars.llm.secret_scan import redact_secrets, train_secret_model
 from marketbars.llm.sharding import write_shards
 from marketbars.llm.simhash import near_duplicate_groups
 from marketbars.llm.substrings import drop_repeated_passages
 from marketbars.llm.texts import utf8
-from marketbars.llm.vocabulary import load_tokenizer
+from marketbars.llm.vocabulary import load_dictionary, load_tokenizer
 from marketbars.session import output_folder
 
 
-def secret_scan(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
+def secret_scan(
+    spark: SparkSession, data_dir: str, *, findings: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Redact the credentials in every document, and list all candidates with the forest's verdict.
 
-    A document's source stands in for its path.
+    `findings` is the path of a Parquet table of reviewed candidates (`value`, `before`, `after`, `path`, `is_secret`)
+    to learn from, in place of the starter findings. A document's source stands in for its path.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    redacted = redact_secrets(docs, starter_secret_model(spark, vocabulary), path="source")
+    if findings:
+        model = train_secret_model(spark.read.parquet(findings), load_dictionary(vocabulary))
+    else:
+        model = starter_secret_model(spark, vocabulary)
+    redacted = redact_secrets(read_corpus_table(spark, data_dir, "documents"), model, path="source")
     return redacted.select("doc_id", "text", "n_secrets", "findings")
 
 

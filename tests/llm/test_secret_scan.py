@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from marketbars.llm import secret_scan
+from marketbars.llm import queries, secret_scan
 from marketbars.llm.secret_features import FEATURES, candidates, describe, letter_pair_surprises
 from marketbars.llm.secret_starter import starter_findings
 from tests.llm.support import by_id, corpus, prose
@@ -93,3 +93,12 @@ def test_reviewed_findings_teach_the_model_which_paths_matter(spark, secret_mode
     assert by_id(secret_scan.redact_secrets(files(range(100, 104)), model, path="file"), "n_secrets") == [0, 1, 0, 1]
     with pytest.raises(ValueError, match="training needs"):
         secret_scan.train_secret_model(reviewed.where("is_secret"), secret_model.dictionary)
+
+
+def test_the_job_learns_from_a_table_of_reviewed_findings(spark, tokenizer, tmp_path):
+    lines = [f"token={made_up(24 if seed % 2 else 48, seed=seed)}" for seed in range(64)]
+    reviewed = secret_scan.list_candidates(corpus(spark, lines[4:])).withColumn("is_secret", F.length("value") == 24)
+    reviewed.write.parquet(f"{tmp_path}/findings")
+    corpus(spark, lines[:4]).write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = queries.secret_scan(spark, str(tmp_path), findings=f"{tmp_path}/findings")
+    assert by_id(scanned, "text") == [lines[0], "token=[SECRET]", lines[2], "token=[SECRET]"]
