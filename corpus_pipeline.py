@@ -13,6 +13,8 @@ from marketbars.llm.secret_scan import remove_secrets
 from marketbars.llm.simhash import drop_near_duplicates
 from marketbars.llm.vocabulary import load_tokenizer
 from marketbars.session import output_folder
+from marketbars.sinks.folders import Folder, literal
+from marketbars.sinks.tables import next_version
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5 % of their words in benchmark passages, and cut such passages out of the others.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and so do chance matches of under 13 words in the documents that are kept.
     """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -52,14 +54,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents and return the packed sequences.
 
-    Each stage's result is written as Parquet to a new folder of its name in `out_dir`, and read from there by the next.
+    Each stage's result is written as Parquet to `out_dir/STAGE/version=N`, and read from there by the next. An
+    `out_dir` belongs to one run. If that was stopped, `resume` it on the same input: finished stages are not repeated,
+    and the unfinished one starts again in a new folder.
     """
     folder = output_folder(spark, out_dir)
+    if not resume and any(Folder(spark, folder).exists(name) for name, _ in STAGES):
+        raise FileExistsError(f"{folder} holds another run; resume that, or choose a new folder")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if (result := stage_result(spark, folder, name)) is None:
+            attempts = Folder(spark, f"{folder}/{name}")
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{attempts.path}/version={next_version(attempts)}")
+            result = stage_result(spark, folder, name)
+        docs = result
     return docs
+
+
+def stage_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """What a stage of the run in `out_dir` returned, or None if it has not finished."""
+    attempts = Folder(spark, f"{out_dir}/{name}")
+    last = f"version={next_version(attempts) - 1}"
+    return spark.read.parquet(literal(f"{attempts.path}/{last}")) if attempts.exists(f"{last}/_SUCCESS") else None

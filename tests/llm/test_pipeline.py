@@ -4,6 +4,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from marketbars.llm.__main__ import main
@@ -25,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path,
     pq.write_table(pa.concat_tables([pq.read_table(folder / "documents.parquet"), more]), folder / "documents.parquet")
 
     packed = corpus_pipeline.run(spark, str(folder), out_dir=out_dir).collect()
-    stages = [spark.read.parquet(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [corpus_pipeline.stage_result(spark, out_dir, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     clean = [number for number in range(80) if number % 4]
     assert [by_id(stage.where("doc_id NOT BETWEEN 80 AND 99"), "doc_id") for stage in stages] == [
         [*clean, 101, 102, 103, 104],
@@ -38,6 +39,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path,
     assert f"{prose(103)} token=[SECRET]" in texts
 
 
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, small_dir, out_dir, monkeypatch):
+    started = []
+
+    def set_stages(**conditions):
+        def stage(name):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    set_stages(low="doc_id < 6", even="assert_true(doc_id < 0, 'stopped midway') IS NULL")
+    with pytest.raises(Exception, match="stopped midway"):
+        corpus_pipeline.run(spark, small_dir, out_dir=out_dir)
+    assert corpus_pipeline.stage_result(spark, out_dir, "even") is None
+
+    set_stages(low="doc_id < 6", even="doc_id % 2 = 0")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small_dir, out_dir=out_dir)
+    assert by_id(corpus_pipeline.run(spark, small_dir, out_dir=out_dir, resume=True), "doc_id") == [0, 2, 4]
+    assert started == ["low", "even", "even"]
+
+
 def test_a_job_runs_from_the_command_line(spark, small_dir, out_dir):
     assert main(["run", "stratified_shards", small_dir, "shards=2", "--save", out_dir]) == 0
     assert set(by_id(spark.read.parquet(out_dir), "shard")) == {0, 1}
