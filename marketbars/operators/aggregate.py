@@ -1,6 +1,6 @@
 """Build bars from trades, and coarser bars from finer ones.
 
-Every aggregate here merges partial results, so a busy instrument is reduced in the map tasks.
+Every aggregate here merges partial results, so a busy instrument is reduced by many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import DAY_MS, HOUR_MS, MINUTE_MS, day_of
 from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.timeframes import ONE_DAY, Timeframe
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks, split_crowded
+from marketbars.operators.ticks import TRADE, is_usable_tick
 from marketbars.schemas import BAR, INSTRUMENT, SERIES
 
 
@@ -55,8 +57,11 @@ def finish_bars(measured: DataFrame) -> DataFrame:
     return measured.withColumn("vw", F.try_divide("turnover", "v")).select(*SERIES, *BAR)
 
 
-def bars_from_trades(trades: DataFrame, *timeframes: Timeframe) -> DataFrame:
-    """Bars of one or more timeframes. A bucket without trades gives no bar.
+def bars_from_trades(ticks: DataFrame, *timeframes: Timeframe, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """Bars of one or more timeframes, counting each usable tick once. A bucket without trades gives no bar.
+
+    One shuffle by instrument and bucket serves both to drop the copies and to build the bars. Only a bucket that is
+    too large for one task is spread by trade instead, which starts on its copies in the map tasks.
 
     Several timeframes share one pass: the trades are reduced to buckets that nest in all of them, and only
     those are repeated per timeframe.
@@ -65,9 +70,7 @@ def bars_from_trades(trades: DataFrame, *timeframes: Timeframe) -> DataFrame:
         raise ValueError("at least one timeframe is required")
     candidates = (*timeframes, ONE_DAY, Timeframe(1, "minute"))
     grain = next(fine for fine in candidates if all(fine.nests_in(coarse) for coarse in timeframes))
-    bucket = grain.bucket_start("unix_millis(ts)").alias("t")
-    parts = trades.withColumn("order", trade_order()).groupBy(*INSTRUMENT, bucket).agg(*trade_measures())
-    parts = parts.withColumn("timeframe", F.lit(grain.label))
+    parts = _measured_buckets(ticks, grain, max_block_rows)
     if timeframes == (grain,):
         return finish_bars(parts)
     merged = _by_coarser_bucket(parts, [(grain, coarse) for coarse in timeframes]).agg(
@@ -95,6 +98,21 @@ def session_bars(bars: DataFrame, hours: TradingHours = NEW_YORK) -> DataFrame:
     return regular.groupBy(*INSTRUMENT, "day").agg(*_bar_measures(), F.count("*").alias("bars"))
 
 
+def _measured_buckets(ticks: DataFrame, grain: Timeframe, max_block_rows: int) -> DataFrame:
+    block = [*INSTRUMENT, "block"]
+
+    def measured(trades: DataFrame) -> DataFrame:
+        parts = trades.distinct().withColumn("order", trade_order()).groupBy(*block).agg(*trade_measures())
+        return parts.withColumnRenamed("block", "t").withColumn("timeframe", F.lit(grain.label))
+
+    bucketed = ticks.select(*TRADE, grain.bucket_start("unix_millis(ts)").alias("block"))
+    usable = bucketed.where(is_usable_tick())
+    if (crowded := crowded_blocks(bucketed, INSTRUMENT, max_block_rows)) is None:
+        return measured(usable.repartition(*block))
+    roomy, packed = split_crowded(usable, crowded)
+    return measured(roomy.repartition(*block)).union(measured(packed))
+
+
 def _by_coarser_bucket(bars: DataFrame, steps: Sequence[tuple[Timeframe, Timeframe]]) -> GroupedData:
     buckets = [
         F.struct(

@@ -28,6 +28,12 @@ def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_
     return None if crowded.isEmpty() else crowded
 
 
+def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the `crowded_blocks`, and those in them."""
+    # There is at most one crowded block for every `max_rows` rows, or one for every two cores.
+    return tuple(rows.join(F.broadcast(crowded), crowded.columns, how) for how in ("anti", "semi"))
+
+
 def unique_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str], *, crowded: DataFrame | None
 ) -> DataFrame:
@@ -40,8 +46,7 @@ def unique_in_blocks(
     block, place = [*keys, "block"], [*keys, "block", *order]
     if crowded is None:
         return latest(rows.repartition(*block), place, version)
-    # There is at most one crowded block for every `max_rows` rows, or one for every two cores.
-    roomy, packed = (latest(rows.join(F.broadcast(crowded), block, how), place, version) for how in ("anti", "semi"))
+    roomy, packed = (latest(side, place, version) for side in split_crowded(rows, crowded))
     ranges = packed.repartitionByRange(*place).withColumn("_range", F.spark_partition_id())
     both = roomy.withColumn("_range", F.lit(0)).union(checkpoint(ranges))
     return both.withColumn("block", F.struct("block", "_range")).drop("_range")

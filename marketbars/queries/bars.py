@@ -21,12 +21,12 @@ ROLLUP_STEPS = (("5min", "15min"), ("5min", "1h"), ("1d", "1wk"), ("1d", "1mo"))
 
 def time_bars(spark: SparkSession, data_dir: str, *, timespan: str = "minute", multiplier: int = 5) -> DataFrame:
     """Build bars of a fixed length, five minutes by default, for every instrument from its trades."""
-    return aggregate.bars_from_trades(inputs.trades(spark, data_dir), Timeframe(multiplier, timespan))
+    return aggregate.bars_from_trades(read_table(spark, data_dir, "ticks"), Timeframe(multiplier, timespan))
 
 
 def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build weekly, fortnightly, monthly and quarterly bars from trades."""
-    return aggregate.bars_from_trades(inputs.trades(spark, data_dir), *map(Timeframe.parse, CALENDAR_TIMEFRAMES))
+    return aggregate.bars_from_trades(read_table(spark, data_dir, "ticks"), *map(Timeframe.parse, CALENDAR_TIMEFRAMES))
 
 
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars.functions.timeframes import FIVE_MINUTES
+from marketbars.operators.aggregate import bars_from_trades
 from marketbars.operators.blocks import crowded_blocks
 from marketbars.operators.joins import join_coarse
 from marketbars.queries import analytics, bars, replies, runs, storage
@@ -47,6 +49,26 @@ def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, data_dir):
     assert re.search("WindowGroupLimit.*Partial", plan(bars.adjust_bars(spark, data_dir)))
 
 
+def test_bars_take_one_shuffle_of_the_ticks(spark, data_dir):
+    assert plan(bars.time_bars(spark, data_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("max_block_rows", [100, 10_000])
+def test_a_crowded_bucket_gives_the_same_bar_as_a_roomy_one(spark, max_block_rows):
+    ticks = spark.range(3000).selectExpr(
+        "id % 1000 AS seq",
+        "'feed' AS source",
+        "'stocks' AS asset_class",
+        "if(id % 1000 < 990, 'BUSY', 'CALM') AS ticker",
+        "timestamp_millis(id % 1000) AS ts",
+        "double(id % 1000 + 1) AS price",
+        "2L AS size",
+    )
+    built = bars_from_trades(checkpoint(ticks), FIVE_MINUTES, max_block_rows=max_block_rows)
+    assert values(built, "ticker", "o", "c", "v", "n") == [("BUSY", 1, 990, 1980, 990), ("CALM", 991, 1000, 20, 10)]
+    assert bool(re.search(r"hashpartitioning\([^)]*seq", plan(built))) == (max_block_rows == 100)
+
+
 def test_a_hot_key_is_spread_again_after_a_coarse_join(spark):
     rows = spark.range(4000).selectExpr("id % 1 AS key", "id")
     facts = spark.range(1).selectExpr("id AS key", "5 AS fact")
