@@ -118,17 +118,22 @@ def _links(distinct: DataFrame, max_distance: int, leaf_size: int) -> DataFrame:
             .join(level.selectExpr("turn", "node AS b", "members AS right"), ["turn", "b"])
         )
     search = partial(_search_leaves, max_distance=max_distance, leading=leading)
-    return pairs.select("left", "right").mapInArrow(search, "src bigint, dst bigint")
+    edges = pairs.select("turn", "left", "right").mapInArrow(search, "turn int, src bigint, dst bigint")
+    back = f"64 - turn * {64 // (max_distance + 1)}"
+    return edges.select(*(_rotated(end, back).alias(end) for end in ("src", "dst")))
 
 
-def _leaves(distinct: DataFrame, count: int, turns: int, leaf_size: int) -> DataFrame:
-    """For each rotation (`turn`), runs of `leaf_size` rotated fingerprints in Gray order."""
+def _rotated(column: str, bits: int | str) -> Column:
+    return F.expr(f"shiftleft({column}, {bits}) | shiftrightunsigned({column}, 64 - ({bits}))")
+
 
-    def rotated(bits: int) -> Column:
-        return F.shiftleft("fingerprint", bits).bitwiseOR(F.shiftrightunsigned("fingerprint", -bits % 64))
+def _leaves(distinct: DataFrame, count: int, turns: int, leaf_size: int) -> DataFrame:
+    """For each rotation (`turn`), runs of `leaf_size` rotated fingerprints in Gray order.
 
-    rotations = F.array(*(rotated(turn * (64 // turns)) for turn in range(turns)))
-    entries = distinct.select("fingerprint", F.posexplode(rotations).alias("turn", "code"))
+    A leaf is shuffled once for each leaf that it meets, so it holds nothing but those eight bytes per entry.
+    """
+    rotations = F.array(*(_rotated("fingerprint", turn * (64 // turns)) for turn in range(turns)))
+    entries = distinct.select(F.posexplode(rotations).alias("turn", "code"))
     entries = entries.withColumn("rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
@@ -138,7 +143,7 @@ def _leaves(distinct: DataFrame, count: int, turns: int, leaf_size: int) -> Data
         in_gray_order.groupBy("turn", leaf.alias("node")).agg(
             F.bit_and("code").alias("ones"),
             F.bit_and(F.bitwise_not("code")).alias("zeros"),
-            F.sort_array(F.collect_list(F.struct("position", "code", "fingerprint"))).alias("members"),
+            F.sort_array(F.collect_list(F.struct("position", "code")))["code"].alias("members"),
         )
     )
 
@@ -154,13 +159,12 @@ def _parents(level: DataFrame) -> DataFrame:
 
 def _search_leaves(batches: Iterator[pa.RecordBatch], max_distance: int, leading: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for pair in zip(batch["left"], batch["right"]):
-            codes = [leaf.values.field("code").to_numpy() for leaf in pair]
-            left, right = (leaf.values.field("fingerprint").to_numpy() for leaf in pair)
-            in_left, in_right = _descend(*codes, max_distance, leading)
+        for turn, *pair in zip(batch["turn"].to_numpy(), batch["left"], batch["right"]):
+            left, right = (leaf.values.to_numpy() for leaf in pair)
+            in_left, in_right = _descend(left, right, max_distance, leading)
             src, dst = _spanning_stars(left[in_left], right[in_right])
             if len(src):
-                yield pa.RecordBatch.from_pydict({"src": src, "dst": dst})
+                yield pa.RecordBatch.from_pydict({"turn": np.full(len(src), turn), "src": src, "dst": dst})
 
 
 def _descend(left: np.ndarray, right: np.ndarray, max_distance: int, leading: int) -> tuple[np.ndarray, np.ndarray]:
