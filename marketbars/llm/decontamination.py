@@ -13,7 +13,7 @@ from marketbars.llm.texts import SPANS, annotate, count_words, cut_spans, spans_
 from marketbars.llm.words import ALPHANUMERIC, ALPHANUMERIC_WORD, Words
 
 _FOUND = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
-_INPUT = "_marketbars_input"
+_INPUT, _LEAKS = "_marketbars_input", "_marketbars_leaks"
 
 
 def find_contamination(
@@ -62,8 +62,8 @@ def decontaminate(
 
     found = find_contamination(docs.select(F.struct("*").alias(_INPUT), "text"), benchmark, window=window, **rule)
     kept = found.where("NOT contaminated") if drop else found
-    restored = kept.select(f"{_INPUT}.*", spans_where("hit_spans", is_leak).alias(_INPUT))
-    return (cut_spans(restored, _INPUT) if cut else restored).drop(_INPUT)
+    restored = kept.withColumn(_LEAKS, spans_where("hit_spans", is_leak)).select(f"{_INPUT}.*", _LEAKS)
+    return (cut_spans(restored, _LEAKS) if cut else restored).drop(_LEAKS)
 
 
 def _item_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
