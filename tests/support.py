@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 # What a row that is given as a dict has in the columns that it leaves out.
