@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.llm.clustering import cluster_vectors
 from marketbars.llm.decontamination import find_contamination
 from marketbars.llm.defaults import (
     MIN_QUALITY,
@@ -12,9 +13,11 @@ from marketbars.llm.defaults import (
     read_corpus_table,
     starter_secret_model,
 )
+from marketbars.llm.hard_negatives import mine_hard_negatives
 from marketbars.llm.licenses import BASE_PHRASES, scan_licenses
 from marketbars.llm.packing import pack_sequences
 from marketbars.llm.pii import replace_personal_data
+from marketbars.llm.pivot_search import build_pivot_index
 from marketbars.llm.quality_rules import judge_documents
 from marketbars.llm.secret_scan import redact_secrets, train_secret_model
 from marketbars.llm.sharding import write_shards
@@ -143,3 +146,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Find the exact top `k` of all vectors by inner product, for each one whose id `query_every` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_pivot_index(embeddings, scale=64).search(embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+def training_triples(spark: SparkSession, data_dir: str, *, anchor_every: int = 100) -> DataFrame:
+    """Mine positives and hard negatives from all vectors, for each one whose id `anchor_every` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0, scale=256)
+
+
+def vector_clusters(
+    spark: SparkSession, data_dir: str, *, k: int = 40, dims: int = 64, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Give every vector of `dims` components its k-means cluster, with that cluster's inertia and the total.
+
+    `centroid_sha256` is a digest of the cluster's centroid, by which two runs can be compared.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(F.size("embedding") == dims)
+    members, clusters = cluster_vectors(embeddings, k, scale=256, rounds=rounds, seed=seed)
+    described = clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sum(inertia) OVER () AS inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    # There are at most `k` clusters.
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])

@@ -55,3 +55,39 @@ SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, '')
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (doc_id)"""
+
+
+def _integer_vectors(table: str, scale: int) -> str:
+    """The usable rows of a table of embeddings, with a `vector` of whole numbers that are held as doubles."""
+    return f"""(
+    SELECT vec_id, label, [floor({scale} * x::DOUBLE) FOR x IN embedding] AS vector FROM {table}
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+
+NEAREST_VECTORS = f"""
+WITH vectors AS MATERIALIZED {_integer_vectors("embeddings", 64)},
+scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20"""
+
+
+def triples_of(table: str) -> str:
+    """The hard negatives in a table of labelled embeddings."""
+    return f"""
+WITH vectors AS MATERIALIZED (FROM {_integer_vectors(table, 256)} WHERE label IS NOT NULL),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS alike,
+           list_dot_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id != v.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    FROM scored WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5"""
+
+
+TRAINING_TRIPLES = triples_of("embeddings")

@@ -34,7 +34,7 @@ def by_id(result: DataFrame, *columns: str) -> list:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result agrees with DuckDB's in all columns that the SQL has."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in filter(sql.__contains__, TABLES):
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(sql).to_arrow_table()
     assert_same_table(result.select(*expected.column_names).toArrow(), expected)
