@@ -2,6 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but the last return
 the columns of `docs`. What a stage does with null, empty, repeated and very long texts is what its operator does.
+Every stage turns an empty table into an empty one. Extra columns, whatever their names, pass through the first four
+unchanged, and the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,10 @@ from marketbars.llm.secret_scan import remove_secrets
 from marketbars.llm.simhash import drop_near_duplicates
 from marketbars.llm.vocabulary import load_tokenizer
 from marketbars.session import output_folder
-from marketbars.sinks.folders import Folder, literal
-from marketbars.sinks.tables import next_version
+from marketbars.sinks.commits import CommitLog
+from marketbars.sinks.folders import Folder, literal, scratch
+
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, resume:
 
     Each stage's result is written as Parquet to `out_dir/STAGE/version=N`, and read from there by the next. An
     `out_dir` belongs to one run. If that was stopped, `resume` it on the same input: finished stages are not repeated,
-    and the unfinished one starts again in a new folder.
+    and the unfinished one starts again in a new folder. A stage's intermediate tables are removed when it ends.
     """
     folder = output_folder(spark, out_dir)
     if not resume and any(Folder(spark, folder).exists(name) for name, _ in STAGES):
@@ -68,8 +72,9 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, resume:
     for name, stage in STAGES:
         if (result := stage_result(spark, folder, name)) is None:
             attempts = Folder(spark, f"{folder}/{name}")
-            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{attempts.path}/version={next_version(attempts)}")
+            with scratch(spark):
+                writer = stage(spark, docs, sf_dir).write.options(**_MARK_WHEN_COMPLETE)
+                writer.parquet(f"{attempts.path}/version={CommitLog(attempts).claim_version()}")
             result = stage_result(spark, folder, name)
         docs = result
     return docs
@@ -78,5 +83,5 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, resume:
 def stage_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """What a stage of the run in `out_dir` returned, or None if it has not finished."""
     attempts = Folder(spark, f"{out_dir}/{name}")
-    last = f"version={next_version(attempts) - 1}"
-    return spark.read.parquet(literal(f"{attempts.path}/{last}")) if attempts.exists(f"{last}/_SUCCESS") else None
+    first = min(attempts.glob("version=*/_SUCCESS"), default=None)
+    return first and spark.read.parquet(literal(f"{attempts.path}/{first.removesuffix('/_SUCCESS')}"))

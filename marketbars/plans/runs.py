@@ -46,23 +46,29 @@ class RunLog:
     def begin(self, today: date, mode: str, request: str, *, again: bool = False, after: int = 0) -> Run:
         """Today's last run with this very request, unless it is to be made `again`; or else a new run.
 
-        A new run's id is above `after` and above that of every run so far.
+        A new run's id is above `after` and above that of every run so far. Two callers never get one id for two runs.
         """
-        runs, asked = self.all(), (str(today), mode, request)
-        if not again and (same := [run for run in runs if run[1:] == asked]):
-            return same[-1]
-        run = Run(max(daily_run_id(today), after + 1, *(run.run_id + 1 for run in runs)), *asked)
-        self._folder.create(_name(run))
-        return run
+        asked = str(today), mode, request
+        while True:
+            runs = self.all()
+            if not again and (same := [run for run in runs if run[1:] == asked]):
+                return same[-1]
+            run = Run(max(daily_run_id(today), after + 1, *(run.run_id + 1 for run in runs)), *asked)
+            is_own = self._folder.create_once(f"ids/{run.run_id}", "_".join(map(str, run)))
+            # Whoever has the id may have stopped before entering its run.
+            self._folder.create(self._folder.read_text(f"ids/{run.run_id}"))
+            if is_own:
+                return run
 
     def close(self, run: Run) -> None:
         """Note that nothing is left to do for a run."""
-        self._folder.create(f"{_name(run)}/closed")
+        self._folder.create_once(f"closed/{run.run_id}")
 
     def is_closed(self, run: Run) -> bool:
         """Whether `close` has been called for a run."""
-        return self._folder.exists(f"{_name(run)}/closed")
+        return self._folder.exists(f"closed/{run.run_id}")
 
-
-def _name(run: Run) -> str:
-    return "_".join(map(str, run))
+    def unclosed(self) -> list[Run]:
+        """The runs that are at work or have stopped midway."""
+        closed = set(self._folder.glob("closed/*"))
+        return [run for run in self.all() if f"closed/{run.run_id}" not in closed]

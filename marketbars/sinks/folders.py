@@ -1,9 +1,19 @@
 """The few file system calls that jobs make themselves, through the session's Hadoop settings."""
 
+import os
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from marketbars.session import shared_folder
+
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can write to. Names are relative to it."""
@@ -32,6 +42,37 @@ class Folder:
         """Create a folder, with its parents."""
         self._files.mkdirs(self._child(name))
 
+    def create_once(self, name: str, text: str = "") -> bool:
+        """Create a small file with all its text in one step, unless it exists. Of several callers only one gets True.
+
+        On a mounted file system that step is a hard link. Elsewhere it is a rename, which must be atomic and must not
+        overwrite, as on HDFS. An object store without such a rename is safe for one writer at a time only.
+        """
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        if self.path.startswith("file:"):
+            source, target = (Path(self.path.removeprefix("file:"), each) for each in (draft, name))
+            source.parent.mkdir(parents=True, exist_ok=True)
+            source.write_bytes(text.encode())
+            try:
+                os.link(source, target)
+            except FileExistsError:
+                return False
+            finally:
+                source.unlink()
+            return True
+        with closing(self._files.create(self._child(draft))) as stream:
+            stream.write(text.encode())
+        if not (created := not self.exists(name) and self._files.rename(self._child(draft), self._child(name))):
+            self._files.delete(self._child(draft), False)
+            if not self.exists(name):
+                raise OSError(f"cannot create {name} in {self.path}")
+        return created
+
+    def read_text(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder. The new name's parent must exist."""
         if not self._files.rename(self._child(name), self._child(new_name)):
@@ -44,3 +85,23 @@ class Folder:
 def literal(path: str) -> str:
     """A path with its glob characters escaped, for readers that would expand them."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in one new folder, and remove that folder at the end of the block.
+
+    DataFrames that were made inside may depend on it, so write or collect them there.
+    """
+    own = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    outer = _SCRATCH.set(own.path)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        own._files.delete(own._hadoop_path(own.path), True)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table. Outside `scratch` it is in the session's folder `scratch`, and stays."""
+    return f"{_SCRATCH.get() or f'{shared_folder(spark)}/scratch'}/{uuid.uuid4().hex}"

@@ -1,13 +1,13 @@
-"""Output tables: plain Parquet or JSON folders that are replaced without ever being overwritten.
+"""Output tables: plain Parquet or JSON folders that are changed without ever being overwritten.
 
-Every write goes to a new folder `version=N` and counts once Spark has marked it with `_SUCCESS`. A stopped
-write therefore changes nothing, a job may read the table that it is replacing, and earlier versions stay
-readable. Nothing is deleted here; `superseded` tells a retention job what it may remove. A table has one
-writer at a time. Readers look at no version before the last one that replaced the whole table.
+Every write goes to a new folder `version=N` and counts once it is committed; see `commits`. A stopped write therefore
+changes nothing, a job may read the table that it is replacing, and a DataFrame keeps showing the state from which it
+was made. Several writers may work at once. Nothing is deleted here; `superseded` tells a retention job what it may
+remove.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +16,20 @@ from pyspark.sql.types import StringType, StructType
 
 from marketbars.operators.ordered import latest
 from marketbars.session import concurrently
+from marketbars.sinks.commits import CommitLog, Part, Snapshot
 from marketbars.sinks.folders import Folder, literal
 
-# Marks a version that replaces everything before it.
-_WHOLE = "_WHOLE"
-
 WRITE_OPTIONS = {
     "ignoreNullFields": "true",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    # No checksum file beside each local file. Without its native library Hadoop starts a process for every file.
+    # The commit says that a version is complete. Without its native library Hadoop starts a process for every local
+    # file, so there is no marker file, and no checksum file beside each data file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
-
-def next_version(folder: Folder) -> int:
-    """The number after that of the last `version=N` in a folder, complete or not."""
-    return max(map(_version_of, folder.glob("version=*")), default=0) + 1
+# A partition by the values of its integer columns. Fewer values than columns stand for all partitions below them.
+Numbers = int | tuple[int, ...]
 
 
 def load_folders(
@@ -47,7 +44,7 @@ def load_folders(
     """The rows in some folders of a table's versions, with their `version`. `levels` come from the folder names."""
     schema = StructType(list(schema)).add("version", "integer")
     # Without any file there are no folder names either, from which the text reader could learn its other columns.
-    if not any(root.glob(f"{literal(name)}/[!_.]*") for name in names):
+    if not names:
         return spark.read.schema(schema).parquet()
     paths = [literal(f"{root.path}/{name}") for name in names]
     rows = spark.read.load(paths, file_format, schema, basePath=root.path, **options)
@@ -56,61 +53,12 @@ def load_folders(
     return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names))
 
 
-class VersionedTable(ABC):
-    """The version folders of a table, with a folder level for each of the `levels` columns inside them."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, levels: Sequence[str], file_format: str
-    ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._levels = list(levels)
-        self._format = file_format
-
-    @abstractmethod
-    def _current_folders(self) -> list[str]:
-        """The folders that hold current rows."""
-
-    def superseded(self) -> list[str]:
-        """The paths of complete versions that reading no longer depends on."""
-        whole = (version for version in self._live_versions() if self._has(version, _WHOLE))
-        needed = {*map(_version_of, self._current_folders()), *whole}
-        complete = set(map(_version_of, self.folder.glob("version=*/_SUCCESS")))
-        return [f"{self.folder.path}/version={version}" for version in sorted(complete - needed)]
-
-    def _has(self, version: int, name: str) -> bool:
-        return self.folder.exists(f"version={version}/{name}")
-
-    def _live_versions(self) -> Iterator[int]:
-        """The complete versions from the newest back to the last that replaced the whole table."""
-        for version in sorted(map(_version_of, self.folder.glob("version=*")), reverse=True):
-            if self._has(version, "_SUCCESS"):
-                yield version
-                if self._has(version, _WHOLE):
-                    return
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return load_folders(self.spark, self.folder, folders, self.schema, self._levels, self._format)
-
-    def _add_version(
-        self, rows: DataFrame, markers: Sequence[str] = (), sort_by: Sequence[str] = (), max_file_rows: int = 0
-    ) -> None:
-        version = f"version={next_version(self.folder)}"
-        for marker in markers:
-            self.folder.create(f"{version}/{marker}")
-        rows = rows.to(self.schema)
-        if sort_by:
-            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *sort_by)
-        writer = rows.write.options(maxRecordsPerFile=max_file_rows, **WRITE_OPTIONS)
-        writer.save(f"{self.folder.path}/{version}", self._format, "append", self._levels)
-
-
-class Table(VersionedTable):
-    """A table in which a write replaces the partitions that it holds, or all of an unpartitioned table.
+class VersionedTable:
+    """The version folders of a table.
 
-    `split_by` adds folder levels below the partitions, for readers to prune. With `sort_by`, rows are
-    rebalanced into files of even size, so a large partition is written by many tasks, and sorted in them.
+    Inside each is a folder level for every `partition_by` column, and below those for every `split_by` column, which
+    only serves readers to prune. With `sort_by`, rows are rebalanced into files of even size, so a large partition is
+    written by many tasks, and sorted in them.
     """
 
     def __init__(
@@ -125,58 +73,117 @@ class Table(VersionedTable):
         file_format: str = "parquet",
         max_file_rows: int = 0,
     ) -> None:
-        super().__init__(spark, path, schema, [*partition_by, *split_by], file_format)
-        self._partition_by = partition_by
-        self._layout = {"sort_by": sort_by, "max_file_rows": max_file_rows}
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.log = CommitLog(self.folder)
+        self._partition_by, self._levels, self._sort_by = partition_by, [*partition_by, *split_by], sort_by
+        self._format, self._max_file_rows = file_format, max_file_rows
 
-    def write(self, rows: DataFrame, replacing: Iterable[int] = ()) -> None:
-        """Replace the partitions that `rows` has, and those numbered in `replacing` even if it has none."""
-        self._add_version(rows, [self._partition(number) for number in replacing], **self._layout)
+    def parts(self, *partitions: Numbers) -> list[Part]:
+        """The current parts of some numbered partitions, or of the whole table."""
+        names = [self._name(numbers) for numbers in partitions or [()]]
+        return [part for part in self.log.current().parts if part.lies_in(*names)]
+
+    def exists(self, partition: Numbers = ()) -> bool:
+        """Whether one numbered partition, or anything at all, has been written, even if without rows."""
+        return bool(self.parts(partition))
+
+    def superseded(self) -> list[str]:
+        """The paths of versions that the table does not use. Running jobs may, so remove only old ones."""
+        needed = {f"version={part.version}" for part in self.parts()}
+        return [f"{self.folder.path}/{name}" for name in self.folder.glob("version=*") if name not in needed]
+
+    def load(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts, each with its `version`."""
+        names = [part.folder for part in parts if part.writes]
+        return load_folders(self.spark, self.folder, names, self.schema, self._levels, self._format)
+
+    def _name(self, partition: Numbers) -> str:
+        numbers = partition if isinstance(partition, tuple) else (partition,)
+        return "/".join(f"{self._partition_by[level]}={number:d}" for level, number in enumerate(numbers))
+
+    def _add_version(self, rows: DataFrame, expected: Iterable[str] = ()) -> list[Part]:
+        """Write rows, not yet committed. Returns their parts, and empty ones for `expected` partitions without any."""
+        version, rows = self.log.claim_version(), rows.to(self.schema)
+        if self._sort_by:
+            rows = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *self._sort_by)
+        writer = rows.write.options(maxRecordsPerFile=self._max_file_rows, **WRITE_OPTIONS)
+        writer.save(f"{self.folder.path}/version={version}", self._format, "errorifexists", self._levels)
+        return self._parts_written(version, expected)
+
+    def _parts_written(self, version: int, expected: Iterable[str] = ()) -> list[Part]:
+        if self._partition_by:
+            folders = self.folder.glob("/".join([f"version={version}", *(f"{name}=*" for name in self._partition_by)]))
+            parts = [Part(version, name.partition("/")[2]) for name in folders]
+        else:
+            parts = [Part(version, "", int(bool(self.folder.glob(f"version={version}/[!_.]*"))))]
+        missing = set(expected) - {part.partition for part in parts}
+        return parts + [Part(version, name, 0) for name in sorted(missing) if not any(p.lies_in(name) for p in parts)]
+
+
+class Table(VersionedTable):
+    """A table in which a write replaces the partitions that it holds, or all of an unpartitioned table."""
+
+    def write(self, rows: DataFrame, replacing: Iterable[Numbers] = ()) -> None:
+        """Replace the partitions that `rows` has, and those in `replacing` even if it has none; `()` is the table.
+
+        Of two writers of one partition the later counts. If the rows are made from this table, use `update`.
+        """
+        self.log.commit(self._replacement(rows, replacing))
 
     def write_whole(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._add_version(rows, [_WHOLE], **self._layout)
+        self.write(rows, [()])
+
+    def update(self, make_rows: Callable[[], DataFrame], replacing: Sequence[Numbers] = ()) -> None:
+        """`write` rows that are made from the table. They are made again if another writer changes it meanwhile."""
+        self.log.commit(lambda before: self._replacement(make_rows(), replacing)(before))
+
+    def forget(self, parts: Iterable[Part]) -> None:
+        """Take some parts out of the table. Whatever has replaced them since stays, and so do their files."""
+        gone = set(parts)
+        self.log.commit(lambda before: before._replace(parts=[part for part in before.parts if part not in gone]))
 
     def compact(self) -> None:
         """Rewrite the current partitions, the empty ones too, as one version, which supersedes all others."""
-        folders = self._current_folders()
-        if len(set(map(_version_of, folders))) > 1:
-            partitions = (name.partition("/")[2] for name in folders)
-            self._add_version(self._load(folders), [_WHOLE, *partitions], **self._layout)
 
-    def read(self, partition: int | None = None) -> DataFrame:
+        def merged(before: Snapshot) -> Snapshot:
+            if len({part.version for part in before.parts}) < 2:
+                return before
+            partitions = (part.partition for part in before.parts)
+            return before._replace(parts=self._add_version(self.load(before.parts), partitions))
+
+        self.log.commit(merged)
+
+    def read(self, partition: Numbers = ()) -> DataFrame:
         """The current rows of one numbered partition, or of the table; none if nothing was written yet."""
-        return self._load(self._current_folders(partition)).drop("version")
+        return self.load(self.parts(partition)).drop("version")
 
-    def exists(self, partition: int | None = None) -> bool:
-        """Whether one numbered partition, or anything at all, has been written."""
-        return bool(self._current_folders(partition))
+    def partitions(self, *above: int) -> list[int]:
+        """The numbers of the written partitions, the empty ones too, on the level below those that are given."""
+        below = (part.partition.split("/")[len(above) :] for part in self.parts(above) if part.partition)
+        return sorted({int(levels[0].partition("=")[2]) for levels in below if levels})
 
-    def partitions(self) -> list[int]:
-        """The numbers of the partitions that have been written, the empty ones too."""
-        return sorted(int(name.rpartition("=")[2]) for name in self._current_folders())
+    def _replacement(self, rows: DataFrame, replacing: Iterable[Numbers]) -> Callable[[Snapshot], Snapshot]:
+        """Write rows, and return the change that puts them in place."""
+        named = [self._name(numbers) for numbers in replacing]
+        added = self._add_version(rows, named)
+        held = {part.partition for part in added}
 
-    def _partition(self, number: int) -> str:
-        (name,) = self._partition_by
-        return f"{name}={number:d}"
+        def put_in_place(before: Snapshot) -> Snapshot:
+            kept = [part for part in before.parts if part.partition not in held and not part.lies_in(*named)]
+            return before._replace(parts=kept + added)
 
-    def _current_folders(self, partition: int | None = None) -> list[str]:
-        levels = [f"{name}=*" for name in self._partition_by] if partition is None else [self._partition(partition)]
-        newest = {}
-        for version in self._live_versions():
-            for name in self.folder.glob("/".join([f"version={version}", *levels])):
-                newest.setdefault(name.partition("/")[2], name)
-            if newest and (partition is not None or not levels):
-                break
-        return list(newest.values())
+        return put_in_place
 
 
-class KeyedTable(VersionedTable):
-    """A table with one row per key, in which an upsert costs only as much as the rows that it changes.
+class TieredTable(VersionedTable):
+    """A table that is appended to all the time, and still has few folders per partition.
 
-    Changes are written beside what is there and merged on reading: by default the newest row of a key counts, or
-    else `merge` makes one row of all that a key has. Once `fold_at` versions have piled up, the next upsert writes
-    the merged table instead.
+    Whenever a partition ends in `fold_at` parts of one tier, `fold` merges them into one of the next, as the digits of
+    a counter carry. After n appends it thus has about log n parts, and each row has been rewritten about log n times.
+    `merge` may thin out the rows of several parts, whose `version` rises from the oldest to the newest.
     """
 
     def __init__(
@@ -184,34 +191,91 @@ class KeyedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        key: Sequence[str],
-        fold_at: int = 16,
+        *,
+        fold_at: int = 3,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        **layout,
     ) -> None:
-        super().__init__(spark, path, schema, levels=(), file_format="parquet")
-        self._merge = merge or (lambda rows: latest(rows, key, ["version"]))
-        self._fold_at = fold_at
+        if fold_at < 2:
+            raise ValueError(f"at least two parts must be folded at a time, not {fold_at}")
+        super().__init__(spark, path, schema, **layout)
+        self._fold_at, self._merge = fold_at, merge
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the last append was this batch of a stream, which Spark repeats if it stopped before its end."""
+        return batch_id is not None and self.log.current().notes.get("batch_id") == batch_id
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, notes: Callable[[], dict] = dict) -> None:
+        """Add rows, unless they are a repeated batch. `notes` is called once they are written, and committed too."""
+        if self.has_batch(batch_id):
+            return
+        added = self._add_version(rows)
+        noted = notes() | ({} if batch_id is None else {"batch_id": batch_id})
+        self.log.commit(lambda old: old if self.has_batch(batch_id) else Snapshot(old.parts + added, old.notes | noted))
+
+    def fold(self) -> None:
+        """Merge the tiers that are full."""
+        self._merge_newest(partial(full_tiers, fold_at=self._fold_at))
+
+    def compact(self) -> None:
+        """Merge each partition into one part."""
+        self._merge_newest(len)
+
+    def read(self, *partitions: Numbers) -> DataFrame:
+        """The merged rows of some numbered partitions, or of the table."""
+        return self._merged(self.parts(*partitions))
+
+    def _merged(self, parts: list[Part]) -> DataFrame:
+        rows = self.load(parts)
+        if self._merge and len({part.partition for part in parts}) < len(parts):
+            # Writers may commit in another order than that of their claims.
+            in_order = ", ".join(dict.fromkeys(str(part.version) for part in parts))
+            rows = self._merge(rows.withColumn("version", F.expr(f"array_position(array({in_order}), version)")))
+        return rows.drop("version")
+
+    def _merge_newest(self, how_many: Callable[[list[int]], int]) -> None:
+        def merged(before: Snapshot) -> Snapshot:
+            piles = defaultdict(list)
+            for part in before.parts:
+                piles[part.partition].append(part)
+            counts = {name: how_many([part.writes for part in pile]) for name, pile in piles.items()}
+            due = {name: piles[name][-count:] for name, count in counts.items() if count > 1}
+            if not due:
+                return before
+            taken = [part for part in before.parts if part in due.get(part.partition, ())]
+            kept = [part for part in before.parts if part not in due.get(part.partition, ())]
+            added = [part for part in self._add_version(self._merged(taken)) if part.writes]
+            weighed = [part._replace(writes=sum(old.writes for old in due[part.partition])) for part in added]
+            return before._replace(parts=kept + weighed)
+
+        self.log.commit(merged)
+
+
+class KeyedTable(TieredTable):
+    """A table with one row per key, in which an upsert costs about as much as the rows that it changes.
+
+    Changes are appended, and merged on reading and folding. By default the newest row of a key counts; or else `merge`
+    makes one row of all that a key has.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], **options) -> None:
+        super().__init__(spark, path, schema, **{"merge": partial(latest, keys=key, order=["version"])} | options)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, given once per key. A stream passes its `batch_id`, so that a repeated batch is added only once."""
-        folders, markers = self._current_folders(), [] if batch_id is None else [f"_BATCH_{batch_id}"]
-        if folders and markers and self._has(_version_of(folders[0]), *markers):
+        if self.has_batch(batch_id):
             # A stream commits its state only when its batch has been computed.
             changes.write.format("noop").mode("append").save()
-        elif len(folders) < self._fold_at:
-            self._add_version(changes, markers)
-        else:
-            newest = changes.to(self.schema).withColumn("version", F.lit(_version_of(folders[0]) + 1))
-            self._add_version(self._merge(self._load(folders).unionByName(newest)), [_WHOLE, *markers])
+        self.append(changes, batch_id)
+        self.fold()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._current_folders()
-        rows = self._load(folders)
-        return (self._merge(rows) if len(folders) > 1 else rows).drop("version")
 
-    def _current_folders(self) -> list[str]:
-        return [f"version={version}" for version in self._live_versions()]
+def full_tiers(writes: Sequence[int], fold_at: int) -> int:
+    """How many of a partition's newest parts to merge, given the number of writes in each from oldest to newest."""
+    taken = 1
+    while (more := taken + fold_at - 1) <= len(writes) and max(writes[-more:-taken]) <= sum(writes[-taken:]):
+        taken = more
+    return taken
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
@@ -226,7 +290,3 @@ def publish_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items())
     return dict(zip(tables, concurrently(spark, *writes)))
-
-
-def _version_of(name: str) -> int:
-    return int(name.partition("/")[0].removeprefix("version="))

@@ -65,6 +65,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [value for (value,) in rows] if len(columns) == 1 else rows
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
