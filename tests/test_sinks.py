@@ -20,7 +20,7 @@ from marketbars.schemas import BAR, SERIES
 from marketbars.session import configured
 from marketbars.sinks.json_exports import ProgressExport, export_bar_arrays
 from marketbars.sinks.packets import FORMATS, PacketStore
-from marketbars.sinks.tables import KeyedTable, Table
+from marketbars.sinks.tables import KeyedTable, Table, load_folders
 from marketbars.sources.archive import read_archive
 from marketbars.sources.files import read_folder
 from marketbars.sources.setup_files import decode_progress_files
@@ -65,7 +65,7 @@ def test_upserts_are_folded_without_losing_a_key(spark, out_dir):
     for number in range(1, 5):
         table.upsert(frame(spark, PAIRS, [(0, f"v{number}"), (number, "once")]))
     assert values(table.read()) == [(0, "v4"), *((number, "once") for number in range(1, 5))]
-    assert len(table.superseded()) == 2
+    assert [part.writes for part in table.parts()] == [4] and len(table.superseded()) == 5
 
 
 def test_runs_can_be_upserted_in_any_order_and_again(spark, out_dir):
@@ -135,6 +135,41 @@ def test_a_long_packet_is_many_files_in_time_order_and_is_replaced_whole(spark,
     assert values(packets.manifest(), "bars") == [10]
 
 
+@pytest.mark.parametrize("file_format, read_back", [("parquet", True), ("csv", False)])
+def test_many_packets_are_handled_in_groups_and_one_is_read_from_its_folder_alone(
+    spark, out_dir, monkeypatch, file_format, read_back
+):
+    loads = []
+
+    def noting(spark, root, names, *arguments, **options):
+        rows = load_folders(spark, root, names, *arguments, **options)
+        loads.append((list(names), len(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr("marketbars.sinks.packets.load_folders", noting)
+    bars = frame(spark, "stored_bars", [{"ticker": f"X:{n} +é", "t": t} for n in range(60) for t in (1, 2)])
+    packets = PacketStore(spark, out_dir, file_format, group_packets=20)
+    packets.write(bars, read_back=read_back)
+    assert values(packets.read(), "ticker", "t") == values(bars, "ticker", "t")
+    assert values(packets.manifest(), "bars", "first_t", "last_t") == [(2, 1, 2)] * 60
+    assert len(loads) == 6 and max(files for _, files in loads) < 2 * 20
+
+    loads.clear()
+    assert values(packets.read("ticker = 'X:7 +é'"), "t") == [1, 2]
+    (((folder,), files),) = loads
+    assert files == 1 and folder.endswith("/days=all/ticker=X%3A7 +é")
+
+
+def test_packets_of_a_write_that_fails_in_a_later_group_do_not_appear(spark, out_dir):
+    packets = PacketStore(spark, out_dir, group_packets=5)
+    packets.write(frame(spark, "stored_bars", []))
+    outcomes = iter([packets._write_group, lambda *_: 1 / 0])
+    packets._write_group = lambda *group: next(outcomes)(*group)
+    with pytest.raises(ZeroDivisionError):
+        packets.write(frame(spark, "stored_bars", [{"ticker": str(n), "t": 1} for n in range(10)]))
+    assert packets.read().isEmpty() and packets.read_lines().isEmpty()
+
+
 def test_an_unknown_packet_format_is_refused(spark, out_dir):
     with pytest.raises(ValueError, match="format"):
         PacketStore(spark, out_dir, "orc")
