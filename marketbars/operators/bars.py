@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.days import HOUR_MS, day_of
+from marketbars.functions.days import HOUR_MS, day_of, end_ms, start_ms
 from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.text import names_where
 from marketbars.functions.timeframes import Timeframe, label_grid_ms
 from marketbars.operators.blocks import MAX_BLOCK_ROWS, block_offsets, crowded_blocks, unique_in_blocks
 from marketbars.operators.ordered import MAX_MAP_SIDE_COUNT, latest, top
-from marketbars.operators.ranges import PERIOD_DAYS, cut_into_periods, period_of
+from marketbars.operators.ranges import wanted_days_by_month
 from marketbars.schemas import BAR, BAR_KEY, INSTRUMENT, PRICES, SERIES, VERSION
 
 # How many bar lengths of a series make one block of ordered work.
 BLOCK_BARS = 4096
+# A scan is told the tickers that a slice wants if they are no more than this.
+MAX_PUSHED_TICKERS = 100
 
 
 def has_usable_prices() -> Column:
@@ -89,21 +91,21 @@ def restatements(stored: DataFrame) -> DataFrame:
 def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     """The bars whose day lies in at least one inclusive range (`from_day`, `to_day`) of their series.
 
-    All ranges of a series are folded into one bit mask of wanted days per period, so a bar meets a single
-    row in the join however many ranges overlap.
+    All ranges of a series are folded into one bit mask of wanted days per month, so a bar meets a single row in the
+    join however many ranges overlap. The scan gets the ranges' overall span of time, and their tickers if they are few,
+    by which Parquet skips row groups. If `bars` has the column `month` of a bar table, the join prunes its folders.
     """
-
-    def day_bit(day: Column | str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), PERIOD_DAYS))
-
-    masks = (
-        cut_into_periods(ranges)
-        .groupBy(*SERIES, "period")
-        .agg(F.bit_or(day_bit("to_day") * 2 - day_bit("from_day")).alias("wanted"))
-    )
-    day = day_of("t")
-    matched = bars.withColumn("period", period_of(day)).join(masks, [*SERIES, "period"])
-    return matched.where(F.col("wanted").bitwiseAND(day_bit(day)) != 0).select(*bars.columns)
+    sound = ranges.where("from_day <= to_day AND ticker IS NOT NULL")
+    spans = sound.rollup("ticker").agg(F.min(start_ms("from_day")), F.max(end_ms("to_day")))
+    # The total has no ticker and comes first.
+    (_, first_t, last_t), *named = spans.orderBy("ticker").take(MAX_PUSHED_TICKERS + 2) or [(None, None, None)]
+    near = bars.where(F.col("t").between(first_t, last_t))
+    if len(named) <= MAX_PUSHED_TICKERS:
+        near = near.where(F.col("ticker").isin([span.ticker for span in named]))
+
+    day, keys = day_of("t"), [*SERIES, "first_day", *{"month"}.intersection(bars.columns)]
+    matched = near.withColumn("first_day", F.trunc(day, "month")).join(wanted_days_by_month(ranges), keys)
+    return matched.where(F.getbit("wanted", F.day(day)) == 1).select(*bars.columns)
 
 
 def earliest_bars(stored: DataFrame, limit: int = 50_000) -> DataFrame:

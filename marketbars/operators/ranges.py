@@ -20,14 +20,15 @@ MAX_BARS_PER_REPLY = 50_000
 MAX_CHUNK_DAYS = 730
 BAR_REQUEST = f"/v2/aggs/ticker/%s/range/%d/%s/%d/%d?adjusted=true&limit={MAX_BARS_PER_REPLY}&sort=asc"
 
-# Range joins match on periods of this many days, few enough for a bit each in a bigint.
+# Range joins match on periods of this many days.
 PERIOD_DAYS = 32
 
 
-def split_into_chunks(ranges: DataFrame) -> DataFrame:
+def split_into_chunks(ranges: DataFrame, *carried: str) -> DataFrame:
     """Cut each series' range into chunks that hold at most one reply's worth of bars.
 
-    Chunks follow each other without a gap, down to the millisecond. A reversed range gives none.
+    Chunks follow each other without a gap, down to the millisecond. A reversed range gives none. Of a range's other
+    columns, its chunks keep the `carried` ones.
     """
     days_per_reply = floor_div(label_multiplier() * MAX_BARS_PER_REPLY, label_units_per_day())
     chunk_days = F.greatest(F.lit(1), F.least(days_per_reply, F.lit(MAX_CHUNK_DAYS))).cast("int")
@@ -42,6 +43,7 @@ def split_into_chunks(ranges: DataFrame) -> DataFrame:
             "int(datediff(to_day, from_day) div chunk_days + 1) AS chunk_count",
             "from_day + offset AS from_day",
             "least(from_day + (offset + chunk_days - 1), to_day) AS to_day",
+            *carried,
         )
         .withColumns({"from_ms": start_ms("from_day"), "to_ms": end_ms("to_day")})
     )
@@ -117,3 +119,20 @@ def cut_into_periods(ranges: DataFrame) -> DataFrame:
     first = F.date_from_unix_date(F.col("period") * PERIOD_DAYS)
     last = F.date_add(first, PERIOD_DAYS - 1)
     return pieces.withColumns({"from_day": F.greatest("from_day", first), "to_day": F.least("to_day", last)})
+
+
+def wanted_days_by_month(ranges: DataFrame) -> DataFrame:
+    """One row per series and `month` that its ranges touch, with its `first_day` and a bit mask of the `wanted` days.
+
+    Bit d stands for day d of the month. A reversed range wants none.
+    """
+    months = "(year(to_day) - year(from_day)) * 12 + month(to_day) - month(from_day)"
+    mask = "shiftleft(2L, day(least(to_day, last_day(first_day)))) - shiftleft(1L, day(greatest(from_day, first_day)))"
+    return (
+        ranges.where("from_day <= to_day")
+        .selectExpr(*SERIES, "from_day", "to_day", f"explode(sequence(0, {months})) AS step")
+        .withColumn("first_day", F.add_months(F.trunc("from_day", "month"), "step"))
+        .groupBy(*SERIES, "first_day")
+        .agg(F.expr(f"bit_or({mask})").alias("wanted"))
+        .withColumn("month", F.substring_index(F.col("first_day").cast("string"), "-", 2))
+    )
