@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketbars.schemas import TABLES
 from marketbars.session import DISK_STATE, configured
 from marketbars.sinks.tables import KeyedTable
+from marketbars.streaming.seen_ids import SeenIds
 
 
 def read_landed(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
@@ -18,16 +19,6 @@ def read_landed(spark: SparkSession, path: str, table: str, **options: str) -> D
     return spark.readStream.schema(TABLES[table]).options(recursiveFileLookup="true", **options).parquet(path)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The stream must be written in update mode.
-
-    This is an aggregate because a stream's `dropDuplicates` has no map-side step, and would shuffle a flood of
-    copies to one task. In a stream the current time is that of the batch, and is the same if the batch is repeated.
-    """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
-
-
 class StreamJob(ABC):
     """Keeps tables in `folder` current from a stream. A new job on the same folder resumes the old one."""
 
@@ -47,7 +38,7 @@ class StreamJob(ABC):
     def start(self, settings: Mapping[str, str] | None = None, **trigger) -> list[StreamingQuery]:
         """Start the job with a Spark trigger, such as `processingTime="1 minute"`, and SQL settings of its own.
 
-        State is kept in RocksDB, in as many partitions as the session has for shuffles at the first start.
+        Spark's own state is kept in RocksDB, in as many partitions as the session has for shuffles at the first start.
         """
         with configured(self.spark, {**DISK_STATE, **(settings or {})}):
             return [
@@ -69,11 +60,12 @@ class StreamJob(ABC):
 class TallyJob(StreamJob):
     """Sums up a stream by `key`, counting each row once however late or often it comes.
 
-    No row is too late, so the state remembers every row and grows with the stream. Each batch adds the tally of its
-    new rows to a table, without reading what is there.
+    No row is too late, so every `id_column` value is remembered for good, as one bit in `seen`. Each batch adds the
+    tally of its new rows to a table, without reading what is there.
     """
 
     key: Sequence[str]
+    id_column: str
 
     @abstractmethod
     def counted(self) -> DataFrame:
@@ -94,12 +86,22 @@ class TallyJob(StreamJob):
         schema = self.shares(self.counted()).schema
         return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key, merge=self.merge)
 
+    @cached_property
+    def seen(self) -> SeenIds:
+        """The ids that have been counted."""
+        return SeenIds(self.spark, f"{self.folder}/seen", self.id_column)
+
     def apply(self, new_rows: DataFrame, batch_id: int) -> None:
         """Take in the rows that a batch brings for the first time. Applying the last batch again changes nothing."""
         self.table.upsert(self.merge(self.shares(new_rows)), batch_id)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": first_sightings(self.counted()).writeStream.outputMode("update").foreachBatch(self.apply)}
+        def take_in(rows: DataFrame, batch_id: int) -> None:
+            # The ids come last, so that no row is marked before it has been counted.
+            self.apply(self.seen.unseen(rows), batch_id)
+            self.seen.add(rows, batch_id)
+
+        return {"table": self.counted().writeStream.foreachBatch(take_in)}
 
     def read(self) -> DataFrame:
         return self.table.read()

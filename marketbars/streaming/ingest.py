@@ -5,82 +5,101 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.operators.joins import join_coarse
-from marketbars.operators.ordered import latest
 from marketbars.operators.outcomes import bars_to_store, counted_replies, job_outcomes
+from marketbars.operators.reports import run_reports, run_totals
 from marketbars.plans.ingest import run_ids
-from marketbars.plans.lake import LANDED_BAR_DDL, OUTCOME_DDL, QUARANTINE_DDL
+from marketbars.plans.lake import LANDED_BAR_DDL, OUTCOME_DDL, QUARANTINE_DDL, report_tables
 from marketbars.schemas import JOB, SERIES, SERIES_DDL
 from marketbars.session import cached, concurrently
-from marketbars.sinks.tables import KeyedTable, Table
+from marketbars.sinks.tables import KeyedTable, TieredTable
 from marketbars.sources.replies import decode_replies
 from marketbars.streaming.base import StreamJob
 
 
 class IncrementalIngest(StreamJob):
-    """Stores bars, outcomes and watermarks for replies that land in any order, across restarts.
+    """Stores bars, outcomes, watermarks and each run's `reports` and `totals` for replies that land in any order.
 
     Every reply is decoded once and kept. A batch judges again just the jobs that it brings replies for, so a
     job stays `incomplete`, without bars, until its last chunk has come, and a later attempt may still
     overturn it. An outcome names the batch whose bars are the job's current ones.
 
-    A batch reads the replies and outcomes of its own runs only. Other runs' outcomes are read just when it
-    takes back a success, to find the watermark that the series had without it.
+    A batch lists and reads the replies and outcomes of its own runs only, and ends by folding the small folders that
+    have piled up. Other runs' outcomes are read just when it takes back a success, to find the watermark that the
+    series had without it.
     """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
-        spark, per_batch = self.spark, {"partition_by": ["batch_id"]}
-        self._decoded = decode_replies(stream)
-        reply_ddl = f"{self._decoded.schema.toDDL()}, batch_id bigint"
-        self._replies = Table(spark, f"{folder}/replies", reply_ddl, split_by=["run_id"], **per_batch)
-        self._bars = Table(spark, f"{folder}/bars", f"{LANDED_BAR_DDL}, batch_id bigint", **per_batch)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_DDL, ["response_id"])
-        outcome_ddl = f"{OUTCOME_DDL}, batch_id bigint"
-        self._outcomes = Table(spark, f"{folder}/outcomes", outcome_ddl, split_by=["run_id"], **per_batch)
+        spark, per_run = self.spark, {"partition_by": ["run_id"]}
+        reply_ddl = f"{decode_replies(stream).schema.toDDL()}, batch_id bigint"
+        self._replies = TieredTable(spark, f"{folder}/replies", reply_ddl, **per_run)
+        self._bars = TieredTable(spark, f"{folder}/bars", f"{LANDED_BAR_DDL}, batch_id bigint", **per_run)
+        outcome_ddl = f"{OUTCOME_DDL}, takes_back boolean, batch_id bigint"
+        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", outcome_ddl, JOB, **per_run)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_DDL, ["response_id"], **per_run)
         self.watermarks = KeyedTable(spark, f"{folder}/watermarks", f"{SERIES_DDL}, last_day date", SERIES)
+        self.reports, self.totals = report_tables(spark, folder)
+        self._appended = self._replies, self._bars, self._outcomes, self.quarantine
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"ingest": self._decoded.writeStream.foreachBatch(self.apply)}
-
-    def apply(self, decoded: DataFrame, batch_id: int) -> None:
-        """Take in one batch of decoded replies. Applying it again, whole or in part, changes nothing."""
-        stamp = F.lit(batch_id).cast("bigint")
-        self._replies.write(decoded.withColumn("batch_id", stamp), [batch_id])
-        landed = self._replies.read(batch_id)
-        in_own_runs = F.col("run_id").isin(run_ids(landed))
-        touched = join_coarse(self._replies.read().where(in_own_runs), landed.select(*JOB).distinct(), JOB, "left_semi")
+        return {"ingest": self.stream.writeStream.foreachBatch(self.apply)}
+
+    def apply(self, replies: DataFrame, batch_id: int) -> None:
+        """Take in one batch of replies. Applying the last batch again, whole or in part, changes nothing."""
+        if not (runs := run_ids(replies)):
+            return
+        if not self._outcomes.has_batch(batch_id):
+            self._judge(replies, runs, batch_id)
+        standing = self._outcomes.read(*runs)
+        concurrently(
+            self.spark,
+            lambda: self._move_watermarks(standing.where(F.col("batch_id") == batch_id)),
+            lambda: self.reports.write(run_reports(standing), runs),
+            lambda: self.totals.write(run_totals(standing), runs),
+            *(table.fold for table in self._appended),
+        )
+
+    def _judge(self, replies: DataFrame, runs: list[int], batch_id: int) -> None:
+        def append(table: TieredTable, rows: DataFrame) -> None:
+            table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+        append(self._replies, decode_replies(replies))
+        known = self._replies.read(*runs)
+        landed = known.where(F.col("batch_id") == batch_id)
+        touched = join_coarse(known, landed.select(*JOB).distinct(), JOB, "left_semi")
         with cached(counted_replies(touched)) as counted, cached(job_outcomes(counted)) as outcomes:
             concurrently(
                 self.spark,
-                lambda: self._bars.write(bars_to_store(counted, outcomes).withColumn("batch_id", stamp), [batch_id]),
-                lambda: self.quarantine.upsert(landed.where("route = 'error'").dropDuplicates(["response_id"])),
+                lambda: append(self._bars, bars_to_store(counted, outcomes)),
+                lambda: append(self.quarantine, landed.where("route = 'error'").dropDuplicates(["response_id"])),
             )
-            self._outcomes.write(outcomes.withColumn("batch_id", stamp), [batch_id])
-        self._move_watermarks(self._outcomes.read(batch_id), self._outcomes.read().where(in_own_runs))
+            before = self._outcomes.read(*runs).selectExpr(*JOB, "settled_day AS once_settled")
+            takes_back = F.expr("once_settled IS NOT NULL AND (settled_day >= once_settled) IS NOT TRUE")
+            append(self._outcomes, outcomes.join(before, JOB, "left").withColumn("takes_back", takes_back))
 
-    def _move_watermarks(self, judged: DataFrame, ever_judged: DataFrame) -> None:
+    def _move_watermarks(self, judged: DataFrame) -> None:
         def of_touched_series(rows: DataFrame) -> DataFrame:
             return rows.join(judged, SERIES, "left_semi")
 
-        once_settled = ever_judged.where("ok").selectExpr(*JOB, "settled_day AS once_settled")
-        if judged.join(once_settled, JOB).where("(settled_day >= once_settled) IS NOT TRUE").isEmpty():
+        if judged.where("takes_back").isEmpty():
             days = judged.select(*SERIES, "settled_day").union(of_touched_series(self.watermarks.read()))
         else:
             days = of_touched_series(self.outcomes())
         self.watermarks.upsert(days.groupBy(*SERIES).agg(F.max("settled_day").alias("last_day")))
 
     def compact(self) -> None:
-        """Merge what the batches so far wrote, so that later ones list few folders. The job must be stopped."""
-        concurrently(self.spark, self._replies.compact, self._bars.compact, self._outcomes.compact)
+        """Merge all that each run has into one folder per table, for readers of many runs. The job may be running."""
+        concurrently(self.spark, *(table.compact for table in self._appended))
 
     def outcomes(self) -> DataFrame:
         """How each job stands."""
-        return latest(self._outcomes.read(), JOB, ["batch_id"])
+        return self._outcomes.read().drop("takes_back")
 
     def bars(self) -> DataFrame:
         """The bars of the jobs that stand as successful."""
-        current = self._bars.read().join(self.outcomes().where("ok"), [*JOB, "batch_id"], "left_semi")
-        return current.drop("batch_id")
+        # Outcomes are written after their bars, so they are read before them.
+        successes = self.outcomes().where("ok")
+        return self._bars.read().join(successes, [*JOB, "batch_id"], "left_semi").drop("batch_id")
 
     def read(self) -> DataFrame:
         """Per series: its successful and failed jobs, its stored bars and their volume, and its watermark."""

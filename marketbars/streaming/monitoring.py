@@ -33,6 +33,7 @@ class RunProgress(TallyJob):
     """
 
     key = ("run_id", "window_end_ms")
+    id_column = "result_id"
 
     def counted(self) -> DataFrame:
         return self.stream.select("result_id", "run_id", "finished_at", "ok", "bars")
@@ -57,6 +58,7 @@ class LaneErrors(TallyJob):
     """Each credential's calls and errors over 15 minutes, every 5 minutes."""
 
     key = ("lane", "window_start_ms")
+    id_column = "response_id"
 
     def counted(self) -> DataFrame:
         return self.stream.select("response_id", "lane", "http_status", "received_at")

@@ -9,7 +9,7 @@ from marketbars.functions.timeframes import FIVE_MINUTES, ONE_HOUR, Timeframe
 from marketbars.operators.aggregate import roll_up
 from marketbars.operators.bars import current_bars, is_usable_bar
 from marketbars.schemas import BAR_DDL, BAR_KEY, INSTRUMENT, SERIES, SERIES_DDL, TABLES
-from marketbars.sinks.tables import KeyedTable, Table
+from marketbars.sinks.tables import KeyedTable, TieredTable
 from marketbars.streaming.base import StreamJob
 
 
@@ -25,32 +25,32 @@ class LiveRollup(StreamJob):
     ) -> None:
         super().__init__(stream, folder)
         self.finer, self.coarser = finer, coarser
-        fine_ddl = f"{TABLES['stored_bars']}, bucket bigint, day date, batch_id bigint"
-        self._fine = Table(self.spark, f"{folder}/fine", fine_ddl, partition_by=["batch_id"], split_by=["day"])
+        fine_ddl = f"{TABLES['stored_bars']}, bucket bigint, day int"
+        self._fine = TieredTable(self.spark, f"{folder}/fine", fine_ddl, partition_by=["day"])
         self._coarse = KeyedTable(self.spark, f"{folder}/coarse", f"{SERIES_DDL}, {BAR_DDL}", BAR_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"rollup": self.stream.writeStream.foreachBatch(self.apply)}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of stored bars. Applying it again changes nothing."""
+        """Take in one batch of stored bars. Applying the last batch again changes nothing."""
         fine = batch.where((F.col("timeframe") == self.finer.label) & (F.col("t") > 0))
         bucketed = fine.withColumn("bucket", self.coarser.bucket_start("t"))
-        self._fine.write(bucketed.withColumns({"day": day_of("bucket"), "batch_id": F.lit(batch_id)}), [batch_id])
-        landed = self._fine.read(batch_id)
-        # The calendar bounds the days. As constants, they prune the folders that are read back.
-        days = [day for (day,) in landed.select(F.unix_date("day")).distinct().collect()]
-        if not days:
+        landed = bucketed.withColumn("day", F.coalesce(F.unix_date(day_of("bucket")), F.lit(0)))
+        # The calendar bounds the days.
+        if not (days := [day for (day,) in landed.select("day").distinct().collect()]):
             return
+        self._fine.append(landed, batch_id)
         touched = landed.select(*INSTRUMENT, "bucket").distinct()
-        versions = self._fine.read().where(F.unix_date("day").isin(days)).join(touched, touched.columns, "left_semi")
+        versions = self._fine.read(*days).join(touched, touched.columns, "left_semi")
         rebuilt = roll_up(current_bars(versions).where(is_usable_bar()), [(self.finer, self.coarser)])
         # A bucket that has no good bar left gets a row of nulls, which hides its earlier bar.
         keys = touched.select(*INSTRUMENT, F.lit(self.coarser.label), "bucket").toDF(*SERIES, "t")
         self._coarse.upsert(keys.join(rebuilt, keys.columns, "left"))
+        self._fine.fold()
 
     def compact(self) -> None:
-        """Merge what the batches so far wrote, so that later ones list few folders. The job must be stopped."""
+        """Merge each day of the fine bars into one folder. The job may be running."""
         self._fine.compact()
 
     def read(self) -> DataFrame:

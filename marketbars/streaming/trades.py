@@ -1,29 +1,36 @@
 """Streaming jobs on the trade feed."""
 
+import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketbars.functions.days import MINUTE_MS
+from marketbars.functions.days import MINUTE_MS, month_of
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import EPOCH_ALIGNED_MS, FIVE_MINUTES, Timeframe
 from marketbars.operators.aggregate import finish_bars, trade_measures, trade_order
 from marketbars.operators.ordered import latest, so_far
 from marketbars.operators.ticks import TRADE, is_usable_tick, trade_day
 from marketbars.schemas import BAR_DDL, INSTRUMENT, SERIES_DDL, TABLES
-from marketbars.sinks.folders import Folder
-from marketbars.sinks.tables import KeyedTable
+from marketbars.sinks.tables import KeyedTable, TieredTable
 from marketbars.streaming.base import StreamJob, TallyJob
 
+log = logging.getLogger(__name__)
+
+QUARANTINE_REASONS = ("unusable", "late", "missed")
+
 
 class SettledBars(StreamJob):
     """Appends each bar once, when the feed has moved `grace_ms` past its end, and never changes it.
 
-    A tick that is unusable, or reported more than `grace_ms` after its trade, goes to the quarantine. Every
-    other tick counts, provided that ticks land in the order of their reporting. A tick moves the feed's clock no
-    further than its report, so one that is dated in the future closes nothing, and waits in its own bucket.
+    Every tick is accounted for. It goes to the quarantine if it is `unusable`, if it is `late`, that is reported more
+    than `grace_ms` after its trade, or if it has `missed` its bar because its file landed after that was closed. A
+    copy that lands so late is `missed` too. All other ticks count. A tick moves the feed's clock no further than its
+    report, so one that is dated in the future closes nothing, and waits in its own bucket.
+
+    A batch commits its bars, its quarantine and its counts in one step.
     """
 
     def __init__(
@@ -38,8 +45,9 @@ class SettledBars(StreamJob):
         super().__init__(stream, folder)
         self.timeframe = timeframe
         self.grace_ms = grace_ms
-        for name in ("bars", "quarantine"):
-            Folder(self.spark, folder).create(name)
+        ddl = f"bar struct<{SERIES_DDL}, {BAR_DDL}>, tick struct<{TABLES['ticks']}>, reason string"
+        schema = f"{ddl}, kind string, month string"
+        self._output = TieredTable(self.spark, f"{folder}/output", schema, partition_by=["kind", "month"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         is_late = F.unix_micros("reported_at") - F.unix_micros("ts") > self.grace_ms * 1000
@@ -58,21 +66,54 @@ class SettledBars(StreamJob):
             .agg(*trade_measures())
             .withColumns({"timeframe": F.lit(self.timeframe.label), "t": F.unix_millis("bucket.start")})
         )
-        outputs = {
-            "bars": finish_bars(bars),
-            "quarantine": self.stream.withColumn("reason", reason).where(reason.isNotNull()),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in outputs.items()
-        }
+        # Spark silently drops ticks whose window has closed. All ticks therefore also pass beside the aggregates.
+        landed = self.stream.select(F.struct("*").alias("tick"), reason.alias("reason"))
+        both = finish_bars(bars).select(F.struct("*").alias("bar")).unionByName(landed, allowMissingColumns=True)
+        return {"bars": both.writeStream.foreachBatch(self._commit)}
+
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        if self._output.has_batch(batch_id):
+            # A stream commits its state only when its batch has been computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        before, seen = self._output.log.current().notes, Observation()
+        bucket_end = self.timeframe.bucket_start("unix_millis(tick.ts)") + self.timeframe.width_ms
+        reason = F.coalesce("reason", F.when(bucket_end <= before.get("closed_until", 0), "missed"))
+        counted = {"landed": "tick IS NOT NULL"} | {name: f"reason = '{name}'" for name in QUARANTINE_REASONS}
+        clock = "IF(reason IS NULL, unix_millis(least(tick.ts, tick.reported_at)), NULL)"
+        watched = rows.withColumn("reason", reason).observe(
+            seen,
+            F.expr(f"greatest(max({clock}), {before.get('clock', 0)}L)").alias("clock"),
+            F.expr(f"coalesce(sum(bar.n), 0) + {before.get('in_bars', 0)}").alias("in_bars"),
+            *(F.expr(f"count_if({test}) + {before.get(name, 0)}").alias(name) for name, test in counted.items()),
+        )
+        kept = watched.where("bar IS NOT NULL OR reason IS NOT NULL").withColumns(
+            {
+                "kind": F.expr("IF(bar IS NULL, 'quarantine', 'bars')"),
+                "month": month_of("coalesce(bar.t, unix_millis(tick.reported_at))"),
+            }
+        )
+        # A batch closes windows by the clock that the batches before it left.
+        closed_until = max(before.get("clock", 0) - self.grace_ms, 0)
+        self._output.append(kept, batch_id, lambda: seen.get | {"closed_until": closed_until})
+        self._output.fold()
+        if missed := self.account()["missed"] - before.get("missed", 0):
+            log.warning("batch %d: %d ticks landed after their bars were closed", batch_id, missed)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{SERIES_DDL}, {BAR_DDL}").parquet(f"{self.folder}/bars")
+        return self._output.read().where("kind = 'bars'").select("bar.*")
 
     def quarantined(self) -> DataFrame:
-        """The ticks that were set aside, with the `reason`: `unusable` or `late`."""
-        return self.spark.read.schema(f"{TABLES['ticks']}, reason string").parquet(f"{self.folder}/quarantine")
+        """The ticks that were set aside, with their `reason`."""
+        return self._output.read().where("kind = 'quarantine'").select("tick.*", "reason")
+
+    def account(self) -> dict[str, int]:
+        """How many ticks have `landed`, are `in_bars`, and were set aside for each reason. It takes no Spark job.
+
+        The remainder are copies, and ticks whose bar is still open.
+        """
+        notes = self._output.log.current().notes
+        return {name: notes.get(name, 0) for name in ("landed", "in_bars", *QUARANTINE_REASONS)}
 
 
 class PriceBoard(TallyJob):
@@ -82,6 +123,7 @@ class PriceBoard(TallyJob):
     """
 
     key = INSTRUMENT
+    id_column = "seq"
 
     def counted(self) -> DataFrame:
         return self.stream.where(is_usable_tick()).select(*TRADE)
@@ -128,6 +170,7 @@ class TradingSpells(TallyJob):
     """
 
     key = (*INSTRUMENT, "slot")
+    id_column = "seq"
     max_gap_ms = 30 * MINUTE_MS
 
     def counted(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, with repeats, late rows and restatements in later batches."""
 
 import json
+import os
 from datetime import date, timedelta
 from itertools import count
 
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketbars.sources.replies import decode_replies
+from marketbars.sinks.folders import Folder
+from marketbars.sinks.tables import load_folders
 from marketbars.streaming.base import read_landed
 from marketbars.streaming.ingest import IncrementalIngest
 from marketbars.streaming.monitoring import LaneErrors, LiveWatermarks, RunProgress
 from marketbars.streaming.rollup import LiveRollup
+from marketbars.streaming.seen_ids import SeenIds
 from marketbars.streaming.trades import PriceBoard, SettledBars, TradingSpells
 from tests.support import HOUR, MINUTE, arrow_table, frame, moment, values
 
@@ -41,12 +44,35 @@ def tick(seq, minutes, price=10.0, delay=0):
     return {"seq": seq, "ts": at(minutes), "price": price, "reported_at": at(minutes + delay)}
 
 
-def test_settled_bars_are_appended_once_and_late_ticks_set_aside(deliver):
+def test_settled_bars_are_appended_once_from_state_on_disk_and_late_ticks_set_aside(deliver, tmp_path):
     first = [tick(1, 61), tick(2, 66), tick(3, 76), tick(4, 76, price=None)]
     assert values(deliver(SettledBars, "ticks", first).read(), "t div 60000", "n") == [(60, 1)]
     job = deliver(SettledBars, "ticks", [tick(3, 76), tick(5, 66, delay=10), tick(6, 62, delay=15), tick(7, 90)])
     assert values(job.read(), "t div 60000", "n") == [(60, 1), (65, 2), (75, 1)]
     assert values(job.quarantined(), "seq", "reason") == [(4, "unusable"), (6, "late")]
+    assert list(tmp_path.rglob("*.changelog"))
+
+
+def test_a_tick_whose_file_lands_after_its_bar_has_closed_is_quarantined(deliver, caplog):
+    deliver(SettledBars, "ticks", [tick(1, 61), tick(2, 80)])
+    job = deliver(SettledBars, "ticks", [tick(3, 62), tick(4, 69.9), tick(5, 70), tick(6, 200)])
+    assert values(job.read(), "t div 60000", "n") == [(60, 1), (70, 1), (80, 1)]
+    assert values(job.quarantined(), "seq", "reason") == [(3, "missed"), (4, "missed")] and "2 ticks" in caplog.text
+    assert job.account() == {"landed": 6, "in_bars": 3, "unusable": 0, "late": 0, "missed": 2}
+
+
+def test_in_any_order_of_files_each_tick_is_in_a_bar_or_missed_exactly_as_spark_drops_it(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for number, minutes in enumerate([(100,), (20, 150), (30, 95, 120), (91, 139, 141, 160), (146,), (144,), (999,)]):
+        file = tmp_path / "landed" / f"{number}.parquet"
+        pq.write_table(arrow_table("ticks", [tick(minute, minute) for minute in minutes]), file)
+        os.utime(file, (file.stat().st_mtime + number,) * 2)
+    job = SettledBars(read_landed(spark, f"{tmp_path}/landed", "ticks", maxFilesPerTrigger="1"), f"{tmp_path}/job")
+    (query,) = job.start({"spark.sql.shuffle.partitions": "1"}, availableNow=True)
+    query.awaitTermination()
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    assert values(job.quarantined(), "seq") == [30, 91, 139, 144] and dropped == 4
+    assert values(job.read(), "t div 60000", "n") == [(start, 1) for start in (20, 95, 100, 120, 140, 145, 150, 160)]
 
 
 def test_a_future_dated_tick_closes_no_bucket_and_is_not_lost(deliver):
@@ -57,11 +83,10 @@ def test_a_future_dated_tick_closes_no_bucket_and_is_not_lost(deliver):
     assert values(job.read(), "t div 60000", "n") == [(60, 3), (500, 2)] and job.quarantined().isEmpty()
 
 
-def test_an_older_trade_never_replaces_a_newer_one_on_a_board_with_state_on_disk(deliver, tmp_path):
+def test_an_older_trade_never_replaces_a_newer_one(deliver):
     deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0)])
     job = deliver(PriceBoard, "ticks", [tick(1, 1500, price=5.0), tick(2, 1450, price=9.0), tick(3, 10, price=1.0)])
     assert values(job.table.read(), "seq", "last_price", "day_high", "day_low", "day_volume") == [(1, 5.0, 9.0, 5.0, 2)]
-    assert list(tmp_path.rglob("*.changelog"))
 
 
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, tmp_path):
@@ -75,6 +100,27 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, tmp_path):
     assert values(deliver(TradingSpells, "ticks", [tick(1, 10), tick(2, 11)]).read(), "trades") == [2]
 
 
+def test_a_million_consecutive_ids_take_a_few_rows_and_a_late_one_still_counts_once(spark, deliver, tmp_path):
+    columns = "id AS result_id", "1L AS run_id", "true AS ok", "1L AS bars", "timestamp_millis(0) AS finished_at"
+    spark.range(1_000_000).where("id != 777").selectExpr(*columns).write.parquet(f"{tmp_path}/landed/history")
+    deliver(RunProgress, "job_results", [])
+    late = [{"result_id": number, "finished_at": at(0), "ok": True, "bars": 1} for number in (776, 777, 777, 999_999)]
+    for _ in range(2):
+        job = deliver(RunProgress, "job_results", late)
+        assert values(job.read(), "done") == [1_000_000]
+    assert job.seen.table.load(job.seen.table.parts()).count() == 31 and not list(tmp_path.rglob("state"))
+
+
+def test_ids_that_are_negative_or_far_apart_are_told_from_their_neighbours(spark, out_dir):
+    edges = [-(2**63) + 1, -32_768, -64, -1, 63, 127, 32_768, 2**40, 2**63 - 2]
+    seen = SeenIds(spark, out_dir, "id")
+    for some in (edges[:5], [], edges[3:]):
+        seen.add(frame(spark, "id bigint", zip(some)))
+    around = sorted({number + step for number in edges for step in (-1, 0, 1)})
+    assert values(seen.unseen(frame(spark, "id bigint", zip(around * 2))), "id") == sorted(set(around) - set(edges))
+    assert values(seen.table.read(), "sum(size(words))") == [8]
+
+
 def test_a_streamed_watermark_takes_the_latest_offer_of_a_success(deliver):
     def result(ticker, ok, to_day, settled_day=None):
         days = {"to_day": date(2024, 1, to_day), "settled_day": settled_day and date(2024, 1, settled_day)}
@@ -130,9 +176,50 @@ def test_a_job_waits_for_its_chunks_and_can_be_overturned(spark, deliver):
     assert state(deliver(IncrementalIngest, "bar_responses", [reply(5, 1)])) == [(0, 1, 0, 0, None)]
     second = [reply(5, 1), reply(3, 0), reply(4, 1, "ERROR")]
     job = deliver(IncrementalIngest, "bar_responses", second)
-    job.apply(decode_replies(frame(spark, "bar_responses", second)), 1)
+    job.apply(frame(spark, "bar_responses", second), 1)
     job.compact()
     assert state(deliver(IncrementalIngest, "bar_responses", [])) == [(1, 0, 2, 20, 30)]
     job = deliver(IncrementalIngest, "bar_responses", [reply(6, 0, "ERROR")])
     assert state(job) == [(0, 1, 0, 0, None)]
     assert values(job.quarantine.read(), "response_id") == [4, 6]
+    assert values(job.reports.read(1), "report", "reason") == [("failed", "API status not OK: ERROR")]
+
+
+def whole_job(number, run_id=1):
+    body = json.dumps({"status": "OK", "results": [{"t": 1, "v": 10}]})
+    return {"response_id": number, "run_id": run_id, "ticker": f"T{number}", "body": body}
+
+
+def test_ingest_folds_its_folders_as_it_runs_and_reports_on_each_run(spark, tmp_path, monkeypatch):
+    listed, glob = [], Folder.glob
+
+    def noting(spark, root, names, *arguments):
+        listed.extend(f"{root.path.rpartition('/')[2]}/{name}" for name in names)
+        return load_folders(spark, root, names, *arguments)
+
+    def without_searching_versions(folder, pattern):
+        assert "version=*" not in pattern
+        return glob(folder, pattern)
+
+    monkeypatch.setattr("marketbars.sinks.tables.load_folders", noting)
+    monkeypatch.setattr(Folder, "glob", without_searching_versions)
+    job, reply_folders = IncrementalIngest(read_landed(spark, str(tmp_path), "bar_responses"), f"{tmp_path}/job"), []
+    for batch_id, run_id in enumerate([1, 2, 2, 2, 2, 3]):
+        listed.clear()
+        job.apply(frame(spark, "bar_responses", [whole_job(batch_id, run_id)]), batch_id)
+        reply_folders.append(len({name for name in listed if name.startswith("replies/")}))
+    assert reply_folders == [1, 1, 2, 3, 2, 1] and values(job.read(), "bars") == [1] * 6
+    assert values(job.reports.read(2), "ticker") == ["T1", "T2", "T3", "T4"] and job.reports.partitions() == [1, 2, 3]
+    assert values(job.totals.read(2).where("level = 'total'"), "successes", "bars") == [(4, 4)]
+
+
+def test_a_success_that_is_taken_back_lowers_its_watermark_even_after_a_crash(spark, tmp_path, monkeypatch):
+    job = IncrementalIngest(read_landed(spark, str(tmp_path), "bar_responses"), f"{tmp_path}/job")
+    job.apply(frame(spark, "bar_responses", [whole_job(0)]), 0)
+    refusal = frame(spark, "bar_responses", [whole_job(0) | {"response_id": 1, "http_status": 500}])
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(job.watermarks, "upsert", lambda _: 1 / 0)
+        job.apply(refusal, 1)
+    job.compact()
+    job.apply(refusal, 1)
+    assert values(job.read(), "failures", "bars", "last_day") == [(1, 0, None)]
