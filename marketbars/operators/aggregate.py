@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import DAY_MS, HOUR_MS, MINUTE_MS, day_of
 from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.timeframes import ONE_DAY, Timeframe
-from marketbars.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks, split_crowded
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks
 from marketbars.operators.ticks import TRADE, is_usable_tick
 from marketbars.schemas import BAR, INSTRUMENT, SERIES
 
@@ -60,8 +60,8 @@ def finish_bars(measured: DataFrame) -> DataFrame:
 def bars_from_trades(ticks: DataFrame, *timeframes: Timeframe, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Bars of one or more timeframes, counting each usable tick once. A bucket without trades gives no bar.
 
-    One shuffle by instrument and bucket serves both to drop the copies and to build the bars. Only a bucket that is
-    too large for one task is spread by trade instead, which starts on its copies in the map tasks.
+    One shuffle by instrument and bucket serves both to drop the copies and to build the bars. Only a bucket that a
+    sketch finds too large for one task is spread by trade instead, which starts on its copies in the map tasks.
 
     Several timeframes share one pass: the trades are reduced to buckets that nest in all of them, and only
     those are repeated per timeframe.
@@ -109,8 +109,7 @@ def _measured_buckets(ticks: DataFrame, grain: Timeframe, max_block_rows: int) -
     usable = bucketed.where(is_usable_tick())
     if (crowded := crowded_blocks(bucketed, INSTRUMENT, max_block_rows)) is None:
         return measured(usable.repartition(*block))
-    roomy, packed = split_crowded(usable, crowded)
-    return measured(roomy.repartition(*block)).union(measured(packed))
+    return measured(usable.where(~crowded).repartition(*block)).union(measured(usable.where(crowded)))
 
 
 def _by_coarser_bucket(bars: DataFrame, steps: Sequence[tuple[Timeframe, Timeframe]]) -> GroupedData:

@@ -5,9 +5,10 @@ column `block`, which never falls as the order rises (an hour, say). Blocks are
 fixed number of rows per block meets in the key's task.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.operators.ordered import earlier, latest, so_far
@@ -16,26 +17,33 @@ from marketbars.session import checkpoint
 # The most rows that one task should have to sort for one block, and a number that never delays a stage much.
 MAX_BLOCK_ROWS = 5_000_000
 _HARMLESS_ROWS = 500_000
+# How many rows of a block that is just crowded reach the sketch at least, and how many blocks the sketch follows.
+_DRAWS_PER_BLOCK = 256
+_SKETCHED_BLOCKS = 100_000
 
 
-def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> DataFrame | None:
-    """The blocks that have, copies included, more than `max_rows` rows or twice a core's share; None if none has."""
-    total = scanned.count()
-    limit = min(max_rows, max(_HARMLESS_ROWS, 2 * total // scanned.sparkSession.sparkContext.defaultParallelism))
-    if total <= limit:
-        return None
-    crowded = checkpoint(scanned.groupBy(*keys, "block").count().where(f"count > {limit}").drop("count"))
-    return None if crowded.isEmpty() else crowded
+def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> Column | None:
+    """Whether a row's block has, copies included, more than `max_rows` rows or twice a core's share; None if none has.
 
-
-def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows outside the `crowded_blocks`, and those in them."""
-    # There is at most one crowded block for every `max_rows` rows, or one for every two cores.
-    return tuple(rows.join(F.broadcast(crowded), crowded.columns, how) for how in ("anti", "semi"))
+    One scan of the key columns finds them, without a shuffle: each task feeds a random share of its rows into a
+    Misra-Gries sketch, and the sketches are merged as the tasks end. Sizes are thus good to about a tenth, and a block
+    with under 0.003 % of all rows may go unnoticed. The answer only chooses a plan, and never changes a result.
+    """
+    block = f"xxhash64({', '.join(keys)}, block)"
+    share, seen = min(1.0, _DRAWS_PER_BLOCK / min(max_rows, _HARMLESS_ROWS)), Observation()
+    largest = F.expr(f"to_json(approx_top_k({block}, {_SKETCHED_BLOCKS}, {_SKETCHED_BLOCKS}))")
+    some = scanned.select(*keys, "block").sample(share, seed=0)
+    some.observe(seen, F.count("*").alias("drawn"), largest.alias("sizes")).write.format("noop").mode("append").save()
+    # Spark reports nothing on rows that it knows to be none.
+    drawn, sizes = seen.get.get("drawn", 0), seen.get.get("sizes", "[]")
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    limit = min(max_rows * share, max(_HARMLESS_ROWS * share, 2 * drawn / cores))
+    crowded = [str(size["item"]) for size in json.loads(sizes) if size["count"] > limit]
+    return F.expr(f"{block} IN ({', '.join(crowded)})") if crowded else None
 
 
 def unique_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str], *, crowded: DataFrame | None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: Sequence[str], *, crowded: Column | None
 ) -> DataFrame:
     """The row with the highest `version` at each place in a key's order, in blocks that each fit a task.
 
@@ -46,7 +54,7 @@ def unique_in_blocks(
     block, place = [*keys, "block"], [*keys, "block", *order]
     if crowded is None:
         return latest(rows.repartition(*block), place, version)
-    roomy, packed = (latest(side, place, version) for side in split_crowded(rows, crowded))
+    roomy, packed = (latest(rows.where(side), place, version) for side in (~crowded, crowded))
     ranges = packed.repartitionByRange(*place).withColumn("_range", F.spark_partition_id())
     both = roomy.withColumn("_range", F.lit(0)).union(checkpoint(ranges))
     return both.withColumn("block", F.struct("block", "_range")).drop("_range")
@@ -67,6 +75,17 @@ def block_offsets(rows: DataFrame, keys: Sequence[str], block: Sequence[str], co
     )
 
 
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `place` from 0 in the order of its key, and the key's `total` number of rows.
+
+    The rows are cut into ranges of equal size, whose bounds a checkpoint pins, and counted off within each.
+    """
+    ranges = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    ranked = ranges.withColumn("place", F.row_number().over(Window.partitionBy(*keys, "block").orderBy(*order)))
+    placed = ranked.join(block_offsets(ranges, keys, ["block"], F.lit(True)), [*keys, "block"])
+    return placed.selectExpr(*rows.columns, "offset + place - 1 AS place", "total")
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column], *, one_block: bool
 ) -> DataFrame:
@@ -112,7 +131,7 @@ def with_sliding(
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, event_id: str, *, crowded: DataFrame | None
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, event_id: str, *, crowded: Column | None
 ) -> DataFrame:
     """Give each distinct event the columns of its key's last state at or before its `time`, however long ago.
 

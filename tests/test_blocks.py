@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import FIVE_MINUTES
 from marketbars.operators.bars import current_bars, earliest_bars
-from marketbars.operators.blocks import asof_join, with_sliding
+from marketbars.operators.blocks import asof_join, with_places, with_sliding
 from marketbars.operators.indicators import exponential_averages, rolling_statistics, running_vwap
 from marketbars.operators.ticks import price_spikes, with_last_closed_bar
 from marketbars.queries import analytics_sql, bars_sql
@@ -72,6 +72,14 @@ def test_the_earliest_bars_are_numbered_across_blocks(spark, limit, truncated):
     assert values(earliest_bars(stored, limit), "position", "t", "truncated") == expected
 
 
+def test_places_run_on_across_the_tasks_that_share_a_key(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_places(spark.range(1000).selectExpr("id < 900 AS key", "id"), ["key"], [F.desc("id")])
+    assert values(placed, "id", "place", "total") == [(n, 899 - n, 900) for n in range(900)] + [
+        (n, 999 - n, 100) for n in range(900, 1000)
+    ]
+
+
 def test_crowded_blocks_are_cut_by_size_with_the_same_results(spark, odd_dir):
     ticks, stored = read_tables(spark, odd_dir, "ticks", "stored_bars")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

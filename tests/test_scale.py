@@ -11,21 +11,18 @@ from marketbars.operators.blocks import crowded_blocks
 from marketbars.operators.joins import join_coarse
 from marketbars.queries import analytics, bars, replies, runs, storage
 from marketbars.session import checkpoint, configured, shared_folder
-from marketbars.streaming.base import first_sightings
-from tests.support import values
+from marketbars.streaming.seen_ids import SeenIds
+from tests.support import plan, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 JVM_ONLY_JOBS = [
     *(bars.time_bars, bars.calendar_bars, bars.rollup_bars, bars.adjust_bars, bars.price_spikes, bars.ticks_asof_bars),
     *(storage.merge_bars, storage.slice_bars, storage.limit_bars, runs.bar_coverage, replies.job_outcomes),
     *(analytics.rolling_statistics, analytics.exponential_averages, analytics.market_beta),
+    *(bars.reconcile_splits, analytics.backtest_momentum_portfolios, analytics.realized_risk_measures),
 ]
 
 
-def plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("job", JVM_ONLY_JOBS)
 def test_no_python_cross_join_single_partition_or_forced_broadcast(spark, data_dir, job):
     with configured(spark, NO_BROADCASTS):
@@ -82,12 +79,33 @@ def test_checkpoints_are_reliable(spark):
     assert saved.startswith(shared_folder(spark))
 
 
-def test_a_stream_thins_out_copies_in_the_jvm_before_the_shuffle(spark):
-    above, _, below = plan(first_sightings(spark.range(3000).selectExpr("id % 3 AS id"))).partition("Exchange")
-    assert "partial_min" in below and "Arrow" not in above + below
+def test_a_stream_thins_out_copies_in_the_jvm_before_the_shuffle(spark, out_dir):
+    seen, rows = SeenIds(spark, out_dir, "id"), spark.range(3000).selectExpr("id % 3 AS id")
+    seen.add(rows.limit(1))
+    with configured(spark, NO_BROADCASTS):
+        steps = plan(seen.unseen(rows))
+    assert "HashAggregate" in steps.partition("Range (")[0].rpartition("Exchange")[2] and "Arrow" not in steps
 
 
 def test_a_block_is_crowded_by_its_own_size_not_the_tables(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id div 20 AS block")
-    assert crowded_blocks(rows, ["key"], max_rows=10) is None
-    assert values(crowded_blocks(rows.union(rows.limit(1)), ["key"], max_rows=10)) == [(0, 0)]
+    assert crowded_blocks(rows, ["key"], max_rows=10) is None and crowded_blocks(rows.limit(0), ["key"]) is None
+    assert values(rows.where(crowded_blocks(rows.union(rows.limit(1)), ["key"], max_rows=10)).distinct()) == [(0, 0)]
+
+
+def test_a_flooded_bucket_is_found_without_a_shuffle_and_spread(spark):
+    ticks = spark.range(3_000_000).selectExpr(
+        "id AS seq",
+        "'feed' AS source",
+        "'stocks' AS asset_class",
+        "if(id % 10 < 9, 'BUSY', string(id % 5000)) AS ticker",
+        "timestamp_millis(id % 300000) AS ts",
+        "1D AS price",
+        "1L AS size",
+    )
+    context = spark.sparkContext
+    context.setJobGroup("planning bars", "")
+    built = bars_from_trades(ticks, FIVE_MINUTES, max_block_rows=2_000_000)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("planning bars"))
+    assert len(job.stageIds) == 1 and re.search(r"hashpartitioning\([^)]*seq", plan(built))
