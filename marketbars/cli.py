@@ -19,6 +19,7 @@ from marketbars.plans.lake import Lake
 from marketbars.queries import analytics, bars, cycles, learning, progress, replies, runs, storage, streams, universe
 from marketbars.schemas import WATERMARK_KEY
 from marketbars.session import session_builder
+from marketbars.sinks.folders import scratch
 from marketbars.sinks.json_exports import ProgressExport
 from marketbars.sources.fetch import Pacing
 from marketbars.sources.files import read_named_files
@@ -84,6 +85,7 @@ def _add_crawl_commands(commands: argparse.Action) -> None:
     live.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     live.add_argument("--again", action="store_true", help="start a new run even if the same one was made today")
     live.add_argument("--call-gap", type=float, default=Pacing.call_gap, help="seconds between the calls of one key")
+    live.add_argument("--wave-calls", type=int, default=75, help="calls per key after which finished jobs are stored")
     live.add_argument("--progress-file", help="a progress file, or a run's progress folder, to go on from")
     live.set_defaults(command=_crawl)
 
@@ -105,11 +107,13 @@ def _run(chosen: argparse.Namespace) -> int:
         if name not in defaults:
             raise ValueError(f"{chosen.job} has no option {name}; it has: {', '.join(defaults) or 'none'}")
         options[name] = {date: date.fromisoformat, int: int, float: float}.get(type(defaults[name]), str)(text)
-    result = job(session_builder().getOrCreate(), chosen.data_dir, **options)
-    if chosen.save:
-        result.write.parquet(chosen.save)
-    else:
-        result.show(truncate=False)
+    spark = session_builder().getOrCreate()
+    with scratch(spark):
+        result = job(spark, chosen.data_dir, **options)
+        if chosen.save:
+            result.write.parquet(chosen.save)
+        else:
+            result.show(truncate=False)
     return 0
 
 
@@ -120,7 +124,8 @@ def _crawl(chosen: argparse.Namespace) -> int:
     spark = session_builder().getOrCreate()
     inherited = chosen.progress_file and _inherit(spark, chosen.progress_file, config.settings.timeframe)
     listings = download(config.specs(spark), LiveLists(vendor), f"{config.settings.folder}/listings")
-    targets = crawl(config.settings, listings, vendor, inherited=inherited, again=chosen.again)
+    options = {"inherited": inherited, "again": chosen.again, "wave_requests": chosen.wave_calls * len(keys)}
+    targets = crawl(config.settings, listings, vendor, **options)
     totals = targets.groupBy("status").agg(F.count("*").alias("targets"), F.sum("bars").alias("bars")).collect()
     if not totals:
         print(f"no targets; see the reports in {config.settings.folder}/universe")

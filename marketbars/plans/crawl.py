@@ -49,9 +49,12 @@ def crawl(
     *,
     inherited: DataFrame | None = None,
     again: bool = False,
+    wave_requests: int | None = None,
 ) -> DataFrame:
     """Resolve the targets and run one cycle on them. An instrument that many configs name is fetched once.
 
+    `again` and `wave_requests` are those of `Cycle`.
+
     Returns each target with its `status` (`current`, `ok` or `failed`), its new `bars` and their `packet`.
     """
     spark = listings.specs.sparkSession
@@ -59,7 +62,8 @@ def crawl(
     series = targets.select(*INSTRUMENT).distinct().withColumn("timeframe", F.lit(settings.timeframe.label))
     packets = PacketStore(spark, f"{settings.folder}/packets", settings.file_format)
     lake = Lake(spark, settings.folder, inherited)
-    cycle = Cycle(lake, vendor, settings.today, backfill_years=settings.backfill_years, packets=packets, again=again)
+    options = {"backfill_years": settings.backfill_years, "again": again, "wave_requests": wave_requests}
+    cycle = Cycle(lake, vendor, settings.today, packets=packets, **options)
     outcomes, ok = cycle.run(series), F.col("ok")
     if alert := lake.digests.read(cycle.run_id).first():
         log.warning("run %d: %d failed: %s", alert.run_id, alert.failures, alert.digest)

@@ -1,6 +1,8 @@
 """The daily cycle: find each series' gap, fetch it, store the bars, report, and move the watermarks."""
 
 import logging
+import math
+from collections.abc import Iterator
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import date
 
@@ -8,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators import watermarks
+from marketbars.operators.blocks import with_places
 from marketbars.operators.ranges import split_into_chunks, split_scattered, with_requests
 from marketbars.operators.reports import failure_digests
-from marketbars.plans.ingest import ingest
+from marketbars.plans.ingest import ingest_wave
 from marketbars.plans.lake import Lake
 from marketbars.plans.runs import BACKFILL, DAILY, REFETCH, Run, request_digest
-from marketbars.schemas import SERIES
+from marketbars.schemas import JOB, SERIES
 from marketbars.session import checkpoint, concurrently
 from marketbars.sinks.packets import PacketStore
+from marketbars.sources.fetch import NOT_ASKED
 from marketbars.sources.vendors import Vendor
 
 log = logging.getLogger(__name__)
@@ -29,6 +33,10 @@ class Cycle:
     same request on the same day resumes that run at its first unfinished step, or changes nothing if it is finished.
     Any other request, or the same one made `again`, is a new run that works out the gaps afresh. Its id is higher
     than those of all earlier runs, and than `after_run_id`.
+
+    The jobs are cut, in the order of their series, into `waves`, or into more if that gives them about
+    `wave_requests` requests each. A wave's bars, outcomes, watermarks and progress row are written before the next
+    is fetched, so a crawl of many hours can be used while it runs, and a stop costs no finished wave.
     """
 
     lake: Lake
@@ -39,8 +47,14 @@ class Cycle:
     packets: PacketStore | None = None
     again: bool = False
     after_run_id: int = 0
+    waves: int = 1
+    wave_requests: int | None = None
     _run: Run = field(init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.waves < 1 or self.wave_requests is not None and self.wave_requests < 1:
+            raise ValueError("a run needs at least one wave, and a wave at least one request")
+
     @property
     def run_id(self) -> int:
         """The id of the run that was last begun or resumed."""
@@ -51,6 +65,18 @@ class Cycle:
         self.store_pending(series)
         return self.close()
 
+    def run_in_waves(self, series: DataFrame) -> Iterator[DataFrame]:
+        """Like `run`, but pause after each wave, also after those finished earlier, and yield its `wave_report`."""
+        self._plan(series, DAILY)
+        *earlier, last = self._waves()
+        for wave in earlier:
+            self._store(wave)
+            _settle(self.lake, self._run, wave)
+            yield self.wave_report(wave)
+        self._store(last)
+        self.close()
+        yield self.wave_report(last)
+
     def backfill(self, series: DataFrame) -> DataFrame:
         """Run only for those of `series` that have no watermark yet."""
         self.store_pending(series, BACKFILL)
@@ -60,75 +86,129 @@ class Cycle:
         """Fetch given ranges again, such as holes or history from before a split. No watermark moves."""
         chunks = checkpoint(split_scattered(ranges))
         if self._begin(REFETCH, chunks):
-            self._request(chunks)
-            self._fetch()
-            self._store()
+            self._request(chunks.withColumn("origin", F.lit(None)))
+        self._store_all()
         return self.close()
 
     def store_pending(self, series: DataFrame, mode: str = DAILY) -> None:
-        """The first part of a run: plan, seed new series, fetch, and write the bars, reports and outcomes."""
-        if self._begin(mode, series.select(*SERIES)):
-            known = self.lake.current_watermarks()
-            pending = watermarks.pending_ranges(series, known, self.today, self.backfill_years)
-            self._request(split_into_chunks(pending.where("origin = 'none'") if mode == BACKFILL else pending))
-            concurrently(self.lake.spark, lambda: self._seed(series, known), self._fetch)
-            self._store()
+        """The first part of a run: all of it up to the last wave's bars, the reports and that wave's outcomes."""
+        self._plan(series, mode)
+        self._store_all()
 
     def close(self) -> DataFrame:
         """The second part: move the watermarks, export them, and write the failure digest. Returns the outcomes."""
         _close(self.lake, self._run)
         return self.lake.outcomes.read(self.run_id)
 
+    def wave_report(self, wave: int) -> DataFrame:
+        """What the lake now holds for each job of a wave, beside the run's progress at the end of that wave."""
+        lake, own = self.lake, (self.run_id, wave)
+        made = lake.replies.read(own).where(F.col("response_id").isNotNull() | ~F.col("error").eqNullSafe(NOT_ASKED))
+        asked = made.groupBy(SERIES).agg(F.count_distinct("chunk_no").cast("int").alias("chunks_asked"))
+        stored = lake.bars.read(self.run_id).where(F.col("wave") == wave).groupBy(SERIES).count()
+        jobs = lake.outcomes.read(own).join(asked, SERIES).join(stored, SERIES, "left")
+        described = jobs.selectExpr(*SERIES, "wave", "chunks_asked", "ok", "coalesce(count, 0) AS bars")
+        progress = lake.wave_progress.read(own).drop("run_id", "wave").first().asDict()
+        return (
+            watermarks.with_watermarks(described, lake.current_watermarks())
+            .withColumns({name: F.lit(count).cast("bigint") for name, count in progress.items()})
+            .drop("origin")
+        )
+
     def _begin(self, mode: str, subjects: DataFrame) -> bool:
-        """Find or enter the run, and say whether its bars are still to be stored."""
+        """Find or enter the run, and say whether its requests are still to be planned."""
         lake, file_format = self.lake, self.packets and self.packets.file_format
         request = request_digest(subjects, self.backfill_years, file_format)
         self._run = lake.runs.begin(self.today, mode, request, again=self.again, after=self.after_run_id)
-        # Another run that stopped after storing its bars is closed first, or they would be fetched twice.
-        for other in lake.runs.all():
-            if other != self._run and not lake.runs.is_closed(other) and lake.outcomes.exists(other.run_id):
-                _close(lake, other)
-        return not lake.outcomes.exists(self.run_id)
+        # What other runs stored before they stopped is settled first, or it would be fetched twice.
+        for other in lake.runs.unclosed():
+            if other != self._run and (stored := lake.outcomes.partitions(other.run_id)):
+                if stored == lake.requests.partitions(other.run_id):
+                    _close(lake, other)
+                else:
+                    _settle(lake, other, stored[-1])
+        return not lake.requests.exists(self.run_id)
+
+    def _plan(self, series: DataFrame, mode: str) -> None:
+        if self._begin(mode, series.select(*SERIES)):
+            pending = watermarks.pending_ranges(series, self.lake.current_watermarks(), self.today, self.backfill_years)
+            chunks = split_into_chunks(pending, "origin")
+            self._request(chunks.where("origin = 'none'") if mode == BACKFILL else chunks)
 
     def _request(self, chunks: DataFrame) -> None:
-        if not self.lake.requests.exists(self.run_id):
-            log.info("run %d: planning", self.run_id)
-            run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today)}
-            self.lake.requests.write(with_requests(chunks, self.vendor.lanes).withColumns(run), [self.run_id])
-
-    def _seed(self, series: DataFrame, known: DataFrame) -> None:
+        log.info("run %d: planning", self.run_id)
+        run = {"run_id": F.lit(self.run_id), "run_day": F.lit(self.today), "wave": F.lit(0)}
+        requests, waves = with_requests(chunks, self.vendor.lanes).withColumns(run), self.waves
+        if waves > 1 or self.wave_requests:
+            requests = checkpoint(requests.drop("wave"))
+            if self.wave_requests:
+                waves = max(waves, math.ceil(requests.count() / self.wave_requests))
+            jobs = with_places(requests.where("chunk_no = 0").select(JOB), ["run_id"], SERIES)
+            requests = requests.join(jobs.selectExpr(*JOB, f"int({waves} * place div total) AS wave"), JOB)
+        self.lake.requests.write(requests, [(self.run_id, wave) for wave in range(waves)])
+
+    def _waves(self) -> list[int]:
+        return self.lake.requests.partitions(self.run_id)
+
+    def _store_all(self) -> None:
+        for wave in self._waves():
+            if wave:
+                _settle(self.lake, self._run, wave - 1)
+            self._store(wave)
+
+    def _store(self, wave: int) -> None:
+        if not self.lake.outcomes.exists((self.run_id, wave)):
+            concurrently(self.lake.spark, lambda: self._fetch(wave), *([] if wave else [self._seed]))
+            log.info("run %d: storing wave %d", self.run_id, wave)
+            ingest_wave(self.lake, self.run_id, wave, self.packets, is_last=wave == self._waves()[-1])
+
+    def _seed(self) -> None:
         """Save a watermark for each series that has none, which fixes the first day of its backfill."""
-        if not watermarks.new_series(series, known).isEmpty():
-            self.lake.watermarks.write(watermarks.seed(series, known, self.today, self.backfill_years))
-
-    def _fetch(self) -> None:
-        if not self.lake.replies.exists(self.run_id):
-            log.info("run %d: fetching", self.run_id)
+        new = self.lake.requests.read(self.run_id).where("origin = 'none' AND chunk_no = 0").select(SERIES)
+        if not new.isEmpty():
+            self.lake.change_watermarks(lambda known: watermarks.seed(new, known, self.today, self.backfill_years))
+
+    def _fetch(self, wave: int) -> None:
+        own = self.run_id, wave
+        if not self.lake.replies.exists(own):
+            log.info("run %d: fetching wave %d", *own)
             # The day as a constant lets a recorded vendor skip the files of other days.
-            requests = self.lake.requests.read(self.run_id).withColumn("run_day", F.lit(self.today))
-            replies = self.vendor.replies(requests, f"{self.lake.folder}/calls/{self.run_id}")
-            self.lake.replies.write(replies, [self.run_id])
+            requests = self.lake.requests.read(own).drop("wave", "origin").withColumn("run_day", F.lit(self.today))
+            replies = self.vendor.replies(requests, f"{self.lake.folder}/calls/{self.run_id}/{wave}")
+            self.lake.replies.write(replies.withColumn("wave", F.lit(wave)), [own])
+
 
-    def _store(self) -> None:
-        log.info("run %d: storing", self.run_id)
-        ingest(self.lake, self.lake.replies.read(self.run_id), [self.run_id], self.packets)
+def _settle(lake: Lake, run: Run, wave: int) -> None:
+    """Move the watermarks of a stored wave, and then write its progress row.
+
+    Outcomes exist only for bars that were written, so no watermark passes a bar that is not stored.
+    """
+    own = run.run_id, wave
+    if lake.wave_progress.exists(own):
+        return
+    so_far = lake.outcomes.read(run.run_id).where(F.col("wave") <= wave)
+    measures = "count(*)", "count_if(ok)", "count_if(NOT ok)", "coalesce(sum(bars), 0)", f"any(ok AND wave = {wave})"
+    *progress, has_successes = so_far.selectExpr(*measures).first()
+    if run.mode != REFETCH and (has_successes or not lake.watermarks.exists()):
+        lake.change_watermarks(lambda known: watermarks.advance(known, lake.outcomes.read(own)))
+    row = lake.spark.range(1, numPartitions=1).select(*map(F.lit, (*own, *progress)))
+    lake.wave_progress.write(row.toDF(*lake.wave_progress.schema.names), [own])
+    log.info("run %d, wave %d: %d jobs done, %d succeeded, %d failed, %d bars", *own, *progress)
 
 
 def _close(lake: Lake, run: Run) -> None:
-    """Outcomes exist only for bars that were written, so no watermark passes a bar that is not stored."""
     if lake.runs.is_closed(run):
         return
     log.info("run %d: closing", run.run_id)
-    outcomes = lake.outcomes.read(run.run_id)
 
     def save_progress() -> None:
-        advanced = watermarks.advance(lake.current_watermarks(), outcomes)
-        if not lake.watermarks.exists() or not advanced.where("last_day IS DISTINCT FROM previous_day").isEmpty():
-            lake.watermarks.write(advanced)
-        lake.progress(run.run_id).write(lake.watermarks.read())
+        _settle(lake, run, lake.outcomes.partitions(run.run_id)[-1])
+        if run.mode != REFETCH:
+            lake.progress(run.run_id).write(lake.watermarks.read())
 
     def save_digest() -> None:
-        lake.digests.write(failure_digests(outcomes.withColumn("result_id", F.lit(0))), [run.run_id])
+        outcomes = lake.outcomes.read(run.run_id).withColumn("result_id", F.lit(0))
+        lake.digests.write(failure_digests(outcomes), [run.run_id])
 
-    concurrently(lake.spark, save_digest, *([] if run.mode == REFETCH else [save_progress]))
+    concurrently(lake.spark, save_digest, save_progress)
     lake.runs.close(run)

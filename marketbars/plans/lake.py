@@ -1,5 +1,7 @@
 """The tables that a deployment keeps in its folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from marketbars.sinks.tables import Table
 
 JOB_DDL = f"run_id bigint, {SERIES_DDL}"
 WATERMARK_DDL = "progress_key string, timeframe string, last_day date"
-REQUEST_DDL = f"{JOB_DDL}, run_day date, {CHUNK_DDL}, request string, lane bigint"
+REQUEST_DDL = f"{JOB_DDL}, run_day date, {CHUNK_DDL}, request string, lane bigint, origin string"
 LANDED_BAR_DDL = f"{JOB_DDL}, chunk_no int, page_no int, position int, {BAR_DDL}"
 QUARANTINE_DDL = (
     f"response_id bigint, {JOB_DDL}, chunk_no int, page_no int, http_status int, reason string, "
@@ -27,31 +29,40 @@ REPORT_DDL = f"run_id bigint, report string, {SERIES_DDL}, date_range string, re
 TOTALS_DDL = (
     f"run_id bigint, level string, {SERIES_DDL}, lane bigint, successes bigint, failures bigint, bars bigint"
 )
+PROGRESS_DDL = "run_id bigint, wave int, done bigint, succeeded bigint, failed bigint, total_bars bigint"
+
+
+def report_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
+    """The tables `reports` and `totals` of a folder, with a partition for each run."""
+    layout = {"split_by": ["report"], "sort_by": ["ticker"], "file_format": "json"}
+    reports = Table(spark, f"{folder}/reports", REPORT_DDL, partition_by=["run_id"], **layout)
+    return reports, Table(spark, f"{folder}/totals", TOTALS_DDL, partition_by=["run_id"])
 
 
 class Lake:
     """A deployment's watermarks, and everything that its runs wrote.
 
-    All other tables are partitioned by `run_id`, so a run adds or replaces only its own rows. A deployment
-    that takes over from another passes that one's watermarks as `inherited`; they count until the first
-    snapshot is saved here.
+    All other tables are partitioned by `run_id`, and those that grow during a run by `wave` too, so a step adds or
+    replaces only its own rows. A deployment that takes over from another passes that one's watermarks as `inherited`;
+    they count until the first snapshot is saved here.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: DataFrame | None = None) -> None:
-        def per_run(name: str, schema: str, **layout) -> Table:
-            return Table(spark, f"{folder}/{name}", schema, partition_by=["run_id"], **layout)
+        def per_wave(name: str, schema: str) -> Table:
+            return Table(spark, f"{folder}/{name}", schema, partition_by=["run_id", "wave"])
 
         self.spark = spark
         self.folder = folder
         self.watermarks = Table(spark, f"{folder}/watermarks", WATERMARK_DDL)
-        self.requests = per_run("requests", REQUEST_DDL)
-        self.replies = per_run("replies", TABLES["bar_responses"])
-        self.quarantine = per_run("quarantine", QUARANTINE_DDL)
+        self.requests = per_wave("requests", f"{REQUEST_DDL}, wave int")
+        self.replies = per_wave("replies", f"{TABLES['bar_responses']}, wave int")
+        self.quarantine = per_wave("quarantine", f"{QUARANTINE_DDL}, wave int")
         self.bars = LandedBars(spark, folder, LANDED_BAR_DDL)
-        self.outcomes = per_run("outcomes", OUTCOME_DDL)
-        self.reports = per_run("reports", REPORT_DDL, split_by=["report"], sort_by=["ticker"], file_format="json")
-        self.totals = per_run("totals", TOTALS_DDL)
-        self.digests = per_run("digests", "run_id bigint, failures bigint, digest string", file_format="json")
+        self.outcomes = per_wave("outcomes", f"{OUTCOME_DDL}, wave int")
+        self.wave_progress = per_wave("wave_progress", PROGRESS_DDL)
+        self.reports, self.totals = report_tables(spark, folder)
+        digest_ddl = "run_id bigint, failures bigint, digest string"
+        self.digests = Table(spark, f"{folder}/digests", digest_ddl, partition_by=["run_id"], file_format="json")
         self.runs = RunLog(spark, f"{folder}/runs")
         self._inherited = inherited
 
@@ -60,9 +71,20 @@ class Lake:
         return ProgressExport(self.spark, f"{self.folder}/progress/{run_id}")
 
     def compact(self) -> None:
-        """Merge what the runs so far wrote, so that readers list few folders. Raw replies are too large to copy."""
-        tables = self.bars, self.requests, self.quarantine, self.outcomes, self.reports, self.totals, self.digests
-        concurrently(self.spark, *(table.compact for table in tables))
+        """Merge what the runs so far wrote, so that readers list few folders. Raw replies are too large to copy.
+
+        Runs may be at work meanwhile.
+        """
+        small = self.requests, self.quarantine, self.outcomes, self.wave_progress, self.reports, self.totals
+        concurrently(
+            self.spark,
+            lambda: self.bars.compact(lambda: [run.run_id for run in self.runs.unclosed()]),
+            *(table.compact for table in (*small, self.digests)),
+        )
+
+    def change_watermarks(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Save what `change` makes of the current watermarks. It is applied anew if another run saves some first."""
+        self.watermarks.update(lambda: change(self.current_watermarks()))
 
     def current_watermarks(self) -> DataFrame:
         """The last saved snapshot, or before there is one the inherited watermarks."""

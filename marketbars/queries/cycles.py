@@ -1,6 +1,7 @@
 """Whole runs, in which the recorded replies stand in for the vendor. Each fills a lake in `out_dir`."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,25 @@ def crawl_cycle(
     return finished.select(*SERIES, "from_day", "to_day", "ok", "bars", "last_day")
 
 
+def crawl_in_waves(
+    spark: SparkSession, data_dir: str, *, today: date = NEXT_RUN_DAY, waves: int = 4, out_dir: str | None = None
+) -> DataFrame:
+    """Run a long crawl that stores finished jobs, moves their watermarks and reports progress wave by wave.
+
+    As a drill it is stopped after its first wave, and restarted from what is on disk. Returns each job as it could be
+    read before the next wave began, with the chunks that it asked for and the run's progress by then.
+    """
+    folder, series = output_folder(spark, out_dir), inputs.tracked_series(spark, data_dir)
+    vendor = RecordedVendor(read_table(spark, data_dir, "bar_responses"), gives_up=True)
+
+    def start() -> Cycle:
+        return Cycle(Lake(spark, folder, inputs.saved_watermarks(spark, data_dir)), vendor, today, waves=waves)
+
+    before_the_stop = next(start().run_in_waves(series))
+    _, *after_it = start().run_in_waves(series)
+    return reduce(DataFrame.union, after_it, before_the_stop)
+
+
 def close_cycle(
     spark: SparkSession, data_dir: str, *, today: date = NEXT_RUN_DAY, out_dir: str | None = None
 ) -> DataFrame:

@@ -39,6 +39,19 @@ _TARGET_SERIES = f"(SELECT DISTINCT {INSTRUMENT}, '5min' AS timeframe FROM ({TAR
 
 CYCLE_OUTCOMES = f"{_first_cycle(SERIES_WATERMARKS)} FROM jobs7"
 
+JOBS_BY_WAVE = f"""
+{_first_cycle(SERIES_WATERMARKS)},
+chunks AS (
+    SELECT {SERIES}, row_number() OVER (PARTITION BY {SERIES} ORDER BY from_day) AS place,
+           bool_or(coalesce(route, 'error') = 'error') AS bad
+    FROM answers7 GROUP BY {SERIES}, from_day),
+asked AS (SELECT {SERIES}, coalesce(min(place) FILTER (bad), max(place))::INT AS chunks_asked FROM chunks GROUP BY ALL),
+waved AS (SELECT *, (4 * (row_number() OVER (ORDER BY {SERIES}) - 1) // count(*) OVER ())::INT AS wave FROM jobs7)
+SELECT {SERIES}, wave, chunks_asked, ok, bars, last_day, count(*) OVER so_far AS done,
+       count(*) FILTER (ok) OVER so_far AS succeeded, done - succeeded AS failed,
+       (sum(bars) OVER so_far)::BIGINT AS total_bars
+FROM waved JOIN asked USING ({SERIES}) WINDOW so_far AS (ORDER BY wave)"""
+
 TARGET_STATUS = f"""
 {_first_cycle(watermarks_of(_TARGET_SERIES))}
 SELECT {SERIES}, CASE ok WHEN true THEN 'ok' WHEN false THEN 'failed' ELSE 'current' END AS status,

@@ -8,9 +8,10 @@ it from there: every action on it calls the vendor again.
 import json
 import re
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
 from typing import Literal, NamedTuple
@@ -28,6 +29,7 @@ CALL_DDL = (
     "page_no int, attempt int, cursor_url string, http_status int, body string, error string, "
     "response_id bigint, retryable boolean, looped boolean, received_at timestamp"
 )
+NOT_ASKED = "not asked for, because an earlier chunk had failed"
 # Calls are handed to Spark once they hold about this many characters.
 _BATCH_CHARS = 8_000_000
 
@@ -76,6 +78,14 @@ class Pacing:
 NO_WAITS = Pacing(call_gap=0, retry_gap=0)
 
 
+class Jobs(NamedTuple):
+    """Requests that are of use only together: those with one `key`, in some `order`, until a body `is_refusal`."""
+
+    key: Sequence[str]
+    order: str
+    is_refusal: Callable[[str], bool]
+
+
 def fetch_pages(
     requests: DataFrame,
     fetch: Fetch,
@@ -84,12 +94,14 @@ def fetch_pages(
     lanes: int,
     pacing: Pacing = Pacing(),
     on_loop: LoopRule = "fail",
+    jobs: Jobs | None = None,
 ) -> DataFrame:
     """One row per call made for `requests`, which have an address in `request` and a `lane`.
 
     A page is tried again (`retryable`) after a transport error, an HTTP 429 or a malformed body. Errors
     become rows, without the query strings that may hold a credential. A page whose link the request has
-    followed before is `looped`.
+    followed before is `looped`. Once a request of one of the `jobs` has failed, no calls are spent on the rest of that
+    job: each gets a row with the error `NOT_ASKED` and no time.
 
     The rows keep the request's columns, except an optional `context`. Rows that differ only there are one
     request, and the fetch function gets their contexts as a sorted iterator.
@@ -100,17 +112,17 @@ def fetch_pages(
 
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, chars = [], 0
-        for request in _requests(batches, identity):
-            for row in _calls(request, fetch, next_link, pacing, on_loop):
-                rows.append(row)
-                chars += len(row["body"] or "") + 1000
-                if chars >= _BATCH_CHARS:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, chars = [], 0
+        make = partial(_calls, fetch=fetch, next_link=next_link, pacing=pacing, on_loop=on_loop)
+        for row in _until_failure(_requests(batches, identity), make, jobs):
+            rows.append(row)
+            chars += len(row["body"] or "") + 1000
+            if chars >= _BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, chars = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     by_lane = requests.repartitionById(lanes, F.pmod("lane", F.lit(lanes)).cast("int"))
-    order = dict.fromkeys(["lane", "request", *identity, *requests.columns])
+    order = dict.fromkeys(["lane", *([*jobs.key, jobs.order] if jobs else []), "request", *identity, *requests.columns])
     return by_lane.sortWithinPartitions(*order).mapInArrow(run_lanes, schema)
 
 
@@ -128,6 +140,11 @@ def next_bar_page(body: str) -> str | None:
     return reply.get("next_url") if reply.get("status") == "OK" else None
 
 
+def refuses_bars(body: str) -> bool:
+    """Whether a well-formed reply to a request for bars is an error."""
+    return json.loads(body).get("status") not in ("OK", "DELAYED")
+
+
 def next_listing_page(body: str) -> str | None:
     """The link in a page of the vendor's catalog or of a fund's holdings, or in a bare envelope."""
     page = _parse_object(body)
@@ -145,6 +162,19 @@ def _requests(batches: Iterable[pa.RecordBatch], identity: list[str]) -> Iterato
         yield dict(zip(identity, values), context=(row.get("context") for row in alike))
 
 
+def _until_failure(requests: Iterable[dict], make: Callable[[dict], Iterable], jobs: Jobs | None) -> Iterator[dict]:
+    failed = None
+    for request in requests:
+        job = jobs and [request[name] for name in jobs.key]
+        if job and job == failed:
+            yield request | Reply(None, error=NOT_ASKED)._asdict() | {"page_no": 0}
+            continue
+        for last in make(request):
+            yield last
+        if job and (last["retryable"] or last["http_status"] != 200 or jobs.is_refusal(last["body"])):
+            failed = job
+
+
 def _calls(request: dict, fetch: Fetch, next_link: LinkReader, pacing: Pacing, on_loop: LoopRule) -> Iterator[dict]:
     cursor, followed = None, set()
     for page_no in count():

@@ -3,7 +3,6 @@
 import logging
 import math
 from dataclasses import dataclass
-from itertools import count
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,17 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.text import without_query_strings
 from marketbars.operators.ordered import top
+from marketbars.operators.outcomes import counted_replies
 from marketbars.schemas import JOB, SERIES
 from marketbars.session import checkpoint
 from marketbars.sinks.tables import Table
 from marketbars.sources.fetch import (
     CALL_DDL,
     NO_WAITS,
+    NOT_ASKED,
     Call,
     Fetch,
+    Jobs,
     LinkReader,
     LoopRule,
     Pacing,
@@ -26,6 +28,7 @@ from marketbars.sources.fetch import (
     fetch_pages,
     next_bar_page,
     next_listing_page,
+    refuses_bars,
 )
 from marketbars.sources.replies import decode_replies
 
@@ -48,51 +51,68 @@ class Vendor(Protocol):
 class LiveVendor:
     """Makes the calls from the executors, one task per credential.
 
-    A lane may work for hours, so the calls are landed in waves of about `wave_size` requests per lane. A lost
-    executor or a stopped job then costs at most one wave.
+    A lane may work for hours, so the calls are landed in lots of about `lot_size` requests per lane. A lost
+    executor or a stopped job then costs at most one lot.
     """
 
     fetch: Fetch
     lanes: int
     pacing: Pacing = Pacing()
-    wave_size: int = 200
+    lot_size: int = 200
 
     def __post_init__(self) -> None:
         if not 1 <= self.lanes <= MAX_LANES:
             raise ValueError(f"lanes must be from 1 to {MAX_LANES}, not {self.lanes}")
 
     def replies(self, requests: DataFrame, folder: str) -> DataFrame:
-        """`calls` for requests for bars."""
-        return self.calls(requests, next_bar_page, folder)
-
-    def calls(self, requests: DataFrame, next_link: LinkReader, folder: str, on_loop: LoopRule = "fail") -> DataFrame:
+        """`calls` for requests for bars. A job asks for its chunks in order, and gives up at the first that fails."""
+        return self.calls(requests, next_bar_page, folder, jobs=Jobs(JOB, "chunk_no", refuses_bars))
+
+    def calls(
+        self,
+        requests: DataFrame,
+        next_link: LinkReader,
+        folder: str,
+        on_loop: LoopRule = "fail",
+        jobs: Jobs | None = None,
+    ) -> DataFrame:
         """Make those of some distinct requests that have not landed in `folder` yet, and return all its calls."""
-
-        def make(due: DataFrame) -> DataFrame:
-            return fetch_pages(due, self.fetch, next_link, lanes=self.lanes, pacing=self.pacing, on_loop=on_loop)
-
-        schema = f"{requests.schema.toDDL()}, wave bigint, {CALL_DDL}"
-        landed = Table(requests.sparkSession, folder, schema, partition_by=["wave"])
-        first_wave = next(wave for wave in count() if not landed.exists(wave))
+        options = {"lanes": self.lanes, "pacing": self.pacing, "on_loop": on_loop, "jobs": jobs}
+        schema = f"{requests.schema.toDDL()}, lot bigint, {CALL_DDL}"
+        landed = Table(requests.sparkSession, folder, schema, partition_by=["lot"])
+        first_lot = len(landed.partitions())
         waiting = checkpoint(requests.join(landed.read(), requests.columns, "left_anti"))
-        waves = math.ceil(waiting.count() / (self.lanes * self.wave_size))
-        for wave in range(first_wave, first_wave + waves):
-            due = waiting.where(F.pmod(F.hash("request"), F.lit(waves)) == wave - first_wave)
-            landed.write(make(due.withColumn("wave", F.lit(wave))), [wave])
-            log.info("landed wave %d in %s", wave, folder)
+        lots = math.ceil(waiting.count() / (self.lanes * self.lot_size))
+        for lot in range(first_lot, first_lot + lots):
+            due = waiting.where(F.pmod(F.hash(*jobs.key if jobs else ["request"]), F.lit(lots)) == lot - first_lot)
+            landed.write(fetch_pages(due.withColumn("lot", F.lit(lot)), self.fetch, next_link, **options), [lot])
+            log.info("landed lot %d in %s", lot, folder)
         # A lane's calls run in turn, so time and lane identify one.
         return landed.read().withColumn("response_id", F.unix_micros("received_at") * MAX_LANES + F.col("lane"))
 
 
 @dataclass(frozen=True)
 class RecordedVendor:
-    """Answers from a `bar_responses` or `refetch_responses` table, to repeat past runs without spending calls."""
+    """Answers from a `bar_responses` or `refetch_responses` table, to repeat past runs without spending calls.
+
+    With `gives_up`, a job asks for no chunk after the first that has no reply or an error, as with a live vendor.
+    """
 
     recording: DataFrame
     lanes: int = 3
+    gives_up: bool = False
 
     def replies(self, requests: DataFrame, folder: str) -> DataFrame:
         """The replies recorded for a request's chunk, on its day if they have one; or a row without a reply."""
+        if not self.gives_up:
+            return self._answered(requests)
+        followed = counted_replies(self._answered(requests.where("chunk_no < chunk_count - 1")))
+        ends = decode_replies(followed).where("route = 'error'").groupBy(JOB).agg(F.min("chunk_no").alias("failed_at"))
+        marked, is_spared = checkpoint(requests.join(ends, JOB, "left")), F.expr("(chunk_no > failed_at) IS TRUE")
+        spared = marked.where(is_spared).withColumns({"page_no": F.lit(0), "error": F.lit(NOT_ASKED)})
+        return self._answered(marked.where(~is_spared)).unionByName(spared, allowMissingColumns=True).drop("failed_at")
+
+    def _answered(self, requests: DataFrame) -> DataFrame:
         chunk = [name for name in ("run_day", *SERIES, "from_day", "to_day") if name in self.recording.columns]
         answers = self.recording.drop("run_id", "chunk_no", "chunk_count", "lane")
         error = F.when(F.col("response_id").isNull(), NOT_RECORDED).otherwise(without_query_strings("error"))

@@ -175,6 +175,34 @@ def test_bars_of_a_stopped_run_are_not_fetched_again_by_another(spark, cycle):
     assert values(cycle().run(tracked(spark, "A", "B")), "ticker") == ["B"]
 
 
+def test_a_crawl_that_stops_after_a_wave_can_be_used_and_goes_on_without_calling_twice(spark, cycle, tmp_path):
+    series = tracked(spark, "A", "GONE", "H", "I", "J")
+    first = next(cycle(wave_requests=2).run_in_waves(series))
+    assert values(first, "ticker", "bars", "year(last_day)", "done") == [("A", 1, 2024, 2), ("GONE", 0, 2023, 2)]
+    lake = cycle().lake
+    assert values(lake.bars.read(), "ticker") == ["A"] and len((tmp_path / "calls").read_text().splitlines()) == 2
+    assert values(lake.wave_progress.read().drop("run_id")) == [(0, 2, 1, 1, 1)] and not lake.reports.exists()
+
+    lake.compact()
+    assert values(cycle().run(series), "wave") == [0, 0, 1, 1, 2]
+    assert values(lake.bars.read(), "ticker") == ["A", "H", "I", "J"]
+    assert len((tmp_path / "calls").read_text().splitlines()) == 5
+    assert values(lake.wave_progress.read(), "done", "total_bars") == [(2, 1), (4, 3), (5, 4)]
+    assert values(lake.reports.read(), "report") == ["failed", *["success"] * 4]
+
+
+def test_a_live_job_spends_no_calls_after_its_first_failed_chunk(spark, out_dir):
+    def fetch(call):
+        refused = call.request["ticker"] == "BAD" and call.request["chunk_no"] == 2
+        return Reply(200, json.dumps({"status": "ERROR" if refused else "OK", "results": [{"t": 1}]}))
+
+    cycle = Cycle(Lake(spark, out_dir), LiveVendor(fetch, 1, NO_WAITS, lot_size=12), TODAY, backfill_years=1)
+    (jobs,) = cycle.run_in_waves(tracked(spark, "BAD", "GOOD", timeframe="1min"))
+    assert values(jobs, "ticker", "chunks_asked", "bars") == [("BAD", 3, 0), ("GOOD", 11, 11)]
+    assert values(cycle.lake.quarantine.read(), "chunk_no", "reason") == [(2, "API status not OK: ERROR")]
+    assert values(cycle.lake.reports.read().where("report = 'failed'"), "date_range") == ["2023-01-31..2024-01-30"]
+
+
 @pytest.mark.parametrize("bad", [{"file_format": "xml"}, {"timespan": "s"}, {"multiplier": 0}, {"backfill_years": 0}])
 def test_bad_settings_are_refused(out_dir, bad):
     with pytest.raises(ValueError):

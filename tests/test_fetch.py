@@ -96,14 +96,14 @@ def test_a_key_goes_only_to_the_vendors_host_and_not_in_the_address():
         fetch(Call("file:///etc/hostname", {"lane": 0}, 0, 1))
 
 
-def test_a_live_vendor_makes_each_call_once_across_waves_restarts_and_reads(spark, tmp_path, out_dir):
+def test_a_live_vendor_makes_each_call_once_across_lots_restarts_and_reads(spark, tmp_path, out_dir):
     def fetch(call):
         (tmp_path / call.url).touch(exist_ok=False)
         return Reply(200, "{}")
 
     requests = frame(spark, "request string, lane bigint", [(str(n), n % 2) for n in range(7)])
     LiveVendor(fetch, 2, NO_WAITS).replies(requests.where("request < '2'"), out_dir)
-    replies = LiveVendor(fetch, 2, NO_WAITS, wave_size=2).replies(requests, out_dir)
-    assert values(replies, "request", "error", "wave > 0") == [(str(n), None, n >= 2) for n in range(7)]
-    assert set(values(replies, "wave")) == {0, 1, 2}
+    replies = LiveVendor(fetch, 2, NO_WAITS, lot_size=2).replies(requests, out_dir)
+    assert values(replies, "request", "error", "lot > 0") == [(str(n), None, n >= 2) for n in range(7)]
+    assert set(values(replies, "lot")) == {0, 1, 2}
     assert len(set(values(replies, "response_id"))) == 7
