@@ -28,11 +28,15 @@ def day_by_day() -> WindowSpec:
     return Window.partitionBy("ticker", *MARKET).orderBy("day")
 
 
-def daily_closes(stored: DataFrame) -> DataFrame:
-    """The latest daily bar of each instrument and UTC `day`, if it has a time and a usable close."""
+def daily_bars(stored: DataFrame) -> DataFrame:
+    """The latest daily bar of each instrument and UTC `day`, bad or not."""
     dated = stored.where(F.col("timeframe") == ONE_DAY.label).withColumn("day", day_of("t"))
-    current = latest(dated, ["ticker", "day", *MARKET], VERSION)
-    return current.where((F.col("t") > 0) & is_positive_finite("c")).drop("timeframe", "t", *VERSION)
+    return latest(dated, ["ticker", "day", *MARKET], VERSION)
+
+
+def daily_closes(stored: DataFrame) -> DataFrame:
+    """Those of the `daily_bars` that have a time and a usable close."""
+    return daily_bars(stored).where((F.col("t") > 0) & is_positive_finite("c")).drop("timeframe", "t", *VERSION)
 
 
 def log_returns(closes: DataFrame) -> DataFrame:
@@ -54,6 +58,42 @@ def adjusted_returns(closes: DataFrame, splits: DataFrame, today: date) -> DataF
     )
 
 
+def split_findings(closes: DataFrame, splits: DataFrame, today: date) -> DataFrame:
+    """The days on which splits with a product of `ratio` took effect, or on which the adjusted close jumps.
+
+    The `status` of a split is `confirmed` if adjusting for it leaves no jump, `not_in_prices` if the prices had none
+    before adjusting, and else `mismatch`. A jump without a split is a `spike` if a jump on the instrument's day before
+    or after undoes it, and else `unexplained`.
+    """
+
+    def before(name: str, days: int = 1) -> Column:
+        return F.lag(name, days).over(day_by_day())
+
+    def jumps(growth: Column) -> Column:
+        return (F.abs(F.log(growth)) > MAX_LOG_RETURN) | (growth == 0)
+
+    growth, has_split = F.col("growth"), F.col("ratio").isNotNull()
+    undone = [jumps(F.col(name)) & ~jumps(F.col(name) * growth) for name in ("growth_before", "growth_after")]
+    status = (
+        F.when(has_split & ~jumps(growth), "confirmed")
+        .when(has_split & ~jumps(F.col("raw_growth")), "not_in_prices")
+        .when(has_split, "mismatch")
+        .when(undone[0] | undone[1], "spike")
+        .otherwise("unexplained")
+    )
+    adjusted = with_later_splits(closes, F.col("day"), splits, today).withColumn("close", F.try_divide("c", "factor"))
+    steps = adjusted.select(
+        *INSTRUMENT,
+        "day",
+        before("day").alias("previous_day"),
+        F.when(before("split_count") > F.col("split_count"), F.try_divide(before("factor"), "factor")).alias("ratio"),
+        (F.col("c") / before("c")).alias("raw_growth"),
+        F.try_divide("close", before("close")).alias("growth"),
+    )
+    beside = steps.withColumns({"growth_before": before("growth"), "growth_after": before("growth", -1)})
+    return beside.where(has_split | jumps(growth)).select(*steps.columns, status.alias("status"))
+
+
 def drawdowns(adjusted: DataFrame) -> DataFrame:
     """Per instrument, its total growth, and its worst and last close as a share of the peak before it."""
     close = F.col("adjusted_close")

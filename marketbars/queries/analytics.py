@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.timeframes import FIVE_MINUTES
-from marketbars.operators import coverage, daily, indicators, similarity, ticks
+from marketbars.operators import coverage, daily, indicators, portfolios, risk, similarity, ticks
 from marketbars.operators.currencies import cross_rates
 from marketbars.queries import LAST_RUN_DAY, inputs
 from marketbars.queries.universe import resolve_groups
@@ -32,6 +32,19 @@ def backtest_trend_rules(spark: SparkSession, data_dir: str, *, today: date = LA
     return daily.trend_backtests(daily_returns(spark, data_dir, today=today), TREND_RULES)
 
 
+def backtest_momentum_portfolios(
+    spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY, lookback_weeks: int = 4
+) -> DataFrame:
+    """Rank each market's instruments weekly by recent growth, and follow the wealth and turnover of each fifth."""
+    holdings = portfolios.momentum_holdings(daily_returns(spark, data_dir, today=today), lookback_weeks=lookback_weeks)
+    return portfolios.portfolio_results(holdings).withColumnRenamed("portfolio", "quintile")
+
+
+def realized_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce all minute bars to daily realized variance, its downside and jump-robust parts, and illiquidity."""
+    return risk.realized_measures(inputs.stored_bars(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten biggest gainers and losers from open to close in each class."""
     return daily.top_movers(inputs.closes(spark, data_dir))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `marketbars.queries.analytics`."""
 
+from marketbars.queries.bars_sql import BAR_FAULTS
 from marketbars.queries.inputs_sql import (
     BAR_DAY,
     CLOSES,
@@ -11,6 +12,7 @@ from marketbars.queries.inputs_sql import (
     TRADE_DAY,
     TRADES,
     USABLE_BAR,
+    VALID_LABEL,
     positive,
 )
 from marketbars.queries.universe_sql import GROUP_MEMBERS
@@ -152,3 +154,34 @@ def _trend_backtest(fast: int, slow: int) -> str:
 
 
 TREND_BACKTESTS = " UNION ALL ".join(_trend_backtest(*rule) for rule in ((5, 20), (10, 50), (50, 200)))
+
+
+MOMENTUM_PORTFOLIOS = f"""
+WITH weekly AS MATERIALIZED (
+    SELECT {INSTRUMENT}, date_trunc('week', day)::DATE AS week, arg_max(adjusted_close, day) AS close
+    FROM ({ADJUSTED_RETURNS}) GROUP BY ALL),
+held AS MATERIALIZED (
+    SELECT {INSTRUMENT}, week, coalesce(close / recent, 1) AS growth,
+           (1 + 5 * (row_number() OVER (field ORDER BY round(recent / early, 9) DESC, ticker) - 1)
+                // count(*) OVER field)::INT AS quintile
+    FROM (SELECT {INSTRUMENT}, week + 7 AS week, close AS recent FROM weekly)
+    JOIN (SELECT {INSTRUMENT}, week + 35 AS week, close AS early FROM weekly) USING ({INSTRUMENT}, week)
+    JOIN (SELECT DISTINCT source, asset_class, week FROM weekly) USING (source, asset_class, week)
+    LEFT JOIN weekly USING ({INSTRUMENT}, week)
+    WINDOW field AS (PARTITION BY source, asset_class, week))
+SELECT *, product(growth) OVER (PARTITION BY source, asset_class, quintile ORDER BY week) AS wealth
+FROM (SELECT source, asset_class, week, quintile, count(*) AS members, count(*) - count(stayed) AS entered,
+             avg(growth) AS growth
+      FROM held LEFT JOIN (SELECT {INSTRUMENT}, week + 7 AS week, quintile, true AS stayed FROM held)
+           USING ({INSTRUMENT}, week, quintile) GROUP BY ALL)"""
+
+REALIZED_MEASURES = f"""
+WITH returns AS (
+    SELECT *, ln(c / lag(c) OVER (PARTITION BY {SERIES}, day ORDER BY t)) AS r
+    FROM (SELECT *, {BAR_DAY} AS day FROM {CURRENT_BARS} ANTI JOIN ({BAR_FAULTS}) USING ({SERIES}, run_id, row_no)
+          WHERE {VALID_LABEL} AND timeframe LIKE '%min'))
+SELECT {SERIES}, day, count(r) AS returns, sum(r * r) AS realized_variance,
+       coalesce(sum(r * r) FILTER (r < 0), 0) AS downside_variance, pi() / 2 * sum(pair) AS bipower_variation,
+       sum(c * v) AS traded_value, avg(abs(r) / (c * v)) FILTER (v > 0) AS illiquidity
+FROM (SELECT *, abs(r) * abs(lag(r) OVER (PARTITION BY {SERIES}, day ORDER BY t)) AS pair FROM returns)
+GROUP BY ALL HAVING count(r) >= 2"""

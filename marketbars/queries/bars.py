@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.days import day_of
 from marketbars.functions.timeframes import FIVE_MINUTES, Timeframe
-from marketbars.operators import aggregate, coverage, quality, ticks
+from marketbars.operators import aggregate, coverage, daily, quality, ticks
 from marketbars.operators.bars import current_bars, fill_gaps, is_usable_bar
+from marketbars.operators.panel import daily_panel
 from marketbars.operators.splits import adjust_for_splits
 from marketbars.queries import LAST_RUN_DAY, inputs
 from marketbars.schemas import SERIES, VERSION
-from marketbars.session import output_folder
+from marketbars.session import cached, output_folder
 from marketbars.sinks.tables import publish
 from marketbars.sources.tables import read_table
 
@@ -46,6 +48,26 @@ def adjust_bars(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DA
     return adjust_for_splits(inputs.current_bars(spark, data_dir), read_table(spark, data_dir, "splits"), today)
 
 
+def reconcile_splits(spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY) -> DataFrame:
+    """Check announced splits against the stored prices, and find lasting price jumps that no split explains."""
+    return daily.split_findings(inputs.closes(spark, data_dir), read_table(spark, data_dir, "splits"), today)
+
+
+def publish_daily_panel(
+    spark: SparkSession, data_dir: str, *, today: date = LAST_RUN_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the table `panel`: a checked, split-adjusted bar per ticker and market day, with holes filled and marked.
+
+    Daily bars with faults go to `quarantine`. The earlier panel stays readable until the new one is complete.
+    """
+    stored, folder = inputs.stored_bars(spark, data_dir), output_folder(spark, out_dir)
+    with cached(daily.daily_bars(stored).withColumn("faults", quality.bar_faults())) as checked:
+        publish(checked.where("faults != ''"), f"{folder}/quarantine")
+        adjusted = adjust_for_splits(checked.where("faults = ''"), read_table(spark, data_dir, "splits"), today)
+        panel = daily_panel(adjusted.withColumn("day", day_of("t")), coverage.market_calendars(stored))
+        return publish(panel, f"{folder}/panel", split_by=["asset_class"], sort_by=["ticker", "day"])
+
+
 def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each day's five-minute series regular by carrying the last close into empty buckets."""
     return fill_gaps(inputs.stored_bars(spark, data_dir), FIVE_MINUTES)

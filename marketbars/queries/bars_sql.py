@@ -2,6 +2,7 @@
 
 from marketbars.queries.inputs_sql import (
     BAR_DAY,
+    CLOSES,
     CURRENT_BARS,
     EFFECTIVE_SPLITS,
     INSTRUMENT,
@@ -144,3 +145,41 @@ SELECT *, max(if(is_open, day, NULL)) OVER (PARTITION BY source, asset_class ORD
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_open_day
 FROM (SELECT source, asset_class, day, count(*) AS listed, count(has_bars) AS present, 2 * present >= listed AS is_open
       FROM listed_days LEFT JOIN seen USING ({INSTRUMENT}, day) GROUP BY source, asset_class, day)"""
+
+
+DAILY_PANEL = f"""
+WITH good AS (
+    FROM (SELECT *, {BAR_DAY} AS day FROM stored_bars WHERE timeframe = '1d'
+          QUALIFY row_number() OVER (PARTITION BY {INSTRUMENT}, {BAR_DAY} {NEWEST_FIRST}) = 1)
+    ANTI JOIN ({BAR_FAULTS}) USING ({SERIES}, run_id, row_no)),
+winners AS MATERIALIZED (
+    FROM (SELECT {INSTRUMENT}, day, o, h, l, c, v, coalesce(product(ratio) FILTER (ex_day > day), 1) AS factor
+          FROM good LEFT JOIN {EFFECTIVE_SPLITS} USING ({INSTRUMENT}) GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY asset_class, ticker, day ORDER BY source <> 'massive', source) = 1),
+days AS (
+    SELECT asset_class, ticker, day FROM winners
+    UNION
+    SELECT asset_class, ticker, day
+    FROM (SELECT asset_class, ticker, min(day) AS first, max(day) AS last FROM winners GROUP BY ALL)
+    JOIN ({MARKET_CALENDARS}) USING (asset_class) WHERE is_open AND day BETWEEN first AND last)
+SELECT asset_class, ticker, days.day, source, w.day AS bar_day,
+       {", ".join(f"if(days.day > w.day, w.c, w.{name}) / factor AS {name}" for name in "ohlc")},
+       if(days.day > w.day, 0, w.v * factor) AS v, days.day > w.day AS filled
+FROM days ASOF JOIN winners w USING (asset_class, ticker, day)"""
+
+SPLIT_FINDINGS = f"""
+WITH steps AS (
+    SELECT {INSTRUMENT}, day, previous_day, product(ratio) FILTER (ex_day > previous_day AND ex_day <= day) AS ratio,
+           c / previous_c AS raw_growth,
+           (c / coalesce(product(s.ratio) FILTER (ex_day > day), 1))
+               / (previous_c / coalesce(product(s.ratio) FILTER (ex_day > previous_day), 1)) AS growth
+    FROM (SELECT {INSTRUMENT}, day, c, lag(day) OVER w AS previous_day, lag(c) OVER w AS previous_c FROM {CLOSES}
+          WINDOW w AS (PARTITION BY {INSTRUMENT} ORDER BY day) QUALIFY previous_day IS NOT NULL)
+    LEFT JOIN {EFFECTIVE_SPLITS} s USING ({INSTRUMENT}) GROUP BY {INSTRUMENT}, day, previous_day, c, previous_c)
+SELECT *, CASE WHEN ratio IS NOT NULL THEN
+                   CASE WHEN abs(ln(growth)) <= 0.2 THEN 'confirmed'
+                        WHEN abs(ln(raw_growth)) <= 0.2 THEN 'not_in_prices' ELSE 'mismatch' END
+               WHEN abs(ln(lag(growth) OVER w)) > 0.2 AND abs(ln(growth * lag(growth) OVER w)) <= 0.2
+                 OR abs(ln(lead(growth) OVER w)) > 0.2 AND abs(ln(growth * lead(growth) OVER w)) <= 0.2 THEN 'spike'
+               ELSE 'unexplained' END AS status
+FROM steps WINDOW w AS (PARTITION BY {INSTRUMENT} ORDER BY day) QUALIFY ratio IS NOT NULL OR abs(ln(growth)) > 0.2"""

@@ -1,5 +1,6 @@
 """Building, rolling up and selecting bars."""
 
+import math
 from datetime import date
 
 import pytest
@@ -8,9 +9,10 @@ from marketbars.functions.timeframes import FIVE_MINUTES, ONE_HOUR, Timeframe
 from marketbars.operators.aggregate import bars_from_trades, roll_up, session_bars
 from marketbars.operators.daily import adjusted_returns, daily_closes
 from marketbars.operators.reports import failure_digests
-from marketbars.queries import inputs
+from marketbars.queries import analytics, inputs
+from marketbars.queries.bars import reconcile_splits
 from marketbars.schemas import BAR
-from tests.support import assert_same_table, frame, millis, moment, values
+from tests.support import DAY, MINUTE, assert_same_table, frame, millis, moment, values
 
 
 def test_ties_in_time_go_by_trade_number_and_no_volume_gives_no_weighted_price(spark):
@@ -56,6 +58,47 @@ def test_a_split_alone_gives_a_growth_of_one(spark):
     assert values(returns, "adjusted_close", "growth") == [(25.0, None), (25.0, 1.0)]
 
 
+def flat_bars(ticker, closes, step=DAY, **other):
+    return [
+        {"ticker": ticker, "t": 4 * DAY + place * step, "row_no": place} | dict.fromkeys("ohlc", close) | other
+        for place, close in enumerate(closes)
+        if close
+    ]
+
+
+def test_each_split_and_jump_gets_its_status(run):
+    closes = {"SPLIT": [8, 4], "ADJUSTED": [8, 8], "WRONG": [8, 1], "SPIKE": [8, 80, 8], "CRASH": [8, 2, 1]}
+    stored = [bar for ticker, own in closes.items() for bar in flat_bars(ticker, own)]
+    splits = [{"split_id": n, "ticker": t, "ex_day": date(1970, 1, 6), "ratio": 2.0} for n, t in zip(range(3), closes)]
+    assert values(run(reconcile_splits, stored_bars=stored, splits=splits), "ticker", "ratio", "status") == [
+        ("ADJUSTED", 2.0, "not_in_prices"),
+        *[("CRASH", None, "unexplained")] * 2,
+        *[("SPIKE", None, "spike")] * 2,
+        ("SPLIT", 2.0, "confirmed"),
+        ("WRONG", 2.0, "mismatch"),
+    ]
+
+
+def test_portfolios_are_chosen_before_their_week_and_hold_a_delisted_member_at_par(run):
+    closes = {"UP": [1, 1, 1, 1, 4, 1, 3], "FLAT": [1, 1, 1, 1, 1, 2, None]}
+    stored = [bar for ticker, own in closes.items() for bar in flat_bars(ticker, own, step=7 * DAY)]
+    weeks = run(analytics.backtest_momentum_portfolios, stored_bars=stored, splits=[])
+    assert values(weeks, "string(week)", "quintile", "entered", "growth", "wealth") == [
+        ("1970-02-09", 1, 1, 0.25, 0.25),
+        ("1970-02-09", 3, 1, 2.0, 2.0),
+        ("1970-02-16", 1, 1, 1.0, 0.25),
+        ("1970-02-16", 3, 1, 3.0, 6.0),
+    ]
+
+
+def test_realized_measures_skip_faulty_bars_and_days_with_one_return(run):
+    day = flat_bars("A", [1, math.e**2, -1, math.e], step=MINUTE, timeframe="1min")
+    stored = day + flat_bars("B", [1, 2], step=MINUTE, timeframe="1min")
+    (measures,) = values(run(analytics.realized_risk_measures, stored_bars=stored))
+    illiquidity = (2 / math.e**2 + 1 / math.e) / 2
+    assert measures[5:] == pytest.approx((2, 5, 1, math.pi, 1 + math.e + math.e**2, illiquidity))
+
+
 def test_a_digest_shows_six_failures_but_only_five_of_seven(spark):
     rows = [
         {"result_id": run * 10 + n, "run_id": run, "ticker": f"T{n}", "ok": False, "reason": "e"}

@@ -1,5 +1,6 @@
 """Each ready-made job returns exactly what its SQL states, with the same column names and types."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -65,6 +66,7 @@ JOBS_AND_SQL = {
     replies.audit_lane_pacing: replies_sql.LANE_PACING,
     cycles.crawl_from_config: cycles_sql.TARGET_STATUS,
     cycles.crawl_cycle: cycles_sql.CYCLE_OUTCOMES,
+    cycles.crawl_in_waves: cycles_sql.JOBS_BY_WAVE,
     cycles.close_cycle: cycles_sql.PROGRESS_AND_DIGEST,
     cycles.refetch_ranges: cycles_sql.BARS_AFTER_REFETCH,
     cycles.backfill_history: cycles_sql.BACKFILLED_BARS,
@@ -92,6 +94,8 @@ JOBS_AND_SQL = {
     bars.rollup_bars: bars_sql.ROLLED_UP_BARS,
     bars.session_bars: bars_sql.SESSION_BARS,
     bars.adjust_bars: bars_sql.ADJUSTED_BARS,
+    bars.reconcile_splits: bars_sql.SPLIT_FINDINGS,
+    bars.publish_daily_panel: bars_sql.DAILY_PANEL,
     bars.fill_bar_gaps: bars_sql.FILLED_BARS,
     bars.validate_bars: bars_sql.BAR_FAULTS,
     bars.infer_market_calendar: bars_sql.MARKET_CALENDARS,
@@ -102,6 +106,8 @@ JOBS_AND_SQL = {
     analytics.daily_returns: analytics_sql.ADJUSTED_RETURNS,
     analytics.max_drawdown: analytics_sql.DRAWDOWNS,
     analytics.backtest_trend_rules: analytics_sql.TREND_BACKTESTS,
+    analytics.backtest_momentum_portfolios: analytics_sql.MOMENTUM_PORTFOLIOS,
+    analytics.realized_risk_measures: analytics_sql.REALIZED_MEASURES,
     analytics.top_movers: analytics_sql.TOP_MOVERS,
     analytics.unusual_volume: analytics_sql.UNUSUAL_VOLUME,
     analytics.market_beta: analytics_sql.MARKET_BETAS,
@@ -125,20 +131,25 @@ JOBS_AND_SQL = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request, data_dir, odd_dir):
+def comparisons(spark, request, odd_dir):
     """The selected comparisons, running a few at a time: on tiny tables a single job leaves most cores idle."""
-    folders = {"realistic": data_dir, "odd": odd_dir}
+    folders = {"odd": odd_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["realistic"] = request.getfixturevalue("data_dir")
 
     def compare(job, tables):
         assert_matches_sql(job(spark.newSession(), folders[tables]), JOBS_AND_SQL[job], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    possible = [case for case in selected if case["tables"] in folders]
     pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in possible}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "odd"])
 @pytest.mark.parametrize("job", JOBS_AND_SQL)
 def test_job_matches_its_sql(comparisons, job, tables):
+    if (job, tables) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     comparisons[job, tables].result()

@@ -2,12 +2,13 @@
 
 import json
 import math
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from marketbars.queries import bars, progress, replies, runs, storage, universe
-from tests.support import values
+from tests.support import DAY, values
 
 
 @pytest.fixture
@@ -99,6 +100,25 @@ def test_only_current_bars_that_json_cannot_hold_are_quarantined(run, written):
     assert written("quarantine", "t") == [2]
 
 
+def test_the_panel_prefers_a_source_fills_market_days_and_quarantines_faults(run, written):
+    def bar(day, price, **other):
+        return {"t": day * DAY, "row_no": day} | dict.fromkeys("ohlc", price) | other
+
+    market = [bar(day, 1.0, ticker=ticker) for day in (1, 2, 3, 5) for ticker in "BC"]
+    own = [bar(1, 8.0), bar(1, 9.0, source="alt"), bar(2, 7.0, h=1.0), bar(5, 3.0, source="zed")]
+    split = {"split_id": 1, "ex_day": date(1970, 1, 4), "ratio": 2.0}
+    panel = run(bars.publish_daily_panel, stored_bars=market + own, splits=[split])
+    assert values(panel.where("ticker = 'A'"), "unix_date(day)", "source", "c", "v", "filled") == [
+        (1, "massive", 4.0, 2.0, False),
+        (2, "massive", 4.0, 0.0, True),
+        (3, "massive", 4.0, 0.0, True),
+        (5, "zed", 3.0, 1.0, False),
+    ]
+    assert written("quarantine", "c", "faults") == [(7.0, "range")]
+    assert set(values(run(bars.publish_daily_panel, stored_bars=market), "ticker")) == {"B", "C"}
+    assert panel.count() == 12
+
+
 def test_no_credential_reaches_a_report(run, out_dir):
     reason = 'Get "https://vendor.example/bars?apiKey=made-up": refused'
     run(runs.write_run_report, job_results=[{"result_id": 1, "ok": False, "reason": reason}])
