@@ -18,7 +18,7 @@ from marketbars.schemas import INSTRUMENT
 from marketbars.session import checkpoint
 
 _MODEL = ["calm_level", "turbulent_level", "stay_calm", "stay_turbulent", "evidence"]
-_MAX_STEPS = 100
+_MAX_STEPS = 2000
 _TOLERANCE = 1e-3
 # The variance of one absolute normal return over its squared mean.
 _SINGLE_NOISE = np.pi / 2 - 1
@@ -118,8 +118,8 @@ def _fit_two_states(levels: np.ndarray, precisions: np.ndarray, usual: float) ->
         surprise, before = _surprise(levels, precisions, means), states
         states, counted = _smooth(np.exp(surprise.min(axis=1, keepdims=True) - surprise), switch)
         if np.abs(states - before).max() < _TOLERANCE:
-            break
-    return states[:, 1], means, switch
+            return states[:, 1], means, switch
+    raise ArithmeticError(f"the regimes have not settled after {_MAX_STEPS} steps")
 
 
 def _log_likelihood(surprise: np.ndarray, switch: np.ndarray) -> float:

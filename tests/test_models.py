@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketbars.functions.timeframes import FIVE_MINUTES
 from marketbars.models import anomalies, factors, failures, forecasts, profiles, regimes
 from marketbars.operators.daily import daily_closes
-from marketbars.queries import inputs, inputs_sql, learning
-from marketbars.schemas import INSTRUMENT, INSTRUMENT_DDL
+from marketbars.queries import bars_sql, inputs, inputs_sql, learning
+from marketbars.schemas import INSTRUMENT, INSTRUMENT_DDL, SERIES
 from tests.support import DAY, assert_matches_sql, frame, moment, run_sql, values
 
 RETURNS_DDL = f"{INSTRUMENT_DDL}, day date, log_return double"
@@ -160,3 +160,17 @@ def test_a_growing_class_of_constant_volatility_is_calm_although_its_members_hav
             rows.append({"ticker": str(number), "day": date(2024, 1, 1) + timedelta(days=day), "log_return": move})
     labelled, model = regimes.volatility_regimes(frame(spark, RETURNS_DDL, rows))
     assert set(values(labelled, "regime")) == {"calm"} and values(model, "turbulent_level") == [None]
+
+
+def test_the_anomaly_job_scores_every_bar_that_passes_the_fixed_rules(spark, data_dir, out_dir):
+    scores = learning.score_bar_anomalies(spark, data_dir, out_dir=out_dir)
+    faults = f"({bars_sql.BAR_FAULTS}) USING ({inputs_sql.SERIES}, run_id, row_no)"
+    faultless = f"SELECT {inputs_sql.SERIES}, t FROM {inputs_sql.CURRENT_BARS} ANTI JOIN {faults}"
+    assert_matches_sql(scores.select(*SERIES, "t"), faultless, data_dir)
+    assert 0 < values(scores, "avg(double(suspicious))")[0] < 0.05 and spark.read.parquet(f"{out_dir}/norms").count()
+
+
+def test_the_regime_job_labels_each_class_and_day_once_and_saves_its_model(spark, data_dir, out_dir):
+    days = values(learning.detect_volatility_regimes(spark, data_dir, out_dir=out_dir), "asset_class", "day")
+    assert len(days) == len(set(days)) > 100
+    assert set(values(spark.read.parquet(f"{out_dir}/model"), "asset_class")) == {name for name, _ in days}
