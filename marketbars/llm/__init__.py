@@ -8,5 +8,8 @@ An operator takes a DataFrame with `doc_id bigint` and `text string`. Unless its
 - other columns pass through, except that a result column replaces an input column of the same name;
 - an empty table gives an empty result with the usual columns.
 
-Intermediate tables are written under `spark.checkpoint.dir`, so the loss of an executor loses no finished step.
+Intermediate tables are written under `spark.checkpoint.dir`, so the loss of an executor loses no finished step. To
+have them removed afterwards, compute and write a result inside `marketbars.sinks.folders.scratch`.
+
+The operators on embeddings take other rows, which `vectors` describes.
 """

@@ -59,8 +59,9 @@ class Codebook:
             close = (self._deviations[place] - deviations[rows]) ** 2 <= room
             tried, place = rows[close], place[close]
             products = np.einsum("ij,ij->i", vectors.take(tried, axis=0), self._centroids.take(place, axis=0))
-            distance, number = lengths[tried] + self._lengths[place] - 2 * products.astype(np.int64), self._numbers[place]
+            distance = lengths[tried] + self._lengths[place] - 2 * products.astype(np.int64)
             self.distances_computed += len(tried)
+            number = self._numbers[place]
             better = (distance < least[tried]) | ((distance == least[tried]) & (number < winner[tried]))
             improved = tried[better]
             winner[improved], least[improved] = number[better], distance[better]

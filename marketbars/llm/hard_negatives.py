@@ -53,8 +53,9 @@ def mine_hard_negatives(
         raise ValueError("at least one positive and one negative are needed, and rising percentages from 0 to 400")
     labelled = embeddings.where("label IS NOT NULL").select("vec_id", "embedding", "label", is_anchor.alias("anchor"))
     vectors = quantize(labelled, scale, "label", "anchor")
+    numbered = save(vectors.rows.withColumn("row", F.monotonically_increasing_id()))
     # In the order of the labels, positives lie in few blocks. A large label simply fills many.
-    ordered = with_positions(save(vectors.rows.withColumn("row", F.monotonically_increasing_id())), "row", "label", "row")
+    ordered = with_positions(numbered, "row", "label", "row")
     block_rows = vectors.block_rows(max_block_rows)
     candidates = ordered.selectExpr(f"row div {block_rows} AS block", "vec_id", "label", "vector")
     anchors = ordered.where("anchor").selectExpr("row AS visitor", "vec_id", "label", "vector")

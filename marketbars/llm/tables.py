@@ -1,13 +1,15 @@
 """Table-level helpers: saved intermediate results, global positions, and a key that identifies each row."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from marketbars.session import output_folder
+from marketbars.operators.ordered import earlier, so_far
+from marketbars.sinks.folders import scratch_path
 
 ROW = "_marketbars_row"
+_COPY = "_marketbars_copy"
 
 # `monotonically_increasing_id` counts the rows of a partition in this many bits, below the partition's number.
 _ROW_BITS = 33
@@ -16,10 +18,11 @@ _ROW_BITS = 33
 def save(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    This cuts their lineage, and tells Spark their true size, by which it decides whether to broadcast them.
+    This cuts their lineage, and tells Spark their true size, by which it decides whether to broadcast them. Inside
+    `marketbars.sinks.folders.scratch` the table is removed at the end of that block.
     """
     spark = rows.sparkSession
-    folder = output_folder(spark)
+    folder = scratch_path(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -41,13 +44,25 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     """Add `ROW`, a number that is unique, never null, and rises with `doc_id` (nulls last).
 
     Operators work on narrow tables with this key and join the texts only once. Where `doc_id` is such a number
-    already it is used as it is. Otherwise, as when the ids are strings, the rows are numbered in a saved copy.
+    already it is used as it is. Other ids, such as strings, are numbered apart from their texts. Only rows that share
+    an id or lack one cannot be told apart without a saved copy.
     """
-    ids = docs.groupBy("doc_id").count()
-    if isinstance(ids.schema[0].dataType, IntegralType) and ids.where("doc_id IS NULL OR count > 1").count() == 0:
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").count():
+        copy = save(docs.withColumn(_COPY, F.monotonically_increasing_id()))
+        narrow = copy.select("doc_id", F.xxhash64("text").alias("digest"), _COPY)
+        numbers = with_positions(narrow, ROW, F.asc_nulls_last("doc_id"), "digest", _COPY)
+        return copy.join(numbers.select(_COPY, ROW), _COPY).drop(_COPY)
+    if isinstance(docs.select("doc_id").schema[0].dataType, IntegralType):
         return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
-    distinguishable = save(docs.withColumn(ROW, F.monotonically_increasing_id()))
-    return with_positions(distinguishable, ROW, F.asc_nulls_last("doc_id"), F.xxhash64("text"), ROW)
+    numbers = with_positions(docs.select(F.col("doc_id").alias(_COPY)), ROW, _COPY)
+    return docs.join(numbers, F.col("doc_id") == F.col(_COPY)).drop(_COPY)
+
+
+def overlapping(spans: DataFrame) -> GroupedData:
+    """Group the half-open ranges from `start` to `end` of each `ROW` wherever they overlap or touch."""
+    in_text = Window.partitionBy(ROW).orderBy("start", "end")
+    apart = spans.withColumn("apart", F.col("start") > F.max("end").over(earlier(in_text)))
+    return apart.withColumn("stretch", F.count_if("apart").over(so_far(in_text))).groupBy(ROW, "stretch")
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

@@ -32,6 +32,7 @@ def small_dir(tmp_path_factory):
         "documents": [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)],
         "labels": [(number, int(number % 4 > 0), 0) for number in range(80)] + [(80, None, None)],
         "benchmark": [(1, prose(1000, 30)), (10, "2 + 2 É"), (9, "2, 2"), (9, "2, 2"), (3, None), (4, "?")],
+        "embeddings": [],
     }
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in tables.items():
