@@ -25,8 +25,8 @@ CREDENTIAL_WORDS = frozenset(
     "token".split()
 )
 HARMLESS_WORDS = frozenset(
-    "build cache checksum commit digest dummy etag example fake file fingerprint hash id integrity md name placeholder "
-    "public revision sample sha trace type url uuid version".split()
+    "base64 build cache checksum commit digest dummy etag example fake file fingerprint hash id integrity md name "
+    "placeholder public revision sample sha trace type url uuid version".split()
 )
 
 # Parts of paths where credentials are usually made up or absent, and of paths where they are usually real.
@@ -43,6 +43,9 @@ FEATURES = (
     "letter_pair_surprise",
     "dictionary_coverage",
     "provider_format",
+    "has_prefix",
+    "is_hexadecimal",
+    "in_address",
     "is_reference",
     "is_assigned",
     "credential_word_nearness",
@@ -58,14 +61,25 @@ _PRIVATE_KEY = re.compile(
     r"(?:(?:[\w\s+/=:,.\\]|-(?!-))*+-----END [A-Z ]{1,40}-----|(?:\s+[A-Za-z0-9+/=]{16,})+)",
     re.ASCII,
 )
-_URL_PASSWORD = re.compile(r"://[^\s:/@]{0,64}:([^\s/@]{3,256})@")
-_URL_LOGIN = re.compile(r"://[^\s:/@]*:\Z")
-_ASSIGNED = re.compile(r"""[=:]>?[ \t]*(?:"([^"\n]{6,512})"|'([^'\n]{6,512})'|([^\s"',;&=]{6,512}={0,2}))""")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]{3,}+)@")
+_LOGIN = re.compile(r"""(?:(?:://|-u ["']?|--user ["']?)[^\s:/@]*:| -p ?|(?i:identified by) )["']?\Z""")
+_ADDRESS = re.compile(r"(?:://|www\.)[^\s?#]*[^\s?#:]\Z")
+# A value runs to its closing delimiter, however far that is.
+_VALUE = r"""(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|(%s))"""
+_ASSIGNED = re.compile(r"[=:]>?[ \t]*+" + _VALUE % r"""[^\s"',;&=]{6,}+={0,2}""")
 _SEPARATOR = re.compile("[=:]")
+# What a value may follow without an assignment, in lower case: a flag, a sentence, a call or a tag.
+_ANNOUNCER = re.compile(
+    rf"""(?:{'|'.join(sorted(CREDENTIAL_WORDS))})(?: ++(?:is ++)?|\((?=["'])|["'], ?(?=["'])|>)"""
+    r"""|identified by |-(?<= -)(?:p ?|(?:u|-user) ["']?[^\s:]++:)""".encode()
+)
+_ANNOUNCED = re.compile(_VALUE % r"""(?![=:-])(?:[^\s"',;<.]|\.(?=[^\s"'])){6,}+""")
+_PREFIXED = re.compile(r"[A-Za-z][A-Za-z0-9]{1,7}[_-][\w-]{20,}", re.ASCII)
+_HEXADECIMAL = re.compile(r"(?:0x)?[0-9A-Fa-f-]+")
 _ASSIGNMENT_END = re.compile(r"""[=:]>?[ \t]*["']?\Z""")
 _TOKEN = re.compile(r"eyJ[\w-]+\.[\w-]+\.[\w-]+|[\w+/-]+(?:={1,2}(?![\"']?[\w=]))?", re.ASCII)
 _REFERENCE = re.compile(r"\A(?:\$\{|\$[A-Z_]+\Z|<|\{\{|%\()|\A[\w.]+(?:\(|\[|\(\))\Z")
-_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_WORD = re.compile(r"[Bb]ase64|[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TOKEN_BYTES = bytes(ord("x") if re.match(rb"[\w+/-]", bytes([code])) else ord(" ") for code in range(256))
 _LONG_TOKEN = b"x" * 20
 
@@ -97,18 +111,47 @@ def _spans(text: str) -> Iterator[tuple[int, int, str]]:
     tokens = list(_long_tokens(text))
     for token in tokens:
         yield from ((*found.span(), found.lastgroup) for found in _FORMAT.finditer(text, *token.span()))
-    for separator in _SEPARATOR.finditer(text) if "=" in text or ":" in text else ():
-        at = separator.start()
-        name = text[max(at - CONTEXT_CHARS, 0) : at].rpartition("\n")[2]
-        if CREDENTIAL_WORDS.intersection(_words(name)[-2:]) and (found := _ASSIGNED.match(text, at)):
-            yield *found.span(found.lastindex), "assigned_value"
+    yield from ((*span, "assigned_value") for span in _assigned_values(text))
+    yield from ((*span, "announced_value") for span in _announced_values(text))
     for token in tokens:
-        letters = "".join(filter(str.isalpha, token[0]))
-        mixed_case = not (letters[1:].islower() or letters.isupper())
-        if letters and (mixed_case or any(map(str.isdigit, token[0]))):
+        if any(map(str.isalpha, token[0])) and _is_no_plain_word(token[0]):
             yield *token.span(), "random_token"
 
 
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """The values that are assigned to a name with a credential word.
+
+    In a chain such as `auth:token:VALUE` each separator has a value that ends at the same place. Only the outermost
+    and the innermost are given, which keeps the work linear.
+    """
+    bare_end, innermost = 0, {}
+    for separator in _SEPARATOR.finditer(text) if "=" in text or ":" in text else ():
+        at = separator.start()
+        if not CREDENTIAL_WORDS.intersection(_words(text[max(at - CONTEXT_CHARS, 0) : at].rpartition("\n")[2])[-2:]):
+            continue
+        if at + 6 < bare_end:
+            innermost[bare_end] = at + 1
+        elif found := _ASSIGNED.match(text, at):
+            bare_end = max(bare_end, found.end(3))
+            yield found.span(found.lastindex)
+    yield from ((start, end) for end, start in innermost.items())
+
+
+def _announced_values(text: str) -> Iterator[tuple[int, int]]:
+    folded, done = text.encode("ascii", "replace").lower(), 0
+    while announcer := _ANNOUNCER.search(folded, done):
+        found = _ANNOUNCED.match(text, announcer.end())
+        if found and _is_no_plain_word(found[0]):
+            yield found.span(found.lastindex)
+        # A plain word may itself end in an announcer, as in "secret password VALUE".
+        done = max(announcer.end(), found.end() - CONTEXT_CHARS if found else 0)
+
+
+def _is_no_plain_word(value: str) -> bool:
+    letters = "".join(filter(str.isalpha, value))
+    return not (letters[1:].islower() or letters.isupper()) or any(map(str.isdigit, value))
+
+
 def _long_tokens(text: str) -> Iterator[re.Match]:
     """Runs of 20 or more key characters. A substring search finds them many times faster than a pattern would."""
     mask, end = text.encode("ascii", "replace").translate(_TOKEN_BYTES), 0
@@ -133,7 +176,7 @@ def describe(
     size, lower = max(len(value), 1), value.lower()
     classes = [sign.islower() + 2 * sign.isupper() + 3 * sign.isdigit() for sign in value]
     pair_bits = [surprises[a + b] for a, b in pairwise(lower) if a + b in surprises]
-    nearest_first = ["password"] if _URL_LOGIN.search(before) else _words(before)[:-5:-1]
+    nearest_first = ["password"] if _LOGIN.search(before) else _words(before)[:-5:-1]
     path_words = set(_words(path))
 
     def nearness(wanted: frozenset[str]) -> float:
@@ -149,6 +192,9 @@ def describe(
         "letter_pair_surprise": sum(pair_bits) / len(pair_bits) if pair_bits else math.log2(26),
         "dictionary_coverage": _covered(lower, dictionary) / size,
         "provider_format": bool(_FORMAT.fullmatch(value) or _PRIVATE_KEY.match(value)),
+        "has_prefix": bool(_PREFIXED.fullmatch(value)),
+        "is_hexadecimal": bool(_HEXADECIMAL.fullmatch(value)),
+        "in_address": bool(_ADDRESS.search(before)),
         "is_reference": bool(_REFERENCE.search(value)),
         "is_assigned": bool(_ASSIGNMENT_END.search(before)),
         "credential_word_nearness": nearness(CREDENTIAL_WORDS),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.secret_features import candidates, describe, letter_pair_surprises
 from marketbars.llm.tables import save
 from marketbars.llm.texts import REWRITTEN, annotate, replace_texts, splice
-from marketbars.session import output_folder
+from marketbars.sinks.folders import scratch_path
 
 _CANDIDATES = "found array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
 _SCANNED = (
@@ -77,7 +77,7 @@ def train_secret_model(
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise ValueError("training needs findings that are secrets and findings that are not")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    folder = output_folder(spark, model_dir)
+    folder = model_dir or scratch_path(spark)
     forest.fit(examples.withColumn("features", array_to_vector("features"))).save(folder)
     return load_secret_model(spark, folder, dictionary)
 
@@ -107,7 +107,8 @@ def redact_secrets(
     """Replace each candidate that scores at least `min_score` by `[SECRET]`, and add `n_secrets` and `findings`.
 
     A finding has a `kind`, its `start` and `end` in characters of the input, its `score` and `is_secret`, but not its
-    value. Secrets that overlap are replaced as one. `path` names the column with each document's file path or address.
+    value. A secret is replaced whole however long it is, and those that overlap as one. `path` names the column with
+    each document's file path or address.
 
     A text without secrets, such as a null or empty one, stays as it is, and a null path counts as empty. Each row is
     scanned by itself, so an empty table stays empty. Input columns with the names of the added ones are replaced.

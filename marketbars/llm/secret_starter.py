@@ -29,12 +29,14 @@ _PATHS = {
     "plain": ("", "", "", "src/client.py", "forum/thread.html", "lib/util.go"),
 }
 _LAYOUTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "export {}='|'", "{} = |")
+_ANNOUNCEMENTS = ("tool --{} | --verbose", "the {} is |", "{} |", 'set_{}("|")')
 
 
-def starter_findings(spark: SparkSession, dictionary: frozenset[str], *, rows: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, dictionary: frozenset[str], *, rows: int = 8000, seed: int = 0) -> DataFrame:
     """Findings (`value`, `before`, `after`, `path`, `is_secret`) of credentials and their usual look-alikes.
 
-    The look-alikes are hashes and ids, long identifiers, placeholders, references to variables, and plain words.
+    The look-alikes are hashes and ids, parts of addresses, encoded images, long identifiers, placeholders, references
+    to variables, and plain words.
     """
     inventor = _Inventor(sorted(dictionary), seed)
     findings = [inventor.secret() if row % 2 else inventor.look_alike() for row in range(rows)]
@@ -47,36 +49,50 @@ class _Inventor:
 
     def secret(self) -> dict:
         path = self.path(sensitive=3, harmless=1)
-        match self.random.randrange(8):
+        match self.random.randrange(11):
             case 0 | 1:
-                place = self.one_of(self.prose(), self.prose(), self.assignment(_SECRET_NAMES))
+                place = self.one_of(self.unnamed(), self.unnamed(), self.assignment(_SECRET_NAMES))
                 return self.finding(self.provider_key(self.chars), place, path, True)
             case 2:
-                place = self.one_of("Authorization: Bearer |", "the token is |", f"db://{self.words(1)}:|@host/main")
+                place = self.one_of("Authorization: Bearer |", self.announcement(), f"db://{self.words(1)}:|@host/main")
                 return self.finding(self.opaque(), place, path, True)
-            case 3:
+            case 3 | 4:
                 memorable = f"{self.words(1).title()}{self.random.randrange(10, 9999)}{self.one_of('', '!', '#')}"
                 password = self.one_of(memorable, self.chars(_BASE62 + "!#%*", self.random.randint(8, 20)))
-                place = self.one_of(self.assignment(_SECRET_NAMES), f"db://{self.words(1)}:|@host/main")
+                place = self.one_of(self.assignment(_SECRET_NAMES), self.announcement(), f"db://{self.words(1)}:|@host")
                 return self.finding(password, place, path, True)
+            case 5 | 6:
+                place = self.one_of(*[self.unnamed()] * 3, self.assignment(_SECRET_NAMES))
+                return self.finding(self.unlisted_key(), place, path, True)
             case _:
                 return self.finding(self.opaque(), self.assignment(_SECRET_NAMES), path, True)
 
     def look_alike(self) -> dict:
         path = self.path(sensitive=1, harmless=3)
-        match self.random.randrange(8):
+        match self.random.randrange(11):
             case 0 | 1:
-                return self.finding(self.opaque(), self.assignment(_HARMLESS_NAMES), path, False)
+                value = self.one_of(*[self.opaque()] * 4, self.unlisted_key())
+                return self.finding(value, self.assignment(_HARMLESS_NAMES), path, False)
             case 2:
                 digest = self.one_of(self.chars(_HEX, self.one_of(32, 40, 64)), self.uuid())
-                return self.finding(digest, self.prose(), path, False)
+                return self.finding(digest, self.unnamed(), path, False)
             case 3:
                 parts = self.words(self.random.randint(3, 6)).split()
                 name = self.one_of("".join(map(str.title, parts)), "_".join(parts), "-".join(parts), "/".join(parts))
-                return self.finding(f"{name}{self.random.randrange(3000)}", self.prose(), path, False)
+                numbered = name + self.one_of("", str(self.random.randrange(3000)), f"-{self.chars(string.digits, 8)}")
+                return self.finding(numbered, self.unnamed(), path, False)
             case 4:
                 blanked = self.provider_key(lambda _, size: self.one_of("X", "0") * size)
-                return self.finding(blanked, self.one_of(self.prose(), self.assignment(_SECRET_NAMES)), path, False)
+                return self.finding(blanked, self.one_of(self.unnamed(), self.assignment(_SECRET_NAMES)), path, False)
+            case 5:
+                page = f"com/{self.words(1)}/{self.opaque()}", f"https://{self.words(1)}.|"
+                image = self.chars(_BASE62 + "+/", self.one_of(76, 200, 900)), self.one_of("image/png;base64,|", "|")
+                value, place = self.one_of(page, image)
+                return self.finding(value, self.prose().replace("|", place), path, False)
+            case 6:
+                words = self.words(2).split()
+                name = self.one_of(words[0] + words[1].title(), "".join(words).title(), self.chars("0123456789.-", 8))
+                return self.finding(name, self.announcement(), path, False)
             case _:
                 place = self.one_of(*[self.assignment(_SECRET_NAMES)] * 5, "db://user:|@host/main")
                 return self.finding(self.placeholder(), place, path, False)
@@ -97,9 +113,17 @@ class _Inventor:
             f"-----BEGIN PRIVATE KEY-----\n{fill(_BASE62 + '+/', 256)}\n-----END PRIVATE KEY-----",
         )
 
+    def unlisted_key(self) -> str:
+        """A key of a provider whose format is not known: mostly a short prefix, and a long random part."""
+        prefix = self.chars(string.ascii_lowercase, self.random.randint(2, 5)) + self.one_of("_", "-", "_live_", "-v1-")
+        size = self.one_of(24, 32, 34, 40, 48, 56)
+        mixed = self.chars(_BASE62, size)
+        return self.one_of(*[prefix + mixed] * 4, prefix + self.chars(_HEX, size), mixed)
+
     def opaque(self) -> str:
-        size = self.one_of(12, 16, 20, 24, 32, 40, 64)
-        alphabet = self.one_of(_HEX, _HEX, _HEX.upper(), _BASE62, _BASE62 + "+/", _BASE62[:26] + string.digits)
+        size = self.one_of(12, 16, 20, 24, 32, 40, 64, self.one_of(128, 300, 900))
+        mixed = _BASE62 + self.one_of("", "+/", "-_", ".....")
+        alphabet = self.one_of(_HEX, _HEX, _HEX.upper(), _BASE62, mixed, mixed, _BASE62[:26] + string.digits)
         return self.one_of(*[self.chars(alphabet, size)] * 9, self.uuid())
 
     def placeholder(self) -> str:
@@ -115,6 +139,7 @@ class _Inventor:
             self.one_of("x", "*", "0") * size,
             ("1234567890" + string.ascii_lowercase)[:size],
             self.words(1),
+            self.words(self.one_of(3, 10, 100)),
             self.words(2).replace(" ", self.one_of("", "_", "-", " ")),
         )
 
@@ -124,6 +149,14 @@ class _Inventor:
         unrelated = self.random.choice(_SECRET_NAMES + _HARMLESS_NAMES)
         return self.one_of(line, self.prose().replace("|", line), f"{unrelated}=1 {line}")
 
+    def announcement(self) -> str:
+        line = self.random.choice(_ANNOUNCEMENTS).format(self.random.choice(_SECRET_NAMES))
+        return self.one_of(line, self.prose().replace("|", line))
+
+    def unnamed(self) -> str:
+        """A place that says nothing about its value: in prose, as an argument, or assigned to an arbitrary name."""
+        return self.one_of(self.prose(), self.prose(), f'{self.words(1)}("|")', self.assignment([self.words(1)]))
+
     def prose(self) -> str:
         return f"{self.words(self.random.randrange(5))} | {self.words(self.random.randrange(5))}"
 

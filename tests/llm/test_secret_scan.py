@@ -38,7 +38,68 @@ def test_offsets_count_characters():
 
 
 def test_candidates_grow_in_proportion_to_a_hostile_text():
-    assert sum(len(found["value"]) for found in candidates("key:" * 5000)) <= 512 * 5000
+    for piece in ("key:", "key>1", "a://b:", 'key:"', "token "):
+        assert sum(len(found["value"]) for found in candidates(piece * 50_000)) <= 2 * len(piece) * 50_000
+
+
+@pytest.mark.parametrize("size", [513, 100_000])
+def test_a_secret_of_any_length_vanishes_whole(spark, secret_model, size):
+    dotted = ".".join(made_up(11, seed=seed) for seed in range(size // 12 + 1))
+    lines = ["password={}", 'password="{}"', "db://app:{}@db.example/main", "tool --token {} --quiet"]
+    docs = corpus(spark, [line.format(dotted) for line in lines])
+    assert by_id(secret_scan.redact_secrets(docs, secret_model), "text") == [line.format("[SECRET]") for line in lines]
+
+
+def plain_redaction(text, model):
+    """Every candidate is sent down every tree, and every character is looked up in the secrets."""
+    surprises, hidden = letter_pair_surprises(model.dictionary), set()
+    for found in candidates(text):
+        features, votes = describe(found["value"], found["before"], found["after"], "", model.dictionary, surprises), []
+        for tree in model.nodes:
+            node = tree[0]
+            while node["left"] >= 0:
+                node = tree[node["left" if features[node["feature"]] <= node["threshold"] else "right"]]
+            votes.append(node["share"])
+        hidden.update(range(found["start"], found["end"]) if np.mean(votes) >= 0.5 else ())
+    return "".join(sign if at not in hidden else "" if at - 1 in hidden else "[SECRET]" for at, sign in enumerate(text))
+
+
+def test_layouts_that_the_starter_findings_lack_are_judged_well(spark, secret_model):
+    secrets, harmless = [], []
+    for seed in range(25):
+        key, short, digest = made_up(40, seed=seed), made_up(14, seed=seed), made_up_hex(40, seed)
+        secrets += [
+            f'client = Client(base, "sk-{key}", retries=3)',
+            f"use hf_{key[:34]} to log in",
+            f"mysql -h db --password {short} shop",
+            f"mysql -u root -p{short} shop",
+            f"curl -u admin:{short} https://api.example/v1",
+            f"<password>{short}</password>",
+            f"CREATE USER app IDENTIFIED BY '{short}';",
+            f"define('DB_PASSWORD', '{short}');",
+            f"machine ftp.example login ann password {short}",
+            f'headers.put("X-Api-Key", "{digest}");',
+            f"https://api.example/v2/items?limit=5&access_token={key}",
+            f"ENV REGISTRY npm_{key[:36]}",
+            f":secret => '{digest}',",
+        ]
+        harmless += [
+            f"git checkout {digest}",
+            f"FROM registry.example/app@sha256:{made_up_hex(64, seed)}",
+            f"see https://docs.example/document/d/{key}/edit",
+            f'<img src="data:image/gif;base64,{made_up(300, string.ascii_letters + string.digits + "+/", seed)}">',
+            f'<script integrity="sha384-{made_up(64, seed=seed)}">',
+            f"Request ID req_{key[:24]} failed",
+            f"Merge pull request from feature/{seed}-add-password-reset-form",
+            f"backup_2024{seed:04}_customer_orders.sql",
+            "the key JavaScript feature",
+            "mkdir -p build/output2",
+            f"password must have at least {seed} characters",
+        ]
+    redacted = by_id(secret_scan.redact_secrets(corpus(spark, secrets + harmless), secret_model), "text")
+    changed = np.array(redacted) != secrets + harmless
+    assert changed[: len(secrets)].mean() >= 0.95 and changed[len(secrets) :].mean() <= 0.05
+    assert redacted[::24] == [plain_redaction(text, secret_model) for text in (secrets + harmless)[::24]]
 
 
 def test_secrets_go_and_look_alikes_stay(spark, secret_model):
