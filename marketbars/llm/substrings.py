@@ -6,20 +6,23 @@ Cuts thus depend on nearby content only: an insertion changes the chunks around
 passage are cut alike wherever they stand. Unlike a test against a bit mask, this rule gives neither tiny chunks nor
 many long ones, so little of a repeat is missed at its ends. Where a text repeats itself within the radius, as in a run
 of one word, the hash has only level peaks; those are cut about once per usual chunk length.
+
+Small chunks find a passage wherever it starts, but in a large corpus most of them also occur somewhere by chance. So a
+short chunk is digested together with the text that follows it, and what is removed has stood before as a whole.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from marketbars.llm.tables import ROW, attach, with_row_key
-from marketbars.llm.texts import blocks, count_words, cut_spans, spans_where, utf8
+from marketbars.llm.tables import ROW, attach, overlapping, with_row_key
+from marketbars.llm.texts import SPANS, blocks, cut_spans, utf8
 from marketbars.llm.words import SPACED
 
 GEAR = np.frombuffer(shake_128(b"gear").digest(512), "<u2")
@@ -31,98 +34,119 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of the texts, and add `removed_spans` (byte ranges of the input) and `removed_bytes`.
 
-    A chunk is a repeat if a chunk with its digest comes earlier, by `doc_id` and then by place in the text, so the
-    first copy of everything stays. Adjacent repeats that add up to `min_bytes` are removed; shorter ones are ordinary
-    phrases. Cuts fall at the starts of words where there are any, and never inside a character. A line break or tab
-    counts as a space, so a passage that was wrapped anew is still a repeat.
+    Chunks average about twice `radius`, and each is extended to at least `min_bytes`; shorter repeats are ordinary
+    phrases. A chunk is removed if one with its digest comes earlier, by `doc_id` and then by place in the text, so the
+    first copy of everything stays. Cuts fall between words where there are any, and never inside a character. A line
+    break or tab counts as a space, so a passage that was wrapped anew is still a repeat.
 
-    Chunks average about twice `radius`, and up to two at either end of a passage differ between its copies and stay.
-    Where words are very short that leaves under `min_bytes` of it. So a run of at least one chunk's length is removed
-    too if it has `passage_words` words together with those ends.
+    A passage of very short words may hold no such chunk. There, every run of `passage_words` words is a chunk as well.
 
     Null, empty and short texts stay as they are, and no row is dropped: a later copy of a whole text, such as a
     repeated row, is left with an empty text. Null ids come last. An empty table stays empty, and input columns with
     the names of the two added ones are replaced.
     """
-    if radius < 1:
-        raise ValueError("radius must be at least 1")
-    chunk_bytes = 2 * radius
-
-    def is_passage(data: Column, start: Column, end: Column) -> Column:
-        words = count_words(data, start - 2 * chunk_bytes, end + 2 * chunk_bytes, r"\S+")
-        return (end - start >= min_bytes) | (words >= passage_words)
-
+    if min(radius, min_bytes, passage_words) < 1:
+        raise ValueError("radius, min_bytes and passage_words must be at least 1")
     docs = with_row_key(docs)
-    # Words are counted once the runs have met their texts, which keeps the shuffled chunks narrow.
-    runs = _long_runs(_repeated_chunks(docs, radius), min(min_bytes, chunk_bytes))
-    marked = attach(docs, runs, "left").withColumn("removed_spans", spans_where("removed_spans", is_passage))
+    repeats = _repeated_chunks(docs, partial(digest_texts, radius=radius, min_bytes=min_bytes, words=passage_words))
+    runs = overlapping(repeats).agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    per_text = runs.groupBy(ROW).agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
+    spans = F.coalesce("removed_spans", F.array().cast(SPANS))
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    return cut_spans(marked.withColumn("removed_bytes", removed), "removed_spans")
+    marked = attach(docs, per_text, "left").withColumn("removed_spans", spans).withColumn("removed_bytes", removed)
+    return cut_spans(marked, "removed_spans")
 
 
-def _repeated_chunks(docs: DataFrame, radius: int) -> DataFrame:
+def _repeated_chunks(docs: DataFrame, digest: Callable) -> DataFrame:
     """The chunks that are not the first with their digest.
 
     A task settles the repeats within each batch itself, so even a chunk that stands in every document sends only
     one row per batch to its digest's group. The settled rows pass through the shuffle under keys of their own.
     """
     schema = f"{ROW} bigint, start int, end int, digest bigint"
-    chunks = docs.select(ROW, utf8().alias("text")).mapInArrow(partial(_chunk_batches, radius=radius), schema)
+    chunks = docs.select(ROW, utf8().alias("text")).mapInArrow(partial(_chunk_batches, digest_block=digest), schema)
     settled = F.col("digest").isNull()
     chunks = chunks.withColumns({"settled": settled, "digest": F.coalesce("digest", F.xxhash64(ROW, "start"))})
     copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("settled", ROW, "start"))
     return chunks.withColumn("copy_no", copy_no).where("settled OR copy_no > 1").select(ROW, "start", "end")
 
 
-def _long_runs(repeats: DataFrame, min_bytes: int) -> DataFrame:
-    in_text = Window.partitionBy(ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    fresh_bytes_before = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_text)
-    return (
-        repeats.withColumn("run", fresh_bytes_before)
-        .groupBy(ROW, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
-        .groupBy(ROW)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
-    )
-
-
-def _chunk_batches(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """A row per chunk. Its digest is null if an earlier chunk of the batch has the same."""
+def _chunk_batches(batches: Iterator[pa.RecordBatch], digest_block: Callable) -> Iterator[pa.RecordBatch]:
+    """A row per chunk that is the batch's first with its digest, and one without a digest per run of the others."""
+    names = [ROW, "start", "end", "digest"]
     for batch in batches:
         keys, texts = batch[ROW].to_numpy(), batch["text"]
         parts = []
         for rows in blocks(texts):
-            owner, *found = chunk_texts(texts[rows].to_pylist(), radius)
-            parts.append((keys[rows][owner], *found))
-        key, start, end, digest = map(np.concatenate, zip(*parts))
-        order = np.lexsort((key, digest))
-        later = np.zeros(len(key), bool)
-        later[order[1:]] = np.diff(digest[order]) == 0
-        yield pa.RecordBatch.from_pydict({ROW: key, "start": start, "end": end, "digest": pa.array(digest, mask=later)})
-
-
-def chunk_texts(texts: list[bytes], radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunks of some texts in order, as arrays of their text's number, byte range and 64-bit digest."""
-    margin = b" " * max(radius, GEAR_BITS)
-    data = margin.join([b"", *texts, b""]).translate(SPACED)
-    sizes = np.array([len(text) for text in texts], np.int64)
-    text_end = np.cumsum(sizes + len(margin))
-    text_start = text_end - sizes
-
-    peaks, level = _peaks(data, radius)
-    cut = np.zeros(len(data), bool)
-    cut[peaks] = cut[text_start[sizes > 0]] = True
-    firm = np.flatnonzero(cut)
-    last_firm = firm[np.searchsorted(firm, level, "right") - 1]
-    stride_start = level - (level - last_firm) % (2 * radius)
-    cut[level[(stride_start > last_firm) & (np.diff(stride_start, prepend=-1) > 0)]] = True
-
-    start = np.flatnonzero(cut)
-    owner = np.searchsorted(text_end, start, "right")
-    end = np.minimum(np.append(start, len(data))[1:], text_end[owner])
-    digests = b"".join([xxh3_64_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())])
-    start, end = ((edge - text_start[owner]).astype(np.int32) for edge in (start, end))
+            owner, *found = digest_block(texts[rows].to_pylist())
+            parts.append((owner + rows.start, *found))
+        owner, start, end, digest = map(np.concatenate, zip(*parts))
+        order = np.lexsort((keys[owner], digest))
+        first = np.ones(len(owner), bool)
+        first[order[1:]] = np.diff(digest[order]) != 0
+        yield pa.record_batch([keys[owner[first]], start[first], end[first], digest[first]], names=names)
+
+        owner, start, end = owner[~first], start[~first], end[~first]
+        reached = np.maximum.accumulate(owner << 32 | end)
+        runs = np.flatnonzero(owner << 32 | start > np.append(-1, reached)[:-1])
+        no_digests = pa.nulls(len(runs), pa.int64())
+        yield pa.record_batch([keys[owner[runs]], start[runs], np.maximum.reduceat(end, runs), no_digests], names=names)
+
+
+class Chunks:
+    """The chunks of some texts that are laid end to end in `data`: their `start` and `end` there, and their `owner`."""
+
+    def __init__(self, texts: list[bytes], radius: int) -> None:
+        margin = b" " * max(radius, GEAR_BITS)
+        self.data = margin.join([b"", *texts, b""]).translate(SPACED)
+        sizes = np.array([len(text) for text in texts], np.int64)
+        self.text_end = np.cumsum(sizes + len(margin))
+        self.text_start = self.text_end - sizes
+
+        peaks, level = _peaks(self.data, radius)
+        cut = np.zeros(len(self.data), bool)
+        cut[peaks] = cut[self.text_start[sizes > 0]] = True
+        firm = np.flatnonzero(cut)
+        last_firm = firm[np.searchsorted(firm, level, "right") - 1]
+        stride_start = level - (level - last_firm) % (2 * radius)
+        cut[level[(stride_start > last_firm) & (np.diff(stride_start, prepend=-1) > 0)]] = True
+
+        self.start = np.flatnonzero(cut)
+        self.owner = self.owner_of(self.start)
+        self.end = np.minimum(np.append(self.start, len(self.data))[1:], self.text_end[self.owner])
+
+    def owner_of(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds each of some places."""
+        return np.searchsorted(self.text_end, places, "right")
+
+
+def digest_texts(texts: list[bytes], radius: int, min_bytes: int, words: int) -> tuple[np.ndarray, ...]:
+    """The extended chunks of some texts in order, as arrays of their text's number, byte range and 64-bit digest."""
+    chunks = Chunks(texts, radius)
+    word_edges = np.flatnonzero(np.diff(np.frombuffer(chunks.data, np.uint8) == ord(" "))) + 1
+    word_start, word_end = word_edges[0::2], word_edges[1::2]
+
+    # A chunk goes on to the next space or cut. Those too near the end of their text are covered by one further chunk.
+    roomy = np.flatnonzero(chunks.start + min_bytes <= chunks.text_end[chunks.owner])
+    start, owner = chunks.start[roomy], chunks.owner[roomy]
+    next_cut = chunks.end[np.searchsorted(chunks.end, start + min_bytes)]
+    past_space = np.append(word_end + 1, len(chunks.data))[np.searchsorted(word_end + 1, start + min_bytes)]
+    extended = start, np.maximum(np.minimum(next_cut, past_space), chunks.end[roomy])
+    last = np.flatnonzero(np.diff(owner, append=-1))
+    tails = start[last], chunks.text_end[owner[last]]
+
+    # The first cut that two copies share is nearly always within six radii of their start.
+    run_end = word_end[words - 1 :]
+    run_start = word_start[: len(run_end)]
+    short = np.flatnonzero(run_end - run_start < min_bytes + 6 * radius)
+    short = short[run_end[short] <= chunks.text_end[chunks.owner_of(run_start[short])]]
+
+    start, end = map(np.concatenate, zip(extended, tails, (run_start[short], run_end[short])))
+    ranges = np.sort(start << 32 | end)
+    start, end = np.divmod(ranges[np.diff(ranges, prepend=-1) != 0], 1 << 32)
+    digests = b"".join([xxh3_64_digest(chunks.data[left:right]) for left, right in zip(start.tolist(), end.tolist())])
+    owner = chunks.owner_of(start)
+    start, end = ((edge - chunks.text_start[owner]).astype(np.int32) for edge in (start, end))
     return owner, start, end, np.frombuffer(digests, "<i8")
 
 

@@ -1,18 +1,20 @@
 """Chunking against a byte-by-byte version, and what deduplication removes and keeps."""
 
-from itertools import accumulate, groupby, pairwise
+import random
+import re
+from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketbars.llm.substrings import GEAR, chunk_texts, drop_repeated_passages
+from marketbars.llm.substrings import GEAR, Chunks, drop_repeated_passages
 from tests.llm.support import by_id, corpus, prose
 
 
 def chunks_of(*texts, radius=16):
-    found = [[] for _ in texts]
-    for owner, start, end, _ in zip(*chunk_texts(list(texts), radius)):
-        found[owner].append(texts[owner][start:end])
+    found, chunks = [[] for _ in texts], Chunks(list(texts), radius)
+    for owner, start, end in zip(chunks.owner, chunks.start, chunks.end):
+        found[owner].append(texts[owner][start - chunks.text_start[owner] : end - chunks.text_start[owner]])
     return found
 
 
@@ -62,20 +64,42 @@ def test_rewrapped_passages_and_runs_of_one_word_are_repeats_too(spark):
     assert found[:2] == [prose(1), ""] and found[3].count("so ") < 30
 
 
-def test_removal_agrees_with_a_single_pass_over_the_corpus(spark):
-    parts = [prose(seed, 60) for seed in range(12)] + ["電気通信".join(prose(99).split()), "la " * 400]
+def repeated_bytes(texts):
+    """Per text, the bytes in some 128 bytes or 50 words that came before, and those in some 51 words that did."""
+    seen, found = set(), []
+    for text in (text.encode().replace(b"\n", b" ") for text in texts):
+        words, marks = [word.span() for word in re.finditer(rb"\S+", text)], {}
+        windows = {128: [(start, start + 128) for start in range(len(text) - 127)]}
+        windows |= {n: [(first[0], last[1]) for first, last in zip(words, words[n - 1 :])] for n in (50, 51)}
+        for size, spans in windows.items():
+            marks[size] = set()
+            for start, end in spans:
+                marks[size].update(range(start, end) if (size, text[start:end]) in seen else ())
+                seen.add((size, text[start:end]))
+        found.append((marks[128] | marks[50], marks[51]))
+    return found
+
+
+def test_removal_agrees_with_comparing_every_window_of_the_corpus(spark):
+    dice = random.Random(0)
+    parts = [prose(seed, 60) for seed in range(10)] + ["電気通信".join(prose(99).split()), "la " * 400]
+    parts += [" ".join(dice.choices(signs, k=51)) for signs in ("01", "abcdefgh")]
     texts = ["\n".join(parts[number * step % 14] for step in (1, 3, 5, 3)) for number in range(20)] * 2
-    seen, expected = set(), []
-    for chunks in chunks_of(*(text.encode() for text in texts)):
-        marked = [((key := chunk.replace(b"\n", b" ")) in seen or bool(seen.add(key)), chunk) for chunk in chunks]
-        runs = [(old, b"".join(chunk for _, chunk in run)) for old, run in groupby(marked, lambda pair: pair[0])]
-        whole, edges = b"".join(chunks), pairwise(accumulate((len(run) for _, run in runs), initial=0))
-        nearby = [len(whole[max(start - 64, 0) : end + 64].split()) for start, end in edges]
-        least = [32 if words >= 50 else 128 for words in nearby]
-        expected.append(b"".join(run for (old, run), size in zip(runs, least) if not old or len(run) < size).decode())
-    found = by_id(drop_repeated_passages(corpus(spark, texts).repartition(3)), "text", "n_chars", "removed_bytes")
-    assert found == [(kept, len(kept), len(text.encode()) - len(kept.encode())) for kept, text in zip(expected, texts)]
-    assert expected[20:] == [""] * 20
+    texts += [f"{prose(200 + number, 9)} {part} {prose(300 + number, 9)}" for number, part in enumerate(parts)]
+    cleaned = drop_repeated_passages(corpus(spark, texts).repartition(3))
+    rows = by_id(cleaned, "text", "n_chars", "removed_bytes", "removed_spans")
+    for text, (kept, n_chars, count, spans), (allowed, due) in zip(texts, rows, repeated_bytes(texts)):
+        removed = {at for span in spans for at in range(*span)}
+        assert removed <= allowed and len(removed & due) >= 0.6 * len(due)
+        assert kept.encode() == bytes(code for at, code in enumerate(text.encode()) if at not in removed)
+        assert (n_chars, count) == (len(kept), len(removed))
+    assert [row[0] for row in rows[20:40]] == [""] * 20
+
+
+def test_tables_of_random_digits_share_many_small_chunks_but_stay_whole(spark):
+    dice = random.Random(1)
+    texts = ["\n".join(" ".join(dice.choices("01", k=20)) for _ in range(20)) for _ in range(300)]
+    assert by_id(drop_repeated_passages(corpus(spark, texts)), "text") == texts
 
 
 def test_a_passage_of_very_short_words_is_a_repeat_but_a_phrase_of_them_is_not(spark):
