@@ -4,7 +4,6 @@ Packing is best-fit decreasing for bins of variable size and cost (Crainic et al
 it exceeds the longest sequence (Ding et al., 2024).
 """
 
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -15,20 +14,19 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marketbars.llm.tables import ROW, with_row_key
 from marketbars.llm.texts import blocks, utf8
+from marketbars.llm.vocabulary import encode_whole
 
-_PIECES = f"{ROW} bigint, doc_id bigint, start int, length int, tokens binary"
+# The gap is for the type of the documents' ids.
+_PIECES = f"{ROW} bigint, doc_id %s, start int, length int, tokens binary"
 _SEQUENCES = (
     "sequence_id bigint, capacity int, n_tokens int, "
-    "doc_ids array<bigint>, starts array<int>, lengths array<int>, input_ids array<int>"
+    "doc_ids array<%s>, starts array<int>, lengths array<int>, input_ids array<int>"
 )
 
-# Stretches of at most 8,192 characters that end with a word where possible, which leaves the tokens as they would be
-# for the whole text. Merging bytes takes quadratic time in a longer run without a space.
-_STRETCH = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{8192}", re.DOTALL)
-
 
 def sequence_costs(*lengths: int, overhead: float = 128, attention_parity: float = 32_768) -> dict[int, float]:
     """The cost of training on one sequence of each length: a fixed overhead, one per token, and attention.
@@ -43,9 +41,9 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack all tokens of all documents into sequences whose lengths are the keys of `costs`.
 
-    Every document ends with the end-of-text token. A row of the result is one sequence: a unique `sequence_id`, its
-    `capacity`, its `n_tokens` unpadded `input_ids`, and for each piece in it the `doc_ids`, the `starts` (the piece's
-    first token in its document) and the `lengths`.
+    A document's tokens are those of its whole text, however long, and the end-of-text token. A row of the result is one
+    sequence: a unique `sequence_id`, its `capacity`, its `n_tokens` unpadded `input_ids`, and for each piece in it the
+    `doc_ids` (integers, or else strings), the `starts` (the piece's first token in its document) and the `lengths`.
 
     Pieces are dealt by hash into groups of about `group_bytes` of text, which are packed independently. That is one
     shuffle; neither a large source nor a very long document makes a group larger.
@@ -55,14 +53,17 @@ def pack_sequences(
     """
     if not costs or min(costs) < 1:
         raise ValueError("give at least one sequence length, and only positive ones")
-    docs = with_row_key(docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")))
+    id_type = "bigint" if isinstance(docs.select("doc_id").schema[0].dataType, IntegralType) else "string"
+    docs = with_row_key(docs.select(F.col("doc_id").cast(id_type), utf8().alias("text")))
     bytes_per_row = 64
     total_bytes = docs.agg(F.sum(F.length("text").cast("bigint") + bytes_per_row)).first()[0] or 0
     token_type = np.min_scalar_type(tokenizer.max_token_value)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    pieces = docs.mapInArrow(partial(_tokenise, tokenizer=shared, longest=max(costs), token_type=token_type), _PIECES)
+    tokenise = partial(_tokenise, tokenizer=shared, longest=max(costs), token_type=token_type)
+    pieces = docs.mapInArrow(tokenise, _PIECES % id_type)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(ROW, "start"), F.lit(total_bytes // group_bytes + 1)))
-    return grouped.groupBy("group").applyInArrow(lambda group: _pack_group(group, costs, token_type), _SEQUENCES)
+    sequences = _SEQUENCES % id_type
+    return grouped.groupBy("group").applyInArrow(lambda group: _pack_group(group, costs, token_type), sequences)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:
@@ -93,19 +94,17 @@ def _tokenise(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, longest: int, token_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     encoding = tokenizer.value
-    schema = pa.schema(
-        {ROW: pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "tokens": pa.binary()}
-    )
+    fields = {"start": pa.int32(), "length": pa.int32(), "tokens": pa.binary()}
 
     def pieces(doc: dict) -> Iterator[dict]:
-        stretches = _STRETCH.findall(doc["text"].decode(errors="replace"))
-        encoded = (encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches)
-        tokens = np.concatenate([*encoded, [encoding.eot_token]], dtype=token_type, casting="unsafe")
+        encoded = encode_whole(encoding, doc["text"].decode(errors="replace"))
+        tokens = np.concatenate([encoded, [encoding.eot_token]], dtype=token_type, casting="unsafe")
         for start in range(0, len(tokens), longest):
             piece = tokens[start : start + longest]
             yield doc | {"start": start, "length": len(piece), "tokens": piece.tobytes()}
 
     for batch in batches:
+        schema = pa.schema({ROW: pa.int64(), "doc_id": batch["doc_id"].type} | fields)
         for rows in blocks(batch["text"]):
             found = [piece for doc in batch[rows].to_pylist() for piece in pieces(doc)]
             yield pa.RecordBatch.from_pylist(found, schema=schema)

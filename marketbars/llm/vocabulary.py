@@ -2,8 +2,11 @@
 
 import base64
 import os
+import re
 from pathlib import Path
 
+import numpy as np
+import regex
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -11,6 +14,10 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer takes quadratic time within one word or one run of white space, so it gets none that is much longer.
+_STRETCH = 512
+_LONG_RUN = re.compile(rf"(?<!\S)\S{{{16 * _STRETCH}}}|(?<!\s)\s{{{16 * _STRETCH}}}")
+
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Each token's id. Without a path, `DEFAULT_FILE` is read from the folder that `TOKENIZER_DIR` names."""
@@ -31,3 +38,26 @@ def load_dictionary(path: str | None = None) -> frozenset[str]:
     """The vocabulary's tokens that start a word and have three or more ASCII letters, in lower case."""
     words = (token[1:] for token in read_ranks(path) if token.startswith(b" "))
     return frozenset(word.decode().lower() for word in words if len(word) >= 3 and word.isalpha())
+
+
+def encode_whole(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ordinary tokens of a text, in time that stays linear even if it is one enormous word."""
+    if len(text) < 16 * _STRETCH or not _LONG_RUN.search(text):
+        return tokenizer.encode_to_numpy(text, disallowed_special=())
+    words = (found[0].encode() for found in regex.finditer(tokenizer._pat_str, text))
+    return np.fromiter((token for word in words for token in _merge_in_stretches(tokenizer, word)), np.uint32)
+
+
+def _merge_in_stretches(tokenizer: tiktoken.Encoding, word: bytes, stretch: int = _STRETCH) -> list[int]:
+    """The tokens of one word.
+
+    Tokens are a word's encoding exactly if each two neighbours are the encoding of their own bytes (van Antwerpen and
+    Neubeck, 2024). So where that fails at a seam, tokens are handed on to the next stretch until it holds.
+    """
+    merge, tokens = tokenizer._encode_single_piece, []
+    for start in range(0, len(word), stretch):
+        further = merge(ahead := word[start : start + stretch])
+        while tokens and merge(tokenizer.decode_bytes(seam := [tokens[-1], further[0]])) != seam:
+            further = merge(ahead := tokenizer.decode_single_token_bytes(tokens.pop()) + ahead)
+        tokens += further
+    return tokens

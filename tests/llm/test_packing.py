@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from marketbars.llm import queries
 from marketbars.llm.packing import best_fit, pack_sequences, sequence_costs
+from marketbars.llm.vocabulary import _merge_in_stretches, encode_whole
 from tests.llm.support import corpus, prose
-from tests.support import values
+from tests.support import frame, values
 
 # Per token, size 10 is the cheapest.
 COSTS = {4: 6, 10: 11, 16: 20}
@@ -47,13 +48,29 @@ def test_documents_can_be_put_together_again_from_their_sequences(spark, tokeniz
             pieces[doc_id][start] = [next(tokens) for _ in range(length)]
     whole = [[token for _, piece in sorted(pieces[doc_id].items()) for token in piece] for doc_id in range(len(texts))]
     assert list(map(tokenizer.decode, whole)) == [f"{text or ''}<|endoftext|>" for text in texts]
-    assert [tokens[:-1] for tokens in whole[:-1]] == [tokenizer.encode_ordinary(text or "") for text in texts[:-1]]
+    assert [tokens[:-1] for tokens in whole] == [tokenizer.encode_ordinary(text or "") for text in texts]
     assert all(start % 1024 == 0 for own in pieces.values() for start in own)
     assert len({row.sequence_id for row in rows}) == len(rows) and len({row.sequence_id >> 32 for row in rows}) > 3
     again = pack_sequences(corpus(spark, texts).repartition(3), tokenizer, costs, group_bytes=30_000)
     assert values(again) == sorted(map(tuple, rows))
 
 
+def test_long_texts_without_spaces_get_the_tokens_of_the_whole(tokenizer):
+    endless = prose(2, 4000).replace(" ", "")
+    for text in ("international\n" * 2000, f"It's {endless}'s end.  \n", "7" * 9001 + " \n" * 5000 + "=" * 9000):
+        assert encode_whole(tokenizer, text).tolist() == tokenizer.encode_ordinary(text)
+
+
+@given(st.lists(st.sampled_from(["inter", "nation", "al", "a", "aaaa", "é", "電"]), min_size=1), st.integers(1, 9))
+def test_a_word_has_the_same_tokens_however_it_is_cut_into_stretches(tokenizer, parts, stretch):
+    assert _merge_in_stretches(tokenizer, "".join(parts).encode(), stretch) == tokenizer.encode_ordinary("".join(parts))
+
+
+def test_documents_with_strings_for_ids_are_packed_under_them(spark, tokenizer):
+    docs = frame(spark, "doc_id string, text string", [("page/b", "two words"), ("page/a", None)])
+    assert values(pack_sequences(docs, tokenizer, {8: 1}), "doc_ids", "lengths") == [(["page/b", "page/a"], [3, 1])]
+
+
 def test_the_job_pads_under_one_percent(spark, data_dir):
     measures = "sum(n_tokens) / sum(capacity) > 0.99", "count(DISTINCT capacity) > 2"
     assert values(queries.packed_sequences(spark, data_dir), *measures) == [(True, True)]
