@@ -39,15 +39,18 @@ def family_of(identifier: str) -> str | None:
     return found and found[1]
 
 
-def to_postfix(expression: str) -> list[str]:
+def to_postfix(expression: str, *, text_may_follow: bool = False) -> list[str]:
     """The lower-case tokens of an expression in postfix order, by the shunting-yard algorithm.
 
-    WITH binds tighter than AND, and AND tighter than OR. Raises ValueError if the expression is malformed.
+    WITH binds tighter than AND, and AND tighter than OR. Raises ValueError if the expression is malformed. Where
+    `text_may_follow`, a complete expression ends before a word that is neither an operator nor a known licence.
     """
     output, waiting, previous = [], [], "("
     for token in _TOKEN.findall(expression.lower()):
         wants_operand = previous == "(" or previous in _PRECEDENCE
         if wants_operand == (token == ")" or token in _PRECEDENCE):
+            if text_may_follow and not wants_operand and "(" not in waiting and not family_of(token):
+                break
             raise ValueError(f"misplaced {token!r}")
         if (previous, token) in ((")", "with"), ("with", "(")) or token == "with" and waiting[-1:] == ["with"]:
             raise ValueError("WITH joins one licence to one exception")

@@ -44,13 +44,8 @@ MORE_PHRASES = {
     "bsd license": "bsd",
     "redistribution and use in source and binary forms": "bsd",
     "isc license": "isc",
-    "cc by sa": "cc-by-sa",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons by": "cc-by",
     "cc0 1 0": "cc0",
     "released into the public domain": "public-domain",
     "all rights reserved": "proprietary",
@@ -59,17 +54,31 @@ MORE_PHRASES = {
     "todos los derechos reservados": "proprietary",
 }
 
+# The conditions that may follow the name of an attribution licence, strictest first, with the label that each gives.
+CONDITIONS = {
+    "cc-by-nc": "nc|non ?commercial",
+    "cc-by-nd": "nd|no ?deriv[a-z]*(?: works)?",
+    "cc-by-sa": "sa|share ?alike",
+}
+
 TAG = "spdx license identifier"
 
 # How sure each kind of evidence makes it that the document itself is licensed: an SPDX tag, a phrase that follows
-# "under" or "subject to" or is a whole sentence, a bare name, and a tag whose expression does not parse.
-CONFIDENCE = {"tag": 1.0, "notice": 0.9, "mention": 0.6, "broken_tag": 0.3}
+# "under" or "subject to" or is a whole sentence, a bare name, a tag that does not parse, and a negated phrase.
+CONFIDENCE = {"tag": 1.0, "notice": 0.9, "mention": 0.6, "broken_tag": 0.3, "denial": 0.0}
 
 _FOUND = (
     "n_words bigint, matches array<struct<word:bigint,phrase:string,label:string,kind:string>>, "
     "terms string, licenses array<string>, score double"
 )
 _CUE = re.compile(r" (?:under|subject to) (?:\S+ ){0,4}\Z")
+_NEGATION = re.compile(
+    r" (?:not|never|no longer|neither|nor|(?:is|are|was)n(?: |[^ -~]+)t) (?:(?:a|an|available|be|been|by|covered"
+    r"|distributed|licen[cs]ed|of|offered|published|released|subject|terms|the|to|under) ){0,7}\Z"
+)
+_ALSO = re.compile(r" (?:or|and) (?:under )?(?:the )?")
+# Version numbers and dashes may stand between the conditions.
+_CONDITIONS = re.compile(rf"(?:(?: [^a-z ]+){{0,3}} (?:{'|'.join(CONDITIONS.values())})(?= ))++")
 _CHOICE = re.compile(r"(?: \S+){0,4} or(?! later| any later| at your option any later)(?: \S+){0,4} ")
 _TAG_VALUE = re.compile(rb"[ \t]*:[ \t]*([\w .:+()\t-]*)")
 
@@ -79,6 +88,7 @@ class _Hit(NamedTuple):
     end: int
     word: int
     phrase: str
+    label: str | None
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -86,8 +96,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     One Aho-Corasick pass over the words of a text (runs of ASCII letters and digits and of other than ASCII characters,
     with A-Z in lower case) finds every phrase and SPDX tag. Tags decide where there are any that parse. Otherwise the
-    phrases are read as an expression, joined by OR where the text says so and else by AND; a reservation of rights
-    counts only if nothing grants any.
+    phrases are read as an expression, joined by OR where the text says so and else by AND. A negated phrase grants
+    nothing, and a reservation of rights gives way only to a notice, not to a bare name.
 
     Adds `n_words`; `matches`, each with the number of its first `word`, its `phrase`, `label` and `kind`; the easiest
     `terms` on offer and the `licenses` that offer them; and `score`, the `CONFIDENCE` of the best evidence.
@@ -103,10 +113,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def keep_licensed(docs: DataFrame, strictest: str = "permissive", *, keep_unmarked: bool = True) -> DataFrame:
-    """The documents that are offered on terms up to `strictest`, with their columns as they are."""
+    """The documents that are offered on terms up to `strictest`, with their columns as they are.
+
+    A document is unmarked if it has no evidence at all, as with a null or empty text; one with a broken tag is not. An
+    empty table stays empty, and other columns pass through whatever their names.
+    """
     accepted = F.col("terms").isin(*TERMS[: TERMS.index(strictest) + 1])
     scanned = scan_licenses(docs.select(F.struct("*").alias("document"), "text"))
-    return scanned.where(F.coalesce(accepted, F.lit(keep_unmarked))).select("document.*")
+    return scanned.where(F.coalesce(accepted, F.lit(keep_unmarked) & (F.col("score") == 0))).select("document.*")
 
 
 def _scan(text: bytes, automaton: ahocorasick.Automaton) -> dict:
@@ -121,7 +135,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> dict:
     tag_ends = (found.end() for found in re.finditer(rb"(?<![^ ])spdx +license +identifier(?![^ ])", folded))
     for hit, end in zip([hit for hit in hits if hit.phrase == TAG], tag_ends):
         try:
-            postfix = to_postfix(_tag_expression(text, end))
+            postfix = to_postfix(_tag_expression(text, end), text_may_follow=True)
         except ValueError:
             matches.append((hit.word, TAG, None, "broken_tag"))
         else:
@@ -129,12 +143,10 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> dict:
             labels = sorted(set(map(family_of, postfix)) - {None}) or ["unknown"]
             matches += [(hit.word, TAG, label, "tag") for label in labels]
 
-    phrases = [hit for hit in hits if hit.phrase != TAG]
-    for hit in phrases:
-        is_notice = hit.phrase.count(" ") >= 6 or _CUE.search(line[max(hit.start - 64, 0) : hit.start])
-        matches.append((hit.word, hit.phrase, _label(hit), "notice" if is_notice else "mention"))
-    if phrases and not grants:
-        grants.append(evaluate(to_postfix(_phrase_expression(line, phrases))))
+    phrases = dict(_with_kinds(line, [hit for hit in hits if hit.phrase != TAG]))
+    matches += [(hit.word, hit.phrase, hit.label, kind) for hit, kind in phrases.items()]
+    if not grants and (expression := _phrase_expression(line, phrases)):
+        grants.append(evaluate(to_postfix(expression)))
 
     grant = reduce(both, grants) if grants else None
     return {
@@ -151,11 +163,26 @@ def _hits(line: str, automaton: ahocorasick.Automaton) -> Iterator[_Hit]:
     spaces, counted = 0, 0
     for start, end, phrase in sorted((end - len(phrase.encode()), end, phrase) for end, phrase in automaton.iter(line)):
         spaces, counted = spaces + line.count(" ", counted, start), start
-        yield _Hit(start, end, spaces - 1, phrase)
+        hit = _Hit(start, end, spaces - 1, phrase, BASE_PHRASES.get(phrase) or MORE_PHRASES.get(phrase))
+        yield hit
+        if hit.label == "cc-by" and (tail := _CONDITIONS.match(line, end)):
+            label = next(label for label, words in CONDITIONS.items() if re.search(f" (?:{words})", tail[0]))
+            whole = line[start : tail.end()].encode("latin-1").decode(errors="replace")
+            yield hit._replace(end=tail.end(), phrase=whole, label=label)
 
 
-def _label(hit: _Hit) -> str:
-    return BASE_PHRASES.get(hit.phrase) or MORE_PHRASES[hit.phrase]
+def _with_kinds(line: str, phrases: list[_Hit]) -> Iterator[tuple[_Hit, str]]:
+    denied_until = None
+    for hit in phrases:
+        before = line[max(hit.start - 80, 0) : hit.start]
+        if _NEGATION.search(before) or denied_until and _ALSO.fullmatch(line, denied_until, hit.start):
+            denied_until = hit.end
+            yield hit, "denial"
+        elif denied_until and hit.start < denied_until:
+            yield hit, "denial"
+        else:
+            is_sentence = hit.phrase in MORE_PHRASES and hit.phrase.count(" ") >= 6
+            yield hit, "notice" if is_sentence or _CUE.search(before) else "mention"
 
 
 def _tag_expression(text: bytes, tag_end: int) -> str:
@@ -164,10 +191,12 @@ def _tag_expression(text: bytes, tag_end: int) -> str:
     return found[1].decode().rstrip(" \t.-") if found else ""
 
 
-def _phrase_expression(line: str, phrases: list[_Hit]) -> str:
-    longest = {hit.start: hit for hit in phrases}.values()
-    granting = [hit for hit in longest if _label(hit) != "proprietary"] or phrases[:1]
-    tokens = [_label(granting[0])]
+def _phrase_expression(line: str, phrases: dict[_Hit, str]) -> str:
+    longest = {hit.start: hit for hit, kind in phrases.items() if kind != "denial"}.values()
+    granting = [hit for hit in longest if hit.label != "proprietary"]
+    if len(granting) < len(longest) and not any(phrases[hit] == "notice" for hit in granting):
+        return "proprietary"
+    tokens = [hit.label for hit in granting[:1]]
     for before, hit in pairwise(granting):
-        tokens += "or" if _CHOICE.fullmatch(line, before.end, hit.start) else "and", _label(hit)
+        tokens += "or" if _CHOICE.fullmatch(line, before.end, hit.start) else "and", hit.label
     return " ".join(tokens)

@@ -65,6 +65,26 @@ def test_documents_get_their_terms_and_a_confidence(spark):
     assert by_id(keep_licensed(docs, "weak-copyleft", keep_unmarked=False), "doc_id") == [0, 1, 3, 5]
 
 
+def test_conditions_negations_and_reservations_are_not_taken_for_permission(spark):
+    cases = [
+        ("Creative Commons Attribution-NoDerivs 3.0", "restricted"),
+        ("Creative Commons Attribution-Share Alike 3.0", "copyleft"),
+        ("Creative Commons Attribution Non-Commercial", "restricted"),
+        ("Creative Commons Attribution 4.0 – ShareAlike – NonCommercial", "restricted"),
+        ("Creative Commons Attribution-No Derivative Works", "restricted"),
+        ("All rights reserved. Sent to you in cc by mistake.", "restricted"),
+        ("This is not under the MIT License. All rights reserved.", "restricted"),
+        ("It isn’t covered by the MIT License or the Apache License, but by the GNU GPL.", "copyleft"),
+        ("SPDX-License-Identifier: GPL-3.0-only Copyright 2020 Acme", "copyleft"),
+        ("SPDX-License-Identifier: MIT GPL-3.0", None),
+        ("Not under CC BY-SA", None),
+        ("Under CC BY; sandwiches are not included. All rights reserved.", "permissive"),
+    ]
+    docs = corpus(spark, [text for text, _ in cases])
+    assert by_id(scan_licenses(docs), "text", "terms") == cases
+    assert by_id(keep_licensed(docs), "doc_id") == [10, 11]
+
+
 def test_overlapping_and_adjacent_phrases_are_all_found_at_their_words(spark):
     (matches,) = by_id(scan_licenses(corpus(spark, ["é -- cc by cc by sa"])), "matches")
     assert [(match.word, match.label) for match in matches] == [(1, "cc-by"), (3, "cc-by"), (3, "cc-by-sa")]
