@@ -5,54 +5,57 @@ seats them around rings, and a value's surrogate is the value on the next seat.
 different values get different ones, and a value gets the same one in every document, without a table of all values.
 
 A surrogate might still be someone's real value elsewhere in the corpus. A join over all seats finds such collisions,
-and those values move on to the next seat that is neither real nor given away. Only seats are shuffled or saved for
-this, never the values.
+and those values are matched, rank by rank, to the seats that are neither real nor given away. Only seats are shuffled
+or saved for this, never the values.
 """
 
 import math
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from hashlib import sha256, shake_256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.pii_entities import GIVEN_NAMES, Entity, detect, name_pools
+from marketbars.llm.person_names import learn_given_names, name_pools
+from marketbars.llm.pii_entities import Entity, detect
 from marketbars.llm.tables import ROW, attach, save, with_row_key
 from marketbars.llm.texts import REWRITTEN, annotate, replace_texts, splice
+from marketbars.operators.blocks import with_places
 
 MAX_RING_SIZE = 1 << 60
 FEISTEL_PASSES = 10
 
+_SEATS_PER_ROW = 4096
 _REDRAWS = "_marketbars_redraws"
 _SEATS = "seats array<struct<ring:bigint,seat:bigint,size:bigint>>"
-_ENTITY = "struct<kind:string,start:int,end:int,surrogate:string>"
+_ENTITY = "struct<kind:string,start:int,end:int,surrogate:string,real_elsewhere:boolean>"
 _REPLACED = f"{REWRITTEN} string, n_entities int, entities array<{_ENTITY}>"
 
 
-def replace_personal_data(
-    docs: DataFrame, key: str, *, given_names: Mapping[str, str] = GIVEN_NAMES, max_draws: int = 6
-) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, *, given_names: Mapping[str, str] | None = None) -> DataFrame:
     """Replace names, street, e-mail and IP addresses, and phone, card, account and social security numbers.
 
     Surrogates keep gender, script, case and punctuation, and valid checksums stay valid. Adds `n_entities` and
     `entities`, each with its `kind`, its `start` and `end` in characters of the input, and its `surrogate`. Whoever has
-    `key` can undo the replacement. `given_names` lists the names to look for, by script and gender.
+    `key` can undo the replacement. `given_names` lists given names by script and gender; by default they are those of
+    `learn_given_names`. Any other word of a name is exchanged letter by letter.
 
-    Where nearly all values of a format are real, as with common given names, `max_draws` seats may all be taken. Such
-    a value keeps its first surrogate, which is real elsewhere but still no other value's surrogate.
+    No surrogate is a real value of the corpus while its format has a free one. If over half of a format's values are
+    real, as with common given names, some must be: they are marked `real_elsewhere`, and are still all different.
 
-    A text without entities, such as a null or empty one, stays as it is. Repeated rows and rows without an id are
-    treated like any other. An empty table stays empty. Input columns with the names of the added ones are replaced.
+    A text without entities, such as a null or empty one, stays as it is. An e-mail address is replaced whole however
+    long it is. Repeated rows and rows without an id are treated like any other. An empty table stays empty. Input
+    columns with the names of the added ones are replaced.
     """
-    if not key or max_draws < 1:
-        raise ValueError("give a key, and allow at least one draw")
-    secret, pools = sha256(key.encode()).digest(), name_pools(given_names)
+    if not key:
+        raise ValueError("a key is required")
+    secret, pools = sha256(key.encode()).digest(), name_pools(given_names or learn_given_names(docs))
     docs = with_row_key(docs)
     seated = annotate(docs.select(ROW, "text"), partial(_list_seats, secret, pools), _SEATS)
     mentions = save(seated.select(ROW, F.inline("seats")))
     redraws = (
-        mentions.join(_resolve_collisions(mentions, max_draws), ["ring", "seat"])
+        mentions.join(_resolve_collisions(mentions), ["ring", "seat"])
         .groupBy(ROW)
         .agg(F.collect_list(F.array("ring", "seat", "step")).alias(_REDRAWS))
     )
@@ -61,23 +64,25 @@ def replace_personal_data(
     return replace_texts(replaced, F.col(REWRITTEN)).drop(_REDRAWS)
 
 
-def _resolve_collisions(mentions: DataFrame, max_draws: int) -> DataFrame:
-    """The `ring`, `seat` and `step` of the values whose surrogate lies more than one seat on.
-
-    All values take the same step at a time, so those that draw together never draw the same seat.
-    """
-    waiting = mentions.select("ring", "seat", "size").distinct()
-    taken = waiting.select("ring", F.col("seat").alias("target"))
-    settled = []
-    for step in range(1, max_draws + 1):
-        aiming = waiting.withColumns({"step": F.lit(step), "target": (F.col("seat") + step) % F.col("size")})
-        drawn = save(aiming.join(taken.withColumn("collides", F.lit(True)), ["ring", "target"], "left"))
-        settled.append(drawn.where("collides IS NULL"))
-        taken = taken.union(settled[-1].select("ring", "target"))
-        waiting = drawn.where("collides").select("ring", "seat", "size")
-        if waiting.isEmpty():
-            break
-    return reduce(DataFrame.union, settled).where("step > 1").select("ring", "seat", "step")
+def _resolve_collisions(mentions: DataFrame) -> DataFrame:
+    """The `ring` and `seat` of the values whose next seat is real, and the `step` to a free one; 1 if none is left."""
+    real = mentions.select("ring", "seat", "size").distinct()
+    occupied = real.selectExpr("ring", "seat AS target", "true AS collides")
+    aimed = save(real.withColumn("target", F.expr("(seat + 1) % size")).join(occupied, ["ring", "target"], "left"))
+    waiting = aimed.where("collides").select("ring", "seat", "size")
+    if waiting.isEmpty():
+        return waiting.selectExpr("ring", "seat", "1L AS step")
+
+    # Each value takes up two seats at most. So twice as many seats as a ring has values hold enough free ones.
+    needs = aimed.groupBy("ring").agg(F.expr("least(2 * count(*), max(size)) AS seats"), F.expr("any(collides) AS due"))
+    stretches = needs.where("due").selectExpr("*", f"explode(sequence(0L, seats - 1, {_SEATS_PER_ROW}L)) AS first")
+    offered = stretches.repartition("ring", "first").selectExpr(
+        "ring", f"explode(sequence(first, least(first + {_SEATS_PER_ROW}, seats) - 1)) AS target"
+    )
+    free = offered.join(aimed.selectExpr("ring", "explode(array(seat, target)) AS target"), ["ring", "target"], "anti")
+    free_in_order = with_places(save(free), ["ring"], ["target"])
+    matched = with_places(waiting, ["ring"], ["seat"]).join(free_in_order, ["ring", "place"], "left")
+    return save(matched.selectExpr("ring", "seat", "coalesce(pmod(target - seat, size), 1) AS step"))
 
 
 class _Seating:
@@ -117,9 +122,19 @@ class _Seating:
         return int.from_bytes(digest) % (1 << bits)
 
 
+def surrogate_of(secret: bytes, entity: Entity, steps: Mapping[tuple[int, int], int]) -> tuple[str, bool]:
+    """An entity's surrogate, given the `steps` of the seats that collided, and whether it may be real elsewhere."""
+    seating = _Seating(secret, entity)
+    step = steps.get((seating.ring, seating.seat))
+    parts = [(part, *surrogate_of(secret, part, steps)) for part in entity.parts]
+    written = splice(seating.surrogate(step or 1), ((part.start, part.end, surrogate) for part, surrogate, _ in parts))
+    return written, step == 1 and all(is_real for *_, is_real in parts)
+
+
 def _list_seats(secret: bytes, pools: Mapping, texts: list[bytes]) -> dict:
     def seats(text: bytes) -> list[tuple[int, int, int]]:
-        seatings = (_Seating(secret, entity) for entity in detect(text.decode(errors="replace"), pools))
+        entities = detect(text.decode(errors="replace"), pools)
+        seatings = (_Seating(secret, each) for entity in entities for each in (entity, *entity.parts))
         return sorted({(seating.ring, seating.seat, seating.size) for seating in seatings})
 
     return {"seats": list(map(seats, texts))}
@@ -128,12 +143,8 @@ def _list_seats(secret: bytes, pools: Mapping, texts: list[bytes]) -> dict:
 def _replace(secret: bytes, pools: Mapping, texts: list[bytes], redraws: list[list | None]) -> list[dict]:
     rows = []
     for encoded, moved in zip(texts, redraws):
-        text, entities = encoded.decode(errors="replace"), []
-        steps = {(ring, seat): step for ring, seat, step in moved or ()}
-        for entity in detect(text, pools):
-            seating = _Seating(secret, entity)
-            surrogate = seating.surrogate(steps.get((seating.ring, seating.seat), 1))
-            entities.append((entity.kind, entity.start, entity.end, surrogate))
-        rewritten = splice(text, (edit for _, *edit in entities)) if entities else None
+        text, steps = encoded.decode(errors="replace"), {(ring, seat): step for ring, seat, step in moved or ()}
+        entities = [(own.kind, own.start, own.end, *surrogate_of(secret, own, steps)) for own in detect(text, pools)]
+        rewritten = splice(text, (edit for _, *edit, _ in entities)) if entities else None
         rows.append({REWRITTEN: rewritten, "n_entities": len(entities), "entities": entities})
     return rows

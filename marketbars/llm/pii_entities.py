@@ -1,8 +1,8 @@
 """Detect personal data in a text, and describe each entity as symbols that may be exchanged for others of their kind.
 
-Names are found in Latin, Cyrillic and Greek script, where a known given name or a title precedes a capitalised word.
-Every other mention of those words in the same text is then an entity too. Street addresses are found in their English,
-French, German and Spanish forms, where a house number stands beside a word for a street.
+Names are found as `person_names` says, and every other mention of their words in the same text is an entity too. The
+words of an e-mail address are exchanged as if they were names, so that it goes on matching its owner. Street addresses
+are found in their English, French, German and Spanish forms, where a house number stands beside a word for a street.
 """
 
 import ipaddress
@@ -15,20 +15,7 @@ from typing import NamedTuple
 
 import regex
 
-# Common given names by script and gender. A name is only ever exchanged for another of its line.
-GIVEN_NAMES = {
-    "latin female": "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
-    "Jennifer Julia Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan",
-    "latin male": "Andreas Antonio Bob Carlos Charles Daniel David François Hans Jacques James Javier John José Juan "
-    "Jürgen Klaus Luis Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang",
-    "cyrillic female": "Анастасия Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна Юлия",
-    "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Олег Павел Сергей",
-    "greek female": "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    "greek male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-
-# Forms of address that a name follows.
-TITLES = frozenset("Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split())
+from marketbars.llm.person_names import NAME_WORD, Pool, name_words
 
 # Endings that give a surname its gender. They are kept.
 GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин όπουλος οπούλου άκης άκη ίδης ίδου ová ska ski".split()
@@ -44,10 +31,11 @@ CHARACTER_GROUPS = (
 
 # In scripts without spaces, an address must not swallow the sentence around it.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+_LOCAL = rf"(?:[^\W{_UNSPACED}]|[.+-])"
 _SHAPES = {
     "email": (
-        rf"(?:(?:[^\W{_UNSPACED}]|[.+-]){{1,64}}+|[{_UNSPACED}]{{1,4}})"
-        r"@(?:[^\W_][\w-]{0,62}+\.){1,8}(?:[A-Za-z]{2,24}|\p{L}{2,24})"
+        rf"(?:(?:(?<!{_LOCAL})|\G){_LOCAL}++|[{_UNSPACED}]{{1,4}})"
+        r"@(?:[^\W_][\w-]{0,62}+\.){1,126}(?:[A-Za-z]{2,24}|\p{L}{2,24})"
     ),
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ipv6": r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
@@ -60,14 +48,18 @@ _SHAPES = {
     "phone": (
         r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}\b"
         r"|(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?<!\))\b"
+        # Forms that are only spaced, and national ones with a leading zero; but no stretch of a row of numbers.
+        r"|(?<![\w+]|[0-9][ .,-])(?:[2-9][0-9]{2} [0-9]{3} [0-9]{4}|0[1-9](?:[ .][0-9]{2}){4}"
+        r"|(?:0[1-9][0-9]{1,3}|\(0[1-9][0-9]{0,3}\))[ /-][0-9]{3,4}[ -]?[0-9]{3,4})\b(?![ .,-][0-9])"
     ),
 }
 _STRUCTURED = regex.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items()))
 _MARKS = bytes(ord("!" if sign in "@:0123456789" else " " if sign.isspace() else "x") for sign in map(chr, range(256)))
 _LONGEST_SPACED = 64
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,39}"
-_NAME_PAIR = regex.compile(rf"\b(\p{{Lu}}\p{{Ll}}+)(\.?) (?=({_NAME})(?:([ -])({_NAME}))?\b)")
-_NAME_WORD = regex.compile(rf"\b{_NAME}\b")
+# The parts of an e-mail address that are exchanged on their own: its words, or all pieces of one that is too long.
+_LONGEST_LOCAL_PART = 64
+_LOCAL_WORD = regex.compile(r"\p{L}{3,}")
+_LOCAL_PIECE = regex.compile(r"\p{L}{1,40}|\p{N}{1,40}")
 # The groups named `own` tell one address from another. The word for the kind of street stays.
 _HOUSE = r"(?P<own>[1-9][0-9]{0,4}[A-Za-z]?)"
 _STREET = r"(?P<own>\p{Lu}\p{Ll}{1,23})(?:[ -](?P<own>\p{Lu}\p{Ll}{1,23})){0,2}"
@@ -89,6 +81,7 @@ class Entity(NamedTuple):
     """A mention of personal data. Mentions of one thing have equal `symbols`, however they are cased or spaced.
 
     Each symbol is from the alphabet at its place. `render` writes other such symbols the way this mention is written.
+    It leaves the `parts` alone, which are entities of their own, placed from this one's start.
     """
 
     start: int
@@ -97,20 +90,14 @@ class Entity(NamedTuple):
     symbols: list[str]
     alphabets: list[Sequence[str]]
     render: Callable[[list[str]], str]
+    parts: Sequence["Entity"] = ()
 
 
-def name_pools(given_names: Mapping[str, str] = GIVEN_NAMES) -> dict[str, tuple[str, ...]]:
-    """For each given name, the names of its script and gender."""
-    pools = [tuple(names.split()) for names in given_names.values()]
-    by_name = {name: pool for pool in pools for name in pool}
-    if len(by_name) < sum(map(len, pools)) or any(len(pool) < 2 for pool in pools):
-        raise ValueError("each given name must be listed once, among at least one other")
-    return by_name
-
-
-def detect(text: str, pools: Mapping[str, tuple[str, ...]]) -> list[Entity]:
+def detect(text: str, pools: Mapping[str, Pool]) -> list[Entity]:
     """The entities of a text, in order and without overlaps."""
-    return _with_free(_with_free(list(_structured(text)), _street_addresses(text)), _names(text, pools))
+    shaped = list(_structured(text, pools))
+    in_addresses = {text[own.start + part.start : own.start + part.end].lower() for own in shaped for part in own.parts}
+    return _with_free(_with_free(shaped, _street_addresses(text)), _names(text, pools, in_addresses))
 
 
 def _with_free(found: list[Entity], weaker: Iterable[Entity]) -> list[Entity]:
@@ -124,7 +111,7 @@ def _with_free(found: list[Entity], weaker: Iterable[Entity]) -> list[Entity]:
     return sorted([*found, *filter(is_free, weaker)], key=lambda entity: entity.start)
 
 
-def _structured(text: str) -> Iterator[Entity]:
+def _structured(text: str, pools: Mapping[str, Pool]) -> Iterator[Entity]:
     """The entities of a fixed shape. Each starts in a word with a digit, `@` or `:`, so only those words are tried."""
     marks, done = text.encode("ascii", "replace").translate(_MARKS) + b" ", 0
     while (marked := marks.find(b"!", done)) >= 0:
@@ -133,17 +120,21 @@ def _structured(text: str) -> Iterator[Entity]:
         for found in _STRUCTURED.finditer(text, word_start, word_end + _LONGEST_SPACED):
             if found.start() >= word_end:
                 break
-            if entity := _describe(found.lastgroup, found[0], found.start()):
+            if entity := _describe(found.lastgroup, found[0], found.start(), pools):
                 done = max(done, entity.end)
                 yield entity
 
 
-def _describe(kind: str, value: str, start: int) -> Entity | None:
+def _describe(kind: str, value: str, start: int, pools: Mapping[str, Pool]) -> Entity | None:
     """The entity that a match is, unless a closer look rules it out."""
     digits = [at for at, sign in enumerate(value) if sign in string.digits]
     match kind:
         case "email":
-            return _spelt(kind, value, start, range(value.rindex(".")))
+            local = value.partition("@")[0]
+            words = (_LOCAL_PIECE if len(local) > _LONGEST_LOCAL_PART else _LOCAL_WORD).finditer(local)
+            parts = [_name(word[0], word.start(), pools) for word in words]
+            rest = set(range(value.rindex("."))).difference(*(range(part.start, part.end) for part in parts))
+            return _spelt(kind, value, start, sorted(rest))._replace(parts=parts)
         case "phone":
             # The last nine digits are the same with and without a country code.
             return _spelt(kind, value, start, digits[1:][-9:])
@@ -177,20 +168,19 @@ def _street_addresses(text: str) -> Iterator[Entity]:
             yield address
 
 
-def _names(text: str, pools: Mapping[str, tuple[str, ...]]) -> Iterator[Entity]:
-    named = set()
-    for first, dot, second, joint, third in _NAME_PAIR.findall(text):
-        if first in TITLES or first in pools and not dot and second != first:
-            named |= {first, second, third if joint == "-" or second in pools else second} - TITLES
+def _names(text: str, pools: Mapping[str, Pool], in_addresses: set[str]) -> Iterator[Entity]:
+    named = name_words(text, pools, in_addresses)
     named |= {word.upper() for word in named}
-    for found in _NAME_WORD.finditer(text) if named else ():
-        word = found[0]
-        if word in named and (given := word.title()) in pools:
-            render = (lambda names: names[0].upper()) if word.isupper() else "".join
-            yield Entity(*found.span(), "given_name", [given], [pools[given]], render)
-        elif word in named:
-            kept = max((len(end) for end in GENDERED_ENDINGS if word[2:].lower().endswith(end)), default=0)
-            yield _spelt("surname", word, found.start(), range(len(word) - kept))
+    mentions = NAME_WORD.finditer(text) if named else ()
+    return (_name(found[0], found.start(), pools) for found in mentions if found[0] in named)
+
+
+def _name(word: str, start: int, pools: Mapping[str, Pool]) -> Entity:
+    if (given := word.title()) in pools:
+        recase = str.upper if word.isupper() else str.lower if word.islower() else str
+        return Entity(start, start + len(word), "given_name", [given], [pools[given]], lambda names: recase(names[0]))
+    kept = max((len(end) for end in GENDERED_ENDINGS if word[2:].lower().endswith(end)), default=0)
+    return _spelt("surname", word, start, range(len(word) - kept))
 
 
 def _spelt(kind: str, value: str, start: int, places: Sequence[int]) -> Entity:

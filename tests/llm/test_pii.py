@@ -4,12 +4,14 @@ import ipaddress
 import re
 import unicodedata
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from marketbars.llm import queries
-from marketbars.llm.pii import _Seating, replace_personal_data
-from marketbars.llm.pii_entities import GIVEN_NAMES, detect, iban_remainder, luhn_sum, name_pools
+from marketbars.llm.person_names import GIVEN_NAMES, learn_given_names, name_pools
+from marketbars.llm.pii import replace_personal_data, surrogate_of
+from marketbars.llm.pii_entities import detect, iban_remainder, luhn_sum
 from marketbars.llm.texts import splice
 from tests.llm.support import by_id, corpus
 
@@ -17,7 +19,7 @@ POOLS = name_pools()
 
 
 def disguise(text, key=b"made up"):
-    return splice(text, ((found.start, found.end, _Seating(key, found).surrogate(1)) for found in detect(text, POOLS)))
+    return splice(text, ((found.start, found.end, surrogate_of(key, found, {})[0]) for found in detect(text, POOLS)))
 
 
 def shape(text):
@@ -26,8 +28,8 @@ def shape(text):
 
 def test_each_kind_is_found_and_keeps_its_format():
     samples = {
-        "email": ["J.Doe+1@mail.example.com", "иван@пример.рф", "山田@example.jp", "é.9@example.fr"],
-        "phone": ["+1 (714) 555-0100", "714.555.0100", "+49 30 1234567"],
+        "email": ["J.Doe+1@mail.example.com", "перо@пример.рф", "山田@example.jp", "é.9@example.fr"],
+        "phone": ["+1 (714) 555-0100", "714.555.0100", "+49 30 1234567", "415 555 0134", "020 7946 0958"],
         "card": ["4111 1111 1111 1111", "0595765450607129", "3782-822463-10005"],
         "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
         "ipv4": ["192.0.2.55"],
@@ -46,7 +48,12 @@ def test_each_kind_is_found_and_keeps_its_format():
 
 def test_an_address_is_found_inside_text_without_spaces():
     assert [entity[:2] for entity in detect("请联系ann@example.com获取", POOLS)] == [(3, 18)]
-    assert [entity[:2] for entity in detect("x" * 100_000 + "@example.com", POOLS)] == [(99_936, 100_012)]
+
+
+def test_an_address_of_any_length_is_replaced_whole():
+    address = f"quill.brown.{'x' * 100_000}{'7' * 100}@example.com"
+    assert [entity[:2] for entity in detect(address, POOLS)] == [(0, len(address))]
+    assert not re.search("quill|brown|x{40}|7{40}", disguise(address)) and len(disguise(address)) == len(address)
 
 
 def test_a_street_address_keeps_its_kind_of_street_and_a_real_house_number():
@@ -60,7 +67,7 @@ def test_a_street_address_keeps_its_kind_of_street_and_a_real_house_number():
 
 def test_other_numbers_and_capitals_are_left_alone():
     text = "On 2024-01-02 at 12:30:45 v1.2.3.4.5, 999.1.1.1, 0.1234567890123456, a::b, MIT License. Anna. Then Ana Ana"
-    assert detect(text, POOLS) == []
+    assert detect(text, POOLS) == detect("100 415 555 0134 200, 0.25 020 7946", POOLS) == []
 
 
 def test_mentions_of_one_thing_stay_mentions_of_one_thing():
@@ -70,6 +77,47 @@ def test_mentions_of_one_thing_stay_mentions_of_one_thing():
     words = disguise("Mary Quill met Mr Stone ; Mary left , QUILL too , and Stone stayed").split()
     assert (words[6], words[9], words[13]) == (words[0], words[1].upper(), words[4])
     assert not {"Mary", "Quill", "Stone"} & set(words)
+    for name, address in (("John Smith", "john.smith@example.com"), ("Иван Петров", "иван.петров@пример.рф")):
+        assert disguise(address).startswith(disguise(name).lower().replace(" ", ".") + "@")
+
+
+def test_names_that_are_in_no_list_are_found_by_their_surroundings():
+    texts = [
+        "[Thandiwe] [Mokoena] and [Yusuf] [Demirci] met [Siobhan] [O'Rourke] in Cape Town.",
+        "Mrs [Ingeborg] [Haugland] will chair the Finance Committee; [Haugland] joined in May.",
+        "From: [Tomasz] [Wieczorek]\nTo: [Nkechi] [Obi]\nSubject: Quarterly Numbers",
+        "Dear [Leocadia], the parcel has left New York. Kind regards,\n[Fenwick] [Ashdown]",
+        '"Prices will fall," [Hiroto] [Nakashima] said on Monday Morning Live.',
+        "Dr. [Anselm] van der [Meulen] examined the patient, [Dolores] [Quintanilla], aged 54.",
+        "Written by [Marisol] [Etxeberria]. Photo by [Kwabena] [Asante].",
+        "My name is [Jarek] [Lindqvist] and I use Visual Studio.",
+        "Please ask [Wanjiru] [Kamau] for the Golden Gate tickets.",
+        "[Oluwaseun] [Adeyemi], who runs the bakery, thanked the Red Cross.",
+        "Prof. [Ottilie] K. [Brandstetter]-[Voss] teaches Machine Learning.",
+        "The witness, [Caspian] [Thorne], 41, left early.",
+        "According to [Zsofia] [Halasz], the European Commission replied.",
+        "The prize went to [Radomir] [Vukovic] last year.",
+    ]
+    wanted, found = set(), set()
+    for number, text in enumerate(texts):
+        plain = re.sub(r"[][]", "", text)
+        wanted |= {(number, word) for word in re.findall(r"\[(.*?)]", text)}
+        found |= {(number, plain[entity.start : entity.end]) for entity in detect(plain, POOLS)}
+    assert not any(word in POOLS for _, word in wanted)
+    assert found <= wanted and len(found) >= 0.9 * len(wanted)
+
+
+def test_given_names_are_learnt_from_titles_and_keep_their_gender_in_every_text(spark):
+    people = ["Mrs Philippa Brown", "See Philippa Brown.", "Herr Baldur Stein"]
+    docs = corpus(spark, [*people, "Miss Another Chance", "Another Day. " * 200])
+    learnt = learn_given_names(docs)
+    assert {line: names.removeprefix(GIVEN_NAMES[line]) for line, names in learnt.items() if "latin" in line} == {
+        "latin female": " Philippa",
+        "latin male": " Baldur",
+    }
+    titled, bare, male, *_ = (text.rstrip(".").split()[1:] for text in by_id(replace_personal_data(docs, "k"), "text"))
+    assert titled == bare and titled[1] != "Brown" and titled[0] in GIVEN_NAMES["latin female"].split()
+    assert male[0] in GIVEN_NAMES["latin male"].split()
 
 
 def test_names_keep_gender_and_script():
@@ -92,8 +140,9 @@ def test_any_letters_in_an_address_are_exchanged_one_for_one(local):
     assert len(disguise(f"{local}@example.com")) == len(local) + 12
 
 
-def test_no_surrogate_is_a_real_value_or_shared_while_there_is_room(spark):
-    real = [".".join(f"{number:04}") for number in range(0, 10_000, 25)]
+@pytest.mark.parametrize("every", [25, 2])
+def test_no_surrogate_is_a_real_value_or_shared_while_there_is_room(spark, every):
+    real = [".".join(f"{number:04}") for number in range(0, 10_000, every)]
     texts = [f"{address} and {real[0]}" for address in real]
     pairs = [text.split(" and ") for text in by_id(replace_personal_data(corpus(spark, texts), "made up"), "text")]
     surrogates = {first for first, _ in pairs}
@@ -101,11 +150,13 @@ def test_no_surrogate_is_a_real_value_or_shared_while_there_is_room(spark):
     assert {second for _, second in pairs} == {pairs[0][0]}
 
 
-def test_values_stay_distinct_where_there_is_no_room(spark):
+def test_values_stay_distinct_and_are_marked_where_there_is_no_room(spark):
     names = GIVEN_NAMES["greek female"].split()[:6]
-    replaced = replace_personal_data(corpus(spark, [f"{name} Quill" for name in names]), "made up", max_draws=3)
+    replaced = replace_personal_data(corpus(spark, [f"{name} Quill" for name in names]), "made up")
     surrogates = [text.split()[0] for text in by_id(replaced, "text")]
     assert len(set(surrogates)) == 6 and not any(a == b for a, b in zip(names, surrogates))
+    marks = by_id(replaced, "entities[0].real_elsewhere")
+    assert marks == [surrogate in names for surrogate in surrogates] and marks.count(False) == 2
 
 
 def test_the_job_leaves_no_address_or_number_and_changes_nothing_else(spark, data_dir):
