@@ -1,6 +1,6 @@
 """Find and remove the passages of a corpus that come from evaluation benchmarks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -8,28 +8,36 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.tables import save
+from marketbars.llm.tables import ROW, attach, overlapping, save, with_row_key
 from marketbars.llm.texts import SPANS, annotate, count_words, cut_spans, spans_where, utf8
-from marketbars.llm.words import ALPHANUMERIC, ALPHANUMERIC_WORD, Words
+from marketbars.llm.words import ALPHANUMERIC, ALPHANUMERIC_WORD, Words, scramble
 
 _FOUND = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
 _INPUT, _LEAKS = "_marketbars_input", "_marketbars_leaks"
+_WINDOWS = "n_words bigint, windows array<struct<first:int,n:int,start:int,end:int,hash:bigint,ngram:binary>>"
+
+# The hash set of a benchmark, with the text that verifies its hits, takes about this many times the size of that text.
+_INDEX_GROWTH = 8
+# A hash sets a bit of the filter for each of these places in it, and its other bits choose the word of 64 for them.
+_BIT_PLACES = (0, 6, 12, 18, 24)
+_WORD_PLACE = 32
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, percent: int = 5, max_broadcast_bytes: int = 1 << 24
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, percent: int = 5, max_broadcast_bytes: int = 1 << 27
 ) -> DataFrame:
     """Mark what each document shares with the items (`item_id`, `text`) of a benchmark.
 
     Words are runs of ASCII letters and digits and of other than ASCII characters, with A-Z in lower case. Any `window`
     consecutive words of an item are a test n-gram; a shorter item is one as a whole. Their hashes are broadcast, each
-    window of each document is looked up, and a match counts once its words have been compared. Nothing is shuffled.
+    window of each document is looked up, and a match counts once its words have been compared.
 
     Adds `n_words`, `n_hit` (words inside a test n-gram), `hit_spans` (their byte ranges), `item_ids` (as sorted
     strings) and `contaminated` (some words are hit, and at least `percent` of all).
 
-    One broadcast covers at most `max_broadcast_bytes` of benchmark text, or one longer item, and takes about eight
-    times that. A larger benchmark is searched in several passes, with the same result.
+    The texts are scanned once. If the benchmark's text fits `max_broadcast_bytes` beside its hashes, tasks compare the
+    words themselves and nothing is shuffled. Otherwise Spark folds the hashes into a Bloom filter of at most that size,
+    and the windows that pass it are compared in a join. The result is the same.
 
     Null and wordless texts and items match nothing. An item without an id hits words but is not listed, and an id is
     listed once however often it occurs. Each row of `docs` is judged by itself, so an empty table stays empty. Input
@@ -37,11 +45,14 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    context = docs.sparkSession.sparkContext
-    found = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_item_blocks(benchmark, max_broadcast_bytes)):
-        scan = partial(_scan, context.broadcast(_index_ngrams(items, window)))
-        found = annotate(save(found) if number else found, scan, _FOUND, F.col("hit_spans"), F.col("item_ids"))
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text"))
+    (size,) = items.selectExpr("coalesce(sum(length(text) + coalesce(length(item_id), 0) + 8L), 0)").first()
+    if size * _INDEX_GROWTH <= max_broadcast_bytes:
+        normalised = [(name, b" ".join(bytes(text).translate(ALPHANUMERIC).split())) for name, text in items.collect()]
+        index = _index_ngrams([(name, words) for name, words in normalised if words], window)
+        found = annotate(docs, partial(_scan, docs.sparkSession.sparkContext.broadcast(index)), _FOUND)
+    else:
+        found = _find_by_join(docs, items, window, max_broadcast_bytes)
     enough = 100 * F.col("n_hit") >= percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
@@ -66,17 +77,67 @@ def decontaminate(
     return (cut_spans(restored, _LEAKS) if cut else restored).drop(_LEAKS)
 
 
-def _item_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The normalised items in blocks of bounded size; one empty block if there are none."""
-    block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), utf8()).toLocalIterator():
-        if words := b" ".join(bytes(text).translate(ALPHANUMERIC).split()):
-            if block and size + len(words) > max_bytes:
-                yield block
-                block, size = [], 0
-            block.append((item_id, words))
-            size += len(words)
-    yield block
+def _find_by_join(docs: DataFrame, items: DataFrame, window: int, max_filter_bytes: int) -> DataFrame:
+    listed = annotate(items, partial(_test_ngrams, window), _WINDOWS).select("item_id", F.inline("windows"))
+    ngrams = save(listed.select("item_id", "n", "hash", "ngram"))
+    count, lengths = ngrams.agg(F.count("*"), F.collect_set("n")).first()
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(ngrams, max(min(count, max_filter_bytes // 8), 1)))
+
+    docs = with_row_key(docs)
+    scanned = save(annotate(docs.select(ROW, "text"), partial(_likely_windows, bloom, lengths), _WINDOWS).drop("text"))
+    likely = scanned.select(ROW, F.inline("windows"))
+    stretches = overlapping(likely.join(ngrams.select("ngram").distinct(), "ngram")).agg(
+        F.expr("struct(min(start) AS start, max(end) AS end) AS span"), F.expr("max(first + n) - min(first) AS words")
+    )
+    hits = stretches.groupBy(ROW).agg(F.sum("words").alias("n_hit"), F.collect_list("span").alias("spans"))
+    sources = likely.select(ROW, "ngram").distinct().join(ngrams.select("ngram", "item_id").distinct(), "ngram")
+    named = sources.groupBy(ROW).agg(F.collect_set("item_id").alias("names"))
+    facts = scanned.join(hits.join(named, ROW), ROW, "left").selectExpr(
+        ROW,
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "sort_array(coalesce(spans, array())) AS hit_spans",
+        "sort_array(coalesce(names, array())) AS item_ids",
+    )
+    return attach(docs, facts)
+
+
+def _bloom_filter(ngrams: DataFrame, size: int) -> np.ndarray:
+    """`size` words of 64 bits, which Spark fills from the hashes of some n-grams."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_PLACES)
+    filled = ngrams.groupBy(F.shiftrightunsigned("hash", _WORD_PLACE) % size).agg(F.expr(f"bit_or({bits})")).toArrow()
+    bloom = np.zeros(size, np.int64)
+    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bloom.view(np.uint64)
+
+
+def _test_ngrams(window: int, items: list[bytes]) -> dict:
+    words = Words(items, ALPHANUMERIC)
+    own = np.minimum(words.counts, window)
+    return _list_windows(words, set(own.tolist()), lambda n, first, _: np.flatnonzero(own[words.owner[first]] == n))
+
+
+def _likely_windows(bloom: Broadcast, lengths: list[int], texts: list[bytes]) -> dict:
+    def passing(n: int, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        word, places = bloom.value[(hashes >> _WORD_PLACE) % len(bloom.value)], np.arange(len(hashes))
+        for place in _BIT_PLACES:
+            places = places[word[places] >> (hashes[places] >> place & 63) & 1 == 1]
+        return places
+
+    return _list_windows(Words(texts, ALPHANUMERIC), lengths, passing)
+
+
+def _list_windows(words: Words, lengths: Collection[int], choose: Callable[..., np.ndarray]) -> dict:
+    """Per text, the windows that `choose` picks by their length, their first words and their hashes."""
+    windows, words_before = [[] for _ in words.counts], np.cumsum(words.counts) - words.counts
+    for n, first, rolling in words.ngrams(words.hashes(), lengths):
+        chosen = choose(n, first, hashes := scramble(rolling))
+        first, owner = first[chosen], words.owner[first[chosen]]
+        places = owner, first - words_before[owner], words.offset[owner], words.start[first], words.end[first + n - 1]
+        for text, word, offset, start, end, hashed in np.stack([*places, hashes[chosen].view(np.int64)], 1).tolist():
+            ngram = b" ".join(words.data[start:end].split())
+            windows[text].append((word, n, start - offset, end - offset, hashed, ngram))
+    return {"n_words": words.counts, "windows": windows}
 
 
 def _index_ngrams(items: list[tuple[str | None, bytes]], window: int) -> dict:
@@ -128,11 +189,10 @@ def _verified_hits(words: Words, index: dict) -> Iterator[tuple[int, int, int, f
                 yield owner, start, end, ids
 
 
-def _scan(index: Broadcast, texts: list[bytes], earlier_spans: list[list], earlier_ids: list[list]) -> list[dict]:
+def _scan(index: Broadcast, texts: list[bytes]) -> list[dict]:
     words = Words(texts, ALPHANUMERIC)
     offsets = words.offset.tolist()
-    spans = [[(span["start"], span["end"]) for span in known] for known in earlier_spans]
-    item_ids = [{frozenset(known)} for known in earlier_ids]
+    spans, item_ids = [[] for _ in texts], [{frozenset()} for _ in texts]
     for owner, start, end, ids in _verified_hits(words, index.value):
         spans[owner].append((start - offsets[owner], end - offsets[owner]))
         item_ids[owner].add(ids)

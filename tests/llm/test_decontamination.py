@@ -1,11 +1,12 @@
-"""Benchmark overlap at its boundaries, in one pass and in several. The benchmark is made up for the tests."""
+"""Benchmark overlap at its boundaries, verified in the tasks and by a join. The benchmark is made up for the tests."""
 
 import numpy as np
 import pytest
 
 from marketbars.llm import decontamination, queries, queries_sql
 from marketbars.llm.decontamination import decontaminate, find_contamination
-from marketbars.llm.defaults import TABLES
+from marketbars.llm.defaults import TABLES, read_corpus_table
+from marketbars.llm.tables import save
 from marketbars.llm.words import ALPHANUMERIC, Words
 from tests.llm.support import assert_matches_sql, by_id, corpus, prose
 from tests.support import frame
@@ -53,6 +54,16 @@ def test_contaminated_documents_go_and_the_others_lose_their_passages(spark, ben
     assert by_id(decontaminate(corpus(spark, TEXTS), benchmark_items, drop=False), "text")[3:5] == ["", "? "]
 
 
+def test_a_benchmark_many_times_the_broadcast_gives_the_same_rows_without_a_saved_text(spark, data_dir, monkeypatch):
+    saved = []
+    monkeypatch.setattr(decontamination, "save", lambda rows: saved.append(rows.columns) or save(rows))
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    (size,) = items.selectExpr("sum(length(text))").first()
+    joined, direct = find_contamination(docs, items, max_broadcast_bytes=size // 4), find_contamination(docs, items)
+    assert by_id(joined, *direct.columns) == by_id(direct, *direct.columns) and joined.columns == direct.columns
+    assert len(saved) == 2 and not any("text" in columns for columns in saved)
+
+
 def test_an_empty_benchmark_hits_nothing(spark, benchmark_items):
     assert by_id(decontaminate(corpus(spark, TEXTS), benchmark_items.limit(0)), "text") == TEXTS
 

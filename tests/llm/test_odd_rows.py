@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketbars.llm.decontamination import find_contamination
 from marketbars.llm.defaults import SEQUENCE_COSTS, TABLES, quality_model, read_corpus_table
-from marketbars.llm.licenses import scan_licenses
+from marketbars.llm.licenses import keep_licensed, scan_licenses
 from marketbars.llm.packing import pack_sequences
 from marketbars.llm.pii import replace_personal_data
-from marketbars.llm.quality_rules import judge_documents
-from marketbars.llm.secret_scan import redact_secrets
+from marketbars.llm.quality_rules import filter_documents, judge_documents
+from marketbars.llm.secret_scan import list_candidates, redact_secrets
 from marketbars.llm.sharding import assign_shards
 from marketbars.llm.simhash import near_duplicate_groups
 from marketbars.llm.substrings import drop_repeated_passages
@@ -41,6 +41,7 @@ CLASHING = (
 
 NAMES = [
     *("secrets", "substrings", "licenses", "simhash", "sharding", "packing", "pii", "overlap", "classifier", "rules"),
+    *("licensed", "filtered", "candidates", "joined_overlap"),
     *(name for name, _ in corpus_pipeline.STAGES),
 ]
 
@@ -48,6 +49,7 @@ NAMES = [
 @pytest.fixture(scope="module")
 def results(spark, small_dir, secret_model, tokenizer):
     """Per name, its result on the odd rows and on none. They run a few at a time, as each leaves most cores idle."""
+    benchmark = read_corpus_table(spark, small_dir, "benchmark")
     operators = {
         "secrets": lambda docs: redact_secrets(docs, secret_model, path="source"),
         "substrings": drop_repeated_passages,
@@ -56,9 +58,13 @@ def results(spark, small_dir, secret_model, tokenizer):
         "sharding": lambda docs: assign_shards(docs, 16),
         "packing": lambda docs: pack_sequences(docs, tokenizer, SEQUENCE_COSTS),
         "pii": lambda docs: replace_personal_data(docs, "made up"),
-        "overlap": lambda docs: find_contamination(docs, read_corpus_table(spark, small_dir, "benchmark")),
+        "overlap": lambda docs: find_contamination(docs, benchmark),
+        "joined_overlap": lambda docs: find_contamination(docs, benchmark, max_broadcast_bytes=200),
         "classifier": lambda docs: quality_model(spark, small_dir).score(docs),
         "rules": judge_documents,
+        "licensed": lambda docs: keep_licensed(docs, "public-domain"),
+        "filtered": filter_documents,
+        "candidates": list_candidates,
     }
     stages = dict(corpus_pipeline.STAGES)
 
@@ -100,6 +106,10 @@ def test_an_empty_table_gives_no_rows_and_the_usual_distinct_columns(results, na
         ("sharding", "slot", [0] * 6),
         ("pii", "n_entities", [0, 0, 1, 0, 0, 0]),
         ("overlap", "n_hit", [0, 0, 30, 0, 0, 0]),
+        ("joined_overlap", "n_hit", [0, 0, 30, 0, 0, 0]),
+        ("licensed", "doc_id", [1, 2, 4, 4, None]),
+        ("filtered", "doc_id", [3, 4, 4, None]),
+        ("candidates", "value", [LONG[-20:]]),
         ("rules", "n_words", [0, 0, 60_035, 120, 120, 120]),
         ("rules", "base_failed", [True, True, False, False, False, False]),
     ],
