@@ -132,12 +132,13 @@ def dual_coordinate_descent(
     *,
     seed: int = 0,
     tolerance: float = 0.05,
-    max_passes: int = 200,
+    max_passes: int = 10_000,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the L2-regularised hinge loss over sparse `(features, values)` rows.
 
     Each step solves for one example's dual variable (Hsieh et al., 2008). Examples that lie well outside the margin
-    are skipped until the others have settled, and then all are checked again.
+    are skipped until the others have settled, and then all are checked again. Raises ArithmeticError if they have not
+    settled after `max_passes`.
     """
     weights, bias, duals = np.zeros(N_FEATURES), 0.0, [0.0] * len(rows)
     signs = np.where(good, 1.0, -1.0).tolist()
@@ -155,9 +156,9 @@ def dual_coordinate_descent(
             if step or dual:
                 moving.append(i)
         if worst < tolerance and len(active) == len(rows):
-            break
+            return weights, bias
         active = moving if worst >= tolerance else range(len(rows))
-    return weights, bias
+    raise ArithmeticError(f"the weights have not settled after {max_passes} passes")
 
 
 def _fit(batches: Iterator[pa.RecordBatch], cost: float, max_ngrams: int, seed: int) -> Iterator[pa.RecordBatch]:

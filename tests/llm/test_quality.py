@@ -1,5 +1,8 @@
 """The quality classifier and the adaptive rules. The junk texts are made up for the tests."""
 
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -38,6 +41,35 @@ def test_descent_finds_the_least_hinge_loss():
     assert all(loss(best) <= loss(best + step) + 1e-6 for step in dice.normal(scale=0.01, size=(2000, 4)))
 
 
+def test_a_descent_that_has_not_settled_is_an_error():
+    rows = [(np.arange(1), np.array([value])) for value in (1.0, -1.0)]
+    with pytest.raises(ArithmeticError):
+        dual_coordinate_descent(rows, np.array([True, False]), 1.0, max_passes=1)
+
+
+def test_scores_are_those_of_plain_sets_of_words_and_shapes(spark, small_dir):
+    def families(text):
+        words = text.split()
+        kinds = ({"é" if c > "~" else "a" if c.islower() else "A" if c.isupper() else c for c in w} for w in words)
+        shapes = [(frozenset(own), word == before) for own, word, before in zip(kinds, words, [None, *words])]
+        return [
+            {(name, *items[at : at + n]) for n in range(1, longest + 1) for at in range(len(items) - n + 1)}
+            for name, items, longest in (("words", words, 2), ("shapes", shapes, 3))
+        ]
+
+    dice, words = np.random.default_rng(0), [*prose(1).split()[:2], f"{prose(0).split()[0]}###"]
+    texts = [" ".join(dice.choice(words, dice.integers(1, 12))) for _ in range(3000)]
+    rows = [{ngram: len(family) ** -0.5 for family in families(text) for ngram in family} for text in texts]
+    ngrams = list(set().union(*rows))
+    indicators = np.array([[row.get(ngram, 0) for ngram in ngrams] for row in rows])
+    model = quality_model(spark, small_dir)
+    scores = np.array(by_id(model.score(corpus(spark, texts)), "score"))
+    # Far more texts than n-grams: one weight for each must explain every score.
+    margins = np.log(scores / (1 - scores)) - model.bias
+    assert len(set(texts)) > 10 * len(ngrams) and margins.std() > 0.1
+    np.testing.assert_allclose(indicators @ np.linalg.lstsq(indicators, margins)[0], margins, atol=1e-6)
+
+
 def test_held_out_documents_are_classified_well(spark, data_dir):
     scored = queries.quality_scores(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
     rows = np.array(values(scored.where("held_out AND score BETWEEN 0 AND 1"), "quality", "predicted"))
@@ -99,6 +131,25 @@ def test_limits_follow_the_source_and_fall_back_on_the_language_and_the_corpus(s
     assert values(filtered) == values(docs.where("doc_id NOT IN (0, 3, 4, 5)"))
 
 
+def test_verdicts_are_those_of_exact_quartiles_but_for_values_on_a_fence(spark, data_dir):
+    judged = quality_rules.judge_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), min_docs=20)
+    docs, compared = [row.asDict() for row in judged.where("n_words > 0").collect()], 0
+    for name, rule in quality_rules.RULES.items():
+        groups = defaultdict(list)
+        for doc, depth in product(docs, range(3)):
+            groups[(doc["lang"], doc["source"])[:depth]].append(doc[rule.numerator] / doc[rule.denominator])
+        for doc in docs:
+            peers = next(own for depth in (2, 1, 0) if len(own := groups[(doc["lang"], doc["source"])[:depth]]) >= 20)
+            q1, q3 = np.quantile(peers, [0.25, 0.75], method="inverted_cdf")
+            value = doc[rule.numerator] / doc[rule.denominator]
+            beyond = max(value - q3, q1 - value if rule.two_sided else 0) - 3 * max(q3 - q1, rule.least_spread)
+            if abs(beyond) > 7 * q3 * quality_rules.SKETCH_ACCURACY + 1e-9:
+                compared += 1
+                assert (name in doc["failed_rules"]) == (beyond > 0)
+    assert compared > 0.99 * 4 * len(docs) and any(doc["failed_rules"] for doc in docs)
+    assert all(doc["kept"] == (not doc["base_failed"] and not doc["failed_rules"]) for doc in docs)
+
+
 def test_sketches_merge_exactly_and_keep_their_accuracy(spark):
     counts = "1000 AS n_words", "id * id AS word_chars", "id % 7 AS n_symbols", "0 AS n_dup_lines", "1 AS n_lines"
     measured = spark.range(1, 1001).selectExpr("id", "'en' AS lang", "'web' AS source", "0 AS n_repeat_words", *counts)
