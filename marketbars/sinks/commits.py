@@ -75,8 +75,13 @@ class CommitLog:
         raise ConcurrentWriteError(f"{self._folder.path} changed during each of {MAX_ATTEMPTS} attempts to write it")
 
     def _read(self, number: int) -> Snapshot:
-        saved = json.loads(self._folder.read_text(f"_log/commit-{number}")) if number else {"parts": [], "notes": {}}
-        return Snapshot([Part(*part) for part in saved["parts"]], saved["notes"])
+        if number:
+            saved = json.loads(self._folder.read_text(f"_log/commit-{number}"))
+            return Snapshot([Part(*part) for part in saved["parts"]], saved["notes"])
+        # Taking such a table for empty would, for one, make a crawl fetch all its history again.
+        if self._folder.exists("version=1") and not self._folder.exists("_log"):
+            raise FileNotFoundError(f"{self._folder.path} has data, but no _log that says which of it is current")
+        return Snapshot([], {})
 
     def _last(self, kind: str) -> int:
         """The files are numbered without gaps, so doubling and halving steps find the last without a listing."""

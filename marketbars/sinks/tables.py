@@ -209,7 +209,7 @@ class TieredTable(VersionedTable):
         """Add rows, unless they are a repeated batch. `notes` is called once they are written, and committed too."""
         if self.has_batch(batch_id):
             return
-        added = self._add_version(rows)
+        added = [part for part in self._add_version(rows) if part.writes]
         noted = notes() | ({} if batch_id is None else {"batch_id": batch_id})
         self.log.commit(lambda old: old if self.has_batch(batch_id) else Snapshot(old.parts + added, old.notes | noted))
 

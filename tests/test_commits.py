@@ -76,6 +76,12 @@ def test_the_upsert_that_commits_last_wins_even_if_it_began_first(spark, out_dir
     assert values(table.read()) == [(1, "slow")]
 
 
+def test_data_without_its_log_is_not_taken_for_an_empty_table(spark, out_dir):
+    frame(spark, PAIRS, [(1, "copied")]).write.parquet(f"{out_dir}/version=1")
+    with pytest.raises(FileNotFoundError, match="_log"):
+        Table(spark, out_dir, PAIRS).read()
+
+
 def test_overlapping_runs_get_ids_of_their_own_and_equal_requests_share_one(spark, out_dir):
     runs = all_at_once(12, lambda number: RunLog(spark, out_dir).begin(date(2024, 1, 31), DAILY, str(number % 6)))
     assert len(set(runs)) == len({run.run_id for run in runs}) == 6
