@@ -16,11 +16,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.tables import save, with_positions
@@ -44,6 +44,7 @@ _ROWS_PER_PIVOT = 256
 _SAMPLE_PER_PIVOT = 16
 _ANNULUS_ROWS = 512
 _NO_BAR = np.iinfo(np.int64).min
+_HEADER = "pivots array<array<bigint>>, blocks bigint, scale bigint, dims int, length double"
 _FOUND = ["visitor", "query_id", "vec_id", "score"]
 _FOUND_DDL = ", ".join(f"{name} bigint" for name in _FOUND)
 
@@ -112,6 +113,18 @@ class PivotIndex:
             asking = routed.select(asking.columns)
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later jobs can search it without building it again."""
+        self.entries.write.parquet(f"{path}/entries")
+        header = self.pivots.to_pylist(), self.blocks, self.scale, self.space.dims, self.space.length
+        self.entries.sparkSession.createDataFrame([header], _HEADER).coalesce(1).write.parquet(f"{path}/header")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read an index that `save` wrote."""
+        pivots, blocks, scale, *space = spark.read.parquet(f"{path}/header").first()
+        return cls(spark.read.parquet(f"{path}/entries"), pa.array(pivots), blocks, scale, Space(*space))
+
 
 def build_pivot_index(
     embeddings: DataFrame, scale: int, *, max_pivots: int = 1024, max_block_rows: int | None = None

@@ -17,8 +17,9 @@ from marketbars.llm import pivot_search, queries, queries_sql
 from marketbars.llm.clustering import Codebook, cluster_vectors
 from marketbars.llm.defaults import TABLES
 from marketbars.llm.hard_negatives import SortedLists, mine_hard_negatives
-from marketbars.llm.pivot_search import Annuli, build_pivot_index
+from marketbars.llm.pivot_search import Annuli, PivotIndex, build_pivot_index
 from marketbars.llm.vectors import Space, quantize, visit_blocks
+from marketbars.session import configured
 from tests.llm.support import assert_matches_sql
 from tests.support import frame, values
 
@@ -149,10 +150,11 @@ def test_copies_that_can_only_tie_are_not_visited(spark, visits):
     assert visits == [2000]
 
 
-def test_other_queries_are_answered_through_zones_of_several_blocks(spark, visits):
+def test_a_saved_index_answers_other_queries_through_zones_of_blocks_of_several_batches(spark, visits, out_dir):
     rows, asked = random_rows(410, 12), [(500 + n, vector, None) for n, vector, _ in random_rows(9, 14, 900, seed=5)]
-    index = build_pivot_index(embeddings(spark, rows), 16, max_block_rows=10)
-    found = index.search(embeddings(spark, asked), 25, max_zones=21)
+    build_pivot_index(embeddings(spark, rows), 16, max_block_rows=10).save(out_dir)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = PivotIndex.load(spark, out_dir).search(embeddings(spark, asked), 25, max_zones=21)
     assert values(found) == brute_force_search(usable(asked, 16), usable(rows, 16), 25) and len(visits) == 3
 
 
