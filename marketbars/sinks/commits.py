@@ -85,7 +85,10 @@ class CommitLog:
 
     def _last(self, kind: str) -> int:
         """The files are numbered without gaps, so doubling and halving steps find the last without a listing."""
-        last, step = self._seen[kind], 1
+        last, step = max(self._seen[kind], 1), 1
+        if not self._folder.exists(f"_log/{kind}-{last}"):
+            # The log is new, or a retention job has removed its oldest files.
+            last = max((int(name.partition("-")[2]) for name in self._folder.glob(f"_log/{kind}-*[0-9]")), default=0)
         while self._folder.exists(f"_log/{kind}-{last + step}"):
             last, step = last + step, step * 2
         while step := step // 2:

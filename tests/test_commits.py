@@ -1,5 +1,6 @@
 """Several writers at once, and tables that stay cheap to read however often they are appended to."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -76,6 +77,15 @@ def test_the_upsert_that_commits_last_wins_even_if_it_began_first(spark, out_dir
     assert values(table.read()) == [(1, "slow")]
 
 
+def test_a_table_goes_on_from_a_log_that_has_only_its_last_files(spark, tmp_path):
+    for key in range(3):
+        Table(spark, f"{tmp_path}/whole", PAIRS, partition_by=["key"]).write(frame(spark, PAIRS, [(key, "old")]))
+    shutil.copytree(tmp_path / "whole", tmp_path / "trimmed", ignore=shutil.ignore_patterns("c*-[12]"))
+    table = Table(spark, f"{tmp_path}/trimmed", PAIRS, partition_by=["key"])
+    table.write(frame(spark, PAIRS, [(3, "new")]))
+    assert values(table.read(), "key") == [0, 1, 2, 3] and table.parts(3) == [Part(4, "key=3")]
+
+
 def test_data_without_its_log_is_not_taken_for_an_empty_table(spark, out_dir):
     frame(spark, PAIRS, [(1, "copied")]).write.parquet(f"{out_dir}/version=1")
     with pytest.raises(FileNotFoundError, match="_log"):
