@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ class Folder:
     """A folder on any file system that Spark can write to. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,8 +33,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern."""
-        found = self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}")) or []
-        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
+        if not (found := self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}"))):
+            return []
+        # As one text, the names take one call to the JVM instead of three each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{joined[1:-1]}".split(f",{self.path}/")[1:]
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
@@ -87,6 +93,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def folder_values(name: str) -> list[str]:
+    """The values for which Spark named some nested folders `column=value`. Null comes back as an empty string."""
+    texts = (unquote(level.partition("=")[2]) for level in name.split("/"))
+    return ["" if text == "__HIVE_DEFAULT_PARTITION__" else text for text in texts]
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate tables of a block in one new folder, and remove that folder at the end of the block.

@@ -47,7 +47,7 @@ class SettledBars(StreamJob):
         self.grace_ms = grace_ms
         ddl = f"bar struct<{SERIES_DDL}, {BAR_DDL}>, tick struct<{TABLES['ticks']}>, reason string"
         schema = f"{ddl}, kind string, month string"
-        self._output = TieredTable(self.spark, f"{folder}/output", schema, partition_by=["kind", "month"])
+        self._output = TieredTable(self.spark, f"{folder}/output", schema, partition_by=["kind", "month"], fold_at=8)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         is_late = F.unix_micros("reported_at") - F.unix_micros("ts") > self.grace_ms * 1000

@@ -152,7 +152,7 @@ def test_many_packets_are_handled_in_groups_and_one_is_read_from_its_folder_alon
     packets.write(bars, read_back=read_back)
     assert values(packets.read(), "ticker", "t") == values(bars, "ticker", "t")
     assert values(packets.manifest(), "bars", "first_t", "last_t") == [(2, 1, 2)] * 60
-    assert len(loads) == 6 and max(files for _, files in loads) < 2 * 20
+    assert len(loads) == (6 if read_back else 3) and max(files for _, files in loads) < 2 * 20
 
     loads.clear()
     assert values(packets.read("ticker = 'X:7 +é'"), "t") == [1, 2]
