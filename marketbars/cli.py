@@ -95,8 +95,9 @@ def _add_crawl_commands(commands: argparse.Action) -> None:
 
 
 def _list(chosen: argparse.Namespace) -> int:
+    width = max(map(len, chosen.jobs))
     for name, job in chosen.jobs.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 

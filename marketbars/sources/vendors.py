@@ -66,7 +66,8 @@ class LiveVendor:
 
     def replies(self, requests: DataFrame, folder: str) -> DataFrame:
         """`calls` for requests for bars. A job asks for its chunks in order, and gives up at the first that fails."""
-        return self.calls(requests, next_bar_page, folder, jobs=Jobs(JOB, "chunk_no", refuses_bars))
+        jobs = Jobs(JOB, "chunk_no", refuses_bars) if "chunk_no" in requests.columns else None
+        return self.calls(requests, next_bar_page, folder, jobs=jobs)
 
     def calls(
         self,
