@@ -50,6 +50,7 @@ FEATURES = (
     "is_assigned",
     "credential_word_nearness",
     "harmless_word_nearness",
+    "harmless_name",
     "harmless_word_after",
     "harmless_path",
     "sensitive_path",
@@ -62,7 +63,11 @@ _PRIVATE_KEY = re.compile(
     re.ASCII,
 )
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]{3,}+)@")
-_LOGIN = re.compile(r"""(?:(?:://|-u ["']?|--user ["']?)[^\s:/@]*:| -p ?|(?i:identified by) )["']?\Z""")
+# Places for a password that no credential word names. The flag `-p` is one only in a command that logs in.
+_LOGIN = re.compile(
+    r"""(?:(?:://|-u ["']?|--user ["']?)[^\s:/@]*:|(?: -u|--user|login|mysql|sshpass).* -p ?|(?i:identified by) )"""
+    r"""["']?\Z"""
+)
 _ADDRESS = re.compile(r"(?:://|www\.)[^\s?#]*[^\s?#:]\Z")
 # A value runs to its closing delimiter, however far that is.
 _VALUE = r"""(?:"([^"\n]{6,}+)"|'([^'\n]{6,}+)'|(%s))"""
@@ -80,6 +85,7 @@ _ASSIGNMENT_END = re.compile(r"""[=:]>?[ \t]*["']?\Z""")
 _TOKEN = re.compile(r"eyJ[\w-]+\.[\w-]+\.[\w-]+|[\w+/-]+(?:={1,2}(?![\"']?[\w=]))?", re.ASCII)
 _REFERENCE = re.compile(r"\A(?:\$\{|\$[A-Z_]+\Z|<|\{\{|%\()|\A[\w.]+(?:\(|\[|\(\))\Z")
 _WORD = re.compile(r"[Bb]ase64|[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME = re.compile(r"[\w-]+")
 _TOKEN_BYTES = bytes(ord("x") if re.match(rb"[\w+/-]", bytes([code])) else ord(" ") for code in range(256))
 _LONG_TOKEN = b"x" * 20
 
@@ -199,6 +205,7 @@ def describe(
         "is_assigned": bool(_ASSIGNMENT_END.search(before)),
         "credential_word_nearness": nearness(CREDENTIAL_WORDS),
         "harmless_word_nearness": nearness(HARMLESS_WORDS),
+        "harmless_name": not HARMLESS_WORDS.isdisjoint(_words("".join(_NAME.findall(before)[-1:]))),
         "harmless_word_after": not HARMLESS_WORDS.isdisjoint(_words(after)[:3]),
         "harmless_path": not HARMLESS_PATHS.isdisjoint(path_words),
         "sensitive_path": not SENSITIVE_PATHS.isdisjoint(path_words),

@@ -108,7 +108,8 @@ def test_an_empty_table_gives_no_rows_and_the_usual_distinct_columns(results, na
         ("overlap", "n_hit", [0, 0, 30, 0, 0, 0]),
         ("joined_overlap", "n_hit", [0, 0, 30, 0, 0, 0]),
         ("licensed", "doc_id", [1, 2, 4, 4, None]),
-        ("filtered", "doc_id", [3, 4, 4, None]),
+        # One enormous word puts the long text's mean word length beyond its limit.
+        ("filtered", "doc_id", [4, 4, None]),
         ("candidates", "value", [LONG[-20:]]),
         ("rules", "n_words", [0, 0, 60_035, 120, 120, 120]),
         ("rules", "base_failed", [True, True, False, False, False, False]),

@@ -109,6 +109,7 @@ def test_secrets_go_and_look_alikes_stay(spark, secret_model):
         secrets = [
             ('token = "{}"', made_up_hex(40, seed)),
             ("password={}", made_up_hex(18, seed)),
+            ("for example password={}", made_up_hex(18, seed)),
             ("{}", "AKIA" + made_up(16, string.ascii_uppercase + string.digits, seed)),
             ("{}", "ghp_" + made_up(36, seed=seed)),
             ("postgres://app:{}@db.example/main", made_up(14, seed=seed)),
@@ -118,6 +119,7 @@ def test_secrets_go_and_look_alikes_stay(spark, secret_model):
         harmless = [
             f"commit {made_up_hex(40, seed)}",
             f'"sha256": "{made_up_hex(64, seed)}"',
+            f"cache_key={made_up_hex(32, seed)}",
             'api_key = "YOUR_API_KEY_HERE"',
             "password=${DB_PASSWORD}",
             "token = settings.access_token",
