@@ -179,7 +179,7 @@ class Cycle:
 
 
 def _settle(lake: Lake, run: Run, wave: int) -> None:
-    """Move the watermarks of a stored wave, and then write its progress row.
+    """Log the results of a stored wave and move its watermarks, and then write its progress row.
 
     Outcomes exist only for bars that were written, so no watermark passes a bar that is not stored.
     """
@@ -189,8 +189,13 @@ def _settle(lake: Lake, run: Run, wave: int) -> None:
     so_far = lake.outcomes.read(run.run_id).where(F.col("wave") <= wave)
     measures = "count(*)", "count_if(ok)", "count_if(NOT ok)", "coalesce(sum(bars), 0)", f"any(ok AND wave = {wave})"
     *progress, has_successes = so_far.selectExpr(*measures).first()
-    if run.mode != REFETCH and (has_successes or not lake.watermarks.exists()):
-        lake.change_watermarks(lambda known: watermarks.advance(known, lake.outcomes.read(own)))
+    outcomes = lake.outcomes.read(own)
+
+    def move_watermarks() -> None:
+        if run.mode != REFETCH and (has_successes or not lake.watermarks.exists()):
+            lake.change_watermarks(lambda known: watermarks.advance(known, outcomes))
+
+    concurrently(lake.spark, lambda: lake.log_results(outcomes), move_watermarks)
     row = lake.spark.range(1, numPartitions=1).select(*map(F.lit, (*own, *progress)))
     lake.wave_progress.write(row.toDF(*lake.wave_progress.schema.names), [own])
     log.info("run %d, wave %d: %d jobs done, %d succeeded, %d failed, %d bars", *own, *progress)

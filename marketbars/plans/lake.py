@@ -1,5 +1,6 @@
 """The tables that a deployment keeps in its folder."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from marketbars.plans.runs import RunLog
 from marketbars.schemas import BAR, BAR_DDL, CHUNK_DDL, JOB, SERIES, SERIES_DDL, TABLES
 from marketbars.session import concurrently
 from marketbars.sinks.json_exports import ProgressExport
-from marketbars.sinks.tables import Table
+from marketbars.sinks.tables import WRITE_OPTIONS, Table
 
 JOB_DDL = f"run_id bigint, {SERIES_DDL}"
 WATERMARK_DDL = "progress_key string, timeframe string, last_day date"
@@ -63,6 +64,7 @@ class Lake:
         self.reports, self.totals = report_tables(spark, folder)
         digest_ddl = "run_id bigint, failures bigint, digest string"
         self.digests = Table(spark, f"{folder}/digests", digest_ddl, partition_by=["run_id"], file_format="json")
+        self.result_log = f"{folder}/job_results.parquet"
         self.runs = RunLog(spark, f"{folder}/runs")
         self._inherited = inherited
 
@@ -70,6 +72,14 @@ class Lake:
         """The progress files that a run left."""
         return ProgressExport(self.spark, f"{self.folder}/progress/{run_id}")
 
+    def log_results(self, outcomes: DataFrame) -> None:
+        """Land outcomes in `result_log` as rows of `job_results`, for the monitoring streams and the jobs on runs.
+
+        A step that is repeated after a stop lands copies, which readers of that table count once.
+        """
+        results = outcomes.select(F.xxhash64(*JOB).alias("result_id"), "*").drop("wave")
+        results.write.options(**WRITE_OPTIONS).parquet(f"{self.result_log}/delivery={uuid.uuid4()}")
+
     def compact(self) -> None:
         """Merge what the runs so far wrote, so that readers list few folders. Raw replies are too large to copy.
 

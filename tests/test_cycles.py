@@ -13,10 +13,13 @@ from marketbars.plans.crawl import CrawlSettings
 from marketbars.plans.cycle import Cycle
 from marketbars.plans.ingest import ingest, judged
 from marketbars.plans.lake import WATERMARK_DDL, Lake
+from marketbars.queries.runs import run_summary
 from marketbars.schemas import SERIES_DDL
 from marketbars.sinks.packets import PacketStore
 from marketbars.sources.fetch import NO_WAITS, Reply
 from marketbars.sources.vendors import LiveVendor
+from marketbars.streaming.base import read_landed
+from marketbars.streaming.monitoring import RunProgress
 from tests.support import frame, millis, values
 
 TODAY = date(2024, 1, 31)
@@ -182,6 +185,9 @@ def test_a_crawl_that_stops_after_a_wave_can_be_used_and_goes_on_without_calling
     lake = cycle().lake
     assert values(lake.bars.read(), "ticker") == ["A"] and len((tmp_path / "calls").read_text().splitlines()) == 2
     assert values(lake.wave_progress.read().drop("run_id")) == [(0, 2, 1, 1, 1)] and not lake.reports.exists()
+    monitor = RunProgress(read_landed(spark, lake.result_log, "job_results"), f"{tmp_path}/monitor")
+    monitor.catch_up()
+    assert values(monitor.read(), "done", "failed", "bars")[-1] == (2, 1, 1)
 
     lake.compact()
     assert values(cycle().run(series), "wave") == [0, 0, 1, 1, 2]
@@ -189,6 +195,7 @@ def test_a_crawl_that_stops_after_a_wave_can_be_used_and_goes_on_without_calling
     assert len((tmp_path / "calls").read_text().splitlines()) == 5
     assert values(lake.wave_progress.read(), "done", "total_bars") == [(2, 1), (4, 3), (5, 4)]
     assert values(lake.reports.read(), "report") == ["failed", *["success"] * 4]
+    assert values(run_summary(spark, lake.folder)) == values(lake.totals.read())
 
 
 def test_a_live_job_spends_no_calls_after_its_first_failed_chunk(spark, out_dir):
