@@ -48,17 +48,18 @@ CUES_AFTER = (
     "works (?:as|at|for)|writes|wrote"
 )
 
-# Words that are capitalised beside names without being part of them: openers, and nouns for places and bodies.
+# Words that are capitalised beside names without being part of them: openers, and words for places, bodies and posts.
 OPENERS = frozenset(
     "After An And As Ask At Before But By Contact Dear For From Hello Her Hi His If In Meet My Of On Our Patient "
     "Please So Thank Thanks That The Their Then This To Today We When While With Yesterday Your".split()
 )
 NOT_PERSONS = frozenset(
-    "Agency Airlines Airport All Association Avenue Bank Board Center Centre Church City Club Colleagues College "
-    "Commission Committee Company Corp Corporation Council County Court Customer Department Everyone Foundation "
-    "Friends Government Group Hospital Hotel House Inc Institute Kingdom Licence License Ltd Madam Ministry Museum "
-    "Nations News Office Party Police Press Reader Resources Road School Service Services Society States Station "
-    "Street Support Team Times Union University World".split()
+    "Agency Airlines Airport All Association Avenue Bank Board Center Centre Chief Church City Club "
+    "Colleagues College Commission Committee Company Corp Corporation Council County Court Customer "
+    "Department Director Engineer Everyone Executive Foundation Friends Government Group Hospital Hotel House "
+    "Inc Institute International Kingdom Licence License Ltd Madam Manager Minister Ministry Museum National "
+    "Nations New News North Office Officer Party Police President Press Reader Resources Road School "
+    "Secretary Service Services Society South States Station Street Support Team Times Union University World".split()
 )
 
 _MAX_NAME_WORDS = 4
@@ -124,7 +125,7 @@ def name_words(text: str, given: Collection[str], in_addresses: Collection[str]
     """The words that are part of a person's name somewhere in a text. `in_addresses` are lower-case words."""
     named, listed, list_has_name, last_end = set(), [], False, 0
     for run in _RUN.finditer(text):
-        if not _LIST_JOINT.fullmatch(text, last_end, run.start()):
+        if not (joint := _LIST_JOINT.fullmatch(text, last_end, run.start())):
             listed, list_has_name = [], False
         last_end, words = run.end(), NAME_WORD.findall(run[0])
         sure = _after_title_or_given_name(words, given)
@@ -137,8 +138,10 @@ def name_words(text: str, given: Collection[str], in_addresses: Collection[str]
                 listed += rest
                 cue = _AFTER_CUE.search(text, max(start - _CUE_REACH, 0), start) or _BEFORE_CUE.match(text, last_end)
                 sure = rest if cue or any(word.lower() in in_addresses for word in rest) else []
-        if list_has_name := list_has_name or bool(sure):
-            named.update(sure, listed)
+        named.update(sure)
+        # Commas alone make no list: they also lead to a person's post or town.
+        if (list_has_name := list_has_name or bool(sure)) and joint and joint[0] != ", ":
+            named.update(listed)
             listed = []
     return named
 

@@ -3,6 +3,7 @@
 import ipaddress
 import re
 import unicodedata
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from marketbars.llm import queries
 from marketbars.llm.person_names import GIVEN_NAMES, learn_given_names, name_pools
-from marketbars.llm.pii import replace_personal_data, surrogate_of
+from marketbars.llm.pii import _Seating, replace_personal_data, surrogate_of
 from marketbars.llm.pii_entities import detect, iban_remainder, luhn_sum
 from marketbars.llm.texts import splice
 from tests.llm.support import by_id, corpus
@@ -96,6 +97,7 @@ def test_names_that_are_in_no_list_are_found_by_their_surroundings():
         "Prof. [Ottilie] K. [Brandstetter]-[Voss] teaches Machine Learning.",
         "The witness, [Caspian] [Thorne], 41, left early.",
         "According to [Zsofia] [Halasz], the European Commission replied.",
+        "Ms [Brannagh], Palo Alto, and the Chief Executive Officer said no.",
         "The prize went to [Radomir] [Vukovic] last year.",
     ]
     wanted, found = set(), set()
@@ -140,6 +142,15 @@ def test_any_letters_in_an_address_are_exchanged_one_for_one(local):
     assert len(disguise(f"{local}@example.com")) == len(local) + 12
 
 
+def seated_one_by_one(values, key):
+    """The surrogates of values of one ring: each takes its next seat, or if that is real the lowest that is left."""
+    seatings = [_Seating(sha256(key.encode()).digest(), detect(value, POOLS)[0]) for value in values]
+    real, size = {seating.seat for seating in seatings}, seatings[0].size
+    left = (seat for seat in range(size) if seat not in real and (seat - 1) % size not in real)
+    steps = {seat: next(left) - seat if (seat + 1) % size in real else 1 for seat in sorted(real)}
+    return [seating.surrogate(steps[seating.seat]) for seating in seatings]
+
+
 @pytest.mark.parametrize("every", [25, 2])
 def test_no_surrogate_is_a_real_value_or_shared_while_there_is_room(spark, every):
     real = [".".join(f"{number:04}") for number in range(0, 10_000, every)]
@@ -148,6 +159,7 @@ def test_no_surrogate_is_a_real_value_or_shared_while_there_is_room(spark, every
     surrogates = {first for first, _ in pairs}
     assert len(surrogates) == len(real) and surrogates.isdisjoint(real)
     assert {second for _, second in pairs} == {pairs[0][0]}
+    assert [first for first, _ in pairs] == seated_one_by_one(real, "made up")
 
 
 def test_values_stay_distinct_and_are_marked_where_there_is_no_room(spark):
