@@ -51,7 +51,8 @@ class _Inventor:
         path = self.path(sensitive=3, harmless=1)
         match self.random.randrange(11):
             case 0 | 1:
-                place = self.one_of(self.unnamed(), self.unnamed(), self.assignment(_SECRET_NAMES))
+                # A key in a provider's format is one under any name.
+                place = self.one_of(self.unnamed(), self.assignment(_SECRET_NAMES + _HARMLESS_NAMES))
                 return self.finding(self.provider_key(self.chars), place, path, True)
             case 2:
                 place = self.one_of("Authorization: Bearer |", self.announcement(), f"db://{self.words(1)}:|@host/main")
@@ -123,7 +124,8 @@ class _Inventor:
     def opaque(self) -> str:
         size = self.one_of(12, 16, 20, 24, 32, 40, 64, self.one_of(128, 300, 900))
         mixed = _BASE62 + self.one_of("", "+/", "-_", ".....")
-        alphabet = self.one_of(_HEX, _HEX, _HEX.upper(), _BASE62, mixed, mixed, _BASE62[:26] + string.digits)
+        plain = string.digits + self.one_of("", string.ascii_lowercase)
+        alphabet = self.one_of(_HEX, _HEX, _HEX.upper(), _BASE62, mixed, mixed, plain, plain)
         return self.one_of(*[self.chars(alphabet, size)] * 9, self.uuid())
 
     def placeholder(self) -> str:

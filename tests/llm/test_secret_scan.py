@@ -109,8 +109,10 @@ def test_secrets_go_and_look_alikes_stay(spark, secret_model):
         secrets = [
             ('token = "{}"', made_up_hex(40, seed)),
             ("password={}", made_up_hex(18, seed)),
+            ("password={}", made_up(16, string.digits, seed)),
             ("for example password={}", made_up_hex(18, seed)),
             ("{}", "AKIA" + made_up(16, string.ascii_uppercase + string.digits, seed)),
+            ("aws_access_key_id = {}", "AKIA" + made_up(16, string.ascii_uppercase + string.digits, seed)),
             ("{}", "ghp_" + made_up(36, seed=seed)),
             ("postgres://app:{}@db.example/main", made_up(14, seed=seed)),
             ('"{}"', f"xoxb-{made_up(12, string.digits, seed)}-{made_up(24, seed=seed)}"),
