@@ -145,7 +145,8 @@ class Cycle:
                 waves = max(waves, math.ceil(requests.count() / self.wave_requests))
             jobs = with_places(requests.where("chunk_no = 0").select(JOB), ["run_id"], SERIES)
             requests = requests.join(jobs.selectExpr(*JOB, f"int({waves} * place div total) AS wave"), JOB)
-        self.lake.requests.write(requests, [(self.run_id, wave) for wave in range(waves)])
+        # Of two starts of one run the first plan stays, as the other might put a stored job into a later wave.
+        self.lake.requests.write(requests, [(self.run_id, wave) for wave in range(waves)], self.run_id)
 
     def _waves(self) -> list[int]:
         return self.lake.requests.partitions(self.run_id)

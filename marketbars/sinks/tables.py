@@ -125,12 +125,14 @@ class VersionedTable:
 class Table(VersionedTable):
     """A table in which a write replaces the partitions that it holds, or all of an unpartitioned table."""
 
-    def write(self, rows: DataFrame, replacing: Iterable[Numbers] = ()) -> None:
+    def write(self, rows: DataFrame, replacing: Iterable[Numbers] = (), unless: Numbers | None = None) -> None:
         """Replace the partitions that `rows` has, and those in `replacing` even if it has none; `()` is the table.
 
-        Of two writers of one partition the later counts. If the rows are made from this table, use `update`.
+        Of two writers of one partition the later counts; but nothing changes if the partition `unless` exists by then.
+        If the rows are made from this table, use `update`.
         """
-        self.log.commit(self._replacement(rows, replacing))
+        replace = self._replacement(rows, replacing)
+        self.log.commit(lambda before: before if unless is not None and self.exists(unless) else replace(before))
 
     def write_whole(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -13,7 +13,7 @@ from marketbars.operators.ordered import top
 from marketbars.operators.outcomes import counted_replies
 from marketbars.schemas import JOB, SERIES
 from marketbars.session import checkpoint
-from marketbars.sinks.tables import Table
+from marketbars.sinks.tables import TieredTable
 from marketbars.sources.fetch import (
     CALL_DDL,
     NO_WAITS,
@@ -80,13 +80,14 @@ class LiveVendor:
         """Make those of some distinct requests that have not landed in `folder` yet, and return all its calls."""
         options = {"lanes": self.lanes, "pacing": self.pacing, "on_loop": on_loop, "jobs": jobs}
         schema = f"{requests.schema.toDDL()}, lot bigint, {CALL_DDL}"
-        landed = Table(requests.sparkSession, folder, schema, partition_by=["lot"])
-        first_lot = len(landed.partitions())
+        # Lots are appended, so that a second start of the same run cannot replace calls that the first has landed.
+        landed = TieredTable(requests.sparkSession, folder, schema)
+        first_lot = len(landed.parts())
         waiting = checkpoint(requests.join(landed.read(), requests.columns, "left_anti"))
         lots = math.ceil(waiting.count() / (self.lanes * self.lot_size))
         for lot in range(first_lot, first_lot + lots):
             due = waiting.where(F.pmod(F.hash(*jobs.key if jobs else ["request"]), F.lit(lots)) == lot - first_lot)
-            landed.write(fetch_pages(due.withColumn("lot", F.lit(lot)), self.fetch, next_link, **options), [lot])
+            landed.append(fetch_pages(due.withColumn("lot", F.lit(lot)), self.fetch, next_link, **options))
             log.info("landed lot %d in %s", lot, folder)
         # A lane's calls run in turn, so time and lane identify one.
         return landed.read().withColumn("response_id", F.unix_micros("received_at") * MAX_LANES + F.col("lane"))

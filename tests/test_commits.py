@@ -49,6 +49,13 @@ def test_of_two_writers_of_a_partition_one_counts_and_other_partitions_are_kept(
     assert values(Table(spark, out_dir, PAIRS, partition_by=["key"]).read(), "key") == [0, 1, 2, 3, 9]
 
 
+def test_a_write_can_give_way_to_the_first_writer(spark, out_dir):
+    table = Table(spark, out_dir, PAIRS, partition_by=["key"])
+    for value in ("first", "second"):
+        table.write(frame(spark, PAIRS, [(1, value)]), unless=1)
+    assert values(table.read()) == [(1, "first")]
+
+
 def test_an_update_that_is_overtaken_is_made_again(spark, out_dir):
     def add_one():
         table = Table(spark, out_dir, "id bigint")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from importlib.util import find_spec
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from marketbars.plans.ingest import ingest, judged
 from marketbars.plans.lake import WATERMARK_DDL, Lake
 from marketbars.queries.runs import run_summary
 from marketbars.schemas import SERIES_DDL
+from marketbars.session import concurrently
 from marketbars.sinks.packets import PacketStore
 from marketbars.sources.fetch import NO_WAITS, Reply
 from marketbars.sources.vendors import LiveVendor
@@ -178,6 +180,14 @@ def test_bars_of_a_stopped_run_are_not_fetched_again_by_another(spark, cycle):
     assert values(cycle().run(tracked(spark, "A", "B")), "ticker") == ["B"]
 
 
+def test_cycles_that_overlap_double_no_bar_and_lose_no_watermark(spark, cycle):
+    concurrently(spark, *(partial(cycle().run, tracked(spark, *tickers)) for tickers in ("AB", "AB", "C")))
+    lake = cycle().lake
+    assert values(lake.bars.read(), "ticker") == values(lake.outcomes.read(), "ticker") == ["A", "B", "C"]
+    assert values(lake.watermarks.read(), "last_day") == [date(2024, 1, 30)] * 3
+    assert len(lake.runs.all()) == 2 and not lake.runs.unclosed()
+
+
 def test_a_crawl_that_stops_after_a_wave_can_be_used_and_goes_on_without_calling_twice(spark, cycle, tmp_path):
     series = tracked(spark, "A", "GONE", "H", "I", "J")
     first = next(cycle(wave_requests=2).run_in_waves(series))
