@@ -5,11 +5,14 @@ sign favours, and scores every row that it meets in full. No row that it has not
 at the current depth would together. Once that threshold is strictly below the k-th score in each wanted window of
 scores, not even a tie is left to find.
 
+The anchors that visit a block descend together and share their accesses: a list is read once for all that favour it,
+and a row is fetched once and scored for all that are still searching. Each keeps its own threshold and stops by it.
+
 The blocks are searched side by side and their results merged. The early stop pays where a few dimensions carry an
 anchor's weight. Where many weigh alike, an anchor meets nearly every row, and the search becomes a scan in blocks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.tables import save, with_positions
-from marketbars.llm.vectors import MAX_VISITORS, Space, quantize, visit_blocks, widening
+from marketbars.llm.vectors import MAX_VISITORS, Leaders, Space, quantize, slices, visit_blocks, widening
 from marketbars.operators.ordered import top
 
-# Wider than any score of vectors that `quantize` accepts.
-_ANY_SCORE = f"array(struct({-(2**62)}L AS low, {2**62}L AS high))"
+# Beyond any score of vectors that `quantize` accepts.
+_UNREACHED = 2**62
+_ANY_SCORE = f"array(struct({-_UNREACHED}L AS low, {_UNREACHED}L AS high))"
 _FOUND = ["visitor", "window", "vec_id", "score"]
-_FIRST_DEPTH = 8
+_ROWS_AT_ONCE = 512
 
 
 def mine_hard_negatives(
@@ -89,50 +93,70 @@ def mine_hard_negatives(
 class SortedLists:
     """Some vectors, with their rows in falling and in rising order of each dimension.
 
-    `rows_scored` counts the random accesses of all searches so far.
+    `rows_scored` counts the random accesses of all searches so far, once for each anchor that took part.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         rising = np.argsort(vectors.T, axis=1).astype(np.int32)
         self._ids, self._vectors, self._lists = ids, vectors, np.concatenate([rising[:, ::-1], rising])
-        # The number of the sorted access that last met each row. Numbers go on rising, so no search has to clear it.
-        self._met_at, self._accesses = np.full(len(ids), -1), 0
+        self._by_id = np.argsort(ids)
         self.rows_scored = 0
 
     def search(
-        self, anchor: np.ndarray, windows: Sequence[tuple[int, int]], k: int, admits: Callable[[np.ndarray], np.ndarray]
-    ) -> list[np.ndarray]:
-        """For each inclusive window of scores, the ids and the scores of the first `k` rows that `admits` accepts."""
-        (size, dims), began = self._vectors.shape, self._accesses
-        # An anchor of zeros favours no end of any list, and ties with every row.
-        lists = np.flatnonzero(np.concatenate([anchor > 0, anchor < 0])) if anchor.any() else np.array([0])
-        leaders, bars, unmet = [np.empty((2, 0), np.int64)] * len(windows), [low for low, _ in windows], size
-        for start, depth in widening(size, factor=2, first=_FIRST_DEPTH):
-            rows = self._not_met_since(began, self._lists[lists, start:depth].ravel())
-            unmet -= len(rows)
-            rows = rows[admits(rows)]
-            scores = (self._vectors.take(rows, axis=0) @ anchor).astype(np.int64)
-            self.rows_scored += len(rows)
-            for window, (_, high) in enumerate(windows):
-                if (inside := np.flatnonzero((scores >= bars[window]) & (scores <= high))).size:
-                    both = np.concatenate([leaders[window], [self._ids[rows[inside]], scores[inside]]], axis=1)
-                    leaders[window] = both[:, np.lexsort((both[0], -both[1]))[:k]]
-                    if leaders[window].shape[1] == k:
-                        bars[window] = int(leaders[window][1, -1])
-            frontier = self._vectors[self._lists[lists, depth - 1], lists % dims]
-            # In Python's integers, because the frontier may be longer than any real vector.
-            threshold = sum((anchor[lists % dims].astype(np.int64) * frontier.astype(np.int64)).tolist())
-            if threshold < min(bars) or not unmet:
+        self, anchors: np.ndarray, windows: np.ndarray, k: int, admits: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """The first `k` rows in each window of each anchor, as four arrays: anchor, window, id and score.
+
+        `windows[anchor, window]` is the lowest and the highest score wanted. `admits` takes pairs of an anchor and a
+        row, as two arrays, and says which of them count.
+        """
+        low, high = windows[..., 0], windows[..., 1]
+        leaders = Leaders(k, low.ravel() - 1, np.full(low.size, np.iinfo(np.int64).min))
+        bar_score, bar_id = leaders.bar_score.reshape(low.shape), leaders.bar_id.reshape(low.shape)
+        weights = np.concatenate([np.maximum(anchors, 0), np.minimum(anchors, 0)], axis=1).astype(np.int64)
+        reads = weights != 0
+        # An anchor of zeros favours no end of any list and ties with every row, so it reads one list through.
+        reads[~reads.any(axis=1), 0] = True
+
+        def score(searching: np.ndarray, rows: np.ndarray) -> None:
+            ids, scores = self._ids[rows], anchors[searching] @ self._vectors[rows].T
+            self.rows_scored += scores.size
+            # A tie counts only under the bar's id, so a flood of copies is let go after its first rows.
+            least = bar_score + (ids.min() >= bar_id)
+            hits = np.flatnonzero(scores >= least.min(axis=1)[searching, None].astype(scores.dtype))
+            anchor, row = searching[hits // len(rows)], hits % len(rows)
+            found = scores.ravel()[hits, None].astype(np.int64)
+            inside = (found >= least[anchor]) & (found <= high[anchor]) & admits(anchor, rows[row])[:, None]
+            hit, window = np.nonzero(inside)
+            leaders.offer(anchor[hit] * low.shape[1] + window, ids[row[hit]], found[hit, 0])
+            if len(hit) > k * low.size:
+                leaders.settle()
+
+        searching, unmet = np.arange(len(anchors)), np.ones(len(self._ids), bool)
+        for start, depth in widening(len(unmet), factor=2):
+            rows = self._meet(self._lists[reads[searching].any(axis=0), start:depth], unmet)
+            for first in range(0, len(rows), _ROWS_AT_ONCE):
+                score(searching, rows[first : first + _ROWS_AT_ONCE])
+            leaders.settle()
+            wanted = np.maximum(bar_score, low).min(axis=1)
+            searching = searching[self._thresholds(weights[searching], depth) >= wanted[searching]]
+            if not len(searching) or not unmet.any():
                 break
-        return leaders
+        window, *found = leaders.settle()
+        return np.stack([*np.divmod(window, low.shape[1]), *found])
+
+    def _meet(self, accessed: np.ndarray, unmet: np.ndarray) -> np.ndarray:
+        """Strike the accessed rows from `unmet`, and return those that were still in it, in the order of their ids."""
+        before = unmet.copy()
+        unmet[accessed] = False
+        return self._by_id[(before != unmet)[self._by_id]]
 
-    def _not_met_since(self, began: int, rows: np.ndarray) -> np.ndarray:
-        """Each of some rows once, unless the search that `began` at some access has met it before."""
-        rows = rows[self._met_at.take(rows) < began]
-        accesses = np.arange(self._accesses, self._accesses + len(rows))
-        self._met_at[rows] = accesses
-        self._accesses += len(rows)
-        return rows[self._met_at.take(rows) == accesses]
+    def _thresholds(self, weights: np.ndarray, depth: int) -> np.ndarray:
+        """Per anchor, given as its weight on each list, the score of the values at a depth of the lists."""
+        dims = np.arange(len(self._lists)) % self._vectors.shape[1]
+        frontier = self._vectors[self._lists[:, depth - 1], dims].astype(np.int64)
+        # The frontier may be longer than any real vector. Doubles tell where its score would not fit 64 bits.
+        return np.where(weights @ frontier.astype(np.float64) < _UNREACHED, weights @ frontier, _UNREACHED)
 
 
 class _Block:
@@ -148,11 +172,19 @@ class _Block:
     def __call__(self, anchors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         codes = self._values.indices.to_numpy()
         own_codes = pc.index_in(anchors[self._differing], self._values.dictionary).fill_null(-1).to_numpy()
-        visits = anchors.select(["visitor", "windows"]).to_pylist()
-        found = []
-        for visit, vector, own in zip(visits, self._space.matrix(anchors["vector"]), own_codes):
-            windows = [(window["low"], window["high"]) for window in visit["windows"]]
-            leaders = self._lists.search(vector, windows, self._k, lambda rows: codes.take(rows) != own)
-            for window, (ids, scores) in enumerate(leaders):
-                found.append(np.broadcast_arrays(visit["visitor"], window, ids, scores))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names=_FOUND)
+        visitors, vectors = anchors["visitor"].to_numpy(), self._space.matrix(anchors["vector"])
+        windows = _padded(anchors["windows"])
+        for some in slices(len(anchors), max(_ROWS_AT_ONCE, self._k) * windows.shape[1] + 4 * self._space.dims):
+            own = own_codes[some]
+            anchor, *found = self._lists.search(
+                vectors[some], windows[some], self._k, lambda anchor, row: codes[row] != own[anchor]
+            )
+            yield pa.record_batch([visitors[some][anchor], *found], names=_FOUND)
+
+
+def _padded(windows: pa.ListArray) -> np.ndarray:
+    """The `low` and `high` of each anchor's windows. One that has fewer than others gets some that no score reaches."""
+    counts, flat = pc.list_value_length(windows).to_numpy(), windows.flatten()
+    padded = np.full((len(windows), counts.max(), 2), _UNREACHED)
+    padded[np.arange(counts.max()) < counts[:, None]] = np.stack([flat.field("low"), flat.field("high")], axis=1)
+    return padded

@@ -28,7 +28,9 @@ from marketbars.llm.vectors import (
     MAX_CELLS,
     MAX_VISITORS,
     IntegerVectors,
+    Leaders,
     Space,
+    beats,
     quantize,
     slices,
     squared_lengths,
@@ -177,14 +179,6 @@ def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nd
     return nearest, distance
 
 
-def _beats(score: np.ndarray, vec_id: np.ndarray, bar_score: np.ndarray, bar_id: np.ndarray) -> np.ndarray:
-    """Whether a result ranks before the bar, which is a query's k-th result so far.
-
-    Applied to a cap and a smallest id, this lets a query pass over a flood of copies that can only tie with its bar.
-    """
-    return (score > bar_score) | ((score == bar_score) & (vec_id < bar_id))
-
-
 def _numbers(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [np.array(rows[name]) for name in names]
 
@@ -223,36 +217,10 @@ class _Router:
     def _due(self, queries: np.ndarray, bars: np.ndarray, places: slice) -> pa.Array:
         caps = np.maximum.reduceat(self._annuli.score_caps(queries, self._pivots), self._starts, axis=1)
         zones = np.lexsort((np.broadcast_to(self._first_id, caps.shape), -caps))[:, places]
-        wanted = _beats(np.take_along_axis(caps, zones, axis=1), self._first_id[zones], *bars)
+        wanted = beats(np.take_along_axis(caps, zones, axis=1), self._first_id[zones], *bars)
         return pa.ListArray.from_arrays(np.cumsum([0, *wanted.sum(axis=1)], dtype=np.int32), zones[wanted])
 
 
-class _Leaders:
-    """The best `k` results so far of each of some queries, and the bar that a further one must beat."""
-
-    def __init__(self, k: int, bar_score: np.ndarray, bar_id: np.ndarray) -> None:
-        self.bar_score, self.bar_id = bar_score, bar_id
-        self._k, self._parts, self._waiting = k, [np.empty((3, 0), np.int64)], 0
-
-    def offer(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
-        """Take in some results. The bars rise only when they are settled."""
-        better = _beats(score, vec_id, self.bar_score[query], self.bar_id[query])
-        self._parts.append(np.stack([query[better], vec_id[better], score[better]]))
-        self._waiting += self._parts[-1].size
-        if self._waiting > MAX_CELLS:
-            self.settle()
-
-    def settle(self) -> np.ndarray:
-        """Drop all but the leaders and raise the bars. Returns the leaders' queries, ids and scores."""
-        query, vec_id, score = found = np.concatenate(self._parts, axis=1)
-        query, vec_id, score = found = found[:, np.lexsort((vec_id, -score, query))]
-        rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
-        last = rank == self._k
-        self.bar_score[query[last]], self.bar_id[query[last]] = score[last], vec_id[last]
-        self._parts, self._waiting = [found[:, rank <= self._k]], 0
-        return self._parts[0]
-
-
 class _Block:
     """One block of the index in a task, cut into thin annuli."""
 
@@ -275,11 +243,11 @@ class _Block:
     def _search(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
         queries = self._space.matrix(visitors["vector"])
         visitor, query_id, *bars = _numbers(visitors, "visitor", "query_id", "bar_score", "bar_id")
-        leaders = _Leaders(self._k, *bars)
+        leaders = Leaders(self._k, *bars)
         caps = self._annuli.score_caps(queries, self._pivots)
         place = np.argsort(np.lexsort((np.broadcast_to(self._first_id, caps.shape), -caps)))
         for first, last in widening(caps.shape[1], factor=4):
-            may_win = _beats(caps, self._first_id, leaders.bar_score[:, None], leaders.bar_id[:, None])
+            may_win = beats(caps, self._first_id, leaders.bar_score[:, None], leaders.bar_id[:, None])
             due = may_win & (place >= first) & (place < last)
             if not due.any():
                 break

@@ -73,6 +73,40 @@ class IntegerVectors:
         return max(1, min(share, MAX_CELLS // self.space.dims, at_most or share))
 
 
+class Leaders:
+    """The best `k` results so far of each of some queries, and the bar that a further one must beat."""
+
+    def __init__(self, k: int, bar_score: np.ndarray, bar_id: np.ndarray) -> None:
+        self.bar_score, self.bar_id = bar_score, bar_id
+        self._k, self._parts, self._waiting = k, [np.empty((3, 0), np.int64)], 0
+
+    def offer(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
+        """Take in some results. The bars rise only when they are settled."""
+        better = beats(score, vec_id, self.bar_score[query], self.bar_id[query])
+        self._parts.append(np.stack([query[better], vec_id[better], score[better]]))
+        self._waiting += self._parts[-1].size
+        if self._waiting > MAX_CELLS:
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        """Drop all but the leaders and raise the bars. Returns the leaders' queries, ids and scores."""
+        query, vec_id, score = found = np.concatenate(self._parts, axis=1)
+        query, vec_id, score = found = found[:, np.lexsort((vec_id, -score, query))]
+        rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
+        last = rank == self._k
+        self.bar_score[query[last]], self.bar_id[query[last]] = score[last], vec_id[last]
+        self._parts, self._waiting = [found[:, rank <= self._k]], 0
+        return self._parts[0]
+
+
+def beats(score: np.ndarray, vec_id: np.ndarray, bar_score: np.ndarray, bar_id: np.ndarray) -> np.ndarray:
+    """Whether a result ranks before the bar, which is a query's k-th result so far.
+
+    Applied to a cap and a smallest id, this lets a query pass over a flood of copies that can only tie with its bar.
+    """
+    return (score > bar_score) | ((score == bar_score) & (vec_id < bar_id))
+
+
 def quantize(embeddings: DataFrame, scale: int, *carried: str) -> IntegerVectors:
     """Turn each component `x` of the rows that take part into `floor(scale * x)`, and keep the `carried` columns."""
     usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")

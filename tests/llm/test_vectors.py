@@ -179,21 +179,46 @@ def test_mining_equals_brute_force(spark, case):
 @given(arrays(np.int64, (60, 2), elements=st.integers(-4, 4)), st.integers(-9, 20), st.integers(0, 9))
 def test_sorted_access_misses_no_tie_in_any_window(vectors, low, width):
     ids, windows = np.arange(60)[::-1], [(low, low + width), (-99, 99)]
-    lists = SortedLists(ids, vectors)
-    for anchor in vectors[:3]:
+    lists, expected = SortedLists(ids, vectors), []
+    for number, anchor in enumerate(vectors[:3]):
         order = ranked(anchor.tolist(), [(vec_id, row, 0) for vec_id, row in zip(ids[1:], vectors[1:].tolist())])
-        expected = [[list(found) for found in order if start <= found[1] <= end][:3] for start, end in windows]
-        assert [found.T.tolist() for found in lists.search(anchor, windows, 3, lambda rows: rows > 0)] == expected
+        firsts = [[found for found in order if start <= found[1] <= end][:3] for start, end in windows]
+        own = [[window, *found] for window, first in enumerate(firsts) for found in first]
+        assert lists.search(anchor[None], np.array([windows]), 3, lambda _, rows: rows > 0)[1:].T.tolist() == own
+        expected += [[number, *found] for found in own]
+    assert lists.search(vectors[:3], np.array([windows] * 3), 3, lambda _, rows: rows > 0).T.tolist() == expected
 
 
 def test_the_threshold_stops_early_when_few_dimensions_matter():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 16))
     lists, anchor = SortedLists(np.arange(20_000), vectors), np.array([90, -70, 1] + [0] * 13)
-    ((_, scores),) = lists.search(anchor, [(0, 150_000)], 5, lambda rows: rows >= 0)
+    *_, scores = lists.search(anchor[None], np.array([[(0, 150_000)]]), 5, lambda _, rows: rows >= 0)
     assert scores.tolist() == sorted(filter((150_000).__ge__, (vectors @ anchor).tolist()), reverse=True)[:5]
     assert lists.rows_scored < 4000
 
 
+def test_an_anchor_stops_by_its_own_threshold_while_another_reads_on():
+    vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 16))
+    lists, anchors = SortedLists(np.arange(20_000), vectors), np.array([[90] + [0] * 15, [0] * 16])
+    anchor, _, ids, _ = lists.search(anchors, np.array([[(0, 10**6)]] * 2), 5, lambda _, rows: rows >= 0)
+    assert ids[anchor == 0].tolist() == np.argsort(-vectors[:, 0], kind="stable")[:5].tolist()
+    assert ids[anchor == 1].tolist() == [0, 1, 2, 3, 4] and 20_000 < lists.rows_scored < 20_100
+
+
+def test_a_threshold_beyond_64_bits_stops_no_search():
+    vectors = np.concatenate([np.eye(1024, dtype=np.int64) * 2**29, np.full((1, 1024), 2**24)])
+    lists, windows = SortedLists(np.arange(1025), vectors), np.array([[(0, 2**60)]])
+    assert lists.search(vectors[-1:], windows, 1, lambda _, rows: rows >= 0).T.tolist() == [[0, 0, 1024, 2**58]]
+
+
+def test_of_a_flood_of_copies_the_smallest_admitted_ids_win():
+    ids, vectors = np.random.default_rng(0).permutation(5000), np.ones((5000, 4), np.float32)
+    found = SortedLists(ids, vectors).search(
+        vectors[:2], np.array([[(4, 4)]] * 2), 2, lambda anchor, rows: ids[rows] >= 3000 * anchor
+    )
+    assert found[2].tolist() == [0, 1, 3000, 3001]
+
+
 @pytest.mark.parametrize("case", CASES)
 def test_clustering_equals_brute_force(spark, case):
     rows, scale = CASES[case]
