@@ -5,6 +5,9 @@ count up lie close together, though. So each range of 32,768 of them is one row
 bits that are not zero are kept, so ids that lie far apart cost one word each and not a whole bitmap.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from marketbars.sinks.tables import KeyedTable
 
 # An id's lowest bits are its place in a word, and a word number's lowest bits are its place in a range.
 _WORD_BITS, _RANGE_BITS = 6, 9
+# The scan of the bitmaps is told at most this many stretches of ranges to read.
+_MAX_STRETCHES = 32
 
 
 class SeenIds:
@@ -27,16 +32,29 @@ class SeenIds:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Each row once whose id is not in the set. Rows that share an id must be copies.
 
-        Copies are dropped in the map tasks, and only the bitmaps between the lowest and the highest id are read.
+        Copies are dropped in the map tasks, and only the bitmaps `near` the rows are unpacked.
         """
-        id_range = F.shiftright(self._word, _RANGE_BITS)
-        first, last = rows.agg(F.min(id_range), F.max(id_range)).first()
-        nearby = self.table.load(self.table.parts()).where(F.col("id_range").between(first, last))
         is_set = (F.col("word") == self._word) & (F.col("bits").bitwiseAND(self._bit) != 0)
         # Spark would move an anti join below `distinct`, where a flood of copies meets in one task.
-        matched = rows.distinct().join(_words_of(nearby), is_set, "left")
+        matched = rows.distinct().join(_words_of(self.near(rows)), is_set, "left")
         return matched.where("word IS NULL").select(rows.columns)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored bitmaps that could hold the ids of some rows, and hardly any others.
+
+        One very late row must not bring in all the history since. So a wide span of ids is cut into stretches, each
+        shrunk to its own ids, by which Parquet skips row groups. Of the rest only the rows' own ranges are kept.
+        """
+        id_range, stored = F.col("id_range"), self.table.load(self.table.parts())
+        own = rows.select(F.shiftright(self._word, _RANGE_BITS).alias("id_range"))
+        first, last = own.agg(F.min(id_range), F.max(id_range)).first()
+        if first is None or last - first < _MAX_STRETCHES:
+            return stored.where(id_range.between(first, last))
+        stretch = F.expr(f"(id_range - {first}) div {(last - first) // _MAX_STRETCHES + 1}")
+        extents = own.groupBy(stretch).agg(F.min(id_range), F.max(id_range)).collect()
+        in_a_stretch = reduce(or_, (id_range.between(low, high) for _, low, high in extents))
+        return stored.where(in_a_stretch).join(own.distinct(), "id_range", "left_semi")
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add the ids of some rows to the set."""
         self.table.upsert(_bitmaps(rows.select(self._word.alias("word"), self._bit.alias("bits"))), batch_id)

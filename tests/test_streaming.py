@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketbars.session import configured
 from marketbars.sinks.folders import Folder
 from marketbars.sinks.tables import load_folders
 from marketbars.streaming.base import read_landed
@@ -17,7 +18,7 @@ from marketbars.streaming.monitoring import LaneErrors, LiveWatermarks, RunProgr
 from marketbars.streaming.rollup import LiveRollup
 from marketbars.streaming.seen_ids import SeenIds
 from marketbars.streaming.trades import PriceBoard, SettledBars, TradingSpells
-from tests.support import HOUR, MINUTE, arrow_table, frame, moment, values
+from tests.support import HOUR, MINUTE, arrow_table, frame, moment, plan, values
 
 
 @pytest.fixture
@@ -121,6 +122,17 @@ def test_ids_that_are_negative_or_far_apart_are_told_from_their_neighbours(spark
     assert values(seen.table.read(), "sum(size(words))") == [8]
 
 
+def test_one_very_late_id_does_not_bring_in_the_bitmaps_since(spark, out_dir):
+    seen = SeenIds(spark, out_dir, "id")
+    seen.add(spark.range(0, 32_768_000, 1024))
+    batch = frame(spark, "id bigint", zip([1024, 1025, 5 * 32_768, 32_766_976, 32_766_977]))
+    assert values(seen.near(batch), "id_range") == [0, 5, 999]
+    assert values(seen.unseen(batch), "id") == [1025, 32_766_977] and seen.unseen(batch.limit(0)).isEmpty()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        steps = plan(seen.near(batch))
+    assert "LessThanOrEqual(id_range,5)" in steps and "GreaterThanOrEqual(id_range,999)" in steps
+
+
 def test_a_streamed_watermark_takes_the_latest_offer_of_a_success(deliver):
     def result(ticker, ok, to_day, settled_day=None):
         days = {"to_day": date(2024, 1, to_day), "settled_day": settled_day and date(2024, 1, settled_day)}
