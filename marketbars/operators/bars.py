@@ -88,6 +88,27 @@ def restatements(stored: DataFrame) -> DataFrame:
     )
 
 
+def bar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How two sets of current bars differ: one row per bar whose `change` is `added`, `removed` or `restated`.
+
+    It has its new values and `run_id`, and the earlier ones behind `old_`. A restated bar names the values that
+    `changed`. A bar that another run merely confirmed is no change.
+    """
+    values, content = BAR[1:], [*BAR[1:], "run_id"]
+    before, after = (bars.select(*BAR_KEY, F.struct(*content).alias(n)) for n, bars in (("old", old), ("new", new)))
+    change = F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'restated' END")
+    changed = names_where({name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in values})
+    paired = before.join(after, list(BAR_KEY), "full").select(
+        *SERIES,
+        "t",
+        change.alias("change"),
+        F.when(change == "restated", changed).alias("changed"),
+        "new.*",
+        *(F.col(f"old.{name}").alias(f"old_{name}") for name in content),
+    )
+    return paired.where("changed IS DISTINCT FROM ''")
+
+
 def bars_in_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     """The bars whose day lies in at least one inclusive range (`from_day`, `to_day`) of their series.
 

@@ -48,6 +48,22 @@ FROM (SELECT *, false AS incoming FROM {CURRENT_BARS} UNION ALL BY NAME SELECT *
 QUALIFY row_number() OVER (PARTITION BY {SERIES}, t
                            ORDER BY run_id DESC, incoming DESC, chunk_no DESC, page_no DESC, position DESC) = 1"""
 
+_VALUES = BAR.split(", ")[1:]
+_DIFFERENCES = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in _VALUES)
+
+UPSERT_CHANGES = f"""
+SELECT {SERIES}, t, if(b.run_id IS NULL, 'added', 'restated') AS change,
+       if(b.run_id IS NULL, NULL, concat_ws(',', {_DIFFERENCES})) AS changed,
+       {", ".join(f"a.{name}" for name in _VALUES)}, a.run_id,
+       {", ".join(f"b.{name} AS old_{name}" for name in _VALUES)}, b.run_id AS old_run_id
+FROM ({UPSERTED_BARS}) a LEFT JOIN {CURRENT_BARS} b USING ({SERIES}, t) WHERE changed IS DISTINCT FROM ''"""
+
+REFRESHED_PACKETS = f"""
+SELECT {SERIES}, {BAR_DAY} AS day, concat({_PACKET_STEM}, day, '.parquet') AS packet, {_PACKET_MEASURES},
+       count(change) > 0 AS refreshed
+FROM ({UPSERTED_BARS}) LEFT JOIN ({UPSERT_CHANGES}) USING ({SERIES}, t)
+WHERE timeframe LIKE '%min' OR timeframe LIKE '%h' GROUP BY ALL"""
+
 PARQUET_BARS = f"SELECT {SERIES}, {_OPTIONAL_NULLS} FROM {CURRENT_BARS}"
 
 JSON_OBJECTS = f"""

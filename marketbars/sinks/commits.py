@@ -45,6 +45,13 @@ class Snapshot(NamedTuple):
     notes: dict
 
 
+class Step(NamedTuple):
+    """The commits before and after a write. They are the same if it changed nothing; 0 stands before the first."""
+
+    since: int
+    until: int
+
+
 class CommitLog:
     """The claims and commits of the table in a folder."""
 
@@ -61,16 +68,30 @@ class CommitLog:
 
     def current(self) -> Snapshot:
         """The table as of its last commit."""
-        return self._read(self._last("commit"))
+        return self._read(self.last_commit())
+
+    def last_commit(self) -> int:
+        """The number of the last commit, or 0."""
+        return self._last("commit")
+
+    def at(self, commit: int | None) -> Snapshot:
+        """The table as of a commit, or as of the last one for None."""
+        if commit is None:
+            return self.current()
+        if commit and not self._folder.exists(f"_log/commit-{commit}"):
+            raise LookupError(f"{self._folder.path} has no commit {commit}")
+        return self._read(commit)
 
-    def commit(self, change: Callable[[Snapshot], Snapshot]) -> None:
+    def commit(self, change: Callable[[Snapshot], Snapshot]) -> Step:
         """Commit what `change` makes of the current snapshot. It is called again if another writer commits first."""
         for attempt in range(MAX_ATTEMPTS):
-            number = self._last("commit")
+            number = self.last_commit()
             before = self._read(number)
             after = change(before)
-            if after == before or self._folder.create_once(f"_log/commit-{number + 1}", json.dumps(after._asdict())):
-                return
+            if after == before:
+                return Step(number, number)
+            if self._folder.create_once(f"_log/commit-{number + 1}", json.dumps(after._asdict())):
+                return Step(number, number + 1)
             time.sleep(random.uniform(0, 0.01 * 2**attempt))
         raise ConcurrentWriteError(f"{self._folder.path} changed during each of {MAX_ATTEMPTS} attempts to write it")
 

@@ -263,12 +263,12 @@ class KeyedTable(TieredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], **options) -> None:
         super().__init__(spark, path, schema, **{"merge": partial(latest, keys=key, order=["version"])} | options)
 
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int | None = None, notes: Callable[[], dict] = dict) -> None:
         """Add rows, given once per key. A stream passes its `batch_id`, so that a repeated batch is added only once."""
         if self.has_batch(batch_id):
             # A stream commits its state only when its batch has been computed.
             changes.write.format("noop").mode("append").save()
-        self.append(changes, batch_id)
+        self.append(changes, batch_id, notes)
         self.fold()
 
 

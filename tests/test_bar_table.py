@@ -10,9 +10,11 @@ import pytest
 from marketbars.operators.bars import MAX_PUSHED_TICKERS, bars_in_ranges
 from marketbars.plans.bar_table import BarTable
 from marketbars.plans.lake import LANDED_BAR_DDL
+from marketbars.plans.packet_sync import sync_daily_packets
 from marketbars.queries import inputs, storage, storage_sql
 from marketbars.schemas import SERIES_DDL
 from marketbars.session import concurrently, configured
+from marketbars.sinks.packets import PacketStore
 from tests.support import DAY, HOUR, assert_matches_sql, frame, plan, values
 
 RANGE_DDL = f"{SERIES_DDL}, from_day date, to_day date"
@@ -91,6 +93,54 @@ def test_refetching_a_ticker_rewrites_one_bucket_of_each_month_in_a_session_with
         assert keys == keys.sort_by([("ticker", "ascending"), ("t", "ascending")])
 
 
+def test_a_larger_session_merges_in_more_tasks_and_shuffles_a_bucket_only_once(spark, table, monkeypatch):
+    in_place, write = [], table._write
+
+    def noting(rows, tasks):
+        in_place.append((tasks, "Bucketed: true" in plan(rows)))
+        return write(rows, tasks)
+
+    monkeypatch.setattr(table, "_write", noting)
+    with configured(spark, {"spark.sql.shuffle.partitions": "33"}):
+        table.upsert(landed(spark, {"ticker": "T7", "t": HOUR}))
+    for t in (2 * HOUR, 40 * DAY):
+        table.upsert(landed(spark, {"ticker": "T7", "t": t}))
+    assert in_place == [(33, False), (33, True), (33, False)] and len(table.read().inputFiles()) == 15
+    assert values(table.read().groupBy("run_id").count()) == [(1, 215_997), (2, 3)]
+
+
+def test_changes_come_from_the_rewritten_buckets_alone_and_earlier_commits_stay_readable(spark, table):
+    same = dict.fromkeys(("o", "h", "l", "c", "vw"), 1.0) | {"ticker": "T7", "n": 1}
+    step = table.upsert(landed(spark, same | {"t": 0}, same | {"t": 1}, same | {"t": HOUR, "c": 2.0, "n": None}))
+    changes = table.changes(*step)
+    expected = [(1, "added", None, None, 1.0), (HOUR, "restated", "c,n", 1.0, 2.0)]
+    assert values(changes, "t", "change", "changed", "old_c", "c") == expected and len(changes.inputFiles()) == 2
+    assert values(table.changes(step.until, step.since), "change") == ["removed", "restated"]
+    assert table.read(step.since).count() == 216_000 and table.changes(*table.upsert(landed(spark))).isEmpty()
+    with pytest.raises(LookupError):
+        table.read(step.until + 1)
+
+
+def test_synced_packets_follow_the_table_through_a_stop_and_only_changed_days_are_written(spark, out_dir, monkeypatch):
+    table, packets = BarTable(spark, f"{out_dir}/bars"), PacketStore(spark, f"{out_dir}/packets")
+
+    def sync():
+        days = values(sync_daily_packets(table, packets), "ticker", "day(day)")
+        assert values(packets.read(), "ticker", "t", "c") == values(table.read(), "ticker", "t", "c")
+        return days
+
+    table.replace(hourly_bars(spark, 2, 2))
+    assert len(sync()) == 4 and sync_daily_packets(table, packets).isEmpty()
+    first = set(values(packets.manifest(), "folder"))
+    table.upsert(landed(spark, {"ticker": "T1", "t": DAY}, {"ticker": "T0", "t": 2 * DAY}))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(packets._manifest.log, "commit", lambda _: 1 / 0)
+        sync()
+    assert sync() == [("T0", 3), ("T1", 2)] and len(first & set(values(packets.manifest(), "folder"))) == 3
+    table.replace(table.read().where("ticker = 'T0'"))
+    assert sync() == [("T1", 1), ("T1", 2)] and values(packets.manifest(), "ticker") == ["T0"] * 3
+
+
 def test_a_partition_that_outgrows_its_buckets_gets_more(spark, out_dir):
     table = BarTable(spark, out_dir)
     table.upsert(landed(spark, {"ticker": "T7", "t": HOUR, "run_id": 9}, {"ticker": "OLD", "t": HOUR}))

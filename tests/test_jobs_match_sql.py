@@ -84,6 +84,8 @@ JOBS_AND_SQL = {
     storage.limit_bars: storage_sql.EARLIEST_BARS,
     storage.compact_bar_table: storage_sql.COMPACTED_PARTITIONS,
     storage.upsert_bars: storage_sql.UPSERTED_BARS,
+    storage.upsert_changes: storage_sql.UPSERT_CHANGES,
+    storage.refresh_daily_packets: storage_sql.REFRESHED_PACKETS,
     storage.write_bars_parquet: storage_sql.PARQUET_BARS,
     storage.write_bars_json: storage_sql.JSON_OBJECTS,
     storage.write_daily_packets: storage_sql.DAILY_PACKETS,
