@@ -91,7 +91,7 @@ class Leaders:
     def settle(self) -> np.ndarray:
         """Drop all but the leaders and raise the bars. Returns the leaders' queries, ids and scores."""
         query, vec_id, score = found = np.concatenate(self._parts, axis=1)
-        query, vec_id, score = found = found[:, np.lexsort((vec_id, -score, query))]
+        query, vec_id, score = found = found[:, _order_by(query, -score, vec_id)]
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         last = rank == self._k
         self.bar_score[query[last]], self.bar_id[query[last]] = score[last], vec_id[last]
@@ -186,6 +186,14 @@ def visit_blocks(
     )
 
 
+def _order_by(*keys: np.ndarray) -> np.ndarray:
+    """The order of rows by some integer keys. Where those fit one integer together, that sorts many times faster."""
+    spans = [int(key.max()) - int(key.min()) + 1 for key in keys if len(key)]
+    if not spans or math.prod(spans) >= 2**63:
+        return np.lexsort(keys[::-1])
+    return np.argsort(np.ravel_multi_index([key - key.min() for key in keys], spans))
+
+
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut batches wherever they change between residents and guests, and name which of them each part holds."""
     for batch in filter(len, batches):
