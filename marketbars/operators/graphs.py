@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.joins import join_coarse
-from marketbars.session import checkpoint
+from marketbars.session import checkpoint_step
 
 
 def shortest_paths(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
@@ -23,7 +23,7 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str], root: str) -> DataFram
     defaults = {"label": F.lit(""), "weight": F.lit(1.0)}
     edges = edges.withColumns({name: value for name, value in defaults.items() if name not in edges.columns})
     useful = edges.where((F.col("dst") != root) & (F.col("dst") != F.col("src")))
-    edges = checkpoint(useful.select(*keys, "src", "dst", "label", "weight"))
+    edges = checkpoint_step(useful.select(*keys, "src", "dst", "label", "weight"))
     hops = _fewest_hops(edges.select(*keys, "src", "dst").distinct(), keys, root)
 
     def hops_at(end: str) -> DataFrame:
@@ -56,12 +56,12 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         return join_coarse(arcs, lowest, at_src).select(*keys, "dst", "lowest").toDF(*ends)
 
     proper = edges.where("src != dst")
-    down = checkpoint(proper.select(*keys, F.greatest("src", "dst"), F.least("src", "dst")).toDF(*ends))
+    down = checkpoint_step(proper.select(*keys, F.greatest("src", "dst"), F.least("src", "dst")).toDF(*ends))
     while True:
         up = down.select(*keys, "dst", "src").toDF(*ends)
-        down = checkpoint(hand_over(up, lowest_neighbours(down.union(up))))
+        down = checkpoint_step(hand_over(up, lowest_neighbours(down.union(up))))
         lowest = lowest_neighbours(down)
-        down = checkpoint(hand_over(down, lowest).union(lowest).where("src != dst").distinct())
+        down = checkpoint_step(hand_over(down, lowest).union(lowest).where("src != dst").distinct())
         roles = down.select(*at_src, F.lit(True).alias("led")).union(down.select(*keys, "dst", F.lit(False)))
         unsettled = F.expr("count_if(led) + int(bool_or(NOT led)) > 1").alias("unsettled")
         if roles.groupBy(*at_src).agg(unsettled).where("unsettled").isEmpty():
@@ -81,7 +81,7 @@ def _fewest_hops(arcs: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     chains = _contract_chains(only_way.where("ways = 1").withColumn("product", F.lit(1.0)), keys)
     chains = chains.select(*node, "anchor", "hops")
     chain_ends = chains.toDF(*keys, "anchor", "start", "length")
-    between_junctions = checkpoint(
+    between_junctions = checkpoint_step(
         ways_in.join(chains, node, "left_anti")
         .join(chain_ends, anchor, "left")
         .select(
@@ -97,7 +97,7 @@ def _fewest_hops(arcs: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
 
     known = arcs.select(*keys, F.lit(root).alias("node"), F.lit(0).cast("bigint").alias("hops")).distinct()
     while True:
-        relaxed = checkpoint(
+        relaxed = checkpoint_step(
             known.withColumn("before", F.col("hops"))
             .unionByName(follow(between_junctions, known), allowMissingColumns=True)
             .groupBy(*node)
@@ -105,7 +105,7 @@ def _fewest_hops(arcs: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
         )
         known = relaxed.drop("before")
         if relaxed.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
-            return checkpoint(known.unionByName(follow(chains, known)))
+            return checkpoint_step(known.unionByName(follow(chains, known)))
 
 
 def _contract_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,12 +113,12 @@ def _contract_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Every step doubles the length that a link spans. A node on a loop keeps an anchor on that loop.
     """
-    links = checkpoint(links.withColumn("hops", F.lit(1).cast("bigint")))
+    links = checkpoint_step(links.withColumn("hops", F.lit(1).cast("bigint")))
     for _ in range(links.count().bit_length()):
         onward = links.select(
             *keys, F.col("node").alias("anchor"), F.struct("anchor", "hops", "product").alias("onward")
         )
-        joined = checkpoint(links.join(onward, [*keys, "anchor"], "left"))
+        joined = checkpoint_step(links.join(onward, [*keys, "anchor"], "left"))
         if joined.where("onward IS NOT NULL").isEmpty():
             break
         links = joined.withColumns(

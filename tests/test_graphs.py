@@ -39,3 +39,11 @@ def test_connected_components(spark):
         lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     expected = sorted((*node, component) for node, component in lowest.items())
     assert values(connected_components(table, ["graph"])) == expected
+
+
+def test_size_estimates_do_not_compound_from_step_to_step(spark):
+    names = ["root", *(f"n{n}" for n in range(5))]
+    links = [("g", *ends) for link in zip(names, names[1:]) for ends in (link, link[::-1])]
+    table = frame(spark, "graph string, src string, dst string", links)
+    for result in (shortest_paths(table, ["graph"], "root"), connected_components(table, ["graph"])):
+        assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**70
