@@ -18,6 +18,7 @@ from marketbars.plans.lake import LANDED_BAR_DDL
 from marketbars.queries import inputs_sql, storage
 from marketbars.schemas import BAR, SERIES
 from marketbars.session import configured
+from marketbars.sinks.folders import Folder
 from marketbars.sinks.json_exports import ProgressExport, export_bar_arrays
 from marketbars.sinks.packets import FORMATS, PacketStore
 from marketbars.sinks.tables import KeyedTable, Table, load_folders
@@ -170,6 +171,44 @@ def test_packets_of_a_write_that_fails_in_a_later_group_do_not_appear(spark, out
     assert packets.read().isEmpty() and packets.read_lines().isEmpty()
 
 
+@pytest.fixture
+def globbed(monkeypatch):
+    """Every name that the driver finds by a search of a folder."""
+    names, glob = [], Folder.glob
+
+    def noting(folder, pattern):
+        names.extend(found := glob(folder, pattern))
+        return found
+
+    monkeypatch.setattr(Folder, "glob", noting)
+    return names
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_mounted_packets_pass_the_driver_by_and_suit_sparks_own_reader_and_writer(spark, out_dir, globbed, file_format):
+    tickers = ("X:AB", "a/b=c%20", "", "Ö 電+", "[{*?}]^#'\"\\")
+    bars = frame(spark, "stored_bars", [{"ticker": ticker, "t": t} for ticker in tickers for t in (3, 1, 2)])
+    packets = PacketStore(spark, out_dir, file_format, max_file_bars=2)
+    packets.write(bars)
+    assert not [name for name in globbed if "ticker=" in name]
+    folders = values(packets.manifest(), "substring_index(folder, '/', -5)")
+
+    grouped = PacketStore(spark, out_dir, file_format, group_packets=100)
+    assert values(grouped.read(), *SERIES, *BAR) == values(bars, *SERIES, *BAR)
+    grouped.write(bars)
+    assert values(packets.read(), *SERIES, *BAR) == values(bars, *SERIES, *BAR)
+    assert values(packets.manifest(), "substring_index(folder, '/', -5)") == folders
+
+
+def test_mounted_packets_do_not_appear_if_they_cannot_be_read_back(spark, out_dir):
+    packets = PacketStore(spark, out_dir)
+    packets.write(frame(spark, "stored_bars", [{"t": 1}]))
+    packets._mounted_bars = lambda _: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        packets.write(frame(spark, "stored_bars", [{"t": 2}]))
+    assert packet_files(out_dir, "parquet", 2) and values(PacketStore(spark, out_dir).read(), "t") == [1]
+
+
 def test_an_unknown_packet_format_is_refused(spark, out_dir):
     with pytest.raises(ValueError, match="format"):
         PacketStore(spark, out_dir, "orc")
