@@ -6,12 +6,12 @@ two tiles as dense matrices and keeps only the matches. So no task holds more th
 made for a pair that does not match.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.cells import cells_for_neighbours, cells_for_pairs
@@ -26,11 +26,15 @@ from marketbars.session import checkpoint
 
 TILE_SIZE = 2048
 MIN_SIMILARITY = 0.9
+# A neighbour search keeps its tiles sparse, at 12 bytes a return, and deals a market into at least this many buckets.
+SPARSE_TILE_RETURNS = 4_000_000
+_MIN_BUCKETS = 4
 
 _BUCKET = [*MARKET, "bucket"]
 _MATCH_DDL = (
     "source string, asset_class string, ticker string, other string, similarity double, shared_days bigint"
 )
+_NEIGHBOUR_DDL = "source string, asset_class string, ticker string, neighbour string, similarity double"
 
 # Takes the cosines of two tiles, with -1 where a pair is not to be compared, and picks rows and columns.
 Picker = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -86,25 +90,25 @@ def nearest_instruments(
     close: float = 0.5,
     recall: float = 0.98,
     tile_size: int = TILE_SIZE,
+    tile_returns: int = SPARSE_TILE_RETURNS,
 ) -> DataFrame:
     """For each instrument, up to `count` others of positive similarity, the most similar first.
 
     Similarities are exact, but the search is not. An instrument is compared with those in its nearest cells: as many
     cells as it takes, on a sample of the market, to find `recall` of the neighbours with a similarity of `close`.
+
+    Cells are dealt into a few large buckets, and a vector travels once to each bucket however many of its cells it
+    probes. A task holds two sparse tiles of about `tile_returns` returns at most, and multiplies `tile_size` vectors
+    of each at a time.
     """
     moving = return_vectors(returns).where("exists(moves, move -> move != 0)")
-    probing = cells_for_neighbours(moving, count, close, recall).withColumn("bucket", F.explode("reach"))
-    routed = probing.withColumn("visitor", F.col("bucket") != F.col("cell"))
-    matches = _compare_tiles(routed, lambda cosines: _best_both_ways(cosines, count), tile_size)
-    ends = [
-        F.struct(F.col(own).alias("ticker"), F.col(other).alias("neighbour"))
-        for own, other in (("ticker", "other"), ("other", "ticker"))
-    ]
-    candidates = (
-        matches.select(*MARKET, F.inline(F.array(*ends)), "similarity")
-        .groupBy(*INSTRUMENT, "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    routed = _route_to_cells(cells_for_neighbours(moving, count, close, recall), tile_returns)
+
+    def search(pair: pa.Table) -> pa.Table:
+        return _neighbours(pair, count, tile_size)
+
+    found = _tile_pairs(routed, F.size("days"), tile_returns, "cell", "reach").applyInArrow(search, _NEIGHBOUR_DDL)
+    candidates = found.groupBy(*INSTRUMENT, "neighbour").agg(F.max("similarity").alias("similarity"))
     nearest = top(candidates, INSTRUMENT, [F.desc("similarity"), "neighbour"], count)
     return nearest.select(*INSTRUMENT, "neighbour", "rank", "similarity")
 
@@ -146,15 +150,36 @@ def _route_without_loss(vectors: DataFrame, threshold: float, tile_size: int) ->
     return routed.where(bucket >= home).withColumn("visitor", bucket > home)
 
 
+def _route_to_cells(placed: DataFrame, tile_returns: int) -> DataFrame:
+    """Each vector once per bucket with a cell that it probes, and with only that bucket's cells left in its `reach`."""
+    # Buckets are planned half full, so that uneven ones still fit one tile.
+    width = F.greatest(F.ceil(2 * F.sum(F.size("days")) / tile_returns), F.lit(_MIN_BUCKETS))
+    return (
+        join_coarse(placed, placed.groupBy(*MARKET).agg(width.alias("width")), MARKET)
+        .withColumn("bucket", F.explode(F.expr("array_distinct(transform(reach, other -> other % width))")))
+        .withColumn("reach", F.expr("filter(reach, other -> other % width = bucket)"))
+        .withColumn("visitor", F.expr("cell % width != bucket"))
+    )
+
+
 def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame:
-    """Compare each bucket's residents with each other and with its visitors, and keep what `pick` picks.
+    """Compare each bucket's residents with each other and with its visitors, and keep what `pick` picks."""
+
+    def compare(pair: pa.Table) -> pa.Table:
+        return _matches(pair, pick)
+
+    return _tile_pairs(routed, F.lit(1), tile_size).applyInArrow(compare, _MATCH_DDL)
+
+
+def _tile_pairs(routed: DataFrame, weight: Column, tile_weight: int, *carried: str) -> GroupedData:
+    """Cut buckets into tiles whose vectors weigh about `tile_weight` at most, and group them by pairs to compare.
 
     Resident tiles are numbered first. A task takes a resident tile and that tile itself or a later one.
     """
     visitor, tile, partner = F.col("visitor"), F.col("tile"), F.col("partner")
 
     def tiles_for(rows: Column) -> Column:
-        return F.ceil(F.count_if(rows) / tile_size)
+        return F.ceil(F.sum(F.when(rows, weight).otherwise(0)) / tile_weight)
 
     def spread_over(tiles: str) -> Column:
         return F.pmod(F.xxhash64("ticker"), F.col(tiles))
@@ -169,14 +194,10 @@ def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame
             *_BUCKET,
             F.least(tile, partner).alias("left"),
             F.greatest(tile, partner).alias("right"),
-            *("tile", "ticker", "days", "moves"),
+            *("tile", "ticker", "days", "moves", *carried),
         )
     )
-
-    def compare(pair: pa.Table) -> pa.Table:
-        return _matches(pair, pick)
-
-    return tiled.groupBy(*_BUCKET, "left", "right").applyInArrow(compare, _MATCH_DDL)
+    return tiled.groupBy(*_BUCKET, "left", "right")
 
 
 def _matches(pair: pa.Table, pick: Picker) -> pa.Table:
@@ -217,11 +238,55 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, dtype=np.int64), np.array(columns, dtype=np.int64)
 
 
-def _best_both_ways(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positive cells that are among the `count` highest of their row or of their column."""
-    best = np.zeros(cosines.shape, dtype=bool)
-    for marks, remaining in ((best, cosines.copy()), (best.T, cosines.T.copy())):
-        for _ in range(count):
-            highest = np.arange(len(remaining)), remaining.argmax(axis=1)
-            marks[highest], remaining[highest] = True, -np.inf
-    return np.nonzero(best & (cosines > 0))
+def _neighbours(pair: pa.Table, count: int, tile_size: int) -> pa.Table:
+    """Each vector's `count` most similar in the other tile, of those whose cell it probes or that probe its own."""
+    best, others = np.zeros((len(pair), count)), np.full((len(pair), count), -1)
+    by_ticker = pc.sort_indices(pair["ticker"]).to_numpy()
+    days, moves = (pair[name].combine_chunks() for name in ("days", "moves"))
+    calendar = calendar_of(days)
+
+    def strips(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(rows), tile_size):
+            some = rows[first : first + tile_size]
+            yield some, unit_rows(days.take(by_ticker[some]), moves.take(by_ticker[some]), calendar)
+
+    for residents, probing in _meetings(pair.select(["tile", "left", "right", "cell", "reach"]).take(by_ticker)):
+        for columns, right_units in strips(residents):
+            for rows, left_units in strips(probing):
+                cosines = left_units @ right_units.T
+                cosines[rows[:, None] == columns] = -1
+                _keep_best(best, others, columns, rows, cosines.T.copy())
+                _keep_best(best, others, rows, columns, cosines)
+    found = np.nonzero(best > 0)
+    return (
+        pair.select(INSTRUMENT)
+        .take(by_ticker[found[0]])
+        .append_column("neighbour", pair["ticker"].take(by_ticker[others[found]]))
+        .append_column("similarity", pa.array(np.minimum(best[found], 1)))
+    )
+
+
+def _meetings(pair: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per cell and tile of a pair, the rows that are in that cell, and the rows of the other tile that probe it."""
+    tile, cell, reach = pair["tile"].to_numpy(), pair["cell"].to_numpy(), pair["reach"].combine_chunks()
+    prober, probed = pc.list_parent_indices(reach).to_numpy(), pc.list_flatten(reach).to_numpy()
+    sides = pair["left"][0].as_py(), pair["right"][0].as_py()
+    for host, guest in sorted({sides, sides[::-1]}):
+        from_guest = tile[prober] == guest
+        for number in np.intersect1d(cell[tile == host], probed[from_guest]):
+            yield np.flatnonzero((tile == host) & (cell == number)), prober[from_guest & (probed == number)]
+
+
+def _keep_best(
+    best: np.ndarray, others: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray
+) -> None:
+    """Merge the `cosines` of rows by columns, which this uses up, into each row's `best` and the `others` with them."""
+    scores, found = [best[rows]], [others[rows]]
+    for _ in range(best.shape[1]):
+        highest = np.arange(len(rows)), cosines.argmax(axis=1)
+        found.append(columns[highest[1]][:, None])
+        scores.append(np.where((found[0] == found[-1]).any(axis=1), -1, cosines[highest])[:, None])
+        cosines[highest] = -np.inf
+    scores, found = np.hstack(scores), np.hstack(found)
+    kept = np.lexsort((found, -scores))[:, : best.shape[1]]
+    best[rows], others[rows] = np.take_along_axis(scores, kept, 1), np.take_along_axis(found, kept, 1)

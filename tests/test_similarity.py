@@ -6,7 +6,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from marketbars.operators.similarity import compared_pairs, correlated_pairs, correlation_clusters, nearest_instruments
+from marketbars.operators.similarity import (
+    _route_to_cells,
+    compared_pairs,
+    correlated_pairs,
+    correlation_clusters,
+    nearest_instruments,
+)
 from marketbars.queries import analytics, analytics_sql
 from marketbars.schemas import INSTRUMENT, INSTRUMENT_DDL
 from tests.support import frame, run_sql, values
@@ -75,6 +81,28 @@ def test_close_neighbours_are_found_with_their_true_similarity(returns, cosines,
     assert (np.diff(similarities, axis=1) <= 0).all()
 
 
+def test_a_vector_travels_once_per_bucket_however_many_cells_it_probes(spark):
+    placed = spark.range(200).selectExpr(
+        "'s' AS source",
+        "'c' AS asset_class",
+        "string(id) AS ticker",
+        "sequence(1, 50) AS days",
+        "int(id % 100) AS cell",
+        "sequence(0, 99) AS reach",
+    )
+    routed = _route_to_cells(placed, tile_returns=10_000)
+    assert routed.count() == 4 * 200 and routed.where("NOT visitor").count() == 200
+    assert values(routed.where("ticker = '7'"), "explode(reach)") == list(range(100))
+
+
+def test_neighbours_do_not_depend_on_the_size_of_the_tiles(returns):
+    whole, split = (
+        values(nearest_instruments(returns, **sizes), "ticker", "rank", "similarity")
+        for sizes in ({}, {"tile_size": 7, "tile_returns": 5000})
+    )
+    assert split == [(own, rank, pytest.approx(similarity)) for own, rank, similarity in whole]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_the_job_finds_nine_in_ten_close_neighbours(spark, request, tables):
     folder = request.getfixturevalue(tables)
