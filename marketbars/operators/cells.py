@@ -24,6 +24,8 @@ MAX_CELLS = 2048
 
 _PIVOTS_DDL = "source string, asset_class string, calendar array<int>, pivots array<double>, probes int"
 _MIN_PROBES = 4
+# How many vectors are set against all pivots, or against a whole sample, at a time.
+_STRIP_ROWS = 256
 
 # Takes a sample of unit vectors and the size of its market, and gives pivots and a number of cells to probe.
 Learner = Callable[[np.ndarray, int], tuple[np.ndarray, int]]
@@ -44,8 +46,8 @@ def cells_for_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         return _far_apart(sample, min(instruments // 4 + 1, MAX_CELLS), covered=2 * threshold**2 - 1), 0
 
     def reach(cosines: np.ndarray, pivots: np.ndarray, _: int) -> np.ndarray:
-        gaps = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-        return cosines.max(axis=1, keepdims=True) - cosines <= sine * gaps[cosines.argmax(axis=1)] + 1e-7
+        gaps = np.sqrt(np.maximum(2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T, 0))
+        return cosines.max(axis=1, keepdims=True) - cosines <= sine * gaps + 1e-7
 
     return _with_cells(vectors, learn, reach)
 
@@ -76,23 +78,30 @@ def _with_cells(vectors: DataFrame, learn: Learner, reach: Reach) -> DataFrame:
         return pa.table({name: sample[name][:1] for name in MARKET} | learnt)
 
     def place(batch: pa.Table, learnt: pa.Table) -> pa.Table:
-        known, weights = (learnt[name][0].values.to_numpy() for name in ("calendar", "pivots"))
-        calendar, pivots = np.union1d(known, calendar_of(batch["days"])), weights.reshape(-1, len(known))
-        cosines = unit_rows(batch["days"], batch["moves"], calendar)[:, np.searchsorted(calendar, known)] @ pivots.T
-        reached = reach(cosines, pivots, learnt["probes"][0].as_py())
-        return (
-            batch.drop_columns(["instruments", "batch"])
-            .append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
-            .append_column("reach", pa.array(map(np.flatnonzero, reached), pa.list_(pa.int32())))
-        )
+        return _placed(batch.drop_columns(["instruments", "batch"]), learnt, reach)
 
     pivots = batched.where("batch = 0").groupBy(*MARKET).applyInArrow(learn_market, _PIVOTS_DDL)
     copies = checkpoint(pivots.join(sizes, MARKET)).withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
     together = batched.groupBy(*MARKET, "batch").cogroup(copies.groupBy(*MARKET, "batch"))
-    placed_ddl = f"{vectors.schema.toNullable().toDDL()}, cell int, reach array<int>"
+    placed_ddl = f"{vectors.schema.toNullable().toDDL()}, cell int, reach array<smallint>"
     return checkpoint(together.applyInArrow(place, placed_ddl))
 
 
+def _placed(batch: pa.Table, learnt: pa.Table, reach: Reach) -> pa.Table:
+    """Add each vector's `cell` and `reach`, a strip at a time, so that no matrix spans both the batch and the cells."""
+    known, weights = (learnt[name][0].values.to_numpy() for name in ("calendar", "pivots"))
+    pivots, cells, reaches = weights.reshape(-1, len(known)), [], []
+    for strip in batch.to_batches(_STRIP_ROWS):
+        calendar = np.union1d(known, calendar_of(strip["days"]))
+        cosines = unit_rows(strip["days"], strip["moves"], calendar)[:, np.searchsorted(calendar, known)] @ pivots.T
+        reached = reach(cosines, pivots, learnt["probes"][0].as_py())
+        ends = np.append(0, reached.sum(axis=1).cumsum())
+        cells.append(cosines.argmax(axis=1).astype(np.int32))
+        reaches.append(pa.ListArray.from_arrays(ends.astype(np.int32), np.nonzero(reached)[1].astype(np.int16)))
+    placed = batch.append_column("cell", pa.chunked_array(cells, pa.int32()))
+    return placed.append_column("reach", pa.chunked_array(reaches, pa.list_(pa.int16())))
+
+
 def _far_apart(sample: np.ndarray, most: int, covered: float) -> np.ndarray:
     """Farthest-first traversal (Gonzalez, 1985), until each vector has a cosine of `covered` with a pivot."""
     chosen, nearest = [], np.full(len(sample), -np.inf)
@@ -112,8 +121,8 @@ def _learn_centres(sample: np.ndarray, instruments: int, count: int, close: floa
 
     ranks = _ranks(sample @ centres.T)
     cell, needed = ranks.argmin(axis=1), [[0]]
-    for first in range(0, len(sample), 1024):
-        own = np.arange(first, min(first + 1024, len(sample)))[:, None]
+    for first in range(0, len(sample), _STRIP_ROWS):
+        own = np.arange(first, min(first + _STRIP_ROWS, len(sample)))[:, None]
         cosines = sample[own[:, 0]] @ sample.T
         np.put_along_axis(cosines, own, -1, axis=1)
         nearest = np.argpartition(-cosines, min(count, len(sample) - 1), axis=1)[:, :count]
