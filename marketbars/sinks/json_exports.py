@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.bar_text import bar_for_json, json_array_of
 from marketbars.functions.days import day_of, parse_day
 from marketbars.schemas import BAR, BAR_DDL, MARKET, SERIES, SERIES_DDL, WATERMARK_KEY
+from marketbars.sinks.mounted import read_folders, write_folders
 from marketbars.sinks.tables import Table
 from marketbars.sources.setup_files import decode_progress_files
 
@@ -22,11 +23,17 @@ def export_bar_arrays(bars: DataFrame, path: str) -> DataFrame:
     ranges = days.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *folders, "day")
     arrays = ranges.groupBy(*SERIES, "day").agg(json_array_of(bar_for_json()).alias("value"))
     table = Table(spark, path, f"{SERIES_DDL}, value string", split_by=folders, file_format="text")
-    table.write(arrays.sortWithinPartitions(*folders, "day"))
+    if root := table.folder.mounted_path:
+        lines = arrays.fillna("", folders).sortWithinPartitions(*folders, "day").select(*folders, "value")
+        written = table.write_with(lambda version: write_folders(lines, root, version, folders, "txt"))
+        read_back = read_folders(written, root).withColumnRenamed("line", "value")
+    else:
+        table.write(arrays.sortWithinPartitions(*folders, "day"))
+        read_back = table.read()
     members = " + ".join(f"int({name} IS NOT NULL)" for name in BAR)
+    objects = f"posexplode_outer(from_json(value, 'array<struct<{BAR_DDL}>>')) AS (position, bar)"
     return (
-        table.read()
-        .selectExpr(*SERIES, f"posexplode_outer(from_json(value, 'array<struct<{BAR_DDL}>>')) AS (position, bar)")
+        read_back.selectExpr(*SERIES, objects)
         .select(*SERIES, day_of("bar.t").alias("day"), "position", "bar.*")
         .withColumn("members", F.expr(members))
     )

@@ -138,6 +138,14 @@ class Table(VersionedTable):
         """Replace the whole table."""
         self.write(rows, [()])
 
+    def write_with(self, write: Callable[[str], DataFrame]) -> DataFrame:
+        """Replace the whole table by the files that `write` puts in the named new folder, and return its result."""
+        version = self.log.claim_version()
+        result = write(f"version={version}")
+        parts = self._parts_written(version, [""])
+        self.log.commit(lambda before: before._replace(parts=parts))
+        return result
+
     def update(self, make_rows: Callable[[], DataFrame], replacing: Sequence[Numbers] = ()) -> None:
         """`write` rows that are made from the table. They are made again if another writer changes it meanwhile."""
         self.log.commit(lambda before: self._replacement(make_rows(), replacing)(before))

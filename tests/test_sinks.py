@@ -16,7 +16,7 @@ from marketbars.functions.days import day_of
 from marketbars.plans.bar_table import BarTable, LandedBars
 from marketbars.plans.lake import LANDED_BAR_DDL
 from marketbars.queries import inputs_sql, storage
-from marketbars.schemas import BAR, SERIES
+from marketbars.schemas import BAR, SERIES, SERIES_DDL
 from marketbars.session import configured
 from marketbars.sinks.folders import Folder
 from marketbars.sinks.json_exports import ProgressExport, export_bar_arrays
@@ -235,6 +235,16 @@ def test_the_json_export_has_a_bare_array_per_day_in_the_folder_of_its_series(sp
     assert [[bar["t"] for bar in array] for array in arrays] == [[1, 2], [DAY]]
 
 
+def test_the_json_export_is_read_back_without_the_driver_holding_its_files_and_replaces_the_last(spark, out_dir):
+    export_bar_arrays(frame(spark, "stored_bars", [{"t": 5}]), out_dir)
+    bars = frame(spark, "stored_bars", [{"ticker": name, "t": 1} for name in ("", "X:B")])
+    exported = export_bar_arrays(bars, out_dir)
+    assert values(exported, "ticker", "t") == [("", 1), ("X:B", 1)] and exported.inputFiles() == []
+    table = Table(spark, out_dir, f"{SERIES_DDL}, value string", split_by=SERIES, file_format="text")
+    assert values(table.read(), "ticker") == ["", "X:B"]
+    assert export_bar_arrays(frame(spark, "stored_bars", []), out_dir).isEmpty() and table.read().isEmpty()
+
+
 @pytest.mark.parametrize("keys", [0, 150_000])
 def test_exported_watermarks_import_again_from_files_that_are_whole_objects(spark, out_dir, keys):
     columns = "concat('m:c:X:', id) AS progress_key", "'1d' AS timeframe", "DATE '2024-01-01' + int(id % 99) last_day"
