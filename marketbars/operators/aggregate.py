@@ -3,6 +3,7 @@
 Every aggregate here merges partial results, so a busy instrument is reduced by many tasks.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import time
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from marketbars.functions.days import DAY_MS, HOUR_MS, MINUTE_MS, day_of
 from marketbars.functions.numbers import is_positive_finite, null_if_zero
 from marketbars.functions.timeframes import ONE_DAY, Timeframe
-from marketbars.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks
+from marketbars.operators.blocks import MAX_BLOCK_ROWS, block_census
 from marketbars.operators.ticks import TRADE, is_usable_tick
 from marketbars.schemas import BAR, INSTRUMENT, SERIES
 
+# A task holds each of its distinct trades in memory while it drops their copies.
+TRADES_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class TradingHours:
@@ -62,6 +66,7 @@ def bars_from_trades(ticks: DataFrame, *timeframes: Timeframe, max_block_rows: i
 
     One shuffle by instrument and bucket serves both to drop the copies and to build the bars. Only a bucket that a
     sketch finds too large for one task is spread by trade instead, which starts on its copies in the map tasks.
+    The number of tasks follows the number of ticks, so a task's memory does not grow with it.
 
     Several timeframes share one pass: the trades are reduced to buckets that nest in all of them, and only
     those are repeated per timeframe.
@@ -107,9 +112,11 @@ def _measured_buckets(ticks: DataFrame, grain: Timeframe, max_block_rows: int) -
 
     bucketed = ticks.select(*TRADE, grain.bucket_start("unix_millis(ts)").alias("block"))
     usable = bucketed.where(is_usable_tick())
-    if (crowded := crowded_blocks(bucketed, INSTRUMENT, max_block_rows)) is None:
-        return measured(usable.repartition(*block))
-    return measured(usable.where(~crowded).repartition(*block)).union(measured(usable.where(crowded)))
+    rows, crowded = block_census(bucketed, INSTRUMENT, max_block_rows)
+    tasks = max(math.ceil(rows / TRADES_PER_TASK), ticks.sparkSession.sparkContext.defaultParallelism)
+    if crowded is None:
+        return measured(usable.repartition(tasks, *block))
+    return measured(usable.where(~crowded).repartition(tasks, *block)).union(measured(usable.where(crowded)))
 
 
 def _by_coarser_bucket(bars: DataFrame, steps: Sequence[tuple[Timeframe, Timeframe]]) -> GroupedData:

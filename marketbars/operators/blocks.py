@@ -7,6 +7,7 @@ fixed number of rows per block meets in the key's task.
 
 import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,10 +23,22 @@ _DRAWS_PER_BLOCK = 256
 _SKETCHED_BLOCKS = 100_000
 
 
+class Census(NamedTuple):
+    """About how many `rows` there are, and which of them lie in `crowded_blocks`."""
+
+    rows: int
+    crowded: Column | None
+
+
 def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> Column | None:
-    """Whether a row's block has, copies included, more than `max_rows` rows or twice a core's share; None if none has.
+    """Whether a row's block has, copies included, over `max_rows` rows or twice a core's share; None if none has."""
+    return block_census(scanned, keys, max_rows).crowded
+
+
+def block_census(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_BLOCK_ROWS) -> Census:
+    """Estimate the number of rows, and find the crowded blocks.
 
-    One scan of the key columns finds them, without a shuffle: each task feeds a random share of its rows into a
+    One scan of the key columns does both, without a shuffle: each task feeds a random share of its rows into a
     Misra-Gries sketch, and the sketches are merged as the tasks end. Sizes are thus good to about a tenth, and a block
     with under 0.003 % of all rows may go unnoticed. The answer only chooses a plan, and never changes a result.
     """
@@ -39,7 +52,7 @@ def crowded_blocks(scanned: DataFrame, keys: Sequence[str], max_rows: int = MAX_
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     limit = min(max_rows * share, max(_HARMLESS_ROWS * share, 2 * drawn / cores))
     crowded = [str(size["item"]) for size in json.loads(sizes) if size["count"] > limit]
-    return F.expr(f"{block} IN ({', '.join(crowded)})") if crowded else None
+    return Census(round(drawn / share), F.expr(f"{block} IN ({', '.join(crowded)})") if crowded else None)
 
 
 def unique_in_blocks(

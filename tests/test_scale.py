@@ -66,6 +66,18 @@ def test_a_crowded_bucket_gives_the_same_bar_as_a_roomy_one(spark, max_block_row
     assert bool(re.search(r"hashpartitioning\([^)]*seq", plan(built))) == (max_block_rows == 100)
 
 
+def test_more_ticks_make_more_tasks_and_not_larger_ones(spark):
+    ticks = spark.range(20_000_000).selectExpr(
+        "id AS seq",
+        *(f"string(id % 2) AS {name}" for name in ("source", "asset_class", "ticker")),
+        "timestamp_seconds(id) AS ts",
+        "1D AS price",
+        "1L AS size",
+    )
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan(bars_from_trades(ticks, FIVE_MINUTES)))
+    assert 20_000_000 / int(tasks) < 500_000
+
+
 def test_a_hot_key_is_spread_again_after_a_coarse_join(spark):
     rows = spark.range(4000).selectExpr("id % 1 AS key", "id")
     facts = spark.range(1).selectExpr("id AS key", "5 AS fact")
