@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketbars.functions.days import MINUTE_MS, month_of
+from marketbars.functions.evaluation import let
 from marketbars.functions.numbers import floor_div
 from marketbars.functions.timeframes import EPOCH_ALIGNED_MS, FIVE_MINUTES, Timeframe
 from marketbars.operators.aggregate import finish_bars, trade_measures, trade_order
@@ -20,6 +21,8 @@ from marketbars.streaming.base import StreamJob, TallyJob
 log = logging.getLogger(__name__)
 
 QUARANTINE_REASONS = ("unusable", "late", "missed")
+# One row of state holds a bar's trades from a span of this many trade numbers, which bounds its size.
+_SEQS_PER_ROW = 2**18
 
 
 class SettledBars(StreamJob):
@@ -58,10 +61,11 @@ class SettledBars(StreamJob):
         timed = clocked.select(*TRADE).withMetadata("ts", clocked.schema["clock"].metadata)
         bucket = F.window("ts", f"{self.timeframe.width_ms} milliseconds").alias("bucket")
         # An aggregate drops the copies, because unlike `dropDuplicates` it starts on that before the shuffle.
+        # The state store's cost is per row, so the trades of a bar share rows.
+        trades = F.expr("collect_set(struct(seq, unix_micros(ts) AS micros, price, size)) AS trades")
+        packed = timed.groupBy(*INSTRUMENT, bucket, F.expr(f"seq div {_SEQS_PER_ROW} AS span")).agg(trades)
         bars = (
-            timed.select("seq", *INSTRUMENT, bucket, "price", "size", trade_order().alias("order"))
-            .groupBy("seq", *INSTRUMENT, "bucket")
-            .agg(*(F.max(name).alias(name) for name in ("price", "size", "order")))
+            _each_trade_once(packed)
             .groupBy(*INSTRUMENT, "bucket")
             .agg(*trade_measures())
             .withColumns({"timeframe": F.lit(self.timeframe.label), "t": F.unix_millis("bucket.start")})
@@ -203,3 +207,21 @@ class TradingSpells(TallyJob):
             )
             .drop("spell")
         )
+
+
+def _each_trade_once(packed: DataFrame) -> DataFrame:
+    """One row per `seq` in each set of `trades`. Should its ticks disagree, it has the highest of each value."""
+
+    def per_seq(name: str) -> str:
+        ordered = f"sort_array(transform(trades, trade -> struct(trade.seq AS seq, trade.{name} AS value)))"
+        last = "filter(ordered, (one, place) -> place = size(ordered) - 1 OR one.seq != get(ordered, place + 1).seq)"
+        return f"IF(agree, trades.{name}, {let('ordered', ordered, f'{last}.value')}) AS {name}"
+
+    keys, names = [*INSTRUMENT, "bucket"], ("seq", "micros", "price", "size")
+    return (
+        packed.withColumn("agree", F.size(F.array_distinct("trades.seq")) == F.size("trades"))
+        .selectExpr(*keys, *map(per_seq, names))
+        .select(*keys, F.inline(F.arrays_zip(*names)))
+        .withColumn("ts", F.timestamp_micros("micros"))
+        .withColumn("order", trade_order())
+    )

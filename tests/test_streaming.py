@@ -76,6 +76,17 @@ def test_in_any_order_of_files_each_tick_is_in_a_bar_or_missed_exactly_as_spark_
     assert values(job.read(), "t div 60000", "n") == [(start, 1) for start in (20, 95, 100, 120, 140, 145, 150, 160)]
 
 
+def test_the_trades_of_a_bar_share_rows_of_state_and_each_still_counts_once(spark, deliver, tmp_path):
+    trades = [tick(seq, 61, price=float(seq)) for seq in (*range(1, 501), 2**40)]
+    pq.write_table(arrow_table("ticks", trades), tmp_path / "landed" / "first.parquet")
+    job = SettledBars(read_landed(spark, f"{tmp_path}/landed", "ticks"), f"{tmp_path}/job")
+    (query,) = job.start({"spark.sql.shuffle.partitions": "1"}, availableNow=True)
+    query.awaitTermination()
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 2
+    job = deliver(SettledBars, "ticks", [*trades, tick(1, 61, price=1.5), tick(2**41, 90)])
+    assert values(job.read(), "t div 60000", "o", "l", "c", "v", "n") == [(60, 1.5, 1.5, 2.0**40, 501, 501)]
+
+
 def test_a_future_dated_tick_closes_no_bucket_and_is_not_lost(deliver):
     first = [tick(1, 61), tick(2, 500, delay=-438)]
     assert deliver(SettledBars, "ticks", first).read().isEmpty()
