@@ -4,6 +4,7 @@
 windows by instrument are safe however many rows it had in the stored table.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,7 @@ from marketbars.functions.timeframes import ONE_DAY
 from marketbars.operators.ordered import latest, so_far, top
 from marketbars.operators.splits import with_later_splits
 from marketbars.schemas import INSTRUMENT, MARKET, VERSION
+from marketbars.session import checkpoint
 
 # A log return beyond this is taken for a split or a bad print, not for a move of the market.
 MAX_LOG_RETURN = 0.2
@@ -189,23 +191,43 @@ def market_betas(returns: DataFrame) -> DataFrame:
     )
 
 
-def index_levels(members: DataFrame, returns: DataFrame, *, base: float = 100.0) -> DataFrame:
+def index_levels(
+    members: DataFrame, returns: DataFrame, *, base: float = 100.0, returns_per_task: int = 1_000_000
+) -> DataFrame:
     """Equal-weight indices with their daily counts of rising and falling members.
 
     `members` lists instruments; its other columns name the index that each belongs to.
+
+    The join multiplies each member by its days, which partitions that are sized by bytes do not foresee. So a member
+    travels to its index with its history in one row, and there is a task for every `returns_per_task` of those days.
+    If one index has more, the indices are first summed in shares.
     """
     index = [name for name in members.columns if name not in INSTRUMENT]
-    # The join multiplies each member by its days, which partitions that are sized by bytes do not foresee.
-    by_index = members.repartition(members.sparkSession.sparkContext.defaultParallelism, *index)
-    days = (
-        by_index.join(returns, INSTRUMENT)
-        .groupBy(*index, "day")
-        .agg(
-            F.count("*").alias("members"),
-            F.count_if(F.col("log_return") > 0).alias("advancers"),
-            F.count_if(F.col("log_return") < 0).alias("decliners"),
-            F.avg("growth").alias("growth"),
-        )
-    )
-    level = F.product("growth").over(so_far(Window.partitionBy(*index).orderBy("day"))) * base
+    moves = ("day", "growth", "rose", "fell")
+    history = F.expr("collect_list(struct(day, growth, log_return > 0 AS rose, log_return < 0 AS fell)) AS history")
+    packed = returns.groupBy(*INSTRUMENT).agg(history).select(*INSTRUMENT, *(f"history.{name}" for name in moves))
+    members, histories = checkpoint(members), checkpoint(packed.withColumn("_days", F.size("day")))
+
+    loads = members.join(histories, INSTRUMENT).groupBy(*index).agg(F.sum("_days").alias("_days"))
+    total, largest = (math.ceil((n or 0) / returns_per_task) for n in loads.agg(F.sum("_days"), F.max("_days")).first())
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    # While they are packed, a task has room for several times as many returns.
+    tasks, join_tasks = max(total, cores), max(total // 4, cores)
+    held = members.repartition(join_tasks, *INSTRUMENT).join(histories.repartition(join_tasks, *INSTRUMENT), INSTRUMENT)
+
+    def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        amounts = ("members", "advancers", "decliners", "growth")
+        return rows.groupBy(*keys, "day").agg(*(F.sum(name).alias(name) for name in amounts))
+
+    def day_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        unpacked = rows.repartition(tasks, *keys).select(*keys, F.inline(F.arrays_zip(*moves)))
+        counts = {"members": F.lit(1), "advancers": F.col("rose").cast("int"), "decliners": F.col("fell").cast("int")}
+        return summed(unpacked.withColumns(counts), keys)
+
+    if largest > 1:
+        shares = held.withColumn("_share", F.pmod(F.xxhash64(*INSTRUMENT), F.lit(largest)))
+        days = summed(day_sums(shares, [*index, "_share"]).repartition(tasks, *index), index)
+    else:
+        days = day_sums(held, index)
+    level = F.product(F.col("growth") / F.col("members")).over(so_far(Window.partitionBy(*index).orderBy("day"))) * base
     return days.withColumn("level", level).drop("growth")
