@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from marketbars.operators.cells import MAX_CELLS, SAMPLE_SIZE, _placed
+from marketbars.operators.cells import MAX_CELLS, SAMPLE_SIZE, _placed, cells_for_pairs
 
 
 def test_a_batch_is_placed_without_a_matrix_of_all_its_vectors_by_all_cells():
@@ -25,3 +25,18 @@ def test_a_batch_is_placed_without_a_matrix_of_all_its_vectors_by_all_cells():
     assert peak < cosines.nbytes / 8
     assert placed["cell"].to_pylist() == cosines.argmax(axis=1).tolist()
     assert placed["reach"].to_pylist() == [np.flatnonzero(row).tolist() for row in cosines > 0.5]
+
+
+def test_the_reach_for_pairs_takes_no_matrix_of_all_cells_by_all_cells(monkeypatch):
+    monkeypatch.setattr("marketbars.operators.cells._with_cells", lambda vectors, learn, reach: reach)
+    reach = cells_for_pairs(None, 0.9)
+    pivots = np.random.default_rng(0).normal(size=(MAX_CELLS, 300))
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+
+    tracemalloc.start()
+    try:
+        reached = reach(pivots[:10] @ pivots.T, pivots, 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < MAX_CELLS**2 and (reached == np.eye(10, MAX_CELLS)).all()
