@@ -200,3 +200,26 @@ def test_ranges_with_more_tickers_than_are_pushed_down_lose_none(spark):
 def test_the_slice_job_gives_the_same_rows_from_a_bar_table(spark, odd_dir, out_dir):
     BarTable(spark, out_dir).replace(inputs.current_bars(spark, odd_dir))
     assert_matches_sql(storage.slice_bars(spark, odd_dir, table=out_dir), storage_sql.BARS_IN_FAILED_RANGES, odd_dir)
+
+
+def test_changes_of_some_series_prune_both_scans_and_those_since_the_start_need_no_shuffle(spark, out_dir):
+    table = BarTable(spark, out_dir)
+    table.replace(landed(spark, {"t": 1}, {"t": 1, "timeframe": "1d"}))
+    step = table.upsert(landed(spark, {"t": 2}, {"t": 2, "timeframe": "1d"}))
+    hourly = table.changes(*step, series="timeframe = '1h'")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan(hourly))
+    assert len(filters) == 2 and all("= 1h)" in text for text in filters)
+    assert values(hourly, "timeframe", "t", "change") == [("1h", 2, "added")]
+
+    first = table.changes(0, step.since)
+    assert "Exchange" not in plan(first)
+    assert values(first, "timeframe", "change", "old_c") == [("1d", "added", None), ("1h", "added", None)]
+
+
+def test_packets_can_show_an_earlier_commit_and_then_catch_up(spark, out_dir):
+    table, packets = BarTable(spark, f"{out_dir}/bars"), PacketStore(spark, f"{out_dir}/packets")
+    first = table.replace(landed(spark, {"t": 1})).until
+    table.upsert(landed(spark, {"t": DAY}))
+    assert values(sync_daily_packets(table, packets, first), "day(day)") == values(packets.read(), "t") == [1]
+    assert values(sync_daily_packets(table, packets), "day(day)") == [2] and values(packets.read(), "t") == [1, DAY]
