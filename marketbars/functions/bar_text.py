@@ -17,8 +17,9 @@ def bar_to_csv() -> Column:
     # Spark's own spelling of a double is right, but for a closing `.0`, if it is plain and has at most 15 digits.
     quick = f"concat_ws(',', {', '.join(f'string({value})' for value in values.values())})"
     exact = (F.expr(f"string({v})") if name in INTEGER_COLUMNS else plain_decimal(v) for name, v in values.items())
-    needs_exact = F.expr(f"{quick} RLIKE '[EI]|,-?[0-9.]{{17}}'")
-    return F.when(needs_exact, F.concat_ws(",", *exact)).otherwise(F.expr(f"replace({quick}, '.0,', ',')"))
+    # One anchored match both checks the line and hands it on, so that its numbers are spelt only once.
+    plain = rf"regexp_substr({quick}, r'\A[-0-9]++(?:,-?+[0-9.]{{1,16}}+)++\z')"
+    return F.coalesce(F.expr(f"replace({plain}, '.0,', ',')"), F.concat_ws(",", *exact))
 
 
 def fits_json() -> Column:
