@@ -29,6 +29,8 @@ MIN_SIMILARITY = 0.9
 # A neighbour search keeps its tiles sparse, at 12 bytes a return, and deals a market into at least this many buckets.
 SPARSE_TILE_RETURNS = 4_000_000
 _MIN_BUCKETS = 4
+# How many matches a task turns into rows at a time.
+_BATCH_MATCHES = 32_768
 
 _BUCKET = [*MARKET, "bucket"]
 _MATCH_DDL = (
@@ -165,8 +167,8 @@ def _route_to_cells(placed: DataFrame, tile_returns: int) -> DataFrame:
 def _compare_tiles(routed: DataFrame, pick: Picker, tile_size: int) -> DataFrame:
     """Compare each bucket's residents with each other and with its visitors, and keep what `pick` picks."""
 
-    def compare(pair: pa.Table) -> pa.Table:
-        return _matches(pair, pick)
+    def compare(pair: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _matches(pa.Table.from_batches(pair), pick)
 
     return _tile_pairs(routed, F.lit(1), tile_size).applyInArrow(compare, _MATCH_DDL)
 
@@ -200,23 +202,26 @@ def _tile_pairs(routed: DataFrame, weight: Column, tile_weight: int, *carried: s
     return tiled.groupBy(*_BUCKET, "left", "right")
 
 
-def _matches(pair: pa.Table, pick: Picker) -> pa.Table:
+def _matches(pair: pa.Table, pick: Picker) -> Iterator[pa.RecordBatch]:
+    """The picked pairs in small batches, since two tiles of near copies have millions."""
     calendar = calendar_of(pair["days"])
     left, right = (pair.filter(pc.equal(pair["tile"], pair[side])) for side in ("left", "right"))
-    left_units, right_units = (unit_rows(tile["days"], tile["moves"], calendar) for tile in (left, right))
-    cosines = left_units @ right_units.T
+    cosines = unit_rows(left["days"], left["moves"], calendar) @ unit_rows(right["days"], right["moves"], calendar).T
     if pair["left"][0] == pair["right"][0]:
         cosines[np.tri(len(cosines), dtype=bool)] = -1
-    rows, columns = pick(cosines)
-    matched, at = np.unique(rows, return_inverse=True)
-    shared = to_matrix(left["days"].take(matched), None, calendar) @ to_matrix(right["days"], None, calendar).T
-    return (
-        left.select(INSTRUMENT)
-        .take(rows)
-        .append_column("other", right["ticker"].take(columns))
-        .append_column("similarity", pa.array(np.minimum(cosines[rows, columns], 1)))
-        .append_column("shared_days", pa.array(shared[at, columns].astype(np.int64)))
-    )
+    picked, right_days = pick(cosines), to_matrix(right["days"], None, calendar)
+    for first in range(0, len(picked[0]), _BATCH_MATCHES):
+        rows, columns = (side[first : first + _BATCH_MATCHES] for side in picked)
+        matched, at = np.unique(rows, return_inverse=True)
+        shared = to_matrix(left["days"].take(matched), None, calendar) @ right_days.T
+        yield from (
+            left.select(INSTRUMENT)
+            .take(rows)
+            .append_column("other", right["ticker"].take(columns))
+            .append_column("similarity", pa.array(np.minimum(cosines[rows, columns], 1)))
+            .append_column("shared_days", pa.array(shared[at, columns].astype(np.int64)))
+            .to_batches()
+        )
 
 
 def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

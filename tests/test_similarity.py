@@ -4,9 +4,11 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketbars.operators.similarity import (
+    _matches,
     _route_to_cells,
     compared_pairs,
     correlated_pairs,
@@ -124,3 +126,20 @@ def test_compared_pairs_grow_far_slower_than_all_pairs_when_histories_start_toge
     (few,), (many,) = (values(compared_pairs(returns, tile_size=25), "pairs") for returns in (small, large))
     assert many < 6 * few and many < 0.1 * 1000 * 999 / 2
     assert correlated_pairs(large, tile_size=25).count() == matching.sum() > 1000
+
+
+def test_the_matches_of_a_crowd_of_copies_are_handed_on_in_small_batches():
+    size = 1000
+    lengths = 40 + np.arange(size) % 3
+    constants = {"source": "s", "asset_class": "c", "left": 0, "right": 0, "tile": 0}
+    crowd = pa.table(
+        {name: [value] * size for name, value in constants.items()}
+        | {"ticker": list(map(str, range(size)))}
+        | {"days": list(map(np.arange, lengths)), "moves": list(map(np.ones, lengths))}
+    )
+    shared_days, before = np.zeros((size, size), dtype=int), pa.total_allocated_bytes()
+    for batch in _matches(crowd, lambda cosines: np.nonzero(cosines >= 0.9)):
+        assert pa.total_allocated_bytes() - before < 5_000_000
+        rows, columns = (batch[name].cast("int32").to_numpy() for name in ("ticker", "other"))
+        np.add.at(shared_days, (rows, columns), batch["shared_days"].to_numpy())
+    assert (shared_days == np.triu(np.minimum.outer(lengths, lengths), 1)).all()
